@@ -1,0 +1,282 @@
+"""The command line: `python -m synthledger <command>`, or the same module under spark-submit."""
+
+from __future__ import annotations
+
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from synthledger.functions.draws import DEFAULT_SEED
+from synthledger.functions.times import utc_now
+from synthledger.jobs import all_jobs
+from synthledger.operators import administration, analytics, edits, ingest, maintenance, outbox
+from synthledger.operators.checks import check_each, check_grouped
+from synthledger.operators.frames import labelled
+from synthledger.operators.generation import WriteOptions
+from synthledger.operators.ledger_fill import MASS_BATCH_ROWS, mass_fill
+from synthledger.operators.query_suite import DEFAULT_RUNS, run_suite
+from synthledger.operators.reader import LedgerReader
+from synthledger.operators.scenarios import run_scenario
+from synthledger.plans import ledgers, presets
+from synthledger.plans.generators import Randomness
+from synthledger.plans.scenarios import Scenario
+from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX, WRITE_REQUEST
+from synthledger.session import build_session
+from synthledger.sources.databases import Database
+from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed
+from synthledger.sources.inputs import value_lists
+from synthledger.sources.store import Store
+from synthledger.streaming.drain import DEFAULT_INTERVAL_SECONDS, start_drain
+from synthledger.streaming.runner import StreamOptions
+from synthledger.streaming.writes import start_enrichment
+
+log = logging.getLogger(__name__)
+
+SHOWN_ROWS = 100
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+
+def _randomness(spark: SparkSession, args: Namespace, names: set[str] | None = None) -> Randomness:
+    names = ledgers.realistic_ledger().list_names() if names is None else names
+    own = args.lists and value_lists(spark.read.parquet(args.lists), names)
+    return Randomness(args.seed, args.as_of, own or presets.STARTER_LISTS)
+
+
+def _sizes(store: Store, names: Sequence[str]) -> DataFrame:
+    tables = map(store.table, names)
+    sizes = {table.name: maintenance.size_report(table.read(), table.files()) for table in tables}
+    return labelled("table_name", sizes)
+
+
+def job(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a job over a folder of input tables."""
+    run = all_jobs()[args.name]
+    if args.store and "store_dir" not in inspect.signature(run).parameters:
+        raise ValueError(f"{args.name} writes no tables, so it takes no store")
+    return run(spark, args.data, store_dir=args.store) if args.store else run(spark, args.data)
+
+
+def generate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Generate the tables of a ready-made scenario, or of one declared in a JSON file."""
+    if args.spec:
+        scenario = Scenario.from_data(json.loads(Path(args.spec).read_text("utf-8")))
+    else:
+        scenario = presets.SCENARIOS[args.scenario](args.rows)
+    options = WriteOptions(
+        drop_first=args.drop,
+        truncate_first=args.truncate,
+        batch_size=args.batch_size,
+        run_id=args.run_id,
+    )
+    store = Store(spark, args.store)
+    run_scenario(store, scenario, _randomness(spark, args, scenario.list_names()), options)
+    if args.jdbc_url:
+        for name in scenario.table_names:
+            Database(args.jdbc_url).write(store.read(name), name, args.jdbc_mode)
+    return _sizes(store, scenario.table_names)
+
+
+def fill_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Add made-up entries to the ledger, without checks."""
+    spec = ledgers.realistic_ledger() if args.realistic else ledgers.sparse_ledger()
+    store, randomness = Store(spark, args.store), _randomness(spark, args, spec.list_names())
+    mass_fill(
+        store, args.rows, randomness, args.batch_size, args.truncate, spec=spec, run_id=args.run_id
+    )
+
+
+def setup(spark: SparkSession, args: Namespace) -> None:
+    """Create the ledger, its check tables, the queue and the saga log."""
+    administration.set_up(Store(spark, args.store))
+
+
+def clear(spark: SparkSession, args: Namespace) -> None:
+    """Empty or drop the check tables, the ledger or both."""
+    checks, ledger = args.what != "ledger", args.what != "checks"
+    administration.clear(Store(spark, args.store), checks=checks, ledger=ledger, drop=args.drop)
+
+
+def write(spark: SparkSession, args: Namespace) -> None:
+    """Check a table of write requests and deliver the accepted ones."""
+    store, randomness = Store(spark, args.store), _randomness(spark, args)
+    delivery = {
+        "ledger": ingest.to_ledger(randomness),
+        "outbox": ingest.to_outbox(randomness),
+        "broker": ingest.to_broker(),
+    }[args.to]
+    feed = None if args.to == "ledger" else Feed.of(store, delivery.table)
+    writer = ingest.CheckedWriter(store, delivery, check_grouped if args.grouped else check_each)
+    requests = spark.read.schema(WRITE_REQUEST).parquet(args.requests)
+    writer.write(requests, args.run_id or args.requests, feed)
+
+
+def drain(spark: SparkSession, args: Namespace) -> None:
+    """Move queued items into the ledger in micro-batches, taking them off the queue."""
+    store = Store(spark, args.store)
+    options = StreamOptions(
+        None if args.once else args.interval, lambda _batch_id: outbox.acknowledge(store)
+    )
+    store.create(OUTBOX)
+    start_drain(store, Feed.of(store, OUTBOX, args.batch_size).stream(), options).awaitTermination()
+    outbox.acknowledge(store)
+
+
+def consume(spark: SparkSession, args: Namespace) -> None:
+    """Widen published broker messages to ledger entries in micro-batches."""
+    store = Store(spark, args.store)
+    bodies = Feed.of(store, MESSAGES, args.batch_size).stream()
+    options = StreamOptions(None if args.once else args.interval)
+    start_enrichment(store, bodies, _randomness(spark, args), options).awaitTermination()
+
+
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run an analytics report on the ledger."""
+    period = analytics.Period(args.date_from, args.date_to)
+    ledger = Store(spark, args.store).read(LEDGER.name)
+    return analytics.report(ledger, args.kind, args.limit, period)
+
+
+def page(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a page of the ledger."""
+    reader = LedgerReader(Store(spark, args.store).table(LEDGER.name))
+    return reader.list_page(args.offset, args.limit, args.sort_by, not args.ascending)
+
+
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run Spark SQL over the store's tables."""
+    store = Store(spark, args.store)
+    tables = {name: store.read(name) for name in store.table_names()}
+    return administration.run_sql(spark, tables, args.text, args.parameters)
+
+
+def delete(spark: SparkSession, args: Namespace) -> None:
+    """Delete the ledger entries with an id."""
+    deleted = edits.delete_where(Store(spark, args.store), LEDGER.name, F.col("id") == args.id)
+    log.info("deleted %d entries", deleted)
+
+
+def stats(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the sizes of the ledger, the check tables and the queue."""
+    store = Store(spark, args.store)
+    tables = (store.read(table.name) for table in (LEDGER, CLAIMS, BALANCES, OUTBOX))
+    return administration.store_stats(*tables)
+
+
+def optimize(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a table's small files and refresh its column statistics."""
+    store = Store(spark, args.store)
+    maintenance.compact(store, args.table)
+    maintenance.analyze(store, args.table)
+    return _sizes(store, [args.table])
+
+
+def measure(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Time the ten operational queries on a ledger."""
+    return run_suite(Store(spark, args.store), args.table, args.runs, patch=args.patch)
+
+
+def _shared_options() -> tuple[ArgumentParser, ...]:
+    stored, drawn, filled, streamed = (ArgumentParser(add_help=False) for _ in range(4))
+    stored.add_argument("--store", required=True, help="the store's folder")
+    drawn.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    drawn.add_argument("--as-of", default=utc_now().date(), help='the time that counts as "now"')
+    drawn.add_argument("--lists", help="a Parquet table of list_name, entry_no and entry")
+    filled.add_argument("--rows", type=int, default=1000)
+    filled.add_argument("--truncate", action="store_true", help="empty the tables first")
+    filled.add_argument("--run-id", help="repeat it to resume a stopped run")
+    streamed.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    streamed.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS)
+    streamed.add_argument("--once", action="store_true", help="stop when the backlog is done")
+    return stored, drawn, filled, streamed
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="synthledger")
+    parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
+    parser.add_argument("--output", help="write the result to this new Parquet folder")
+    commands = parser.add_subparsers(required=True)
+    stored, drawn, filled, streamed = _shared_options()
+
+    def command(run: Command, *parents: ArgumentParser) -> Callable[..., object]:
+        own = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, parents=parents)
+        own.set_defaults(run=run)
+        return own.add_argument
+
+    option = command(job)
+    option("name", choices=sorted(all_jobs()), metavar="name", help="one of %(choices)s")
+    option("--data", required=True, help="the folder of input tables")
+    option("--store", help="where to keep the tables that the job writes")
+
+    option = command(generate, stored, drawn, filled)
+    option("--scenario", choices=presets.SCENARIOS, default="simple")
+    option("--spec", help="a JSON file that declares the scenario")
+    option("--batch-size", type=int)
+    option("--drop", action="store_true", help="drop the tables first")
+    option("--jdbc-url", help="also copy the tables to this database")
+    option("--jdbc-mode", choices=("error", "append", "truncate", "overwrite"), default="error")
+
+    option = command(fill_ledger, stored, drawn, filled)
+    option("--batch-size", type=int, default=MASS_BATCH_ROWS)
+    option("--realistic", action="store_true", help="lifelike values instead of sparse ones")
+
+    option = command(clear, stored)
+    option("what", choices=("checks", "ledger", "both"))
+    option("--drop", action="store_true")
+
+    option = command(write, stored, drawn)
+    option("requests", help="a Parquet table of write requests")
+    option("--to", choices=("ledger", "outbox", "broker"), default="ledger")
+    option("--grouped", action="store_true", help="a duplicate fails its whole batch")
+    option("--run-id", help="a run is done once; by default it is named after the table")
+
+    option = command(report, stored)
+    option("kind", choices=analytics.REPORTS)
+    option("--limit", type=int, default=analytics.DEFAULT_LIMIT)
+    option("--date-from")
+    option("--date-to")
+
+    option = command(page, stored)
+    option("--offset", type=int, default=0)
+    option("--limit", type=int, default=SHOWN_ROWS)
+    option("--sort-by", default="date")
+    option("--ascending", action="store_true")
+
+    option = command(sql, stored)
+    option("text")
+    option("--parameters", type=json.loads, default={}, help="a JSON object or array of values")
+
+    option = command(measure, stored)
+    option("--table", default=LEDGER.name)
+    option("--runs", type=int, default=DEFAULT_RUNS)
+    option("--patch", action="store_true", help="update an entry if a query would find nothing")
+
+    command(delete, stored)("id")
+    command(optimize, stored)("table")
+    command(drain, stored, streamed)
+    command(consume, stored, streamed, drawn)
+    command(setup, stored)
+    command(stats, stored)
+    return parser
+
+
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Carry out a parsed command, and show or save its result."""
+    result = args.run(spark, args)
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("synthledger").setLevel(logging.INFO)
+    run(build_session(args.master), args)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from synthledger.plans.generators import Randomness
 from synthledger.plans.presets import STARTER_LISTS
-from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed, batch_size_for, feed_path
+from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed, batch_size_for
 from synthledger.sources.inputs import read_input, value_lists
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
@@ -48,5 +48,4 @@ def store_copy(store: Store, table: TableDefinition, rows: DataFrame) -> None:
 
 def feed_of(store: Store, table: TableDefinition, backlog: DataFrame) -> Feed:
     """The store's feed for a table, with batches enlarged if the backlog calls for it."""
-    batch_size = max(DEFAULT_BATCH_SIZE, batch_size_for(backlog, MICRO_BATCHES))
-    return Feed(store.spark, feed_path(store, table.name), table.schema, batch_size)
+    return Feed.of(store, table, max(DEFAULT_BATCH_SIZE, batch_size_for(backlog, MICRO_BATCHES)))

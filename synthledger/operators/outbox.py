@@ -13,7 +13,7 @@ from synthledger.functions.text import empty_to_null
 from synthledger.functions.times import time_literal, utc_now
 from synthledger.operators.edits import delete_matching
 from synthledger.operators.frames import union_all
-from synthledger.operators.joins import spread_join, thinned_to
+from synthledger.operators.joins import thinned_to
 from synthledger.schemas import LEDGER, OUTBOX, OUTBOX_QUARANTINE, SOURCE_ID
 from synthledger.session import materialize
 from synthledger.sources.store import Store
@@ -40,20 +40,21 @@ def encode(entries: DataFrame, item_id: Column, queued_at: Column) -> DataFrame:
     )
 
 
-def decode(items: DataFrame) -> DataFrame:
+def decode(items: DataFrame, *, require_id: bool = False) -> DataFrame:
     """One row per item: its id as `source_id`, and the typed entry, stamped as delivered now.
 
     For an item that cannot be delivered, `reason` says why and `payload` keeps its text.
     """
     document, fields, typed, verdict = _decoding()
-    delivered_at = time_literal(utc_now().replace(microsecond=0))
+    unnamed = F.when(F.lit(require_id) & (F.col("id") == ""), MISSING_ID)
     return (
         items.select(F.col("id").alias(SOURCE_ID), "operation_type", "payload", document)
         .withColumn("fields", fields)
         .withColumns(typed)
         .withColumns(verdict)
+        .withColumn("reason", F.coalesce("reason", unnamed))
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        .withColumn("ingested_at", delivered_at)
+        .withColumn("ingested_at", time_literal(utc_now().replace(microsecond=0)))
         .drop("document", "fields")
     )
 
@@ -91,8 +92,7 @@ def merge(store: Store, items: DataFrame) -> DataFrame:
     `action` taken: inserted, skipped or rejected. Merging again adds nothing to either table.
     """
     store.create(LEDGER, OUTBOX_QUARANTINE)
-    reason = F.coalesce("reason", F.when(F.col("id") == "", MISSING_ID))
-    decoded = materialize(decode(items).withColumn("reason", reason))
+    decoded = materialize(decode(items, require_id=True))
     good = decoded.where(F.col("reason").isNull())
     bad = decoded.where(F.col("reason").isNotNull())
 

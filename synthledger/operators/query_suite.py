@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synthledger.functions.text import empty_to_null
 from synthledger.operators import latency, lookups
 from synthledger.operators.edits import update_where
 from synthledger.operators.frames import labelled
@@ -85,7 +86,7 @@ def run_suite(
     lacking = [kind for kind in PATCHES if not parameters[kind]]
     if patch and lacking and parameters["id"]:
         values = {target: value for kind in lacking for target, value in PATCHES[kind].items()}
-        changed = update_where(store, name, F.col("id") == parameters["id"][-1][0], values)
+        changed = update_where(store, name, F.col("id") == parameters["id"][0][0], values)
         log.info("patched %d entries for lack of %s parameters", changed, ", ".join(lacking))
         parameters = _parameters(store, name, runs)
 
@@ -111,7 +112,8 @@ def measure(spark: SparkSession, calls: Iterable[Call], label: str) -> DataFrame
 
 def _parameters(store: Store, name: str, limit: int) -> Parameters:
     parameters: Parameters = defaultdict(list)
-    for kind, _, *fields in sorted(discover_parameters(store.read(name), limit).collect()):
+    addressable = store.read(name).withColumn("id", empty_to_null(F.col("id")))
+    for kind, _, *fields in sorted(discover_parameters(addressable, limit).collect()):
         parameters[kind].append(tuple(field for field in fields if field is not None))
     return parameters
 

@@ -125,7 +125,6 @@ def ledger_table(name: str = "bonus_ledger", buckets: int = LEDGER_BUCKETS) -> T
 
 WRITE_REQUEST = record(
     "request_id",
-    "batch_id",
     request_id=LONG,
     batch_id=LONG,
     registrar_type_id=TEXT,

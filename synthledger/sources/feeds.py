@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from synthledger.functions.columns import quoted
 from synthledger.sources.folders import Folder
 from synthledger.sources.store import Store
+from synthledger.sources.tables import TableDefinition
 
 DEFAULT_BATCH_SIZE = 5000
 MIN_FILE_ROWS = 500
@@ -49,6 +50,11 @@ class Feed:
         self._file_rows = int(self._folder.read_text("file_rows"))
         self._files_per_batch = max(1, batch_size // self._file_rows)
 
+    @classmethod
+    def of(cls, store: Store, table: TableDefinition, batch_size: int = DEFAULT_BATCH_SIZE) -> Feed:
+        """The store's feed of rows of this table."""
+        return cls(store.spark, feed_path(store, table.name), table.schema, batch_size)
+
     def publish(self, rows: DataFrame, name: str, order_by: str | None = None) -> None:
         """Add rows behind those already there, all at once. A name is published only once."""
         target = f"ready/load-{quote(name, safe='')}"

@@ -39,6 +39,16 @@ def entry(**values):
     return {**dict.fromkeys(schemas.MANDATORY_TEXT, "x"), "amount": 1, **values}
 
 
+def request(request_id, key, amount=1, batch_id=1):
+    """A write request whose business key differs from others in `key` alone."""
+    business_key = {"registrar_type_id": "type", "registrar_id": key, "row": 1}
+    return {"request_id": request_id, "batch_id": batch_id, **business_key, "amount": amount}
+
+
+def claim(key_hash, rule=schemas.UNIQUENESS_RULE, **values):
+    return {"id": key_hash, "name_of_uniqueness": rule, "key_fields_hash": key_hash, **values}
+
+
 def records(rows):
     """A DataFrame's rows as dicts."""
     return rows.toArrow().to_pylist()
