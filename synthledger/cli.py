@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from synthledger.functions.draws import DEFAULT_SEED
 from synthledger.functions.times import utc_now
 from synthledger.jobs import all_jobs
-from synthledger.operators import administration, analytics, edits, ingest, maintenance, outbox
+from synthledger.operators import administration, analytics, edits, ingest, maintenance
 from synthledger.operators.checks import check_each, check_grouped
 from synthledger.operators.frames import labelled
 from synthledger.operators.generation import WriteOptions
@@ -32,7 +32,7 @@ from synthledger.sources.databases import Database
 from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed
 from synthledger.sources.inputs import value_lists
 from synthledger.sources.store import Store
-from synthledger.streaming.drain import DEFAULT_INTERVAL_SECONDS, start_drain
+from synthledger.streaming.drain import DEFAULT_INTERVAL_SECONDS, drain_queue
 from synthledger.streaming.runner import StreamOptions
 from synthledger.streaming.writes import start_enrichment
 
@@ -119,13 +119,7 @@ def write(spark: SparkSession, args: Namespace) -> None:
 
 def drain(spark: SparkSession, args: Namespace) -> None:
     """Move queued items into the ledger in micro-batches, taking them off the queue."""
-    store = Store(spark, args.store)
-    options = StreamOptions(
-        None if args.once else args.interval, lambda _batch_id: outbox.acknowledge(store)
-    )
-    store.create(OUTBOX)
-    start_drain(store, Feed.of(store, OUTBOX, args.batch_size).stream(), options).awaitTermination()
-    outbox.acknowledge(store)
+    drain_queue(Store(spark, args.store), args.batch_size, None if args.once else args.interval)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:

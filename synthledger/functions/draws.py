@@ -13,9 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from synthledger.functions.columns import quoted
+
 DEFAULT_SEED = 42
 
-_HEX_DIGITS_PER_DRAW = 15
+_HEX_DIGITS_PER_DRAW = 16
+_UUID_VERSION = 0x4000
+_UUID_VARIANT = 0x8000
 _JSON_ELEMENT_TYPES = {str: "string", bool: "boolean", int: "bigint", float: "double"}
 
 
@@ -29,75 +33,73 @@ def literal_array(values: Sequence[object]) -> Column:
 
 
 class Draws:
-    """One stream of random values, with one value per row key.
+    """One stream of random values, with one value per row, keyed on the named columns.
 
-    `draws / "purpose"` derives a stream that is independent of its parent and its siblings.
+    `draws / "purpose"` derives a stream that is independent of its parent and its siblings. Where
+    a row needs many values from one stream, an `index` tells them apart.
     """
 
-    def __init__(self, seed: int | str, *key: Column | str) -> None:
+    def __init__(self, seed: int | str, *key: str) -> None:
         self._seed = seed
         self._key = key
 
     def __truediv__(self, purpose: int | str) -> Draws:
         return Draws(f"{self._seed}/{purpose!r}", *self._key)
 
-    def at(self, index: Column) -> Draws:
-        """The stream whose key is extended by `index`, for several draws within one row."""
-        return Draws(self._seed, *self._key, index)
-
-    def bits(self) -> Column:
+    def bits(self, index: Column | None = None) -> Column:
         """64 uniform bits."""
-        digest = hashlib.blake2b(str(self._seed).encode(), digest_size=8).digest()
-        return F.xxhash64(F.lit(int.from_bytes(digest, "big", signed=True)), *self._key)
+        bits = F.expr(self._bits_sql())
+        return bits if index is None else F.xxhash64(bits, index.cast("bigint"))
 
-    def uniform(self) -> Column:
+    def uniform(self, index: Column | None = None) -> Column:
         """A double in [0, 1)."""
-        return F.shiftrightunsigned(self.bits(), 11) * 2.0**-53
+        return F.shiftrightunsigned(self.bits(index), 11) * 2.0**-53
 
-    def below(self, bound: Column | int) -> Column:
+    def below(self, bound: Column | int, index: Column | None = None) -> Column:
         """A whole number in [0, bound)."""
-        return F.pmod(self.bits(), F.lit(bound))
+        return F.pmod(self.bits(index), F.lit(bound))
 
-    def chance(self, probability: float) -> Column:
+    def chance(self, probability: float, index: Column | None = None) -> Column:
         """True with the given probability."""
         if not 0 < probability < 1:
             return F.lit(probability >= 1)
-        return self.bits() < int(probability * 2**64) - 2**63
+        return self.bits(index) < int(probability * 2**64) - 2**63
 
-    def choice(self, values: Sequence[object]) -> Column:
+    def choice(self, values: Sequence[object], index: Column | None = None) -> Column:
         """One of `values`, in constant time; a value listed twice is twice as likely."""
-        return F.get(literal_array(values), self.below(len(values)).cast("int"))
+        return F.get(literal_array(values), self.below(len(values), index).cast("int"))
+
+    def text(self, alphabet: str, length: Column) -> Column:
+        """Text of `length` characters, each drawn from `alphabet`."""
+        places = F.array_repeat(F.lit(0), length)
+        return F.array_join(F.transform(places, lambda _, at: self.choice(alphabet, at)), "")
 
     def hex(self, length: int) -> Column:
         """Lower-case hexadecimal text of exactly `length` characters."""
-        pieces = [
-            (self / start)._hex_digits(min(_HEX_DIGITS_PER_DRAW, length - start))
+        pieces = (
+            (self / start)._hex_sql(min(_HEX_DIGITS_PER_DRAW, length - start))
             for start in range(0, length, _HEX_DIGITS_PER_DRAW)
-        ]
-        return F.lower(F.concat(*pieces))
-
-    def text(self, alphabet: str, length: Column) -> Column:
-        """Text of `length` characters, each drawn from `alphabet`."""
-        letters = F.transform(
-            F.array_repeat(F.lit(0), length),
-            lambda _, index: self.at(index).choice(list(alphabet)),
         )
-        return F.array_join(letters, "")
+        return F.expr(f"lower(concat({', '.join(pieces)}))")
 
     def uuid(self) -> Column:
         """A lower-case version-4 UUID with 122 random bits."""
-        version = F.shiftrightunsigned((self / 3).bits(), 52).bitwiseOR(0x4000)
-        variant = F.shiftrightunsigned((self / 4).bits(), 50).bitwiseOR(0x8000)
-        return F.lower(
-            F.concat_ws(
-                "-",
-                (self / 1)._hex_digits(8),
-                (self / 2)._hex_digits(4),
-                F.hex(version),
-                F.hex(variant),
-                (self / 5)._hex_digits(12),
-            )
+        groups = (
+            (self / 1)._hex_sql(8),
+            (self / 2)._hex_sql(4),
+            f"hex({(self / 3)._bits_sql(12)} | {_UUID_VERSION})",
+            f"hex({(self / 4)._bits_sql(14)} | {_UUID_VARIANT})",
+            (self / 5)._hex_sql(12),
         )
+        return F.expr(f"lower(concat_ws('-', {', '.join(groups)}))")
+
+    # A wide table needs hundreds of these pieces, and SQL text reaches the JVM in a single call.
+
+    def _bits_sql(self, count: int = 64) -> str:
+        digest = hashlib.blake2b(str(self._seed).encode(), digest_size=8).digest()
+        stream = int.from_bytes(digest, "big", signed=True)
+        bits = f"xxhash64({stream}L, {', '.join(map(quoted, self._key))})"
+        return bits if count == 64 else f"shiftrightunsigned({bits}, {64 - count})"
 
-    def _hex_digits(self, count: int) -> Column:
-        return F.lpad(F.hex(F.shiftrightunsigned(self.bits(), 64 - 4 * count)), count, "0")
+    def _hex_sql(self, digits: int) -> str:
+        return f"lpad(hex({self._bits_sql(4 * digits)}), {digits}, '0')"

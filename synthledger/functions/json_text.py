@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from synthledger.functions.columns import quoted
-from synthledger.functions.times import plus_seconds, time_literal
+from synthledger.functions.times import utc_second
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -78,17 +78,16 @@ def typed(text: Column, kind: DataType) -> Column:
         case BooleanType():
             return F.when(text.isin("true", "false"), text == "true")
         case TimestampNTZType():
-            return _utc_second(text)
+            return _iso_time(text)
         case DateType():
-            return _utc_second(text).cast("date")
+            return _iso_time(text).cast("date")
     raise ValueError(f"JSON fields cannot be read as {kind.simpleString()}")
 
 
-def _utc_second(text: Column) -> Column:
+def _iso_time(text: Column) -> Column:
     """ISO 8601 text moved to UTC and cut to the second. Text without a zone is in UTC."""
     stated = F.regexp_extract(text, r"\A.{10}[T :\d]*", 0)
     clock = F.overlay(F.lit(_MIDNIGHT), stated, 1)
     zone = F.regexp_extract(text, _ISO_ZONE, 1)
     instant = F.concat(clock, F.lit("UTC"), F.replace(zone, F.lit("Z"))).try_cast("timestamp_ltz")
-    in_utc = plus_seconds(time_literal("1970-01-01"), F.unix_seconds(instant))
-    return F.when(text.rlike(_ISO_TIME), in_utc)
+    return F.when(text.rlike(_ISO_TIME), utc_second(instant))

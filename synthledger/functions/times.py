@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 Moment = dt.datetime | dt.date | str
 
+EPOCH = dt.datetime(1970, 1, 1)
+
 
 def utc_now() -> dt.datetime:
     """The current UTC wall-clock time."""
@@ -35,6 +37,11 @@ def plus_seconds(time: Column, seconds: Column) -> Column:
     return time + seconds.cast("interval second")
 
 
+def utc_second(instant: Column) -> Column:
+    """A zoned timestamp as UTC wall-clock time, rounded down to the second."""
+    return plus_seconds(time_literal(EPOCH), F.unix_seconds(instant))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """`end` minus `start` in seconds, as a decimal exact to the microsecond."""
     return (end - start).cast("decimal(18,6)")

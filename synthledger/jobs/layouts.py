@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,14 +35,18 @@ def _six_layouts(spark: SparkSession, data_dir: str, store_dir: str | None) -> d
         name: TableDefinition(f"layout_{name}", rows.schema, layout)
         for name, layout in partitioning.candidate_layouts("id", "dt").items()
     }
-    partitioning.fill_each(store, rows, tables.values())
+    for table in tables.values():  # One after another, so that their fill times can be compared.
+        partitioning.fill(store, table, rows)
     return {name: store.table(table.name) for name, table in tables.items()}
 
 
-def _bucketed(store: Store, ledger: DataFrame, *counts: int) -> dict[int, Table]:
+def _bucketed(
+    store: Store, ledger: DataFrame, counts: Iterable[int], empty_first: bool = True
+) -> dict[int, Table]:
     """The ledger stored once per bucket count."""
     tables = {count: ledger_table(f"ledger_bucket{count}", count) for count in counts}
-    concurrently(store.spark, lambda table: store_copy(store, table, ledger), tables.values())
+    fill = partial(partitioning.fill, store, rows=ledger, empty_first=empty_first)
+    concurrently(store.spark, fill, tables.values())
     return {count: store.table(table.name) for count, table in tables.items()}
 
 
@@ -66,10 +72,11 @@ def layout_lookup_by_id(
 
 
 def ledger_bucket_distribution(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, empty_first: bool = True
 ) -> DataFrame:
     """Store the ledger in 16, 32, 64 and 128 buckets of the profile; report each bucket's share."""
-    tables = _bucketed(Store(spark, store_dir), read_ledger(spark, data_dir), 16, 32, 64, 128)
+    ledger = read_ledger(spark, data_dir)
+    tables = _bucketed(Store(spark, store_dir), ledger, (16, 32, 64, 128), empty_first)
     shares = {count: partitioning.bucket_distribution(table) for count, table in tables.items()}
     return labelled("bucket_count", shares).withColumnRenamed("keys", "profiles")
 
@@ -82,7 +89,7 @@ def ledger_bucket_lookup(
     busiest = ledger.groupBy(PROFILE).count().orderBy(F.desc("count"), PROFILE).first()
     entries = {
         count: LedgerReader(table).by_profile(busiest and busiest[PROFILE]).select(*ENTRY_COLUMNS)
-        for count, table in _bucketed(Store(spark, store_dir), ledger, 32, 64).items()
+        for count, table in _bucketed(Store(spark, store_dir), ledger, (32, 64)).items()
     }
     return labelled("bucket_count", entries)
 
@@ -118,8 +125,8 @@ def compact_ledger(spark: SparkSession, data_dir: str, store_dir: str | None = N
     store.create(TableDefinition(name, ENTRY, Layout.of(month)))
     store.truncate(name)
     append_no = F.pmod(F.xxhash64("id", "created_at"), F.lit(APPENDS))
-    appends = store.table(name).append_batches(read_ledger(spark, data_dir).withColumn(BATCH, append_no))
-    for change in appends.values():
+    ledger = read_ledger(spark, data_dir).withColumn(BATCH, append_no)
+    for change in store.table(name).append_batches(ledger).values():
         store.commit([change])
 
     before = store.table(name)

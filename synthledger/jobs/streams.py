@@ -98,8 +98,7 @@ def write_full_cycle(spark: SparkSession, data_dir: str, store_dir: str | None =
     feed = feed_of(store, OUTBOX, requests)
     writer = ingest.CheckedWriter(store, ingest.to_outbox(MADE_UP), prior_claims=claims)
     writer.write(requests, f"requests of {data_dir}", feed)
-    drain.start_drain(store, feed.stream()).awaitTermination()
-    outbox.acknowledge(store)
+    drain.drain_queue(store, feed.batch_size, interval_seconds=None)
     return ingest.account_for(store, requests, "registrar_type_id")
 
 

@@ -22,7 +22,7 @@ from synthledger.operators.sagas import COMMITTED, ROLLED_BACK
 from synthledger.plans.generators import ORDINAL, Randomness
 from synthledger.plans.specs import TableSpec
 from synthledger.schemas import LONG, SAGA_LOG, TEXT
-from synthledger.session import concurrently
+from synthledger.session import concurrently, cores
 from synthledger.sources.store import Store
 from synthledger.sources.tables import BATCH, Change
 
@@ -46,7 +46,7 @@ def commit_in_waves(
     `rows_of(wave)` gives each table's rows, numbered by the BATCH column and spread over tasks.
     A wave that fails is halved until the batch at fault is found.
     """
-    width = BATCHES_PER_CORE * store.spark.sparkContext.defaultParallelism
+    width = BATCHES_PER_CORE * cores(store.spark)
     while (first := store.progress(run_id, 0) + 1) <= batches:
         wave = range(first, min(first + width, batches + 1))
         rows = rows_of(wave)
@@ -142,7 +142,7 @@ def fill_by_position(
             F.col("row_number").between(*_ordinal_bounds(wave, batch_rows, row_count))
         ).withColumn(BATCH, batch_of("row_number", batch_rows))
         # Ranges that include the id split a batch that repeated row numbers have made huge.
-        tasks = max(len(wave), store.spark.sparkContext.defaultParallelism)
+        tasks = max(len(wave), cores(store.spark))
         rows = rows.repartitionByRange(tasks, BATCH, "staged_id").sortWithinPartitions(BATCH)
         return {wide.name: maker.complete(rows, "staged_id", "row_number", BATCH)}
 

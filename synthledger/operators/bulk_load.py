@@ -34,7 +34,7 @@ def widen_staged(randomness: Randomness) -> Callable[[DataFrame], DataFrame]:
 
     def widen(rows: DataFrame) -> DataFrame:
         stamped = rows.withColumns(dict.fromkeys(WRITE_CLOCKS, time_literal(utc_now())))
-        return maker.complete(normalised(stamped).fillna({"amount": 0}), *WRITE_CLOCKS)
+        return maker.complete_for_writing(normalised(stamped).fillna({"amount": 0}), *WRITE_CLOCKS)
 
     return widen
 

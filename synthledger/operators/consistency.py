@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from synthledger.functions.draws import Draws
 from synthledger.functions.keys import bulk_hash, either_hash, write_hash
-from synthledger.functions.times import millis_between, seconds_between, time_literal, utc_now
+from synthledger.functions.times import (
+    EPOCH,
+    millis_between,
+    seconds_between,
+    time_literal,
+    utc_now,
+)
 from synthledger.operators.checks import rule_claims
 from synthledger.operators.frames import union_all
 from synthledger.operators.ingest import claim_rows
@@ -23,7 +29,7 @@ def _fully_keyed(ledger: DataFrame) -> DataFrame:
     return ledger.where(" AND ".join(f"`{name}` IS NOT NULL" for name in BUSINESS_KEY))
 
 
-def deliveries(ledger: DataFrame) -> DataFrame:
+def _deliveries(ledger: DataFrame) -> DataFrame:
     """`key_hash` and `ingested_at` of entries with a complete key, under both fingerprints."""
     return _fully_keyed(ledger).select(either_hash().alias("key_hash"), "ingested_at")
 
@@ -34,7 +40,7 @@ def arrival_check(
     """Per claim: whether its key is in the ledger, how long that took, and if that was in time."""
     writes = rule_claims(claims).select("id", "key_hash", "created_at")
     arrivals = (
-        thinned_to(deliveries(ledger), writes.select("key_hash"))
+        thinned_to(_deliveries(ledger), writes.select("key_hash"))
         .groupBy("key_hash")
         .agg(F.min("ingested_at").alias("ingested_at"), F.count("*").alias("entries"))
     )
@@ -60,31 +66,32 @@ def arrival_summary(checked: DataFrame) -> DataFrame:
     )
 
 
-def confirmations(
-    writes: DataFrame, delivered: DataFrame, deadline_seconds: int = DEADLINE_SECONDS
-) -> DataFrame:
-    """`claim_id` and `delay_ms` of the writes whose key was next delivered within the deadline.
+def write_events(claims: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Timed claims and deliveries as `key_hash`, `time` and `claim_id`, null for a delivery."""
+    writes = rule_claims(claims).selectExpr("key_hash", "created_at AS time", "id AS claim_id")
+    events = union_all([writes, _deliveries(ledger).withColumnRenamed("ingested_at", "time")])
+    return events.where(F.col("time").isNotNull())
+
+
+def confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -> DataFrame:
+    """`claim_id` and `delay_ms` of the claims whose key was next delivered within the deadline.
 
-    `writes` has `claim_id`, `key_hash` and `created_at`; `delivered` is as from `deliveries`.
-    Time is cut into slots as long as the deadline, and a delivery is also offered to the slot
-    before its own. Each write then takes the next delivery in its slot, so a busy key is spread
-    over its slots and no pairs are formed.
+    Time is cut into slots as long as the deadline, and a claim looks for the next delivery in its
+    own slot and in the following one. A busy key is thus spread over its slots, and claims are
+    never paired with deliveries.
     """
-    time = F.col("time")
-    slot = F.floor(seconds_between(time_literal("1970-01-01"), time) / deadline_seconds)
-    asks = writes.withColumnRenamed("created_at", "time").withColumn("slot", slot.cast("bigint"))
-    offers = delivered.distinct().withColumn("time", F.col("ingested_at"))
-    offers = offers.withColumn("slot", F.explode(F.array(slot - 1, slot).cast("array<bigint>")))
-
-    latest_first = Window.partitionBy("key_hash", "slot").orderBy(time.desc(), "claim_id")
-    following = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    time, is_claim = F.col("time"), F.col("claim_id").isNotNull()
+    slot = F.floor(seconds_between(time_literal(EPOCH), time) / deadline_seconds).cast("bigint")
+    slots = F.explode(F.sequence(slot, slot + is_claim.cast("int")))
+    latest_first = Window.partitionBy("key_hash", "slot").orderBy(time.desc())
+    delivery = F.min(F.when(~is_claim, time)).over(latest_first)
     return (
-        union_all([asks, offers])
-        .where(time.isNotNull())
-        .withColumn("next", F.min("ingested_at").over(following))
-        .where(F.col("claim_id").isNotNull())
-        .where(seconds_between(time, F.col("next")) <= deadline_seconds)
-        .select("claim_id", millis_between(time, F.col("next")).alias("delay_ms"))
+        events.distinct()
+        .withColumn("slot", slots)
+        .withColumn("delivery", delivery)
+        .where(is_claim & (seconds_between(time, F.col("delivery")) <= deadline_seconds))
+        .groupBy("claim_id")
+        .agg(F.min(millis_between(time, F.col("delivery"))).alias("delay_ms"))
     )
 
 
@@ -115,7 +122,8 @@ def backfill_claims(store: Store, ledger: DataFrame) -> DataFrame:
 
 def shared_keys(ledger: DataFrame) -> DataFrame:
     """The business keys that several different entry ids use, in breach of the uniqueness rule."""
-    keys = _fully_keyed(ledger).groupBy(*BUSINESS_KEY).agg(
+    by_key = _fully_keyed(ledger).groupBy(*BUSINESS_KEY)
+    keys = by_key.agg(
         F.count_distinct("id").alias("distinct_ids"),
         F.count("*").alias("row_count"),
         F.min("amount").alias("min_amount"),

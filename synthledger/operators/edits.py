@@ -8,43 +8,34 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column, quoted, require_columns
-from synthledger.operators.joins import matching, spread_join
+from synthledger.operators.joins import spread_join
+from synthledger.session import materialize
 from synthledger.sources.store import Store
 from synthledger.sources.tables import FILE_PATH, Change, Table
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
+# The column that marks affected rows: null for all others.
+_HIT = "_hit"
+
 
 def delete_where(store: Store, name: str, condition: Column) -> int:
     """Delete the rows for which `condition` is true, and return their number."""
-    hit = condition.eqNullSafe(True)
-    return _edit(store, name, lambda rows: rows.where(condition), lambda rows: rows.where(~hit))
-
-
-def update_where(store: Store, name: str, condition: Column, values: Mapping[str, object]) -> int:
-    """Set columns to constants or expressions where `condition` is true; return the rows hit."""
-    require_columns(store.table(name).definition.schema.names, values, "the update")
-    assigned = {
-        target: F.when(condition, value).otherwise(column(target))
-        for target, value in values.items()
-    }
-    return _edit(
-        store, name, lambda rows: rows.where(condition), lambda rows: rows.withColumns(assigned)
-    )
+    return _delete(store, name, _marked_where(condition))
 
 
 def delete_matching(store: Store, name: str, keys: DataFrame) -> int:
     """Delete the rows that agree with a row of `keys` in all its columns; return their number."""
-    return _edit(
-        store,
-        name,
-        lambda rows: matching(rows, keys),
-        lambda rows: spread_join(rows, keys.distinct(), keys.columns, "anti"),
-    )
+    return _delete(store, name, _marked_by(keys.distinct().withColumn(_HIT, F.lit(True))))
+
+
+def update_where(store: Store, name: str, condition: Column, values: Mapping[str, object]) -> int:
+    """Set columns to constants or expressions where `condition` is true; return the rows hit."""
+    return _update(store, name, _marked_where(condition), values)
 
 
 def update_matching(store: Store, name: str, corrections: DataFrame, key: str) -> int:
@@ -52,19 +43,10 @@ def update_matching(store: Store, name: str, corrections: DataFrame, key: str) -
 
     `corrections` must hold each key once. A null in it is a value like any other.
     """
-    require_columns(store.table(name).definition.schema.names, corrections.columns, "the update")
     targets = [target for target in corrections.columns if target != key]
-    packed = corrections.select(quoted(key), F.struct(*map(quoted, targets)).alias("_new"))
-    new = F.col("_new")
-    assigned = {
-        target: F.when(new.isNull(), column(target)).otherwise(new[target]) for target in targets
-    }
-    return _edit(
-        store,
-        name,
-        lambda rows: matching(rows, corrections.select(quoted(key))),
-        lambda rows: spread_join(rows, packed, [key], "left").withColumns(assigned),
-    )
+    marks = corrections.select(quoted(key), F.struct(*map(quoted, targets)).alias(_HIT))
+    values = {target: F.col(_HIT)[target] for target in targets}
+    return _update(store, name, _marked_by(marks), values)
 
 
 def stage_upsert(table: Table, arrivals: DataFrame, key: str, combine: Rewrite) -> Change:
@@ -73,23 +55,55 @@ def stage_upsert(table: Table, arrivals: DataFrame, key: str, combine: Rewrite)
     `arrivals` holds each key once and is read twice. `combine` reduces stored and arriving rows to
     one per key.
     """
-    files = _affected_files(table, lambda rows: matching(rows, arrivals.select(quoted(key))))
+    marks = arrivals.select(quoted(key), F.lit(True).alias(_HIT))
+    files = [hit.file for hit in _hit_files(table, lambda rows: rows.join(marks, key, "left"))]
     if not files:
         return table.append(arrivals)
     return table.rewrite(files, combine(table.only(files).read().unionByName(arrivals)))
 
 
-def _affected_files(table: Table, affected: Rewrite) -> dict[str, int]:
-    """The number of affected rows in each file that has any."""
+def _marked_where(condition: Column) -> Rewrite:
+    return lambda rows: rows.withColumn(_HIT, F.when(condition, True))
+
+
+def _marked_by(marks: DataFrame) -> Rewrite:
+    """Marks rows by a join. It runs twice, and the true size of `marks` decides how."""
+    marks = materialize(marks)
+    return lambda rows: spread_join(rows, marks, marks.drop(_HIT).columns, "left")
+
+
+def _hit_files(table: Table, marked: Rewrite) -> list[Row]:
+    """Each `file` that has affected rows, with the number of those (`hits`) and of all `rows`."""
     if not table.paths:
-        return {}
-    located = affected(table.scan.withColumn("_file", F.col(FILE_PATH)))
-    return dict(located.groupBy("_file").count().collect())
+        return []
+    return (
+        marked(table.scan.withColumn("_file", F.col(FILE_PATH)))
+        .groupBy(F.col("_file").alias("file"))
+        .agg(F.count(_HIT).alias("hits"), F.count("*").alias("rows"))
+        .where(F.col("hits") > 0)
+        .collect()
+    )
+
+
+def _delete(store: Store, name: str, marked: Rewrite) -> int:
+    table = store.table(name)
+    hits = _hit_files(table, marked)
+    if hits:
+        # A file that loses all of its rows is retired without being read.
+        thinned = table.only(hit.file for hit in hits if hit.hits < hit.rows)
+        kept = marked(thinned.read()).where(F.isnull(_HIT))
+        store.commit([table.rewrite([hit.file for hit in hits], kept)])
+    return sum(hit.hits for hit in hits)
 
 
-def _edit(store: Store, name: str, affected: Rewrite, rewritten: Rewrite) -> int:
+def _update(store: Store, name: str, marked: Rewrite, values: Mapping[str, object]) -> int:
     table = store.table(name)
-    files = _affected_files(table, affected)
-    if files:
-        store.commit([table.rewrite(files, rewritten(table.only(files).read()))])
-    return sum(files.values())
+    require_columns(table.definition.schema.names, values, "the update")
+    hits = _hit_files(table, marked)
+    if files := [hit.file for hit in hits]:
+        assigned = {
+            target: F.when(F.isnull(_HIT), column(target)).otherwise(value)
+            for target, value in values.items()
+        }
+        store.commit([table.rewrite(files, marked(table.only(files).read()).withColumns(assigned))])
+    return sum(hit.hits for hit in hits)

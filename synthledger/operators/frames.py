@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from synthledger.session import cores, shuffle_partitions
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -17,3 +19,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def labelled(name: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     """All rows of all frames, with each frame's label in the leading column `name`."""
     return union_all(rows.select(F.lit(label).alias(name), "*") for label, rows in frames.items())
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """`rows` in a number of tasks that does not grow with the input, without a shuffle.
+
+    Every task builds its own sketch, and one task has to merge them all.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(2 * cores(spark), shuffle_partitions(spark)))

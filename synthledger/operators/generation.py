@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from synthledger.functions.columns import column, quoted
 from synthledger.functions.draws import Draws
 from synthledger.plans.generators import ORDINAL, Randomness, Sequence
 from synthledger.plans.specs import TableSpec
-from synthledger.session import Stopwatch
+from synthledger.session import Stopwatch, cores
 from synthledger.sources.store import Store
 from synthledger.sources.tables import Table
 
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 MIN_TASK_VALUES = 250_000
 MAX_TASK_VALUES = 50_000_000
 
+Finish = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class WriteOptions:
@@ -63,19 +65,31 @@ class RowMaker:
     ) -> None:
         self.spec = spec
         self._randomness = randomness
-        self._draws = Draws(randomness.seed, column(key)) / (scope or spec.name)
+        self._draws = Draws(randomness.seed, key) / (scope or spec.name)
         self._built: dict[str, Column] = {}
 
     def complete(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The spec's columns and then `keep`. Columns that `rows` has win; the rest are made up."""
+        return self._select(rows, [*self.spec.column_names, *keep])
+
+    def complete_for_writing(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """`complete`, with the rows already grouped by the partitions of the spec's layout.
+
+        They are shuffled while they are still narrow, and widened only in the writing task.
+        """
+        layout = self.spec.layout
+        narrow = self._select(rows, dict.fromkeys([*rows.columns, *layout.sources]))
+        return self.complete(layout.arranged(narrow), *keep, *layout.names)
+
+    def _select(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
         supplied = set(rows.columns)
-        for spec in self.spec.columns:
-            if spec.name not in supplied and spec.name not in self._built:
-                self._built[spec.name] = spec.expression(self._draws, self._randomness)
-        wanted = (*self.spec.column_names, *keep)
-        return rows.select(
-            *(quoted(name) if name in supplied else self._built[name] for name in wanted)
-        )
+        return rows.select(*(quoted(n) if n in supplied else self._made_up(n) for n in names))
+
+    def _made_up(self, name: str) -> Column:
+        if name not in self._built:
+            (spec,) = self.spec.select([name]).columns
+            self._built[name] = spec.expression(self._draws, self._randomness)
+        return self._built[name]
 
 
 def ordinals(spark: SparkSession, first: int, count: int, width: int = 1) -> DataFrame:
@@ -83,9 +97,8 @@ def ordinals(spark: SparkSession, first: int, count: int, width: int = 1) -> Dat
     if count < 0:
         raise ValueError("the row count must not be negative")
     values = count * width
-    cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(values / (cores * MAX_TASK_VALUES))
-    tasks = max(1, min(waves * cores, values // MIN_TASK_VALUES))
+    waves = math.ceil(values / (cores(spark) * MAX_TASK_VALUES))
+    tasks = max(1, min(waves * cores(spark), values // MIN_TASK_VALUES))
     # Coalescing ends the range's code generation stage. The expensive stage after it then holds no
     # bounds, and is compiled once for all batches.
     return spark.range(first, first + count, 1, tasks).toDF(ORDINAL).coalesce(tasks)
@@ -116,7 +129,7 @@ def generate_batches(
     row_count: int,
     randomness: Randomness,
     options: WriteOptions = WriteOptions(),
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    finish: Finish | None = None,
 ) -> Iterator[BatchReport]:
     """Generate rows into a table, yielding after each committed batch.
 
@@ -133,7 +146,8 @@ def generate_batches(
     while written < row_count:
         clock = Stopwatch()
         size = min(batch_size, row_count - written)
-        rows = finish(maker.complete(ordinals(store.spark, ordinal, size, len(spec.columns))))
+        numbers = ordinals(store.spark, ordinal, size, len(spec.columns))
+        rows = finish(maker.complete(numbers)) if finish else maker.complete_for_writing(numbers)
         written, ordinal = written + size, ordinal + size
         store.append({spec.name: rows}, {options.run_id: written} if options.run_id else None)
         log.info("%s: %d rows in %.0f ms, %d to go", spec.name, size, clock.ms, row_count - written)
@@ -146,9 +160,10 @@ def generate(
     row_count: int,
     randomness: Randomness,
     options: WriteOptions = WriteOptions(),
+    finish: Finish | None = None,
 ) -> list[BatchReport]:
     """Generate `row_count` rows into a table and report each batch."""
-    return list(generate_batches(store, spec, row_count, randomness, options))
+    return list(generate_batches(store, spec, row_count, randomness, options, finish))
 
 
 def require_lists(names: set[str], randomness: Randomness) -> None:

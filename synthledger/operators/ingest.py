@@ -50,7 +50,7 @@ def to_ledger(randomness: Randomness) -> Delivery:
 
     def shape(accepted: DataFrame) -> DataFrame:
         narrow = normalised(_as_entry(accepted)).fillna({"amount": 0})
-        return maker.complete(narrow, *schemas.WRITE_CLOCKS, SOURCE_ID)
+        return maker.complete_for_writing(narrow, *schemas.WRITE_CLOCKS, SOURCE_ID)
 
     return Delivery(LEDGER, shape, SOURCE_ID)
 
@@ -120,12 +120,14 @@ class CheckedWriter:
         happens once, so a stop between the two steps is mended by calling again.
         """
         self.create_tables()
+        name = self.delivery.table.name
         if not self.store.progress(run_id):
-            self.store.commit(self.stage(requests, run_id), {run_id: True})
+            changes = self.stage(requests, run_id)
+            (delivered,) = (change.added for change in changes if change.table == name)
+            self.store.commit(changes, {run_id: delivered})
         if feed:
-            key, delivered = self.delivery.request_column, self.store.read(self.delivery.table.name)
-            own = delivered.join(requests.select(F.col("request_id").alias(key)), key, "semi")
-            feed.publish(own, run_id, order_by=key)
+            own = self.store.table(name).at(self.store.progress(run_id))
+            feed.publish(own.read(), run_id, order_by=self.delivery.request_column)
 
     def stage(self, requests: DataFrame, run_id: str) -> list[Change]:
         """Judge requests and write all resulting rows, for the caller to commit."""

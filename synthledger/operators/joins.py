@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import quoted
-from synthledger.session import estimated_bytes
+from synthledger.session import estimated_bytes, shuffle_partitions
 
 PROBE_SHARE = 0.01
 MIN_PROBE_HITS = 10
@@ -33,7 +33,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     if not hot:
         return rows.join(lookup, on, how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*map(quoted, on)).isin(hot)
     # The partition id also separates identical rows, and a retried task gets the same one.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -50,11 +50,12 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """`rows`, without those that match no row of `keys` if that takes no shuffle.
+    """`rows`, without those that match no row of `keys` if that is cheap and worth it.
 
     It spares a later aggregation from shuffling a large table for the sake of a few keys.
     """
-    return matching(rows, keys) if _fits_broadcast(keys) else rows
+    worth_it = _fits_broadcast(keys) and estimated_bytes(rows) > 3 * estimated_bytes(keys)
+    return matching(rows, keys) if worth_it else rows
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

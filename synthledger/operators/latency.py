@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.times import seconds_between
+from synthledger.operators.frames import for_sketching
 from synthledger.operators.ranking import running_total
 
 # The duration in milliseconds that each percentile must stay below.
@@ -58,7 +59,8 @@ def percentiles(
 ) -> DataFrame:
     """Estimated percentiles of `duration_ms` per group, and whether all are below their limits."""
     shares = [percent / 100 for percent in limits_ms]
-    sketched = _measured(calls).groupBy(*group).agg(
+    groups = for_sketching(_measured(calls)).groupBy(*group)
+    sketched = groups.agg(
         F.count("*").alias("calls"),
         F.percentile_approx("duration_ms", shares, RANK_ACCURACY).alias("estimates"),
     )

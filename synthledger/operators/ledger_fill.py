@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from synthledger import schemas
-from synthledger.functions.times import utc_now
 from synthledger.operators.batched_fill import BATCH_ROWS, batch_of
 from synthledger.operators.bulk_load import bulk_load
 from synthledger.operators.checks import Violation
 from synthledger.operators.generation import BatchReport, RowMaker, WriteOptions, generate, ordinals
-from synthledger.plans.generators import ORDINAL, Constant, Randomness
+from synthledger.plans.generators import ORDINAL, Randomness
 from synthledger.plans.ledgers import sparse_ledger
-from synthledger.plans.specs import ColumnSpec, TableSpec
+from synthledger.plans.specs import TableSpec
 from synthledger.sources.store import Store
 
 MASS_BATCH_ROWS = 10_000_000
@@ -28,8 +27,8 @@ def mass_fill(
 ) -> list[BatchReport]:
     """Add unchecked entries to the store's ledger, batch by batch; by default sparse ones."""
     store.create(schemas.LEDGER)
-    written_at = ColumnSpec("ingested_at", schemas.TIME, Constant(utc_now().replace(microsecond=0)))
-    spec = (spec or sparse_ledger()).with_columns(written_at)
+    sparse = sparse_ledger()
+    spec = (spec or sparse).with_columns(*sparse.select(["ingested_at"]).columns)
     options = WriteOptions(truncate_first=truncate, batch_size=batch_size, run_id=run_id)
     return generate(store, spec, row_count, randomness, options)
 
@@ -49,5 +48,5 @@ def fill_with_checks(
     numbers = ordinals(store.spark, 1, row_count, len(spec.columns))
     numbers = numbers.withColumn("batch_id", batch_of(ORDINAL, batch_rows))
     staged = RowMaker(checked, randomness).complete(numbers, ORDINAL, "batch_id")
-    widen = RowMaker(spec, randomness).complete
+    widen = RowMaker(spec, randomness).complete_for_writing
     return bulk_load(store, staged, widen, f"generated {spec.name}", ledger=spec.definition)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from synthledger.functions.columns import column, quoted
+from synthledger.operators.frames import for_sketching
+from synthledger.session import cores
 from synthledger.sources.inputs import small_table
 from synthledger.sources.store import Store
 from synthledger.sources.tables import FILE_PATH, Table, TableDefinition
@@ -82,12 +84,15 @@ def _merge_groups(table: Table, small_bytes: int, target_bytes: int) -> list[lis
     for file, size, *partition in table.files().where(F.col("bytes") < small_bytes).collect():
         by_partition[tuple(partition)][file] = size
 
+    crowded = [sizes for sizes in by_partition.values() if len(sizes) > 1]
+    # With little to merge, smaller outputs keep more cores busy.
+    per_core = sum(sum(sizes.values()) for sizes in crowded) / cores(table.spark)
+    group_bytes = min(target_bytes, max(3 * small_bytes, per_core))
     groups = []
-    for sizes in by_partition.values():
-        if len(sizes) > 1:
-            outputs = math.ceil(sum(sizes.values()) / target_bytes)
-            files = sorted(sizes, key=sizes.get)
-            groups += [files[first::outputs] for first in range(outputs)]
+    for sizes in crowded:
+        outputs = math.ceil(sum(sizes.values()) / group_bytes)
+        files = sorted(sizes, key=sizes.get)
+        groups += [files[first::outputs] for first in range(outputs)]
     return groups
 
 
@@ -107,7 +112,7 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     All of them come from one scan. The estimate has a standard error of about 1.6%.
     """
     per_column = F.array(*map(_statistics, rows.schema.fields))
-    return rows.agg(per_column.alias("columns")).select(F.inline("columns"))
+    return for_sketching(rows).agg(per_column.alias("columns")).select(F.inline("columns"))
 
 
 def _statistics(field: StructField) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType
 
-from synthledger.functions.columns import column, quoted, require_columns
+from synthledger.functions.columns import column, require_columns
 from synthledger.functions.draws import Draws
 from synthledger.plans.declarations import Data, build, fields_of
 from synthledger.plans.generators import Generator, Randomness, generator_from_data
@@ -43,7 +43,7 @@ def map_columns(
     """The mapped columns only. Generated values are drawn by `key`, by default the first column."""
     require_columns(rows.columns, (mapping.source_column for mapping in mappings), "the mapping")
     randomness = randomness or Randomness()
-    draws = Draws(randomness.seed, *map(quoted, key or rows.columns[:1])) / "mapping"
+    draws = Draws(randomness.seed, *(key or rows.columns[:1])) / "mapping"
 
     def mapped(mapping: ColumnMapping) -> Column:
         value = column(mapping.source_column)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column, quoted
-from synthledger.operators.frames import union_all
+from synthledger.operators.frames import for_sketching, union_all
 from synthledger.operators.joins import thinned_to
-from synthledger.session import Stopwatch, estimated_bytes
+from synthledger.session import Stopwatch, cores, estimated_bytes
 from synthledger.sources.layouts import Bucket, Layout, Month, Prefix
 from synthledger.sources.store import Store
 from synthledger.sources.tables import FILE_PATH, Table, TableDefinition
@@ -34,21 +33,15 @@ def candidate_layouts(key: str, time: str) -> dict[str, Layout]:
     }
 
 
-def fill_each(
-    store: Store, rows: DataFrame, tables: Iterable[TableDefinition], *, empty_first: bool = True
-) -> dict[str, float]:
-    """Write the same rows to each table, creating it if missing; return the milliseconds each took.
-
-    The tables are filled one after another, so that their times can be compared.
-    """
-    times = {}
-    for definition in tables:
-        store.create(definition)
-        table, clock = store.table(definition.name), Stopwatch()
-        store.commit([table.overwrite(rows) if empty_first else table.append(rows)])
-        times[table.name] = clock.ms
-        log.info("filled %s in %.0f ms", table.name, times[table.name])
-    return times
+def fill(
+    store: Store, definition: TableDefinition, rows: DataFrame, *, empty_first: bool = True
+) -> float:
+    """Write rows to a table, creating it if missing, and return the milliseconds that took."""
+    store.create(definition)
+    table, clock = store.table(definition.name), Stopwatch()
+    store.commit([table.overwrite(rows) if empty_first else table.append(rows)])
+    log.info("filled %s in %.0f ms", table.name, clock.ms)
+    return clock.ms
 
 
 def with_partitions(table: Table) -> DataFrame:
@@ -100,12 +93,12 @@ def hot_values(rows: DataFrame, name: str, min_share: float) -> DataFrame:
     """The values of a column that hold at least `min_share` of the rows, from one scan.
 
     A frequent-items sketch overestimates by less than a quarter of `min_share`, and never
-    underestimates, so no such value is missed. Only sketches are shuffled, one per core.
+    underestimates, so no such value is missed. Only sketches are shuffled.
     """
     tracked = math.ceil(12 / min_share)
     sketch = F.call_function("approx_top_k", column(name), F.lit(tracked), F.lit(tracked))
     return (
-        rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        for_sketching(rows)
         .agg(F.count("*").alias("table_rows"), sketch.alias("frequent"))
         .select(F.inline("frequent"), "table_rows")
         .toDF(name, "estimated_rows", "table_rows")
@@ -121,8 +114,7 @@ def write_sorted(store: Store, name: str, rows: DataFrame) -> None:
     """
     key = column(rows.columns[0])
     order = key.asc_nulls_last()
-    cores = store.spark.sparkContext.defaultParallelism
-    files = max(2, cores, math.ceil(estimated_bytes(rows) / SORTED_FILE_BYTES))
+    files = max(2, cores(store.spark), math.ceil(estimated_bytes(rows) / SORTED_FILE_BYTES))
 
     def replace_with(ranges: DataFrame) -> None:
         sorted_rows = ranges.sortWithinPartitions(order)

@@ -17,11 +17,14 @@ from synthledger.operators.paging import (
     page_order,
 )
 from synthledger.schemas import OWNER, PROFILE
+from synthledger.session import cores, estimated_bytes
 from synthledger.sources.inputs import small_table
 from synthledger.sources.tables import Table
 
-# Up to this depth a page is a top-k, whose candidates meet in one task; deeper ones are ranked.
-MAX_TOP_K_DEPTH = 5000
+# A top-k sends its candidates from every input split to one task. With more than this many in
+# all, a page is found by distributed ranking instead.
+MAX_TOP_K_CANDIDATES = 200_000
+_SPLIT_BYTES = 128 * 2**20
 
 
 def _day(moment: Moment) -> Column:
@@ -31,7 +34,8 @@ def _day(moment: Moment) -> Column:
 def _page(rows: DataFrame, offset: int, limit: int, sort_by: str, descending: bool) -> DataFrame:
     if offset < 0 or not 1 <= limit <= MAX_PAGE_ROWS:
         raise ValueError(f"a page needs an offset from 0 and a limit in 1..{MAX_PAGE_ROWS}")
-    if offset + limit <= MAX_TOP_K_DEPTH:
+    splits = max(cores(rows.sparkSession), estimated_bytes(rows) // _SPLIT_BYTES)
+    if (offset + limit) * splits <= MAX_TOP_K_CANDIDATES:
         return rows.orderBy(*page_order(rows, sort_by, descending)).offset(offset).limit(limit)
     call = {"page_offset": offset, "page_limit": limit}
     calls = small_table(rows.sparkSession, [call], "page_offset bigint, page_limit int")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from synthledger.functions.columns import quoted
 from synthledger.functions.draws import DEFAULT_SEED, Draws
 from synthledger.operators.ranking import top
-from synthledger.session import materialize
+from synthledger.session import cores, materialize
 
 PROBES = 100
 # A percentage sample aims at this many times the wanted rows, within these limits.
@@ -56,6 +56,10 @@ def _values(counted: DataFrame) -> list[str]:
     return [quoted(name) for name in counted.columns if name != _COPIES]
 
 
+def _draws(counted: DataFrame, seed: int) -> Draws:
+    return Draws(seed, *(name for name in counted.columns if name != _COPIES))
+
+
 def _draw(counted: DataFrame, size: int, seed: int) -> DataFrame:
     """Let every copy arrive at an exponentially distributed time, and take the first to come.
 
@@ -63,10 +67,10 @@ def _draw(counted: DataFrame, size: int, seed: int) -> DataFrame:
     Only the `size` earliest values can contribute, each with at most `size` copies.
     """
     values, copies = _values(counted), F.col(_COPIES)
-    draws = Draws(seed, *values) / "arrival"
+    draws = _draws(counted, seed) / "arrival"
 
     def wait(arrived: Column) -> Column:
-        return -F.log1p(-draws.at(arrived.cast("bigint")).uniform()) / (copies - arrived)
+        return -F.log1p(-draws.uniform(arrived)) / (copies - arrived)
 
     leaders = counted.orderBy(wait(F.lit(0)), *values).limit(size)
     numbers = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1))
@@ -81,10 +85,10 @@ def _thinned(counted: DataFrame, probability: float, seed: int) -> DataFrame:
     few = counted.where(copies <= _CHUNK_COPIES).withColumn("_chunk", F.lit(0).cast("bigint"))
     starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_CHUNK_COPIES)))
     many = counted.where(copies > _CHUNK_COPIES).withColumn("_chunk", starts)
-    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    tasks = cores(counted.sparkSession)
     chunks = few.unionByName(many.repartition(tasks, *_values(many)))
 
-    draws = Draws(seed, *_values(counted)) / "percentage"
+    draws = _draws(counted, seed) / "percentage"
     numbers = F.sequence(chunk, F.least(chunk + _CHUNK_COPIES, copies) - 1)
-    kept = F.size(F.filter(numbers, lambda number: draws.at(number).chance(probability)))
+    kept = F.size(F.filter(numbers, lambda number: draws.chance(probability, number)))
     return chunks.withColumn(_COPIES, kept).where(copies > 0)

@@ -6,13 +6,7 @@ import logging
 from dataclasses import dataclass, replace
 from functools import partial
 
-from synthledger.operators.generation import (
-    WriteOptions,
-    generate,
-    generate_batches,
-    prepare_table,
-    require_lists,
-)
+from synthledger.operators.generation import WriteOptions, generate, prepare_table, require_lists
 from synthledger.operators.maintenance import TableSummary, compact, summarize
 from synthledger.operators.transform import (
     apply_batches,
@@ -83,21 +77,15 @@ def _run_step(
     clock = Stopwatch()
     batches = step.transformations
     marker = options.run_id and f"{options.run_id}/transformed"
-    written = []
-    fused = False
+    written, finish = [], None
 
     if isinstance(step, GenerateStep):
-        fused = _can_fuse(store, step, options, marker)
-        if fused:
+        if _can_fuse(store, step, options, marker):
             tables = lookup_tables(store, batches)
             finish = partial(apply_batches, batches=batches, key=step.key, seed=seed, tables=tables)
-            written = list(
-                generate_batches(store, step.table, step.row_count, randomness, options, finish)
-            )
-        else:
-            written = generate(store, step.table, step.row_count, randomness, options)
+        written = generate(store, step.table, step.row_count, randomness, options, finish)
 
-    if not fused and store.progress(marker) is None:
+    if finish is None and store.progress(marker) is None:
         progress = {marker: "by rewrite"} if marker else None
         transform_table(store, step.table_name, batches, key=step.key, seed=seed, progress=progress)
     rows = sum(batch.rows for batch in written)

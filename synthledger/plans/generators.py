@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from synthledger.functions.draws import DEFAULT_SEED, Draws
 from synthledger.functions.json_text import to_json_object
-from synthledger.functions.times import Moment, as_utc, plus_seconds, time_literal, utc_now
+from synthledger.functions.times import (
+    Moment,
+    as_utc,
+    plus_seconds,
+    time_literal,
+    utc_now,
+    utc_second,
+)
 from synthledger.plans.declarations import Data, build_kind
 
 ORDINAL = "_ordinal"
@@ -190,6 +197,14 @@ class Datetime(Generator):
         return plus_seconds(time_literal(start), draws.below(seconds))
 
 
+@dataclass(frozen=True)
+class WriteTime(Generator):
+    """The real time at which the rows are computed: the one kind of value that no seed repeats."""
+
+    def values_for(self, draws: Draws, randomness: Randomness) -> Column:
+        return utc_second(F.current_timestamp())
+
+
 @dataclass(frozen=True)
 class Uuid(Generator):
     """A version-4 UUID as lower-case text."""
@@ -248,6 +263,7 @@ _KINDS = {
     "choice_by_lookup": _dictionary,
     "constant": Constant,
     "datetime": _datetime,
+    "write_time": WriteTime,
     "uuid": lambda as_varchar=True: Uuid(),
     "json": _json_object,
 }

@@ -18,6 +18,7 @@ from synthledger.plans.generators import (
     RandomString,
     Sequence,
     Uuid,
+    WriteTime,
 )
 from synthledger.plans.specs import ColumnSpec, TableSpec
 
@@ -81,7 +82,7 @@ NOMINAL: dict[str, tuple[float, Generator]] = {
     "is_merged": (0.7, _COIN),
     "merged_date": (0.9, _PAST),
     "created_at": (0, _PAST),
-    "ingested_at": (0, Datetime(_NOW, _NOW)),
+    "ingested_at": (0, WriteTime()),
 }
 
 _NAMES = {

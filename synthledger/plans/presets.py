@@ -95,9 +95,9 @@ def employees(name: str = "employees") -> TableSpec:
     """Made-up rows that fit an existing table of employees."""
     columns = (
         *_person("latin"),
-        ColumnSpec("email", TEXT, Constant("")),
+        ColumnSpec("email", TEXT, Constant("new.hire@example.com")),
         ColumnSpec("department_id", LONG, RandomInt(1, DEPARTMENTS)),
-        ColumnSpec("department_name", TEXT, Constant("")),
+        ColumnSpec("department_name", TEXT, RandomString(12)),
         _SALARY,
         _HIRE_DATE,
     )

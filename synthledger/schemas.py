@@ -134,6 +134,50 @@ WRITE_REQUEST = record(
     requested_at=TIME,
 )
 
+STAGED_ROW = record(
+    "id",
+    "batch_id",
+    "row_number",
+    id=TEXT,
+    batch_id=LONG,
+    row_number=LONG,
+    registrar_type_id=TEXT,
+    registrar_id=TEXT,
+    row=INT,
+    amount=INT,
+)
+
+API_CALL = record(
+    "call_id",
+    "operation",
+    call_id=LONG,
+    operation=TEXT,
+    layout=TEXT,
+    profile_id=TEXT,
+    bonus_type_id=TEXT,
+    doc_type_id=TEXT,
+    doc_id=TEXT,
+    entry_id=TEXT,
+    on_date=DAY,
+    new_amount=INT,
+    page_offset=INT,
+    page_limit=INT,
+    called_at=TIME,
+    duration_ms=DOUBLE,
+)
+
+EMPLOYEE = record(
+    "id",
+    id=LONG,
+    first_name=TEXT,
+    last_name=TEXT,
+    email=TEXT,
+    department_id=LONG,
+    department_name=TEXT,
+    salary=DOUBLE,
+    hire_date=TIME,
+)
+
 LEDGER = ledger_table()
 CLAIMS = TableDefinition(
     "key_claims",

@@ -9,7 +9,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,6 +35,21 @@ def build_session(
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a large shuffle is given."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -43,10 +58,9 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="synthledger-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -69,8 +83,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of the block. Lost parts are recomputed."""
+    # Without this, a cached aggregate keeps one partition per shuffle partition, however small.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
@@ -81,11 +99,19 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a SQL setting inside the block, unless the user has chosen a value of their own.
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply SQL settings inside the block, except where the user has chosen a value.
 
-    Blocks may overlap across threads; the last one to end takes the setting back.
+    Blocks may overlap across threads; the last one to end takes a setting back.
     """
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(_default_setting(spark, key, str(value)))
+        yield
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     slot = (spark._jsparkSession.sessionUUID(), key)
     with _setting_lock:
         ours = slot in _setting_users or spark.conf.get(key, None) is None

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from synthledger.functions.columns import quoted
+from synthledger.session import cores
 from synthledger.sources.folders import Folder
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
@@ -43,6 +44,7 @@ class Feed:
             raise ValueError("the batch size must be positive")
         self.spark = spark
         self.schema = schema
+        self.batch_size = batch_size
         self._folder = Folder(spark, path)
         self._folder.make("ready")
         if not self._folder.contains("file_rows"):
@@ -123,7 +125,7 @@ def batch_size_for(rows: DataFrame, micro_batches: int) -> int:
 
 
 def _files_per_batch(spark: SparkSession, batch_size: int) -> int:
-    one_per_core = min(spark.sparkContext.defaultParallelism, batch_size // MIN_FILE_ROWS)
+    one_per_core = min(cores(spark), batch_size // MIN_FILE_ROWS)
     return max(one_per_core, math.ceil(batch_size / MAX_FILE_ROWS))
 
 

@@ -48,7 +48,8 @@ class Folder:
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
         if self.contains(name) or not self._fs.rename(self._child(draft), self._child(name)):
-            raise FileExistsError(f"another writer has already published {self.path}/{name}")
+            error = FileExistsError if self.contains(name) else OSError
+            raise error(f"cannot publish {self.path}/{name}")
 
     def modified_ms(self, name: str) -> int:
         return self._fs.getFileStatus(self._child(name)).getModificationTime()

@@ -8,6 +8,24 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synthledger import schemas
+from synthledger.schemas import DOUBLE, LONG, TEXT, record
+
+INPUT_SCHEMAS = {
+    "bonus_ledger": schemas.ENTRY,
+    "write_requests": schemas.WRITE_REQUEST,
+    "staged_rows": schemas.STAGED_ROW,
+    "key_claims": schemas.CLAIMS.schema,
+    "balance_checks": schemas.BALANCES.schema,
+    "saga_log": schemas.SAGA_LOG.schema,
+    "outbox_queue": schemas.OUTBOX.schema,
+    "broker_messages": schemas.MESSAGES.schema,
+    "api_calls": schemas.API_CALL,
+    "employees": schemas.EMPLOYEE,
+    "departments": record(id=LONG, name=TEXT, budget=DOUBLE),
+    "value_lists": record(list_name=TEXT, entry_no=LONG, entry=TEXT),
+}
+
 # Value lists become constants of the generating plan and reach every task, so their size is
 # checked. For a larger dictionary, draw a number and fill the column with a lookup.
 MAX_LIST_ENTRIES = 1_000_000
@@ -18,7 +36,7 @@ def input_path(folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(input_path(folder, name))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(folder, name))
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:

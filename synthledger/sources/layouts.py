@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from typing import Any, ClassVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column
@@ -27,7 +27,9 @@ class PartitionField(ABC):
 
     @property
     def name(self) -> str:
-        return f"{self.source}_{self.kind}"
+        """The partition column. Its name includes the options, as in `id_bucket32`."""
+        source, *options = astuple(self)
+        return f"{source}_{self.kind}{''.join(map(str, options))}"
 
     @abstractmethod
     def of(self, value: Column) -> Column:
@@ -105,9 +107,25 @@ class Layout:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
-    def columns(self) -> dict[str, Column]:
-        """The partition columns, computed from a row's source columns."""
-        return {field.name: field.of(column(field.source)) for field in self.fields}
+    @property
+    def sources(self) -> list[str]:
+        return list(dict.fromkeys(field.source for field in self.fields))
+
+    def located(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their partition columns."""
+        return rows.withColumns(
+            {field.name: field.of(column(field.source)) for field in self.fields}
+        )
+
+    def arranged(self, rows: DataFrame, *outer: str) -> DataFrame:
+        """`rows` with their partition columns, grouped by `outer` columns and partition.
+
+        Rebalancing gives each partition few files, and splits a hot one over many tasks.
+        """
+        folders = [column(name) for name in (*outer, *self.names)]
+        if not folders:
+            return rows
+        return self.located(rows).hint("rebalance", *folders).sortWithinPartitions(*folders)
 
     def derived_from(self, source: str) -> list[PartitionField]:
         """The levels that a filter on the `source` column can prune."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 from synthledger.functions.columns import column, quoted, require_columns
-from synthledger.session import default_setting
+from synthledger.session import cores, default_settings
 from synthledger.sources.folders import Folder
 from synthledger.sources.layouts import Bucket, Layout
 
@@ -28,6 +28,11 @@ FILE_PATH = "_metadata.file_path"
 # With more wanted partitions than this, a lookup reads all of them instead of listing them.
 MAX_LISTED_PARTITIONS = 10_000
 
+# The JVM does not compile longer methods, and fused code for a wide row exceeds this length.
+_WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# A small load into many partitions costs per file, not per byte, so it should use every core.
+_MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 # The fixed columns of Spark's binary file source.
 _FILE_LISTING = (
     StructType()
@@ -49,8 +54,7 @@ class TableDefinition:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[^\W_][\w-]*", self.name):
             raise ValueError(f"not a usable table name: {self.name!r}")
-        sources = [field.source for field in self.layout.fields]
-        require_columns(self.schema.names, sources, f"the layout of {self.name}")
+        require_columns(self.schema.names, self.layout.sources, f"the layout of {self.name}")
 
     def extended(self, **columns: DataType) -> TableDefinition:
         """The definition with further optional columns at the end."""
@@ -65,9 +69,8 @@ class TableDefinition:
         given = {field.name: field for field in rows.schema}
         required = [field.name for field in self.schema if not field.nullable]
         require_columns(given, required, f"the table {self.name}")
-        return rows.select(
-            *(self._conformed(field, given.get(field.name)) for field in self.schema), *keep
-        )
+        declared = (self._conformed(field, given.get(field.name)) for field in self.schema)
+        return rows.select(*declared, *map(quoted, keep))
 
     def _conformed(self, declared: StructField, given: StructField | None) -> Column | str:
         guarded = given is not None and given.nullable and not declared.nullable
@@ -143,24 +146,28 @@ class Table:
             *map(quoted, self.layout.names),
         )
 
+    def at(self, paths: Iterable[str]) -> Table:
+        """The rows under these paths of a `Change`, whether or not it is in force."""
+        return replace(self, paths=tuple(paths))
+
     def only(self, files: Iterable[str]) -> Table:
         """The part of the table that lies in the files with these URIs."""
-        return replace(self, paths=tuple(map(self._relative, files)))
-
-    def added_by(self, change: Change) -> Table:
-        """The part of the table that a change adds, whether or not it is committed."""
-        return replace(self, paths=change.added)
+        return self.at(map(self._relative, files))
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> Change:
-        """Write more rows. With `arranged`, they are already spread over tasks as wanted."""
+        """Write more rows.
+
+        They are grouped by partition first, unless they come from `Layout.arranged` or `arranged`
+        says that they are already spread over tasks as wanted.
+        """
         path = f"{self._new_load()}/{BATCH}=0"
-        self._write(self.definition.conform(rows), path, [], arranged)
+        self._write(rows, path, [], arranged)
         return Change(self.name, (path,))
 
     def append_batches(self, rows: DataFrame, *, arranged: bool = False) -> dict[int, Change]:
         """Write many batches, numbered by the BATCH column, in one job; one change for each."""
         load = self._new_load()
-        self._write(self.definition.conform(rows, BATCH), load, [BATCH], arranged)
+        self._write(rows, load, [BATCH], arranged)
         return {
             int(name.removeprefix(f"{BATCH}=")): Change(self.name, (f"{load}/{name}",))
             for name in Folder(self.spark, self.folder).names_in(load)
@@ -178,7 +185,8 @@ class Table:
         present = map(self._relative, self.scan.inputFiles()) if opened else ()
         spared = [path for path in present if _batch_folder(path) in opened and path not in retired]
         written = self.append(rows, arranged=arranged)
-        return Change(self.name, (*spared, *written.added), tuple(sorted(opened | retired)))
+        leaving = tuple(path for path in self.paths if path in opened or path in retired)
+        return Change(self.name, (*spared, *written.added), leaving)
 
     def _load(self, file_format: str, columns: StructType) -> DataFrame:
         # Declared partition types keep a prefix such as "01" from being read as a number.
@@ -191,20 +199,19 @@ class Table:
         paths = [f"{self.folder}/{path}" for path in self.paths]
         options = {"basePath": self.folder} if paths else {}
         # By default Spark lists with one task per folder; one per core is much faster.
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        with default_setting(self.spark, setting, listing_tasks):
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark)}
+        with default_settings(self.spark, listing):
             return self.spark.read.load(paths, file_format, schema, **options).drop("_load", BATCH)
 
     def _write(self, rows: DataFrame, path: str, outer: list[str], arranged: bool) -> None:
         folders = [*outer, *self.layout.names]
-        rows = rows.withColumns(self.layout.columns())
-        if folders and not arranged:
-            # Rebalancing gives each partition few files and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *map(column, folders))
-        # A small load costs per file rather than per byte, so it should still use every core.
-        setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        with default_setting(rows.sparkSession, setting, "8k"):
+        if self.layout.fields and set(folders) <= set(rows.columns):
+            rows = self.definition.conform(rows, *folders)
+        elif arranged:
+            rows = self.layout.located(self.definition.conform(rows, *outer))
+        else:
+            rows = self.layout.arranged(self.definition.conform(rows, *outer), *outer)
+        with default_settings(rows.sparkSession, _WIDE_ROWS | (_MANY_FILES if folders else {})):
             rows.write.partitionBy(*folders).parquet(f"{self.folder}/{path}")
 
     def _relative(self, uri: str) -> str:

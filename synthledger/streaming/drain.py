@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from synthledger.operators import outbox
-from synthledger.schemas import DOUBLE, FLAG, LEDGER, LONG, OUTBOX_QUARANTINE, record
+from synthledger.schemas import DOUBLE, FLAG, LEDGER, LONG, OUTBOX, OUTBOX_QUARANTINE, record
 from synthledger.session import Stopwatch, cached
+from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed
 from synthledger.sources.inputs import small_table
 from synthledger.sources.store import Store
 from synthledger.sources.tables import Change, TableDefinition
@@ -22,6 +23,26 @@ DRAIN_LOG = TableDefinition(
 )
 
 
+def drain_queue(
+    store: Store,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
+) -> None:
+    """Drain the store's own queue until stopped or, without an interval, until it is empty.
+
+    Items leave the queue table only after they have been appended.
+    """
+    store.create(OUTBOX, LEDGER, OUTBOX_QUARANTINE)
+    items = Feed.of(store, OUTBOX, batch_size).stream()
+    if interval_seconds is None:
+        start_drain(store, items).awaitTermination()
+        outbox.acknowledge(store)
+    else:
+        outbox.acknowledge(store)
+        options = StreamOptions(interval_seconds, lambda _batch_id: outbox.acknowledge(store))
+        start_drain(store, items, options).awaitTermination()
+
+
 def start_drain(
     store: Store, items: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:

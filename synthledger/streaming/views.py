@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from synthledger.functions.times import time_literal
 from synthledger.operators import analytics, consistency, sagas
-from synthledger.operators.checks import rule_claims
 from synthledger.operators.edits import Rewrite, stage_upsert
-from synthledger.operators.frames import union_all
 from synthledger.operators.joins import thinned_to
 from synthledger.schemas import DAY, LONG, TEXT, TIME, record
 from synthledger.session import cached
@@ -24,9 +25,7 @@ SAGA_STATUS = TableDefinition(
 )
 CONFIRMATIONS = TableDefinition("confirmations", record(claim_id=TEXT, delay_ms=LONG))
 # Claims (with a claim_id) and deliveries (without), kept because their partner may yet arrive.
-SEEN_WRITES = TableDefinition(
-    "seen_writes", record(key_hash=TEXT, claim_id=TEXT, created_at=TIME, ingested_at=TIME)
-)
+SEEN_WRITES = TableDefinition("seen_writes", record(key_hash=TEXT, time=TIME, claim_id=TEXT))
 
 
 def _start_summary(
@@ -76,8 +75,6 @@ def start_confirmations(
     A late delivery can shorten a confirmed delay, so confirmations are upserted, not appended.
     """
     store.create(CONFIRMATIONS, SEEN_WRITES)
-    writes = rule_claims(claims).select("key_hash", F.col("id").alias("claim_id"), "created_at")
-    events = union_all([writes.dropna(), consistency.deliveries(entries).dropna()])
 
     def shortest(delays: DataFrame) -> DataFrame:
         return delays.groupBy("claim_id").agg(F.min("delay_ms").alias("delay_ms"))
@@ -85,15 +82,21 @@ def start_confirmations(
     def stage(batch: DataFrame, _batch_id: int) -> list[Change]:
         seen = store.table(SEEN_WRITES.name)
         remembered = seen.append(batch)
-        new = seen.added_by(remembered).read()
-        related = new.unionByName(thinned_to(seen.read(), new.select("key_hash")))
-        is_claim = F.col("claim_id").isNotNull()
-        confirmed = consistency.confirmations(
-            related.where(is_claim).drop("ingested_at"),
-            related.where(~is_claim).select("key_hash", "ingested_at"),
-        )
-        with cached(confirmed) as arrivals:
+        new = seen.at(remembered.added).read()
+        related = new.unionByName(_possible_partners(seen.read(), new)) if seen.paths else new
+        with cached(consistency.confirmations(related)) as arrivals:
             table = store.table(CONFIRMATIONS.name)
             return [remembered, stage_upsert(table, arrivals, "claim_id", shortest)]
 
+    events = consistency.write_events(claims, entries)
     return start_stream(store, CONFIRMATIONS.name, events, stage, options)
+
+
+def _possible_partners(seen: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier events near new ones in time. The bounds let the scan skip older files."""
+    first, last = new.agg(F.min("time"), F.max("time")).first()
+    if first is None:
+        return seen.limit(0)
+    deadline = dt.timedelta(seconds=consistency.DEADLINE_SECONDS)
+    near = F.col("time").between(time_literal(first) - deadline, time_literal(last) + deadline)
+    return thinned_to(seen.where(near), new.select("key_hash"))

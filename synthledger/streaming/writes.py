@@ -44,7 +44,7 @@ def start_enrichment(
         arrived = messages.decode(batch).withColumn("ingested_at", time_literal(utc_now()))
         good = F.col("reason").isNull()
         with cached(normalised(arrived)) as decoded:
-            entries = maker.complete(decoded.where(good), *WRITE_CLOCKS, SOURCE_ID)
+            entries = maker.complete_for_writing(decoded.where(good), *WRITE_CLOCKS, SOURCE_ID)
             return store.stage(
                 {LEDGER.name: entries, MESSAGE_QUARANTINE.name: decoded.where(~good)}
             )

@@ -5,6 +5,7 @@ import pytest
 
 from synthledger.session import build_session
 from synthledger.sources.store import Store
+from tests.rough_tables import write_rough_copy
 from tests.support import settings
 
 
@@ -50,3 +51,10 @@ def as_if_large(spark):
         },
     ):
         yield
+
+
+@pytest.fixture(scope="session")
+def rough_dir(data_root, tmp_path_factory) -> str:
+    target = tmp_path_factory.mktemp("rough")
+    write_rough_copy(data_root / "sf0.001", target)
+    return str(target)

@@ -31,7 +31,8 @@ def files_read(rows):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_every_layout_keeps_finds_and_deletes_odd_keys(spark, store, layout):
     rows = frame(spark, SCHEMA, [*ODD_ROWS, ("01a", None)])
-    partitioning.fill_each(store, rows, [TableDefinition("t", SCHEMA, LAYOUTS[layout])] * 2)
+    for _ in range(2):
+        partitioning.fill(store, TableDefinition("t", SCHEMA, LAYOUTS[layout]), rows)
     table = store.table("t")
     assert tuples(table.read()) == tuples(rows)
 
@@ -47,7 +48,7 @@ def test_every_layout_keeps_finds_and_deletes_odd_keys(spark, store, layout):
 @pytest.mark.parametrize("layout", ["bucket32", "prefix", "month_prefix", "prefix_month"])
 def test_a_lookup_reads_only_the_partition_of_its_key(spark, store, layout):
     definition = TableDefinition("t", SCHEMA, LAYOUTS[layout])
-    partitioning.fill_each(store, frame(spark, SCHEMA, ODD_ROWS[:-2]), [definition])
+    partitioning.fill(store, definition, frame(spark, SCHEMA, ODD_ROWS[:-2]))
     table = store.table("t")
     assert files_read(table.read()) > 5
     assert files_read(table.where_equal("id", "AB")) == 1
@@ -65,7 +66,7 @@ def test_a_lookup_hashes_its_value_as_the_column_type(spark, store):
 def test_a_stopped_copy_resumes_without_loss_or_repeats(spark, store, pages, stop_after):
     source = frame(spark, SCHEMA, ODD_ROWS + [("AB", None)] * 9 + [(None, None)] * 3)
     target = TableDefinition("copy", SCHEMA, Layout.of(Bucket("dt", 2)))
-    partitioning.fill_each(store, frame(spark, SCHEMA, [("stale", None)]), [target])
+    partitioning.fill(store, target, frame(spark, SCHEMA, [("stale", None)]))
 
     done = list(islice(copy_in_pages(store, source, target, "id", "run", pages), stop_after))
     finished = set(store.table("copy").paths)

@@ -109,7 +109,9 @@ def test_single_queries_match_a_filter_over_all_rows(stored_twice):
 
 
 @pytest.mark.parametrize("offset", [7, 7000])
-def test_a_single_page_at_any_depth(stored_twice, offset):
+@pytest.mark.parametrize("top_k_candidates", [0, 10**9])
+def test_a_single_page_at_any_depth(stored_twice, monkeypatch, offset, top_k_candidates):
+    monkeypatch.setattr("synthledger.operators.reader.MAX_TOP_K_CANDIDATES", top_k_candidates)
     reader, rows = stored_twice
     ordered = in_page_order(rows, "date", descending=True)
     assert records(reader.list_page(offset, 30)) == ordered[offset : offset + 30]
