@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of input tables.
 
 Every job is a function of `(spark, data_dir)` that returns its result as a DataFrame. Jobs that
-write tables also take `store_dir`; without it they work in a new store in the shared scratch folder.
+write tables also take `store_dir`; without it they use a new store in the shared scratch folder.
 """
 
 from __future__ import annotations

@@ -56,3 +56,8 @@ def recent_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's balance of every profile and bonus type."""
     return analytics.balances(read_ledger(spark, data_dir), AS_OF)
+
+
+def overdrawn_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles and bonus types whose running balance has been negative."""
+    return analytics.overdrafts(read_ledger(spark, data_dir))

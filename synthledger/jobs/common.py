@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synthledger.operators.checks import check_each
+from synthledger.operators.ingest import Check, CheckedWriter, Delivery
 from synthledger.plans.generators import Randomness
 from synthledger.plans.presets import STARTER_LISTS
 from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed, batch_size_for
@@ -49,3 +51,17 @@ def store_copy(store: Store, table: TableDefinition, rows: DataFrame) -> None:
 def feed_of(store: Store, table: TableDefinition, backlog: DataFrame) -> Feed:
     """The store's feed for a table, with batches enlarged if the backlog calls for it."""
     return Feed.of(store, table, max(DEFAULT_BATCH_SIZE, batch_size_for(backlog, MICRO_BATCHES)))
+
+
+def write_requests(
+    store: Store,
+    data_dir: str,
+    delivery: Delivery,
+    check: Check = check_each,
+    feed: Feed | None = None,
+) -> None:
+    """Check the input's write requests against its claims and the store's, and deliver them."""
+    requests, claims = (
+        read_input(store.spark, data_dir, name) for name in ("write_requests", "key_claims")
+    )
+    CheckedWriter(store, delivery, check, claims).write(requests, f"requests of {data_dir}", feed)

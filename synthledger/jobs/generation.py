@@ -15,7 +15,13 @@ from synthledger.operators import ledger_fill, profile_pool
 from synthledger.operators.batched_fill import dual_write, fill_by_position
 from synthledger.operators.bulk_load import LOADED_BATCHES
 from synthledger.operators.frames import labelled
-from synthledger.operators.generation import WriteOptions, generate, generate_batches, generate_rows
+from synthledger.operators.generation import (
+    WriteOptions,
+    drift_from_spec,
+    generate,
+    generate_batches,
+    generate_rows,
+)
 from synthledger.operators.sagas import current_status
 from synthledger.operators.scenarios import run_scenario
 from synthledger.plans import ledgers, presets
@@ -267,3 +273,10 @@ def assign_profiles_with_reuse(
     requests = read_input(spark, data_dir, "write_requests")
     profile_pool.assign_profiles(store, requests, run_id=f"profiles for {data_dir}")
     return store.read(profile_pool.ASSIGNMENTS.name)
+
+
+def ledger_spec_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each ledger column's nulls and values with what the mass fill generates for it."""
+    spec = ledgers.sparse_ledger()
+    randomness = with_lists(spark, data_dir, spec.list_names())
+    return drift_from_spec(read_ledger(spark, data_dir), spec, randomness)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger.functions.keys import bulk_hash
-from synthledger.jobs.common import MADE_UP, feed_of, read_ledger, store_copy
+from synthledger.jobs.common import MADE_UP, feed_of, read_ledger, store_copy, write_requests
 from synthledger.operators import consistency, ingest, outbox, sagas
 from synthledger.operators.bulk_load import batch_outcome, bulk_load, widen_staged
-from synthledger.operators.checks import check_each, check_grouped
+from synthledger.operators.checks import check_grouped
 from synthledger.operators.frames import labelled
 from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX
 from synthledger.session import concurrently
@@ -20,22 +20,10 @@ from synthledger.sources.tables import TableDefinition
 _KEY_AND_AMOUNT = "registrar_type_id string, registrar_id string, row int, amount int"
 
 
-def _written(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None,
-    delivery: ingest.Delivery,
-    check: ingest.Check = check_each,
-) -> Store:
-    store = Store(spark, store_dir)
-    writer = ingest.CheckedWriter(store, delivery, check, read_input(spark, data_dir, CLAIMS.name))
-    writer.write(read_input(spark, data_dir, "write_requests"), f"requests of {data_dir}")
-    return store
-
-
 def checked_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check each write on its own and deliver the accepted ones straight to the ledger."""
-    store = _written(spark, data_dir, store_dir, ingest.to_ledger(MADE_UP))
+    store = Store(spark, store_dir)
+    write_requests(store, data_dir, ingest.to_ledger(MADE_UP))
     outcomes = ingest.ledger_outcomes(store).withColumnRenamed("amount", "ledger_amount")
     return outcomes.select("request_id", "key_hash", "outcome", "ledger_amount")
 
@@ -44,7 +32,8 @@ def checked_ingest_grouped(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Ingest batch by batch: a duplicate fails its whole batch, a negative amount only its row."""
-    store = _written(spark, data_dir, store_dir, ingest.to_ledger(MADE_UP), check_grouped)
+    store = Store(spark, store_dir)
+    write_requests(store, data_dir, ingest.to_ledger(MADE_UP), check_grouped)
     batches = read_input(spark, data_dir, "write_requests").select("request_id", "batch_id")
     return batches.join(ingest.ledger_outcomes(store).select("request_id", "outcome"), "request_id")
 
@@ -68,7 +57,9 @@ def checked_ingest_atomic(
 
 def checked_enqueue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check writes and put the accepted ones on the outbox queue as full JSON entries."""
-    queue = _written(spark, data_dir, store_dir, ingest.to_outbox(MADE_UP)).read(OUTBOX.name)
+    store = Store(spark, store_dir)
+    write_requests(store, data_dir, ingest.to_outbox(MADE_UP))
+    queue = store.read(OUTBOX.name)
     values = F.from_json("payload", f"values struct<{_KEY_AND_AMOUNT}>")["values"]
     return queue.withColumn("values", values).selectExpr(
         "id AS request_id", "id AS queue_id", "operation_type", "payload", "values.*"
@@ -77,10 +68,9 @@ def checked_enqueue(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def checked_publish(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check writes and publish a short JSON message for each accepted one to the store's feed."""
-    store, requests = Store(spark, store_dir), read_input(spark, data_dir, "write_requests")
-    claims = read_input(spark, data_dir, CLAIMS.name)
-    writer = ingest.CheckedWriter(store, ingest.to_broker(), prior_claims=claims)
-    writer.write(requests, f"requests of {data_dir}", feed_of(store, MESSAGES, requests))
+    store = Store(spark, store_dir)
+    feed = feed_of(store, MESSAGES, read_input(spark, data_dir, "write_requests"))
+    write_requests(store, data_dir, ingest.to_broker(), feed=feed)
     published = store.read(MESSAGES.name).withColumn("sent", F.from_json("body", _KEY_AND_AMOUNT))
     return published.selectExpr("message_id AS request_id", "body", "sent.*")
 
@@ -95,9 +85,11 @@ def outbox_merge(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 def rollback_writes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove what rolled-back writes left in copies of the check tables; list what remains."""
     store, tables = Store(spark, store_dir), (CLAIMS, BALANCES)
-    concurrently(
-        spark, lambda table: store_copy(store, table, read_input(spark, data_dir, table.name)), tables
-    )
+
+    def copy(table: TableDefinition) -> None:
+        store_copy(store, table, read_input(spark, data_dir, table.name))
+
+    concurrently(spark, copy, tables)
     sagas.roll_back(store, read_input(spark, data_dir, "saga_log"))
     remaining = {table.name: store.read(table.name).select("id", "saga_id") for table in tables}
     return labelled("table_name", remaining)

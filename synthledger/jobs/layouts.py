@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synthledger.jobs.common import read_calls, read_ledger, store_copy
-from synthledger.operators import maintenance, partitioning
+from synthledger.jobs.common import read_calls, read_ledger
+from synthledger.operators import maintenance, partitioning, sampling
 from synthledger.operators.frames import labelled, union_all
+from synthledger.operators.query_suite import probe_latency
 from synthledger.operators.reader import LedgerReader
 from synthledger.operators.relayout import copy_in_pages
 from synthledger.schemas import ENTRY, ENTRY_COLUMNS, PROFILE, ledger_table
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 APPENDS = 8
 RELAYOUT_PAGES = 3
+LATENCY_PROBES = 15
 
 
 def _six_layouts(spark: SparkSession, data_dir: str, store_dir: str | None) -> dict[str, Table]:
@@ -94,6 +96,16 @@ def ledger_bucket_lookup(
     return labelled("bucket_count", entries)
 
 
+def ledger_bucket_latency(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Time lookups of sampled profiles in 32 and in 64 buckets, to choose the bucket count."""
+    ledger = read_ledger(spark, data_dir)
+    tables = _bucketed(Store(spark, store_dir), ledger, (32, 64))
+    probes = sampling.sample_by_percentage(ledger.select(PROFILE), LATENCY_PROBES).collect()
+    return probe_latency(list(tables.values()), PROFILE, [probe[PROFILE] for probe in probes])
+
+
 def hot_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the profiles with about 0.2% of the entries or more, enough to skew the buckets."""
     return partitioning.hot_values(read_ledger(spark, data_dir), PROFILE, min_share=0.002)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from synthledger.jobs.common import read_calls, read_ledger, store_copy
 from synthledger.operators import lookups, paging, query_suite, sampling
-from synthledger.schemas import PROFILE, ledger_table
+from synthledger.schemas import LEDGER, PROFILE, ledger_table
 from synthledger.sources.inputs import small_table
 from synthledger.sources.store import Store
 
@@ -97,3 +97,10 @@ def operational_query_suite(
     store, table = Store(spark, store_dir), ledger_table("ledger_bucket16", 16)
     store_copy(store, table, read_ledger(spark, data_dir))
     return query_suite.run_suite(store, table.name, patch=True)
+
+
+def entry_read_delay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Read one randomly chosen entry by id five times, to see how steady such reads are."""
+    store = Store(spark, store_dir)
+    store_copy(store, LEDGER, read_ledger(spark, data_dir))
+    return query_suite.repeated_read(store.table(LEDGER.name))

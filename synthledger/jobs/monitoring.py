@@ -35,6 +35,11 @@ def consistency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.arrival_summary(consistency_check(spark, data_dir))
 
 
+def lost_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The committed writes that are neither in the ledger nor deliverable from the queue."""
+    return consistency.lost_writes(*_inputs(spark, data_dir, CLAIMS, SAGA_LOG, LEDGER, OUTBOX))
+
+
 def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys that more than one entry uses."""
     return consistency.shared_keys(read_ledger(spark, data_dir))

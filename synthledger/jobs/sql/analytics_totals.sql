@@ -1,6 +1,7 @@
 -- Amount statistics with none, either and both bounds of the reporting period.
 WITH scopes (scope, needs_start, needs_end) AS (
-    VALUES ('all', false, false), ('from', true, false), ('to', false, true), ('between', true, true)
+    VALUES ('all', false, false), ('from', true, false), ('to', false, true),
+           ('between', true, true)
 )
 SELECT scope,
        count(amount) AS row_count,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from synthledger import schemas
-from synthledger.jobs.common import MADE_UP, MICRO_BATCHES, feed_of
+from synthledger.jobs.common import MADE_UP, MICRO_BATCHES, feed_of, write_requests
 from synthledger.operators import ingest, outbox
 from synthledger.operators.checks import ACCEPTED
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG, SOURCE_ID
@@ -94,12 +94,23 @@ def stream_broker_enrich(
 def write_full_cycle(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Take requests through the checks and the queue to the ledger, and account for every one."""
     store, requests = Store(spark, store_dir), read_input(spark, data_dir, "write_requests")
-    claims = read_input(spark, data_dir, CLAIMS.name)
     feed = feed_of(store, OUTBOX, requests)
-    writer = ingest.CheckedWriter(store, ingest.to_outbox(MADE_UP), prior_claims=claims)
-    writer.write(requests, f"requests of {data_dir}", feed)
+    write_requests(store, data_dir, ingest.to_outbox(MADE_UP), feed=feed)
     drain.drain_queue(store, feed.batch_size, interval_seconds=None)
-    return ingest.account_for(store, requests, "registrar_type_id")
+    queued = store.read(OUTBOX.name).select("id")
+    return ingest.account_for(store, requests, "registrar_type_id", still_queued=queued)
+
+
+def write_broker_cycle(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Take requests through the checks and the broker to the ledger, and account for every one."""
+    store, requests = Store(spark, store_dir), read_input(spark, data_dir, "write_requests")
+    feed = feed_of(store, MESSAGES, requests)
+    write_requests(store, data_dir, ingest.to_broker(), feed=feed)
+    writes.start_enrichment(store, feed.stream(), MADE_UP).awaitTermination()
+    refused = store.read(schemas.MESSAGE_QUARANTINE.name).select(SOURCE_ID)
+    return ingest.account_for(store, requests, "registrar_type_id", quarantined=refused)
 
 
 def stream_saga_status(

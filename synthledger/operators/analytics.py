@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from synthledger.functions.times import Moment, as_utc, time_literal
@@ -139,3 +139,25 @@ def balances(ledger: DataFrame, day: Moment) -> DataFrame:
         F.sum(F.least(amount, zero)).alias("debits"),
         F.sum(amount).alias("balance"),
     )
+
+
+def overdrafts(ledger: DataFrame) -> DataFrame:
+    """The profiles and bonus types whose active, dated entries summed below 0 at some day's end.
+
+    The amount check cannot see these, because it looks at one row. Entries are added up per day
+    first, so the window holds one row per day even for the busiest profile.
+    """
+    account, balance = (PROFILE, "bonus_type_id"), F.col("balance")
+    return (
+        ledger.where(is_active() & F.col("date").isNotNull())
+        .groupBy(*account, F.col("date").cast("date").alias("day"))
+        .agg(F.sum("amount").alias("change"))
+        .withColumn("balance", F.sum("change").over(Window.partitionBy(*account).orderBy("day")))
+        .groupBy(*account)
+        .agg(
+            F.min(F.when(balance < 0, F.col("day"))).alias("first_overdrawn_on"),
+            F.min(balance).alias("lowest_balance"),
+            F.sum("change").alias("final_balance"),
+        )
+        .where(F.col("lowest_balance") < 0)
+    )

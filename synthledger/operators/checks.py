@@ -51,7 +51,7 @@ def check_each(requests: DataFrame, claims: DataFrame) -> DataFrame:
     """Add `key_hash` and `outcome`, judging each request on its own in `request_id` order.
 
     A free key goes to its earliest request with a valid amount, so the order is settled by one
-    minimum per key instead of a sort. Only keys that are claimed or asked for twice are joined back.
+    minimum per key instead of a sort. Only disputed keys are joined back.
     """
     keyed = requests.withColumn("key_hash", write_hash())
     bids = keyed.select("key_hash", F.when(~is_negative(), F.col("request_id")).alias("bid"))

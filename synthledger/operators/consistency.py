@@ -14,10 +14,12 @@ from synthledger.functions.times import (
     time_literal,
     utc_now,
 )
+from synthledger.operators import outbox
 from synthledger.operators.checks import rule_claims
 from synthledger.operators.frames import union_all
 from synthledger.operators.ingest import claim_rows
-from synthledger.operators.joins import spread_join, thinned_to
+from synthledger.operators.joins import matching, spread_join, thinned_to
+from synthledger.operators.sagas import COMMITTED, current_status
 from synthledger.schemas import BUSINESS_KEY, CLAIMS
 from synthledger.session import materialize
 from synthledger.sources.store import Store
@@ -95,6 +97,32 @@ def confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
     )
 
 
+def lost_writes(
+    claims: DataFrame, saga_log: DataFrame, ledger: DataFrame, queue: DataFrame
+) -> DataFrame:
+    """The claims of committed writes whose key is neither in the ledger nor on its way there.
+
+    Such a key cannot be written again, yet its points were never booked. `undeliverable` tells
+    that the queue holds the write in an item that the drain will refuse.
+    """
+    queued = outbox.decode(queue).select(*BUSINESS_KEY, "reason")
+    traces = (
+        union_all([ledger.select(*BUSINESS_KEY), queued])
+        .select(either_hash().alias("key_hash"), "reason")
+        .groupBy("key_hash")
+        .agg(F.bool_or(F.isnull("reason")).alias("arrives"))
+    )
+    committed = current_status(saga_log).where(F.col("status") == COMMITTED).select("saga_id")
+    traced = spread_join(rule_claims(claims), traces, ["key_hash"], "left")
+    missing = traced.where(~F.col("arrives").eqNullSafe(True)).select(
+        F.col("id").alias("claim_id"),
+        "saga_id",
+        "created_at",
+        F.col("arrives").isNotNull().alias("undeliverable"),
+    )
+    return matching(materialize(missing), committed)
+
+
 def unclaimed_keys(ledger: DataFrame, claims: DataFrame) -> DataFrame:
     """The ledger's complete business keys that are claimed under neither fingerprint."""
     claimed = rule_claims(claims).select("key_hash").distinct()

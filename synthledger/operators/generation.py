@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from synthledger.functions.columns import column, quoted
 from synthledger.functions.draws import Draws
 from synthledger.plans.generators import ORDINAL, Randomness, Sequence
-from synthledger.plans.specs import TableSpec
+from synthledger.plans.specs import ColumnSpec, TableSpec
 from synthledger.session import Stopwatch, cores
 from synthledger.sources.store import Store
 from synthledger.sources.tables import Table
@@ -136,7 +136,7 @@ def generate_batches(
     The caller may stop between batches. `finish` transforms each batch on its way to the table.
     Neither the batch size nor a stop changes the rows.
     """
-    require_lists(spec.list_names(), randomness)
+    randomness.require_lists(spec.list_names())
     table = prepare_table(store, spec, options)
     written = store.progress(options.run_id, 0)
     spec, ordinal = _continuation(table, spec) if options.resume_sequences else (spec, written + 1)
@@ -166,11 +166,23 @@ def generate(
     return list(generate_batches(store, spec, row_count, randomness, options, finish))
 
 
-def require_lists(names: set[str], randomness: Randomness) -> None:
-    """Refuse to start if a value list is missing or empty."""
-    lacking = sorted(name for name in names if not randomness.lists.get(name))
-    if lacking:
-        raise ValueError(f"value lists are missing or empty: {', '.join(lacking)}")
+def drift_from_spec(rows: DataFrame, spec: TableSpec, randomness: Randomness) -> DataFrame:
+    """Per column of a spec, how far real rows are from what it generates, from one scan.
+
+    It tells whether tests on generated data still say anything about the real table.
+    `foreign_values` counts the values that the column's generator could not have made.
+    """
+
+    def drift(declared: ColumnSpec) -> Column:
+        value = column(declared.name)
+        return F.struct(
+            F.lit(declared.name).alias("column_name"),
+            F.lit(declared.null_share).alias("declared_null_share"),
+            F.try_divide(F.count("*") - F.count(value), F.count("*")).alias("null_share"),
+            F.count_if(~declared.generator.admits(value, randomness)).alias("foreign_values"),
+        )
+
+    return rows.agg(F.array(*map(drift, spec.columns)).alias("columns")).select(F.inline("columns"))
 
 
 def _continuation(table: Table, spec: TableSpec) -> tuple[TableSpec, int]:

@@ -18,7 +18,7 @@ from synthledger.functions.times import time_literal, utc_now
 from synthledger.operators import messages, outbox
 from synthledger.operators.checks import ACCEPTED, DUPLICATE, NEGATIVE, check_each
 from synthledger.operators.entries import entry_maker, normalised
-from synthledger.operators.frames import union_all
+from synthledger.operators.frames import labelled, union_all
 from synthledger.operators.sagas import final_status
 from synthledger.plans.generators import Randomness
 from synthledger.schemas import BALANCES, CLAIMS, LEDGER, REJECTED, SAGA_LOG, SOURCE_ID
@@ -175,25 +175,26 @@ def ledger_outcomes(store: Store) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def account_for(store: Store, requests: DataFrame, by: str) -> DataFrame:
-    """Per value of the requests' column `by`: how many were rejected, delivered or are queued.
+def account_for(store: Store, requests: DataFrame, by: str, **held_up: DataFrame) -> DataFrame:
+    """Per value of the requests' column `by`: how many were rejected, delivered or held up.
 
-    Each request is looked for in the stored tables, so a lost or doubled write shows in the sums.
+    Each keyword names a further count and gives the ids of the requests that belong to it. Every
+    request is looked for in the stored tables, so a lost or doubled write shows in the sums.
     """
     traces = union_all(
         [
             store.read(REJECTED.name).select("request_id", "outcome"),
             store.read(LEDGER.name).select(F.col(SOURCE_ID).alias("request_id"), "amount"),
-            store.read(schemas.OUTBOX.name).selectExpr("id AS request_id", "true AS queued"),
+            *(labelled("outcome", {name: ids.toDF("request_id")}) for name, ids in held_up.items()),
         ]
     )
-    labels = requests.select("request_id", by)
+    labels, outcome = requests.select("request_id", by), F.col("outcome")
     facts = union_all([labels.withColumn("asked", F.lit(True)), traces.join(labels, "request_id")])
     return facts.groupBy(by).agg(
         F.count("asked").alias("requests"),
-        F.count_if(F.col("outcome") == DUPLICATE).alias("duplicates"),
-        F.count_if(F.col("outcome") == NEGATIVE).alias("negatives"),
+        F.count_if(outcome == DUPLICATE).alias("duplicates"),
+        F.count_if(outcome == NEGATIVE).alias("negatives"),
         F.count("amount").alias("delivered"),
         F.zeroifnull(F.sum("amount")).alias("total_amount"),
-        F.count("queued").alias("still_queued"),
+        *(F.count_if(outcome == name).alias(name) for name in held_up),
     )

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass, replace
 from functools import partial
 
-from synthledger.operators.generation import WriteOptions, generate, prepare_table, require_lists
+from synthledger.operators.generation import WriteOptions, generate, prepare_table
 from synthledger.operators.maintenance import TableSummary, compact, summarize
 from synthledger.operators.transform import (
     apply_batches,
@@ -54,7 +54,7 @@ def run_scenario(
     optimize: bool = True,
 ) -> ScenarioReport:
     """Run the steps in order, compact each touched table once, and describe the tables."""
-    require_lists(scenario.list_names(), randomness)
+    randomness.require_lists(scenario.list_names())
     steps = []
     for number, step in enumerate(scenario.steps):
         label = f"{step.table_name}/step {number}"

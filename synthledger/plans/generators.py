@@ -6,14 +6,14 @@ import datetime as dt
 import math
 import string
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from synthledger.functions.draws import DEFAULT_SEED, Draws
+from synthledger.functions.draws import DEFAULT_SEED, Draws, literal_array
 from synthledger.functions.json_text import to_json_object
 from synthledger.functions.times import (
     Moment,
@@ -29,6 +29,8 @@ ORDINAL = "_ordinal"
 HEX = "0123456789abcdef"
 ALPHANUMERIC = string.ascii_letters + string.digits
 
+_UUID_V4 = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
+
 
 @dataclass(frozen=True)
 class Randomness:
@@ -42,6 +44,12 @@ class Randomness:
     as_of: Moment = field(default_factory=lambda: utc_now().date())
     lists: Mapping[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
 
+    def require_lists(self, names: Iterable[str]) -> None:
+        """Raise a ValueError if one of the named lists is missing or empty."""
+        lacking = sorted(name for name in names if not self.lists.get(name))
+        if lacking:
+            raise ValueError(f"value lists are missing or empty: {', '.join(lacking)}")
+
 
 class Generator(ABC):
     """A recipe for one column's values."""
@@ -50,6 +58,10 @@ class Generator(ABC):
     def values_for(self, draws: Draws, randomness: Randomness) -> Column:
         """The expression that computes a row's value from its draws."""
 
+    def admits(self, value: Column, randomness: Randomness) -> Column:
+        """Whether a non-null value is one that this generator could have made."""
+        return F.lit(True)
+
     def list_names(self) -> set[str]:
         """The value lists that must be supplied."""
         return set()
@@ -85,6 +97,9 @@ class RandomInt(Generator):
     def values_for(self, draws: Draws, randomness: Randomness) -> Column:
         return draws.below(self.max - self.min + 1) + self.min
 
+    def admits(self, value: Column, randomness: Randomness) -> Column:
+        return value.between(self.min, self.max)
+
 
 @dataclass(frozen=True)
 class RandomFloat(Generator):
@@ -102,6 +117,9 @@ class RandomFloat(Generator):
         scaled = draws.uniform() * ((self.max - self.min) * scale) + self.min * scale
         return F.rint(scaled) / scale
 
+    def admits(self, value: Column, randomness: Randomness) -> Column:
+        return value.between(self.min, self.max)
+
 
 @dataclass(frozen=True)
 class RandomString(Generator):
@@ -130,6 +148,10 @@ class RandomString(Generator):
             return F.left(draws.hex(self._longest), length)
         return draws.text(self.alphabet, length)
 
+    def admits(self, value: Column, randomness: Randomness) -> Column:
+        in_alphabet = F.btrim(value, F.lit(self.alphabet)) == ""
+        return in_alphabet & F.length(value).between(self.length, self._longest)
+
 
 @dataclass(frozen=True)
 class Choice(Generator):
@@ -144,6 +166,9 @@ class Choice(Generator):
     def values_for(self, draws: Draws, randomness: Randomness) -> Column:
         return draws.choice(self.values)
 
+    def admits(self, value: Column, randomness: Randomness) -> Column:
+        return F.array_contains(literal_array(self.values), value)
+
 
 @dataclass(frozen=True)
 class ListChoice(Generator):
@@ -155,10 +180,14 @@ class ListChoice(Generator):
         return {self.list_name}
 
     def values_for(self, draws: Draws, randomness: Randomness) -> Column:
-        entries = randomness.lists.get(self.list_name)
-        if not entries:
-            raise ValueError(f"the value list {self.list_name} is missing or empty")
-        return draws.choice(entries)
+        return self._choice(randomness).values_for(draws, randomness)
+
+    def admits(self, value: Column, randomness: Randomness) -> Column:
+        return self._choice(randomness).admits(value, randomness)
+
+    def _choice(self, randomness: Randomness) -> Choice:
+        randomness.require_lists(self.list_names())
+        return Choice(randomness.lists[self.list_name])
 
 
 @dataclass(frozen=True)
@@ -196,6 +225,11 @@ class Datetime(Generator):
         start, seconds = self._span(as_utc(randomness.as_of))
         return plus_seconds(time_literal(start), draws.below(seconds))
 
+    def admits(self, value: Column, randomness: Randomness) -> Column:
+        start, seconds = self._span(as_utc(randomness.as_of))
+        time, end = value.cast("timestamp_ntz"), start + dt.timedelta(seconds=seconds)
+        return (time >= time_literal(start)) & (time < time_literal(end))
+
 
 @dataclass(frozen=True)
 class WriteTime(Generator):
@@ -212,6 +246,9 @@ class Uuid(Generator):
     def values_for(self, draws: Draws, randomness: Randomness) -> Column:
         return draws.uuid()
 
+    def admits(self, value: Column, randomness: Randomness) -> Column:
+        return value.rlike(_UUID_V4)
+
 
 @dataclass(frozen=True)
 class JsonObject(Generator):

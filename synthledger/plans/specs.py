@@ -59,12 +59,16 @@ class ColumnSpec:
         fields["generator"] = generator_from_data(fields.get("generator", {}))
         return build(cls, fields)
 
+    @property
+    def null_share(self) -> float:
+        return min(1.0, max(0.0, self.null_probability)) if self.nullable else 0.0
+
     def expression(self, table_draws: Draws, randomness: Randomness) -> Column:
         """The column's values, cast to its type."""
         draws = table_draws / (self.draws_of or self.name)
         value = self.generator.values_for(draws / "value", randomness).cast(self.type)
-        if self.nullable and self.null_probability > 0:
-            value = F.when((draws / "present").chance(1 - self.null_probability), value)
+        if self.null_share:
+            value = F.when((draws / "present").chance(1 - self.null_share), value)
         return value.alias(self.name)
 
 

@@ -140,7 +140,11 @@ class Table:
 
     def files(self) -> DataFrame:
         """One row per data file: `file`, `bytes` and the partition columns. Opens no file."""
-        return self._load("binaryFile", _FILE_LISTING).select(
+        if self.scan.inputFiles():
+            listing = self._load("binaryFile", _FILE_LISTING)
+        else:  # The binary file source refuses to describe nothing.
+            listing = self.scan.withColumn("length", F.col("_metadata.file_size"))
+        return listing.select(
             F.col(FILE_PATH).alias("file"),
             F.col("length").alias("bytes"),
             *map(quoted, self.layout.names),

@@ -34,7 +34,10 @@ def start_checked_ingest(
 
 
 def start_enrichment(
-    store: Store, bodies: DataFrame, randomness: Randomness, options: StreamOptions = StreamOptions()
+    store: Store,
+    bodies: DataFrame,
+    randomness: Randomness,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Widen each good broker message to a full entry; bad ones go to quarantine."""
     store.create(LEDGER, MESSAGE_QUARANTINE)

@@ -10,7 +10,7 @@ from tests import models
 from tests.support import claim, frame, records, request, tuples
 
 # Batch, key and amount of seven requests that tell the three policies apart. Z is already claimed.
-WORKED = [(1, "A", 0), (2, "B", -5), (2, "C", 7), (3, "Z", 1), (3, "D", 2), (4, "B", 9), (4, "D", 3)]
+WORKED = list(zip([1, 2, 2, 3, 3, 4, 4], "ABCZDBD", [0, -5, 7, 1, 2, 9, 3]))
 
 
 def outcomes(spark, check, requests, claims):
@@ -108,6 +108,7 @@ def test_first_violation(spark, rows, expected):
     claims = [claim(models.bulk_hash(request(0, key))) for key in "ZZYY"]
     found = violation(spark, numbered_requests(rows), claims)
     assert (found and (found.batch_id, found.reason)) == expected
+    assert (found and found.batch_id) == models.first_bad_batch(numbered_requests(rows), claims)
 
 
 @pytest.mark.parametrize("check", [check_each, check_grouped])

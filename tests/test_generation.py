@@ -6,7 +6,13 @@ import pytest
 from synthledger import schemas
 from synthledger.operators import ledger_fill, profile_pool
 from synthledger.operators.batched_fill import BatchFailed, dual_write, fill_by_position
-from synthledger.operators.generation import WriteOptions, generate, generate_batches, generate_rows
+from synthledger.operators.generation import (
+    WriteOptions,
+    drift_from_spec,
+    generate,
+    generate_batches,
+    generate_rows,
+)
 from synthledger.operators.scenarios import run_scenario
 from synthledger.plans import generators as g
 from synthledger.plans import ledgers, presets
@@ -149,9 +155,9 @@ def test_a_generated_batch_with_a_debit_stops_the_checked_fill(store):
 
 
 def test_a_failed_dual_write_batch_leaves_rows_in_neither_table(store):
-    overflows_in_row_26 = ColumnSpec("counter", INT, g.Sequence(2**31 - 25))
+    overflows_in_row_26 = ITEMS.with_columns(ColumnSpec("counter", INT, g.Sequence(2**31 - 25)))
     with pytest.raises(BatchFailed) as failure:
-        dual_write(store, ITEMS.with_columns(overflows_in_row_26), "ids", ["id"], 60, RANDOMNESS, 10)
+        dual_write(store, overflows_in_row_26, "ids", ["id"], 60, RANDOMNESS, 10)
     assert failure.value.batch == 3
     assert ids(store) == list(range(1, 21))
     assert set(tuples(store.read("ids").select("id", "batch_no"))) == {
@@ -206,3 +212,11 @@ def test_every_ledger_spec_covers_the_declared_columns():
     assert tuple(ledgers.sparse_ledger().column_names) == schemas.ENTRY_COLUMNS
     assert tuple(ledgers.dense_ledger().column_names) == schemas.ENTRY_COLUMNS[:51]
     assert tuple(ledgers.realistic_ledger().column_names) == schemas.ENTRY_COLUMNS[:50]
+
+
+@pytest.mark.parametrize("spec", [ledgers.dense_ledger(), ledgers.realistic_ledger()])
+def test_generated_rows_do_not_drift_from_their_own_spec(spark, spec):
+    rows = generate_rows(spark, spec, 5000, RANDOMNESS)
+    for column in records(drift_from_spec(rows, spec, RANDOMNESS)):
+        assert column["foreign_values"] == 0
+        assert_near(5000 * column["null_share"], 5000 * column["declared_null_share"])

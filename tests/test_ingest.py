@@ -105,6 +105,29 @@ def test_backfilled_keys_are_claimed_once(spark, store):
     assert sizes(store) == {"key_claims": 4}
 
 
+def test_only_committed_writes_that_will_never_arrive_are_lost(spark):
+    def queued(key, amount):
+        return 1, "INSERT", json.dumps({"values": request(0, key, amount)})
+
+    writers = dict.fromkeys(["booked", "queued", "broken", "gone"], "done") | {"undone": "failed"}
+    claims = [
+        claim(models.write_hash(request(0, key)), id=key, saga_id=saga)
+        for key, saga in writers.items()
+    ]
+    lost = consistency.lost_writes(
+        frame(spark, CLAIMS.schema, claims),
+        frame(spark, schemas.SAGA_LOG.schema, [("done", "committed"), ("failed", "rolled_back")]),
+        frame(spark, schemas.ENTRY, [entry(**request(0, "booked"))] * 2),
+        frame(
+            spark,
+            schemas.OUTBOX.schema,
+            [queued("queued", 1), queued("broken", "many"), queued("booked", "many")],
+        ),
+    )
+    found = sorted(tuples(lost.select("claim_id", "undeliverable")).elements())
+    assert found == [("broken", True), ("gone", False)]
+
+
 @pytest.fixture(scope="module")
 def inputs(data_dir):
     return input_records(data_dir, "write_requests"), input_records(data_dir, "key_claims")

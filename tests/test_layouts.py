@@ -150,6 +150,12 @@ def test_bucket_distribution_job(spark, data_root):
             assert_near(row["profiles"], len(profiles) / count)
 
 
+def test_bucket_latency_job_finds_every_probe(spark, data_root):
+    report = records(jobs.ledger_bucket_latency(spark, str(data_root / "sf0.001")))
+    assert {row["table_name"] for row in report} == {"ledger_bucket32", "ledger_bucket64"}
+    assert all(0 < row["calls"] == row["rows"] <= jobs.LATENCY_PROBES for row in report)
+
+
 def test_compaction_job(spark, data_dir):
     amounts = defaultdict(list)
     for row in input_records(data_dir, "bonus_ledger"):

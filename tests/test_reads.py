@@ -40,7 +40,7 @@ def expected_pages(ordered, default_limit):
 def tied_rows(spark):
     """Entries with many ties, exact copies and missing dates; most are on one profile."""
     rng = random.Random(1)
-    times = [None] * 9 + [dt.datetime(2024, 1, day, hour) for day in range(1, 15) for hour in (0, 9)]
+    times = [None] * 9 + [dt.datetime(2024, 1, d, hour) for d in range(1, 15) for hour in (0, 9)]
     rows = [
         (rng.choice([None, "", "a", "B"]), rng.choice(times), rng.choice("ppppq"), rng.randrange(3))
         for _ in range(400)
@@ -97,7 +97,8 @@ def test_single_queries_match_a_filter_over_all_rows(stored_twice):
     day_after = tuples(reader.debits_by_document(*document, day + dt.timedelta(1)))
     assert (on_the_day - day_after)[debit["amount"],] >= 2
 
-    quota = next(r for r in having(cancelled=False, row=1) if r["bs_quota_id"] and r["registrar_id"])
+    first_lines = having(cancelled=False, row=1)
+    quota = next(row for row in first_lines if row["bs_quota_id"] and row["registrar_id"])
     doc_type, doc_id = quota["registrar_type_id"], quota["registrar_id"]
     posted = having(registrar_type_id=doc_type, registrar_id=doc_id)
     same(reader.by_registrar(doc_type, doc_id), posted)
@@ -141,6 +142,13 @@ def test_suite_job(spark, data_root):
         assert 0 < row["min_ms"] <= row["median_ms"] <= row["max_ms"]
 
 
+def test_read_delay_job(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    (row,) = records(jobs.entry_read_delay(spark, data_dir))
+    assert row["entry_id"] in {known["id"] for known in input_records(data_dir, "bonus_ledger")}
+    assert (row["calls"], row["rows"]) == (5, 5)
+
+
 @pytest.fixture
 def mostly_copies(spark):
     """600,000 rows, two thirds of which are identical."""

@@ -187,3 +187,16 @@ def test_enrichment_job(spark, data_dir):
 
 def test_streamed_saga_status_equals_the_batch_result(spark, data_dir):
     assert tuples(jobs.stream_saga_status(spark, data_dir)) == tuples(saga_status(spark, data_dir))
+
+
+def test_broker_cycle_job(spark, data_dir):
+    requests = input_records(data_dir, "write_requests")
+    outcomes = models.outcomes_one_by_one(requests, input_records(data_dir, "key_claims"))
+    report = records(jobs.write_broker_cycle(spark, data_dir))
+    assert sum(row["requests"] for row in report) == len(requests)
+    for row in report:
+        own = [r for r in requests if r["registrar_type_id"] == row["registrar_type_id"]]
+        amounts = [r["amount"] for r in own if outcomes[r["request_id"]] == "accepted"]
+        assert row["duplicates"] + row["negatives"] == len(own) - len(amounts)
+        assert row["quarantined"] == amounts.count(None) == len(amounts) - row["delivered"]
+        assert row["total_amount"] == sum(filter(None, amounts))
