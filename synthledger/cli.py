@@ -13,20 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger.functions.draws import DEFAULT_SEED
-from synthledger.functions.times import utc_now
+from synthledger.functions.times import as_utc, utc_now
 from synthledger.jobs import all_jobs
 from synthledger.operators import administration, analytics, edits, ingest, maintenance
 from synthledger.operators.checks import check_each, check_grouped
 from synthledger.operators.frames import labelled
 from synthledger.operators.generation import WriteOptions
 from synthledger.operators.ledger_fill import MASS_BATCH_ROWS, mass_fill
+from synthledger.operators.profile_pool import assign_profiles, preload_pool, with_profiles
 from synthledger.operators.query_suite import DEFAULT_RUNS, run_suite
 from synthledger.operators.reader import LedgerReader
 from synthledger.operators.scenarios import run_scenario
 from synthledger.plans import ledgers, presets
 from synthledger.plans.generators import Randomness
 from synthledger.plans.scenarios import Scenario
-from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX, WRITE_REQUEST
+from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX, PROFILE, WRITE_REQUEST
 from synthledger.session import build_session
 from synthledger.sources.databases import Database
 from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed
@@ -114,7 +115,13 @@ def write(spark: SparkSession, args: Namespace) -> None:
     feed = None if args.to == "ledger" else Feed.of(store, delivery.table)
     writer = ingest.CheckedWriter(store, delivery, check_grouped if args.grouped else check_each)
     requests = spark.read.schema(WRITE_REQUEST).parquet(args.requests)
-    writer.write(requests, args.run_id or args.requests, feed)
+    run_id = args.run_id or args.requests
+    if args.reuse_profiles:
+        store.create(LEDGER)
+        preload_pool(store, store.read(LEDGER.name).select(PROFILE))
+        assign_profiles(store, requests, f"profiles of {run_id}", args.reuse_profiles, args.seed)
+        requests = with_profiles(store, requests)
+    writer.write(requests, run_id, feed)
 
 
 def drain(spark: SparkSession, args: Namespace) -> None:
@@ -133,7 +140,8 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run an analytics report on the ledger."""
     period = analytics.Period(args.date_from, args.date_to)
-    ledger = Store(spark, args.store).read(LEDGER.name)
+    table = Store(spark, args.store).table(args.table)
+    ledger = table.where_between("date", period.start, period.end)
     return analytics.report(ledger, args.kind, args.limit, period)
 
 
@@ -228,13 +236,15 @@ def build_parser() -> ArgumentParser:
     option("requests", help="a Parquet table of write requests")
     option("--to", choices=("ledger", "outbox", "broker"), default="ledger")
     option("--grouped", action="store_true", help="a duplicate fails its whole batch")
+    option("--reuse-profiles", type=float, help="the chance that a write takes a known profile")
     option("--run-id", help="a run is done once; by default it is named after the table")
 
     option = command(report, stored)
     option("kind", choices=analytics.REPORTS)
     option("--limit", type=int, default=analytics.DEFAULT_LIMIT)
-    option("--date-from")
-    option("--date-to")
+    option("--table", default=LEDGER.name)
+    option("--date-from", type=as_utc)
+    option("--date-to", type=as_utc)
 
     option = command(page, stored)
     option("--offset", type=int, default=0)

@@ -79,22 +79,23 @@ def confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
     """`claim_id` and `delay_ms` of the claims whose key was next delivered within the deadline.
 
     Time is cut into slots as long as the deadline, and a claim looks for the next delivery in its
-    own slot and in the following one. A busy key is thus spread over its slots, and claims are
-    never paired with deliveries.
+    own slot and in the following one. The window holds a key's distinct times within one slot, so
+    a busy key is spread out and claims are never paired with deliveries.
     """
-    time, is_claim = F.col("time"), F.col("claim_id").isNotNull()
+    time, is_claim = F.col("time"), F.col("is_claim")
     slot = F.floor(seconds_between(time_literal(EPOCH), time) / deadline_seconds).cast("bigint")
-    slots = F.explode(F.sequence(slot, slot + is_claim.cast("int")))
     latest_first = Window.partitionBy("key_hash", "slot").orderBy(time.desc())
-    delivery = F.min(F.when(~is_claim, time)).over(latest_first)
-    return (
-        events.distinct()
-        .withColumn("slot", slots)
-        .withColumn("delivery", delivery)
+    delays = (
+        events.select("key_hash", "time", F.isnotnull("claim_id").alias("is_claim"))
+        .distinct()
+        .withColumn("slot", F.explode(F.sequence(slot, slot + is_claim.cast("int"))))
+        .withColumn("delivery", F.min(F.when(~is_claim, time)).over(latest_first))
         .where(is_claim & (seconds_between(time, F.col("delivery")) <= deadline_seconds))
-        .groupBy("claim_id")
+        .groupBy("key_hash", "time")
         .agg(F.min(millis_between(time, F.col("delivery"))).alias("delay_ms"))
     )
+    claims = events.where(F.isnotnull("claim_id"))
+    return spread_join(claims, delays, ["key_hash", "time"], "inner").select("claim_id", "delay_ms")
 
 
 def lost_writes(

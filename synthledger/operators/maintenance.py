@@ -7,7 +7,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
@@ -20,6 +20,7 @@ from synthledger.sources.tables import FILE_PATH, Table, TableDefinition
 
 SMALL_FILE_BYTES = 10 * 2**20
 TARGET_FILE_BYTES = 128 * 2**20
+MAX_FILES_PER_PASS = 100_000
 PREVIEW_ROWS = 100
 
 
@@ -60,8 +61,8 @@ def compact(
 ) -> int:
     """Merge small files until no partition has two, and return how many files were merged.
 
-    Large files and partitions with one small file are not touched. Each pass is one commit, so a
-    stop loses and repeats nothing. A further pass is needed only if merged files come out small.
+    Large files and partitions with one small file are not touched. A pass takes a bounded number
+    of files and is one commit, so a stop loses and repeats nothing.
     """
     if target_bytes < 2 * small_bytes:
         raise ValueError("the target size must be at least twice the size of a small file")
@@ -76,12 +77,22 @@ def compact(
     return merged
 
 
+def _mergeable_files(table: Table, small_bytes: int) -> DataFrame:
+    """The small files of partitions that have several, partition by partition."""
+    small = table.files().where(F.col("bytes") < small_bytes)
+    partition = [column(name) for name in table.layout.names]
+    if not partition:
+        return small
+    counted = small.withColumn("_small", F.count("*").over(Window.partitionBy(*partition)))
+    return counted.where(F.col("_small") > 1).drop("_small").orderBy(*partition)
+
+
 def _merge_groups(table: Table, small_bytes: int, target_bytes: int) -> list[list[str]]:
-    """The small files of partitions that have several, in groups that each become one file."""
+    """Mergeable files in groups that each become one file."""
     if len(table.scan.inputFiles()) < 2:
         return []
     by_partition = defaultdict(dict)
-    for file, size, *partition in table.files().where(F.col("bytes") < small_bytes).collect():
+    for file, size, *partition in _mergeable_files(table, small_bytes).take(MAX_FILES_PER_PASS):
         by_partition[tuple(partition)][file] = size
 
     crowded = [sizes for sizes in by_partition.values() if len(sizes) > 1]
@@ -103,7 +114,7 @@ def _one_task_per_group(table: Table, groups: list[list[str]]) -> DataFrame:
         "_file string, _task int",
     )
     rows = table.scan.withColumn("_file", F.col(FILE_PATH))
-    return rows.join(tasks, "_file", "left").repartitionById(len(groups), "_task")
+    return rows.join(F.broadcast(tasks), "_file", "left").repartitionById(len(groups), "_task")
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:

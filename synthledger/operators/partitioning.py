@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column, quoted
 from synthledger.operators.frames import for_sketching, union_all
-from synthledger.operators.joins import thinned_to
-from synthledger.session import Stopwatch, cores, estimated_bytes
+from synthledger.operators.joins import spread_join, thinned_to
+from synthledger.session import Stopwatch, cores, estimated_bytes, materialize
 from synthledger.sources.layouts import Bucket, Layout, Month, Prefix
 from synthledger.sources.store import Store
 from synthledger.sources.tables import FILE_PATH, Table, TableDefinition
@@ -136,5 +136,5 @@ def with_file_positions(table: Table) -> DataFrame:
     )
     file_no = F.row_number().over(Window.orderBy(F.asc_nulls_last("first")))
     firsts = rows.groupBy("_file").agg(F.min(key).alias("first"))
-    numbers = firsts.select("_file", file_no.alias("file_no"))  # One row per file.
-    return rows.join(F.broadcast(numbers), "_file").drop("_file")
+    numbers = materialize(firsts.select("_file", file_no.alias("file_no")))  # One row per file.
+    return spread_join(rows, numbers, ["_file"], "inner").drop("_file")

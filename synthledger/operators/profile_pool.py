@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from synthledger.functions.draws import DEFAULT_SEED, Draws
 from synthledger.operators.joins import spread_join
 from synthledger.operators.ranking import numbered, running_total
-from synthledger.schemas import FLAG, LONG, TEXT, record
+from synthledger.schemas import FLAG, LONG, OWNER, PROFILE, TEXT, record
 from synthledger.session import materialize
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
@@ -67,3 +67,11 @@ def assign_profiles(
     grown = pool.unionByName(fresh.select(*pool.columns))
     drawn = spread_join(slotted.where("reused"), grown, ["slot"], "inner")
     store.append({POOL.name: fresh, ASSIGNMENTS.name: fresh.unionByName(drawn)}, {run_id: True})
+
+
+def with_profiles(store: Store, requests: DataFrame) -> DataFrame:
+    """The requests with their assigned profile as both owner and account, ready to be written."""
+    assigned = store.read(ASSIGNMENTS.name).select(
+        "request_id", *(F.col("profile_id").alias(name) for name in (OWNER, PROFILE))
+    )
+    return requests.join(assigned, "request_id")

@@ -60,8 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="synthledger-")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="synthledger-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -6,6 +6,7 @@ Each write goes to a folder of its own, `<table>/_load=<id>/_batch=<n>/<partitio
 
 from __future__ import annotations
 
+import operator
 import re
 import uuid
 from collections.abc import Iterable
@@ -20,8 +21,9 @@ from pyspark.sql.types import DataType, IntegerType, StringType, StructField, St
 from synthledger.functions.columns import column, quoted, require_columns
 from synthledger.session import cores, default_settings
 from synthledger.sources.folders import Folder
-from synthledger.sources.layouts import Bucket, Layout
+from synthledger.sources.layouts import Bucket, Layout, Month
 
+_LOAD = "_load"
 BATCH = "_batch"
 FILE_PATH = "_metadata.file_path"
 
@@ -120,13 +122,24 @@ class Table:
 
     def where_equal(self, name: str, value: object) -> DataFrame:
         """The rows whose column equals `value`, read from the partitions that can hold them."""
-        literal = F.lit(None if value is None else str(value))
-        literal = literal.cast(self.definition.schema[name].dataType)
+        literal = self._literal(name, value)
         rows = self.scan.where(column(name) == literal)
         for field in self.layout.derived_from(name):
             rows = rows.where(column(field.name).eqNullSafe(field.of(literal)))
         return rows.drop(*self.layout.names)
 
+    def where_between(self, name: str, low: object = None, high: object = None) -> DataFrame:
+        """The rows within the given bounds, both included, skipping months outside them."""
+        rows = self.scan
+        months = [field for field in self.layout.derived_from(name) if isinstance(field, Month)]
+        for bound, within in ((low, operator.ge), (high, operator.le)):
+            if bound is not None:
+                literal = self._literal(name, bound)
+                rows = rows.where(within(column(name), literal))
+                for month in months:
+                    rows = rows.where(within(column(month.name), month.of(literal)))
+        return rows.drop(*self.layout.names)
+
     def partitions_holding(self, values: DataFrame, name: str) -> DataFrame:
         """All rows of the partitions that can hold a value of the column `name` of `values`."""
         rows = self.scan
@@ -164,13 +177,13 @@ class Table:
         They are grouped by partition first, unless they come from `Layout.arranged` or `arranged`
         says that they are already spread over tasks as wanted.
         """
-        path = f"{self._new_load()}/{BATCH}=0"
+        path = f"{_new_load()}/{BATCH}=0"
         self._write(rows, path, [], arranged)
         return Change(self.name, (path,))
 
     def append_batches(self, rows: DataFrame, *, arranged: bool = False) -> dict[int, Change]:
         """Write many batches, numbered by the BATCH column, in one job; one change for each."""
-        load = self._new_load()
+        load = _new_load()
         self._write(rows, load, [BATCH], arranged)
         return {
             int(name.removeprefix(f"{BATCH}=")): Change(self.name, (f"{load}/{name}",))
@@ -192,20 +205,25 @@ class Table:
         leaving = tuple(path for path in self.paths if path in opened or path in retired)
         return Change(self.name, (*spared, *written.added), leaving)
 
+    def _literal(self, name: str, value: object) -> Column:
+        """`value` in the column's own type, because a hash depends on the type."""
+        text = F.lit(None if value is None else str(value))
+        return text.cast(self.definition.schema[name].dataType)
+
     def _load(self, file_format: str, columns: StructType) -> DataFrame:
         # Declared partition types keep a prefix such as "01" from being read as a number.
         partitions = [
             StructField(field.name, IntegerType() if isinstance(field, Bucket) else StringType())
             for field in self.layout.fields
         ]
-        loads = [StructField(name, StringType()) for name in ("_load", BATCH)]
+        loads = [StructField(name, StringType()) for name in (_LOAD, BATCH)]
         schema = StructType([*columns.fields, *loads, *partitions])
         paths = [f"{self.folder}/{path}" for path in self.paths]
         options = {"basePath": self.folder} if paths else {}
         # By default Spark lists with one task per folder; one per core is much faster.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark)}
         with default_settings(self.spark, listing):
-            return self.spark.read.load(paths, file_format, schema, **options).drop("_load", BATCH)
+            return self.spark.read.load(paths, file_format, schema, **options).drop(_LOAD, BATCH)
 
     def _write(self, rows: DataFrame, path: str, outer: list[str], arranged: bool) -> None:
         folders = [*outer, *self.layout.names]
@@ -222,9 +240,9 @@ class Table:
         depth = len(self.layout.fields) + 3
         return "/".join(unquote(uri).split("/")[-depth:])
 
-    @staticmethod
-    def _new_load() -> str:
-        return f"_load={uuid.uuid4().hex}"
+
+def _new_load() -> str:
+    return f"{_LOAD}={uuid.uuid4().hex}"
 
 
 def _batch_folder(path: str) -> str:

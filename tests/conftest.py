@@ -12,7 +12,7 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        "local[*,2]",  # Like a cluster, retry a failed task.
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

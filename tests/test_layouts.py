@@ -55,6 +55,16 @@ def test_a_lookup_reads_only_the_partition_of_its_key(spark, store, layout):
     assert files_read(table.partitions_holding(frame(spark, "id string", [("AB",)]), "id")) == 1
 
 
+def test_a_time_range_reads_only_its_months(spark, store):
+    definition = TableDefinition("t", SCHEMA, LAYOUTS["month"])
+    partitioning.fill(store, definition, frame(spark, SCHEMA, [*ODD_ROWS, ("undated", None)]))
+    table, february = store.table("t"), dt.datetime(2024, 2, 1)
+    assert files_read(table.where_between("dt", "2024-02-15")) == 2
+    assert set(tuples(table.where_between("dt", "2024-01-02", february))) == {
+        row for row in ODD_ROWS if row[1] == february
+    }
+
+
 def test_a_lookup_hashes_its_value_as_the_column_type(spark, store):
     rows = spark.range(50)
     store.create(TableDefinition("t", rows.schema, Layout.of(Bucket("id", 16))))

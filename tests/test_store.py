@@ -60,6 +60,17 @@ def test_a_null_in_a_required_column_refuses_the_append_to_every_table(spark, fi
     assert filled.progress("job") is None
 
 
+def test_appends_of_two_writers_add_up_but_a_stale_rewrite_is_refused(spark, filled):
+    other = Store(spark, filled.root)
+    append = filled.table("numbers").append(numbers(spark, 100, 110))
+    rewrite = filled.table("numbers").overwrite(numbers(spark, 0, 5))
+    edits.delete_where(other, "numbers", F.col("id") == 1)
+    filled.commit([append])
+    with pytest.raises(RuntimeError, match="changed meanwhile"):
+        filled.commit([rewrite])
+    assert other.read("numbers").count() == 109
+
+
 def test_emptying_and_dropping_remove_no_files(filled):
     on_disk = set(Path(filled.root.removeprefix("file:")).rglob("*.parquet"))
     filled.truncate("numbers", "missing")
@@ -191,6 +202,17 @@ def test_a_database_returns_odd_values_unchanged(spark):
     assert back.where("text = ''").count() == 1
 
 
+def test_a_database_copy_is_redone_if_a_retried_task_wrote_twice(spark, monkeypatch):
+    write = Database.write
+
+    def doubling_write(database, rows, table, mode):
+        write(database, rows if mode == "truncate" else rows.union(rows), table, mode)
+
+    monkeypatch.setattr(Database, "write", doubling_write)
+    rows = spark.range(10)
+    assert tuples(Database.embedded(spark).verified_copy(rows, "numbers", "id")) == tuples(rows)
+
+
 def test_statistics_job(spark, data_dir, store):
     ledger = input_records(data_dir, "bonus_ledger")
     statistics = records(jobs.analyze_ledger(spark, data_dir, store.root))
