@@ -179,6 +179,11 @@ def optimize(spark: SparkSession, args: Namespace) -> DataFrame:
     return _sizes(store, [args.table])
 
 
+def unused_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the retired and uncommitted files of a table."""
+    return maintenance.unused_files(Store(spark, args.store).table(args.table))
+
+
 def measure(spark: SparkSession, args: Namespace) -> DataFrame:
     """Time the ten operational queries on a ledger."""
     return run_suite(Store(spark, args.store), args.table, args.runs, patch=args.patch)
@@ -263,6 +268,7 @@ def build_parser() -> ArgumentParser:
 
     command(delete, stored)("id")
     command(optimize, stored)("table")
+    command(unused_files, stored)("table")
     command(drain, stored, streamed)
     command(consume, stored, streamed, drawn)
     command(setup, stored)

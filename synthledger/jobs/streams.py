@@ -67,7 +67,9 @@ def stream_outbox_restart(
 ) -> DataFrame:
     """Crash the drain between append and acknowledgement, restart, and trace every item."""
     store = Store(spark, store_dir)
-    restart_drill(partial(drain.start_drain, store, _queue_stream(store, data_dir)))
+    items = _queue_stream(store, data_dir)
+    restart_drill(partial(drain.start_drain, store, items))
+    drain.start_drain(store, items).awaitTermination()  # A further restart must add nothing.
     return outbox.delivery_report(store, read_input(spark, data_dir, OUTBOX.name))
 
 

@@ -7,12 +7,13 @@ commit; all other files, and with them whole partitions, stay untouched.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column, quoted, require_columns
-from synthledger.operators.joins import spread_join
+from synthledger.operators.joins import fits_broadcast, spread_join
 from synthledger.session import materialize
 from synthledger.sources.store import Store
 from synthledger.sources.tables import FILE_PATH, Change, Table
@@ -23,19 +24,27 @@ Rewrite = Callable[[DataFrame], DataFrame]
 _HIT = "_hit"
 
 
+@dataclass(frozen=True)
+class _Selection:
+    """Adds the mark to rows. If that `shuffles` none, they can be written back as they are read."""
+
+    mark: Rewrite
+    shuffles: bool = False
+
+
 def delete_where(store: Store, name: str, condition: Column) -> int:
     """Delete the rows for which `condition` is true, and return their number."""
-    return _delete(store, name, _marked_where(condition))
+    return _delete(store, name, _where(condition))
 
 
 def delete_matching(store: Store, name: str, keys: DataFrame) -> int:
     """Delete the rows that agree with a row of `keys` in all its columns; return their number."""
-    return _delete(store, name, _marked_by(keys.distinct().withColumn(_HIT, F.lit(True))))
+    return _delete(store, name, _joined_to(keys.distinct().withColumn(_HIT, F.lit(True))))
 
 
 def update_where(store: Store, name: str, condition: Column, values: Mapping[str, object]) -> int:
     """Set columns to constants or expressions where `condition` is true; return the rows hit."""
-    return _update(store, name, _marked_where(condition), values)
+    return _update(store, name, _where(condition), values)
 
 
 def update_matching(store: Store, name: str, corrections: DataFrame, key: str) -> int:
@@ -46,7 +55,7 @@ def update_matching(store: Store, name: str, corrections: DataFrame, key: str) -
     targets = [target for target in corrections.columns if target != key]
     marks = corrections.select(quoted(key), F.struct(*map(quoted, targets)).alias(_HIT))
     values = {target: F.col(_HIT)[target] for target in targets}
-    return _update(store, name, _marked_by(marks), values)
+    return _update(store, name, _joined_to(marks), values)
 
 
 def stage_upsert(table: Table, arrivals: DataFrame, key: str, combine: Rewrite) -> Change:
@@ -62,14 +71,14 @@ def stage_upsert(table: Table, arrivals: DataFrame, key: str, combine: Rewrite)
     return table.rewrite(files, combine(table.only(files).read().unionByName(arrivals)))
 
 
-def _marked_where(condition: Column) -> Rewrite:
-    return lambda rows: rows.withColumn(_HIT, F.when(condition, True))
+def _where(condition: Column) -> _Selection:
+    return _Selection(lambda rows: rows.withColumn(_HIT, F.when(condition, True)))
 
 
-def _marked_by(marks: DataFrame) -> Rewrite:
-    """Marks rows by a join. It runs twice, and the true size of `marks` decides how."""
-    marks = materialize(marks)
-    return lambda rows: spread_join(rows, marks, marks.drop(_HIT).columns, "left")
+def _joined_to(marks: DataFrame) -> _Selection:
+    """Selects rows by a join. It runs twice, and the true size of `marks` decides how."""
+    marks, key = materialize(marks), marks.drop(_HIT).columns
+    return _Selection(lambda rows: spread_join(rows, marks, key, "left"), not fits_broadcast(marks))
 
 
 def _hit_files(table: Table, marked: Rewrite) -> list[Row]:
@@ -85,25 +94,27 @@ def _hit_files(table: Table, marked: Rewrite) -> list[Row]:
     )
 
 
-def _delete(store: Store, name: str, marked: Rewrite) -> int:
+def _delete(store: Store, name: str, selection: _Selection) -> int:
     table = store.table(name)
-    hits = _hit_files(table, marked)
-    if hits:
+    hits = _hit_files(table, selection.mark)
+    if files := [hit.file for hit in hits]:
         # A file that loses all of its rows is retired without being read.
         thinned = table.only(hit.file for hit in hits if hit.hits < hit.rows)
-        kept = marked(thinned.read()).where(F.isnull(_HIT))
-        store.commit([table.rewrite([hit.file for hit in hits], kept)])
+        kept = selection.mark(thinned.read()).where(F.isnull(_HIT))
+        store.commit([table.rewrite(files, kept, arranged=not selection.shuffles)])
     return sum(hit.hits for hit in hits)
 
 
-def _update(store: Store, name: str, marked: Rewrite, values: Mapping[str, object]) -> int:
+def _update(store: Store, name: str, selection: _Selection, values: Mapping[str, object]) -> int:
     table = store.table(name)
     require_columns(table.definition.schema.names, values, "the update")
-    hits = _hit_files(table, marked)
+    hits = _hit_files(table, selection.mark)
     if files := [hit.file for hit in hits]:
         assigned = {
             target: F.when(F.isnull(_HIT), column(target)).otherwise(value)
             for target, value in values.items()
         }
-        store.commit([table.rewrite(files, marked(table.only(files).read()).withColumns(assigned))])
+        rows = selection.mark(table.only(files).read()).withColumns(assigned)
+        moved = selection.shuffles or not set(values).isdisjoint(table.layout.sources)
+        store.commit([table.rewrite(files, rows, arranged=not moved)])
     return sum(hit.hits for hit in hits)

@@ -29,7 +29,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     for name in on:
         if rows.schema[name].dataType.simpleString() != lookup.schema[name].dataType.simpleString():
             raise ValueError(f"the join key {name} must have the same type on both sides")
-    hot = [] if _fits_broadcast(lookup) else _hot_key_hashes(rows, on)
+    hot = [] if fits_broadcast(lookup) else _hot_key_hashes(rows, on)
     if not hot:
         return rows.join(lookup, on, how)
 
@@ -54,11 +54,12 @@ def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     It spares a later aggregation from shuffling a large table for the sake of a few keys.
     """
-    worth_it = _fits_broadcast(keys) and estimated_bytes(rows) > 3 * estimated_bytes(keys)
+    worth_it = fits_broadcast(keys) and estimated_bytes(rows) > 3 * estimated_bytes(keys)
     return matching(rows, keys) if worth_it else rows
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` by itself, going by their estimated size."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType, StructField
 from synthledger.functions.columns import column
 from synthledger.operators.frames import for_sketching
 from synthledger.session import cores
-from synthledger.sources.inputs import small_table
+from synthledger.sources.inputs import data_files, small_table
 from synthledger.sources.store import Store
 from synthledger.sources.tables import FILE_PATH, Table, TableDefinition
 
@@ -53,6 +53,15 @@ def summarize(table: Table) -> TableSummary:
     return TableSummary(table.name, size.row_count, size.total_bytes, sample and sample.asDict())
 
 
+def unused_files(table: Table) -> DataFrame:
+    """`file` and `bytes` of the data files in a table's folder that it does not read.
+
+    They were retired or never committed. Removing them is up to the caller, and is safe only while
+    no job uses the table.
+    """
+    return data_files(table.spark, table.folder).join(table.files(), "file", "anti")
+
+
 def compact(
     store: Store,
     name: str,

@@ -1,14 +1,19 @@
-"""Serve pages and offsets of the ledger in a total order, at any depth."""
+"""Serve pages and offsets of the ledger in a total order, at any depth.
+
+Pages by time never sort the whole ledger. A narrow scan counts the entries of each day, which
+tells how many come before it; only days that a page reaches are then sorted, each on its own.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from synthledger.functions.columns import column, require_columns
-from synthledger.operators.joins import matching, spread_join, thinned_to
+from synthledger.functions.columns import column, quoted, require_columns
+from synthledger.operators.joins import spread_join, thinned_to
 from synthledger.operators.ranking import numbered, running_total
 from synthledger.schemas import DAY, PROFILE, TIME
 from synthledger.session import materialize
@@ -17,18 +22,16 @@ MAX_PAGE_ROWS = 10_000
 LIST_PAGE_ROWS = 100
 PROFILE_PAGE_ROWS = 20
 
+# A day with more entries than this is sorted by several tasks.
+MAX_WINDOW_ROWS = 50_000
 # Pages meet rows in blocks of this many positions, which makes a range join an equi-join.
 _BLOCK = 64
 
 
-def _directed(value: Column, descending: bool) -> Column:
-    return value.desc_nulls_last() if descending else value.asc_nulls_last()
-
-
 def page_order(ledger: DataFrame, sort_by: str = "date", descending: bool = True) -> list[Column]:
     """`sort_by`, then all other columns, so that overlapping pages agree. Nulls come last."""
     require_columns(ledger.columns, [sort_by], "the page order")
-    others = (column(name).asc_nulls_last() for name in ledger.columns if name != sort_by)
+    others = (F.asc_nulls_last(quoted(name)) for name in ledger.columns if name != sort_by)
     return [_directed(column(sort_by), descending), *others]
 
 
@@ -38,12 +41,12 @@ def list_pages(
     """The rows of each distinct valid page (`page_offset`, `page_limit`) of the whole ledger."""
     order = page_order(ledger, sort_by, descending)
     pages = _valid_pages(calls.select("page_offset", "page_limit"), LIST_PAGE_ROWS)
-    rows = ledger
-    if ledger.schema[sort_by].dataType in (DAY, TIME):
-        days = _rows_before_each_day(ledger, sort_by, descending)
-        needed = days.where(F.col("rows_before") < pages.agg(F.max("_last")).scalar())
-        rows = _rows_of_days(ledger, sort_by, needed.select("_day"))
-    return _cut(numbered(rows, order), pages, ledger.columns)
+    if ledger.schema[sort_by].dataType not in (DAY, TIME):
+        return _cut(numbered(ledger, order), pages, ledger.columns)
+
+    days = _count_days(ledger, sort_by, descending)
+    reached = days.where(F.col("_rows_before") < pages.agg(F.max("_last")).scalar())
+    return _cut(_rank_days(ledger, reached, sort_by, order), pages, ledger.columns)
 
 
 def profile_pages(ledger: DataFrame, calls: DataFrame) -> DataFrame:
@@ -52,12 +55,10 @@ def profile_pages(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     pages = _valid_pages(asked, PROFILE_PAGE_ROWS)
     depths = pages.groupBy(PROFILE).agg(F.max("_last").alias("depth"))
 
-    days = _rows_before_each_day(thinned_to(ledger, depths.select(PROFILE)), "date", True, PROFILE)
-    needed = days.join(depths, PROFILE).where(F.col("rows_before") < F.col("depth"))
-    rows = _rows_of_days(ledger, "date", needed.select(PROFILE, "_day"))
-
-    ranked = running_total(rows, F.lit(1), page_order(ledger), within=[PROFILE])
-    ranked = ranked.withColumnRenamed("running_total", "position")
+    ledger = thinned_to(ledger, asked.select(PROFILE))
+    days = _count_days(ledger, "date", True, PROFILE)
+    reached = days.join(depths, PROFILE).where(F.col("_rows_before") < F.col("depth")).drop("depth")
+    ranked = _rank_days(ledger, reached, "date", page_order(ledger), PROFILE)
     return _cut(ranked, pages, ledger.columns, PROFILE)
 
 
@@ -68,6 +69,10 @@ def ids_at_offsets(ledger: DataFrame, offsets: DataFrame) -> DataFrame:
     return spread_join(places, offsets, ["row_offset"], "inner").select(*offsets.columns, "id")
 
 
+def _directed(value: Column, descending: bool) -> Column:
+    return value.desc_nulls_last() if descending else value.asc_nulls_last()
+
+
 def _valid_pages(asked: DataFrame, default_rows: int) -> DataFrame:
     offset, limit = F.col("page_offset"), F.col("page_limit")
     return (
@@ -79,24 +84,34 @@ def _valid_pages(asked: DataFrame, default_rows: int) -> DataFrame:
 
 
 def _day(sort_by: str) -> Column:
-    """The sort value's day, in a struct so that rows without one can be joined too."""
+    """The sort value's day, in a struct so that the rows without one can be joined as a day too."""
     return F.struct(column(sort_by).cast("date").alias("day")).alias("_day")
 
 
-def _rows_before_each_day(
-    ledger: DataFrame, sort_by: str, descending: bool, *within: str
-) -> DataFrame:
-    """How many rows sort before each day. Days that no page reaches need not be sorted at all.
-
-    The window holds one row per calendar day, however many entries there are.
-    """
-    counts = ledger.groupBy(*within, _day(sort_by)).count()
+def _count_days(ledger: DataFrame, sort_by: str, descending: bool, *within: str) -> DataFrame:
+    """Each day's rows, and how many sort before them. The window holds one row per day."""
+    counts = ledger.groupBy(*within, _day(sort_by)).agg(F.count("*").alias("_rows"))
     in_order = Window.partitionBy(*within).orderBy(_directed(F.col("_day.day"), descending))
-    return counts.withColumn("rows_before", F.sum("count").over(in_order) - F.col("count"))
+    return counts.withColumn("_rows_before", F.sum("_rows").over(in_order) - F.col("_rows"))
 
 
-def _rows_of_days(ledger: DataFrame, sort_by: str, days: DataFrame) -> DataFrame:
-    return matching(ledger.select("*", _day(sort_by)), materialize(days)).drop("_day")
+def _rank_days(
+    ledger: DataFrame, days: DataFrame, sort_by: str, order: Sequence[Column], *within: str
+) -> DataFrame:
+    """The rows of the counted `days`, each with its `position`."""
+    days, cell, time = materialize(days), [*within, "_day"], column(sort_by)
+    fullest, first, last = days.agg(F.max("_rows"), F.min("_day.day"), F.max("_day.day")).first()
+    if first and last < dt.date.max:  # Unlike the join, plain bounds let the scan skip files.
+        ledger = ledger.where(time.isNull() | ((time >= first) & (time < last + dt.timedelta(1))))
+    dated = ledger.select("*", _day(sort_by))
+
+    usual = F.col("_rows") <= MAX_WINDOW_ROWS
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy(*order))
+    ranked = spread_join(dated, days.where(usual), cell, "inner").withColumn("running_total", place)
+    if fullest and fullest > MAX_WINDOW_ROWS:
+        crowded = spread_join(dated, days.where(~usual), cell, "inner")
+        ranked = ranked.union(running_total(crowded, F.lit(1), order, cell).select(*ranked.columns))
+    return ranked.withColumn("position", F.col("_rows_before") + F.col("running_total"))
 
 
 def _cut(ranked: DataFrame, pages: DataFrame, columns: Sequence[str], *within: str) -> DataFrame:

@@ -74,7 +74,7 @@ class LedgerReader:
 
     def active_by_owner(self, owner: str) -> DataFrame:
         """An owner's entries that are not cancelled."""
-        return self.table.where_equal(OWNER, owner).where(lookups.is_active())
+        return self.table.search(OWNER, owner).where(lookups.is_active())
 
     def active_by_bonus_type(self, profile: str, bonus_type: str) -> DataFrame:
         """A profile's entries of one bonus type that are not cancelled."""
@@ -90,7 +90,7 @@ class LedgerReader:
 
     def by_registrar(self, doc_type: str, doc_id: str) -> DataFrame:
         """All entries posted by a document."""
-        rows = self.table.where_equal("registrar_id", doc_id)
+        rows = self.table.search("registrar_id", doc_id)
         return rows.where(F.col("registrar_type_id") == doc_type)
 
     def list_page(
@@ -105,5 +105,5 @@ class LedgerReader:
 
     def by_id(self, entry_id: str) -> DataFrame:
         """The entry with this id; of several, the one delivered first."""
-        rows = self.table.where_equal("id", entry_id or None)
+        rows = self.table.search("id", entry_id or None)
         return rows.orderBy(*lookups.delivery_order(rows)).limit(1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from synthledger import schemas
 from synthledger.schemas import DOUBLE, LONG, TEXT, record
+from synthledger.sources.tables import FILE_PATH
 
 INPUT_SCHEMAS = {
     "bonus_ledger": schemas.ENTRY,
@@ -42,7 +43,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """`file` and `bytes` of each data file at `path`, without markers and checksums."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.select(F.col("path").alias("file"), F.col("length").alias("bytes"))
+    return listing.select(F.col(FILE_PATH).alias("file"), F.col("length").alias("bytes"))
 
 
 def value_lists(entries: DataFrame, names: Iterable[str]) -> dict[str, tuple[str, ...]]:

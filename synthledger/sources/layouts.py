@@ -120,12 +120,14 @@ class Layout:
     def arranged(self, rows: DataFrame, *outer: str) -> DataFrame:
         """`rows` with their partition columns, grouped by `outer` columns and partition.
 
-        Rebalancing gives each partition few files, and splits a hot one over many tasks.
+        Rebalancing gives each partition few files, and splits a hot one over many tasks. Within a
+        file rows follow the source columns, so that a lookup also skips most of its pages.
         """
         folders = [column(name) for name in (*outer, *self.names)]
         if not folders:
             return rows
-        return self.located(rows).hint("rebalance", *folders).sortWithinPartitions(*folders)
+        grouped = self.located(rows).hint("rebalance", *folders)
+        return grouped.sortWithinPartitions(*folders, *map(column, self.sources))
 
     def derived_from(self, source: str) -> list[PartitionField]:
         """The levels that a filter on the `source` column can prune."""

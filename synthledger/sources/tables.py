@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 from synthledger.functions.columns import column, quoted, require_columns
-from synthledger.session import cores, default_settings
+from synthledger.session import cores, default_settings, estimated_bytes
 from synthledger.sources.folders import Folder
 from synthledger.sources.layouts import Bucket, Layout, Month
 
@@ -29,6 +29,8 @@ FILE_PATH = "_metadata.file_path"
 
 # With more wanted partitions than this, a lookup reads all of them instead of listing them.
 MAX_LISTED_PARTITIONS = 10_000
+# Up to this size, reading all columns once is faster than a second Spark job.
+MAX_DIRECT_SEARCH_BYTES = 128 * 2**20
 
 # The JVM does not compile longer methods, and fused code for a wide row exceeds this length.
 _WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -128,6 +130,17 @@ class Table:
             rows = rows.where(column(field.name).eqNullSafe(field.of(literal)))
         return rows.drop(*self.layout.names)
 
+    def search(self, name: str, value: object) -> DataFrame:
+        """`where_equal` for a rare value of a column that no partition is derived from.
+
+        In a large table that column is scanned first, and the others only in files with a match.
+        """
+        if estimated_bytes(self.scan) <= MAX_DIRECT_SEARCH_BYTES:
+            return self.where_equal(name, value)
+        found = self.scan.where(column(name) == self._literal(name, value))
+        files = (row[0] for row in found.select(FILE_PATH).distinct().collect())
+        return self.only(files).where_equal(name, value)
+
     def where_between(self, name: str, low: object = None, high: object = None) -> DataFrame:
         """The rows within the given bounds, both included, skipping months outside them."""
         rows = self.scan

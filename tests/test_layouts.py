@@ -55,6 +55,17 @@ def test_a_lookup_reads_only_the_partition_of_its_key(spark, store, layout):
     assert files_read(table.partitions_holding(frame(spark, "id string", [("AB",)]), "id")) == 1
 
 
+def test_a_search_of_a_large_table_reads_whole_rows_from_matching_files_only(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr("synthledger.sources.tables.MAX_DIRECT_SEARCH_BYTES", 0)
+    definition = TableDefinition("t", SCHEMA, LAYOUTS["month"])
+    partitioning.fill(store, definition, frame(spark, SCHEMA, ODD_ROWS))
+    found = store.table("t").search("id", "AB")
+    assert (files_read(found), found.count()) == (1, 1)
+    assert store.table("t").search("id", "unknown").count() == 0
+
+
 def test_a_time_range_reads_only_its_months(spark, store):
     definition = TableDefinition("t", SCHEMA, LAYOUTS["month"])
     partitioning.fill(store, definition, frame(spark, SCHEMA, [*ODD_ROWS, ("undated", None)]))

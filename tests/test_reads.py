@@ -37,8 +37,12 @@ def expected_pages(ordered, default_limit):
 
 
 @pytest.fixture
-def tied_rows(spark):
-    """Entries with many ties, exact copies and missing dates; most are on one profile."""
+def tied_rows(spark, monkeypatch):
+    """Entries with many ties, exact copies and missing dates; most are on one profile.
+
+    Some of their days count as too full for one task.
+    """
+    monkeypatch.setattr(paging, "MAX_WINDOW_ROWS", 20)
     rng = random.Random(1)
     times = [None] * 9 + [dt.datetime(2024, 1, d, hour) for d in range(1, 15) for hour in (0, 9)]
     rows = [
@@ -56,6 +60,16 @@ def test_list_pages_match_a_full_sort(spark, tied_rows, as_if_large, sort_by, de
     assert tuples(pages) == expected_pages(ordered, 100)
 
 
+@pytest.mark.parametrize("descending", [True, False])
+def test_a_shallow_page_reads_only_the_days_it_reaches(spark, data_dir, descending):
+    ledger = spark.read.parquet(f"{data_dir}/bonus_ledger.parquet")
+    calls = frame(spark, "page_offset int, page_limit int", [(40, 25)])
+    page = paging.list_pages(ledger, calls, descending=descending)
+    expected = in_page_order(records(ledger), "date", descending)[40:65]
+    assert records(page.orderBy("position").select(*ledger.columns)) == expected
+    assert "GreaterThanOrEqual(date" in physical_plan(page)
+
+
 def test_profile_pages_match_a_full_sort(spark, tied_rows, as_if_large):
     asked = [(profile, *page) for profile in ("p", "q", "P", None) for page in PAGES + BAD_PAGES]
     calls = frame(spark, "profile_id string, page_offset int, page_limit int", asked)

@@ -119,6 +119,7 @@ def test_compaction_merges_only_crowded_partitions(spark, filled):
     assert (len(before - files(filled)), len(files(filled) - before)) == (2, 1)
     assert tuples(filled.read("numbers")) == rows
     assert maintenance.compact(filled, "numbers") == 0
+    assert maintenance.unused_files(filled.table("numbers")).count() == 2
 
 
 def test_compaction_splits_a_large_partition_and_spares_large_files(spark, store):
