@@ -24,6 +24,7 @@ from synthledger.operators.profile_pool import assign_profiles, preload_pool, wi
 from synthledger.operators.query_suite import DEFAULT_RUNS, run_suite
 from synthledger.operators.reader import LedgerReader
 from synthledger.operators.scenarios import run_scenario
+from synthledger.operators.value_lists import load_lists
 from synthledger.plans import ledgers, presets
 from synthledger.plans.generators import Randomness
 from synthledger.plans.scenarios import Scenario
@@ -31,8 +32,7 @@ from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX, PROF
 from synthledger.session import build_session
 from synthledger.sources.databases import Database
 from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed
-from synthledger.sources.inputs import value_lists
-from synthledger.sources.store import Store
+from synthledger.sources.store import MissingTable, Store
 from synthledger.streaming.drain import DEFAULT_INTERVAL_SECONDS, drain_queue
 from synthledger.streaming.runner import StreamOptions
 from synthledger.streaming.writes import start_enrichment
@@ -46,7 +46,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 def _randomness(spark: SparkSession, args: Namespace, names: set[str] | None = None) -> Randomness:
     names = ledgers.realistic_ledger().list_names() if names is None else names
-    own = args.lists and value_lists(spark.read.parquet(args.lists), names)
+    own = args.lists and load_lists(spark.read.parquet(args.lists), names)
     return Randomness(args.seed, args.as_of, own or presets.STARTER_LISTS)
 
 
@@ -289,4 +289,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("synthledger").setLevel(logging.INFO)
-    run(build_session(args.master), args)
+    try:
+        run(build_session(args.master), args)
+    except (MissingTable, ValueError) as error:
+        raise SystemExit(f"synthledger: {error}") from error

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from synthledger.operators.checks import check_each
 from synthledger.operators.ingest import Check, CheckedWriter, Delivery
+from synthledger.operators.value_lists import load_lists
 from synthledger.plans.generators import Randomness
 from synthledger.plans.presets import STARTER_LISTS
 from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed, batch_size_for
-from synthledger.sources.inputs import read_input, value_lists
+from synthledger.sources.inputs import read_input
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
 
@@ -38,7 +39,7 @@ def read_calls(spark: SparkSession, data_dir: str, operation: str) -> DataFrame:
 
 def with_lists(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Randomness:
     """Randomness that draws from the named lists of the `value_lists` table."""
-    lists = value_lists(read_input(spark, data_dir, "value_lists"), names)
+    lists = load_lists(read_input(spark, data_dir, "value_lists"), names)
     return Randomness(as_of=AS_OF, lists=lists)
 
 

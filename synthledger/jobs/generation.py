@@ -13,7 +13,6 @@ from synthledger import schemas
 from synthledger.jobs.common import MADE_UP, read_ledger, store_copy, with_lists
 from synthledger.operators import ledger_fill, profile_pool
 from synthledger.operators.batched_fill import dual_write, fill_by_position
-from synthledger.operators.bulk_load import LOADED_BATCHES
 from synthledger.operators.frames import labelled
 from synthledger.operators.generation import (
     WriteOptions,
@@ -158,7 +157,7 @@ def scenario_ledger_with_checks(
     entries = store.read(spec.name).select("id", *schemas.BUSINESS_KEY, "amount")
     balances = store.read(schemas.BALANCES.name).selectExpr("id", "amount AS balance_amount")
     sagas = current_status(store.read(schemas.SAGA_LOG.name)).select("saga_id", "status")
-    batches = store.read(LOADED_BATCHES.name).join(sagas, "saga_id")
+    batches = store.read(schemas.LOADED_BATCHES.name).join(sagas, "saga_id")
     return (
         entries.join(store.read(schemas.CLAIMS.name), "id")
         .join(balances, "id")

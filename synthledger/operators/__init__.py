@@ -1 +1,9 @@
-"""Batch operations on DataFrames and stored tables."""
+"""Batch operations on DataFrames and stored tables.
+
+Synthetic data: generation, value_lists, transform, mapping, scenarios, batched_fill, ledger_fill.
+The write path: checks, conflicts, ingest, bulk_load, entries, outbox, messages, profile_pool.
+Watching it: sagas, consistency, latency.
+Reading: analytics, lookups, paging, reader, sampling, query_suite.
+Stored tables: administration, edits, maintenance, partitioning, relayout.
+Skew-safe building blocks for all of these: joins, ranking, frames.
+"""

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synthledger import schemas
 from synthledger.functions.columns import quoted
 from synthledger.functions.text import empty_to_null
 from synthledger.operators.frames import labelled, union_all
@@ -16,6 +17,13 @@ from synthledger.sources.store import Store
 
 CHECK_TABLES = (CLAIMS, BALANCES, OUTBOX)
 STORE_TABLES = (LEDGER, *CHECK_TABLES, SAGA_LOG)
+_WRITE_RECORDS = (
+    schemas.MESSAGES,
+    schemas.REJECTED,
+    schemas.LOADED_BATCHES,
+    schemas.OUTBOX_QUARANTINE,
+    schemas.MESSAGE_QUARANTINE,
+)
 
 
 def set_up(store: Store) -> None:
@@ -24,9 +32,15 @@ def set_up(store: Store) -> None:
 
 
 def clear(store: Store, *, checks: bool = True, ledger: bool = True, drop: bool = False) -> None:
-    """Empty or drop the check tables, the ledger or both. The saga log always stays."""
-    tables = (*(CHECK_TABLES if checks else ()), *((LEDGER,) if ledger else ()))
+    """Empty or drop the check tables, the ledger or both, so that runs can start over.
+
+    The records of past writes and all unread feeds go with the checks. The saga log always stays.
+    """
+    tables = [*CHECK_TABLES, *_WRITE_RECORDS] if checks else []
+    if ledger:
+        tables.append(LEDGER)
     (store.drop if drop else store.truncate)(*(table.name for table in tables))
+    store.start_over(keep_streams=not checks)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,10 +82,12 @@ def run_sql(
     text: str,
     parameters: Mapping[str, Any] | Sequence[Any] = (),
 ) -> DataFrame:
-    """Run Spark SQL over `tables`, offered as temporary views under their names.
+    """Run a Spark SQL query over `tables`, offered as temporary views under their names.
 
-    Values are bound to `:name` or `?` markers and never become part of the text.
+    Values are bound to `:name` or `?` markers and never become part of the text. Anything but a
+    query raises a ParseException, since a statement that writes would bypass the store.
     """
+    spark._jsparkSession.sessionState().sqlParser().parseQuery(text.strip().rstrip(";"))
     for name, rows in tables.items():
         rows.createOrReplaceTempView(quoted(name))
     bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)

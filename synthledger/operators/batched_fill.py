@@ -132,7 +132,7 @@ def fill_by_position(
     `row_number` tell where it came from. Matching against consecutive ordinals is a range filter,
     so no join is needed, and rows are grouped into batches while they are still narrow.
     """
-    optional = (replace(column, nullable=True) for column in wide.select(taken).columns)
+    optional = (replace(wide.column(name), nullable=True) for name in taken)
     store.create(wide.with_columns(*optional).definition.extended(staged_id=TEXT, row_number=LONG))
     maker = RowMaker(wide, randomness, key="staged_id")
     narrow = staged.select(F.col("id").alias("staged_id"), "row_number", *taken)

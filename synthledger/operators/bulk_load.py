@@ -16,17 +16,12 @@ from synthledger.operators.entries import entry_maker, normalised
 from synthledger.operators.ingest import claim_rows, known_claims
 from synthledger.operators.sagas import final_status
 from synthledger.plans.generators import Randomness
-from synthledger.schemas import BALANCES, CLAIMS, LEDGER, LONG, SAGA_LOG, TEXT, WRITE_CLOCKS, record
+from synthledger.schemas import BALANCES, CLAIMS, LEDGER, LOADED_BATCHES, SAGA_LOG, WRITE_CLOCKS
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
 
 log = logging.getLogger(__name__)
 
-LOADED_BATCHES = TableDefinition(
-    "loaded_batches",
-    record(run_id=TEXT, batch_id=LONG, saga_id=TEXT, row_count=LONG, violation=TEXT),
-)
-
 
 def widen_staged(randomness: Randomness) -> Callable[[DataFrame], DataFrame]:
     """Turns staged rows into full entries that keep their ids. A null amount is booked as 0."""

@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column, quoted
 from synthledger.functions.draws import Draws
-from synthledger.plans.generators import ORDINAL, Randomness, Sequence
+from synthledger.operators.joins import spread_join
+from synthledger.plans.generators import (
+    ORDINAL,
+    ListChoice,
+    LongList,
+    RandomInt,
+    Randomness,
+    Sequence,
+)
 from synthledger.plans.specs import ColumnSpec, TableSpec
+from synthledger.schemas import LONG
 from synthledger.session import Stopwatch, cores
 from synthledger.sources.store import Store
 from synthledger.sources.tables import Table
@@ -67,6 +76,12 @@ class RowMaker:
         self._randomness = randomness
         self._draws = Draws(randomness.seed, key) / (scope or spec.name)
         self._built: dict[str, Column] = {}
+        self._long_lists = {
+            item.name: entries
+            for item in spec.columns
+            if isinstance(item.generator, ListChoice)
+            and isinstance(entries := randomness.lists.get(item.generator.list_name), LongList)
+        }
 
     def complete(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The spec's columns and then `keep`. Columns that `rows` has win; the rest are made up."""
@@ -78,24 +93,33 @@ class RowMaker:
         They are shuffled while they are still narrow, and widened only in the writing task.
         """
         layout = self.spec.layout
-        narrow = self._select(rows, dict.fromkeys([*rows.columns, *layout.sources]))
-        return self.complete(layout.arranged(narrow), *keep, *layout.names)
+        early = dict.fromkeys([*rows.columns, *layout.sources, *self._long_lists])
+        return self.complete(layout.arranged(self._select(rows, early)), *keep, *layout.names)
 
     def _select(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        for name in sorted(self._long_lists.keys() - rows.columns):
+            rows = self._with_list_entry(rows, name)
         supplied = set(rows.columns)
         return rows.select(*(quoted(n) if n in supplied else self._made_up(n) for n in names))
 
     def _made_up(self, name: str) -> Column:
         if name not in self._built:
-            (spec,) = self.spec.select([name]).columns
-            self._built[name] = spec.expression(self._draws, self._randomness)
+            self._built[name] = self.spec.column(name).expression(self._draws, self._randomness)
         return self._built[name]
 
+    def _with_list_entry(self, rows: DataFrame, name: str) -> DataFrame:
+        """Fill a column from a long list, by drawing a position and joining on it."""
+        declared, source = self.spec.column(name), self._long_lists[name]
+        position = replace(declared, type=LONG, generator=RandomInt(1, source.size))
+        drawn = rows.withColumn("_position", position.expression(self._draws, self._randomness))
+        entries = source.entries.select("position", F.col("entry").cast(declared.type))
+        joined = spread_join(drawn, entries.toDF("_position", name), ["_position"], "left")
+        return joined.drop("_position")
+
 
 def ordinals(spark: SparkSession, first: int, count: int, width: int = 1) -> DataFrame:
     """`count` consecutive ordinals, in as many tasks as rows of `width` columns call for."""
-    if count < 0:
-        raise ValueError("the row count must not be negative")
+    _require_row_count(count)
     values = count * width
     waves = math.ceil(values / (cores(spark) * MAX_TASK_VALUES))
     tasks = max(1, min(waves * cores(spark), values // MIN_TASK_VALUES))
@@ -136,6 +160,7 @@ def generate_batches(
     The caller may stop between batches. `finish` transforms each batch on its way to the table.
     Neither the batch size nor a stop changes the rows.
     """
+    _require_row_count(row_count)
     randomness.require_lists(spec.list_names())
     table = prepare_table(store, spec, options)
     written = store.progress(options.run_id, 0)
@@ -185,6 +210,11 @@ def drift_from_spec(rows: DataFrame, spec: TableSpec, randomness: Randomness) ->
     return rows.agg(F.array(*map(drift, spec.columns)).alias("columns")).select(F.inline("columns"))
 
 
+def _require_row_count(count: int) -> None:
+    if count < 0:
+        raise ValueError("the row count must not be negative")
+
+
 def _continuation(table: Table, spec: TableSpec) -> tuple[TableSpec, int]:
     """The spec and first ordinal with which new rows follow those that the table holds."""
     if not table.paths:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from synthledger import schemas
 from synthledger.functions.draws import Draws
-from synthledger.functions.times import time_literal, utc_now
+from synthledger.functions.times import time_literal, utc_now, whole_second
 from synthledger.operators import messages, outbox
 from synthledger.operators.checks import ACCEPTED, DUPLICATE, NEGATIVE, check_each
 from synthledger.operators.entries import entry_maker, normalised
@@ -76,12 +76,15 @@ def to_broker() -> Delivery:
 
 
 def claim_rows(rows: DataFrame, claim_id: Column, claimed_at: Column) -> DataFrame:
-    """One claim for each row with a `key_hash` and a `saga_id`."""
+    """One claim for each row with a `key_hash` and a `saga_id`.
+
+    Like the ledger, claims keep whole seconds; otherwise an entry could seem to precede its claim.
+    """
     return rows.select(
         claim_id.alias("id"),
         F.lit(schemas.UNIQUENESS_RULE).alias("name_of_uniqueness"),
         F.col("key_hash").alias("key_fields_hash"),
-        claimed_at.alias("created_at"),
+        whole_second(claimed_at).alias("created_at"),
         "saga_id",
     )
 
@@ -125,7 +128,7 @@ class CheckedWriter:
             changes = self.stage(requests, run_id)
             (delivered,) = (change.added for change in changes if change.table == name)
             self.store.commit(changes, {run_id: delivered})
-        if feed:
+        if feed and not feed.has(run_id):
             own = self.store.table(name).at(self.store.progress(run_id))
             feed.publish(own.read(), run_id, order_by=self.delivery.request_column)
 

@@ -28,7 +28,7 @@ def mass_fill(
     """Add unchecked entries to the store's ledger, batch by batch; by default sparse ones."""
     store.create(schemas.LEDGER)
     sparse = sparse_ledger()
-    spec = (spec or sparse).with_columns(*sparse.select(["ingested_at"]).columns)
+    spec = (spec or sparse).with_columns(sparse.column("ingested_at"))
     options = WriteOptions(truncate_first=truncate, batch_size=batch_size, run_id=run_id)
     return generate(store, spec, row_count, randomness, options)
 

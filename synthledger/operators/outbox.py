@@ -121,8 +121,12 @@ def merge(store: Store, items: DataFrame) -> DataFrame:
 
 def acknowledge(store: Store) -> int:
     """Take items off the stored queue once they are delivered or quarantined; return how many."""
+    oldest = store.read(OUTBOX.name).agg(F.min("id")).first()[0]
+    if oldest is None:
+        return 0
     handled = union_all(store.read(table.name).select(SOURCE_ID) for table in _DESTINATIONS)
-    return delete_matching(store, OUTBOX.name, handled.dropna().toDF("id"))
+    # The bound lets the scan skip the ledger's older files.
+    return delete_matching(store, OUTBOX.name, handled.toDF("id").where(F.col("id") >= oldest))
 
 
 def delivery_report(store: Store, items: DataFrame) -> DataFrame:

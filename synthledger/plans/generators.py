@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.draws import DEFAULT_SEED, Draws, literal_array
@@ -32,6 +32,17 @@ ALPHANUMERIC = string.ascii_letters + string.digits
 _UUID_V4 = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
 
+@dataclass(frozen=True)
+class LongList:
+    """A value list that stays a table: `size` rows of `position`, from 1, and `entry`."""
+
+    entries: DataFrame
+    size: int
+
+
+ValueList = tuple[str, ...] | LongList
+
+
 @dataclass(frozen=True)
 class Randomness:
     """Everything besides the row's key that generated values depend on.
@@ -42,7 +53,7 @@ class Randomness:
 
     seed: int = DEFAULT_SEED
     as_of: Moment = field(default_factory=lambda: utc_now().date())
-    lists: Mapping[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
+    lists: Mapping[str, ValueList] = field(default_factory=dict, repr=False)
 
     def require_lists(self, names: Iterable[str]) -> None:
         """Raise a ValueError if one of the named lists is missing or empty."""
@@ -187,7 +198,10 @@ class ListChoice(Generator):
 
     def _choice(self, randomness: Randomness) -> Choice:
         randomness.require_lists(self.list_names())
-        return Choice(randomness.lists[self.list_name])
+        entries = randomness.lists[self.list_name]
+        if isinstance(entries, LongList):
+            raise ValueError(f"the long list {self.list_name} can only fill a column of its own")
+        return Choice(entries)
 
 
 @dataclass(frozen=True)

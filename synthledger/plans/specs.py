@@ -106,10 +106,12 @@ class TableSpec:
         """The value lists that the columns draw from."""
         return {name for column in self.columns for name in column.generator.list_names()}
 
+    def column(self, name: str) -> ColumnSpec:
+        return self.columns[self.column_names.index(name)]
+
     def select(self, names: Iterable[str]) -> TableSpec:
         """The spec with the named columns only, in that order."""
-        by_name = dict(zip(self.column_names, self.columns))
-        return replace(self, columns=tuple(by_name[name] for name in names))
+        return replace(self, columns=tuple(map(self.column, names)))
 
     def with_columns(self, *columns: ColumnSpec) -> TableSpec:
         """The spec with like-named columns replaced and new ones added at the end."""

@@ -215,6 +215,10 @@ MESSAGES = TableDefinition(
 REJECTED = TableDefinition("rejected_requests", WRITE_REQUEST).extended(
     key_hash=TEXT, outcome=TEXT, saga_id=TEXT
 )
+LOADED_BATCHES = TableDefinition(
+    "loaded_batches",
+    record(run_id=TEXT, batch_id=LONG, saga_id=TEXT, row_count=LONG, violation=TEXT),
+)
 
 _QUARANTINED = record(SOURCE_ID, "reason", source_id=LONG, reason=TEXT, payload=TEXT)
 OUTBOX_QUARANTINE = TableDefinition("outbox_quarantine", _QUARANTINED).extended(operation_type=TEXT)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import time
 import uuid
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,10 +57,13 @@ class Feed:
         """The store's feed of rows of this table."""
         return cls(store.spark, feed_path(store, table.name), table.schema, batch_size)
 
+    def has(self, name: str) -> bool:
+        """Whether rows have been published under this name."""
+        return self._folder.contains(_published(name))
+
     def publish(self, rows: DataFrame, name: str, order_by: str | None = None) -> None:
         """Add rows behind those already there, all at once. A name is published only once."""
-        target = f"ready/load-{quote(name, safe='')}"
-        if self._folder.contains(target):
+        if self.has(name):
             return
         rows = rows.select(*map(quoted, self.schema.names))
         if order_by:
@@ -70,7 +73,7 @@ class Feed:
         writer.parquet(f"{self._folder.path}/{draft}")
         if order_by:
             self._stamp_in_order(draft)
-        self._folder.publish(draft, target)
+        self._folder.publish(draft, _published(name))
 
     def stream(self) -> DataFrame:
         return _file_stream(
@@ -91,7 +94,7 @@ class Feed:
 
 def feed_path(store: Store, name: str) -> str:
     """Where a store keeps its feed of this name."""
-    return f"{store.root}/_feeds/{name}"
+    return f"{store.stream_dir()}/feeds/{name}"
 
 
 def replay(
@@ -124,6 +127,10 @@ def batch_size_for(rows: DataFrame, micro_batches: int) -> int:
     return math.ceil(share / files) * files
 
 
+def _published(name: str) -> str:
+    return f"ready/{hashlib.sha256(name.encode()).hexdigest()[:32]}"
+
+
 def _files_per_batch(spark: SparkSession, batch_size: int) -> int:
     one_per_core = min(cores(spark), batch_size // MIN_FILE_ROWS)
     return max(one_per_core, math.ceil(batch_size / MAX_FILE_ROWS))

@@ -27,10 +27,6 @@ INPUT_SCHEMAS = {
     "value_lists": record(list_name=TEXT, entry_no=LONG, entry=TEXT),
 }
 
-# Value lists become constants of the generating plan and reach every task, so their size is
-# checked. For a larger dictionary, draw a number and fill the column with a lookup.
-MAX_LIST_ENTRIES = 1_000_000
-
 
 def input_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -46,18 +42,6 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(F.col(FILE_PATH).alias("file"), F.col("length").alias("bytes"))
 
 
-def value_lists(entries: DataFrame, names: Iterable[str]) -> dict[str, tuple[str, ...]]:
-    """The named lists of a (`list_name`, `entry_no`, `entry`) table, each in entry order."""
-    lists: dict[str, list[str]] = {name: [] for name in names}
-    wanted = entries.where(F.col("list_name").isin(list(lists)))
-    rows = wanted.select("list_name", "entry_no", "entry").take(MAX_LIST_ENTRIES + 1)
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"value lists hold over {MAX_LIST_ENTRIES} entries; use a lookup table")
-    for name, _, entry in sorted(rows):
-        lists[name].append(entry)
-    return {name: tuple(values) for name, values in lists.items()}
-
-
 def small_table(
     spark: SparkSession, rows: Iterable[Mapping[str, object]], columns: str
 ) -> DataFrame:

@@ -240,7 +240,7 @@ class Table:
 
     def _write(self, rows: DataFrame, path: str, outer: list[str], arranged: bool) -> None:
         folders = [*outer, *self.layout.names]
-        if self.layout.fields and set(folders) <= set(rows.columns):
+        if self._is_located(rows):
             rows = self.definition.conform(rows, *folders)
         elif arranged:
             rows = self.layout.located(self.definition.conform(rows, *outer))
@@ -249,6 +249,15 @@ class Table:
         with default_settings(rows.sparkSession, _WIDE_ROWS | (_MANY_FILES if folders else {})):
             rows.write.partitionBy(*folders).parquet(f"{self.folder}/{path}")
 
+    def _is_located(self, rows: DataFrame) -> bool:
+        """Whether rows have this table's partition columns, made from values that need no cast."""
+        declared = self.definition.schema
+        return bool(self.layout.fields) and all(
+            field.name in rows.columns
+            and rows.schema[field.source].dataType == declared[field.source].dataType
+            for field in self.layout.fields
+        )
+
     def _relative(self, uri: str) -> str:
         depth = len(self.layout.fields) + 3
         return "/".join(unquote(uri).split("/")[-depth:])

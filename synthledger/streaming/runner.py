@@ -46,7 +46,7 @@ def start_stream(
             options.after_commit(batch_id)
 
     writer = stream.writeStream.foreachBatch(process)
-    writer = writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
+    writer = writer.option("checkpointLocation", f"{store.stream_dir()}/checkpoints/{name}")
     if options.interval_seconds is None:
         return writer.trigger(availableNow=True).start()
     interval = f"{round(options.interval_seconds * 1000)} milliseconds"

@@ -8,6 +8,8 @@ from synthledger.sources.store import Store
 from tests.rough_tables import write_rough_copy
 from tests.support import settings
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +18,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Short test queries finish before the JVM's optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any arithmetic that depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",

@@ -14,13 +14,14 @@ from synthledger.operators.generation import (
     generate_rows,
 )
 from synthledger.operators.scenarios import run_scenario
+from synthledger.operators.value_lists import load_lists
 from synthledger.plans import generators as g
 from synthledger.plans import ledgers, presets
 from synthledger.plans.scenarios import GenerateStep, Scenario, TransformStep
 from synthledger.plans.specs import ColumnSpec, TableSpec
 from synthledger.plans.transformations import Batch, Mutate
 from synthledger.schemas import INT, LONG, TEXT
-from synthledger.sources.store import Store
+from synthledger.sources.store import MissingTable, Store
 from tests.support import assert_drawn_from, assert_near, frame, records, tuples
 
 RANDOMNESS = g.Randomness(as_of="2024-07-01", lists=presets.STARTER_LISTS)
@@ -58,7 +59,7 @@ def test_write_modes(store, options, expected):
 
 
 def test_a_missing_table_is_an_error_if_it_may_not_be_created(store):
-    with pytest.raises(KeyError):
+    with pytest.raises(MissingTable):
         generate(store, ITEMS, 1, RANDOMNESS, WriteOptions(create_table=False))
 
 
@@ -135,6 +136,23 @@ def test_an_empty_name_list_is_refused_before_any_table_is_written(store):
     assert store.table_names() == []
 
 
+def test_a_list_too_long_for_a_constant_gives_the_same_rows_by_a_join(spark, as_if_large):
+    entries = spark.range(503).selectExpr(
+        "if(id < 3, 'short', 'long') AS list_name", "-7 * id AS entry_no", "string(id) AS entry"
+    )
+    spec = ITEMS.with_columns(
+        ColumnSpec("a", TEXT, g.ListChoice("short")),
+        ColumnSpec("b", INT, g.ListChoice("long"), nullable=True, null_probability=0.5),
+    )
+
+    def rows(max_constant):
+        lists = load_lists(entries, spec.list_names(), max_constant)
+        assert isinstance(lists["long"], g.LongList) == (max_constant < 500)
+        return tuples(generate_rows(spark, spec, 5000, replace(RANDOMNESS, lists=lists)))
+
+    assert rows(max_constant=10) == rows(max_constant=1000)
+
+
 def test_mass_fill_appends_new_entries_or_starts_over(store):
     batches = ledger_fill.mass_fill(store, 6, RANDOMNESS, batch_size=4)
     ledger_fill.mass_fill(store, 3, RANDOMNESS)

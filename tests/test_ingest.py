@@ -47,6 +47,7 @@ def test_a_write_reaches_all_tables_once_whatever_stops_it(spark, store):
     }
     (delivered,) = records(store.read("bonus_ledger"))
     assert (delivered["source_id"], delivered["registrar_id"], delivered["amount"]) == (1, None, 0)
+    assert records(store.read("key_claims"))[0]["created_at"] <= delivered["ingested_at"]
     assert findings(store) == []
 
 

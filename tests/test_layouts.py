@@ -76,6 +76,13 @@ def test_a_time_range_reads_only_its_months(spark, store):
     }
 
 
+def test_rows_arranged_under_another_type_are_placed_anew(spark, store):
+    layout, rows = Layout.of(Bucket("id", 16)), spark.range(50)
+    store.create(TableDefinition("t", rows.schema, layout))
+    store.append({"t": layout.arranged(rows.selectExpr("int(id) AS id"))})
+    assert [store.table("t").where_equal("id", key).count() for key in (3, 4, 5)] == [1, 1, 1]
+
+
 def test_a_lookup_hashes_its_value_as_the_column_type(spark, store):
     rows = spark.range(50)
     store.create(TableDefinition("t", rows.schema, Layout.of(Bucket("id", 16))))

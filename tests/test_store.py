@@ -2,6 +2,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from synthledger import schemas
@@ -185,6 +186,14 @@ def test_sql_parameters_are_values_not_text(spark):
     assert (named.count(), positional.count()) == (1, 2)
 
 
+@pytest.mark.parametrize(
+    "text", ["DROP VIEW t", "INSERT INTO t SELECT 1", "FROM t INSERT OVERWRITE t SELECT *"]
+)
+def test_sql_that_writes_is_refused(filled, text):
+    with pytest.raises(ParseException):
+        administration.run_sql(filled.spark, {"t": filled.read("numbers")}, text)
+
+
 def test_a_database_returns_odd_values_unchanged(spark):
     texts = [None, "", "pad  ", "it's \\ \"q\"", "ё𠮟" * 20_000]
     in_the_gap = dt.datetime(2024, 3, 10, 2, 30, 0, 123_456)

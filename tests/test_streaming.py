@@ -94,6 +94,13 @@ def test_a_replayed_message_gets_the_same_values_and_no_second_row(spark, store,
     assert list(tuples(store.read("message_quarantine"))) == [(3, "not_an_object", "junk")]
 
 
+def test_a_micro_batch_adds_one_file_per_bucket(store):
+    feed = Feed.of(store, MESSAGES)
+    arrive(feed, "messages", [(number, '{"amount": 1}') for number in range(2000)])
+    writes.start_enrichment(store, feed.stream(), MADE_UP).awaitTermination()
+    assert store.table(LEDGER.name).files().count() == schemas.LEDGER_BUCKETS
+
+
 def test_late_status_changes_never_reopen_a_saga(store):
     feed = Feed.of(store, SAGA_LOG)
     arrivals = [
