@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column, quoted, require_columns
-from synthledger.operators.joins import fits_broadcast, spread_join
-from synthledger.session import materialize
+from synthledger.operators.joins import spread_join
+from synthledger.session import fits_broadcast, materialize
 from synthledger.sources.store import Store
 from synthledger.sources.tables import FILE_PATH, Change, Table
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from synthledger import schemas
 from synthledger.functions.text import empty_to_null
-from synthledger.functions.times import whole_second
+from synthledger.functions.times import time_literal, utc_now, whole_second
 from synthledger.operators.generation import RowMaker
 from synthledger.plans.generators import Randomness
 from synthledger.plans.ledgers import realistic_ledger
@@ -30,6 +30,11 @@ def normalised(entries: DataFrame) -> DataFrame:
     return entries.withColumns(text | times)
 
 
+def delivered_now(entries: DataFrame) -> DataFrame:
+    """The entries with the current second as `ingested_at`."""
+    return entries.withColumn("ingested_at", time_literal(utc_now().replace(microsecond=0)))
+
+
 def append_entries(store: Store, entries: DataFrame, name: str = schemas.LEDGER.name) -> None:
     """Append normalised entries under the ledger's declared types, creating it if missing.
 

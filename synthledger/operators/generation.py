@@ -164,7 +164,9 @@ def generate_batches(
     randomness.require_lists(spec.list_names())
     table = prepare_table(store, spec, options)
     written = store.progress(options.run_id, 0)
-    spec, ordinal = _continuation(table, spec) if options.resume_sequences else (spec, written + 1)
+    ordinal, ordinal_mark = written + 1, f"next ordinal of {spec.name}"
+    if options.resume_sequences:
+        spec, ordinal = _continuation(table, spec, store.progress(ordinal_mark, 1))
     maker = RowMaker(spec, randomness)
     batch_size = max(0, options.batch_size or 0) or row_count
 
@@ -174,7 +176,8 @@ def generate_batches(
         numbers = ordinals(store.spark, ordinal, size, len(spec.columns))
         rows = finish(maker.complete(numbers)) if finish else maker.complete_for_writing(numbers)
         written, ordinal = written + size, ordinal + size
-        store.append({spec.name: rows}, {options.run_id: written} if options.run_id else None)
+        progress = {ordinal_mark: ordinal} | ({options.run_id: written} if options.run_id else {})
+        store.append({spec.name: rows}, progress)
         log.info("%s: %d rows in %.0f ms, %d to go", spec.name, size, clock.ms, row_count - written)
         yield BatchReport(spec.name, size, clock.ms)
 
@@ -215,13 +218,16 @@ def _require_row_count(count: int) -> None:
         raise ValueError("the row count must not be negative")
 
 
-def _continuation(table: Table, spec: TableSpec) -> tuple[TableSpec, int]:
-    """The spec and first ordinal with which new rows follow those that the table holds."""
+def _continuation(table: Table, spec: TableSpec, unused_ordinal: int) -> tuple[TableSpec, int]:
+    """The spec and first ordinal with which new rows follow those that the table holds.
+
+    Without a sequence to go by, ordinals only have to be new, even after rows were deleted.
+    """
     if not table.paths:
         return spec, 1
     counter = next((item for item in spec.columns if isinstance(item.generator, Sequence)), None)
     if counter is None:
-        return spec, table.read().count() + 1
+        return spec, max(unused_ordinal, table.read().count() + 1)
 
     start, step = counter.generator.start, counter.generator.step
     farthest = F.max if step > 0 else F.min

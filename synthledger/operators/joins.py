@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import quoted
-from synthledger.session import estimated_bytes, shuffle_partitions
+from synthledger.session import estimated_bytes, fits_broadcast, shuffle_partitions
 
 PROBE_SHARE = 0.01
 MIN_PROBE_HITS = 10
@@ -58,12 +58,6 @@ def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return matching(rows, keys) if worth_it else rows
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast `rows` by itself, going by their estimated size."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:
     probe = rows.sample(PROBE_SHARE, seed=0).select(F.xxhash64(*map(quoted, on)).alias("key"))
     frequent = probe.groupBy("key").count().where(F.col("count") >= MIN_PROBE_HITS)

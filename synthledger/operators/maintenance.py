@@ -41,9 +41,9 @@ def preview(rows: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
 
 def size_report(rows: DataFrame, files: DataFrame) -> DataFrame:
     """One row with `row_count`, `data_files` and `total_bytes` of a table and its file listing."""
-    return files.agg(
-        F.count("*").alias("data_files"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes")
-    ).select(rows.agg(F.count("*")).scalar().alias("row_count"), "data_files", "total_bytes")
+    total_bytes = F.zeroifnull(F.sum("bytes")).alias("total_bytes")
+    on_disk = files.agg(F.count("*").alias("data_files"), total_bytes)
+    return on_disk.select(rows.agg(F.count("*")).scalar().alias("row_count"), "*")
 
 
 def summarize(table: Table) -> TableSummary:
@@ -79,7 +79,7 @@ def compact(
     table = store.table(name)
     while groups := _merge_groups(table, small_bytes, target_bytes):
         files = [file for group in groups for file in group]
-        rows = _one_task_per_group(table.only(files), groups)
+        rows = table.layout.in_file_order(_one_task_per_group(table.only(files), groups))
         store.commit([table.rewrite(files, rows, arranged=True)])
         merged += len(files)
         table = store.table(name)
@@ -117,6 +117,8 @@ def _merge_groups(table: Table, small_bytes: int, target_bytes: int) -> list[lis
 
 
 def _one_task_per_group(table: Table, groups: list[list[str]]) -> DataFrame:
+    if len(groups) == 1:
+        return table.scan.coalesce(1)  # Of the target size at most.
     tasks = small_table(
         table.spark,
         ({"_file": file, "_task": task} for task, group in enumerate(groups) for file in group),

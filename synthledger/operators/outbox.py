@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from synthledger import schemas
 from synthledger.functions import json_text
 from synthledger.functions.text import empty_to_null
-from synthledger.functions.times import time_literal, utc_now
 from synthledger.operators.edits import delete_matching
+from synthledger.operators.entries import delivered_now
 from synthledger.operators.frames import union_all
 from synthledger.operators.joins import thinned_to
 from synthledger.schemas import LEDGER, OUTBOX, OUTBOX_QUARANTINE, SOURCE_ID
@@ -41,7 +41,7 @@ def encode(entries: DataFrame, item_id: Column, queued_at: Column) -> DataFrame:
 
 
 def decode(items: DataFrame, *, require_id: bool = False) -> DataFrame:
-    """One row per item: its id as `source_id`, and the typed entry, stamped as delivered now.
+    """One row per item: its id as `source_id`, and the typed columns of its entry.
 
     For an item that cannot be delivered, `reason` says why and `payload` keeps its text.
     """
@@ -54,7 +54,6 @@ def decode(items: DataFrame, *, require_id: bool = False) -> DataFrame:
         .withColumns(verdict)
         .withColumn("reason", F.coalesce("reason", unnamed))
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        .withColumn("ingested_at", time_literal(utc_now().replace(microsecond=0)))
         .drop("document", "fields")
     )
 
@@ -78,9 +77,8 @@ def _decoding() -> tuple[Column, Column, dict[str, Column], dict[str, Column]]:
         if kind != schemas.TEXT:
             unreadable.append(text.isNotNull() & F.isnull(name))
 
-    reason = F.when(~F.col("operation_type").eqNullSafe(INSERT), UNSUPPORTED_OPERATION).when(
-        F.greatest(*unreadable), BAD_PAYLOAD
-    )
+    is_insert, any_unreadable = F.col("operation_type").eqNullSafe(INSERT), F.greatest(*unreadable)
+    reason = F.when(~is_insert, UNSUPPORTED_OPERATION).when(any_unreadable, BAD_PAYLOAD)
     verdict = {"reason": reason, "amount": F.zeroifnull("amount")}
     return document, json_text.only_object(F.col("document"))["values"], typed, verdict
 
@@ -106,7 +104,7 @@ def merge(store: Store, items: DataFrame) -> DataFrame:
     )
     store.append(
         {
-            LEDGER.name: good.join(newcomers, SOURCE_ID, "semi"),
+            LEDGER.name: delivered_now(good.join(newcomers, SOURCE_ID, "semi")),
             OUTBOX_QUARANTINE.name: bad.join(store.read(OUTBOX_QUARANTINE.name), SOURCE_ID, "anti"),
         }
     )

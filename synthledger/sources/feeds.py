@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 import re
 import time
@@ -17,6 +18,8 @@ from synthledger.sources.folders import Folder
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BATCH_SIZE = 5000
 MIN_FILE_ROWS = 500
 MAX_FILE_ROWS = 500_000
@@ -47,10 +50,10 @@ class Feed:
         self.batch_size = batch_size
         self._folder = Folder(spark, path)
         self._folder.make("ready")
+        self.ready_path = f"{self._folder.path}/ready"
         if not self._folder.contains("file_rows"):
             self._folder.publish_text("file_rows", str(_file_rows(spark, batch_size)))
         self._file_rows = int(self._folder.read_text("file_rows"))
-        self._files_per_batch = max(1, batch_size // self._file_rows)
 
     @classmethod
     def of(cls, store: Store, table: TableDefinition, batch_size: int = DEFAULT_BATCH_SIZE) -> Feed:
@@ -76,9 +79,11 @@ class Feed:
         self._folder.publish(draft, _published(name))
 
     def stream(self) -> DataFrame:
-        return _file_stream(
-            self.spark, f"{self._folder.path}/ready", self.schema, self._files_per_batch
-        )
+        """The published rows, and those published later, as a streaming DataFrame."""
+        if self.batch_size < self._file_rows:
+            log.warning("micro-batches take whole files of up to %d rows", self._file_rows)
+        files = max(1, self.batch_size // self._file_rows)
+        return _file_stream(self.spark, self.ready_path, self.schema, files)
 
     def _stamp_in_order(self, draft: str) -> None:
         """Give sorted files rising modification times, the order that the source reads in."""
@@ -113,11 +118,12 @@ def replay(
     rows = spark.read.schema(schema).parquet(table_path)
     files = rows.inputFiles()
     flat = len({file.rpartition("/")[0] for file in files}) == 1
-    if order_by is None and flat and len(files) >= max(2, micro_batches):
-        return _file_stream(spark, table_path, schema, math.ceil(len(files) / micro_batches))
-    feed = Feed(spark, staging_path, schema, batch_size_for(rows, micro_batches))
-    feed.publish(rows, "replay", order_by)
-    return feed.stream()
+    if order_by or not flat or len(files) < max(2, micro_batches):
+        feed = Feed(spark, staging_path, schema, batch_size_for(rows, micro_batches))
+        feed.publish(rows, table_path, order_by)
+        table_path = feed.ready_path
+        files = spark.read.schema(schema).parquet(table_path, recursiveFileLookup=True).inputFiles()
+    return _file_stream(spark, table_path, schema, max(1, math.ceil(len(files) / micro_batches)))
 
 
 def batch_size_for(rows: DataFrame, micro_batches: int) -> int:

@@ -120,14 +120,17 @@ class Layout:
     def arranged(self, rows: DataFrame, *outer: str) -> DataFrame:
         """`rows` with their partition columns, grouped by `outer` columns and partition.
 
-        Rebalancing gives each partition few files, and splits a hot one over many tasks. Within a
-        file rows follow the source columns, so that a lookup also skips most of its pages.
+        Rebalancing gives each partition few files, and splits a hot one over many tasks.
         """
         folders = [column(name) for name in (*outer, *self.names)]
         if not folders:
             return rows
-        grouped = self.located(rows).hint("rebalance", *folders)
-        return grouped.sortWithinPartitions(*folders, *map(column, self.sources))
+        return self.in_file_order(self.located(rows).hint("rebalance", *folders), *outer)
+
+    def in_file_order(self, located: DataFrame, *outer: str) -> DataFrame:
+        """Each task's rows by partition and source columns, so that lookups can skip pages."""
+        order = [column(name) for name in (*outer, *self.names, *self.sources)]
+        return located.sortWithinPartitions(*order) if order else located
 
     def derived_from(self, source: str) -> list[PartitionField]:
         """The levels that a filter on the `source` column can prune."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from synthledger.operators import outbox
+from synthledger.operators.entries import delivered_now
 from synthledger.schemas import DOUBLE, FLAG, LEDGER, LONG, OUTBOX, OUTBOX_QUARANTINE, record
 from synthledger.session import Stopwatch, cached
 from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed
@@ -69,7 +70,7 @@ def start_drain(
 def _stage_delivery(store: Store, batch: DataFrame) -> tuple[list[Change], int, int]:
     with cached(outbox.decode(batch)) as decoded:
         items, rejected = decoded.agg(F.count("*"), F.count("reason")).first()
-        rows = {LEDGER.name: decoded.where(F.col("reason").isNull())}
+        rows = {LEDGER.name: delivered_now(decoded.where(F.col("reason").isNull()))}
         if rejected:
             rows[OUTBOX_QUARANTINE.name] = decoded.where(F.col("reason").isNotNull())
         return store.stage(rows), items, rejected

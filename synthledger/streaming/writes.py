@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from synthledger.functions.times import time_literal, utc_now
 from synthledger.operators import messages
-from synthledger.operators.entries import entry_maker, normalised
+from synthledger.operators.entries import delivered_now, entry_maker, normalised
 from synthledger.operators.ingest import CheckedWriter
 from synthledger.plans.generators import Randomness
 from synthledger.schemas import LEDGER, MESSAGE_QUARANTINE, SOURCE_ID, WRITE_CLOCKS
@@ -44,10 +43,10 @@ def start_enrichment(
     maker = entry_maker(randomness, "message")
 
     def stage(batch: DataFrame, _batch_id: int) -> list[Change]:
-        arrived = messages.decode(batch).withColumn("ingested_at", time_literal(utc_now()))
         good = F.col("reason").isNull()
-        with cached(normalised(arrived)) as decoded:
-            entries = maker.complete_for_writing(decoded.where(good), *WRITE_CLOCKS, SOURCE_ID)
+        with cached(normalised(messages.decode(batch))) as decoded:
+            narrow = delivered_now(decoded.where(good))
+            entries = maker.complete_for_writing(narrow, *WRITE_CLOCKS, SOURCE_ID)
             return store.stage(
                 {LEDGER.name: entries, MESSAGE_QUARANTINE.name: decoded.where(~good)}
             )

@@ -6,7 +6,7 @@ import pytest
 from synthledger.session import build_session
 from synthledger.sources.store import Store
 from tests.rough_tables import write_rough_copy
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -46,14 +46,7 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for large tables: nothing is broadcast, and shuffles keep all their partitions."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

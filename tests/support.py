@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType
 
 from synthledger import schemas
 
+# Plan as for large tables: nothing is broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark, values):

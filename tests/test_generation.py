@@ -2,10 +2,12 @@ from dataclasses import replace
 from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from synthledger import schemas
 from synthledger.operators import ledger_fill, profile_pool
 from synthledger.operators.batched_fill import BatchFailed, dual_write, fill_by_position
+from synthledger.operators.edits import delete_where
 from synthledger.operators.generation import (
     WriteOptions,
     drift_from_spec,
@@ -76,6 +78,9 @@ def test_appended_rows_are_new_even_without_a_sequence(store):
     for _ in range(2):
         generate(store, ITEMS.select(["name"]), 5, RANDOMNESS)
     assert len(tuples(store.read("items"))) == 10
+    deleted = delete_where(store, "items", F.col("name") < "8")
+    generate(store, ITEMS.select(["name"]), 5, RANDOMNESS)
+    assert deleted and len(tuples(store.read("items"))) == 15 - deleted
 
 
 def test_a_stopped_run_finishes_without_truncating_again(spark, store):
