@@ -79,8 +79,9 @@ def check_grouped(requests: DataFrame, claims: DataFrame) -> DataFrame:
     nothing, which can let a later one pass.
     """
     keyed = requests.withColumn("key_hash", write_hash())
+    batch_id = F.coalesce("batch_id", F.raise_error("a grouped request needs a batch_id"))
     uses = materialize(
-        keyed.groupBy("batch_id", "key_hash").agg(
+        keyed.groupBy(batch_id.alias("batch_id"), "key_hash").agg(
             F.count("*").alias("copies"), F.bool_or(~is_negative()).alias("claims")
         )
     )

@@ -55,3 +55,9 @@ def rough_dir(data_root, tmp_path_factory) -> str:
     target = tmp_path_factory.mktemp("rough")
     write_rough_copy(data_root / "sf0.001", target)
     return str(target)
+
+
+@pytest.fixture(params=["data_dir", "rough_dir"])
+def any_dir(request) -> str:
+    """The given tables, and then rough ones."""
+    return request.getfixturevalue(request.param)

@@ -25,7 +25,8 @@ def write_rough_copy(source: Path, target: Path, seed: int = 0) -> None:
         rows = table.to_pylist()
         if name not in CLEAN_TABLES:
             copied = schema.names if name in TABLES_WITHOUT_UNIQUE_ID else schema.names[1:]
-            _damage(rows, [field.name for field in schema if field.nullable], copied, rng)
+            optional = [f.name for f in schema if f.nullable and f.name != "batch_id"]
+            _damage(rows, optional, copied, rng)
         damaged = pa.Table.from_pylist(rows, table.schema)
         pq.write_table(damaged, target / f"{name}.parquet")
 

@@ -66,6 +66,11 @@ def test_checks_match_a_sequential_run(spark, as_if_large, seed):
     )
 
 
+def test_a_grouped_request_without_a_batch_is_refused(spark):
+    with pytest.raises(Exception, match="needs a batch_id"):
+        outcomes(spark, check_grouped, [request(1, "a", batch_id=None)], [])
+
+
 def failed_batches(spark, uses, block_uses):
     rows = frame(spark, "batch_id bigint, key_hash string, claims boolean", uses)
     return sorted(row["batch_id"] for row in records(outrun_batches(rows, block_uses)))

@@ -129,12 +129,12 @@ def test_only_committed_writes_that_will_never_arrive_are_lost(spark):
     assert found == [("broken", True), ("gone", False)]
 
 
-@pytest.fixture(scope="module")
-def inputs(data_dir):
-    return input_records(data_dir, "write_requests"), input_records(data_dir, "key_claims")
+@pytest.fixture
+def inputs(any_dir):
+    return input_records(any_dir, "write_requests"), input_records(any_dir, "key_claims")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def accepted(inputs):
     outcomes = models.outcomes_one_by_one(*inputs)
     fields = (*schemas.BUSINESS_KEY, "amount")
@@ -145,23 +145,23 @@ def accepted(inputs):
     }
 
 
-def test_grouped_job(spark, data_dir, inputs):
+def test_grouped_job(spark, any_dir, inputs):
     expected = models.outcomes_by_batch(*inputs)
-    assert tuples(jobs.checked_ingest_grouped(spark, data_dir)) == Counter(
+    assert tuples(jobs.checked_ingest_grouped(spark, any_dir)) == Counter(
         (row["request_id"], row["batch_id"], expected[row["request_id"]]) for row in inputs[0]
     )
 
 
-def test_publish_job(spark, data_dir, accepted):
-    rows = records(jobs.checked_publish(spark, data_dir))
+def test_publish_job(spark, any_dir, accepted):
+    rows = records(jobs.checked_publish(spark, any_dir))
     assert len(rows) == len(accepted)
     for row in rows:
         assert json.loads(row.pop("body")) == accepted[row.pop("request_id")] == row
 
 
-def test_enqueue_job(spark, data_dir, inputs, accepted):
+def test_enqueue_job(spark, any_dir, inputs, accepted):
     requested_at = {row["request_id"]: row["requested_at"] for row in inputs[0]}
-    rows = records(jobs.checked_enqueue(spark, data_dir).orderBy("queue_id"))
+    rows = records(jobs.checked_enqueue(spark, any_dir).orderBy("queue_id"))
     assert [row["request_id"] for row in rows] == sorted(accepted)
     for row in rows:
         payload, time = json.loads(row["payload"]), requested_at[row["request_id"]]
@@ -171,15 +171,15 @@ def test_enqueue_job(spark, data_dir, inputs, accepted):
         assert models.decode_item(row)["created_at"] == (time and time.replace(microsecond=0))
 
 
-def test_merge_job(spark, data_dir, store):
-    ledger = input_records(data_dir, "bonus_ledger")
+def test_merge_job(spark, any_dir, store):
+    ledger = input_records(any_dir, "bonus_ledger")
     known, expected = {row["id"] for row in ledger}, Counter()
-    for item in sorted(input_records(data_dir, "outbox_queue"), key=lambda item: item["id"]):
+    for item in sorted(input_records(any_dir, "outbox_queue"), key=lambda item: item["id"]):
         entry_id = (models.decode_item(item) or {}).get("id") or None
         action = "rejected" if not entry_id else "skipped" if entry_id in known else "inserted"
         expected[item["id"], entry_id, action] += 1
         known.add(entry_id)
-    assert tuples(jobs.outbox_merge(spark, data_dir, store.root)) == expected
+    assert tuples(jobs.outbox_merge(spark, any_dir, store.root)) == expected
     actions = Counter(action for *_, action in expected)
     assert sizes(store) == {
         "bonus_ledger": len(ledger) + actions["inserted"],

@@ -133,19 +133,19 @@ def test_hot_values_are_found_among_many_rare_ones(spark):
     assert found["warm"]["estimated_rows"] == pytest.approx(800, abs=360)
 
 
-def test_hot_profiles_job(spark, data_dir):
-    counts = Counter(row[PROFILE] for row in input_records(data_dir, "bonus_ledger"))
+def test_hot_profiles_job(spark, any_dir):
+    counts = Counter(row[PROFILE] for row in input_records(any_dir, "bonus_ledger"))
     total = counts.total()
-    found = {profile: rows for profile, rows, _ in tuples(jobs.hot_profiles(spark, data_dir))}
+    found = {profile: rows for profile, rows, _ in tuples(jobs.hot_profiles(spark, any_dir))}
     assert {profile for profile, rows in counts.items() if rows >= 0.002 * total} <= set(found)
     for profile, rows in found.items():
         assert counts[profile] >= 0.001 * total >= abs(rows - counts[profile])
 
 
-def test_sorted_job(spark, data_dir):
-    rows = records(jobs.layout_sorted(spark, data_dir))
+def test_sorted_job(spark, any_dir):
+    rows = records(jobs.layout_sorted(spark, any_dir))
     assert Counter((row["id"], row["amount"]) for row in rows) == Counter(
-        (row["id"], row["amount"]) for row in input_records(data_dir, "bonus_ledger")
+        (row["id"], row["amount"]) for row in input_records(any_dir, "bonus_ledger")
     )
     assert_sorted_in_several_files(rows)
 
@@ -184,11 +184,11 @@ def test_bucket_latency_job_finds_every_probe(spark, data_root):
     assert all(0 < row["calls"] == row["rows"] <= jobs.LATENCY_PROBES for row in report)
 
 
-def test_compaction_job(spark, data_dir):
+def test_compaction_job(spark, any_dir):
     amounts = defaultdict(list)
-    for row in input_records(data_dir, "bonus_ledger"):
+    for row in input_records(any_dir, "bonus_ledger"):
         amounts[row["date"] and f"{row['date']:%Y-%m}"].append(row["amount"])
-    report = records(jobs.compact_ledger(spark, data_dir))
+    report = records(jobs.compact_ledger(spark, any_dir))
     assert {row["month"]: (row["row_count"], row["total_amount"]) for row in report} == {
         month: (len(values), sum(values)) for month, values in amounts.items()
     }

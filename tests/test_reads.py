@@ -201,10 +201,10 @@ def test_an_empty_percentage_sample_falls_back_to_the_whole_table(spark):
     assert len(next(sample for sample in samples if sample[0]["sampled_rows"] == 0)) == 1
 
 
-def test_sampling_jobs_return_real_rows(spark, data_dir):
-    ledger = spark.read.parquet(f"{data_dir}/bonus_ledger.parquet")
+def test_sampling_jobs_return_real_rows(spark, any_dir):
+    ledger = spark.read.parquet(f"{any_dir}/bonus_ledger.parquet")
     for job in (jobs.sample_exact, jobs.sample_fraction):
-        drawn = tuples(job(spark, data_dir).select("id", PROFILE))
+        drawn = tuples(job(spark, any_dir).select("id", PROFILE))
         assert drawn.total() == 100 and drawn <= tuples(ledger.select("id", PROFILE))
 
 
@@ -247,12 +247,13 @@ def test_percentiles_stay_within_their_rank_error(spark):
     assert row["within_limits"] is False
 
 
-def test_percentiles_job(spark, data_dir):
-    calls = [row for row in input_records(data_dir, "api_calls") if row["duration_ms"] is not None]
-    report = records(latency_percentiles(spark, data_dir))
+def test_percentiles_job(spark, any_dir):
+    calls = [row for row in input_records(any_dir, "api_calls") if row["duration_ms"] is not None]
+    report = records(latency_percentiles(spark, any_dir))
     assert sum(row["calls"] for row in report) == len(calls)
     for row in report:
         own = sorted(call["duration_ms"] for call in calls if call["operation"] == row["operation"])
         for percent in (50, 90, 95, 99):
-            rank = own.index(row[f"p{percent}_ms"]) + 1
-            assert abs(rank - percent / 100 * len(own)) <= 0.001 * len(own) + 1
+            ranks = (rank for rank, value in enumerate(own, 1) if value == row[f"p{percent}_ms"])
+            error = min(abs(rank - percent / 100 * len(own)) for rank in ranks)
+            assert error <= 0.001 * len(own) + 1

@@ -223,9 +223,9 @@ def test_a_database_copy_is_redone_if_a_retried_task_wrote_twice(spark, monkeypa
     assert tuples(Database.embedded(spark).verified_copy(rows, "numbers", "id")) == tuples(rows)
 
 
-def test_statistics_job(spark, data_dir, store):
-    ledger = input_records(data_dir, "bonus_ledger")
-    statistics = records(jobs.analyze_ledger(spark, data_dir, store.root))
+def test_statistics_job(spark, any_dir, store):
+    ledger = input_records(any_dir, "bonus_ledger")
+    statistics = records(jobs.analyze_ledger(spark, any_dir, store.root))
     assert tuple(row["column_name"] for row in statistics) == schemas.ENTRY_COLUMNS
     for row in statistics:
         name = row["column_name"]
@@ -245,7 +245,7 @@ def test_size_report_agrees_with_the_files(spark, data_dir):
         assert figures == [len(input_records(data_dir, name)), 1, size]
 
 
-def test_preview_shows_a_hundred_real_rows(spark, data_dir):
-    shown = tuples(jobs.table_preview(spark, data_dir))
+def test_preview_shows_a_hundred_real_rows(spark, any_dir):
+    shown = tuples(jobs.table_preview(spark, any_dir))
     assert shown.total() == 100
-    assert shown <= tuples(spark.read.parquet(f"{data_dir}/bonus_ledger.parquet"))
+    assert shown <= tuples(spark.read.parquet(f"{any_dir}/bonus_ledger.parquet"))

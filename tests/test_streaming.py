@@ -150,20 +150,20 @@ def test_writes_are_confirmed_whichever_side_arrives_first(store):
     assert confirmed == [("early", 0), ("improved", 1), ("waiting", 30_000)]
 
 
-@pytest.fixture(scope="module")
-def queue(data_dir):
+@pytest.fixture
+def queue(any_dir):
     """Each queue item with the entry that it should deliver, or None."""
-    return [(item, models.decode_item(item)) for item in input_records(data_dir, "outbox_queue")]
+    return [(item, models.decode_item(item)) for item in input_records(any_dir, "outbox_queue")]
 
 
-def test_drain_job(spark, data_dir, queue):
-    rows = records(jobs.stream_outbox_drain(spark, data_dir).orderBy("queue_id"))
+def test_drain_job(spark, any_dir, queue):
+    rows = records(jobs.stream_outbox_drain(spark, any_dir).orderBy("queue_id"))
     assert all(row.pop("ingested_at") for row in rows)
     expected = [{"queue_id": item["id"], **values} for item, values in queue if values]
     assert rows == sorted(expected, key=lambda row: row["queue_id"])
 
 
-def test_restart_job(spark, data_dir, queue):
+def test_restart_job(spark, any_dir, queue):
     def traced(item, values):
         if values:
             return item["id"], "delivered", 1, 0
@@ -171,21 +171,21 @@ def test_restart_job(spark, data_dir, queue):
         return item["id"], "bad_payload" if supported else "unsupported_operation", 0, 1
 
     expected = Counter(traced(*pair) for pair in queue)
-    assert tuples(jobs.stream_outbox_restart(spark, data_dir)) == expected
+    assert tuples(jobs.stream_outbox_restart(spark, any_dir)) == expected
 
 
-def test_metrics_job(spark, data_dir, queue):
-    (row,) = records(jobs.stream_drain_metrics(spark, data_dir))
+def test_metrics_job(spark, any_dir, queue):
+    (row,) = records(jobs.stream_drain_metrics(spark, any_dir))
     delivered = sum(values is not None for _, values in queue)
     assert (row["items"], row["delivered"], row["errors"]) == (len(queue), delivered, 0)
     assert row["batches"] > 1 and row["mean_batch_size"] == delivered / row["batches"]
     assert row["rows_per_second"] == pytest.approx(1000 * delivered / row["total_ms"])
 
 
-def test_enrichment_job(spark, data_dir):
-    bodies = {row["message_id"]: row["body"] for row in input_records(data_dir, "broker_messages")}
+def test_enrichment_job(spark, any_dir):
+    bodies = {row["message_id"]: row["body"] for row in input_records(any_dir, "broker_messages")}
     good = {key: fields for key in bodies if (fields := models.decode_message(bodies[key]))}
-    rows = records(jobs.stream_broker_enrich(spark, data_dir))
+    rows = records(jobs.stream_broker_enrich(spark, any_dir))
     assert sorted(row["message_id"] for row in rows) == sorted(good)
     assert all(good[row["message_id"]].items() <= row.items() for row in rows)
     assert all(row[schemas.OWNER] == row[schemas.PROFILE] for row in rows)

@@ -115,8 +115,8 @@ def test_a_stored_table_is_rewritten_only_within_its_schema(spark, store):
     assert list(tuples(store.read("people"))) == [(1, "a!")]
 
 
-def test_single_operation_job(spark, data_dir):
-    rows = records(jobs.mutate_single_operation(spark, data_dir))
+def test_single_operation_job(spark, any_dir):
+    rows = records(jobs.mutate_single_operation(spark, any_dir))
     for name, kind in {"email": "replace", "first_name": "delete", "last_name": "insert"}.items():
         changed = [row for row in rows if row[name] != row[f"old_{name}"]]
         assert all(row[name] in models.typos(row[f"old_{name}"], kind) for row in changed)
@@ -124,26 +124,26 @@ def test_single_operation_job(spark, data_dir):
         assert_near(len(changed), sum(old not in models.typos(old, kind) for old in olds) / 10)
 
 
-def test_mixed_job(spark, data_dir):
-    source = {row["id"]: row["last_name"] for row in input_records(data_dir, "employees")}
-    rows = records(jobs.mutate_mixed(spark, data_dir))
+def test_mixed_job(spark, any_dir):
+    source = {row["id"]: row["last_name"] for row in input_records(any_dir, "employees")}
+    rows = records(jobs.mutate_mixed(spark, any_dir))
     assert {row["id"]: row["old_last_name"] for row in rows} == source
     assert all(row["last_name"] in models.typos(source[row["id"]], row["edit"]) for row in rows)
     edits = ["none"] * 27 + ["replace", "delete", "insert"]
     assert_drawn_from((row["edit"] for row in rows), edits)
 
 
-def test_swap_job(spark, data_dir):
-    rows = records(jobs.swap_names(spark, data_dir))
+def test_swap_job(spark, any_dir):
+    rows = records(jobs.swap_names(spark, any_dir))
     for row in rows:
         old = [row["old_first_name"], row["old_last_name"]]
         assert [row["first_name"], row["last_name"]] == (old[::-1] if row["swapped"] else old)
     assert_near(sum(row["swapped"] for row in rows), len(rows) / 10)
 
 
-def test_the_corrupted_twin_is_explained_by_its_truth_columns(spark, data_dir):
-    source = {row["id"]: row for row in input_records(data_dir, "employees")}
-    rows = records(jobs.corrupted_copy(spark, data_dir))
+def test_the_corrupted_twin_is_explained_by_its_truth_columns(spark, any_dir):
+    source = {row["id"]: row for row in input_records(any_dir, "employees")}
+    rows = records(jobs.corrupted_copy(spark, any_dir))
     assert len(rows) == len(source)
     for row in rows:
         names = [source[row["id"]]["first_name"], source[row["id"]]["last_name"]]
