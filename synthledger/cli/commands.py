@@ -1,48 +1,52 @@
-"""The command line: `python -m synthledger <command>`, or the same module under spark-submit."""
+"""What each command does. Its docstring is its help text."""
 
 from __future__ import annotations
 
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import Namespace
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synthledger.functions.draws import DEFAULT_SEED
-from synthledger.functions.times import as_utc, utc_now
+from synthledger import schemas
 from synthledger.jobs import all_jobs
-from synthledger.operators import administration, analytics, edits, ingest, maintenance
+from synthledger.operators import (
+    administration,
+    analytics,
+    consistency,
+    edits,
+    ingest,
+    maintenance,
+    sagas,
+)
+from synthledger.operators.bulk_load import bulk_load, widen_staged
 from synthledger.operators.checks import check_each, check_grouped
 from synthledger.operators.frames import labelled
 from synthledger.operators.generation import WriteOptions
-from synthledger.operators.ledger_fill import MASS_BATCH_ROWS, mass_fill
+from synthledger.operators.ledger_fill import mass_fill
 from synthledger.operators.profile_pool import assign_profiles, preload_pool, with_profiles
-from synthledger.operators.query_suite import DEFAULT_RUNS, run_suite
+from synthledger.operators.query_suite import run_suite
 from synthledger.operators.reader import LedgerReader
+from synthledger.operators.relayout import copy_in_pages
 from synthledger.operators.scenarios import run_scenario
 from synthledger.operators.value_lists import load_lists
 from synthledger.plans import ledgers, presets
 from synthledger.plans.generators import Randomness
 from synthledger.plans.scenarios import Scenario
 from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX, PROFILE, WRITE_REQUEST
-from synthledger.session import build_session
 from synthledger.sources.databases import Database
-from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed
-from synthledger.sources.store import MissingTable, Store
-from synthledger.streaming.drain import DEFAULT_INTERVAL_SECONDS, drain_queue
+from synthledger.sources.feeds import Feed
+from synthledger.sources.store import Store
+from synthledger.streaming.drain import drain_queue
 from synthledger.streaming.runner import StreamOptions
-from synthledger.streaming.writes import start_enrichment
+from synthledger.streaming.writes import start_checked_ingest, start_enrichment
 
 log = logging.getLogger(__name__)
 
-SHOWN_ROWS = 100
-
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
-
 
 def _randomness(spark: SparkSession, args: Namespace, names: set[str] | None = None) -> Randomness:
     names = ledgers.realistic_ledger().list_names() if names is None else names
@@ -124,16 +128,34 @@ def write(spark: SparkSession, args: Namespace) -> None:
     writer.write(requests, run_id, feed)
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Check request files as they arrive in a folder, and deliver to the ledger."""
+    writer = ingest.CheckedWriter(
+        Store(spark, args.store), ingest.to_ledger(_randomness(spark, args))
+    )
+    requests = spark.readStream.schema(WRITE_REQUEST).parquet(args.requests)
+    start_checked_ingest(writer, requests, StreamOptions(args.interval)).awaitTermination()
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Bulk-load staged batches, stopping at the first one with a violation."""
+    staged = spark.read.schema(schemas.STAGED_ROW).parquet(args.staged)
+    widen = widen_staged(_randomness(spark, args))
+    violation = bulk_load(Store(spark, args.store), staged, widen, args.run_id or args.staged)
+    if violation:
+        raise ValueError(f"batch {violation.batch_id} was refused: {violation.reason}")
+
+
 def drain(spark: SparkSession, args: Namespace) -> None:
     """Move queued items into the ledger in micro-batches, taking them off the queue."""
-    drain_queue(Store(spark, args.store), args.batch_size, None if args.once else args.interval)
+    drain_queue(Store(spark, args.store), args.batch_size, args.interval)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Widen published broker messages to ledger entries in micro-batches."""
     store = Store(spark, args.store)
     bodies = Feed.of(store, MESSAGES, args.batch_size).stream()
-    options = StreamOptions(None if args.once else args.interval)
+    options = StreamOptions(args.interval)
     start_enrichment(store, bodies, _randomness(spark, args), options).awaitTermination()
 
 
@@ -151,6 +173,11 @@ def page(spark: SparkSession, args: Namespace) -> DataFrame:
     return reader.list_page(args.offset, args.limit, args.sort_by, not args.ascending)
 
 
+def get(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the ledger entry with an id."""
+    return LedgerReader(Store(spark, args.store).table(LEDGER.name)).by_id(args.id)
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the store's tables."""
     store = Store(spark, args.store)
@@ -171,6 +198,27 @@ def stats(spark: SparkSession, args: Namespace) -> DataFrame:
     return administration.store_stats(*tables)
 
 
+def check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the share of checked writes that reached the ledger in time."""
+    store = Store(spark, args.store)
+    checked = consistency.arrival_check(store.read(CLAIMS.name), store.read(LEDGER.name))
+    return consistency.arrival_summary(checked)
+
+
+def roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Remove what rolled-back writes left in the check tables."""
+    store = Store(spark, args.store)
+    sagas.roll_back(store, store.read(schemas.SAGA_LOG.name))
+
+
+def rebucket(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the ledger into a table with another number of buckets, resuming after a stop."""
+    store = Store(spark, args.store)
+    target = schemas.ledger_table(f"ledger_bucket{args.buckets}", args.buckets)
+    list(copy_in_pages(store, store.read(LEDGER.name), target, "id", args.run_id, args.pages))
+    return _sizes(store, [target.name])
+
+
 def optimize(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a table's small files and refresh its column statistics."""
     store = Store(spark, args.store)
@@ -187,109 +235,3 @@ def unused_files(spark: SparkSession, args: Namespace) -> DataFrame:
 def measure(spark: SparkSession, args: Namespace) -> DataFrame:
     """Time the ten operational queries on a ledger."""
     return run_suite(Store(spark, args.store), args.table, args.runs, patch=args.patch)
-
-
-def _shared_options() -> tuple[ArgumentParser, ...]:
-    stored, drawn, filled, streamed = (ArgumentParser(add_help=False) for _ in range(4))
-    stored.add_argument("--store", required=True, help="the store's folder")
-    drawn.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    drawn.add_argument("--as-of", default=utc_now().date(), help='the time that counts as "now"')
-    drawn.add_argument("--lists", help="a Parquet table of list_name, entry_no and entry")
-    filled.add_argument("--rows", type=int, default=1000)
-    filled.add_argument("--truncate", action="store_true", help="empty the tables first")
-    filled.add_argument("--run-id", help="repeat it to resume a stopped run")
-    streamed.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
-    streamed.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS)
-    streamed.add_argument("--once", action="store_true", help="stop when the backlog is done")
-    return stored, drawn, filled, streamed
-
-
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="synthledger")
-    parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
-    parser.add_argument("--output", help="write the result to this new Parquet folder")
-    commands = parser.add_subparsers(required=True)
-    stored, drawn, filled, streamed = _shared_options()
-
-    def command(run: Command, *parents: ArgumentParser) -> Callable[..., object]:
-        own = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, parents=parents)
-        own.set_defaults(run=run)
-        return own.add_argument
-
-    option = command(job)
-    option("name", choices=sorted(all_jobs()), metavar="name", help="one of %(choices)s")
-    option("--data", required=True, help="the folder of input tables")
-    option("--store", help="where to keep the tables that the job writes")
-
-    option = command(generate, stored, drawn, filled)
-    option("--scenario", choices=presets.SCENARIOS, default="simple")
-    option("--spec", help="a JSON file that declares the scenario")
-    option("--batch-size", type=int)
-    option("--drop", action="store_true", help="drop the tables first")
-    option("--jdbc-url", help="also copy the tables to this database")
-    option("--jdbc-mode", choices=("error", "append", "truncate", "overwrite"), default="error")
-
-    option = command(fill_ledger, stored, drawn, filled)
-    option("--batch-size", type=int, default=MASS_BATCH_ROWS)
-    option("--realistic", action="store_true", help="lifelike values instead of sparse ones")
-
-    option = command(clear, stored)
-    option("what", choices=("checks", "ledger", "both"))
-    option("--drop", action="store_true")
-
-    option = command(write, stored, drawn)
-    option("requests", help="a Parquet table of write requests")
-    option("--to", choices=("ledger", "outbox", "broker"), default="ledger")
-    option("--grouped", action="store_true", help="a duplicate fails its whole batch")
-    option("--reuse-profiles", type=float, help="the chance that a write takes a known profile")
-    option("--run-id", help="a run is done once; by default it is named after the table")
-
-    option = command(report, stored)
-    option("kind", choices=analytics.REPORTS)
-    option("--limit", type=int, default=analytics.DEFAULT_LIMIT)
-    option("--table", default=LEDGER.name)
-    option("--date-from", type=as_utc)
-    option("--date-to", type=as_utc)
-
-    option = command(page, stored)
-    option("--offset", type=int, default=0)
-    option("--limit", type=int, default=SHOWN_ROWS)
-    option("--sort-by", default="date")
-    option("--ascending", action="store_true")
-
-    option = command(sql, stored)
-    option("text")
-    option("--parameters", type=json.loads, default={}, help="a JSON object or array of values")
-
-    option = command(measure, stored)
-    option("--table", default=LEDGER.name)
-    option("--runs", type=int, default=DEFAULT_RUNS)
-    option("--patch", action="store_true", help="update an entry if a query would find nothing")
-
-    command(delete, stored)("id")
-    command(optimize, stored)("table")
-    command(unused_files, stored)("table")
-    command(drain, stored, streamed)
-    command(consume, stored, streamed, drawn)
-    command(setup, stored)
-    command(stats, stored)
-    return parser
-
-
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Carry out a parsed command, and show or save its result."""
-    result = args.run(spark, args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("synthledger").setLevel(logging.INFO)
-    try:
-        run(build_session(args.master), args)
-    except (MissingTable, ValueError) as error:
-        raise SystemExit(f"synthledger: {error}") from error

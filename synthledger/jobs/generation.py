@@ -21,6 +21,7 @@ from synthledger.operators.generation import (
     generate_batches,
     generate_rows,
 )
+from synthledger.operators.mapping import ColumnMapping
 from synthledger.operators.sagas import current_status
 from synthledger.operators.scenarios import run_scenario
 from synthledger.plans import ledgers, presets
@@ -136,7 +137,9 @@ def scenario_dual_write(
     """Generate entries into a narrow and a wide table; count each narrow row's wide matches."""
     store, wide = Store(spark, store_dir), ledgers.dense_ledger("wide_entries")
     shared = ["id", *schemas.BUSINESS_KEY, "amount", "created_at"]
-    dual_write(store, wide, "narrow_entries", shared, read_ledger(spark, data_dir).count(), MADE_UP)
+    mapping = [ColumnMapping(name, name) for name in shared]
+    rows = read_ledger(spark, data_dir).count()
+    dual_write(store, wide, "narrow_entries", mapping, rows, MADE_UP)
 
     matches = store.read(wide.name).groupBy(*shared).count()
     return (

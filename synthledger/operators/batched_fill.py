@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from synthledger.functions.draws import Draws
 from synthledger.functions.times import time_literal, utc_now
 from synthledger.operators.generation import RowMaker, ordinals
+from synthledger.operators.mapping import ColumnMapping, map_columns
 from synthledger.operators.sagas import COMMITTED, ROLLED_BACK
 from synthledger.plans.generators import ORDINAL, Randomness
 from synthledger.plans.specs import TableSpec
 from synthledger.schemas import LONG, SAGA_LOG, TEXT
 from synthledger.session import concurrently, cores
 from synthledger.sources.store import Store
-from synthledger.sources.tables import BATCH, Change
+from synthledger.sources.tables import BATCH, Change, TableDefinition
 
 BATCH_ROWS = 100_000
 BATCHES_PER_CORE = 16
@@ -76,44 +77,53 @@ def _ordinal_bounds(wave: range, batch_rows: int, row_count: int) -> tuple[int,
     return (wave[0] - 1) * batch_rows + 1, min(wave[-1] * batch_rows, row_count)
 
 
+def _sagas(store: Store, wave: range, saga_id: Column, status: str) -> DataFrame:
+    now = time_literal(utc_now())
+    batches = store.spark.range(wave.start, wave.stop).toDF(BATCH)
+    return batches.withColumns(
+        {"saga_id": saga_id, "status": F.lit(status), "created_at": now, "updated_at": now}
+    )
+
+
 def dual_write(
     store: Store,
     wide: TableSpec,
     narrow_name: str,
-    shared: Sequence[str],
+    mapping: Sequence[ColumnMapping],
     row_count: int,
     randomness: Randomness,
     batch_rows: int = BATCH_ROWS,
 ) -> None:
-    """Generate the same rows into a wide table and, `shared` columns only, into a narrow one.
+    """Generate the same rows into a wide table and, through `mapping`, into a narrow one.
 
     Each batch is one saga and one commit over both tables; narrow rows carry its `batch_no` and
     `saga_id`. The tables agree without any join, because both compute the same draws.
     """
     run_id = f"dual write to {wide.name} and {narrow_name}"
-    narrow = replace(wide.select(shared), name=narrow_name).definition
-    store.create(wide.definition, narrow.extended(batch_no=LONG, saga_id=TEXT), SAGA_LOG)
     maker = RowMaker(wide, randomness)
     saga_id = (Draws(randomness.seed, BATCH) / run_id).uuid()
 
-    def sagas(wave: range, status: str) -> DataFrame:
-        now = time_literal(utc_now())
-        batches = store.spark.range(wave.start, wave.stop).toDF(BATCH)
-        return batches.withColumns(
-            {"saga_id": saga_id, "status": F.lit(status), "created_at": now, "updated_at": now}
-        )
+    def narrowed(rows: DataFrame) -> DataFrame:
+        mapped = map_columns(rows, [*mapping, ColumnMapping(BATCH, BATCH)], randomness, [ORDINAL])
+        return mapped.withColumns({"batch_no": F.col(BATCH), "saga_id": saga_id})
 
-    def rows_of(wave: range) -> dict[str, DataFrame]:
-        first, last = _ordinal_bounds(wave, batch_rows, row_count)
+    def generated(first: int, last: int) -> DataFrame:
         numbers = ordinals(store.spark, first, last - first + 1, len(wide.columns))
-        rows = maker.complete(numbers.withColumn(BATCH, batch_of(ORDINAL, batch_rows)), BATCH)
-        tagged = rows.withColumns({"batch_no": F.col(BATCH), "saga_id": saga_id})
-        return {wide.name: rows, narrow_name: tagged, SAGA_LOG.name: sagas(wave, COMMITTED)}
+        batched = numbers.withColumn(BATCH, batch_of(ORDINAL, batch_rows))
+        return maker.complete(batched, ORDINAL, BATCH)
+
+    def rows_of(wave: range) -> dict[str, DataFrame]:
+        rows = generated(*_ordinal_bounds(wave, batch_rows, row_count))
+        sagas = _sagas(store, wave, saga_id, COMMITTED)
+        return {wide.name: rows, narrow_name: narrowed(rows), SAGA_LOG.name: sagas}
 
+    narrow = TableDefinition(narrow_name, narrowed(generated(1, 0)).drop(BATCH).schema)
+    store.create(wide.definition, narrow, SAGA_LOG)
     try:
         commit_in_waves(store, run_id, math.ceil(row_count / batch_rows), rows_of)
     except BatchFailed as failure:
-        store.append({SAGA_LOG.name: sagas(range(failure.batch, failure.batch + 1), ROLLED_BACK)})
+        failed = range(failure.batch, failure.batch + 1)
+        store.append({SAGA_LOG.name: _sagas(store, failed, saga_id, ROLLED_BACK)})
         raise
 
 

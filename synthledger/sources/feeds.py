@@ -8,6 +8,7 @@ import math
 import re
 import time
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,7 +53,8 @@ class Feed:
         self._folder.make("ready")
         self.ready_path = f"{self._folder.path}/ready"
         if not self._folder.contains("file_rows"):
-            self._folder.publish_text("file_rows", str(_file_rows(spark, batch_size)))
+            with suppress(FileExistsError):  # Another writer was first.
+                self._folder.publish_text("file_rows", str(_file_rows(spark, batch_size)))
         self._file_rows = int(self._folder.read_text("file_rows"))
 
     @classmethod

@@ -15,6 +15,7 @@ from synthledger.operators.generation import (
     generate_batches,
     generate_rows,
 )
+from synthledger.operators.mapping import ColumnMapping
 from synthledger.operators.scenarios import run_scenario
 from synthledger.operators.value_lists import load_lists
 from synthledger.plans import generators as g
@@ -179,11 +180,12 @@ def test_a_generated_batch_with_a_debit_stops_the_checked_fill(store):
 
 def test_a_failed_dual_write_batch_leaves_rows_in_neither_table(store):
     overflows_in_row_26 = ITEMS.with_columns(ColumnSpec("counter", INT, g.Sequence(2**31 - 25)))
+    mapping = [ColumnMapping("id", "item", INT)]
     with pytest.raises(BatchFailed) as failure:
-        dual_write(store, overflows_in_row_26, "ids", ["id"], 60, RANDOMNESS, 10)
+        dual_write(store, overflows_in_row_26, "ids", mapping, 60, RANDOMNESS, 10)
     assert failure.value.batch == 3
     assert ids(store) == list(range(1, 21))
-    assert set(tuples(store.read("ids").select("id", "batch_no"))) == {
+    assert set(tuples(store.read("ids").select("item", "batch_no"))) == {
         (number, (number + 9) // 10) for number in range(1, 21)
     }
     statuses = tuples(store.read("saga_log").select("status"))

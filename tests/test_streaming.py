@@ -1,6 +1,8 @@
 import datetime as dt
 import json
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -10,7 +12,7 @@ from synthledger import schemas
 from synthledger.jobs import streams as jobs
 from synthledger.jobs.common import MADE_UP
 from synthledger.jobs.monitoring import saga_status
-from synthledger.operators import outbox
+from synthledger.operators import ingest, outbox
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG
 from synthledger.sources.feeds import Feed, feed_path, replay
 from synthledger.sources.store import Store
@@ -82,6 +84,22 @@ def test_a_failed_attempt_is_logged_and_its_items_are_delivered_later(store, mon
     assert store.read(LEDGER.name).count() == store.read("outbox_quarantine").count() == 1
 
 
+def test_a_running_drain_takes_new_items_off_the_queue(spark, store):
+    writer = ingest.CheckedWriter(store, ingest.to_outbox(MADE_UP))
+    writer.create_tables()
+    feed = Feed.of(store, OUTBOX)
+    with ThreadPoolExecutor(1) as pool:
+        draining = pool.submit(drain.drain_queue, store, interval_seconds=0.1)
+        writer.write(frame(spark, schemas.WRITE_REQUEST, [request(1, "a")]), "run", feed)
+        while not (spark.streams.active or draining.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        draining.result()
+    assert (store.read(LEDGER.name).count(), store.read(OUTBOX.name).count()) == (1, 0)
+
+
 def test_a_replayed_message_gets_the_same_values_and_no_second_row(spark, store, tmp_path):
     feed = Feed.of(store, MESSAGES)
     body = json.dumps({"amount": 5})
