@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import quoted
-from synthledger.session import estimated_bytes, fits_broadcast, shuffle_partitions
+from synthledger.session import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    materialize,
+    shuffle_partitions,
+    source_bytes,
+)
 
 PROBE_SHARE = 0.01
 MIN_PROBE_HITS = 10
 # Any key outside the most frequent 256 holds less than 0.4% of the rows.
 MAX_HOT_KEYS = 256
+MIN_THINNING_RATIO = 3
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -29,6 +37,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     for name in on:
         if rows.schema[name].dataType.simpleString() != lookup.schema[name].dataType.simpleString():
             raise ValueError(f"the join key {name} must have the same type on both sides")
+    lookup = _measured(lookup)
     hot = [] if fits_broadcast(lookup) else _hot_key_hashes(rows, on)
     if not hot:
         return rows.join(lookup, on, how)
@@ -54,8 +63,20 @@ def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     It spares a later aggregation from shuffling a large table for the sake of a few keys.
     """
-    worth_it = fits_broadcast(keys) and estimated_bytes(rows) > 3 * estimated_bytes(keys)
-    return matching(rows, keys) if worth_it else rows
+    if estimated_bytes(rows) < MIN_THINNING_RATIO * estimated_bytes(keys):
+        return rows
+    keys = _measured(keys.distinct())
+    return matching(rows, keys) if fits_broadcast(keys) else rows
+
+
+def _measured(side: DataFrame) -> DataFrame:
+    """A side of a join whose size estimate can be trusted if it allows a broadcast.
+
+    A few columns of a large, well-compressed table can be dozens of times larger than estimated.
+    Such a side is written out first, so that its real size decides.
+    """
+    doubtful = estimated_bytes(side) <= broadcast_limit(side.sparkSession) < source_bytes(side)
+    return materialize(side) if doubtful else side
 
 
 def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,14 +95,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Return the optimizer's size estimate, the figure it bases broadcasts on."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The optimizer's size estimate, the figure it bases broadcasts on."""
+    return _plan_bytes(rows._jdf.queryExecution().optimizedPlan())
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The whole size of the files and other sources that `rows` are computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_plan_bytes(sources.apply(index)) for index in range(sources.size()))
+
+
+def _plan_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The estimated size up to which Spark broadcasts a side of a join; negative if never."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast `rows` by itself, going by their estimated size."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Whether Spark would broadcast `rows` by itself."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 @contextmanager

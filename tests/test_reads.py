@@ -228,6 +228,10 @@ def test_reports_push_their_period_and_columns_to_the_scan(spark, data_dir):
     assert "ReadSchema: struct<date:timestamp_ntz,amount:int>" in plan
 
 
+def test_copies_of_a_requested_id_are_cut_to_one_before_the_shuffle(spark, data_dir):
+    assert "row_number(), 1, Partial" in physical_plan(jobs.entry_by_id(spark, data_dir))
+
+
 def test_medians_are_exact_and_ignore_durations_that_are_not_finite(spark, as_if_large):
     odd = [None, float("nan"), float("inf"), float("-inf")]
     rows = [("even", value) for value in [1.0, 2.0, 2.0, 3.0, 7.0, 9.0, *odd]]

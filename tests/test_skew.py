@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from synthledger.operators import ranking
 from synthledger.operators.joins import matching, spread_join, thinned_to
-from tests.support import frame, physical_plan, records, tuples
+from synthledger.session import materialize
+from tests.support import frame, physical_plan, records, settings, tuples
 
 
 @pytest.fixture
@@ -42,6 +43,16 @@ def test_a_small_lookup_is_broadcast_and_the_rows_stay_in_place(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_lookup_that_only_seems_small_is_not_broadcast(spark):
+    padding = {f"empty{number}": F.lit(None).cast("string") for number in range(60)}
+    wide = materialize(spark.range(20_000).selectExpr("md5(string(id)) key").withColumns(padding))
+    lookup, rows = wide.select("key"), spark.range(200_000).selectExpr("string(id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "Broadcast" in physical_plan(rows.join(lookup, "key", "left"))
+        assert "Broadcast" not in physical_plan(spread_join(rows, lookup, ["key"], "left"))
+        assert thinned_to(rows, lookup) is rows
+
+
 def test_keys_of_different_types_are_refused(spark, skewed):
     with pytest.raises(ValueError, match="same type"):
         matching(skewed, frame(spark, "key int", [(0,)]))
