@@ -35,14 +35,17 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._fs.create(self._child(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._fs.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see either whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
         self.publish(draft, name)
 
     def publish(self, draft: str, name: str) -> None:
@@ -56,3 +59,11 @@ class Folder:
 
     def set_modified_ms(self, name: str, epoch_ms: int) -> None:
         self._fs.setTimes(self._child(name), epoch_ms, -1)
+
+    def can_set_times(self) -> bool:
+        """Whether `set_modified_ms` takes effect to the millisecond. Object stores ignore it."""
+        probe = f"{uuid.uuid4().hex}.probe"
+        self.write_text(probe, "")
+        wanted = self.modified_ms(probe) - 1
+        self.set_modified_ms(probe, wanted)
+        return self.modified_ms(probe) == wanted

@@ -14,7 +14,9 @@ from synthledger.jobs.common import MADE_UP
 from synthledger.jobs.monitoring import saga_status
 from synthledger.operators import ingest, outbox
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG
+from synthledger.sources import feeds
 from synthledger.sources.feeds import Feed, feed_path, replay
+from synthledger.sources.folders import Folder
 from synthledger.sources.store import Store
 from synthledger.streaming import drain, views, writes
 from synthledger.streaming.runner import StreamOptions, restart_drill, start_stream
@@ -45,6 +47,20 @@ def micro_batches(store, stream, options=StreamOptions()):
     return seen
 
 
+@pytest.fixture
+def object_store(monkeypatch):
+    """Like an object store, ignore attempts to set a file's time."""
+    monkeypatch.setattr(Folder, "set_modified_ms", lambda *_: None)
+    monkeypatch.setattr(feeds, "CLOCK_STEP_SECONDS", 0.02)
+
+
+@pytest.fixture(params=["settable times", "object store"])
+def any_file_system(request):
+    if request.param == "object store":
+        request.getfixturevalue("object_store")
+
+
+@pytest.mark.usefixtures("any_file_system")
 @pytest.mark.parametrize("interval", [None, 0.05])
 def test_a_feed_serves_bounded_batches_oldest_first(spark, store, as_if_large, interval):
     ids = spark.range(6000).repartition(3)
@@ -56,6 +72,38 @@ def test_a_feed_serves_bounded_batches_oldest_first(spark, store, as_if_large, i
     assert max(map(len, batches)) <= 1500
 
 
+def test_a_short_batch_on_an_object_store_does_not_split_the_next(spark, store, object_store):
+    ids = spark.range(4001)
+    feed = Feed(spark, feed_path(store, "ids"), ids.schema, batch_size=2000)
+    feed.publish(ids.where("id = 0"), "short", order_by="id")
+    feed.publish(ids.where("id > 0"), "long", order_by="id")
+    reader = Feed(spark, feed_path(store, "ids"), ids.schema, batch_size=3000)
+    expected = [[0], list(range(1, 2001)), list(range(2001, 4001))]
+    assert micro_batches(store, reader.stream()) == expected
+
+
+def test_publishing_on_an_object_store_goes_on_after_a_stop(
+    spark, store, object_store, monkeypatch
+):
+    full_group = Feed._full_group
+
+    def first_group_only(feed, files, key):
+        if "c000" not in files[0]:
+            raise ConnectionError
+        return full_group(feed, files, key)
+
+    ids = spark.range(30)
+    feed = Feed(spark, feed_path(store, "ids"), ids.schema, batch_size=10)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Feed, "_full_group", first_group_only)
+        feed.publish(ids, "ids", order_by="id")
+    assert not feed.has("ids")
+    assert micro_batches(store, feed.stream()) == [list(range(10))]
+    feed.publish(ids, "ids", order_by="id")
+    assert feed.has("ids")
+    assert micro_batches(store, feed.stream()) == [list(range(10, 20)), list(range(20, 30))]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_table_is_replayed_in_the_asked_number_of_steps(spark, store, tmp_path, files):
     ids, table = spark.range(0, 100, 1, files), str(tmp_path / "ids")
