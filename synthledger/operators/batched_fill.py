@@ -2,13 +2,17 @@
 
 A Spark job per batch of 100,000 rows would leave a cluster idle. One job therefore writes a whole
 wave of batches, each into its own folder, and they are then committed one by one.
+
+Commits happen in sequence, so millions of them would outlast the writing. In a run of more than
+MAX_COMMITS batches, neighbours that were written without fault share a folder and a commit. A batch
+is still all or nothing, and one that fails still takes no earlier batch with it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,6 +33,9 @@ from synthledger.sources.tables import BATCH, Change, TableDefinition
 
 BATCH_ROWS = 100_000
 BATCHES_PER_CORE = 16
+MAX_COMMITS = 256
+
+BATCH_NO = "batch_no"
 
 
 class BatchFailed(RuntimeError):
@@ -39,27 +46,51 @@ class BatchFailed(RuntimeError):
         self.batch = batch
 
 
+@dataclass(frozen=True)
+class Wave:
+    """Consecutive batches that one job writes, `per_commit` of them to a folder."""
+
+    batches: range
+    per_commit: int = 1
+
+    def commits(self) -> list[range]:
+        """The batches of each commit, in order."""
+        starts = range(0, len(self.batches), self.per_commit)
+        return [self.batches[start : start + self.per_commit] for start in starts]
+
+    def ordinal_bounds(self, batch_rows: int, row_count: int) -> tuple[int, int]:
+        """The first and the last ordinal of the wave's rows."""
+        rows_before = (self.batches[0] - 1) * batch_rows
+        return rows_before + 1, min(self.batches[-1] * batch_rows, row_count)
+
+    def numbered(self, rows: DataFrame, batch: Column) -> DataFrame:
+        """`rows` with their batch as BATCH_NO, and the first batch of their commit as BATCH."""
+        first_of_commit = batch - (batch - self.batches[0]) % self.per_commit
+        return rows.withColumns({BATCH_NO: batch, BATCH: first_of_commit})
+
+
 def commit_in_waves(
-    store: Store, run_id: str, batches: int, rows_of: Callable[[range], Mapping[str, DataFrame]]
+    store: Store, run_id: str, batches: int, rows_of: Callable[[Wave], Mapping[str, DataFrame]]
 ) -> None:
     """Write batches 1 to `batches` to one or more tables, continuing where `run_id` stopped.
 
-    `rows_of(wave)` gives each table's rows, numbered by the BATCH column and spread over tasks.
+    `rows_of(wave)` gives each table's rows, numbered by the wave and spread over tasks.
     A wave that fails is halved until the batch at fault is found.
     """
     width = BATCHES_PER_CORE * cores(store.spark)
     while (first := store.progress(run_id, 0) + 1) <= batches:
-        wave = range(first, min(first + width, batches + 1))
+        wave = Wave(range(first, min(first + width, batches + 1)), math.ceil(batches / MAX_COMMITS))
         rows = rows_of(wave)
         try:
             written = _write_wave(store, rows)
         except (PySparkException, Py4JJavaError) as error:
-            if len(wave) == 1:
+            if len(wave.batches) == 1:
                 raise BatchFailed(first) from error
-            width = len(wave) // 2
+            width = len(wave.batches) // 2
             continue
-        for batch in wave:
-            store.commit((table[batch] for table in written if batch in table), {run_id: batch})
+        for together in wave.commits():
+            changes = (table[together[0]] for table in written if together[0] in table)
+            store.commit(changes, {run_id: together[-1]})
 
 
 def _write_wave(store: Store, rows: Mapping[str, DataFrame]) -> list[dict[int, Change]]:
@@ -73,13 +104,9 @@ def batch_of(ordinal: str, batch_rows: int) -> Column:
     return F.call_function("div", F.col(ordinal) - 1, F.lit(batch_rows)) + 1
 
 
-def _ordinal_bounds(wave: range, batch_rows: int, row_count: int) -> tuple[int, int]:
-    return (wave[0] - 1) * batch_rows + 1, min(wave[-1] * batch_rows, row_count)
-
-
-def _sagas(store: Store, wave: range, saga_id: Column, status: str) -> DataFrame:
+def _sagas(store: Store, wave: Wave, saga_id: Column, status: str) -> DataFrame:
     now = time_literal(utc_now())
-    batches = store.spark.range(wave.start, wave.stop).toDF(BATCH)
+    batches = wave.numbered(store.spark.range(wave.batches.start, wave.batches.stop), F.col("id"))
     return batches.withColumns(
         {"saga_id": saga_id, "status": F.lit(status), "created_at": now, "updated_at": now}
     )
@@ -101,28 +128,28 @@ def dual_write(
     """
     run_id = f"dual write to {wide.name} and {narrow_name}"
     maker = RowMaker(wide, randomness)
-    saga_id = (Draws(randomness.seed, BATCH) / run_id).uuid()
+    saga_id = (Draws(randomness.seed, BATCH_NO) / run_id).uuid()
+    mapping = [*mapping, *(ColumnMapping(name, name) for name in (BATCH_NO, BATCH))]
 
-    def narrowed(rows: DataFrame) -> DataFrame:
-        mapped = map_columns(rows, [*mapping, ColumnMapping(BATCH, BATCH)], randomness, [ORDINAL])
-        return mapped.withColumns({"batch_no": F.col(BATCH), "saga_id": saga_id})
-
-    def generated(first: int, last: int) -> DataFrame:
+    def rows_of(wave: Wave) -> dict[str, DataFrame]:
+        first, last = wave.ordinal_bounds(batch_rows, row_count)
         numbers = ordinals(store.spark, first, last - first + 1, len(wide.columns))
-        batched = numbers.withColumn(BATCH, batch_of(ORDINAL, batch_rows))
-        return maker.complete(batched, ORDINAL, BATCH)
-
-    def rows_of(wave: range) -> dict[str, DataFrame]:
-        rows = generated(*_ordinal_bounds(wave, batch_rows, row_count))
-        sagas = _sagas(store, wave, saga_id, COMMITTED)
-        return {wide.name: rows, narrow_name: narrowed(rows), SAGA_LOG.name: sagas}
-
-    narrow = TableDefinition(narrow_name, narrowed(generated(1, 0)).drop(BATCH).schema)
-    store.create(wide.definition, narrow, SAGA_LOG)
+        # Sorting the bare ordinals by folder spares the writer from sorting the wide rows.
+        batched = wave.numbered(numbers, batch_of(ORDINAL, batch_rows)).sortWithinPartitions(BATCH)
+        rows = maker.complete(batched, ORDINAL, BATCH_NO, BATCH)
+        mapped = map_columns(rows, mapping, randomness, [ORDINAL])
+        return {
+            wide.name: rows,
+            narrow_name: mapped.withColumn("saga_id", saga_id),
+            SAGA_LOG.name: _sagas(store, wave, saga_id, COMMITTED),
+        }
+
+    narrow_schema = rows_of(Wave(range(1, 2)))[narrow_name].drop(BATCH).schema
+    store.create(wide.definition, TableDefinition(narrow_name, narrow_schema), SAGA_LOG)
     try:
         commit_in_waves(store, run_id, math.ceil(row_count / batch_rows), rows_of)
     except BatchFailed as failure:
-        failed = range(failure.batch, failure.batch + 1)
+        failed = Wave(range(failure.batch, failure.batch + 1))
         store.append({SAGA_LOG.name: _sagas(store, failed, saga_id, ROLLED_BACK)})
         raise
 
@@ -147,12 +174,11 @@ def fill_by_position(
     maker = RowMaker(wide, randomness, key="staged_id")
     narrow = staged.select(F.col("id").alias("staged_id"), "row_number", *taken)
 
-    def rows_of(wave: range) -> dict[str, DataFrame]:
-        rows = narrow.where(
-            F.col("row_number").between(*_ordinal_bounds(wave, batch_rows, row_count))
-        ).withColumn(BATCH, batch_of("row_number", batch_rows))
+    def rows_of(wave: Wave) -> dict[str, DataFrame]:
+        in_wave = F.col("row_number").between(*wave.ordinal_bounds(batch_rows, row_count))
+        rows = wave.numbered(narrow.where(in_wave), batch_of("row_number", batch_rows))
         # Ranges that include the id split a batch that repeated row numbers have made huge.
-        tasks = max(len(wave), cores(store.spark))
+        tasks = max(len(wave.batches), cores(store.spark))
         rows = rows.repartitionByRange(tasks, BATCH, "staged_id").sortWithinPartitions(BATCH)
         return {wide.name: maker.complete(rows, "staged_id", "row_number", BATCH)}
 

@@ -23,15 +23,16 @@ from synthledger.plans.generators import (
 )
 from synthledger.plans.specs import ColumnSpec, TableSpec
 from synthledger.schemas import LONG
-from synthledger.session import Stopwatch, cores
+from synthledger.session import Stopwatch, cores, running_ahead
 from synthledger.sources.store import Store
-from synthledger.sources.tables import Table
+from synthledger.sources.tables import Change, Table
 
 log = logging.getLogger(__name__)
 
 # A generating task writes one file; these bounds on its values keep files at a useful size.
 MIN_TASK_VALUES = 250_000
 MAX_TASK_VALUES = 50_000_000
+MAX_BATCHES_AT_ONCE = 128
 
 Finish = Callable[[DataFrame], DataFrame]
 
@@ -120,9 +121,7 @@ class RowMaker:
 def ordinals(spark: SparkSession, first: int, count: int, width: int = 1) -> DataFrame:
     """`count` consecutive ordinals, in as many tasks as rows of `width` columns call for."""
     _require_row_count(count)
-    values = count * width
-    waves = math.ceil(values / (cores(spark) * MAX_TASK_VALUES))
-    tasks = max(1, min(waves * cores(spark), values // MIN_TASK_VALUES))
+    tasks = _task_count(spark, count * width)
     # Coalescing ends the range's code generation stage. The expensive stage after it then holds no
     # bounds, and is compiled once for all batches.
     return spark.range(first, first + count, 1, tasks).toDF(ORDINAL).coalesce(tasks)
@@ -158,7 +157,8 @@ def generate_batches(
     """Generate rows into a table, yielding after each committed batch.
 
     The caller may stop between batches. `finish` transforms each batch on its way to the table.
-    Neither the batch size nor a stop changes the rows.
+    Neither the batch size nor a stop changes the rows. Batches that are too small to keep the
+    cluster busy are written side by side, and still committed one by one in order.
     """
     _require_row_count(row_count)
     randomness.require_lists(spec.list_names())
@@ -168,18 +168,24 @@ def generate_batches(
     if options.resume_sequences:
         spec, ordinal = _continuation(table, spec, store.progress(ordinal_mark, 1))
     maker = RowMaker(spec, randomness)
-    batch_size = max(0, options.batch_size or 0) or row_count
+    batch_size = max(0, options.batch_size or 0) or max(1, row_count)
+    missing = range(ordinal, ordinal + row_count - written)
 
-    while written < row_count:
+    def write(batch: range) -> tuple[range, Change, float]:
         clock = Stopwatch()
-        size = min(batch_size, row_count - written)
-        numbers = ordinals(store.spark, ordinal, size, len(spec.columns))
+        numbers = ordinals(store.spark, batch.start, len(batch), len(spec.columns))
         rows = finish(maker.complete(numbers)) if finish else maker.complete_for_writing(numbers)
-        written, ordinal = written + size, ordinal + size
-        progress = {ordinal_mark: ordinal} | ({options.run_id: written} if options.run_id else {})
-        store.append({spec.name: rows}, progress)
-        log.info("%s: %d rows in %.0f ms, %d to go", spec.name, size, clock.ms, row_count - written)
-        yield BatchReport(spec.name, size, clock.ms)
+        return batch, table.append(rows), clock.ms
+
+    batches = (missing[at : at + batch_size] for at in range(0, len(missing), batch_size))
+    at_once = _batches_at_once(store.spark, spec, batch_size)
+    for batch, change, duration_ms in running_ahead(store.spark, write, batches, at_once):
+        written += len(batch)
+        run = {options.run_id: written} if options.run_id else {}
+        store.commit([change], {ordinal_mark: batch.stop, **run})
+        report = BatchReport(spec.name, len(batch), duration_ms)
+        log.info("%s, %d rows to go", report, row_count - written)
+        yield report
 
 
 def generate(
@@ -218,6 +224,19 @@ def _require_row_count(count: int) -> None:
         raise ValueError("the row count must not be negative")
 
 
+def _task_count(spark: SparkSession, values: int) -> int:
+    waves = math.ceil(values / (cores(spark) * MAX_TASK_VALUES))
+    return max(1, min(waves * cores(spark), values // MIN_TASK_VALUES))
+
+
+def _batches_at_once(spark: SparkSession, spec: TableSpec, batch_size: int) -> int:
+    """How many batches occupy all cores. A partitioned batch has a writing task per partition."""
+    tasks = _task_count(spark, batch_size * len(spec.columns))
+    if spec.layout.fields:
+        tasks = min(tasks, spec.layout.buckets)
+    return min(MAX_BATCHES_AT_ONCE, math.ceil(cores(spark) / tasks))
+
+
 def _continuation(table: Table, spec: TableSpec, unused_ordinal: int) -> tuple[TableSpec, int]:
     """The spec and first ordinal with which new rows follow those that the table holds.
 

@@ -2,6 +2,7 @@
 
 Pages by time never sort the whole ledger. A narrow scan counts the entries of each day, which
 tells how many come before it; only days that a page reaches are then sorted, each on its own.
+Offsets in id order are found alike, by counting the ids that begin with the same two bytes.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ PROFILE_PAGE_ROWS = 20
 MAX_WINDOW_ROWS = 50_000
 # Pages meet rows in blocks of this many positions, which makes a range join an equi-join.
 _BLOCK = 64
+# Offsets meet runs of ids in this many blocks, for the same reason.
+_OFFSET_BLOCKS = 10_000
 
 
 def page_order(ledger: DataFrame, sort_by: str = "date", descending: bool = True) -> list[Column]:
@@ -64,11 +67,39 @@ def profile_pages(ledger: DataFrame, calls: DataFrame) -> DataFrame:
 
 def ids_at_offsets(ledger: DataFrame, offsets: DataFrame) -> DataFrame:
     """Add to each `row_offset` the `id` at that 0-based place in id order, nulls last."""
-    ids = numbered(ledger.select("id"), [F.asc_nulls_last("id")])
-    places = ids.select((F.col("position") - 1).alias("row_offset"), "id")
+    # The struct lets the rows without an id be joined as a run too.
+    head = F.struct(F.hex(F.substring(F.col("id").cast("binary"), 1, 2)).alias("bytes"))
+    ids = ledger.select("id", head.alias("_head"))
+    runs = materialize(_runs_reached(ids, offsets))
+    ranked = numbered(ids.join(F.broadcast(runs), "_head").drop("_head"), [F.asc_nulls_last("id")])
+    places = ranked.select((F.col("_skipped") + F.col("position") - 1).alias("row_offset"), "id")
     return spread_join(places, offsets, ["row_offset"], "inner").select(*offsets.columns, "id")
 
 
+def _runs_reached(ids: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Each `_head` near an offset, and how many earlier ids lie in runs that are `_skipped`.
+
+    Two bytes allow fewer than 66,000 heads, which bounds both windows and the result.
+    """
+    rows, before = F.col("_rows"), F.col("_rows_before")
+    earlier_rows = F.sum(rows).over(Window.orderBy(F.asc_nulls_last("_head.bytes"))) - rows
+    block_rows = F.lit(ids.count() // _OFFSET_BLOCKS + 1)
+
+    def block(offset: Column) -> Column:
+        return F.call_function("div", offset, block_rows)
+
+    return (
+        ids.groupBy("_head")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_rows_before", earlier_rows)
+        .withColumn("_block", F.explode(F.sequence(block(before), block(before + rows - 1))))
+        .join(offsets.select(block(F.col("row_offset")).alias("_block")).distinct(), "_block")
+        .drop("_block")
+        .distinct()
+        .select("_head", (before - earlier_rows).alias("_skipped"))
+    )
+
+
 def _directed(value: Column, descending: bool) -> Column:
     return value.desc_nulls_last() if descending else value.asc_nulls_last()
 

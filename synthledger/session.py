@@ -6,7 +6,7 @@ import tempfile
 import threading
 import time
 import uuid
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -162,6 +162,23 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+def running_ahead(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int
+) -> Iterator[Result]:
+    """Yield the results of Spark actions in order, with up to `at_once` of them under way.
+
+    A failure is raised in its turn, after all earlier results. Stopping starts no further action.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        started = deque()
+        for item in items:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), item))
+            if len(started) == at_once:
+                yield started.popleft().result()
+        for future in started:
+            yield future.result()
+
+
 class Stopwatch:
     """Wall-clock time since construction."""
 

@@ -6,6 +6,7 @@ matching partition filters when reading.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, astuple, dataclass
@@ -111,6 +112,11 @@ class Layout:
     def sources(self) -> list[str]:
         return list(dict.fromkeys(field.source for field in self.fields))
 
+    @property
+    def buckets(self) -> int:
+        """How many partitions a load spreads over by hashing alone."""
+        return math.prod(field.count for field in self.fields if isinstance(field, Bucket))
+
     def located(self, rows: DataFrame) -> DataFrame:
         """`rows` with their partition columns."""
         return rows.withColumns(

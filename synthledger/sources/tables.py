@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -209,14 +210,21 @@ class Table:
         return replace(self.append(rows, arranged=arranged), retired=self.paths)
 
     def rewrite(self, files: Iterable[str], rows: DataFrame, *, arranged: bool = False) -> Change:
-        """Write rows that take the place of the given files. Other files stay where they are."""
+        """Write rows that take the place of the given files. Other files stay where they are.
+
+        An untouched partition stays in the table as one folder, however many files it has.
+        """
         retired = set(map(self._relative, files))
-        opened = {_batch_folder(path) for path in retired}.intersection(self.paths)
-        present = map(self._relative, self.scan.inputFiles()) if opened else ()
-        spared = [path for path in present if _batch_folder(path) in opened and path not in retired]
+        touched = {path for file in retired for path in _way_to(file)}
+        leaving = touched.intersection(self.paths)
+        present = map(self._relative, self.scan.inputFiles()) if leaving - retired else ()
+        spared = {
+            next(path for path in way if path not in touched)
+            for way in map(_way_to, present)
+            if way[-1] not in retired and not leaving.isdisjoint(way)
+        }
         written = self.append(rows, arranged=arranged)
-        leaving = tuple(path for path in self.paths if path in opened or path in retired)
-        return Change(self.name, (*spared, *written.added), leaving)
+        return Change(self.name, (*sorted(spared), *written.added), tuple(sorted(leaving)))
 
     def _literal(self, name: str, value: object) -> Column:
         """`value` in the column's own type, because a hash depends on the type."""
@@ -267,5 +275,6 @@ def _new_load() -> str:
     return f"{_LOAD}={uuid.uuid4().hex}"
 
 
-def _batch_folder(path: str) -> str:
-    return "/".join(path.split("/")[:2])
+def _way_to(file: str) -> list[str]:
+    """The folders that hold a file, outermost first, and then the file."""
+    return list(accumulate(file.split("/"), lambda folder, name: f"{folder}/{name}"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from synthledger import schemas
-from synthledger.operators import ledger_fill, profile_pool
+from synthledger.operators import batched_fill, ledger_fill, profile_pool
 from synthledger.operators.batched_fill import BatchFailed, dual_write, fill_by_position
 from synthledger.operators.edits import delete_where
 from synthledger.operators.generation import (
@@ -192,7 +192,28 @@ def test_a_failed_dual_write_batch_leaves_rows_in_neither_table(store):
     assert statuses == {("committed",): 2, ("rolled_back",): 1}
 
 
-def test_positional_fill_follows_skipped_and_repeated_row_numbers(spark, store):
+def test_batches_that_share_commits_still_fail_one_by_one(store, monkeypatch):
+    monkeypatch.setattr(batched_fill, "MAX_COMMITS", 2)
+    mapping = [ColumnMapping("id", "item")]
+    overflows_in_row_16 = ITEMS.with_columns(ColumnSpec("small", INT, g.Sequence(2**31 - 15)))
+    with pytest.raises(BatchFailed) as failure:
+        dual_write(store, overflows_in_row_16, "ids", mapping, 20, RANDOMNESS, 2)
+    assert (failure.value.batch, ids(store)) == (8, list(range(1, 15)))
+
+    repaired = ITEMS.with_columns(ColumnSpec("small", INT, g.Sequence()))
+    dual_write(store, repaired, "ids", mapping, 20, RANDOMNESS, 2)
+    narrow = records(store.read("ids").orderBy("item"))
+    assert ids(store) == [row["item"] for row in narrow] == list(range(1, 21))
+    assert all(row["batch_no"] == (row["item"] + 1) // 2 for row in narrow)
+    assert len({row["saga_id"] for row in narrow}) == 10
+    assert len(store.table("items").paths) == 3
+
+
+@pytest.mark.parametrize("max_commits", [1, 100])
+def test_positional_fill_follows_skipped_and_repeated_row_numbers(
+    spark, store, monkeypatch, max_commits
+):
+    monkeypatch.setattr(batched_fill, "MAX_COMMITS", max_commits)
     rows = [("a", 1, "one"), ("b", 3, None), ("c", 3, ""), ("d", 9, "far"), ("e", 0, "zero")]
     staged = frame(spark, "id string, row_number bigint, name string", rows)
     wide = ITEMS.with_columns(ColumnSpec("id", TEXT, g.Uuid()))
@@ -201,6 +222,7 @@ def test_positional_fill_follows_skipped_and_repeated_row_numbers(spark, store):
     filled = store.read("items")
     assert tuples(filled.select("staged_id", "row_number", "name")) == dict.fromkeys(rows[:3], 1)
     assert filled.select("id").distinct().count() == 3
+    assert len(store.table("items").paths) == min(max_commits, 2)
 
 
 @pytest.mark.parametrize("known", [0, 40])

@@ -261,3 +261,15 @@ def test_percentiles_job(spark, any_dir):
             ranks = (rank for rank, value in enumerate(own, 1) if value == row[f"p{percent}_ms"])
             error = min(abs(rank - percent / 100 * len(own)) for rank in ranks)
             assert error <= 0.001 * len(own) + 1
+
+
+@pytest.mark.parametrize("step", [1, 7001])
+def test_ids_at_offsets_equal_a_plain_sort(spark, as_if_large, step):
+    odd = ["", "a", "a\0", "ab", "é", "éa", "\uffff", "𠮟", "𠮟a"] * 2 + ["hot"] * 9000
+    known = sorted(odd + [f"{number * 7919:x}" for number in range(12_000)])
+    in_order = [*known, *[None] * 500]
+    ledger = frame(spark, "id string", [(value,) for value in reversed(in_order)]).repartition(5)
+    asked = [-1, 0, *range(0, len(in_order), step), len(in_order)]
+    offsets = frame(spark, "row_offset bigint", [(offset,) for offset in asked])
+    expected = Counter((offset, in_order[offset]) for offset in asked[1:-1])
+    assert tuples(paging.ids_at_offsets(ledger, offsets)) == expected

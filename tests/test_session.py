@@ -1,3 +1,4 @@
+import threading
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,22 @@ def test_default_settings_are_taken_back_and_yield_to_the_user(spark):
         assert spark.conf.get(SETTING) == "2000"
 
 
+def test_actions_run_ahead_but_results_and_failures_come_in_order(spark):
+    all_started, started = threading.Barrier(3, timeout=30), []
+
+    def action(number):
+        started.append(number)
+        if number < 3:
+            all_started.wait()
+        return 1 // (number - 2)
+
+    results = session.running_ahead(spark, action, range(100), at_once=3)
+    assert [next(results), next(results)] == [-1, -1]
+    with pytest.raises(ZeroDivisionError):
+        next(results)
+    assert sorted(started) == [0, 1, 2, 3, 4]
+
+
 def test_positions_survive_task_retries(spark, as_if_large):
     ranked = ranking.numbered(flaky(spark.range(0, 1000, 1, 4)), [F.desc("id")])
     assert {row["id"] + row["position"] for row in records(ranked)} == {1000}

@@ -98,6 +98,18 @@ def test_delete_rewrites_only_the_files_with_a_match(filled):
     assert sorted(row["id"] for row in records(filled.read("numbers"))) == list(range(7))
 
 
+def test_a_rewrite_keeps_untouched_partitions_as_whole_folders(spark, store):
+    store.create(NUMBERS)
+    scattered = numbers(spark, 0, 300).repartition(6, "id")
+    store.commit([store.table("numbers").append(scattered, arranged=True)])
+    edits.delete_where(store, "numbers", F.col("id") == 0)
+    assert len(store.table("numbers").paths) <= 3 + 6 < len(files(store))
+    for number in (1, 2, 3, 10):
+        assert edits.delete_where(store, "numbers", F.col("id") == number) == 1
+    kept = sorted(row["id"] for row in records(Store(spark, store.root).read("numbers")))
+    assert kept == sorted(set(range(300)) - {0, 1, 2, 3, 10})
+
+
 def test_update_moves_a_row_to_its_new_partition(filled):
     assert edits.update_where(filled, "numbers", F.col("id") == 7, {"group": 42, "note": "x"}) == 1
     assert list(tuples(filled.table("numbers").where_equal("group", 42))) == [(7, 42, "x")]
