@@ -2,6 +2,10 @@
 
 A narrow scan first finds the files that hold affected rows. Only those are rewritten, in one
 commit; all other files, and with them whole partitions, stay untouched.
+
+The wide rows are not shuffled at all for a condition or a few keys. Many keys are matched in the
+narrow scan, and the wide rows then meet their matches file by file: one shuffle that no hot key can
+skew, and that leaves them grouped by partition.
 """
 
 from __future__ import annotations
@@ -13,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column, quoted, require_columns
+from synthledger.operators.frames import union_all
 from synthledger.operators.joins import spread_join
-from synthledger.session import fits_broadcast, materialize
+from synthledger.session import default_settings, fits_broadcast, materialize
 from synthledger.sources.store import Store
 from synthledger.sources.tables import FILE_PATH, Change, Table
 
@@ -22,29 +27,44 @@ Rewrite = Callable[[DataFrame], DataFrame]
 
 # The column that marks affected rows: null for all others.
 _HIT = "_hit"
+# Where a row is stored.
+_FILE, _PLACE = "_file", "_place"
+
+# Lets a join on file and place use sides that are partitioned by file alone.
+_JOIN_BY_FILE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
 class _Selection:
-    """Adds the mark to rows. If that `shuffles` none, they can be written back as they are read."""
+    """The affected rows of a table: the `files` that hold them, and how to `mark` them there."""
 
+    table: Table
+    files: list[Row]
     mark: Rewrite
-    shuffles: bool = False
+
+    @property
+    def row_count(self) -> int:
+        return sum(file.hits for file in self.files)
+
+    def marked(self, files: list[Row]) -> DataFrame:
+        """All rows of some of the files, the affected ones marked."""
+        return self.mark(_placed(self.table.only(file.path for file in files)))
 
 
 def delete_where(store: Store, name: str, condition: Column) -> int:
     """Delete the rows for which `condition` is true, and return their number."""
-    return _delete(store, name, _where(condition))
+    return _delete(store, _where(store.table(name), condition))
 
 
 def delete_matching(store: Store, name: str, keys: DataFrame) -> int:
     """Delete the rows that agree with a row of `keys` in all its columns; return their number."""
-    return _delete(store, name, _joined_to(keys.distinct().withColumn(_HIT, F.lit(True))))
+    marks = keys.distinct().withColumn(_HIT, F.lit(True))
+    return _delete(store, _joined_to(store.table(name), marks))
 
 
 def update_where(store: Store, name: str, condition: Column, values: Mapping[str, object]) -> int:
     """Set columns to constants or expressions where `condition` is true; return the rows hit."""
-    return _update(store, name, _where(condition), values)
+    return _update(store, _where(store.table(name), condition), values)
 
 
 def update_matching(store: Store, name: str, corrections: DataFrame, key: str) -> int:
@@ -55,7 +75,7 @@ def update_matching(store: Store, name: str, corrections: DataFrame, key: str) -
     targets = [target for target in corrections.columns if target != key]
     marks = corrections.select(quoted(key), F.struct(*map(quoted, targets)).alias(_HIT))
     values = {target: F.col(_HIT)[target] for target in targets}
-    return _update(store, name, _joined_to(marks), values)
+    return _update(store, _joined_to(store.table(name), marks), values)
 
 
 def stage_upsert(table: Table, arrivals: DataFrame, key: str, combine: Rewrite) -> Change:
@@ -65,56 +85,81 @@ def stage_upsert(table: Table, arrivals: DataFrame, key: str, combine: Rewrite)
     one per key.
     """
     marks = arrivals.select(quoted(key), F.lit(True).alias(_HIT))
-    files = [hit.file for hit in _hit_files(table, lambda rows: rows.join(marks, key, "left"))]
+    files = [file.path for file in _hit_files(table, lambda rows: rows.join(marks, key, "left"))]
     if not files:
         return table.append(arrivals)
     return table.rewrite(files, combine(table.only(files).read().unionByName(arrivals)))
 
 
-def _where(condition: Column) -> _Selection:
-    return _Selection(lambda rows: rows.withColumn(_HIT, F.when(condition, True)))
+def _placed(table: Table) -> DataFrame:
+    """The table's rows, each with its file and its place in that file."""
+    places = {_FILE: F.col(FILE_PATH), _PLACE: F.col("_metadata.row_index")}
+    return table.scan.withColumns(places).drop(*table.layout.names)
+
+
+def _where(table: Table, condition: Column) -> _Selection:
+    return _marked_by(table, lambda rows: rows.withColumn(_HIT, F.when(condition, True)))
+
+
+def _marked_by(table: Table, mark: Rewrite) -> _Selection:
+    return _Selection(table, _hit_files(table, mark), mark)
 
 
-def _joined_to(marks: DataFrame) -> _Selection:
-    """Selects rows by a join. It runs twice, and the true size of `marks` decides how."""
+def _joined_to(table: Table, marks: DataFrame) -> _Selection:
+    """Selects rows by a join. The true size of `marks` decides how."""
     marks, key = materialize(marks), marks.drop(_HIT).columns
-    return _Selection(lambda rows: spread_join(rows, marks, key, "left"), not fits_broadcast(marks))
+    if fits_broadcast(marks):
+        return _marked_by(table, lambda rows: spread_join(rows, marks, key, "left"))
 
+    matched = spread_join(_placed(table), marks, key, "inner")
+    hits = materialize(matched.select(_FILE, _PLACE, _HIT))
 
-def _hit_files(table: Table, marked: Rewrite) -> list[Row]:
-    """Each `file` that has affected rows, with the number of those (`hits`) and of all `rows`."""
-    if not table.paths:
-        return []
+    def mark(rows: DataFrame) -> DataFrame:
+        # Repeated paths take no room on disk, so `hits` may only seem small enough to broadcast.
+        by_file = hits.repartition(_FILE).hint("merge")
+        return rows.repartition(_FILE).join(by_file, [_FILE, _PLACE], "left")
+
+    stacked = union_all([_placed(table).select(_FILE, _PLACE), hits.drop(_PLACE)])
+    return _Selection(table, _count_by_file(stacked), mark)
+
+
+def _hit_files(table: Table, mark: Rewrite) -> list[Row]:
+    return _count_by_file(mark(_placed(table))) if table.paths else []
+
+
+def _count_by_file(rows: DataFrame) -> list[Row]:
+    """Each file (`path`) with affected rows, the number of those (`hits`) and of all `rows`."""
     return (
-        marked(table.scan.withColumn("_file", F.col(FILE_PATH)))
-        .groupBy(F.col("_file").alias("file"))
-        .agg(F.count(_HIT).alias("hits"), F.count("*").alias("rows"))
+        rows.groupBy(F.col(_FILE).alias("path"))
+        .agg(F.count(_HIT).alias("hits"), F.count(_PLACE).alias("rows"))
         .where(F.col("hits") > 0)
         .collect()
     )
 
 
-def _delete(store: Store, name: str, selection: _Selection) -> int:
-    table = store.table(name)
-    hits = _hit_files(table, selection.mark)
-    if files := [hit.file for hit in hits]:
+def _delete(store: Store, selection: _Selection) -> int:
+    if selection.files:
         # A file that loses all of its rows is retired without being read.
-        thinned = table.only(hit.file for hit in hits if hit.hits < hit.rows)
-        kept = selection.mark(thinned.read()).where(F.isnull(_HIT))
-        store.commit([table.rewrite(files, kept, arranged=not selection.shuffles)])
-    return sum(hit.hits for hit in hits)
+        thinned = selection.marked([file for file in selection.files if file.hits < file.rows])
+        _rewrite(store, selection, thinned.where(F.isnull(_HIT)))
+    return selection.row_count
 
 
-def _update(store: Store, name: str, selection: _Selection, values: Mapping[str, object]) -> int:
-    table = store.table(name)
-    require_columns(table.definition.schema.names, values, "the update")
-    hits = _hit_files(table, selection.mark)
-    if files := [hit.file for hit in hits]:
+def _update(store: Store, selection: _Selection, values: Mapping[str, object]) -> int:
+    require_columns(selection.table.definition.schema.names, values, "the update")
+    if selection.files:
         assigned = {
             target: F.when(F.isnull(_HIT), column(target)).otherwise(value)
             for target, value in values.items()
         }
-        rows = selection.mark(table.only(files).read()).withColumns(assigned)
-        moved = selection.shuffles or not set(values).isdisjoint(table.layout.sources)
-        store.commit([table.rewrite(files, rows, arranged=not moved)])
-    return sum(hit.hits for hit in hits)
+        rows = selection.marked(selection.files).withColumns(assigned)
+        moved = not set(values).isdisjoint(selection.table.layout.sources)
+        _rewrite(store, selection, rows, moved=moved)
+    return selection.row_count
+
+
+def _rewrite(store: Store, selection: _Selection, rows: DataFrame, *, moved: bool = False) -> None:
+    """Replace the selected files. Rows that may have `moved` are grouped by partition anew."""
+    paths = [file.path for file in selection.files]
+    with default_settings(store.spark, _JOIN_BY_FILE):
+        store.commit([selection.table.rewrite(paths, rows, arranged=not moved)])

@@ -27,8 +27,9 @@ PROFILE_PAGE_ROWS = 20
 MAX_WINDOW_ROWS = 50_000
 # Pages meet rows in blocks of this many positions, which makes a range join an equi-join.
 _BLOCK = 64
-# Offsets meet runs of ids in this many blocks, for the same reason.
-_OFFSET_BLOCKS = 10_000
+# Wanted positions are summed up as zones that are 0.3% of their depth wide. Whatever the number of
+# pages, 64-bit positions fall into fewer than 13,000 zones.
+_ZONES_PER_DOUBLING = 256
 
 
 def page_order(ledger: DataFrame, sort_by: str = "date", descending: bool = True) -> list[Column]:
@@ -48,7 +49,7 @@ def list_pages(
         return _cut(numbered(ledger, order), pages, ledger.columns)
 
     days = _count_days(ledger, sort_by, descending)
-    reached = days.where(F.col("_rows_before") < pages.agg(F.max("_last")).scalar())
+    reached = days.where(_reaches(_page_zones(pages).scalar()))
     return _cut(_rank_days(ledger, reached, sort_by, order), pages, ledger.columns)
 
 
@@ -56,11 +57,11 @@ def profile_pages(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     """The rows of each distinct valid page of a profile's entries, newest first."""
     asked = calls.select(F.col("profile_id").alias(PROFILE), "page_offset", "page_limit")
     pages = _valid_pages(asked, PROFILE_PAGE_ROWS)
-    depths = pages.groupBy(PROFILE).agg(F.max("_last").alias("depth"))
+    zones = _page_zones(pages, PROFILE)
 
     ledger = thinned_to(ledger, asked.select(PROFILE))
     days = _count_days(ledger, "date", True, PROFILE)
-    reached = days.join(depths, PROFILE).where(F.col("_rows_before") < F.col("depth")).drop("depth")
+    reached = days.join(zones, PROFILE).where(_reaches(F.col("_zones"))).drop("_zones")
     ranked = _rank_days(ledger, reached, "date", page_order(ledger), PROFILE)
     return _cut(ranked, pages, ledger.columns, PROFILE)
 
@@ -81,25 +82,41 @@ def _runs_reached(ids: DataFrame, offsets: DataFrame) -> DataFrame:
 
     Two bytes allow fewer than 66,000 heads, which bounds both windows and the result.
     """
-    rows, before = F.col("_rows"), F.col("_rows_before")
-    earlier_rows = F.sum(rows).over(Window.orderBy(F.asc_nulls_last("_head.bytes"))) - rows
-    block_rows = F.lit(ids.count() // _OFFSET_BLOCKS + 1)
-
-    def block(offset: Column) -> Column:
-        return F.call_function("div", offset, block_rows)
-
+    in_order = Window.orderBy(F.asc_nulls_last("_head.bytes"))
+    earlier_rows = F.sum("_rows").over(in_order) - F.col("_rows")
+    position = F.col("row_offset").cast("bigint") + 1
+    zones = _zones_of(offsets.where(position > 0), position, position)
     return (
         ids.groupBy("_head")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_rows_before", earlier_rows)
-        .withColumn("_block", F.explode(F.sequence(block(before), block(before + rows - 1))))
-        .join(offsets.select(block(F.col("row_offset")).alias("_block")).distinct(), "_block")
-        .drop("_block")
-        .distinct()
-        .select("_head", (before - earlier_rows).alias("_skipped"))
+        .where(_reaches(zones.scalar()))
+        .select("_head", (F.col("_rows_before") - earlier_rows).alias("_skipped"))
     )
 
 
+def _zones(first: Column, last: Column) -> Column:
+    """The zones that the positions from `first` to `last` lie in."""
+    ends = (F.floor(F.log2(end + MAX_PAGE_ROWS) * _ZONES_PER_DOUBLING) for end in (first, last))
+    return F.sequence(*ends)
+
+
+def _zones_of(spans: DataFrame, first: Column, last: Column, *within: str) -> DataFrame:
+    """Per group, the `_zones` that any of its spans of positions touches."""
+    touched = spans.select(*within, F.explode(_zones(first, last)).alias("zone"))
+    return touched.groupBy(*within).agg(F.collect_set("zone").alias("_zones"))
+
+
+def _page_zones(pages: DataFrame, *within: str) -> DataFrame:
+    return _zones_of(pages, F.col("page_offset").cast("bigint") + 1, F.col("_last"), *within)
+
+
+def _reaches(zones: Column) -> Column:
+    """Whether any of a counted run's `_rows` lies in one of the zones."""
+    before = F.col("_rows_before")
+    return F.arrays_overlap(_zones(before + 1, before + F.col("_rows")), zones)
+
+
 def _directed(value: Column, descending: bool) -> Column:
     return value.desc_nulls_last() if descending else value.asc_nulls_last()
 

@@ -21,7 +21,7 @@ from synthledger.operators.paging import ids_at_offsets
 from synthledger.operators.ranking import top
 from synthledger.operators.reader import LedgerReader
 from synthledger.schemas import OWNER, PROFILE
-from synthledger.session import Stopwatch
+from synthledger.session import Stopwatch, concurrently, fits_broadcast
 from synthledger.sources.inputs import small_table
 from synthledger.sources.store import Store
 from synthledger.sources.tables import Table
@@ -29,6 +29,8 @@ from synthledger.sources.tables import Table
 log = logging.getLogger(__name__)
 
 PARAMETER_SETS = 50
+KINDS_WITH_REPEATS = ("debit", "id")
+GLIMPSED_ROWS = 20_000
 DEFAULT_RUNS = 5
 FAR_FUTURE = dt.date(2099, 1, 1)
 
@@ -60,22 +62,41 @@ def discover_parameters(ledger: DataFrame, limit: int = PARAMETER_SETS) -> DataF
         "debit": ledger.where(lookups.is_active_debit()).select(
             *debit, F.coalesce("date_of_expire", F.lit(FAR_FUTURE))
         ),
-        "profile": active.select(PROFILE).distinct(),
-        "owner": active.select(OWNER).distinct(),
-        "bonus_type": active.select(PROFILE, "bonus_type_id").distinct(),
-        "quota": ledger.where(lookups.uses_quota()).select("registrar_type_id").distinct(),
-        "expiry": ledger.select(PROFILE, "date_of_expire").distinct(),
-        "registrar": ledger.select("registrar_type_id", "registrar_id").distinct(),
+        "profile": active.select(PROFILE),
+        "owner": active.select(OWNER),
+        "bonus_type": active.select(PROFILE, "bonus_type_id"),
+        "quota": ledger.where(lookups.uses_quota()).select("registrar_type_id"),
+        "expiry": ledger.select(PROFILE, "date_of_expire"),
+        "registrar": ledger.select("registrar_type_id", "registrar_id"),
         "id": ledger.select("id"),
     }
+    is_small = fits_broadcast(ledger)
 
-    def first_tuples(tuples: DataFrame) -> DataFrame:
-        names = [f"p{number}" for number in range(1, len(tuples.columns) + 1)]
-        whole = tuples.toDF(*names).where(" AND ".join(f"{name} IS NOT NULL" for name in names))
-        as_text = whole.select(*(F.col(name).cast("string") for name in names))
-        return top(as_text, names, limit).select("position", *names)
+    def first_tuples(kind: str) -> DataFrame:
+        names = [f"p{number}" for number in range(1, len(candidates[kind].columns) + 1)]
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        tuples = candidates[kind].toDF(*names).where(complete)
+        tuples = tuples.select(*(F.col(name).cast("string") for name in names))
+        if kind not in KINDS_WITH_REPEATS:
+            tuples = (tuples if is_small else _contenders(tuples, limit)).distinct()
+        return top(tuples, names, limit).select("position", *names)
 
-    return labelled("kind", {kind: first_tuples(rows) for kind, rows in candidates.items()})
+    found = concurrently(ledger.sparkSession, first_tuples, candidates)
+    return labelled("kind", dict(zip(candidates, found)))
+
+
+def _contenders(tuples: DataFrame, limit: int) -> DataFrame:
+    """Tuples of text, without most of those that cannot be among the `limit` smallest distinct.
+
+    Any `limit` distinct tuples rule out all greater ones, so a glance at a few rows spares the
+    shuffle of nearly all others, and never changes the result.
+    """
+    glimpsed = sorted(set(tuples.take(GLIMPSED_ROWS)))
+    if not 0 < limit <= len(glimpsed):
+        return tuples
+    bound = [F.lit(value).alias(name) for name, value in glimpsed[limit - 1].asDict().items()]
+    # The first condition is implied by the second, but only it can reach the scan.
+    return tuples.where((tuples[0] <= bound[0]) & (F.struct(*tuples.columns) <= F.struct(*bound)))
 
 
 def run_suite(

@@ -14,7 +14,17 @@ from synthledger.operators.reader import LedgerReader
 from synthledger.schemas import OWNER, PROFILE
 from synthledger.sources.store import Store
 from tests import models
-from tests.support import assert_near, entry, frame, input_records, physical_plan, records, tuples
+from tests.support import (
+    AS_IF_LARGE,
+    assert_near,
+    entry,
+    frame,
+    input_records,
+    physical_plan,
+    records,
+    settings,
+    tuples,
+)
 
 PAGES = [(0, 5), (3, 70), (63, 2), (64, 64), (390, 50), (None, None), (2**31 - 1, 10_000)]
 BAD_PAGES = [(-1, 5), (0, 0), (0, 10_001)]
@@ -273,3 +283,34 @@ def test_ids_at_offsets_equal_a_plain_sort(spark, as_if_large, step):
     offsets = frame(spark, "row_offset bigint", [(offset,) for offset in asked])
     expected = Counter((offset, in_order[offset]) for offset in asked[1:-1])
     assert tuples(paging.ids_at_offsets(ledger, offsets)) == expected
+
+
+def test_deep_pages_rank_only_the_days_around_them(spark, monkeypatch):
+    ranked_days, rank_days = [], paging._rank_days
+
+    def spy(ledger, days, *others):
+        ranked_days.append(days.count())
+        return rank_days(ledger, days, *others)
+
+    monkeypatch.setattr(paging, "_rank_days", spy)
+    day = "date_sub(DATE '2024-06-30', int(id DIV 500)) AS date"
+    ledger = spark.range(100_000).selectExpr("id", day, f"'busy' AS {PROFILE}")
+    offsets = (0, 70_499, 99_999, 2**31 - 1)
+    calls = frame(
+        spark,
+        "profile_id string, page_offset int, page_limit int",
+        [("busy", offset, 2) for offset in offsets],
+    )
+    expected = {(position, position - 1): 1 for position in (1, 2, 70_500, 70_501, 100_000)}
+    for pages in (paging.list_pages, paging.profile_pages):
+        assert tuples(pages(ledger, calls).select("position", "id")) == expected
+    assert ranked_days == [4, 4]
+
+
+def test_a_large_ledger_is_narrowed_before_parameters_are_told_apart(spark, data_dir, monkeypatch):
+    plain = tuples(jobs.discover_parameters(spark, data_dir))
+    monkeypatch.setattr(query_suite, "GLIMPSED_ROWS", 200)
+    with settings(spark, AS_IF_LARGE):
+        narrowed = jobs.discover_parameters(spark, data_dir)
+        assert f"LessThanOrEqual({PROFILE}," in physical_plan(narrowed)
+        assert tuples(narrowed) == plain

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,8 @@ from synthledger.schemas import INT, LONG, TEXT, record
 from synthledger.sources.databases import Database
 from synthledger.sources.layouts import Bucket, Layout
 from synthledger.sources.store import Store
-from synthledger.sources.tables import TableDefinition
-from tests.support import entry, frame, input_records, records, tuples
+from synthledger.sources.tables import Table, TableDefinition
+from tests.support import entry, frame, input_records, physical_plan, records, tuples
 
 NUMBERS = TableDefinition(
     "numbers", record("id", id=LONG, group=INT, note=TEXT), Layout.of(Bucket("group", 4))
@@ -125,6 +126,22 @@ def test_edits_by_key_table(spark, filled, as_if_large):
     assert set(tuples(filled.read("numbers"))) == untouched | {(2, None, "x")}
 
 
+def test_an_edit_by_many_keys_shuffles_rows_by_file_only(spark, filled, as_if_large, monkeypatch):
+    plans, rewrite = [], Table.rewrite
+
+    def spy(table, paths, rows, *, arranged):
+        plans.append(physical_plan(rows))
+        return rewrite(table, paths, rows, arranged=arranged)
+
+    monkeypatch.setattr(Table, "rewrite", spy)
+    before = files(filled)
+    assert edits.delete_matching(filled, "numbers", spark.range(0, 200, 3)) == 34
+    assert set(re.findall(r"hashpartitioning\((\D+)\d+, \d+\)", plans[0])) == {"_file#"}
+    assert plans[0].count("Exchange") == 2
+    assert len(files(filled)) == len(before)
+    assert set(tuples(filled.read("numbers"))) == {(n, n % 10, None) for n in range(100) if n % 3}
+
+
 def test_compaction_merges_only_crowded_partitions(spark, filled):
     filled.append({"numbers": numbers(spark, 100, 101)})
     rows, before = tuples(filled.read("numbers")), files(filled)
