@@ -85,10 +85,10 @@ def run_sql(
     """Run a Spark SQL query over `tables`, offered as temporary views under their names.
 
     Values are bound to `:name` or `?` markers and never become part of the text. Anything but a
-    query raises a ParseException, since a statement that writes would bypass the store.
+    query is refused with an error, since a statement that writes would bypass the store.
     """
-    spark._jsparkSession.sessionState().sqlParser().parseQuery(text.strip().rstrip(";"))
     for name, rows in tables.items():
         rows.createOrReplaceTempView(quoted(name))
     bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
+    spark.sql(f"DESCRIBE QUERY {text}", args=bound)  # Accepts only a query, and runs nothing.
     return spark.sql(text, args=bound)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,13 +82,17 @@ def confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
 
     Time is cut into slots as long as the deadline, and a claim looks for the next delivery in its
     own slot and in the following one. The window holds a key's distinct times within one slot, so
-    a busy key is spread out and claims are never paired with deliveries.
+    a busy key is spread out and claims are never paired with deliveries. Deliveries from before
+    the first claim or too long after the last are not shuffled at all.
     """
     time, is_claim = F.col("time"), F.col("is_claim")
     slot = F.floor(seconds_between(time_literal(EPOCH), time) / deadline_seconds).cast("bigint")
     latest_first = Window.partitionBy("key_hash", "slot").orderBy(time.desc())
+    claims = events.where(F.isnotnull("claim_id"))
+    first, last = (claims.agg(extreme(time)).scalar() for extreme in (F.min, F.max))
     delays = (
-        events.select("key_hash", "time", F.isnotnull("claim_id").alias("is_claim"))
+        events.where(time.between(first, last + dt.timedelta(seconds=deadline_seconds)))
+        .select("key_hash", "time", F.isnotnull("claim_id").alias("is_claim"))
         .distinct()
         .withColumn("slot", F.explode(F.sequence(slot, slot + is_claim.cast("int"))))
         .withColumn("delivery", F.min(F.when(~is_claim, time)).over(latest_first))
@@ -94,7 +100,6 @@ def confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
         .groupBy("key_hash", "time")
         .agg(F.min(millis_between(time, F.col("delivery"))).alias("delay_ms"))
     )
-    claims = events.where(F.isnotnull("claim_id"))
     return spread_join(claims, delays, ["key_hash", "time"], "inner").select("claim_id", "delay_ms")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import time
@@ -21,8 +22,11 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# The JVM does not compile longer methods, and fused code for a wide row exceeds this length.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _setting_lock = threading.Lock()
-_setting_users: Counter[tuple[str, str]] = Counter()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -32,7 +36,7 @@ def build_session(
     builder = SparkSession.builder.appName("synthledger")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **WIDE_ROWS}
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
@@ -77,7 +81,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a written table prunes columns and tells the optimizer its true size.
     """
     path = scratch_dir(rows.sparkSession)
-    rows.write.parquet(path)
+    with default_settings(rows.sparkSession, WIDE_ROWS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -111,7 +116,9 @@ def _plan_bytes(plan: JavaObject) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The estimated size up to which Spark broadcasts a side of a join; negative if never."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -133,7 +140,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
 
 @contextmanager
 def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    slot = (spark._jsparkSession.sessionUUID(), key)
+    slot = (spark, key)
     with _setting_lock:
         ours = slot in _setting_users or spark.conf.get(key, None) is None
         if ours:

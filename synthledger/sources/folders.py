@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -65,5 +67,6 @@ class Folder:
         probe = f"{uuid.uuid4().hex}.probe"
         self.write_text(probe, "")
         wanted = self.modified_ms(probe) - 1
-        self.set_modified_ms(probe, wanted)
+        with suppress(Py4JJavaError):  # A mounted bucket may refuse instead.
+            self.set_modified_ms(probe, wanted)
         return self.modified_ms(probe) == wanted

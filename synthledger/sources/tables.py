@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 from synthledger.functions.columns import column, quoted, require_columns
-from synthledger.session import cores, default_settings, estimated_bytes
+from synthledger.session import WIDE_ROWS, cores, default_settings, estimated_bytes
 from synthledger.sources.folders import Folder
 from synthledger.sources.layouts import Bucket, Layout, Month
 
@@ -33,8 +33,6 @@ MAX_LISTED_PARTITIONS = 10_000
 # Up to this size, reading all columns once is faster than a second Spark job.
 MAX_DIRECT_SEARCH_BYTES = 128 * 2**20
 
-# The JVM does not compile longer methods, and fused code for a wide row exceeds this length.
-_WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # A small load into many partitions costs per file, not per byte, so it should use every core.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
@@ -254,7 +252,7 @@ class Table:
             rows = self.layout.located(self.definition.conform(rows, *outer))
         else:
             rows = self.layout.arranged(self.definition.conform(rows, *outer), *outer)
-        with default_settings(rows.sparkSession, _WIDE_ROWS | (_MANY_FILES if folders else {})):
+        with default_settings(rows.sparkSession, WIDE_ROWS | (_MANY_FILES if folders else {})):
             rows.write.partitionBy(*folders).parquet(f"{self.folder}/{path}")
 
     def _is_located(self, rows: DataFrame) -> bool:

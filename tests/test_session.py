@@ -11,7 +11,7 @@ from synthledger.operators import ingest, ranking
 from tests import models
 from tests.support import input_records, records, settings
 
-SETTING = "spark.sql.codegen.hugeMethodLimit"
+SETTING = "spark.sql.codegen.methodSplitThreshold"
 
 
 def flaky(rows):
@@ -49,6 +49,12 @@ def test_default_settings_are_taken_back_and_yield_to_the_user(spark):
         assert spark.conf.get(SETTING) == "2000"
 
 
+@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("7b", 7), ("2k", 2048), ("1GB", 2**30)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, text, size):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
+        assert session.broadcast_limit(spark) == size
+
+
 def test_actions_run_ahead_but_results_and_failures_come_in_order(spark):
     all_started, started = threading.Barrier(3, timeout=30), []
 

@@ -252,6 +252,12 @@ def test_a_database_copy_is_redone_if_a_retried_task_wrote_twice(spark, monkeypa
     assert tuples(Database.embedded(spark).verified_copy(rows, "numbers", "id")) == tuples(rows)
 
 
+def test_the_round_trip_can_be_repeated_on_one_database(spark, rough_dir):
+    url = Database.embedded(spark).url
+    first, second = (tuples(jobs.database_roundtrip(spark, rough_dir, url)) for _ in range(2))
+    assert first == second and first.total() == len(input_records(rough_dir, "employees"))
+
+
 def test_statistics_job(spark, any_dir, store):
     ledger = input_records(any_dir, "bonus_ledger")
     statistics = records(jobs.analyze_ledger(spark, any_dir, store.root))
