@@ -258,6 +258,14 @@ def test_enrichment_job(spark, any_dir):
     assert len({row[name] for row in rows for name in ("id", schemas.OWNER)}) == 2 * len(rows)
 
 
+def test_streamed_checks_keep_the_request_order_on_an_object_store(spark, data_dir, object_store):
+    requests = input_records(data_dir, "write_requests")
+    outcomes = models.outcomes_one_by_one(requests, input_records(data_dir, "key_claims"))
+    accepted = [number for number, outcome in outcomes.items() if outcome == "accepted"]
+    ledger = records(jobs.stream_checked_ingest(spark, data_dir))
+    assert sorted(row["request_id"] for row in ledger) == sorted(accepted)
+
+
 def test_streamed_saga_status_equals_the_batch_result(spark, data_dir):
     assert tuples(jobs.stream_saga_status(spark, data_dir)) == tuples(saga_status(spark, data_dir))
 
