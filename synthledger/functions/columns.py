@@ -1,8 +1,8 @@
-"""Refer to columns by names that come from user declarations."""
+"""Refer to columns by names that come from user declarations, and to values within a row."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, where Spark would repeat it for each mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def require_columns(available: Iterable[str], wanted: Iterable[str], user: str) -> None:
     """Raise a ValueError naming `user` if it wants a column that is not available."""
     unknown = sorted(set(wanted) - set(available))

@@ -6,6 +6,7 @@ before) can be told from an absent one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -19,8 +20,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from synthledger.functions.columns import quoted
-from synthledger.functions.times import utc_second
+from synthledger.functions.columns import let, quoted
+from synthledger.functions.times import plus_seconds
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -32,13 +33,20 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-_WHOLE_NUMBER = r"\A([+-]?\d+)(?:\.0+)?\z"
-# ISO 8601 day with an optional time and zone: 2024-06-30, 2024-06-30T18:00:01.438+03:00.
+_NUMBER = r"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d{1,3})?\z"
+# An ISO 8601 day (2024-06-30, 2024-W26-7 or 2024-182), then perhaps a time of any precision and a
+# zone. Each of the three parts may be written without its separators.
 _ISO_TIME = (
-    r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+    r"\A(?<year>\d{4})(?<dash>-?)"
+    r"(?:(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"|W(?<week>\d\d)(?:\k<dash>(?<weekday>[1-7]))?"
+    r"|(?<ordinal>\d{3}))"
+    r"(?:[T ](?<hour>[01]\d|2[0-3]|24(?=[0:.,]*(?:[Z+-]|\z)))"
+    r"(?:(?<colon>:?)(?<minute>[0-5]\d)(?:\k<colon>(?<second>[0-5]\d))?)?"
+    r"(?:[.,](?<fraction>\d{1,18})\d*)?"
+    r"(?:Z|(?<sign>[+-])(?<zoneHour>[01]\d|2[0-3])(?::?(?<zoneMinute>[0-5]\d))?)?)?\z"
 )
-_ISO_ZONE = r"\A.{16}[^Z+-]*(.*)"
-_MIDNIGHT = "0000-00-00T00:00:00"
+_ISO_PARTS = re.findall(r"\(\?<(\w+)>", _ISO_TIME)
 
 
 def to_json_object(*fields: Column | str) -> Column:
@@ -55,17 +63,32 @@ def parse_document(text: Column, struct_type: str) -> Column:
     """Parse `text` for `only_object`. Select the result first, so that it is parsed once.
 
     Spark stops reading after the first JSON value. Placing the text in the middle of a larger
-    document makes it read on, which exposes anything that trails the value.
+    document makes it read on, which exposes anything that trails the value. A text could close an
+    array or an object around it by itself, but no trailing text is valid in both.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    schema = f"items array<{struct_type}>, complete boolean, corrupt string"
-    return F.from_json(framed, schema, _READ_OPTIONS)
+
+    def framed(opening: str, closing: str, wanted: str) -> Column:
+        document = F.concat(F.lit(opening), text, F.lit(closing + ',"complete":true}'))
+        return F.from_json(document, wanted + "complete boolean, corrupt string", _READ_OPTIONS)
+
+    return F.struct(
+        framed('{"items":[', "]", f"items array<{struct_type}>, ").alias("in_array"),
+        framed('{"item":', "", "").alias("in_object"),
+    )
 
 
 def only_object(document: Column) -> Column:
     """The object in a parsed document; null unless the text was exactly one JSON object."""
-    intact = document["complete"] & document["corrupt"].isNull()
-    return F.when(intact & (F.size(document["items"]) == 1), F.get(document["items"], 0))
+
+    def intact(frame: Column) -> Column:
+        return frame["complete"] & frame["corrupt"].isNull()
+
+    def sole_item(frames: Column) -> Column:
+        items = frames["in_array"]["items"]
+        whole = intact(frames["in_array"]) & intact(frames["in_object"])
+        return F.when(whole & (F.size(items) == 1), F.get(items, 0))
+
+    return let(document, sole_item)
 
 
 def typed(text: Column, kind: DataType) -> Column:
@@ -74,20 +97,63 @@ def typed(text: Column, kind: DataType) -> Column:
         case StringType():
             return text
         case IntegerType():
-            return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("int")
+            return let(text, _whole_number)
         case BooleanType():
             return F.when(text.isin("true", "false"), text == "true")
         case TimestampNTZType():
-            return _iso_time(text)
+            return let(text, _iso_time)
         case DateType():
-            return _iso_time(text).cast("date")
+            return let(text, _iso_time).cast("date")
     raise ValueError(f"JSON fields cannot be read as {kind.simpleString()}")
 
 
+def _whole_number(text: Column) -> Column:
+    """A 32-bit whole number in any notation, such as 7, 7.0 or 1.2E7."""
+    exact = text.try_cast("decimal(38,28)")
+    # The double exposes a fraction that is too small for the decimal.
+    is_whole = (exact == F.floor(exact)) & (text.try_cast("double") == F.floor(exact))
+    written_out = F.when(is_whole, exact.try_cast("int"))
+    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("int")).when(
+        text.rlike(_NUMBER), written_out
+    )
+
+
 def _iso_time(text: Column) -> Column:
     """ISO 8601 text moved to UTC and cut to the second. Text without a zone is in UTC."""
-    stated = F.regexp_extract(text, r"\A.{10}[T :\d]*", 0)
-    clock = F.overlay(F.lit(_MIDNIGHT), stated, 1)
-    zone = F.regexp_extract(text, _ISO_ZONE, 1)
-    instant = F.concat(clock, F.lit("UTC"), F.replace(zone, F.lit("Z"))).try_cast("timestamp_ltz")
-    return F.when(text.rlike(_ISO_TIME), utc_second(instant))
+
+    def assembled(parts: Column) -> Column:
+        named = {name: parts[place] for place, name in enumerate(_ISO_PARTS)}
+        return plus_seconds(_iso_day(named).cast("timestamp_ntz"), _iso_seconds(named))
+
+    listed = F.regexp_replace(text, _ISO_TIME, ";".join(f"${{{name}}}" for name in _ISO_PARTS))
+    return F.when(text.rlike(_ISO_TIME), let(F.split(listed, ";"), assembled))
+
+
+def _number(digits: Column) -> Column:
+    """Digits as a number; none are 0."""
+    return F.concat(F.lit("0"), digits).cast("int")
+
+
+def _iso_day(parts: dict[str, Column]) -> Column:
+    """The calendar, week or ordinal date; null if its year has no such day."""
+    year, week = _number(parts["year"]), _number(parts["week"])
+    in_week_one = F.make_date(year, F.lit(1), F.lit(4))
+    weekday = F.greatest(_number(parts["weekday"]), F.lit(1))
+    by_week = F.date_add(in_week_one, 7 * (week - 1) + weekday - 1 - F.weekday(in_week_one))
+    by_ordinal = F.date_add(in_week_one, _number(parts["ordinal"]) - 4)
+    by_calendar = F.concat_ws("-", parts["year"], parts["month"], parts["day"]).try_cast("date")
+    return (
+        F.when(parts["month"] != "", by_calendar)
+        .when(parts["week"] != "", F.when(F.weekofyear(by_week) == week, by_week))
+        .when(F.year(by_ordinal) == year, by_ordinal)
+    )
+
+
+def _iso_seconds(parts: dict[str, Column]) -> Column:
+    """Whole seconds from the day's start in UTC. A fraction belongs to the last unit given."""
+    clock = _number(parts["hour"]) * 3600 + _number(parts["minute"]) * 60 + _number(parts["second"])
+    unit = F.when(parts["minute"] == "", 3600).when(parts["second"] == "", 60).otherwise(1)
+    fraction = F.concat(F.lit("0."), parts["fraction"], F.lit("0")).cast("decimal(20,19)")
+    zone = _number(parts["zoneHour"]) * 3600 + _number(parts["zoneMinute"]) * 60
+    to_utc = F.when(parts["sign"] == "-", zone).otherwise(-zone)
+    return clock + F.floor(fraction * unit).cast("int") + to_utc

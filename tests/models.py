@@ -5,6 +5,7 @@ import hashlib
 import json
 import re
 from collections import defaultdict
+from fractions import Fraction
 
 from synthledger import schemas
 
@@ -94,9 +95,11 @@ def _field(value, kind):
     if kind == schemas.FLAG:
         return bool(["false", "true"].index(text))
     if kind == schemas.INT:
-        if not re.fullmatch(r"[+-]?[0-9]+(\.0+)?", text) or not -(2**31) <= float(text) < 2**31:
+        if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text):
             raise ValueError(text)
-        return int(float(text))
+        if Fraction(text).denominator > 1 or not -(2**31) <= Fraction(text) < 2**31:
+            raise ValueError(text)
+        return int(Fraction(text))
     time = dt.datetime.fromisoformat(text)
     time = (time - (time.utcoffset() or dt.timedelta())).replace(tzinfo=None, microsecond=0)
     return time.date() if kind == schemas.DAY else time

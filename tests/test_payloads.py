@@ -12,6 +12,7 @@ from tests.support import frame, records, settings, tuples
 
 NUMBERS = [7, "7", "-007", 5.0, 2**31 - 1, -(2**31), 2**31, 10**30, 1.5, "1.5", "", " 7", "7\n"]
 NUMBERS += ["7 km", "٧", True, [7], {"n": 7}, None]
+NUMBERS += [12000000.0, 2147483647.0, 2147483648.0, 12000000.5, "1.2E7", 1e-40, 1e300, -0.0, "7d"]
 FLAGS = [True, False, "true", "false", "TRUE", "yes", 1, 0, "", [], None]
 TIMES = [
     "2024-06-30",
@@ -30,6 +31,21 @@ TIMES = [
     "2024-06-30T25:00:00",
     "2024-06-30T18:00:00+99:00",
     "2024-06-30T18:00:00 Europe/Paris",
+    "20240630",
+    "20240630T180000Z",
+    "20240630T2330-0500",
+    "2024-06-30T18",
+    "2024-06-30T18+03",
+    "2024-06-30T18:00:01,5Z",
+    "2024-06-30T18:61",
+    "2024-0630",
+    "2024-W26-7",
+    "2024W267T18:00Z",
+    "2025-W01",
+    "2020-W53-5",
+    "2024-W53-1",
+    "2024-W00-1",
+    "2024-W26-8",
     "2024-06",
     "today",
     "",
@@ -39,6 +55,8 @@ TIMES = [
 ]
 TEXTS = ["", " ", 'ё "q" \\ \n 𠮟', "null", 12, True, None]
 FRAMES = ["%s", " %s\n", "%s x", "%s}", "%s]", "%s,{}", "%s{}", "[%s]", "{},%s", "/**/%s"]
+FRAMES += ['%s],"x":[1', '%s,"x":1', '1],"items":[%s']
+FRAMES += ['%s],"complete":true}', '%s,"complete":true}']
 NOT_OBJECTS = ["", "null", "17", "[]", '"text"', "ping", "{", "{'amount': 1, 'values': {}}"]
 BROKEN_INSIDE = [
     '{"x": NaN, "amount": 1, "values": {}}',
@@ -86,6 +104,23 @@ def test_items_are_decoded_as_a_strict_reader_would(spark, ansi):
             assert (row["reason"], row["payload"]) == (reason, given["payload"]), given
 
 
+def test_ordinal_days_and_fractions_of_hours_and_minutes(spark):
+    expected = {
+        "2024-182": dt.datetime(2024, 6, 30),
+        "2024366T18.5": dt.datetime(2024, 12, 31, 18, 30),
+        "2024-06-30T18:00,75+01": dt.datetime(2024, 6, 30, 17, 0, 45),
+        "2024-06-30T24:00:00": dt.datetime(2024, 7, 1),
+        "2024-06-30T24:00:01": None,
+        "2023-366": None,
+        "2024-000": None,
+    }
+    items = [item(number, payload(date=text)) for number, text in enumerate(expected)]
+    decoded = records(outbox.decode(frame(spark, schemas.OUTBOX.schema, items)))
+    assert [(row["date"], row["reason"]) for row in decoded] == [
+        (time, None if time else "bad_payload") for time in expected.values()
+    ]
+
+
 def test_messages_are_decoded_as_a_strict_reader_would(spark):
     tried = {"amount": NUMBERS, "row": NUMBERS, "registrar_id": TEXTS, "new": [{"amount": "x"}]}
     bodies = [json.dumps({"amount": -1, name: v}) for name, values in tried.items() for v in values]
