@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +15,12 @@ def _text(name: str, if_null: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(if_null))
 
 
-def write_hash(key: Sequence[str] = BUSINESS_KEY) -> Column:
+def write_hash(key: Sequence[str] = BUSINESS_KEY, null_as_empty: Collection[str] = ()) -> Column:
     """The fingerprint of single writes: SHA-256 of `name:value` pairs in name order."""
-    pairs = [F.concat(F.lit(f"{name}:"), _text(name, "null")) for name in sorted(key)]
+    pairs = [
+        F.concat(F.lit(f"{name}:"), _text(name, "" if name in null_as_empty else "null"))
+        for name in sorted(key)
+    ]
     return F.sha2(F.concat_ws("|", *pairs), 256)
 
 
@@ -29,3 +32,13 @@ def bulk_hash(key: Sequence[str] = BUSINESS_KEY) -> Column:
 def either_hash() -> Column:
     """One row per fingerprint that the row's business key may have been claimed under."""
     return F.explode(F.array(write_hash(), bulk_hash()))
+
+
+def any_written_hash() -> Column:
+    """`either_hash` for a stored entry, whose missing key text may have been written as empty."""
+    kind, document = BUSINESS_KEY[:2]
+    respelled = (
+        F.when(F.coalesce(*blank).isNull(), write_hash(null_as_empty=blank))
+        for blank in ([kind], [document], [kind, document])
+    )
+    return F.explode(F.array_compact(F.array(write_hash(), bulk_hash(), *respelled)))

@@ -6,13 +6,13 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.times import Moment, as_utc, time_literal
 from synthledger.operators.lookups import is_active, is_valid_on
-from synthledger.operators.ranking import top
-from synthledger.schemas import PROFILE
+from synthledger.operators.ranking import running_total, top
+from synthledger.schemas import PROFILE, WRITE_CLOCKS
 
 DEFAULT_LIMIT = 100
 
@@ -142,20 +142,23 @@ def balances(ledger: DataFrame, day: Moment) -> DataFrame:
 
 
 def overdrafts(ledger: DataFrame) -> DataFrame:
-    """The profiles and bonus types whose active, dated entries summed below 0 at some day's end.
+    """The profiles and bonus types whose active entries summed below 0 at any moment.
 
-    The amount check cannot see these, because it looks at one row. Entries are added up per day
-    first, so the window holds one row per day even for the busiest profile.
+    The amount check cannot see these, because it looks at one row. An entry counts at its `date`,
+    or else when it was written or delivered. Entries of one instant count together, and those with
+    no time at all come last; if only they overdraw, `first_overdrawn_on` is null.
     """
-    account, balance = (PROFILE, "bonus_type_id"), F.col("balance")
-    return (
-        ledger.where(is_active() & F.col("date").isNotNull())
-        .groupBy(*account, F.col("date").cast("date").alias("day"))
+    account, balance = (PROFILE, "bonus_type_id"), F.col("running_total")
+    moments = (
+        ledger.where(is_active())
+        .groupBy(*account, F.coalesce("date", *WRITE_CLOCKS).alias("time"))
         .agg(F.sum("amount").alias("change"))
-        .withColumn("balance", F.sum("change").over(Window.partitionBy(*account).orderBy("day")))
+    )
+    return (
+        running_total(moments, F.col("change"), [F.asc_nulls_last("time")], account)
         .groupBy(*account)
         .agg(
-            F.min(F.when(balance < 0, F.col("day"))).alias("first_overdrawn_on"),
+            F.min(F.when(balance < 0, F.col("time").cast("date"))).alias("first_overdrawn_on"),
             F.min(balance).alias("lowest_balance"),
             F.sum("change").alias("final_balance"),
         )

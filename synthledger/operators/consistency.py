@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from synthledger.functions.draws import Draws
-from synthledger.functions.keys import bulk_hash, either_hash, write_hash
+from synthledger.functions.keys import any_written_hash, bulk_hash, either_hash, write_hash
 from synthledger.functions.times import (
     EPOCH,
     millis_between,
@@ -109,12 +109,13 @@ def lost_writes(
     """The claims of committed writes whose key is neither in the ledger nor on its way there.
 
     Such a key cannot be written again, yet its points were never booked. `undeliverable` tells
-    that the queue holds the write in an item that the drain will refuse.
+    that the queue holds the write in an item that the drain will refuse. Delivery stores empty key
+    text as null, so an entry with a null there answers for both spellings.
     """
     queued = outbox.decode(queue).select(*BUSINESS_KEY, "reason")
     traces = (
         union_all([ledger.select(*BUSINESS_KEY), queued])
-        .select(either_hash().alias("key_hash"), "reason")
+        .select(any_written_hash().alias("key_hash"), "reason")
         .groupBy("key_hash")
         .agg(F.bool_or(F.isnull("reason")).alias("arrives"))
     )
