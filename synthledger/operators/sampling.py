@@ -1,31 +1,37 @@
 """Uniform samples that depend on the seed and the data only, not on how the data is split.
 
-Draws are keyed on a row's values. Identical rows are counted rather than numbered, and their
-separate chances are worked out from that count, so a mass of copies is never sorted.
+Every row arrives at a random time, and the first to come are the sample. Draws are keyed on a row's
+values, so identical rows are counted rather than numbered: among n copies, the next arrival is n
+times sooner. Only rows that can come early enough are counted at all, which leaves a shuffle of
+about the square root of the table.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import quoted
 from synthledger.functions.draws import DEFAULT_SEED, Draws
+from synthledger.operators.joins import spread_join
 from synthledger.operators.ranking import top
-from synthledger.session import cores, materialize
+from synthledger.session import materialize
 
 PROBES = 100
 # A percentage sample aims at this many times the wanted rows, within these limits.
 OVERSAMPLING = 1.5
 MIN_PERCENT, MAX_PERCENT = 0.5, 100.0
 
-_COPIES = "_copies"
-_CHUNK_COPIES = 100_000
+# A probe that should meet a value 50 times meets it under 5 times once in 10**16 runs.
+_EXPECTED_HITS, _MIN_HITS = 50, 5
 
 
 def sample_exact(rows: DataFrame, size: int = PROBES, seed: int = DEFAULT_SEED) -> DataFrame:
     """`size` rows drawn without replacement, or all if there are fewer, numbered by `draw_no`."""
-    return _draw(_counted(rows), size, seed)
+    return _draw(rows, rows.count(), size, seed)
 
 
 def sample_by_percentage(
@@ -34,61 +40,53 @@ def sample_by_percentage(
     """Up to `size` rows of a Bernoulli sample whose percentage is sized to the table.
 
     `sample_pct` and `sampled_rows` describe that sample. If it is empty, the rows are drawn from
-    the whole table instead.
+    the whole table instead. A Bernoulli sample is a binomial number of uniformly drawn rows, so
+    that number is drawn first, and only the rows that are returned are ever fetched.
     """
-    percent = min(MAX_PERCENT, max(MIN_PERCENT, 100 * OVERSAMPLING * size / max(rows.count(), 1)))
-    counted = _counted(rows)
-    sample = materialize(_thinned(counted, percent / 100, seed))
-    sampled_rows = sample.agg(F.sum(_COPIES)).first()[0] or 0
-    drawn = _draw(sample if sampled_rows else counted, size, seed)
-    return drawn.select(
+    total = rows.count()
+    percent = min(MAX_PERCENT, max(MIN_PERCENT, 100 * OVERSAMPLING * size / max(total, 1)))
+    sampled_rows = int(np.random.default_rng(seed % 2**64).binomial(total, percent / 100))
+    return _draw(rows, total, min(size, sampled_rows or size), seed).select(
         *map(quoted, rows.columns),
         F.lit(percent).alias("sample_pct"),
         F.lit(sampled_rows).cast("bigint").alias("sampled_rows"),
     )
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(_COPIES))
-
-
-def _values(counted: DataFrame) -> list[str]:
-    return [quoted(name) for name in counted.columns if name != _COPIES]
-
-
-def _draws(counted: DataFrame, seed: int) -> Draws:
-    return Draws(seed, *(name for name in counted.columns if name != _COPIES))
+def _draw(rows: DataFrame, total: int, size: int, seed: int) -> DataFrame:
+    """The first `size` arrivals. Only the `size` earliest values can contribute any."""
+    values, copies = [quoted(name) for name in rows.columns], F.col("_copies")
+    draws = Draws(seed, *rows.columns) / "arrival"
 
+    def lone_wait(arrived: Column) -> Column:
+        return -F.log1p(-draws.uniform(arrived))
 
-def _draw(counted: DataFrame, size: int, seed: int) -> DataFrame:
-    """Let every copy arrive at an exponentially distributed time, and take the first to come.
+    # By this time, fewer than `size` rows have arrived once in 10**30 runs.
+    horizon = (2 * size + 200) / max(total, 1)
+    contenders = _contenders(rows, lone_wait(F.lit(0)), horizon)
+    counted = contenders.groupBy(*values).agg(F.count("*").alias("_copies"))
+    leaders = counted.orderBy(lone_wait(F.lit(0)) / copies, *values).limit(size)
 
-    Among n copies the next arrival is n times sooner, so a value's first arrival takes one draw.
-    Only the `size` earliest values can contribute, each with at most `size` copies.
-    """
-    values, copies = _values(counted), F.col(_COPIES)
-    draws = _draws(counted, seed) / "arrival"
-
-    def wait(arrived: Column) -> Column:
-        return -F.log1p(-draws.uniform(arrived)) / (copies - arrived)
-
-    leaders = counted.orderBy(wait(F.lit(0)), *values).limit(size)
+    copy = F.col("_copy")
     numbers = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1))
-    arrival = F.sum(wait(F.col("_copy"))).over(Window.partitionBy(*values).orderBy("_copy"))
+    copies_so_far = Window.partitionBy(*values).orderBy(copy)
+    arrival = F.sum(lone_wait(copy) / (copies - copy)).over(copies_so_far)
     arrivals = leaders.withColumn("_copy", numbers).withColumn("_arrival", arrival)
     return top(arrivals, ["_arrival", *values], size, "draw_no").select("draw_no", *values)
 
 
-def _thinned(counted: DataFrame, probability: float, seed: int) -> DataFrame:
-    """Keep each copy with `probability`. Masses of copies are split into chunks and spread."""
-    copies, chunk = F.col(_COPIES), F.col("_chunk")
-    few = counted.where(copies <= _CHUNK_COPIES).withColumn("_chunk", F.lit(0).cast("bigint"))
-    starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_CHUNK_COPIES)))
-    many = counted.where(copies > _CHUNK_COPIES).withColumn("_chunk", starts)
-    tasks = cores(counted.sparkSession)
-    chunks = few.unionByName(many.repartition(tasks, *_values(many)))
+def _contenders(rows: DataFrame, wait: Column, horizon: float) -> DataFrame:
+    """All copies of at least the values whose `wait`, divided by their copies, is within `horizon`.
 
-    draws = _draws(counted, seed) / "percentage"
-    numbers = F.sequence(chunk, F.least(chunk + _CHUNK_COPIES, copies) - 1)
-    kept = F.size(F.filter(numbers, lambda number: draws.chance(probability, number)))
-    return chunks.withColumn(_COPIES, kept).where(copies > 0)
+    Such a value either has a short wait, or so many copies that a probe of the table finds it.
+    What else the probe finds does not affect the sample.
+    """
+    share = min(1.0, math.sqrt(_EXPECTED_HITS * horizon))
+    soon = wait <= horizon * _EXPECTED_HITS / share
+    late = rows.where(~soon).withColumn("_value", F.xxhash64(*map(quoted, rows.columns)))
+    probed = late.select("_value").sample(share, seed=0).groupBy("_value").count()
+    frequent = materialize(probed.where(F.col("count") >= _MIN_HITS).select("_value"))
+    if frequent.isEmpty():
+        return rows.where(soon)
+    copied = spread_join(late, frequent, ["_value"], "semi").drop("_value")
+    return rows.where(soon).unionByName(copied)
