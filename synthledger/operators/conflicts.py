@@ -1,21 +1,20 @@
 """Settle which batches lose a key to an earlier batch.
 
-A batch fails if an earlier batch that passed claims one of its keys. Each verdict can depend on
-the one before, along chains of any length, so a join per link would never finish. Instead, only
-the uses of contested keys are kept and cut into bounded blocks of consecutive batches. Every block
-is swept in order by its own task, which settles whole chains at once and leaves open only what
-hangs on an earlier block. Those verdicts are passed on by a join, and the rest is swept again.
-Each pass settles at least the first block, and usually nearly everything.
+A batch fails if an earlier batch that passed claims one of its keys. Most losers are found by a
+join: they share a key with a batch that has no rival itself. The other verdicts depend on the one
+before, along chains of any length, so a join per link would never finish. Their uses of keys are
+cut into bounded blocks of consecutive batches. Every block is swept in order by its own task, which
+settles whole chains at once and leaves open only what hangs on an earlier block. Those verdicts are
+passed on by a join, and the rest is swept again. Each pass settles at least the first block.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
-from operator import attrgetter
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,9 @@ def outrun_batches(uses: DataFrame, block_uses: int = BLOCK_USES) -> DataFrame:
     `uses` has one row per `batch_id` and `key_hash`; `claims` tells whether the batch would claim
     the key if it passed.
     """
-    failed = [uses.select("batch_id").limit(0)]
+    contested = materialize(_contested(uses))
+    failed = [materialize(_beaten_outright(contested))]
+    uses = spread_join(contested.drop("first_claimer"), failed[0], ["batch_id"], "anti")
     while True:
         contested = materialize(_contested(uses))
         count, earliest = contested.agg(F.count("*"), F.min("batch_id")).first()
@@ -65,33 +66,43 @@ def _contested(uses: DataFrame) -> DataFrame:
     return joined.where(F.col("batch_id") >= F.col("first_claimer"))
 
 
+def _beaten_outright(contested: DataFrame) -> DataFrame:
+    """The batches that use a key of a batch which is the first to claim all of its keys."""
+    rivalled = F.col("first_claimer") < F.col("batch_id")
+    batches = contested.groupBy("batch_id").agg(F.bool_or(rivalled).alias("rivalled"))
+    safe = batches.where(~F.col("rivalled")).select(F.col("batch_id").alias("first_claimer"))
+    beaten = spread_join(contested.where(rivalled), safe, ["first_claimer"], "semi")
+    return beaten.select("batch_id").distinct()
+
+
 def _sweep(contested: DataFrame, earliest: int, blocks: int) -> DataFrame:
     """A `verdict` per batch. The `earliest` batch has no rival before it and always passes."""
 
-    def sweep_block(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (use for frame in frames for use in frame.itertuples(index=False))
-        held, perhaps_held, verdicts = set(), set(), []
-        for batch, group in groupby(rows, attrgetter("batch_id")):
-            uses = list(group)
-            rivalled = [use for use in uses if use.first_claimer < batch]
-            # The block's first batch may have begun in the block before, so it counts as outside.
-            outside = verdicts[0][0] if verdicts else batch
-            if any(use.key_hash in held or use.first_claimer == earliest for use in rivalled):
-                verdict = FAILED
-            elif any(u.key_hash in perhaps_held or u.first_claimer <= outside for u in rivalled):
-                verdict = OPEN
-            else:
-                verdict = PASSED
-            if verdict != FAILED and batch > outside:
-                holder = held if verdict == PASSED else perhaps_held
-                holder.update(use.key_hash for use in uses if use.claims)
-            verdicts.append((batch, verdict))
-        yield pd.DataFrame(verdicts, columns=["batch_id", "verdict"])
+    def sweep_block(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(parts)
+        if not parts:
+            return
+        block = pa.Table.from_batches(parts)
+        keys = block["key_hash"].combine_chunks().dictionary_encode().indices.to_numpy()
+        owner, claimer, claims = (
+            block[name].to_numpy() for name in ("batch_id", "first_claimer", "claims")
+        )
+        batches, starts = np.unique(owner, return_index=True)
+        # The block's first batch may have begun in the block before, so it counts as outside.
+        outside = np.select([claimer == earliest, claimer <= batches[0]], [FAILED, OPEN], PASSED)
+        verdicts = np.maximum.reduceat(np.where(claimer < owner, outside, PASSED), starts)
+        # Per key, the verdict that its claims in the block so far mean for a later user.
+        threats = np.full(len(keys), PASSED)
+        for at, own in enumerate(map(slice, starts[1:], [*starts[2:], None]), 1):
+            verdicts[at] = max(verdicts[at], threats[keys[own]].max())
+            if verdicts[at] != FAILED:
+                threats[keys[own][claims[own]]] = FAILED if verdicts[at] == PASSED else OPEN
+        yield pa.record_batch([batches, verdicts.astype(np.int32)], ["batch_id", "verdict"])
 
     return (
         contested.repartitionByRange(blocks, "batch_id", "key_hash")
         .sortWithinPartitions("batch_id")
-        .mapInPandas(sweep_block, "batch_id bigint, verdict int")
+        .mapInArrow(sweep_block, "batch_id bigint, verdict int")
         .groupBy("batch_id")
         .agg(F.max("verdict").alias("verdict"))
     )
