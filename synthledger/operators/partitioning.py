@@ -14,7 +14,7 @@ from synthledger.operators.joins import spread_join, thinned_to
 from synthledger.session import Stopwatch, cores, estimated_bytes, materialize
 from synthledger.sources.layouts import Bucket, Layout, Month, Prefix
 from synthledger.sources.store import Store
-from synthledger.sources.tables import FILE_PATH, Table, TableDefinition
+from synthledger.sources.tables import BATCH, FILE_PATH, Change, Table, TableDefinition
 
 log = logging.getLogger(__name__)
 
@@ -109,23 +109,17 @@ def hot_values(rows: DataFrame, name: str, min_share: float) -> DataFrame:
 def write_sorted(store: Store, name: str, rows: DataFrame) -> None:
     """Replace an unpartitioned table by `rows`, sorted by their first column with nulls last.
 
-    Files hold disjoint ranges, so a range filter skips most of them. There are at least two files
-    unless all values are equal.
+    Files hold disjoint ranges, so a range filter skips most of them. The last value gets a file of
+    its own, so there are at least two however frequent it is, unless all values are equal.
     """
-    key = column(rows.columns[0])
+    table, key = store.table(name), column(rows.columns[0])
     order = key.asc_nulls_last()
-    files = max(2, cores(store.spark), math.ceil(estimated_bytes(rows) / SORTED_FILE_BYTES))
-
-    def replace_with(ranges: DataFrame) -> None:
-        sorted_rows = ranges.sortWithinPartitions(order)
-        store.commit([store.table(name).overwrite(sorted_rows, arranged=True)])
-
-    replace_with(rows.repartitionByRange(files, order))
-    if store.table(name).scan.select(FILE_PATH).distinct().limit(2).count() == 1:
-        # Nearly all rows share the last value, so the sampled ranges found no border before it.
-        last = rows.select(key).orderBy(key.desc_nulls_first()).limit(1).scalar()
-        flagged = rows.withColumn("_last", key.eqNullSafe(last).cast("int"))
-        replace_with(flagged.repartitionById(2, "_last"))
+    files = max(cores(store.spark), math.ceil(estimated_bytes(rows) / SORTED_FILE_BYTES))
+    last = rows.select(key).orderBy(key.desc_nulls_first()).limit(1).scalar()
+    is_last = key.eqNullSafe(last).cast("int")
+    ranges = rows.repartitionByRange(files, order).withColumn(BATCH, is_last)
+    written = table.append_batches(ranges.sortWithinPartitions(BATCH, order), arranged=True)
+    store.commit([Change(name, retired=table.paths), *written.values()])
 
 
 def with_file_positions(table: Table) -> DataFrame:
