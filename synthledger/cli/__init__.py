@@ -14,15 +14,16 @@ from synthledger.functions.draws import DEFAULT_SEED
 from synthledger.functions.times import as_utc, utc_now
 from synthledger.jobs import all_jobs
 from synthledger.operators import analytics
+from synthledger.operators.batched_fill import BATCH_ROWS
 from synthledger.operators.ledger_fill import MASS_BATCH_ROWS
 from synthledger.operators.query_suite import DEFAULT_RUNS
 from synthledger.operators.relayout import DEFAULT_PAGES
 from synthledger.plans import presets
 from synthledger.schemas import LEDGER
 from synthledger.session import build_session
-from synthledger.sources.feeds import DEFAULT_BATCH_SIZE
 from synthledger.sources.store import MissingTable
 from synthledger.streaming.drain import DEFAULT_INTERVAL_SECONDS
+from synthledger.streaming.runner import DEFAULT_BATCH_SIZE
 
 SHOWN_ROWS = 100
 
@@ -38,6 +39,7 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     filled.add_argument("--rows", type=int, default=1000)
     filled.add_argument("--truncate", action="store_true", help="empty the tables first")
     filled.add_argument("--run-id", help="repeat it to resume a stopped run")
+    streamed.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     streamed.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS)
     streamed.add_argument(
         "--once", dest="interval", action="store_const", help="stop when the backlog is done"
@@ -62,6 +64,7 @@ def build_parser() -> ArgumentParser:
     option("name", choices=sorted(all_jobs()), metavar="name", help="one of %(choices)s")
     option("--data", required=True, help="the folder of input tables")
     option("--store", help="where to keep the tables that the job writes")
+    option("--batch-size", type=int, help="the most rows in a micro-batch of a streaming job")
 
     option = command(commands.generate, stored, drawn, filled)
     option("--scenario", choices=presets.SCENARIOS, default="simple")
@@ -75,6 +78,17 @@ def build_parser() -> ArgumentParser:
     option("--batch-size", type=int, default=MASS_BATCH_ROWS)
     option("--realistic", action="store_true", help="lifelike values instead of sparse ones")
 
+    option = command(commands.fill, stored, drawn, filled)
+    option("kind", choices=("dual_write", "with_checks", "positional"))
+    option("--batch-size", type=int, default=BATCH_ROWS)
+    option("--drop", action="store_true", help="drop the tables first")
+    option("--staged", help="the Parquet table of staged rows for a positional fill")
+
+    option = command(commands.update, stored)
+    option("--where", required=True, help="an SQL condition")
+    option("--set", required=True, action="append", metavar="COLUMN=SQL", dest="assignments")
+    option("--table", default=LEDGER.name)
+
     option = command(commands.clear, stored)
     option("what", choices=("checks", "ledger", "both"))
     option("--drop", action="store_true")
@@ -117,9 +131,8 @@ def build_parser() -> ArgumentParser:
     option("--run-id", required=True, help="repeat it to resume a stopped copy")
     option("--pages", type=int, default=DEFAULT_PAGES)
 
-    batch_size = {"type": int, "default": DEFAULT_BATCH_SIZE}
-    command(commands.drain, stored, streamed)("--batch-size", **batch_size)
-    command(commands.consume, stored, streamed, drawn)("--batch-size", **batch_size)
+    command(commands.drain, stored, streamed)
+    command(commands.consume, stored, streamed, drawn)
     command(commands.watch, stored, streamed, drawn)("requests", help="the folder to watch")
     command(commands.get, stored)("id")
     command(commands.delete, stored)("id")

@@ -20,14 +20,16 @@ from synthledger.operators import (
     consistency,
     edits,
     ingest,
+    ledger_fill,
     maintenance,
+    outbox,
     sagas,
 )
+from synthledger.operators.batched_fill import FillOptions
 from synthledger.operators.bulk_load import bulk_load, widen_staged
-from synthledger.operators.checks import check_each, check_grouped
+from synthledger.operators.checks import Violation, check_each, check_grouped
 from synthledger.operators.frames import labelled
 from synthledger.operators.generation import WriteOptions
-from synthledger.operators.ledger_fill import mass_fill
 from synthledger.operators.profile_pool import assign_profiles, preload_pool, with_profiles
 from synthledger.operators.query_suite import run_suite
 from synthledger.operators.reader import LedgerReader
@@ -37,9 +39,10 @@ from synthledger.operators.value_lists import load_lists
 from synthledger.plans import ledgers, presets
 from synthledger.plans.generators import Randomness
 from synthledger.plans.scenarios import Scenario
-from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX, PROFILE, WRITE_REQUEST
+from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, PROFILE, WRITE_REQUEST
 from synthledger.sources.databases import Database
 from synthledger.sources.feeds import Feed
+from synthledger.sources.inputs import small_table
 from synthledger.sources.store import Store
 from synthledger.streaming.drain import drain_queue
 from synthledger.streaming.runner import StreamOptions
@@ -60,12 +63,19 @@ def _sizes(store: Store, names: Sequence[str]) -> DataFrame:
     return labelled("table_name", sizes)
 
 
+def _require_none(violation: Violation | None) -> None:
+    if violation:
+        raise ValueError(f"batch {violation.batch_id} was refused: {violation.reason}")
+
+
 def job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a job over a folder of input tables."""
     run = all_jobs()[args.name]
-    if args.store and "store_dir" not in inspect.signature(run).parameters:
-        raise ValueError(f"{args.name} writes no tables, so it takes no store")
-    return run(spark, args.data, store_dir=args.store) if args.store else run(spark, args.data)
+    options = {"store_dir": args.store, "batch_size": args.batch_size}
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(run).parameters:
+        raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    return run(spark, args.data, **given)
 
 
 def generate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -92,11 +102,26 @@ def fill_ledger(spark: SparkSession, args: Namespace) -> None:
     """Add made-up entries to the ledger, without checks."""
     spec = ledgers.realistic_ledger() if args.realistic else ledgers.sparse_ledger()
     store, randomness = Store(spark, args.store), _randomness(spark, args, spec.list_names())
-    mass_fill(
+    ledger_fill.mass_fill(
         store, args.rows, randomness, args.batch_size, args.truncate, spec=spec, run_id=args.run_id
     )
 
 
+def fill(spark: SparkSession, args: Namespace) -> None:
+    """Add made-up entries to a ledger and its side tables, committing batch by batch."""
+    store, randomness = Store(spark, args.store), _randomness(spark, args)
+    options = FillOptions(args.batch_size, args.run_id, args.drop, args.truncate)
+    if args.kind == "dual_write":
+        ledger_fill.fill_dual(store, args.rows, randomness, options)
+    elif args.kind == "with_checks":
+        _require_none(ledger_fill.fill_with_checks(store, args.rows, randomness, options))
+    elif args.staged:
+        staged = spark.read.schema(schemas.STAGED_ROW).parquet(args.staged)
+        ledger_fill.fill_positional(store, staged, args.rows, randomness, options)
+    else:
+        raise ValueError("a positional fill needs --staged")
+
+
 def setup(spark: SparkSession, args: Namespace) -> None:
     """Create the ledger, its check tables, the queue and the saga log."""
     administration.set_up(Store(spark, args.store))
@@ -116,15 +141,15 @@ def write(spark: SparkSession, args: Namespace) -> None:
         "outbox": ingest.to_outbox(randomness),
         "broker": ingest.to_broker(),
     }[args.to]
-    feed = None if args.to == "ledger" else Feed.of(store, delivery.table)
+    feed = None if args.to == "ledger" else Feed(store, delivery.table)
     writer = ingest.CheckedWriter(store, delivery, check_grouped if args.grouped else check_each)
     requests = spark.read.schema(WRITE_REQUEST).parquet(args.requests)
     run_id = args.run_id or args.requests
     if args.reuse_profiles:
         store.create(LEDGER)
         preload_pool(store, store.read(LEDGER.name).select(PROFILE))
-        assign_profiles(store, requests, f"profiles of {run_id}", args.reuse_profiles, args.seed)
-        requests = with_profiles(store, requests)
+        assign_profiles(store, requests, run_id, args.reuse_profiles, args.seed)
+        requests = with_profiles(store, requests, run_id)
     writer.write(requests, run_id, feed)
 
 
@@ -134,16 +159,15 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         Store(spark, args.store), ingest.to_ledger(_randomness(spark, args))
     )
     requests = spark.readStream.schema(WRITE_REQUEST).parquet(args.requests)
-    start_checked_ingest(writer, requests, StreamOptions(args.interval)).awaitTermination()
+    options = StreamOptions(args.batch_size, args.interval)
+    start_checked_ingest(writer, requests, options).awaitTermination()
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Bulk-load staged batches, stopping at the first one with a violation."""
     staged = spark.read.schema(schemas.STAGED_ROW).parquet(args.staged)
     widen = widen_staged(_randomness(spark, args))
-    violation = bulk_load(Store(spark, args.store), staged, widen, args.run_id or args.staged)
-    if violation:
-        raise ValueError(f"batch {violation.batch_id} was refused: {violation.reason}")
+    _require_none(bulk_load(Store(spark, args.store), staged, widen, args.run_id or args.staged))
 
 
 def drain(spark: SparkSession, args: Namespace) -> None:
@@ -154,8 +178,8 @@ def drain(spark: SparkSession, args: Namespace) -> None:
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Widen published broker messages to ledger entries in micro-batches."""
     store = Store(spark, args.store)
-    bodies = Feed.of(store, MESSAGES, args.batch_size).stream()
-    options = StreamOptions(args.interval)
+    bodies = Feed(store, MESSAGES).stream()
+    options = StreamOptions(args.batch_size, args.interval)
     start_enrichment(store, bodies, _randomness(spark, args), options).awaitTermination()
 
 
@@ -179,10 +203,16 @@ def get(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run Spark SQL over the store's tables."""
-    store = Store(spark, args.store)
-    tables = {name: store.read(name) for name in store.table_names()}
-    return administration.run_sql(spark, tables, args.text, args.parameters)
+    """Run a Spark SQL query, or SHOW, DESCRIBE or EXPLAIN, over the store's tables."""
+    return administration.Console(Store(spark, args.store)).sql(args.text, args.parameters)
+
+
+def update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give new values to the rows that meet a condition, and count them."""
+    assignments = (text.partition("=") for text in args.assignments)
+    values = {name.strip(): value for name, _, value in assignments}
+    hit = administration.Console(Store(spark, args.store)).update(args.table, args.where, values)
+    return small_table(spark, [{"row_count": hit}], "row_count long")
 
 
 def delete(spark: SparkSession, args: Namespace) -> None:
@@ -194,8 +224,8 @@ def delete(spark: SparkSession, args: Namespace) -> None:
 def stats(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the sizes of the ledger, the check tables and the queue."""
     store = Store(spark, args.store)
-    tables = (store.read(table.name) for table in (LEDGER, CLAIMS, BALANCES, OUTBOX))
-    return administration.store_stats(*tables)
+    tables = (store.read(table.name) for table in (LEDGER, CLAIMS, BALANCES))
+    return administration.store_stats(*tables, outbox.pending(store))
 
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -13,7 +13,7 @@ from synthledger.operators.ingest import Check, CheckedWriter, Delivery
 from synthledger.operators.value_lists import load_lists
 from synthledger.plans.generators import Randomness
 from synthledger.plans.presets import STARTER_LISTS
-from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed, batch_size_for
+from synthledger.sources.feeds import Feed
 from synthledger.sources.inputs import read_input
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
@@ -24,9 +24,6 @@ AS_OF = dt.date(2024, 7, 1)
 # For columns that a job has to make up because its input lacks them.
 MADE_UP = Randomness(as_of=AS_OF, lists=STARTER_LISTS)
 
-# A backlog is worked off in about this many micro-batches, so their size grows with the data.
-MICRO_BATCHES = 3
-
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bonus_ledger")
@@ -49,9 +46,9 @@ def store_copy(store: Store, table: TableDefinition, rows: DataFrame) -> None:
     store.overwrite(table.name, rows)
 
 
-def feed_of(store: Store, table: TableDefinition, backlog: DataFrame) -> Feed:
-    """The store's feed for a table, with batches enlarged if the backlog calls for it."""
-    return Feed.of(store, table, max(DEFAULT_BATCH_SIZE, batch_size_for(backlog, MICRO_BATCHES)))
+def run_of(data_dir: str) -> str:
+    """The run id under which a job writes the requests of an input folder."""
+    return f"requests of {data_dir}"
 
 
 def write_requests(
@@ -65,4 +62,4 @@ def write_requests(
     requests, claims = (
         read_input(store.spark, data_dir, name) for name in ("write_requests", "key_claims")
     )
-    CheckedWriter(store, delivery, check, claims).write(requests, f"requests of {data_dir}", feed)
+    CheckedWriter(store, delivery, check, claims).write(requests, run_of(data_dir), feed)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger import schemas
-from synthledger.jobs.common import MADE_UP, read_ledger, store_copy, with_lists
+from synthledger.jobs.common import MADE_UP, read_ledger, run_of, store_copy, with_lists
 from synthledger.operators import ledger_fill, profile_pool
-from synthledger.operators.batched_fill import dual_write, fill_by_position
+from synthledger.operators.batched_fill import FillOptions
 from synthledger.operators.frames import labelled
 from synthledger.operators.generation import (
     WriteOptions,
@@ -21,7 +22,6 @@ from synthledger.operators.generation import (
     generate_batches,
     generate_rows,
 )
-from synthledger.operators.mapping import ColumnMapping
 from synthledger.operators.sagas import current_status
 from synthledger.operators.scenarios import run_scenario
 from synthledger.plans import ledgers, presets
@@ -135,15 +135,13 @@ def scenario_dual_write(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Generate entries into a narrow and a wide table; count each narrow row's wide matches."""
-    store, wide = Store(spark, store_dir), ledgers.dense_ledger("wide_entries")
-    shared = ["id", *schemas.BUSINESS_KEY, "amount", "created_at"]
-    mapping = [ColumnMapping(name, name) for name in shared]
+    store, shared = Store(spark, store_dir), list(ledger_fill.NARROW_COLUMNS)
     rows = read_ledger(spark, data_dir).count()
-    dual_write(store, wide, "narrow_entries", mapping, rows, MADE_UP)
+    ledger_fill.fill_dual(store, rows, MADE_UP, FillOptions(run_id=data_dir))
 
-    matches = store.read(wide.name).groupBy(*shared).count()
+    matches = store.read(ledger_fill.WIDE_ENTRIES.name).groupBy(*shared).count()
     return (
-        store.read("narrow_entries")
+        store.read(ledger_fill.NARROW_ENTRIES)
         .join(matches, shared, "left")
         .select("batch_no", "saga_id", *shared, F.zeroifnull("count").alias("wide_matches"))
     )
@@ -153,9 +151,10 @@ def scenario_ledger_with_checks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Generate a ledger through the batch checks; show each entry with its claim and balance."""
-    store, spec = Store(spark, store_dir), ledgers.checked_ledger()
+    store, spec = Store(spark, store_dir), ledger_fill.CHECKED_LEDGER
     randomness = with_lists(spark, data_dir, spec.list_names())
-    ledger_fill.fill_with_checks(store, spec, read_ledger(spark, data_dir).count(), randomness)
+    rows = read_ledger(spark, data_dir).count()
+    ledger_fill.fill_with_checks(store, rows, randomness, FillOptions(run_id=data_dir))
 
     entries = store.read(spec.name).select("id", *schemas.BUSINESS_KEY, "amount")
     balances = store.read(schemas.BALANCES.name).selectExpr("id", "amount AS balance_amount")
@@ -180,12 +179,53 @@ def scenario_ledger_with_checks(
 
 def positional_fill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build wide ledger rows by ordinal, taking some columns from the staged rows."""
-    store, wide = Store(spark, store_dir), ledgers.dense_ledger("positional_ledger")
-    staged = read_input(spark, data_dir, "staged_rows")
-    taken = ("registrar_type_id", "registrar_id", "amount")
-    fill_by_position(store, wide, staged, taken, staged.count(), MADE_UP)
-    shown = ("staged_id", "row_number", *taken, "id", "row", schemas.PROFILE, "date")
-    return store.read(wide.name).select(*shown)
+    store, staged = Store(spark, store_dir), read_input(spark, data_dir, "staged_rows")
+    options = FillOptions(run_id=data_dir)
+    ledger_fill.fill_positional(store, staged, staged.count(), MADE_UP, options)
+    return store.read(ledger_fill.POSITIONAL_LEDGER.name).select(
+        "staged_id", "row_number", *ledger_fill.STAGED_COLUMNS, "id", "row", schemas.PROFILE, "date"
+    )
+
+
+def batched_refill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Grow, replay, empty and refill the tables of the three batched fills, counting each time."""
+    store, staged = Store(spark, store_dir), read_input(spark, data_dir, "staged_rows")
+    rows = staged.count()
+    stages = {
+        "first": (rows, FillOptions(run_id="1")),
+        "second": (2 * rows, FillOptions(run_id="2")),
+        "replay": (2 * rows, FillOptions(run_id="2")),
+        "truncate": (rows, FillOptions(run_id="1", truncate_first=True)),
+        "drop": (rows, FillOptions(run_id="1", drop_first=True)),
+    }
+    fills = {
+        "dual_write": (partial(ledger_fill.fill_dual, store), ledger_fill.WIDE_ENTRIES),
+        "with_checks": (partial(ledger_fill.fill_with_checks, store), ledger_fill.CHECKED_LEDGER),
+        "positional": (
+            partial(ledger_fill.fill_positional, store, staged),
+            ledger_fill.POSITIONAL_LEDGER,
+        ),
+    }
+    side_counts = {
+        "narrow_rows": ("dual_write", ledger_fill.NARROW_ENTRIES, F.count("*")),
+        "claims": ("with_checks", schemas.CLAIMS.name, F.count_distinct("key_fields_hash")),
+        "balance_rows": ("with_checks", schemas.BALANCES.name, F.count("*")),
+    }
+
+    def counts_after(name: str, row_count: int, options: FillOptions) -> DataFrame:
+        fill, ledger = fills[name]
+        fill(row_count, MADE_UP, options)
+        sides = {
+            label: store.read(table).agg(count).scalar() if owner == name else F.lit(None)
+            for label, (owner, table, count) in side_counts.items()
+        }
+        entries = F.count("*").alias("ledger_rows"), F.count_distinct("id").alias("distinct_ids")
+        return store.read(ledger.name).agg(*entries).withColumns(sides)
+
+    def through_stages(name: str) -> DataFrame:
+        return labelled("stage", {stage: counts_after(name, *run) for stage, run in stages.items()})
+
+    return labelled("fill", dict(zip(fills, concurrently(spark, through_stages, fills))))
 
 
 def ledger_mass_fill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -232,7 +272,7 @@ def generate_resume(spark: SparkSession, data_dir: str, store_dir: str | None =
     employees = read_input(spark, data_dir, "employees")
     rows, last_id = employees.agg(F.count("*"), F.max("id")).first()
     options = WriteOptions(batch_size=math.ceil(rows / 4), run_id="new employees")
-    if store.progress(options.run_id) is None:
+    if spec.name not in store.table_names() or not store.table(spec.name).paths:
         store_copy(store, TableDefinition(spec.name, employees.schema), employees)
 
     list(islice(generate_batches(store, spec, rows, MADE_UP, options), 2))
@@ -273,8 +313,8 @@ def assign_profiles_with_reuse(
     store = Store(spark, store_dir)
     profile_pool.preload_pool(store, read_ledger(spark, data_dir).select(schemas.PROFILE))
     requests = read_input(spark, data_dir, "write_requests")
-    profile_pool.assign_profiles(store, requests, run_id=f"profiles for {data_dir}")
-    return store.read(profile_pool.ASSIGNMENTS.name)
+    profile_pool.assign_profiles(store, requests, run_of(data_dir))
+    return profile_pool.assignments(store, run_of(data_dir))
 
 
 def ledger_spec_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger.functions.keys import bulk_hash
-from synthledger.jobs.common import MADE_UP, feed_of, read_ledger, store_copy, write_requests
+from synthledger.jobs.common import MADE_UP, read_ledger, run_of, store_copy, write_requests
 from synthledger.operators import consistency, ingest, outbox, sagas
 from synthledger.operators.bulk_load import batch_outcome, bulk_load, widen_staged
 from synthledger.operators.checks import check_grouped
 from synthledger.operators.frames import labelled
 from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX
 from synthledger.session import concurrently
+from synthledger.sources.feeds import Feed
 from synthledger.sources.inputs import read_input
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
@@ -20,12 +21,17 @@ from synthledger.sources.tables import TableDefinition
 _KEY_AND_AMOUNT = "registrar_type_id string, registrar_id string, row int, amount int"
 
 
+def _own(rows: DataFrame, data_dir: str) -> DataFrame:
+    """The rows about this input's requests, in a store that may have seen others."""
+    return rows.where(F.col("run_id") == run_of(data_dir))
+
+
 def checked_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check each write on its own and deliver the accepted ones straight to the ledger."""
     store = Store(spark, store_dir)
     write_requests(store, data_dir, ingest.to_ledger(MADE_UP))
-    outcomes = ingest.ledger_outcomes(store).withColumnRenamed("amount", "ledger_amount")
-    return outcomes.select("request_id", "key_hash", "outcome", "ledger_amount")
+    outcomes = _own(ingest.ledger_outcomes(store), data_dir)
+    return outcomes.selectExpr("request_id", "key_hash", "outcome", "amount AS ledger_amount")
 
 
 def checked_ingest_grouped(
@@ -35,7 +41,8 @@ def checked_ingest_grouped(
     store = Store(spark, store_dir)
     write_requests(store, data_dir, ingest.to_ledger(MADE_UP), check_grouped)
     batches = read_input(spark, data_dir, "write_requests").select("request_id", "batch_id")
-    return batches.join(ingest.ledger_outcomes(store).select("request_id", "outcome"), "request_id")
+    outcomes = _own(ingest.ledger_outcomes(store), data_dir)
+    return batches.join(outcomes.select("request_id", "outcome"), "request_id")
 
 
 def checked_ingest_atomic(
@@ -59,20 +66,20 @@ def checked_enqueue(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Check writes and put the accepted ones on the outbox queue as full JSON entries."""
     store = Store(spark, store_dir)
     write_requests(store, data_dir, ingest.to_outbox(MADE_UP))
-    queue = store.read(OUTBOX.name)
+    queue = _own(ingest.with_requests(store, store.read(OUTBOX.name), "id"), data_dir)
     values = F.from_json("payload", f"values struct<{_KEY_AND_AMOUNT}>")["values"]
     return queue.withColumn("values", values).selectExpr(
-        "id AS request_id", "id AS queue_id", "operation_type", "payload", "values.*"
+        "request_id", "id AS queue_id", "operation_type", "payload", "values.*"
     )
 
 
 def checked_publish(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check writes and publish a short JSON message for each accepted one to the store's feed."""
     store = Store(spark, store_dir)
-    feed = feed_of(store, MESSAGES, read_input(spark, data_dir, "write_requests"))
-    write_requests(store, data_dir, ingest.to_broker(), feed=feed)
-    published = store.read(MESSAGES.name).withColumn("sent", F.from_json("body", _KEY_AND_AMOUNT))
-    return published.selectExpr("message_id AS request_id", "body", "sent.*")
+    write_requests(store, data_dir, ingest.to_broker(), feed=Feed(store, MESSAGES))
+    published = _own(ingest.with_requests(store, store.read(MESSAGES.name), "message_id"), data_dir)
+    sent = F.from_json("body", _KEY_AND_AMOUNT)
+    return published.withColumn("sent", sent).select("request_id", "body", "sent.*")
 
 
 def outbox_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

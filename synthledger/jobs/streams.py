@@ -1,4 +1,8 @@
-"""Jobs that read an input table as a stream, work it off in micro-batches and return the result."""
+"""Jobs that read an input table as a stream, work it off in micro-batches and return the result.
+
+Each takes the most rows of a micro-batch as `batch_size`. Those that also take `first_batch` start
+that small and grow up to it (see `StreamOptions`); None starts at full size.
+"""
 
 from __future__ import annotations
 
@@ -9,138 +13,169 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from synthledger import schemas
-from synthledger.jobs.common import MADE_UP, MICRO_BATCHES, feed_of, write_requests
+from synthledger.jobs.common import MADE_UP, run_of, write_requests
 from synthledger.operators import ingest, outbox
 from synthledger.operators.checks import ACCEPTED
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG, SOURCE_ID
-from synthledger.sources.feeds import feed_path, replay
-from synthledger.sources.inputs import input_path, read_input
+from synthledger.sources.feeds import Feed, stream_table
+from synthledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from synthledger.sources.store import Store
 from synthledger.streaming import drain, views, writes
-from synthledger.streaming.runner import restart_drill
-
+from synthledger.streaming.runner import DEFAULT_BATCH_SIZE, StreamOptions, restart_drill
 
-def _stream(
-    store: Store, data_dir: str, name: str, schema: StructType, order_by: str | None = None
-) -> DataFrame:
-    table, feed = input_path(data_dir, name), feed_path(store, name)
-    return replay(store.spark, table, schema, feed, MICRO_BATCHES, order_by)
+# For streams of narrow rows, where a micro-batch of the queue's size would be mostly overhead.
+BULK_BATCH_SIZE = 10_000_000
+FIRST_BATCH = 32
 
 
-def _entry_stream(store: Store, data_dir: str, *columns: str) -> DataFrame:
-    schema = StructType([schemas.ENTRY[name] for name in columns])
-    return _stream(store, data_dir, LEDGER.name, schema)
+def _stream(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """An input table as a stream; only the given columns, if any."""
+    schema = INPUT_SCHEMAS[name]
+    wanted = StructType([schema[column] for column in columns or schema.names])
+    return stream_table(spark, input_path(data_dir, name), wanted)
 
 
-def _queue_stream(store: Store, data_dir: str) -> DataFrame:
-    return _stream(store, data_dir, OUTBOX.name, OUTBOX.schema, order_by="id")
+def _accounts(store: Store, data_dir: str, **held_up: DataFrame) -> DataFrame:
+    requests = read_input(store.spark, data_dir, "write_requests")
+    return ingest.account_for(store, requests, run_of(data_dir), "registrar_type_id", **held_up)
 
 
 def stream_checked_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = BULK_BATCH_SIZE,
+    first_batch: int | None = FIRST_BATCH,
 ) -> DataFrame:
     """Check arriving writes continuously, through a restart; return the ledger they leave."""
     store = Store(spark, store_dir)
     claims = read_input(spark, data_dir, CLAIMS.name)
     writer = ingest.CheckedWriter(store, ingest.to_ledger(MADE_UP), prior_claims=claims)
-    requests = _stream(store, data_dir, "write_requests", schemas.WRITE_REQUEST, "request_id")
-    restart_drill(partial(writes.start_checked_ingest, writer, requests))
+    start = partial(writes.start_checked_ingest, writer, _stream(spark, data_dir, "write_requests"))
+    restart_drill(start, StreamOptions(batch_size, first_batch=first_batch))
     accepted = ingest.ledger_outcomes(store).where(F.col("outcome") == ACCEPTED)
     return accepted.select("request_id", "key_hash", *schemas.BUSINESS_KEY, "amount")
 
 
 def stream_outbox_drain(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Drain the outbox queue, oldest items first, into typed entries of a bucketed ledger."""
-    store, queue = Store(spark, store_dir), read_input(spark, data_dir, OUTBOX.name)
-    feed = feed_of(store, OUTBOX, queue)
-    feed.publish(queue, data_dir, order_by="id")
-    drain.start_drain(store, feed.stream()).awaitTermination()
+    store, items = Store(spark, store_dir), _stream(spark, data_dir, OUTBOX.name)
+    drain.start_drain(store, items, StreamOptions(batch_size)).awaitTermination()
     return store.read(LEDGER.name).select(
         F.col(SOURCE_ID).alias("queue_id"), *schemas.ENTRY_COLUMNS
     )
 
 
 def stream_outbox_restart(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    first_batch: int | None = FIRST_BATCH,
 ) -> DataFrame:
     """Crash the drain between append and acknowledgement, restart, and trace every item."""
-    store = Store(spark, store_dir)
-    items = _queue_stream(store, data_dir)
-    restart_drill(partial(drain.start_drain, store, items))
-    drain.start_drain(store, items).awaitTermination()  # A further restart must add nothing.
+    store, options = Store(spark, store_dir), StreamOptions(batch_size, first_batch=first_batch)
+    start = partial(drain.start_drain, store, _stream(spark, data_dir, OUTBOX.name))
+    restart_drill(start, options)
+    start(options).awaitTermination()  # A further restart must add nothing.
     return outbox.delivery_report(store, read_input(spark, data_dir, OUTBOX.name))
 
 
 def stream_drain_metrics(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    first_batch: int | None = FIRST_BATCH,
 ) -> DataFrame:
     """Drain the queue and report rows, batches, errors and throughput."""
-    store = Store(spark, store_dir)
-    drain.start_drain(store, _queue_stream(store, data_dir)).awaitTermination()
+    store, options = Store(spark, store_dir), StreamOptions(batch_size, first_batch=first_batch)
+    drain.start_drain(store, _stream(spark, data_dir, OUTBOX.name), options).awaitTermination()
     return drain.drain_metrics(store.read(drain.DRAIN_LOG.name))
 
 
 def stream_broker_enrich(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = BULK_BATCH_SIZE,
 ) -> DataFrame:
     """Consume broker messages and append a full ledger entry for each good one."""
-    store = Store(spark, store_dir)
-    bodies = _stream(store, data_dir, MESSAGES.name, MESSAGES.schema)
-    writes.start_enrichment(store, bodies, MADE_UP).awaitTermination()
+    store, bodies = Store(spark, store_dir), _stream(spark, data_dir, MESSAGES.name)
+    writes.start_enrichment(store, bodies, MADE_UP, StreamOptions(batch_size)).awaitTermination()
     shown = (*schemas.BUSINESS_KEY, "amount", "id", schemas.OWNER, schemas.PROFILE)
     return store.read(LEDGER.name).select(F.col(SOURCE_ID).alias("message_id"), *shown)
 
 
-def write_full_cycle(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def write_full_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> DataFrame:
     """Take requests through the checks and the queue to the ledger, and account for every one."""
-    store, requests = Store(spark, store_dir), read_input(spark, data_dir, "write_requests")
-    feed = feed_of(store, OUTBOX, requests)
-    write_requests(store, data_dir, ingest.to_outbox(MADE_UP), feed=feed)
-    drain.drain_queue(store, feed.batch_size, interval_seconds=None)
-    queued = store.read(OUTBOX.name).select("id")
-    return ingest.account_for(store, requests, "registrar_type_id", still_queued=queued)
+    store = Store(spark, store_dir)
+    write_requests(store, data_dir, ingest.to_outbox(MADE_UP), feed=Feed(store, OUTBOX))
+    drain.drain_queue(store, batch_size, interval_seconds=None)
+    return _accounts(store, data_dir, still_queued=outbox.pending(store).select("id"))
 
 
 def write_broker_cycle(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = BULK_BATCH_SIZE,
 ) -> DataFrame:
     """Take requests through the checks and the broker to the ledger, and account for every one."""
-    store, requests = Store(spark, store_dir), read_input(spark, data_dir, "write_requests")
-    feed = feed_of(store, MESSAGES, requests)
+    store = Store(spark, store_dir)
+    feed, options = Feed(store, MESSAGES), StreamOptions(batch_size)
     write_requests(store, data_dir, ingest.to_broker(), feed=feed)
-    writes.start_enrichment(store, feed.stream(), MADE_UP).awaitTermination()
+    writes.start_enrichment(store, feed.stream(), MADE_UP, options).awaitTermination()
     refused = store.read(schemas.MESSAGE_QUARANTINE.name).select(SOURCE_ID)
-    return ingest.account_for(store, requests, "registrar_type_id", quarantined=refused)
+    return _accounts(store, data_dir, quarantined=refused)
 
 
 def stream_saga_status(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = BULK_BATCH_SIZE,
+    first_batch: int | None = FIRST_BATCH,
 ) -> DataFrame:
     """Keep each write's current status up to date from the stream of status changes."""
-    store = Store(spark, store_dir)
-    changes = _stream(store, data_dir, SAGA_LOG.name, SAGA_LOG.schema)
-    views.start_saga_status(store, changes).awaitTermination()
-    return store.read(views.SAGA_STATUS.name).drop("status_at")
+    store, options = Store(spark, store_dir), StreamOptions(batch_size, first_batch=first_batch)
+    changes = _stream(spark, data_dir, SAGA_LOG.name)
+    views.start_saga_status(store, changes, options).awaitTermination()
+    return views.SAGA_STATUS.read(store).drop("status_at")
 
 
 def stream_consistency_check(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = BULK_BATCH_SIZE,
 ) -> DataFrame:
     """Confirm writes by matching the streams of claims and of entries within 30 seconds."""
-    store = Store(spark, store_dir)
-    claims = _stream(store, data_dir, CLAIMS.name, CLAIMS.schema)
-    entries = _entry_stream(store, data_dir, *schemas.BUSINESS_KEY, "ingested_at")
-    views.start_confirmations(store, claims, entries).awaitTermination()
-    return store.read(views.CONFIRMATIONS.name)
+    store, claims = Store(spark, store_dir), _stream(spark, data_dir, CLAIMS.name)
+    entries = _stream(spark, data_dir, LEDGER.name, *schemas.BUSINESS_KEY, "ingested_at")
+    views.start_confirmations(store, claims, entries, StreamOptions(batch_size)).awaitTermination()
+    return views.CONFIRMATIONS.read(store)
 
 
 def stream_daily_totals(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    batch_size: int = BULK_BATCH_SIZE,
+    first_batch: int | None = FIRST_BATCH,
 ) -> DataFrame:
     """Keep entries and points per business day current while the ledger grows."""
-    store = Store(spark, store_dir)
-    entries = _entry_stream(store, data_dir, "date", "amount")
-    views.start_daily_totals(store, entries).awaitTermination()
-    return store.read(views.DAILY_TOTALS.name)
+    store, options = Store(spark, store_dir), StreamOptions(batch_size, first_batch=first_batch)
+    entries = _stream(spark, data_dir, LEDGER.name, "date", "amount")
+    views.start_daily_totals(store, entries, options).awaitTermination()
+    return views.DAILY_TOTALS.read(store)

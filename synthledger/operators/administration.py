@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -11,20 +12,27 @@ from pyspark.sql import functions as F
 from synthledger import schemas
 from synthledger.functions.columns import quoted
 from synthledger.functions.text import empty_to_null
+from synthledger.operators.edits import update_where
 from synthledger.operators.frames import labelled, union_all
 from synthledger.schemas import BALANCES, CLAIMS, LEDGER, OUTBOX, SAGA_LOG
 from synthledger.sources.store import Store
+from synthledger.sources.tables import Table
 
 CHECK_TABLES = (CLAIMS, BALANCES, OUTBOX)
 STORE_TABLES = (LEDGER, *CHECK_TABLES, SAGA_LOG)
 _WRITE_RECORDS = (
     schemas.MESSAGES,
+    schemas.ACCEPTED_REQUESTS,
     schemas.REJECTED,
     schemas.LOADED_BATCHES,
+    schemas.OUTBOX_RECEIPTS,
     schemas.OUTBOX_QUARANTINE,
     schemas.MESSAGE_QUARANTINE,
 )
 
+# Statements that Spark answers without running or changing anything.
+_INSPECTION = re.compile(r"\s*(SHOW|DESC|DESCRIBE|EXPLAIN)\s", re.IGNORECASE)
+
 
 def set_up(store: Store) -> None:
     """Create whichever of the five tables are missing."""
@@ -32,15 +40,17 @@ def set_up(store: Store) -> None:
 
 
 def clear(store: Store, *, checks: bool = True, ledger: bool = True, drop: bool = False) -> None:
-    """Empty or drop the check tables, the ledger or both, so that runs can start over.
+    """Empty or drop the check tables, the ledger or both.
 
-    The records of past writes and all unread feeds go with the checks. The saga log always stays.
+    The records and run ids of checked writes and all unread feeds go with the checks, and the run
+    ids of fills with the ledger. The saga log always stays.
     """
     tables = [*CHECK_TABLES, *_WRITE_RECORDS] if checks else []
     if ledger:
         tables.append(LEDGER)
     (store.drop if drop else store.truncate)(*(table.name for table in tables))
-    store.start_over(keep_streams=not checks)
+    if checks:
+        store.restart_streams()
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,11 +94,36 @@ def run_sql(
 ) -> DataFrame:
     """Run a Spark SQL query over `tables`, offered as temporary views under their names.
 
-    Values are bound to `:name` or `?` markers and never become part of the text. Anything but a
-    query is refused with an error, since a statement that writes would bypass the store.
+    Values are bound to `:name` or `?` markers and never become part of the text. SHOW, DESCRIBE and
+    EXPLAIN are answered too. Anything else is refused, since a write would bypass the store.
     """
     for name, rows in tables.items():
         rows.createOrReplaceTempView(quoted(name))
     bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    spark.sql(f"DESCRIBE QUERY {text}", args=bound)  # Accepts only a query, and runs nothing.
+    if not _INSPECTION.match(text):
+        spark.sql(f"DESCRIBE QUERY {text}", args=bound)  # Accepts only a query, and runs nothing.
     return spark.sql(text, args=bound)
+
+
+class Console:
+    """Ad-hoc statements and corrections on a store, in a session that sees only its tables."""
+
+    def __init__(self, store: Store) -> None:
+        self._store = Store(store.spark.newSession(), store.root)
+        self._offered: dict[str, Table] = {}
+
+    def sql(self, text: str, parameters: Mapping[str, Any] | Sequence[Any] = ()) -> DataFrame:
+        """`run_sql` over the tables as they are now."""
+        tables = {name: self._store.table(name) for name in self._store.table_names()}
+        for name in self._offered.keys() - tables.keys():
+            self._store.spark.catalog.dropTempView(name)
+        changed = {
+            name: table.read() for name, table in tables.items() if table != self._offered.get(name)
+        }
+        self._offered = tables
+        return run_sql(self._store.spark, changed, text, parameters)
+
+    def update(self, table: str, condition: str, values: Mapping[str, str]) -> int:
+        """Set columns where a condition holds, all as SQL expressions; return the rows hit."""
+        expressions = {name: F.expr(value) for name, value in values.items()}
+        return update_where(self._store, table, F.expr(condition), expressions)

@@ -1,43 +1,57 @@
-"""Fill tables in many small batches of ordinals, each committed on its own.
+"""Fill tables in many small batches, each committed on its own in all of its tables or none.
 
 A Spark job per batch of 100,000 rows would leave a cluster idle. One job therefore writes a whole
 wave of batches, each into its own folder, and they are then committed one by one.
-
-Commits happen in sequence, so millions of them would outlast the writing. In a run of more than
-MAX_COMMITS batches, neighbours that were written without fault share a folder and a commit. A batch
-is still all or nothing, and one that fails still takes no earlier batch with it.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger.functions.draws import Draws
 from synthledger.functions.times import time_literal, utc_now
-from synthledger.operators.generation import RowMaker, ordinals
+from synthledger.operators.generation import RowMaker, continuation, next_ordinal_key, ordinals
 from synthledger.operators.mapping import ColumnMapping, map_columns
 from synthledger.operators.sagas import COMMITTED, ROLLED_BACK
 from synthledger.plans.generators import ORDINAL, Randomness
 from synthledger.plans.specs import TableSpec
 from synthledger.schemas import LONG, SAGA_LOG, TEXT
 from synthledger.session import concurrently, cores
-from synthledger.sources.store import Store
+from synthledger.sources.store import Store, progress_key
 from synthledger.sources.tables import BATCH, Change, TableDefinition
 
 BATCH_ROWS = 100_000
 BATCHES_PER_CORE = 16
-MAX_COMMITS = 256
 
 BATCH_NO = "batch_no"
 
 
+@dataclass(frozen=True)
+class FillOptions:
+    """How a fill runs. Its tables are dropped, then created, then truncated.
+
+    Every run adds new rows. Under a `run_id`, a stopped run continues where it was, without
+    dropping or truncating again. A finished one adds nothing, unless its tables are emptied first.
+    """
+
+    batch_rows: int = BATCH_ROWS
+    run_id: str | None = None
+    drop_first: bool = False
+    truncate_first: bool = False
+
+    def __post_init__(self) -> None:
+        if self.batch_rows < 1:
+            raise ValueError("the batch size must be positive")
+
+
 class BatchFailed(RuntimeError):
     """A batch could not be written. It left no rows, and all earlier batches are committed."""
 
@@ -48,68 +62,119 @@ class BatchFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Wave:
-    """Consecutive batches that one job writes, `per_commit` of them to a folder."""
-
-    batches: range
-    per_commit: int = 1
-
-    def commits(self) -> list[range]:
-        """The batches of each commit, in order."""
-        starts = range(0, len(self.batches), self.per_commit)
-        return [self.batches[start : start + self.per_commit] for start in starts]
-
-    def ordinal_bounds(self, batch_rows: int, row_count: int) -> tuple[int, int]:
-        """The first and the last ordinal of the wave's rows."""
-        rows_before = (self.batches[0] - 1) * batch_rows
-        return rows_before + 1, min(self.batches[-1] * batch_rows, row_count)
-
-    def numbered(self, rows: DataFrame, batch: Column) -> DataFrame:
-        """`rows` with their batch as BATCH_NO, and the first batch of their commit as BATCH."""
-        first_of_commit = batch - (batch - self.batches[0]) % self.per_commit
-        return rows.withColumns({BATCH_NO: batch, BATCH: first_of_commit})
-
-
-def commit_in_waves(
-    store: Store, run_id: str, batches: int, rows_of: Callable[[Wave], Mapping[str, DataFrame]]
-) -> None:
-    """Write batches 1 to `batches` to one or more tables, continuing where `run_id` stopped.
-
-    `rows_of(wave)` gives each table's rows, numbered by the wave and spread over tasks.
-    A wave that fails is halved until the batch at fault is found.
-    """
-    width = BATCHES_PER_CORE * cores(store.spark)
-    while (first := store.progress(run_id, 0) + 1) <= batches:
-        wave = Wave(range(first, min(first + width, batches + 1)), math.ceil(batches / MAX_COMMITS))
-        rows = rows_of(wave)
-        try:
-            written = _write_wave(store, rows)
-        except (PySparkException, Py4JJavaError) as error:
-            if len(wave.batches) == 1:
-                raise BatchFailed(first) from error
-            width = len(wave.batches) // 2
-            continue
-        for together in wave.commits():
-            changes = (table[together[0]] for table in written if together[0] in table)
-            store.commit(changes, {run_id: together[-1]})
-
-
-def _write_wave(store: Store, rows: Mapping[str, DataFrame]) -> list[dict[int, Change]]:
-    return concurrently(
-        store.spark, lambda name: store.table(name).append_batches(rows[name], arranged=True), rows
-    )
-
-
-def batch_of(ordinal: str, batch_rows: int) -> Column:
-    """The batch, numbered from 1, that a row with this ordinal belongs to."""
-    return F.call_function("div", F.col(ordinal) - 1, F.lit(batch_rows)) + 1
-
-
-def _sagas(store: Store, wave: Wave, saga_id: Column, status: str) -> DataFrame:
-    now = time_literal(utc_now())
-    batches = wave.numbered(store.spark.range(wave.batches.start, wave.batches.stop), F.col("id"))
-    return batches.withColumns(
-        {"saga_id": saga_id, "status": F.lit(status), "created_at": now, "updated_at": now}
-    )
+    """Consecutive `ordinals`, cut into batches that are numbered from `first_batch`."""
+
+    ordinals: range
+    first_batch: int
+    batch_rows: int
+
+    @property
+    def batches(self) -> range:
+        count = math.ceil(len(self.ordinals) / self.batch_rows)
+        return range(self.first_batch, self.first_batch + count)
+
+    def split(self, batches: int) -> tuple[Wave, Wave]:
+        """The first so many batches, and the others."""
+        head = replace(self, ordinals=self.ordinals[: batches * self.batch_rows])
+        return head, Wave(self.ordinals[len(head.ordinals) :], head.batches.stop, self.batch_rows)
+
+    def batch_of(self, ordinal: str) -> Column:
+        """The batch of a row with this ordinal."""
+        place = F.col(ordinal) - self.ordinals.start
+        return F.call_function("div", place, F.lit(self.batch_rows)) + self.first_batch
+
+    def rows(self, spark: SparkSession, width: int) -> DataFrame:
+        """The ordinals with their BATCH, spread over tasks as rows of `width` columns need."""
+        numbers = ordinals(spark, self.ordinals.start, len(self.ordinals), width)
+        return numbers.withColumn(BATCH, self.batch_of(ORDINAL))
+
+
+class Fill:
+    """One run of a fill of `tables`. Its progress is forgotten when the first one is emptied."""
+
+    def __init__(
+        self, store: Store, tables: Sequence[TableDefinition], row_count: int, options: FillOptions
+    ) -> None:
+        if row_count < 0:
+            raise ValueError("the row count must not be negative")
+        self.run_id = options.run_id or uuid.uuid4().hex
+        self._store, self._batch_rows, self._table = store, options.batch_rows, tables[0].name
+        self._key = progress_key(self._table, f"fill {self.run_id}")
+
+        saved = store.progress(self._key)
+        is_resumed = saved and 0 < saved["done"] < saved["wanted"]
+        names = [] if is_resumed else [table.name for table in tables]
+        if options.drop_first:
+            store.drop(*names)
+        store.create(*tables, SAGA_LOG)
+        if options.truncate_first:
+            store.truncate(*names)
+
+        if store.progress(self._key) is None:
+            # This count outlives the table, so no two runs ever share a saga.
+            runs = f"fills of {self._table}"
+            number = store.progress(runs, 0) + 1
+            begun = {"number": number, "wanted": row_count, "done": 0, "batches": 0}
+            store.commit([], {runs: number, self._key: begun})
+        self._state = {**store.progress(self._key), "wanted": row_count}
+
+    @property
+    def number(self) -> int:
+        """Which of the table's fills this run is, from 1."""
+        return self._state["number"]
+
+    def missing(self, first_ordinal: int | None = None) -> Wave:
+        """What the run has yet to write. By default, ordinals are places in the run."""
+        first = self._state["done"] + 1 if first_ordinal is None else first_ordinal
+        count = max(self._state["wanted"] - self._state["done"], 0)
+        return Wave(range(first, first + count), self._state["batches"] + 1, self._batch_rows)
+
+    def saga_id(self) -> Column:
+        """The saga of a row's BATCH."""
+        return (Draws("fill", BATCH) / self._table / self.number).uuid()
+
+    def sagas(self, batches: range, status: str) -> DataFrame:
+        """A row of the saga log for each batch."""
+        now = time_literal(utc_now())
+        numbers = self._store.spark.range(batches.start, batches.stop).toDF(BATCH)
+        times = {"created_at": now, "updated_at": now}
+        return numbers.withColumns({"saga_id": self.saga_id(), "status": F.lit(status), **times})
+
+    def write(self, todo: Wave, rows_of: Callable[[Wave], Mapping[str, DataFrame]]) -> None:
+        """Write and commit the batches of `todo`, which must be the next that are `missing`.
+
+        `rows_of(wave)` gives each table's rows with their BATCH, spread over tasks. A wave that
+        fails is halved until the batch at fault is found, whose saga is logged as rolled back.
+        """
+        width = BATCHES_PER_CORE * cores(self._store.spark)
+        while todo.ordinals:
+            wave, later = todo.split(width)
+            rows = {**rows_of(wave), SAGA_LOG.name: self.sagas(wave.batches, COMMITTED)}
+            try:
+                written = self._write_wave(rows)
+            except (PySparkException, Py4JJavaError) as error:
+                if len(wave.batches) == 1:
+                    self._store.append({SAGA_LOG.name: self.sagas(wave.batches, ROLLED_BACK)})
+                    raise BatchFailed(wave.first_batch) from error
+                width = len(wave.batches) // 2
+                continue
+            for number in wave.batches:
+                batch, wave = wave.split(1)
+                self._commit(batch, [table[number] for table in written if number in table])
+            todo = later
+
+    def _write_wave(self, rows: Mapping[str, DataFrame]) -> list[dict[int, Change]]:
+        def write(name: str) -> dict[int, Change]:
+            return self._store.table(name).append_batches(rows[name], arranged=True)
+
+        return concurrently(self._store.spark, write, rows)
+
+    def _commit(self, batch: Wave, changes: list[Change]) -> None:
+        done = self._state["done"] + len(batch.ordinals)
+        state = {**self._state, "done": done, "batches": batch.first_batch}
+        progress = {self._key: state, next_ordinal_key(self._table): batch.ordinals.stop}
+        self._store.commit(changes, progress)
+        self._state = state
 
 
 def dual_write(
@@ -119,39 +184,32 @@ def dual_write(
     mapping: Sequence[ColumnMapping],
     row_count: int,
     randomness: Randomness,
-    batch_rows: int = BATCH_ROWS,
+    options: FillOptions = FillOptions(),
 ) -> None:
-    """Generate the same rows into a wide table and, through `mapping`, into a narrow one.
+    """Generate the same new rows into a wide table and, through `mapping`, into a narrow one.
 
     Each batch is one saga and one commit over both tables; narrow rows carry its `batch_no` and
     `saga_id`. The tables agree without any join, because both compute the same draws.
     """
-    run_id = f"dual write to {wide.name} and {narrow_name}"
-    maker = RowMaker(wide, randomness)
-    saga_id = (Draws(randomness.seed, BATCH_NO) / run_id).uuid()
-    mapping = [*mapping, *(ColumnMapping(name, name) for name in (BATCH_NO, BATCH))]
+    mapping = [*mapping, ColumnMapping(BATCH, BATCH_NO), ColumnMapping(BATCH, BATCH)]
 
-    def rows_of(wave: Wave) -> dict[str, DataFrame]:
-        first, last = wave.ordinal_bounds(batch_rows, row_count)
-        numbers = ordinals(store.spark, first, last - first + 1, len(wide.columns))
+    def both(maker: RowMaker, wave: Wave) -> tuple[DataFrame, DataFrame]:
         # Sorting the bare ordinals by folder spares the writer from sorting the wide rows.
-        batched = wave.numbered(numbers, batch_of(ORDINAL, batch_rows)).sortWithinPartitions(BATCH)
-        rows = maker.complete(batched, ORDINAL, BATCH_NO, BATCH)
-        mapped = map_columns(rows, mapping, randomness, [ORDINAL])
-        return {
-            wide.name: rows,
-            narrow_name: mapped.withColumn("saga_id", saga_id),
-            SAGA_LOG.name: _sagas(store, wave, saga_id, COMMITTED),
-        }
-
-    narrow_schema = rows_of(Wave(range(1, 2)))[narrow_name].drop(BATCH).schema
-    store.create(wide.definition, TableDefinition(narrow_name, narrow_schema), SAGA_LOG)
-    try:
-        commit_in_waves(store, run_id, math.ceil(row_count / batch_rows), rows_of)
-    except BatchFailed as failure:
-        failed = Wave(range(failure.batch, failure.batch + 1))
-        store.append({SAGA_LOG.name: _sagas(store, failed, saga_id, ROLLED_BACK)})
-        raise
+        numbers = wave.rows(store.spark, len(wide.columns)).sortWithinPartitions(BATCH)
+        rows = maker.complete(numbers, ORDINAL, BATCH)
+        return rows, map_columns(rows, mapping, randomness, [ORDINAL])
+
+    _, sample = both(RowMaker(wide, randomness), Wave(range(0), 1, 1))
+    narrow = TableDefinition(narrow_name, sample.drop(BATCH).schema).extended(saga_id=TEXT)
+    fill = Fill(store, [wide.definition, narrow], row_count, options)
+    continued, first_ordinal = continuation(store, wide)
+    maker = RowMaker(continued, randomness)
+
+    def rows_of(wave: Wave) -> dict[str, DataFrame]:
+        rows, mapped = both(maker, wave)
+        return {wide.name: rows, narrow_name: mapped.withColumn("saga_id", fill.saga_id())}
+
+    fill.write(fill.missing(first_ordinal), rows_of)
 
 
 def fill_by_position(
@@ -161,26 +219,26 @@ def fill_by_position(
     taken: Sequence[str],
     row_count: int,
     randomness: Randomness,
-    batch_rows: int = BATCH_ROWS,
+    options: FillOptions = FillOptions(),
 ) -> None:
-    """Write a wide row for each staged row whose `row_number` lies in 1..`row_count`.
+    """Add a wide row for each staged row whose `row_number` lies in 1..`row_count`.
 
-    The `taken` columns come from the staged row and the rest are made up; `staged_id` and
-    `row_number` tell where it came from. Matching against consecutive ordinals is a range filter,
-    so no join is needed, and rows are grouped into batches while they are still narrow.
+    The `taken` columns come from the staged row and the rest are made up anew in each run;
+    `staged_id` and `row_number` tell where it came from. Matching against consecutive ordinals is a
+    range filter, so no join is needed, and rows are grouped into batches while they are narrow.
     """
     optional = (replace(wide.column(name), nullable=True) for name in taken)
-    store.create(wide.with_columns(*optional).definition.extended(staged_id=TEXT, row_number=LONG))
-    maker = RowMaker(wide, randomness, key="staged_id")
+    table = wide.with_columns(*optional).definition.extended(staged_id=TEXT, row_number=LONG)
+    fill = Fill(store, [table], row_count, options)
+    maker = RowMaker(wide, randomness, key="staged_id", scope=f"{wide.name} {fill.number}")
     narrow = staged.select(F.col("id").alias("staged_id"), "row_number", *taken)
 
     def rows_of(wave: Wave) -> dict[str, DataFrame]:
-        in_wave = F.col("row_number").between(*wave.ordinal_bounds(batch_rows, row_count))
-        rows = wave.numbered(narrow.where(in_wave), batch_of("row_number", batch_rows))
+        in_wave = F.col("row_number").between(wave.ordinals[0], wave.ordinals[-1])
+        rows = narrow.where(in_wave).withColumn(BATCH, wave.batch_of("row_number"))
         # Ranges that include the id split a batch that repeated row numbers have made huge.
         tasks = max(len(wave.batches), cores(store.spark))
         rows = rows.repartitionByRange(tasks, BATCH, "staged_id").sortWithinPartitions(BATCH)
         return {wide.name: maker.complete(rows, "staged_id", "row_number", BATCH)}
 
-    batches = math.ceil(row_count / batch_rows)
-    commit_in_waves(store, f"positional fill of {wide.name}", batches, rows_of)
+    fill.write(fill.missing(), rows_of)

@@ -17,6 +17,7 @@ from synthledger.operators.ingest import claim_rows, known_claims
 from synthledger.operators.sagas import final_status
 from synthledger.plans.generators import Randomness
 from synthledger.schemas import BALANCES, CLAIMS, LEDGER, LOADED_BATCHES, SAGA_LOG, WRITE_CLOCKS
+from synthledger.session import materialize
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
 
@@ -66,7 +67,7 @@ def bulk_load(
     now = time_literal(utc_now())
     good = rows.where(outcome == "committed").withColumn("saga_id", saga_id)
     ran = rows.where(outcome != "not_run").groupBy("batch_id").agg(F.count("*").alias("row_count"))
-    ran = ran.select(
+    ran = materialize(ran).select(
         "*",
         F.lit(run_id).alias("run_id"),
         saga_id.alias("saga_id"),

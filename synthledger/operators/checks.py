@@ -53,7 +53,7 @@ def check_each(requests: DataFrame, claims: DataFrame) -> DataFrame:
     A free key goes to its earliest request with a valid amount, so the order is settled by one
     minimum per key instead of a sort. Only disputed keys are joined back.
     """
-    keyed = requests.withColumn("key_hash", write_hash())
+    keyed = materialize(requests.withColumn("key_hash", write_hash()))
     bids = keyed.select("key_hash", F.when(~is_negative(), F.col("request_id")).alias("bid"))
     held = _claimed_among(claims, keyed).withColumn("claim", F.lit(True))
     disputed = (

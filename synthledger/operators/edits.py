@@ -1,4 +1,4 @@
-"""Delete, update and upsert rows of a stored table.
+"""Delete and update rows of a stored table.
 
 A narrow scan first finds the files that hold affected rows. Only those are rewritten, in one
 commit; all other files, and with them whole partitions, stay untouched.
@@ -21,7 +21,7 @@ from synthledger.operators.frames import union_all
 from synthledger.operators.joins import spread_join
 from synthledger.session import default_settings, fits_broadcast, materialize
 from synthledger.sources.store import Store
-from synthledger.sources.tables import FILE_PATH, Change, Table
+from synthledger.sources.tables import FILE_PATH, Table
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -78,19 +78,6 @@ def update_matching(store: Store, name: str, corrections: DataFrame, key: str) -
     return _update(store, _joined_to(store.table(name), marks), values)
 
 
-def stage_upsert(table: Table, arrivals: DataFrame, key: str, combine: Rewrite) -> Change:
-    """Write an upsert into a table with one row per `key`, for the caller to commit.
-
-    `arrivals` holds each key once and is read twice. `combine` reduces stored and arriving rows to
-    one per key.
-    """
-    marks = arrivals.select(quoted(key), F.lit(True).alias(_HIT))
-    files = [file.path for file in _hit_files(table, lambda rows: rows.join(marks, key, "left"))]
-    if not files:
-        return table.append(arrivals)
-    return table.rewrite(files, combine(table.only(files).read().unionByName(arrivals)))
-
-
 def _placed(table: Table) -> DataFrame:
     """The table's rows, each with its file and its place in that file."""
     places = {_FILE: F.col(FILE_PATH), _PLACE: F.col("_metadata.row_index")}

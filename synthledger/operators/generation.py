@@ -12,20 +12,11 @@ from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column, quoted
 from synthledger.functions.draws import Draws
-from synthledger.operators.joins import spread_join
-from synthledger.plans.generators import (
-    ORDINAL,
-    ListChoice,
-    LongList,
-    RandomInt,
-    Randomness,
-    Sequence,
-)
+from synthledger.plans.generators import ORDINAL, Randomness, Sequence
 from synthledger.plans.specs import ColumnSpec, TableSpec
-from synthledger.schemas import LONG
 from synthledger.session import Stopwatch, cores, running_ahead
-from synthledger.sources.store import Store
-from synthledger.sources.tables import Change, Table
+from synthledger.sources.store import Store, progress_key
+from synthledger.sources.tables import BATCH, Change, Table
 
 log = logging.getLogger(__name__)
 
@@ -77,12 +68,11 @@ class RowMaker:
         self._randomness = randomness
         self._draws = Draws(randomness.seed, key) / (scope or spec.name)
         self._built: dict[str, Column] = {}
-        self._long_lists = {
-            item.name: entries
+        self._joined = [
+            item.name
             for item in spec.columns
-            if isinstance(item.generator, ListChoice)
-            and isinstance(entries := randomness.lists.get(item.generator.list_name), LongList)
-        }
+            if any(map(randomness.long_list, item.generator.list_names()))
+        ]
 
     def complete(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The spec's columns and then `keep`. Columns that `rows` has win; the rest are made up."""
@@ -91,15 +81,14 @@ class RowMaker:
     def complete_for_writing(self, rows: DataFrame, *keep: str) -> DataFrame:
         """`complete`, with the rows already grouped by the partitions of the spec's layout.
 
-        They are shuffled while they are still narrow, and widened only in the writing task.
+        They are shuffled while they are still narrow, and widened only in the writing task. If
+        BATCH is kept, they are grouped by it first.
         """
-        layout = self.spec.layout
-        early = dict.fromkeys([*rows.columns, *layout.sources, *self._long_lists])
-        return self.complete(layout.arranged(self._select(rows, early)), *keep, *layout.names)
+        layout, outer = self.spec.layout, [name for name in keep if name == BATCH]
+        early = self._select(rows, dict.fromkeys([*rows.columns, *layout.sources, *self._joined]))
+        return self.complete(layout.arranged(early, *outer), *keep, *layout.names)
 
     def _select(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
-        for name in sorted(self._long_lists.keys() - rows.columns):
-            rows = self._with_list_entry(rows, name)
         supplied = set(rows.columns)
         return rows.select(*(quoted(n) if n in supplied else self._made_up(n) for n in names))
 
@@ -108,15 +97,6 @@ class RowMaker:
             self._built[name] = self.spec.column(name).expression(self._draws, self._randomness)
         return self._built[name]
 
-    def _with_list_entry(self, rows: DataFrame, name: str) -> DataFrame:
-        """Fill a column from a long list, by drawing a position and joining on it."""
-        declared, source = self.spec.column(name), self._long_lists[name]
-        position = replace(declared, type=LONG, generator=RandomInt(1, source.size))
-        drawn = rows.withColumn("_position", position.expression(self._draws, self._randomness))
-        entries = source.entries.select("position", F.col("entry").cast(declared.type))
-        joined = spread_join(drawn, entries.toDF("_position", name), ["_position"], "left")
-        return joined.drop("_position")
-
 
 def ordinals(spark: SparkSession, first: int, count: int, width: int = 1) -> DataFrame:
     """`count` consecutive ordinals, in as many tasks as rows of `width` columns call for."""
@@ -136,16 +116,24 @@ def generate_rows(
 
 def prepare_table(store: Store, spec: TableSpec, options: WriteOptions) -> Table:
     """Drop, create and truncate as asked, unless the run is already under way."""
-    if store.progress(options.run_id) is None:
+    run = _run_key(spec, options)
+    if store.progress(run) is None:
         if options.drop_first:
             store.drop(spec.name)
         if options.create_table:
             store.create(spec.definition)
         if options.truncate_first:
             store.truncate(spec.name)
+        if run and spec.name in store.table_names():
+            store.commit([], {run: 0})
     return store.table(spec.name)
 
 
+def next_ordinal_key(table: str) -> str:
+    """Where the store keeps the first ordinal that a table has not been given yet."""
+    return progress_key(table, "next ordinal")
+
+
 def generate_batches(
     store: Store,
     spec: TableSpec,
@@ -163,10 +151,9 @@ def generate_batches(
     _require_row_count(row_count)
     randomness.require_lists(spec.list_names())
     table = prepare_table(store, spec, options)
-    written = store.progress(options.run_id, 0)
-    ordinal, ordinal_mark = written + 1, f"next ordinal of {spec.name}"
-    if options.resume_sequences:
-        spec, ordinal = _continuation(table, spec, store.progress(ordinal_mark, 1))
+    run = _run_key(spec, options)
+    written = store.progress(run, 0)
+    spec, ordinal = continuation(store, spec) if options.resume_sequences else (spec, written + 1)
     maker = RowMaker(spec, randomness)
     batch_size = max(0, options.batch_size or 0) or max(1, row_count)
     missing = range(ordinal, ordinal + row_count - written)
@@ -181,8 +168,8 @@ def generate_batches(
     at_once = _batches_at_once(store.spark, spec, batch_size)
     for batch, change, duration_ms in running_ahead(store.spark, write, batches, at_once):
         written += len(batch)
-        run = {options.run_id: written} if options.run_id else {}
-        store.commit([change], {ordinal_mark: batch.stop, **run})
+        progress = {run: written} if run else {}
+        store.commit([change], {next_ordinal_key(spec.name): batch.stop, **progress})
         report = BatchReport(spec.name, len(batch), duration_ms)
         log.info("%s, %d rows to go", report, row_count - written)
         yield report
@@ -213,12 +200,16 @@ def drift_from_spec(rows: DataFrame, spec: TableSpec, randomness: Randomness) ->
             F.lit(declared.name).alias("column_name"),
             F.lit(declared.null_share).alias("declared_null_share"),
             F.try_divide(F.count("*") - F.count(value), F.count("*")).alias("null_share"),
-            F.count_if(~declared.generator.admits(value, randomness)).alias("foreign_values"),
+            declared.generator.count_foreign(rows, value, randomness).alias("foreign_values"),
         )
 
     return rows.agg(F.array(*map(drift, spec.columns)).alias("columns")).select(F.inline("columns"))
 
 
+def _run_key(spec: TableSpec, options: WriteOptions) -> str | None:
+    return progress_key(spec.name, options.run_id and f"run {options.run_id}")
+
+
 def _require_row_count(count: int) -> None:
     if count < 0:
         raise ValueError("the row count must not be negative")
@@ -237,16 +228,17 @@ def _batches_at_once(spark: SparkSession, spec: TableSpec, batch_size: int) -> i
     return min(MAX_BATCHES_AT_ONCE, math.ceil(cores(spark) / tasks))
 
 
-def _continuation(table: Table, spec: TableSpec, unused_ordinal: int) -> tuple[TableSpec, int]:
+def continuation(store: Store, spec: TableSpec) -> tuple[TableSpec, int]:
     """The spec and first ordinal with which new rows follow those that the table holds.
 
     Without a sequence to go by, ordinals only have to be new, even after rows were deleted.
     """
+    table = store.table(spec.name)
     if not table.paths:
         return spec, 1
     counter = next((item for item in spec.columns if isinstance(item.generator, Sequence)), None)
     if counter is None:
-        return spec, max(unused_ordinal, table.read().count() + 1)
+        return spec, max(store.progress(next_ordinal_key(spec.name), 1), table.read().count() + 1)
 
     start, step = counter.generator.start, counter.generator.step
     farthest = F.max if step > 0 else F.min

@@ -2,6 +2,10 @@
 
 Every request is a saga. An accepted one leaves a claim, a balance row and a delivery; a rejected
 one leaves only its reason. Since all of it is committed together, there is nothing to undo.
+
+Request ids need only be unique within a run. The store gives each request a number of its own,
+`source_id`, from which the ids of its saga, claim, entry, queue item and message are derived. It is
+the request's id if that lies above all earlier numbers; otherwise the whole run is shifted up.
 """
 
 from __future__ import annotations
@@ -21,27 +25,36 @@ from synthledger.operators.entries import entry_maker, normalised
 from synthledger.operators.frames import labelled, union_all
 from synthledger.operators.sagas import final_status
 from synthledger.plans.generators import Randomness
-from synthledger.schemas import BALANCES, CLAIMS, LEDGER, REJECTED, SAGA_LOG, SOURCE_ID
+from synthledger.schemas import (
+    ACCEPTED_REQUESTS,
+    BALANCES,
+    CLAIMS,
+    LEDGER,
+    REJECTED,
+    SAGA_LOG,
+    SOURCE_ID,
+)
 from synthledger.session import materialize
 from synthledger.sources.feeds import Feed
-from synthledger.sources.store import Store
-from synthledger.sources.tables import Change, TableDefinition
+from synthledger.sources.store import Staged, Store, progress_key
+from synthledger.sources.tables import TableDefinition
 
 Check = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Belongs to no table, so that numbers are not used again after any of them is emptied.
+_LAST_NUMBER = "last write number"
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """Where accepted requests go, how they are shaped for it, and which column names them."""
+    """Where accepted requests go, and how they are shaped for it."""
 
     table: TableDefinition
     shape: Callable[[DataFrame], DataFrame]
-    request_column: str
 
 
 def _as_entry(accepted: DataFrame) -> DataFrame:
-    renames = {"request_id": SOURCE_ID, "requested_at": "created_at", "decided_at": "ingested_at"}
-    return accepted.withColumnsRenamed(renames)
+    return accepted.withColumnsRenamed({"requested_at": "created_at", "decided_at": "ingested_at"})
 
 
 def to_ledger(randomness: Randomness) -> Delivery:
@@ -52,31 +65,32 @@ def to_ledger(randomness: Randomness) -> Delivery:
         narrow = normalised(_as_entry(accepted)).fillna({"amount": 0})
         return maker.complete_for_writing(narrow, *schemas.WRITE_CLOCKS, SOURCE_ID)
 
-    return Delivery(LEDGER, shape, SOURCE_ID)
+    return Delivery(LEDGER, shape)
 
 
 def to_outbox(randomness: Randomness) -> Delivery:
-    """Queue full entries as JSON. An item's id is its request's, so the order is kept."""
+    """Queue full entries as JSON. An item's id is its request's number, so the order is kept."""
     maker = entry_maker(randomness, "request")
 
     def shape(accepted: DataFrame) -> DataFrame:
         entries = maker.complete(_as_entry(accepted), *schemas.WRITE_CLOCKS, SOURCE_ID)
         return outbox.encode(entries, item_id=F.col(SOURCE_ID), queued_at=F.col("ingested_at"))
 
-    return Delivery(schemas.OUTBOX, shape, "id")
+    return Delivery(schemas.OUTBOX, shape)
 
 
 def to_broker() -> Delivery:
-    """Publish key and amount only, and leave the rest to a consumer."""
+    """Publish key and amount only, and leave the rest to a consumer. A null amount is sent as 0."""
 
     def shape(accepted: DataFrame) -> DataFrame:
-        return messages.encode(accepted, F.col("request_id"), sent_at=F.col("decided_at"))
+        deliverable = accepted.fillna({"amount": 0})
+        return messages.encode(deliverable, F.col(SOURCE_ID), sent_at=F.col("decided_at"))
 
-    return Delivery(schemas.MESSAGES, shape, "message_id")
+    return Delivery(schemas.MESSAGES, shape)
 
 
-def claim_rows(rows: DataFrame, claim_id: Column, claimed_at: Column) -> DataFrame:
-    """One claim for each row with a `key_hash` and a `saga_id`.
+def claim_rows(rows: DataFrame, claim_id: Column, claimed_at: Column, *keep: str) -> DataFrame:
+    """One claim for each row with a `key_hash` and a `saga_id`, followed by its columns `keep`.
 
     Like the ledger, claims keep whole seconds; otherwise an entry could seem to precede its claim.
     """
@@ -86,6 +100,7 @@ def claim_rows(rows: DataFrame, claim_id: Column, claimed_at: Column) -> DataFra
         F.col("key_hash").alias("key_fields_hash"),
         whole_second(claimed_at).alias("created_at"),
         "saga_id",
+        *keep,
     )
 
 
@@ -95,9 +110,9 @@ def known_claims(store: Store, prior_claims: DataFrame | None) -> DataFrame:
     return own if prior_claims is None else own.unionByName(prior_claims)
 
 
-def _check_id(request_id: str) -> Column:
+def _check_id() -> Column:
     """The id of a request's claim and of its balance row."""
-    return Draws("check", request_id).uuid()
+    return Draws("check", SOURCE_ID).uuid()
 
 
 @dataclass(frozen=True)
@@ -105,7 +120,7 @@ class CheckedWriter:
     """Checks requests against a store and delivers the accepted ones.
 
     `check` is `check_each` or `check_grouped`. `prior_claims` are claims kept outside the store,
-    which count as well. Request ids must be unique over the life of the store.
+    which count as well.
     """
 
     store: Store
@@ -114,83 +129,98 @@ class CheckedWriter:
     prior_claims: DataFrame | None = None
 
     def create_tables(self) -> None:
-        self.store.create(CLAIMS, BALANCES, SAGA_LOG, REJECTED, self.delivery.table)
+        records = (CLAIMS, BALANCES, SAGA_LOG, ACCEPTED_REQUESTS, REJECTED)
+        self.store.create(*records, self.delivery.table)
 
     def write(self, requests: DataFrame, run_id: str, feed: Feed | None = None) -> None:
-        """Process requests, unless a run with this id has already been committed.
+        """Process requests, unless a run with this id was committed since the claims were cleared.
 
-        The run's queue items or messages are then handed to `feed` in request order. That too
-        happens once, so a stop between the two steps is mended by calling again.
+        The run's queue items or messages are then handed to `feed`. That too happens once, so a
+        stop between the two steps is mended by calling again.
         """
         self.create_tables()
-        name = self.delivery.table.name
-        if not self.store.progress(run_id):
-            changes = self.stage(requests, run_id)
-            (delivered,) = (change.added for change in changes if change.table == name)
-            self.store.commit(changes, {run_id: delivered})
-        if feed and not feed.has(run_id):
-            own = self.store.table(name).at(self.store.progress(run_id))
-            feed.publish(own.read(), run_id, order_by=self.delivery.request_column)
-
-    def stage(self, requests: DataFrame, run_id: str) -> list[Change]:
-        """Judge requests and write all resulting rows, for the caller to commit."""
-        judged = self.check(requests, known_claims(self.store, self.prior_claims))
-        stamps = {
-            "saga_id": (Draws("saga", "request_id") / run_id).uuid(),
-            "decided_at": time_literal(utc_now()),
-        }
-        decided = materialize(judged.withColumns(stamps))
+        name, run = self.delivery.table.name, progress_key(CLAIMS.name, f"write {run_id}")
+        if self.store.progress(run) is None:
+            staged = self.stage(self.judge(requests), run_id)
+            (delivered,) = (change.added for change in staged.changes if change.table == name)
+            self.store.commit(staged.changes, {**staged.progress, run: delivered})
+        if feed:
+            (path,) = self.store.progress(run)
+            feed.publish(self.store.table(name).at([path]).read(), path)
+
+    def judge(self, requests: DataFrame) -> DataFrame:
+        """The requests with their `key_hash` and `outcome`, given the claims as they are now."""
+        return materialize(self.check(requests, known_claims(self.store, self.prior_claims)))
+
+    def stage(self, judged: DataFrame, run_id: str) -> Staged:
+        """Write all rows that result from judged requests, for the caller to commit."""
+        first, last = judged.agg(F.min("request_id"), F.max("request_id")).first()
+        used = self.store.progress(_LAST_NUMBER)
+        shift = 0 if None in (first, used) else max(0, used + 1 - first)
+        now = time_literal(utc_now())
+        decided = judged.withColumn(SOURCE_ID, F.col("request_id") + shift).withColumns(
+            {"run_id": F.lit(run_id), "saga_id": Draws("saga", SOURCE_ID).uuid(), "decided_at": now}
+        )
 
         passed = F.col("outcome") == ACCEPTED
         accepted = decided.where(passed)
-        check_id, now = _check_id("request_id"), F.col("decided_at")
         sagas = decided.select(
             "saga_id", final_status(passed), now.alias("created_at"), now.alias("updated_at")
         )
-        return self.store.stage(
+        changes = self.store.stage(
             {
                 self.delivery.table.name: self.delivery.shape(accepted),
-                CLAIMS.name: claim_rows(accepted, check_id, now),
-                BALANCES.name: accepted.select(check_id.alias("id"), "amount", "saga_id"),
+                CLAIMS.name: claim_rows(accepted, _check_id(), now),
+                BALANCES.name: accepted.select(_check_id().alias("id"), "amount", "saga_id"),
                 SAGA_LOG.name: sagas,
+                ACCEPTED_REQUESTS.name: accepted,
                 REJECTED.name: decided.where(~passed),
             }
         )
+        return Staged(changes, {} if last is None else {_LAST_NUMBER: last + shift})
+
+
+def with_requests(store: Store, rows: DataFrame, number: str = SOURCE_ID) -> DataFrame:
+    """The entries, queue items or messages of checked writes, with `run_id` and `request_id`."""
+    accepted = store.read(ACCEPTED_REQUESTS.name).withColumnRenamed(SOURCE_ID, number)
+    return rows.join(accepted, number)
 
 
 def ledger_outcomes(store: Store) -> DataFrame:
     """What became of each request sent to the ledger, as the stored tables tell it.
 
-    Rows have `request_id`, `key_hash` and `outcome`; accepted ones also their entry's columns.
+    Rows have `run_id`, `request_id`, `key_hash` and `outcome`; accepted ones also their entry.
     """
-    entries = store.read(LEDGER.name).where(F.col(SOURCE_ID).isNotNull())
     claims = store.read(CLAIMS.name).select(
         F.col("id").alias("_claim"), F.col("key_fields_hash").alias("key_hash")
     )
     accepted = (
-        entries.withColumn("_claim", _check_id(SOURCE_ID))
+        with_requests(store, store.read(LEDGER.name))
+        .withColumn("_claim", _check_id())
         .join(claims, "_claim")
         .drop("_claim")
-        .withColumnRenamed(SOURCE_ID, "request_id")
         .withColumn("outcome", F.lit(ACCEPTED))
     )
-    rejected = store.read(REJECTED.name).select("request_id", "key_hash", "outcome")
+    rejected = store.read(REJECTED.name).select("run_id", "request_id", "key_hash", "outcome")
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def account_for(store: Store, requests: DataFrame, by: str, **held_up: DataFrame) -> DataFrame:
-    """Per value of the requests' column `by`: how many were rejected, delivered or held up.
+def account_for(
+    store: Store, requests: DataFrame, run_id: str, by: str, **held_up: DataFrame
+) -> DataFrame:
+    """Per value of a run's requests' column `by`: how many were rejected, delivered or held up.
 
-    Each keyword names a further count and gives the ids of the requests that belong to it. Every
+    Each keyword names a further count and gives the numbers of the writes that belong to it. Every
     request is looked for in the stored tables, so a lost or doubled write shows in the sums.
     """
-    traces = union_all(
+    under_way = union_all(
         [
-            store.read(REJECTED.name).select("request_id", "outcome"),
-            store.read(LEDGER.name).select(F.col(SOURCE_ID).alias("request_id"), "amount"),
-            *(labelled("outcome", {name: ids.toDF("request_id")}) for name, ids in held_up.items()),
+            store.read(LEDGER.name).select(SOURCE_ID, "amount"),
+            *(labelled("outcome", {name: ids.toDF(SOURCE_ID)}) for name, ids in held_up.items()),
         ]
     )
+    rejected = store.read(REJECTED.name).select("run_id", "request_id", "outcome")
+    traces = union_all([rejected, with_requests(store, under_way)]).where(F.col("run_id") == run_id)
     labels, outcome = requests.select("request_id", by), F.col("outcome")
     facts = union_all([labels.withColumn("asked", F.lit(True)), traces.join(labels, "request_id")])
     return facts.groupBy(by).agg(

@@ -1,16 +1,38 @@
-"""Fill a ledger with made-up entries, either directly or through the batch checks."""
+"""Fill a ledger with made-up entries: directly, with side tables, or around staged rows."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from synthledger import schemas
-from synthledger.operators.batched_fill import BATCH_ROWS, batch_of
-from synthledger.operators.bulk_load import bulk_load
-from synthledger.operators.checks import Violation
-from synthledger.operators.generation import BatchReport, RowMaker, WriteOptions, generate, ordinals
-from synthledger.plans.generators import ORDINAL, Randomness
-from synthledger.plans.ledgers import sparse_ledger
+from synthledger.functions.keys import bulk_hash
+from synthledger.functions.times import time_literal, utc_now
+from synthledger.operators.batched_fill import Fill, FillOptions, Wave, dual_write, fill_by_position
+from synthledger.operators.checks import Violation, first_violation
+from synthledger.operators.generation import (
+    BatchReport,
+    RowMaker,
+    WriteOptions,
+    continuation,
+    generate,
+)
+from synthledger.operators.ingest import claim_rows
+from synthledger.operators.mapping import ColumnMapping
+from synthledger.operators.sagas import COMMITTED, ROLLED_BACK
+from synthledger.plans.generators import Randomness
+from synthledger.plans.ledgers import checked_ledger, dense_ledger, sparse_ledger
 from synthledger.plans.specs import TableSpec
+from synthledger.schemas import BALANCES, CLAIMS, LOADED_BATCHES, SAGA_LOG
 from synthledger.sources.store import Store
+from synthledger.sources.tables import BATCH
+
+WIDE_ENTRIES = dense_ledger("wide_entries")
+NARROW_ENTRIES = "narrow_entries"
+NARROW_COLUMNS = ("id", *schemas.BUSINESS_KEY, "amount", "created_at")
+CHECKED_LEDGER = checked_ledger()
+POSITIONAL_LEDGER = dense_ledger("positional_ledger")
+STAGED_COLUMNS = ("registrar_type_id", "registrar_id", "amount")
 
 MASS_BATCH_ROWS = 10_000_000
 
@@ -33,20 +55,75 @@ def mass_fill(
     return generate(store, spec, row_count, randomness, options)
 
 
+def fill_dual(
+    store: Store, row_count: int, randomness: Randomness, options: FillOptions = FillOptions()
+) -> None:
+    """Add dense entries to WIDE_ENTRIES, and their NARROW_COLUMNS to NARROW_ENTRIES."""
+    mapping = [ColumnMapping(name, name) for name in NARROW_COLUMNS]
+    dual_write(store, WIDE_ENTRIES, NARROW_ENTRIES, mapping, row_count, randomness, options)
+
+
+def fill_positional(
+    store: Store,
+    staged: DataFrame,
+    row_count: int,
+    randomness: Randomness,
+    options: FillOptions = FillOptions(),
+) -> None:
+    """Add a dense entry to POSITIONAL_LEDGER for each staged row numbered up to `row_count`."""
+    fill_by_position(
+        store, POSITIONAL_LEDGER, staged, STAGED_COLUMNS, row_count, randomness, options
+    )
+
+
 def fill_with_checks(
     store: Store,
-    spec: TableSpec,
     row_count: int,
     randomness: Randomness,
-    batch_rows: int = BATCH_ROWS,
+    options: FillOptions = FillOptions(),
+    spec: TableSpec = CHECKED_LEDGER,
 ) -> Violation | None:
-    """Generate entries with their claims and balance rows, up to the first batch that is bad.
+    """Add entries with their claims and balance rows, up to the first batch that is bad.
 
-    Only the checked columns are generated for the checks; the rest are added on delivery.
+    All batches are checked in one pass, against each other and the claims of every earlier run.
+    Only the checked columns are generated for that; the rest are added on delivery. Dropping or
+    truncating applies to the store's claims and balance rows too.
     """
-    checked = spec.select(["id", *schemas.BUSINESS_KEY, "amount"])
-    numbers = ordinals(store.spark, 1, row_count, len(spec.columns))
-    numbers = numbers.withColumn("batch_id", batch_of(ORDINAL, batch_rows))
-    staged = RowMaker(checked, randomness).complete(numbers, ORDINAL, "batch_id")
-    widen = RowMaker(spec, randomness).complete_for_writing
-    return bulk_load(store, staged, widen, f"generated {spec.name}", ledger=spec.definition)
+    fill = Fill(store, [spec.definition, CLAIMS, BALANCES], row_count, options)
+    store.create(LOADED_BATCHES)
+    spec, first_ordinal = continuation(store, spec)
+    narrow = RowMaker(spec.select(["id", *schemas.BUSINESS_KEY, "amount"]), randomness)
+    wide = RowMaker(spec, randomness)
+
+    def checked(wave: Wave) -> DataFrame:
+        rows = narrow.complete(wave.rows(store.spark, len(spec.columns)), BATCH)
+        return rows.withColumns(
+            {"batch_id": F.col(BATCH), "key_hash": bulk_hash(), "saga_id": fill.saga_id()}
+        )
+
+    def logged(wave: Wave, status: str) -> DataFrame:
+        left = len(wave.ordinals) - (F.col(BATCH) - wave.first_batch) * wave.batch_rows
+        sizes = F.least(left, F.lit(wave.batch_rows))
+        return fill.sagas(wave.batches, status).withColumns(
+            {"run_id": F.lit(fill.run_id), "batch_id": F.col(BATCH), "row_count": sizes}
+        )
+
+    def rows_of(wave: Wave) -> dict[str, DataFrame]:
+        rows = checked(wave)
+        return {
+            spec.name: wide.complete_for_writing(wave.rows(store.spark, len(spec.columns)), BATCH),
+            CLAIMS.name: claim_rows(rows, F.col("id"), time_literal(utc_now()), BATCH),
+            BALANCES.name: rows,
+            LOADED_BATCHES.name: logged(wave, COMMITTED),
+        }
+
+    todo = fill.missing(first_ordinal)
+    violation = first_violation(checked(todo), store.read(CLAIMS.name)) if todo.ordinals else None
+    first_bad = violation.batch_id if violation else todo.batches.stop
+    good, rest = todo.split(first_bad - todo.first_batch)
+    fill.write(good, rows_of)
+    if violation:
+        bad, _ = rest.split(1)
+        failed = logged(bad, ROLLED_BACK).withColumn("violation", F.lit(violation.reason))
+        store.append({SAGA_LOG.name: failed, LOADED_BATCHES.name: failed})
+    return violation

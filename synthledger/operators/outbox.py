@@ -14,9 +14,10 @@ from synthledger.operators.edits import delete_matching
 from synthledger.operators.entries import delivered_now
 from synthledger.operators.frames import union_all
 from synthledger.operators.joins import thinned_to
-from synthledger.schemas import LEDGER, OUTBOX, OUTBOX_QUARANTINE, SOURCE_ID
+from synthledger.schemas import LEDGER, OUTBOX, OUTBOX_QUARANTINE, OUTBOX_RECEIPTS, SOURCE_ID
 from synthledger.session import materialize
 from synthledger.sources.store import Store
+from synthledger.sources.tables import Change
 
 INSERT = "INSERT"
 UNSUPPORTED_OPERATION = "unsupported_operation"
@@ -24,7 +25,6 @@ BAD_PAYLOAD = "bad_payload"
 MISSING_ID = "missing_id"
 
 PAYLOAD_COLUMNS = (*schemas.BUSINESS_COLUMNS, "created_at")
-_DESTINATIONS = (LEDGER, OUTBOX_QUARANTINE)
 
 
 def encode(entries: DataFrame, item_id: Column, queued_at: Column) -> DataFrame:
@@ -117,19 +117,28 @@ def merge(store: Store, items: DataFrame) -> DataFrame:
     )
 
 
-def acknowledge(store: Store) -> int:
-    """Take items off the stored queue once they are delivered or quarantined; return how many."""
-    oldest = store.read(OUTBOX.name).agg(F.min("id")).first()[0]
-    if oldest is None:
+def pending(store: Store) -> DataFrame:
+    """The items of the stored queue that no receipt has acknowledged."""
+    if OUTBOX_RECEIPTS.name not in store.table_names():
+        return store.read(OUTBOX.name)
+    # Receipts are read first: an item that is trimmed meanwhile must not seem to be pending.
+    receipts = store.read(OUTBOX_RECEIPTS.name)
+    return store.read(OUTBOX.name).join(receipts, "id", "anti")
+
+
+def trim(store: Store) -> int:
+    """Take acknowledged items and their receipts out of the store; return how many items."""
+    receipts = store.table(OUTBOX_RECEIPTS.name)
+    if not receipts.paths:
         return 0
-    handled = union_all(store.read(table.name).select(SOURCE_ID) for table in _DESTINATIONS)
-    # The bound lets the scan skip the ledger's older files.
-    return delete_matching(store, OUTBOX.name, handled.toDF("id").where(F.col("id") >= oldest))
+    removed = delete_matching(store, OUTBOX.name, receipts.read())
+    store.commit([Change(receipts.name, retired=receipts.paths)])
+    return removed
 
 
 def delivery_report(store: Store, items: DataFrame) -> DataFrame:
     """Per item (`queue_id`): its `outcome`, and its rows in the ledger and in quarantine."""
-    ledger, quarantine = (store.read(table.name) for table in _DESTINATIONS)
+    ledger, quarantine = store.read(LEDGER.name), store.read(OUTBOX_QUARANTINE.name)
     traces = union_all(
         [
             items.select(F.col("id").alias(SOURCE_ID), F.lit(True).alias("queued")),

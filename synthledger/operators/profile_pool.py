@@ -10,7 +10,7 @@ from synthledger.operators.joins import spread_join
 from synthledger.operators.ranking import numbered, running_total
 from synthledger.schemas import FLAG, LONG, OWNER, PROFILE, TEXT, record
 from synthledger.session import materialize
-from synthledger.sources.store import Store
+from synthledger.sources.store import Store, progress_key
 from synthledger.sources.tables import TableDefinition
 
 REUSE_PROBABILITY = 0.1
@@ -18,7 +18,7 @@ REUSE_PROBABILITY = 0.1
 # Slots run from 1 without gaps, so a uniform draw from the pool is a join on a drawn number.
 POOL = TableDefinition("profile_pool", record(slot=LONG, profile_id=TEXT))
 ASSIGNMENTS = TableDefinition(
-    "profile_assignments", record(request_id=LONG, profile_id=TEXT, reused=FLAG)
+    "profile_assignments", record(request_id=LONG, profile_id=TEXT, reused=FLAG, run_id=TEXT)
 )
 
 
@@ -44,7 +44,8 @@ def assign_profiles(
     running total and all draws can be made at once. A committed `run_id` is not repeated.
     """
     store.create(POOL, ASSIGNMENTS)
-    if store.progress(run_id):
+    run = progress_key(ASSIGNMENTS.name, run_id)
+    if store.progress(run):
         return
     pool = store.read(POOL.name)
     known = pool.count()
@@ -66,12 +67,18 @@ def assign_profiles(
     fresh = slotted.where(~F.col("reused")).withColumn("profile_id", (draws / "fresh").uuid())
     grown = pool.unionByName(fresh.select(*pool.columns))
     drawn = spread_join(slotted.where("reused"), grown, ["slot"], "inner")
-    store.append({POOL.name: fresh, ASSIGNMENTS.name: fresh.unionByName(drawn)}, {run_id: True})
+    assigned = fresh.unionByName(drawn).withColumn("run_id", F.lit(run_id))
+    store.append({POOL.name: fresh, ASSIGNMENTS.name: assigned}, {run: True})
 
 
-def with_profiles(store: Store, requests: DataFrame) -> DataFrame:
-    """The requests with their assigned profile as both owner and account, ready to be written."""
-    assigned = store.read(ASSIGNMENTS.name).select(
+def assignments(store: Store, run_id: str) -> DataFrame:
+    """`request_id`, `profile_id` and `reused` of each request of a run."""
+    return store.table(ASSIGNMENTS.name).where_equal("run_id", run_id).drop("run_id")
+
+
+def with_profiles(store: Store, requests: DataFrame, run_id: str) -> DataFrame:
+    """A run's requests with their profile as both owner and account, ready to be written."""
+    assigned = assignments(store, run_id).select(
         "request_id", *(F.col("profile_id").alias(name) for name in (OWNER, PROFILE))
     )
     return requests.join(assigned, "request_id")

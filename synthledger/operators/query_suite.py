@@ -4,27 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import random
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synthledger.functions.draws import DEFAULT_SEED
 from synthledger.functions.text import empty_to_null
 from synthledger.operators import latency, lookups
 from synthledger.operators.edits import update_where
 from synthledger.operators.frames import labelled
-from synthledger.operators.paging import ids_at_offsets
 from synthledger.operators.ranking import top
 from synthledger.operators.reader import LedgerReader
 from synthledger.schemas import OWNER, PROFILE
 from synthledger.session import Stopwatch, concurrently, fits_broadcast
 from synthledger.sources.inputs import small_table
 from synthledger.sources.store import Store
-from synthledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -120,44 +116,17 @@ def run_suite(
     return measure(store.spark, calls, "query")
 
 
-def repeated_read(table: Table, reads: int = DEFAULT_RUNS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Read the entry at a random place in id order several times; the latency by `entry_id`."""
-    ids = table.read().select("id").where(F.col("id") != "")
-    place = {"row_offset": random.Random(seed).randrange(max(ids.count(), 1))}
-    chosen = ids_at_offsets(ids, small_table(table.spark, [place], "row_offset bigint")).take(1)
-    calls = [(row.id, partial(LedgerReader(table).by_id, row.id)) for row in chosen]
-    return measure(table.spark, calls * reads, "entry_id")
-
-
-def probe_latency(tables: Sequence[Table], key: str, probes: Sequence[object]) -> DataFrame:
-    """Fetch one row per probe value from each table; the latency by `table_name`.
-
-    The tables take turns for every probe, so that warming up favours none of them.
-    """
-
-    def first_match(table: Table, value: object) -> DataFrame:
-        return table.where_equal(key, value).limit(1)
-
-    calls = ((table.name, partial(first_match, table, v)) for v in probes for table in tables)
-    return measure(tables[0].spark, calls, "table_name", fetch=lambda rows: len(rows.collect()))
-
-
 def _count_computed(rows: DataFrame) -> int:
     """Compute every column of every row, but bring back only their number and a checksum."""
     return rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()[0]
 
 
-def measure(
-    spark: SparkSession,
-    calls: Iterable[Call],
-    label: str,
-    fetch: Callable[[DataFrame], int] = _count_computed,
-) -> DataFrame:
+def measure(spark: SparkSession, calls: Iterable[Call], label: str) -> DataFrame:
     """Run labelled queries one at a time; per label, their latency and the `rows` they found."""
     timings = []
     for name, query in calls:
         clock = Stopwatch()
-        rows = fetch(query())
+        rows = _count_computed(query())
         timings.append({label: name, "duration_ms": clock.ms, "rows": rows})
     measured = small_table(spark, timings, f"{label} string, duration_ms double, rows bigint")
     found = measured.groupBy(label).agg(F.sum("rows").alias("rows"))

@@ -1,4 +1,4 @@
-"""Copy a table into another layout in pages of its key, so that a stop costs one page at most."""
+"""Copy a table into another layout, and commit it in pages of its key."""
 
 from __future__ import annotations
 
@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column
-from synthledger.sources.store import Store
-from synthledger.sources.tables import Change, TableDefinition
+from synthledger.sources.store import Store, progress_key
+from synthledger.sources.tables import BATCH, Change, TableDefinition
 
 log = logging.getLogger(__name__)
 
-# Every page scans the source's key column, so pages are few and large.
 DEFAULT_PAGES = 8
 _SAMPLED_KEYS_PER_PAGE = 200
 
@@ -29,37 +28,37 @@ def copy_in_pages(
 ) -> Iterator[int]:
     """Copy `source` into `target` in ascending ranges of `key`, yielding each committed page.
 
-    The first call for a `run_id` empties the target and fixes the page borders. Later calls carry
-    on from the saved progress. Pages are ranges of values rather than counts of rows, so rows that
-    share a key stay together; rows without a key go with the last page.
+    The first call for a `run_id` reads the source once, writes every page to its own folder and
+    empties the target. The pages are then committed one by one, and a later call carries on with
+    those that are left. Pages are ranges of values rather than counts of rows, so rows that share a
+    key stay together; rows without a key go with the last page.
     """
     if pages < 1:
         raise ValueError("a copy needs at least one page")
     store.create(target)
-    if store.progress(run_id) is None:
-        emptied = Change(target.name, retired=store.table(target.name).paths)
-        store.commit([emptied], {run_id: {"borders": _borders(source, key, pages), "done": 0}})
+    run = progress_key(target.name, f"copy {run_id}")
+    if store.progress(run) is None:
+        table = store.table(target.name)
+        written = table.append_batches(source.withColumn(BATCH, _page_of(source, key, pages)))
+        folders = [written[page].added for page in sorted(written)]
+        emptied = Change(target.name, retired=table.paths)
+        store.commit([emptied], {run: {"pages": folders, "done": 0}})
 
-    progress = store.progress(run_id)
-    borders = [F.lit(border).cast(source.schema[key].dataType) for border in progress["borders"]]
-    for page in range(progress["done"], len(borders) + 1):
-        rows = source.where(_in_page(column(key), borders, page))
-        store.append({target.name: rows}, {run_id: {**progress, "done": page + 1}})
-        log.info("%s: page %d of %d copied", target.name, page + 1, len(borders) + 1)
+    progress = store.progress(run)
+    for page in range(progress["done"], len(progress["pages"])):
+        change = Change(target.name, tuple(progress["pages"][page]))
+        store.commit([change], {run: {**progress, "done": page + 1}})
+        log.info("%s: page %d of %d committed", target.name, page + 1, len(progress["pages"]))
         yield page + 1
 
 
-def _borders(source: DataFrame, key: str, pages: int) -> list[str]:
-    """Key values, as text, that cut the source into pages of about equal size."""
+def _page_of(source: DataFrame, key: str, pages: int) -> Column:
+    """A row's page, by sampled key values that cut the source into parts of about equal size."""
     share = min(1.0, pages * _SAMPLED_KEYS_PER_PAGE / max(source.count(), 1))
     sample = source.select(column(key).alias("key")).sample(share, seed=0).dropna()
     keys = sorted(sample.select("key", F.col("key").cast("string")).collect())
-    cuts = (keys[page * len(keys) // pages][1] for page in range(1, pages) if keys)
-    return list(dict.fromkeys(cuts))
-
-
-def _in_page(key: Column, borders: list[Column], page: int) -> Column:
-    after_start = key > borders[page - 1] if page else F.lit(True)
-    if page == len(borders):
-        return after_start | key.isNull()
-    return after_start & (key <= borders[page])
+    borders = dict.fromkeys(keys[page * len(keys) // pages][1] for page in range(1, pages) if keys)
+    page = F.when(column(key).isNull(), len(borders))
+    for number, border in enumerate(borders):
+        page = page.when(column(key) <= F.lit(border).cast(source.schema[key].dataType), number)
+    return page.otherwise(len(borders))

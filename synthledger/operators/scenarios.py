@@ -17,7 +17,7 @@ from synthledger.operators.transform import (
 from synthledger.plans.generators import Randomness
 from synthledger.plans.scenarios import GenerateStep, Scenario, Step
 from synthledger.session import Stopwatch, concurrently
-from synthledger.sources.store import Store
+from synthledger.sources.store import Store, progress_key
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def _run_step(
 ) -> StepReport:
     clock = Stopwatch()
     batches = step.transformations
-    marker = options.run_id and f"{options.run_id}/transformed"
+    marker = progress_key(step.table_name, options.run_id and f"transformed {options.run_id}")
     written, finish = [], None
 
     if isinstance(step, GenerateStep):

@@ -39,6 +39,16 @@ class LongList:
     entries: DataFrame
     size: int
 
+    def entry_at(self, position: Column) -> Column:
+        """Each row's entry at its `position`. Spark plans this subquery as an equi-join."""
+        entries = self.entries.select("position", "entry").toDF("_at", "_entry")
+        return entries.where(F.col("_at") == position.outer()).select(F.max("_entry")).scalar()
+
+    def count_unlisted(self, rows: DataFrame, value: Column) -> Column:
+        """In how many of `rows` the value is neither null nor an entry."""
+        uses = rows.where(value.isNotNull()).groupBy(value.alias("entry")).count()
+        return uses.join(self.entries, "entry", "anti").agg(F.zeroifnull(F.sum("count"))).scalar()
+
 
 ValueList = tuple[str, ...] | LongList
 
@@ -55,6 +65,11 @@ class Randomness:
     as_of: Moment = field(default_factory=lambda: utc_now().date())
     lists: Mapping[str, ValueList] = field(default_factory=dict, repr=False)
 
+    def long_list(self, name: str) -> LongList | None:
+        """The named list, if it is a table rather than a constant."""
+        entries = self.lists.get(name)
+        return entries if isinstance(entries, LongList) else None
+
     def require_lists(self, names: Iterable[str]) -> None:
         """Raise a ValueError if one of the named lists is missing or empty."""
         lacking = sorted(name for name in names if not self.lists.get(name))
@@ -73,6 +88,10 @@ class Generator(ABC):
         """Whether a non-null value is one that this generator could have made."""
         return F.lit(True)
 
+    def count_foreign(self, rows: DataFrame, value: Column, randomness: Randomness) -> Column:
+        """For an aggregation of all `rows`: how many hold a value that is not admitted."""
+        return F.count_if(~self.admits(value, randomness))
+
     def list_names(self) -> set[str]:
         """The value lists that must be supplied."""
         return set()
@@ -191,17 +210,18 @@ class ListChoice(Generator):
         return {self.list_name}
 
     def values_for(self, draws: Draws, randomness: Randomness) -> Column:
+        if table := randomness.long_list(self.list_name):
+            return table.entry_at(draws.below(table.size) + 1)
         return self._choice(randomness).values_for(draws, randomness)
 
-    def admits(self, value: Column, randomness: Randomness) -> Column:
-        return self._choice(randomness).admits(value, randomness)
+    def count_foreign(self, rows: DataFrame, value: Column, randomness: Randomness) -> Column:
+        if table := randomness.long_list(self.list_name):
+            return table.count_unlisted(rows, value.cast("string"))
+        return self._choice(randomness).count_foreign(rows, value.cast("string"), randomness)
 
     def _choice(self, randomness: Randomness) -> Choice:
         randomness.require_lists(self.list_names())
-        entries = randomness.lists[self.list_name]
-        if isinstance(entries, LongList):
-            raise ValueError(f"the long list {self.list_name} can only fill a column of its own")
-        return Choice(entries)
+        return Choice(randomness.lists[self.list_name])
 
 
 @dataclass(frozen=True)

@@ -113,7 +113,7 @@ ENTRY_COLUMNS = tuple(ENTRY.names)
 WRITE_CLOCKS = ("created_at", "ingested_at")
 BUSINESS_COLUMNS = tuple(name for name in ENTRY_COLUMNS if name not in WRITE_CLOCKS)
 
-# The request, queue item or message that a stored entry came from; null for bulk-loaded ones.
+# The number of the write, queue item or message that a stored entry came from; null for bulk loads.
 SOURCE_ID = "source_id"
 
 
@@ -213,8 +213,13 @@ MESSAGES = TableDefinition(
     "broker_messages", record("message_id", "body", message_id=LONG, body=TEXT, received_at=TIME)
 )
 REJECTED = TableDefinition("rejected_requests", WRITE_REQUEST).extended(
-    key_hash=TEXT, outcome=TEXT, saga_id=TEXT
+    key_hash=TEXT, outcome=TEXT, saga_id=TEXT, run_id=TEXT
 )
+ACCEPTED_REQUESTS = TableDefinition(
+    "accepted_requests", record(run_id=TEXT, request_id=LONG, source_id=LONG)
+)
+# The ids of handled queue items that have not been taken out of the queue table yet.
+OUTBOX_RECEIPTS = TableDefinition("outbox_receipts", record("id", id=LONG))
 LOADED_BATCHES = TableDefinition(
     "loaded_batches",
     record(run_id=TEXT, batch_id=LONG, saga_id=TEXT, row_count=LONG, violation=TEXT),

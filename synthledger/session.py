@@ -9,8 +9,9 @@ import time
 import uuid
 from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -27,6 +28,7 @@ WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _setting_lock = threading.Lock()
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def build_session(
@@ -75,12 +77,32 @@ def scratch_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/synthledger-{uuid.uuid4().hex}"
 
 
+def intermediate_dir(spark: SparkSession) -> str:
+    """A `scratch_dir` that an enclosing `discarding_intermediates` block will remove."""
+    path = scratch_dir(spark)
+    _intermediates.get([]).append(path)
+    return path
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that the block itself makes for intermediate results, when it ends."""
+    made: list[str] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where losing an executor cannot change them.
 
     Unlike a checkpoint, a written table prunes columns and tells the optimizer its true size.
     """
-    path = scratch_dir(rows.sparkSession)
+    path = intermediate_dir(rows.sparkSession)
     with default_settings(rows.sparkSession, WIDE_ROWS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -165,7 +187,7 @@ def concurrently(
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [_submit(pool, spark, action, item) for item in items]
         return [future.result() for future in futures]
 
 
@@ -179,13 +201,19 @@ def running_ahead(
     with ThreadPoolExecutor(at_once) as pool:
         started = deque()
         for item in items:
-            started.append(pool.submit(inheritable_thread_target(spark)(action), item))
+            started.append(_submit(pool, spark, action, item))
             if len(started) == at_once:
                 yield started.popleft().result()
         for future in started:
             yield future.result()
 
 
+def _submit(
+    pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[Item], Result], item: Item
+) -> Future[Result]:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+
+
 class Stopwatch:
     """Wall-clock time since construction."""
 

@@ -1,220 +1,47 @@
-"""Folders of Parquet files that Structured Streaming reads in bounded micro-batches."""
+"""Folders of Parquet files that writers add to and Structured Streaming reads."""
 
 from __future__ import annotations
 
 import hashlib
-import json
-import logging
-import math
-import re
-import time
 import uuid
-from contextlib import suppress
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from synthledger.functions.columns import quoted
-from synthledger.session import cores
 from synthledger.sources.folders import Folder
 from synthledger.sources.store import Store
 from synthledger.sources.tables import TableDefinition
 
-log = logging.getLogger(__name__)
-
-DEFAULT_BATCH_SIZE = 5000
-MIN_FILE_ROWS = 500
-MAX_FILE_ROWS = 500_000
-
-# Object stores keep modification times in whole seconds.
-CLOCK_STEP_SECONDS = 1.1
-
-# Spark names its output by task and by the file's number within the task.
-_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\..*parquet")
-# How many listed files the file source may remember for later micro-batches.
-_REMEMBERED_FILES = 10_000
-
-
-@dataclass(frozen=True)
-class _Packing:
-    """How a feed's rows are cut into files. It is fixed by whoever opens the feed first."""
-
-    file_rows: int
-    batch_files: int
-    settable_times: bool
-
-    @property
-    def group_files(self) -> int:
-        """How many files must be read together, because they have no order among themselves."""
-        return 1 if self.settable_times else self.batch_files
-
 
 class Feed:
-    """A queue of files. Each micro-batch takes the oldest ones, `batch_size` rows at most.
+    """The store's folder of published rows of one table.
 
-    The file source limits files rather than rows, so files are written with a row limit. A
-    micro-batch spans several files, which keeps both writing and reading parallel.
-
-    The source goes by modification times. Where these can be set, one job writes all sorted files.
-    On object stores they cannot, so each batch is written after the one before.
+    Files have no order and no fixed size: readers sort and batch the rows by their own columns.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        batch_size: int = DEFAULT_BATCH_SIZE,
-    ) -> None:
-        if batch_size < 1:
-            raise ValueError("the batch size must be positive")
-        self.spark = spark
-        self.schema = schema
-        self.batch_size = batch_size
-        self._folder = Folder(spark, path)
+    def __init__(self, store: Store, table: TableDefinition) -> None:
+        self.spark = store.spark
+        self.schema = table.schema
+        self._folder = Folder(store.spark, f"{store.stream_dir()}/feeds/{table.name}")
         self._folder.make("ready")
-        self.ready_path = f"{self._folder.path}/ready"
-        if not self._folder.contains("packing"):
-            files = _files_per_batch(spark, batch_size)
-            packing = _Packing(batch_size // files, files, self._folder.can_set_times())
-            with suppress(FileExistsError):  # Another writer was first.
-                self._folder.publish_text("packing", json.dumps(asdict(packing)))
-        self._packing = _Packing(**json.loads(self._folder.read_text("packing")))
-
-    @classmethod
-    def of(cls, store: Store, table: TableDefinition, batch_size: int = DEFAULT_BATCH_SIZE) -> Feed:
-        """The store's feed of rows of this table."""
-        return cls(store.spark, feed_path(store, table.name), table.schema, batch_size)
-
-    def has(self, name: str) -> bool:
-        """Whether rows have been published under this name."""
-        return self._folder.contains(f"ready/{_folder_name(name)}")
-
-    def publish(self, rows: DataFrame, name: str, order_by: str | None = None) -> None:
-        """Add rows behind those already there. A name is published only once.
 
-        With `order_by`, a column of distinct values, micro-batches follow that column's order.
-        """
-        if self.has(name):
-            return
-        rows, name = rows.select(*map(quoted, self.schema.names)), _folder_name(name)
-        if not order_by:
-            self._folder.publish(self._draft(rows, self._packing.file_rows), f"ready/{name}")
-        elif self._packing.settable_times:
-            self._publish_stamped(rows, name, order_by)
-        else:
-            self._publish_in_steps(rows, name, order_by)
+    def publish(self, rows: DataFrame, name: str) -> None:
+        """Make all of `rows` visible to streams at once. A name is published only once."""
+        ready = f"ready/{hashlib.sha256(name.encode()).hexdigest()[:32]}"
+        if not self._folder.contains(ready):
+            draft = f"drafts/{uuid.uuid4().hex}"
+            declared = rows.select(*map(quoted, self.schema.names))
+            declared.write.parquet(f"{self._folder.path}/{draft}")
+            self._folder.publish(draft, ready)
 
     def stream(self) -> DataFrame:
         """The published rows, and those published later, as a streaming DataFrame."""
-        group_rows = self._packing.group_files * self._packing.file_rows
-        if self.batch_size < group_rows:
-            log.warning("micro-batches take whole files, with up to %d rows", group_rows)
-        files = max(1, self.batch_size // group_rows) * self._packing.group_files
-        return _file_stream(self.spark, self.ready_path, self.schema, files)
-
-    def _draft(self, rows: DataFrame, file_rows: int = 0) -> str:
-        """Write rows to a new folder that no stream reads, and return its name."""
-        draft = f"drafts/{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(f"{self._folder.path}/{draft}")
-        return draft
-
-    def _sorted_draft(self, rows: DataFrame, order_by: str) -> str:
-        in_order = rows.repartitionByRange(order_by).sortWithinPartitions(order_by)
-        return self._draft(in_order, self._packing.file_rows)
-
-    def _files_of(self, draft: str) -> list[str]:
-        """A draft's data files, in the order of their rows."""
-        parts = filter(None, map(_PART_FILE.fullmatch, self._folder.names_in(draft)))
-        in_order = sorted(parts, key=lambda part: (int(part[1]), int(part[2])))
-        return [f"{draft}/{part[0]}" for part in in_order]
-
-    def _publish_stamped(self, rows: DataFrame, name: str, order_by: str) -> None:
-        """Give sorted files rising modification times, and publish them all at once."""
-        draft, stamp = self._sorted_draft(rows, order_by), 0
-        for file in self._files_of(draft):
-            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-            self._folder.set_modified_ms(file, stamp)
-        time.sleep(max(0.0, stamp / 1000 - time.time()))
-        self._folder.publish(draft, f"ready/{name}")
-
-    def _publish_in_steps(self, rows: DataFrame, name: str, order_by: str) -> None:
-        """Publish sorted files batch by batch. A restart goes on with the same sorted files."""
-        if not self._folder.contains(f"sorted/{name}"):
-            self._folder.publish_text(f"sorted/{name}", self._sorted_draft(rows, order_by))
-        files = self._files_of(self._folder.read_text(f"sorted/{name}"))
-        size = self._packing.group_files
-        for first in range(0, len(files), size):
-            step = f"ready/{name}-{first}"
-            if not self._folder.contains(step):
-                time.sleep(CLOCK_STEP_SECONDS)
-                self._folder.publish(self._full_group(files[first : first + size], order_by), step)
-        self._folder.make(f"ready/{name}")
-
-    def _full_group(self, files: list[str], key: str) -> str:
-        """Copy rows to a draft of exactly one group of files, so that no micro-batch splits it."""
-        size = self._packing.group_files
-        paths = (f"{self._folder.path}/{file}" for file in files)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        draft = self._draft(rows.repartition(size, key))
-        # Tasks without rows write nothing. The source counts an empty file, but does not open it.
-        for number in range(len(self._files_of(draft)), size):
-            self._folder.write_text(f"{draft}/empty-{number}", "")
-        return draft
-
-
-def feed_path(store: Store, name: str) -> str:
-    """Where a store keeps its feed of this name."""
-    return f"{store.stream_dir()}/feeds/{name}"
-
-
-def replay(
-    spark: SparkSession,
-    table_path: str,
-    schema: StructType,
-    staging_path: str,
-    micro_batches: int,
-    order_by: str | None = None,
-) -> DataFrame:
-    """Stream a finished Parquet table in about `micro_batches` steps.
-
-    A table of enough files is streamed in place if order does not matter. Otherwise the columns of
-    `schema` are first published to a feed at `staging_path`.
-    """
-    rows = spark.read.schema(schema).parquet(table_path)
-    files = rows.inputFiles()
-    flat = len({file.rpartition("/")[0] for file in files}) == 1
-    if order_by or not flat or len(files) < max(2, micro_batches):
-        feed = Feed(spark, staging_path, schema, batch_size_for(rows, micro_batches))
-        feed.publish(rows, table_path, order_by)
-        if order_by:
-            return feed.stream()
-        table_path = feed.ready_path
-        files = spark.read.schema(schema).parquet(table_path, recursiveFileLookup=True).inputFiles()
-    return _file_stream(spark, table_path, schema, max(1, math.ceil(len(files) / micro_batches)))
-
-
-def batch_size_for(rows: DataFrame, micro_batches: int) -> int:
-    """The batch size that gets through `rows` in about `micro_batches` steps of whole files."""
-    share = max(1, math.ceil(rows.count() / micro_batches))
-    files = _files_per_batch(rows.sparkSession, share)
-    return math.ceil(share / files) * files
-
-
-def _folder_name(name: str) -> str:
-    return hashlib.sha256(name.encode()).hexdigest()[:32]
-
-
-def _files_per_batch(spark: SparkSession, batch_size: int) -> int:
-    one_per_core = min(cores(spark), batch_size // MIN_FILE_ROWS)
-    return max(one_per_core, math.ceil(batch_size / MAX_FILE_ROWS))
+        return stream_table(self.spark, f"{self._folder.path}/ready", self.schema)
 
 
-def _file_stream(spark: SparkSession, path: str, schema: StructType, files: int) -> DataFrame:
-    options = {
-        "maxFilesPerTrigger": files,
-        "maxCachedFiles": _REMEMBERED_FILES // files * files,  # Whole micro-batches only.
-        "recursiveFileLookup": True,
-    }
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns `schema` of a Parquet file or folder, as a streaming DataFrame."""
+    # The file source takes a single file only if it is given as a pattern.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).parquet(pattern, recursiveFileLookup=True)

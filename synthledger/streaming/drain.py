@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from synthledger.operators import outbox
 from synthledger.operators.entries import delivered_now
-from synthledger.schemas import DOUBLE, FLAG, LEDGER, LONG, OUTBOX, OUTBOX_QUARANTINE, record
-from synthledger.session import Stopwatch, cached
-from synthledger.sources.feeds import DEFAULT_BATCH_SIZE, Feed
+from synthledger.schemas import (
+    DOUBLE,
+    FLAG,
+    LEDGER,
+    LONG,
+    OUTBOX,
+    OUTBOX_QUARANTINE,
+    OUTBOX_RECEIPTS,
+    record,
+)
+from synthledger.session import Stopwatch, cached, cores
+from synthledger.sources.feeds import Feed
 from synthledger.sources.inputs import small_table
-from synthledger.sources.store import Store
-from synthledger.sources.tables import Change, TableDefinition
-from synthledger.streaming.runner import StreamOptions, start_stream
+from synthledger.sources.store import Staged, Store
+from synthledger.sources.tables import TableDefinition
+from synthledger.streaming.runner import DEFAULT_BATCH_SIZE, MicroBatch, StreamOptions, start_stream
 
+# Decoding is slow enough for even a small micro-batch to be worth several tasks.
+MIN_TASK_ITEMS = 250
 DEFAULT_INTERVAL_SECONDS = 2.0
 
 DRAIN_LOG = TableDefinition(
@@ -31,49 +44,51 @@ def drain_queue(
 ) -> None:
     """Drain the store's own queue until stopped or, without an interval, until it is empty.
 
-    Items leave the queue table only after they have been appended.
+    The queue is polled once per interval, and a backlog is worked off without pauses. Each
+    micro-batch is acknowledged by receipts that are committed together with its entries.
     """
-    store.create(OUTBOX, LEDGER, OUTBOX_QUARANTINE)
-    items = Feed.of(store, OUTBOX, batch_size).stream()
-    if interval_seconds is None:
-        start_drain(store, items).awaitTermination()
-        outbox.acknowledge(store)
-    else:
-        outbox.acknowledge(store)
-        options = StreamOptions(interval_seconds, lambda _batch_id: outbox.acknowledge(store))
-        start_drain(store, items, options).awaitTermination()
+    store.create(OUTBOX, OUTBOX_RECEIPTS, LEDGER, OUTBOX_QUARANTINE, DRAIN_LOG)
+    start_stream(
+        store,
+        "own_queue_drain",
+        Feed(store, OUTBOX).stream(),
+        ["id"],
+        partial(_stage, store, with_receipts=True),
+        StreamOptions(batch_size, interval_seconds),
+        caught_up=partial(outbox.trim, store),
+    ).awaitTermination()
 
 
 def start_drain(
     store: Store, items: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Append each micro-batch of queue items to the ledger; undeliverable ones go to quarantine."""
+    """Append the items of another queue to the ledger, oldest first; bad ones go to quarantine."""
     store.create(LEDGER, OUTBOX_QUARANTINE, DRAIN_LOG)
-
-    def stage(batch: DataFrame, batch_id: int) -> list[Change]:
-        clock = Stopwatch()
-
-        def log_row(**figures: object) -> dict[str, DataFrame]:
-            row = {"batch_id": batch_id, "duration_ms": clock.ms, **figures}
-            return {DRAIN_LOG.name: small_table(store.spark, [row], DRAIN_LOG.schema.toDDL())}
-
-        try:
-            changes, items, rejected = _stage_delivery(store, batch)
-        except Exception:
-            store.append(log_row(failed=True))
-            raise
-        return changes + store.stage(log_row(failed=False, items=items, rejected=rejected))
-
-    return start_stream(store, "outbox_drain", items, stage, options)
-
-
-def _stage_delivery(store: Store, batch: DataFrame) -> tuple[list[Change], int, int]:
-    with cached(outbox.decode(batch)) as decoded:
-        items, rejected = decoded.agg(F.count("*"), F.count("reason")).first()
-        rows = {LEDGER.name: delivered_now(decoded.where(F.col("reason").isNull()))}
-        if rejected:
-            rows[OUTBOX_QUARANTINE.name] = decoded.where(F.col("reason").isNotNull())
-        return store.stage(rows), items, rejected
+    return start_stream(store, "outbox_drain", items, ["id"], partial(_stage, store), options)
+
+
+def _stage(store: Store, batch: MicroBatch, *, with_receipts: bool = False) -> Staged:
+    clock = Stopwatch()
+
+    def log_row(**figures: object) -> dict[str, DataFrame]:
+        row = {"batch_id": batch.number, "duration_ms": clock.ms, **figures}
+        return {DRAIN_LOG.name: small_table(store.spark, [row], DRAIN_LOG.schema.toDDL())}
+
+    tasks = min(cores(store.spark), batch.size // MIN_TASK_ITEMS)
+    items = batch.rows.repartition(tasks, "id") if tasks > 1 else batch.rows
+    try:
+        with cached(outbox.decode(items)) as decoded:
+            bad = decoded.where(F.col("reason").isNotNull())
+            rows = {LEDGER.name: delivered_now(decoded.where(F.col("reason").isNull()))}
+            if rejected := bad.count():
+                rows[OUTBOX_QUARANTINE.name] = bad
+            if with_receipts:
+                rows[OUTBOX_RECEIPTS.name] = batch.rows
+            changes = store.stage(rows)
+    except Exception:
+        store.append(log_row(failed=True))
+        raise
+    return Staged(changes + store.stage(log_row(failed=False, items=batch.size, rejected=rejected)))
 
 
 def drain_metrics(log: DataFrame) -> DataFrame:

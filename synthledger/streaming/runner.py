@@ -1,49 +1,98 @@
-"""Run a stream into a store so that every micro-batch takes effect exactly once.
+"""Run a stream into a store in micro-batches of a stated size, each taking effect exactly once.
 
-Spark acknowledges a micro-batch after the sink has finished, and replays it if it stopped in
-between. The batch's number is committed together with its rows, so a replay is seen and skipped.
+Spark's file source limits files, not rows, and knows no order. So each trigger takes all that has
+arrived, and one job sorts it and writes it in ranges, which are the micro-batches. How many rows of
+the trigger are done is committed together with each of them, so a replayed trigger skips those.
 No watermark is used anywhere: late rows always count, and state lives in tables, not in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate, count, pairwise, takewhile
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from synthledger.sources.store import Store
-from synthledger.sources.tables import Change
+from synthledger.operators.ranking import numbered
+from synthledger.session import discarding_intermediates, intermediate_dir
+from synthledger.sources.store import Staged, Store
 
-Stage = Callable[[DataFrame, int], list[Change]]
+DEFAULT_BATCH_SIZE = 5000
+SLOW_START_GROWTH = 4
+
+
+@dataclass(frozen=True)
+class MicroBatch:
+    """The `size` rows of a stream's micro-batch; `number` counts from 0 over the stream's life."""
+
+    rows: DataFrame
+    number: int
+    size: int
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """When micro-batches run.
+    """When micro-batches run, and how many rows they hold at most.
 
-    Without `interval_seconds`, the stream works off what has arrived and ends. `after_commit` is
-    called with a batch's number once its rows are visible, before it is acknowledged.
+    Without `interval_seconds`, the stream works off what has arrived and ends. With `first_batch`,
+    a new stream starts that small and grows fourfold up to `batch_size`, so that a fault shows
+    before much is written. `after_commit` is called with a batch's number once its rows are
+    visible, before Spark's checkpoint knows of it.
     """
 
+    batch_size: int = DEFAULT_BATCH_SIZE
     interval_seconds: float | None = None
-    after_commit: Callable[[int], None] = lambda _batch_id: None
+    first_batch: int | None = None
+    after_commit: Callable[[int], None] = lambda _number: None
+
+    def __post_init__(self) -> None:
+        if self.batch_size < 1 or self.size_of(0) < 1:
+            raise ValueError("batch sizes must be positive")
+
+    def size_of(self, number: int) -> int:
+        """The most rows of the micro-batch with this number."""
+        first = self.batch_size if self.first_batch is None else self.first_batch
+        steps = min(number, self.batch_size.bit_length())
+        return min(self.batch_size, first * SLOW_START_GROWTH**steps)
 
 
 def start_stream(
-    store: Store, name: str, stream: DataFrame, stage: Stage, options: StreamOptions
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    order: Sequence[str],
+    stage: Callable[[MicroBatch], Staged],
+    options: StreamOptions,
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda arrivals: arrivals,
+    caught_up: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Start or resume the store's stream `name`. `stage` writes one micro-batch's changes."""
+    """Start or resume the store's stream `name`. `stage` writes one micro-batch's changes.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers belong to a checkpoint, which the query id identifies.
+    Micro-batches follow the columns `order`, in which only identical rows may tie. `prepare` may
+    add columns to all arrivals before they are cut, and `caught_up` runs when all are committed.
+    """
+
+    def process(arrivals: DataFrame, trigger: int) -> None:
+        # Trigger numbers belong to a checkpoint, which the query id identifies.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         job = f"stream {name} {query_id}"
-        if batch_id > store.progress(job, -1):
-            store.commit(stage(batch, batch_id), {job: batch_id})
-            options.after_commit(batch_id)
+        last_trigger, done, number = store.progress(job, (None, 0, 0))
+        done = done if trigger == last_trigger else 0
+        with discarding_intermediates(store.spark):
+            todo = range(done, arrivals.count())
+            for batch in _cut(prepare(arrivals), order, todo, number, options) if todo else ():
+                with discarding_intermediates(store.spark):
+                    staged = stage(batch)
+                done += batch.size
+                reached = {job: (trigger, done, batch.number + 1)}
+                store.commit(staged.changes, {**staged.progress, **reached})
+                options.after_commit(batch.number)
+            caught_up()
 
     writer = stream.writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", f"{store.stream_dir()}/checkpoints/{name}")
@@ -53,22 +102,49 @@ def start_stream(
     return writer.trigger(processingTime=interval).start()
 
 
+def _cut(
+    rows: DataFrame, order: Sequence[str], todo: range, number: int, options: StreamOptions
+) -> Iterator[MicroBatch]:
+    """The rows at the places `todo` in `order`, as the micro-batches from `number` on."""
+    if todo.start == 0 and len(todo) <= options.size_of(number):
+        yield MicroBatch(rows, number, len(todo))
+        return
+
+    small = takewhile(lambda size: size < options.batch_size, map(options.size_of, count(number)))
+    borders = list(accumulate(small, initial=todo.start))
+    place = F.col("_position") - 1
+    first_of_batch = place - (place - borders[-1]) % options.batch_size
+    for low, high in pairwise(borders):
+        first_of_batch = F.when(place.between(low, high - 1), low).otherwise(first_of_batch)
+    folder = intermediate_dir(rows.sparkSession)
+    placed = numbered(rows, order, "_position").where(place >= todo.start)
+    placed.withColumn("_position", first_of_batch).write.partitionBy("_position").parquet(folder)
+
+    while todo:
+        own = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/_position={todo.start}")
+        size = min(options.size_of(number), len(todo))
+        yield MicroBatch(own, number, size)
+        todo, number = todo[size:], number + 1
+
+
 class DrillStop(RuntimeError):
     """The deliberate failure of a restart drill."""
 
 
-def restart_drill(start: Callable[[StreamOptions], StreamingQuery]) -> None:
+def restart_drill(
+    start: Callable[[StreamOptions], StreamingQuery], options: StreamOptions = StreamOptions()
+) -> None:
     """Run a stream to its end, failing it once at the worst moment on the way.
 
-    That moment is after a micro-batch has been committed and before it is acknowledged.
+    That moment is after a micro-batch has been committed and before Spark has acknowledged it.
     """
 
-    def fail(batch_id: int) -> None:
-        raise DrillStop(f"stopped on purpose before acknowledging micro-batch {batch_id}")
+    def fail(number: int) -> None:
+        raise DrillStop(f"stopped on purpose before acknowledging micro-batch {number}")
 
     try:
-        start(StreamOptions(after_commit=fail)).awaitTermination()
+        start(replace(options, after_commit=fail)).awaitTermination()
     except StreamingQueryException as error:
         if DrillStop.__name__ not in str(error):
             raise
-    start(StreamOptions()).awaitTermination()
+    start(options).awaitTermination()

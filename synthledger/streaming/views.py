@@ -1,49 +1,91 @@
-"""Streams that keep a summary table current. Input may arrive in any order, however late."""
+"""Streams that keep a summary table current. Input may arrive in any order, however late.
+
+Keys are random, so an upsert in place would rewrite the whole table for every micro-batch. Instead
+a micro-batch is merged only with the latest results that are no larger than it has become, like a
+carry in binary counting. A row is thus rewritten a logarithmic number of times, and the table holds
+as many layers. `Summary.read` merges them, and a stream that ends leaves one row per key.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from synthledger.functions.times import time_literal
 from synthledger.operators import analytics, consistency, sagas
-from synthledger.operators.edits import Rewrite, stage_upsert
 from synthledger.operators.joins import thinned_to
 from synthledger.schemas import DAY, LONG, TEXT, TIME, record
-from synthledger.session import cached
-from synthledger.sources.store import Store
-from synthledger.sources.tables import Change, TableDefinition
-from synthledger.streaming.runner import StreamOptions, start_stream
-
-DAILY_TOTALS = TableDefinition("daily_totals", record(day=DAY, row_count=LONG, total_amount=LONG))
-SAGA_STATUS = TableDefinition(
-    "saga_status",
-    record(saga_id=TEXT, status=TEXT, created_at=TIME, updated_at=TIME, status_at=TIME),
-)
-CONFIRMATIONS = TableDefinition("confirmations", record(claim_id=TEXT, delay_ms=LONG))
-# Claims (with a claim_id) and deliveries (without), kept because their partner may yet arrive.
-SEEN_WRITES = TableDefinition("seen_writes", record(key_hash=TEXT, time=TIME, claim_id=TEXT))
+from synthledger.sources.layouts import Layout, Month
+from synthledger.sources.store import Staged, Store, progress_key
+from synthledger.sources.tables import Table, TableDefinition
+from synthledger.streaming.runner import MicroBatch, StreamOptions, start_stream
 
 
-def _start_summary(
-    store: Store,
-    table: TableDefinition,
-    stream: DataFrame,
-    summarize: Rewrite,
-    combine: Rewrite,
-    options: StreamOptions,
-) -> StreamingQuery:
-    """Summarize each micro-batch and upsert it into `table`, whose first column is its key."""
-    store.create(table)
+@dataclass(frozen=True)
+class Summary:
+    """A stored table of partial results, which `merge` reduces to one row per key."""
+
+    table: TableDefinition
+    merge: Callable[[DataFrame], DataFrame]
+
+    def read(self, store: Store) -> DataFrame:
+        """The current state, also while a stream is running."""
+        table = store.table(self.table.name)
+        return self.merge(table.read()) if len(table.paths) > 1 else table.read()
+
+    def stage_upsert(self, store: Store, results: DataFrame, weight: int) -> Staged:
+        """Write `results`, one per key and made from `weight` rows, as the table's newest layer."""
+        table, key = store.table(self.table.name), progress_key(self.table.name, "layers")
+        layers = [layer for layer in store.progress(key, []) if layer[0] in table.paths]
+        absorbed = []
+        while layers and layers[-1][1] < 2 * weight:
+            path, own_weight = layers.pop()
+            absorbed.append(path)
+            weight += own_weight
+        if absorbed:
+            results = self.merge(table.at(absorbed).read().unionByName(results))
+        change = replace(table.append(results), retired=tuple(absorbed))
+        return Staged([change], {key: [*layers, (*change.added, weight)]})
+
+    def flatten(self, store: Store) -> None:
+        """Merge all layers into one."""
+        if len(store.table(self.table.name).paths) > 1:
+            store.overwrite(self.table.name, self.read(store))
+
+
+def _add_up(days: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("row_count", "total_amount"))
+    return days.groupBy("day").agg(*sums)
+
 
-    def stage(batch: DataFrame, _batch_id: int) -> list[Change]:
-        with cached(summarize(batch)) as arrivals:
-            return [stage_upsert(store.table(table.name), arrivals, table.schema.names[0], combine)]
+def _shortest(delays: DataFrame) -> DataFrame:
+    return delays.groupBy("claim_id").agg(F.min("delay_ms").alias("delay_ms"))
 
-    return start_stream(store, table.name, stream, stage, options)
+
+DAILY_TOTALS = Summary(
+    TableDefinition("daily_totals", record(day=DAY, row_count=LONG, total_amount=LONG)), _add_up
+)
+SAGA_STATUS = Summary(
+    TableDefinition(
+        "saga_status",
+        record(saga_id=TEXT, status=TEXT, created_at=TIME, updated_at=TIME, status_at=TIME),
+    ),
+    sagas.merge_statuses,
+)
+CONFIRMATIONS = Summary(
+    TableDefinition("confirmations", record(claim_id=TEXT, delay_ms=LONG)), _shortest
+)
+# Claims (with a claim_id) and deliveries (without), kept because their partner may yet arrive.
+SEEN_WRITES = Summary(
+    TableDefinition(
+        "seen_writes", record(key_hash=TEXT, time=TIME, claim_id=TEXT), Layout.of(Month("time"))
+    ),
+    lambda events: events,
+)
 
 
 def start_daily_totals(
@@ -51,20 +93,22 @@ def start_daily_totals(
 ) -> StreamingQuery:
     """Keep entries and points per business day in DAILY_TOTALS."""
 
-    def add_up(days: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("row_count", "total_amount"))
-        return days.groupBy("day").agg(*sums)
+    def stage(batch: MicroBatch) -> Staged:
+        return DAILY_TOTALS.stage_upsert(store, analytics.daily_totals(batch.rows), batch.size)
 
-    return _start_summary(store, DAILY_TOTALS, entries, analytics.daily_totals, add_up, options)
+    return _start(store, DAILY_TOTALS, entries.select("date", "amount"), stage, options)
 
 
 def start_saga_status(
     store: Store, saga_log: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep each saga's current status in SAGA_STATUS."""
-    return _start_summary(
-        store, SAGA_STATUS, saga_log, sagas.current_status, sagas.merge_statuses, options
-    )
+
+    def stage(batch: MicroBatch) -> Staged:
+        return SAGA_STATUS.stage_upsert(store, sagas.current_status(batch.rows), batch.size)
+
+    changes = saga_log.select("updated_at", "saga_id", "status", "created_at")
+    return _start(store, SAGA_STATUS, changes, stage, options)
 
 
 def start_confirmations(
@@ -74,29 +118,39 @@ def start_confirmations(
 
     A late delivery can shorten a confirmed delay, so confirmations are upserted, not appended.
     """
-    store.create(CONFIRMATIONS, SEEN_WRITES)
+    store.create(SEEN_WRITES.table)
+
+    def stage(batch: MicroBatch) -> Staged:
+        seen = store.table(SEEN_WRITES.table.name)
+        related = batch.rows.unionByName(_possible_partners(seen, batch.rows))
+        confirmed = consistency.confirmations(related)
+        remembered = SEEN_WRITES.stage_upsert(store, batch.rows, batch.size)
+        return remembered + CONFIRMATIONS.stage_upsert(store, confirmed, batch.size)
 
-    def shortest(delays: DataFrame) -> DataFrame:
-        return delays.groupBy("claim_id").agg(F.min("delay_ms").alias("delay_ms"))
+    events = consistency.write_events(claims, entries).select("time", "key_hash", "claim_id")
+    return _start(store, CONFIRMATIONS, events, stage, options)
 
-    def stage(batch: DataFrame, _batch_id: int) -> list[Change]:
-        seen = store.table(SEEN_WRITES.name)
-        remembered = seen.append(batch)
-        new = seen.at(remembered.added).read()
-        related = new.unionByName(_possible_partners(seen.read(), new)) if seen.paths else new
-        with cached(consistency.confirmations(related)) as arrivals:
-            table = store.table(CONFIRMATIONS.name)
-            return [remembered, stage_upsert(table, arrivals, "claim_id", shortest)]
 
-    events = consistency.write_events(claims, entries)
-    return start_stream(store, CONFIRMATIONS.name, events, stage, options)
+def _start(
+    store: Store,
+    summary: Summary,
+    stream: DataFrame,
+    stage: Callable[[MicroBatch], Staged],
+    options: StreamOptions,
+) -> StreamingQuery:
+    def caught_up() -> None:
+        if options.interval_seconds is None:
+            summary.flatten(store)
+
+    store.create(summary.table)
+    name, order = summary.table.name, stream.columns
+    return start_stream(store, name, stream, order, stage, options, caught_up=caught_up)
 
 
-def _possible_partners(seen: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier events near new ones in time. The bounds let the scan skip older files."""
+def _possible_partners(seen: Table, new: DataFrame) -> DataFrame:
+    """The earlier events near new ones in time. Files are sorted by time, so few pages are read."""
     first, last = new.agg(F.min("time"), F.max("time")).first()
-    if first is None:
-        return seen.limit(0)
     deadline = dt.timedelta(seconds=consistency.DEADLINE_SECONDS)
-    near = F.col("time").between(time_literal(first) - deadline, time_literal(last) + deadline)
-    return thinned_to(seen.where(near), new.select("key_hash"))
+    low = max(first, dt.datetime.min + deadline) - deadline
+    high = min(last, dt.datetime.max - deadline) + deadline
+    return thinned_to(seen.where_between("time", low, high), new.select("key_hash"))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from synthledger.operators import messages
+from synthledger.operators.checks import check_each
 from synthledger.operators.entries import delivered_now, entry_maker, normalised
 from synthledger.operators.ingest import CheckedWriter
 from synthledger.plans.generators import Randomness
 from synthledger.schemas import LEDGER, MESSAGE_QUARANTINE, SOURCE_ID, WRITE_CLOCKS
 from synthledger.session import cached
-from synthledger.sources.store import Store
-from synthledger.sources.tables import Change
-from synthledger.streaming.runner import StreamOptions, start_stream
+from synthledger.sources.store import Staged, Store
+from synthledger.streaming.runner import MicroBatch, StreamOptions, start_stream
 
 
 def start_checked_ingest(
@@ -22,14 +22,18 @@ def start_checked_ingest(
 ) -> StreamingQuery:
     """Check and deliver arriving requests. Claims are kept in the store and never expire.
 
-    If micro-batches follow `request_id` order, the result is that of one batch run.
+    All that has arrived is judged at once, so the claims are scanned once per backlog and not once
+    per micro-batch. If requests arrive in `request_id` order, the result is that of one batch run.
     """
+    if writer.check is not check_each:
+        raise ValueError("micro-batches would split a caller's batch; use check_each in a stream")
     writer.create_tables()
 
-    def stage(batch: DataFrame, batch_id: int) -> list[Change]:
-        return writer.stage(batch, run_id=f"micro-batch {batch_id}")
+    def stage(batch: MicroBatch) -> Staged:
+        return writer.stage(batch.rows, run_id=f"micro-batch {batch.number}")
 
-    return start_stream(writer.store, "checked_ingest", requests, stage, options)
+    name, order = "checked_ingest", ["request_id"]
+    return start_stream(writer.store, name, requests, order, stage, options, prepare=writer.judge)
 
 
 def start_enrichment(
@@ -42,13 +46,12 @@ def start_enrichment(
     store.create(LEDGER, MESSAGE_QUARANTINE)
     maker = entry_maker(randomness, "message")
 
-    def stage(batch: DataFrame, _batch_id: int) -> list[Change]:
+    def stage(batch: MicroBatch) -> Staged:
         good = F.col("reason").isNull()
-        with cached(normalised(messages.decode(batch))) as decoded:
+        with cached(normalised(messages.decode(batch.rows))) as decoded:
             narrow = delivered_now(decoded.where(good))
             entries = maker.complete_for_writing(narrow, *WRITE_CLOCKS, SOURCE_ID)
-            return store.stage(
-                {LEDGER.name: entries, MESSAGE_QUARANTINE.name: decoded.where(~good)}
-            )
+            rows = {LEDGER.name: entries, MESSAGE_QUARANTINE.name: decoded.where(~good)}
+            return Staged(store.stage(rows))
 
-    return start_stream(store, "broker_enrichment", bodies, stage, options)
+    return start_stream(store, "broker_enrichment", bodies, ["message_id"], stage, options)

@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from synthledger import schemas
-from synthledger.operators import batched_fill, ledger_fill, profile_pool
-from synthledger.operators.batched_fill import BatchFailed, dual_write, fill_by_position
+from synthledger.operators import ledger_fill, profile_pool
 from synthledger.operators.edits import delete_where
 from synthledger.operators.generation import (
     WriteOptions,
@@ -15,7 +14,7 @@ from synthledger.operators.generation import (
     generate_batches,
     generate_rows,
 )
-from synthledger.operators.mapping import ColumnMapping
+from synthledger.operators.mapping import ColumnMapping, map_columns
 from synthledger.operators.scenarios import run_scenario
 from synthledger.operators.value_lists import load_lists
 from synthledger.plans import generators as g
@@ -25,7 +24,7 @@ from synthledger.plans.specs import ColumnSpec, TableSpec
 from synthledger.plans.transformations import Batch, Mutate
 from synthledger.schemas import INT, LONG, TEXT
 from synthledger.sources.store import MissingTable, Store
-from tests.support import assert_drawn_from, assert_near, frame, records, tuples
+from tests.support import assert_drawn_from, assert_near, frame, physical_plan, records, tuples
 
 RANDOMNESS = g.Randomness(as_of="2024-07-01", lists=presets.STARTER_LISTS)
 ITEMS = TableSpec(
@@ -149,12 +148,19 @@ def test_a_list_too_long_for_a_constant_gives_the_same_rows_by_a_join(spark, as_
     spec = ITEMS.with_columns(
         ColumnSpec("a", TEXT, g.ListChoice("short")),
         ColumnSpec("b", INT, g.ListChoice("long"), nullable=True, null_probability=0.5),
+        ColumnSpec("c", TEXT, g.JsonObject({"inner": g.ListChoice("long")})),
     )
+    override = [ColumnMapping("id", "id"), ColumnMapping("a", "d", generator=g.ListChoice("long"))]
 
     def rows(max_constant):
         lists = load_lists(entries, spec.list_names(), max_constant)
         assert isinstance(lists["long"], g.LongList) == (max_constant < 500)
-        return tuples(generate_rows(spark, spec, 5000, replace(RANDOMNESS, lists=lists)))
+        randomness = replace(RANDOMNESS, lists=lists)
+        made = generate_rows(spark, spec, 5000, randomness)
+        assert "NestedLoop" not in physical_plan(made)
+        drift = drift_from_spec(made.withColumn("b", F.col("b") + 250), spec, randomness)
+        assert_near(drift.where("column_name = 'b'").first().foreign_values, 1250)
+        return [tuples(result) for result in (made, map_columns(made, override, randomness), drift)]
 
     assert rows(max_constant=10) == rows(max_constant=1000)
 
@@ -168,63 +174,6 @@ def test_mass_fill_appends_new_entries_or_starts_over(store):
     assert store.read("bonus_ledger").count() == 2
 
 
-def test_a_generated_batch_with_a_debit_stops_the_checked_fill(store):
-    spec = ledgers.checked_ledger().with_columns(ColumnSpec("amount", INT, g.Sequence(24, -1)))
-    violation = ledger_fill.fill_with_checks(store, spec, 50, RANDOMNESS, batch_rows=10)
-    assert (violation.batch_id, violation.reason) == (3, "negative_amount")
-    for name in (spec.name, "key_claims", "balance_checks"):
-        assert store.read(name).count() == 20
-    statuses = tuples(store.read("saga_log").select("status"))
-    assert statuses == {("committed",): 2, ("rolled_back",): 1}
-
-
-def test_a_failed_dual_write_batch_leaves_rows_in_neither_table(store):
-    overflows_in_row_26 = ITEMS.with_columns(ColumnSpec("counter", INT, g.Sequence(2**31 - 25)))
-    mapping = [ColumnMapping("id", "item", INT)]
-    with pytest.raises(BatchFailed) as failure:
-        dual_write(store, overflows_in_row_26, "ids", mapping, 60, RANDOMNESS, 10)
-    assert failure.value.batch == 3
-    assert ids(store) == list(range(1, 21))
-    assert set(tuples(store.read("ids").select("item", "batch_no"))) == {
-        (number, (number + 9) // 10) for number in range(1, 21)
-    }
-    statuses = tuples(store.read("saga_log").select("status"))
-    assert statuses == {("committed",): 2, ("rolled_back",): 1}
-
-
-def test_batches_that_share_commits_still_fail_one_by_one(store, monkeypatch):
-    monkeypatch.setattr(batched_fill, "MAX_COMMITS", 2)
-    mapping = [ColumnMapping("id", "item")]
-    overflows_in_row_16 = ITEMS.with_columns(ColumnSpec("small", INT, g.Sequence(2**31 - 15)))
-    with pytest.raises(BatchFailed) as failure:
-        dual_write(store, overflows_in_row_16, "ids", mapping, 20, RANDOMNESS, 2)
-    assert (failure.value.batch, ids(store)) == (8, list(range(1, 15)))
-
-    repaired = ITEMS.with_columns(ColumnSpec("small", INT, g.Sequence()))
-    dual_write(store, repaired, "ids", mapping, 20, RANDOMNESS, 2)
-    narrow = records(store.read("ids").orderBy("item"))
-    assert ids(store) == [row["item"] for row in narrow] == list(range(1, 21))
-    assert all(row["batch_no"] == (row["item"] + 1) // 2 for row in narrow)
-    assert len({row["saga_id"] for row in narrow}) == 10
-    assert len(store.table("items").paths) == 3
-
-
-@pytest.mark.parametrize("max_commits", [1, 100])
-def test_positional_fill_follows_skipped_and_repeated_row_numbers(
-    spark, store, monkeypatch, max_commits
-):
-    monkeypatch.setattr(batched_fill, "MAX_COMMITS", max_commits)
-    rows = [("a", 1, "one"), ("b", 3, None), ("c", 3, ""), ("d", 9, "far"), ("e", 0, "zero")]
-    staged = frame(spark, "id string, row_number bigint, name string", rows)
-    wide = ITEMS.with_columns(ColumnSpec("id", TEXT, g.Uuid()))
-    for _ in range(2):
-        fill_by_position(store, wide, staged, ["name"], 5, RANDOMNESS, batch_rows=2)
-    filled = store.read("items")
-    assert tuples(filled.select("staged_id", "row_number", "name")) == dict.fromkeys(rows[:3], 1)
-    assert filled.select("id").distinct().count() == 3
-    assert len(store.table("items").paths) == min(max_commits, 2)
-
-
 @pytest.mark.parametrize("known", [0, 40])
 def test_profiles_are_reused_uniformly_from_the_pool_so_far(spark, store, as_if_large, known):
     old = [f"known {number}" for number in range(known)]

@@ -5,8 +5,9 @@ import pytest
 
 from synthledger import schemas
 from synthledger.jobs import ingest as jobs
+from synthledger.jobs import monitoring
 from synthledger.jobs.common import MADE_UP
-from synthledger.operators import consistency, ingest, sagas
+from synthledger.operators import administration, consistency, ingest, sagas
 from synthledger.operators.bulk_load import bulk_load, widen_staged
 from synthledger.operators.checks import check_grouped
 from synthledger.schemas import CLAIMS, WRITE_REQUEST
@@ -33,7 +34,7 @@ def test_a_write_reaches_all_tables_once_whatever_stops_it(spark, store):
     delivery = ingest.to_ledger(MADE_UP)
     stopped = ingest.CheckedWriter(store, delivery)
     stopped.create_tables()
-    stopped.stage(requests, "run")
+    stopped.stage(stopped.judge(requests), "run")
     assert set(sizes(store).values()) == {0}
 
     for _ in range(2):
@@ -42,6 +43,7 @@ def test_a_write_reaches_all_tables_once_whatever_stops_it(spark, store):
         "bonus_ledger": 1,
         "key_claims": 1,
         "balance_checks": 1,
+        "accepted_requests": 1,
         "rejected_requests": 2,
         "saga_log": 3,
     }
@@ -60,6 +62,32 @@ def test_a_later_run_sees_earlier_claims_and_its_rollback_spares_them(spark, sto
     assert sagas.roll_back(store, store.read("saga_log")) == {"key_claims": 0, "balance_checks": 0}
 
 
+def test_runs_that_reuse_a_request_id_share_no_other_id(spark, store):
+    writer = ingest.CheckedWriter(store, ingest.to_ledger(MADE_UP))
+    for key in "ab":
+        writer.write(frame(spark, WRITE_REQUEST, [request(1, key)]), f"run {key}")
+    for name in ("bonus_ledger", "key_claims", "balance_checks"):
+        assert len(tuples(store.read(name).select("id"))) == 2
+    outcomes = ingest.ledger_outcomes(store).select("run_id", "request_id", "registrar_id")
+    assert tuples(outcomes) == {("run a", 1, "a"): 1, ("run b", 1, "b"): 1}
+
+
+def test_clearing_forgets_only_the_runs_of_what_was_cleared(spark, store):
+    def write():
+        writer = ingest.CheckedWriter(store, ingest.to_broker())
+        writer.write(frame(spark, WRITE_REQUEST, [request(1, "a")]), "run")
+        return tuples(store.read("saga_log").select("status"))
+
+    write()
+    administration.set_up(store)
+    administration.clear(store, checks=False)
+    assert write() == {("committed",): 1}
+    assert sagas.roll_back(store, store.read("saga_log")) == {"key_claims": 0, "balance_checks": 0}
+    administration.clear(store, ledger=False)
+    assert write() == {("committed",): 2}
+    assert store.read("key_claims").count() == 1
+
+
 def test_a_failed_group_leaves_only_its_reasons(spark, store):
     rows = [request(1, "a"), request(2, "a"), request(3, "b"), request(4, "b", batch_id=2)]
     writer = ingest.CheckedWriter(store, ingest.to_broker(), check_grouped)
@@ -129,6 +157,36 @@ def test_only_committed_writes_that_will_never_arrive_are_lost(spark):
     assert found == [("broken", True), ("gone", False)]
 
 
+def test_a_delivered_write_with_empty_key_text_is_not_lost(spark, store):
+    spellings = [("", "", 1), ("", None, 2), (None, "", 3), ("type", "", 4), ("", "id", 5)]
+    requests = [(row, 1, kind, document, row, 1) for kind, document, row in spellings]
+    writer = ingest.CheckedWriter(store, ingest.to_ledger(MADE_UP))
+    writer.write(frame(spark, WRITE_REQUEST, requests), "run")
+    claims, log, ledger = map(store.read, ("key_claims", "saga_log", "bonus_ledger"))
+    no_queue = frame(spark, schemas.OUTBOX.schema, [])
+    assert consistency.lost_writes(claims, log, ledger, no_queue).count() == 0
+    assert consistency.lost_writes(claims, log, ledger.where("row > 2"), no_queue).count() == 2
+
+
+def test_lost_writes_job(spark, data_dir):
+    queued = filter(None, map(models.decode_item, input_records(data_dir, "outbox_queue")))
+    arriving = {
+        fingerprint({**row, "registrar_type_id": kind, "registrar_id": document})
+        for row in [*input_records(data_dir, "bonus_ledger"), *queued]
+        for kind in {row["registrar_type_id"], row["registrar_type_id"] or ""}
+        for document in {row["registrar_id"], row["registrar_id"] or ""}
+        for fingerprint in (models.write_hash, models.bulk_hash)
+    }
+    status = dict(monitoring.saga_status(spark, data_dir).select("saga_id", "status").collect())
+    expected = [
+        (own["id"],)
+        for own in input_records(data_dir, "key_claims")
+        if models.claimed_hashes([own]) - arriving and status.get(own["saga_id"]) == "committed"
+    ]
+    assert expected
+    assert tuples(monitoring.lost_writes(spark, data_dir).select("claim_id")) == Counter(expected)
+
+
 @pytest.fixture
 def inputs(any_dir):
     return input_records(any_dir, "write_requests"), input_records(any_dir, "key_claims")
@@ -156,7 +214,8 @@ def test_publish_job(spark, any_dir, accepted):
     rows = records(jobs.checked_publish(spark, any_dir))
     assert len(rows) == len(accepted)
     for row in rows:
-        assert json.loads(row.pop("body")) == accepted[row.pop("request_id")] == row
+        asked = accepted[row.pop("request_id")]
+        assert json.loads(row.pop("body")) == {**asked, "amount": asked["amount"] or 0} == row
 
 
 def test_enqueue_job(spark, any_dir, inputs, accepted):

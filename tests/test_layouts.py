@@ -104,6 +104,16 @@ def test_a_stopped_copy_resumes_without_loss_or_repeats(spark, store, pages, sto
     assert tuples(store.read("copy")) == tuples(source)
 
 
+def test_a_copy_writes_all_its_pages_in_one_pass(spark, store):
+    source, target = frame(spark, SCHEMA, ODD_ROWS), TableDefinition("copy", SCHEMA)
+    next(copy_in_pages(store, source, target, "id", "run", pages=4))
+    first_page = [row["id"] for row in records(store.read("copy"))]
+    assert sorted(first_page) == sorted(ODD_IDS[:-1])[:4]
+    # The restart is given a source without rows, so it cannot have read it again.
+    assert list(copy_in_pages(store, source.limit(0), target, "id", "run", pages=4)) == [2, 3, 4]
+    assert tuples(store.read("copy")) == tuples(source)
+
+
 def assert_sorted_in_several_files(rows):
     rows = sorted(rows, key=lambda row: (row["file_no"], row["position"]))
     keys = models.nulls_last(row["id"] for row in rows)
@@ -178,12 +188,6 @@ def test_bucket_distribution_job(spark, data_root):
             assert_near(row["profiles"], len(profiles) / count)
 
 
-def test_bucket_latency_job_finds_every_probe(spark, data_root):
-    report = records(jobs.ledger_bucket_latency(spark, str(data_root / "sf0.001")))
-    assert {row["table_name"] for row in report} == {"ledger_bucket32", "ledger_bucket64"}
-    assert all(0 < row["calls"] == row["rows"] <= jobs.LATENCY_PROBES for row in report)
-
-
 def test_compaction_job(spark, any_dir):
     amounts = defaultdict(list)
     for row in input_records(any_dir, "bonus_ledger"):

@@ -166,13 +166,6 @@ def test_suite_job(spark, data_root):
         assert 0 < row["min_ms"] <= row["median_ms"] <= row["max_ms"]
 
 
-def test_read_delay_job(spark, data_root):
-    data_dir = str(data_root / "sf0.001")
-    (row,) = records(jobs.entry_read_delay(spark, data_dir))
-    assert row["entry_id"] in {known["id"] for known in input_records(data_dir, "bonus_ledger")}
-    assert (row["calls"], row["rows"]) == (5, 5)
-
-
 @pytest.fixture
 def mostly_copies(spark):
     """600,000 rows, two thirds of which are identical."""
@@ -200,6 +193,22 @@ def test_a_percentage_sample_thins_a_mass_of_copies(mostly_copies):
     assert tuples(sampling.sample_by_percentage(mostly_copies.coalesce(1), 900)) == tuples(sample)
 
 
+def test_a_sample_filters_before_any_shuffle_and_misses_no_copies(spark, monkeypatch):
+    values = spark.range(1_000_000).selectExpr("if(id < 300000, id DIV 3000, id) AS value")
+    shuffled, contenders = [], sampling._contenders
+
+    def spy(*arguments):
+        shuffled.append(contenders(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(sampling, "_contenders", spy)
+    sample = tuples(sampling.sample_exact(values))
+    assert "hashpartitioning" not in physical_plan(shuffled[0])
+    assert shuffled[0].distinct().count() < 100_000
+    monkeypatch.setattr(sampling, "_contenders", lambda rows, *_: rows)
+    assert sample == tuples(sampling.sample_exact(values))
+
+
 def test_small_tables_are_sampled_whole(spark):
     rows = frame(spark, "value string", [("a",), ("a",), (None,), ("b",)])
     assert tuples(sampling.sample_exact(rows).drop("draw_no")) == tuples(rows)

@@ -223,6 +223,31 @@ def test_sql_that_writes_is_refused(filled, text):
         administration.run_sql(filled.spark, {"t": filled.read("numbers")}, text)
 
 
+def test_explaining_a_write_does_not_run_it_and_dropped_tables_leave_the_console(filled):
+    console = administration.Console(filled)
+    assert console.sql("EXPLAIN DROP VIEW numbers").first()[0]
+    assert console.sql("SELECT * FROM numbers").count() == 100
+    filled.drop("numbers")
+    assert console.sql("SHOW TABLES").count() == 0
+
+
+def test_commands_job(spark, any_dir):
+    rows = records(jobs.adhoc_commands(spark, any_dir))
+    ledger = input_records(any_dir, "bonus_ledger")
+    names = sorted(table.name for table in administration.STORE_TABLES)
+    assert sorted(row["table_name"] for row in rows if row["command"] == "show") == names
+    assert [tuple(row.values())[1:4] for row in rows if row["command"] == "describe"] == [
+        (name, *field)
+        for name in names
+        for field in spark.read.parquet(f"{any_dir}/{name}.parquet").dtypes
+    ]
+    expired = [(row["date_of_expire"] or dt.date.max) < dt.date(2024, 7, 1) for row in ledger]
+    cancelled = [gone or bool(row["cancelled"]) for gone, row in zip(expired, ledger)]
+    explained, updated, selected = rows[-3:]
+    assert explained["explanation"]
+    assert (updated["row_count"], selected["row_count"]) == (sum(expired), sum(cancelled))
+
+
 def test_a_database_returns_odd_values_unchanged(spark):
     texts = [None, "", "pad  ", "it's \\ \"q\"", "ё𠮟" * 20_000]
     in_the_gap = dt.datetime(2024, 3, 10, 2, 30, 0, 123_456)

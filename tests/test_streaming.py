@@ -12,17 +12,19 @@ from synthledger import schemas
 from synthledger.jobs import streams as jobs
 from synthledger.jobs.common import MADE_UP
 from synthledger.jobs.monitoring import saga_status
-from synthledger.operators import ingest, outbox
+from synthledger.operators import consistency, ingest, outbox, sagas
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG
-from synthledger.sources import feeds
-from synthledger.sources.feeds import Feed, feed_path, replay
+from synthledger.session import shared_dir
+from synthledger.sources.feeds import Feed, stream_table
 from synthledger.sources.folders import Folder
-from synthledger.sources.store import Store
+from synthledger.sources.store import Staged, Store
+from synthledger.sources.tables import TableDefinition
 from synthledger.streaming import drain, views, writes
 from synthledger.streaming.runner import StreamOptions, restart_drill, start_stream
 from tests import models
 from tests.support import claim, entry, frame, input_records, records, request, tuples
 
+IDS = TableDefinition("ids", schemas.record(id=schemas.LONG))
 NOON = dt.datetime(2024, 6, 1, 12)
 
 
@@ -34,90 +36,135 @@ def arrive(feed, name, rows):
     feed.publish(frame(feed.spark, feed.schema, rows), name)
 
 
-def micro_batches(store, stream, options=StreamOptions()):
-    seen = []
+def recorder(store, stream, seen):
+    """Starts a stream that only notes the ids of each micro-batch."""
 
-    def stage(batch, _batch_id):
-        seen.append(sorted(row.id for row in batch.collect()))
-        return []
-
-    query = start_stream(store, "probe", stream, stage, options)
-    query.processAllAvailable()
-    query.stop()
-    return seen
+    def stage(batch):
+        seen.append(sorted(row.id for row in batch.rows.collect()))
+        assert (batch.number, batch.size) == (len(seen) - 1, len(seen[-1]))
+        return Staged([])
 
-
-@pytest.fixture
-def object_store(monkeypatch):
-    """Like an object store, ignore attempts to set a file's time."""
-    monkeypatch.setattr(Folder, "set_modified_ms", lambda *_: None)
-    monkeypatch.setattr(feeds, "CLOCK_STEP_SECONDS", 0.02)
+    return partial(start_stream, store, "probe", stream, ["id"], stage)
 
 
-@pytest.fixture(params=["settable times", "object store"])
-def any_file_system(request):
-    if request.param == "object store":
-        request.getfixturevalue("object_store")
+def rows_ever_written(store, name):
+    """The rows in all files of a table, also in retired ones."""
+    return store.spark.read.parquet(store.table(name).folder, recursiveFileLookup=True).count()
 
 
-@pytest.mark.usefixtures("any_file_system")
 @pytest.mark.parametrize("interval", [None, 0.05])
-def test_a_feed_serves_bounded_batches_oldest_first(spark, store, as_if_large, interval):
-    ids = spark.range(6000).repartition(3)
-    feed = Feed(spark, feed_path(store, "ids"), ids.schema, batch_size=1500)
-    for name, part in [("z/1", "id < 5000"), ("z/1", "id < 5000"), ("a", "id >= 5000")]:
-        feed.publish(ids.where(part), name, order_by="id")
-    batches = micro_batches(store, feed.stream(), StreamOptions(interval))
-    assert [number for batch in batches for number in batch] == list(range(6000))
-    assert max(map(len, batches)) <= 1500
-
-
-def test_a_short_batch_on_an_object_store_does_not_split_the_next(spark, store, object_store):
-    ids = spark.range(4001)
-    feed = Feed(spark, feed_path(store, "ids"), ids.schema, batch_size=2000)
-    feed.publish(ids.where("id = 0"), "short", order_by="id")
-    feed.publish(ids.where("id > 0"), "long", order_by="id")
-    reader = Feed(spark, feed_path(store, "ids"), ids.schema, batch_size=3000)
-    expected = [[0], list(range(1, 2001)), list(range(2001, 4001))]
-    assert micro_batches(store, reader.stream()) == expected
-
-
-def test_publishing_on_an_object_store_goes_on_after_a_stop(
-    spark, store, object_store, monkeypatch
+def test_the_reader_chooses_the_batch_size_and_gets_the_oldest_first(
+    spark, store, as_if_large, interval
 ):
-    full_group = Feed._full_group
-
-    def first_group_only(feed, files, key):
-        if "c000" not in files[0]:
-            raise ConnectionError
-        return full_group(feed, files, key)
-
-    ids = spark.range(30)
-    feed = Feed(spark, feed_path(store, "ids"), ids.schema, batch_size=10)
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Feed, "_full_group", first_group_only)
-        feed.publish(ids, "ids", order_by="id")
-    assert not feed.has("ids")
-    assert micro_batches(store, feed.stream()) == [list(range(10))]
-    feed.publish(ids, "ids", order_by="id")
-    assert feed.has("ids")
-    assert micro_batches(store, feed.stream()) == [list(range(10, 20)), list(range(20, 30))]
-
-
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_table_is_replayed_in_the_asked_number_of_steps(spark, store, tmp_path, files):
-    ids, table = spark.range(0, 100, 1, files), str(tmp_path / "ids")
-    ids.write.parquet(table)
-    batches = micro_batches(store, replay(spark, table, ids.schema, feed_path(store, "ids"), 3))
-    assert len(batches) == 3
-    assert sorted(number for batch in batches for number in batch) == list(range(100))
+    feed, ids, seen = Feed(store, IDS), spark.range(900).repartition(3), []
+    for name, part in [("a", "id >= 500"), ("z/1", "id < 500"), ("z/1", "id < 500")]:
+        feed.publish(ids.where(part), name)
+    query = recorder(store, feed.stream(), seen)(StreamOptions(200, interval))
+    query.processAllAvailable()
+    query.stop()
+    assert seen == [list(range(first, min(first + 200, 900))) for first in range(0, 900, 200)]
+
+
+def test_a_restart_goes_on_inside_a_trigger_with_any_batch_size(spark, store):
+    def stop(_number):
+        raise ConnectionError
+
+    feed, seen = Feed(store, IDS), []
+    feed.publish(spark.range(10), "ids")
+    start = recorder(store, feed.stream(), seen)
+    with pytest.raises(StreamingQueryException):
+        start(StreamOptions(3, after_commit=stop)).awaitTermination()
+    start(StreamOptions(5)).awaitTermination()
+    feed.publish(spark.range(10, 12), "more")
+    start(StreamOptions(5)).awaitTermination()
+    assert seen == [[0, 1, 2], [3, 4, 5, 6, 7], [8, 9], [10, 11]]
+
+
+def test_a_slow_start_grows_up_to_the_batch_size(spark, store, tmp_path):
+    table, seen = str(tmp_path / "ids"), []
+    spark.range(0, 100, 1, 6).write.parquet(table)
+    start = recorder(store, stream_table(spark, table, IDS.schema), seen)
+    restart_drill(start, StreamOptions(40, first_batch=3))
+    assert list(map(len, seen)) == [3, 12, 40, 40, 5]
+    assert sum(seen, []) == list(range(100))
+
+
+def test_the_drain_acknowledges_each_batch_without_reading_the_ledger(spark, store, monkeypatch):
+    writer, feed = ingest.CheckedWriter(store, ingest.to_outbox(MADE_UP)), Feed(store, OUTBOX)
+    requests = [request(number, str(number)) for number in range(5)]
+    writer.write(frame(spark, schemas.WRITE_REQUEST, requests), "run", feed)
+    waiting, commit = [], store.commit
+
+    def commit_and_look(*arguments):
+        commit(*arguments)
+        waiting.append(outbox.pending(store).count())
+
+    def read_all_but_the_ledger(name):
+        assert name != LEDGER.name
+        return store.table(name).read()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "commit", commit_and_look)
+        patch.setattr(store, "read", read_all_but_the_ledger)
+        drain.drain_queue(store, batch_size=2, interval_seconds=None)
+    assert waiting[:3] == [3, 1, 0] and not any(waiting[3:])
+    counted = (LEDGER.name, OUTBOX.name, schemas.OUTBOX_RECEIPTS.name)
+    assert [store.read(name).count() for name in counted] == [5, 0, 0]
+
+
+def test_an_item_stays_queued_although_its_request_id_was_delivered_before(spark, store):
+    for key, delivery in (("a", ingest.to_ledger(MADE_UP)), ("b", ingest.to_outbox(MADE_UP))):
+        requests = frame(spark, schemas.WRITE_REQUEST, [request(1, key)])
+        ingest.CheckedWriter(store, delivery).write(requests, f"run {key}")
+    writer = ingest.CheckedWriter(store, ingest.to_outbox(MADE_UP))
+    requests = frame(spark, schemas.WRITE_REQUEST, [request(1, "c")])
+    writer.write(requests, "run c", Feed(store, OUTBOX))
+    drain.drain_queue(store, interval_seconds=None)
+    assert set(tuples(store.read(LEDGER.name).select("registrar_id"))) == {("a",), ("c",)}
+    assert list(tuples(outbox.decode(outbox.pending(store)).select("registrar_id"))) == [("b",)]
+
+
+def test_twenty_batches_of_statuses_are_not_rewritten_twenty_times(spark, store):
+    log = spark.range(2000).selectExpr(
+        "md5(string(id DIV 2)) AS saga_id",
+        "if(id % 2 = 0, 'pending', 'committed') AS status",
+        "TIMESTAMP_NTZ '2024-06-01' AS created_at",
+        "TIMESTAMP_NTZ '2024-06-01' + id * INTERVAL 1 SECOND AS updated_at",
+    )
+    feed, states = Feed(store, SAGA_LOG), []
+    feed.publish(log, "log")
+    look = StreamOptions(100, after_commit=lambda _: states.append(views.SAGA_STATUS.read(store)))
+    views.start_saga_status(store, feed.stream(), look).awaitTermination()
+    assert (len(states), states[6].count()) == (20, 350)
+    assert tuples(store.read("saga_status")) == tuples(sagas.current_status(log))
+    assert rows_ever_written(store, "saga_status") <= 4 * 1000
+
+
+def test_micro_batches_leave_no_intermediate_folders(spark, store):
+    feed = Feed(store, TableDefinition("requests", schemas.WRITE_REQUEST))
+    arrive(feed, "requests", [request(number, str(number % 4), 3 - number) for number in range(6)])
+    scratch = Folder(spark, shared_dir(spark))
+    before = set(scratch.names_in("."))
+    writer = ingest.CheckedWriter(store, ingest.to_broker())
+    restart_drill(partial(writes.start_checked_ingest, writer, feed.stream()), StreamOptions(2))
+    assert set(scratch.names_in(".")) == before
+    assert rows_ever_written(store, CLAIMS.name) == store.read(MESSAGES.name).count() == 4
+
+
+def test_confirmations_do_not_depend_on_the_batch_size(spark, data_root, store):
+    data_dir = str(data_root / "sf0.001")
+    inputs = (spark.read.parquet(f"{data_dir}/{table.name}.parquet") for table in (CLAIMS, LEDGER))
+    events = consistency.write_events(*inputs)
+    found = jobs.stream_consistency_check(spark, data_dir, store.root, events.count() // 8 + 1)
+    assert tuples(found) == tuples(consistency.confirmations(events))
+    assert rows_ever_written(store, "seen_writes") <= 3 * events.count()
 
 
 def test_a_failed_attempt_is_logged_and_its_items_are_delivered_later(store, monkeypatch):
     def outage(_items):
         raise ConnectionError
 
-    feed = Feed.of(store, OUTBOX)
+    feed = Feed(store, OUTBOX)
     arrive(feed, "items", [(1, "INSERT", '{"values": {}}'), (2, "DELETE", "{}")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(outbox, "decode", outage)
@@ -135,7 +182,7 @@ def test_a_failed_attempt_is_logged_and_its_items_are_delivered_later(store, mon
 def test_a_running_drain_takes_new_items_off_the_queue(spark, store):
     writer = ingest.CheckedWriter(store, ingest.to_outbox(MADE_UP))
     writer.create_tables()
-    feed = Feed.of(store, OUTBOX)
+    feed = Feed(store, OUTBOX)
     with ThreadPoolExecutor(1) as pool:
         draining = pool.submit(drain.drain_queue, store, interval_seconds=0.1)
         writer.write(frame(spark, schemas.WRITE_REQUEST, [request(1, "a")]), "run", feed)
@@ -149,7 +196,7 @@ def test_a_running_drain_takes_new_items_off_the_queue(spark, store):
 
 
 def test_a_replayed_message_gets_the_same_values_and_no_second_row(spark, store, tmp_path):
-    feed = Feed.of(store, MESSAGES)
+    feed = Feed(store, MESSAGES)
     body = json.dumps({"amount": 5})
     arrive(feed, "messages", [(1, body), (2, body), (3, "junk")])
     other = Store(spark, str(tmp_path / "other"))
@@ -161,14 +208,14 @@ def test_a_replayed_message_gets_the_same_values_and_no_second_row(spark, store,
 
 
 def test_a_micro_batch_adds_one_file_per_bucket(store):
-    feed = Feed.of(store, MESSAGES)
+    feed = Feed(store, MESSAGES)
     arrive(feed, "messages", [(number, '{"amount": 1}') for number in range(2000)])
     writes.start_enrichment(store, feed.stream(), MADE_UP).awaitTermination()
     assert store.table(LEDGER.name).files().count() == schemas.LEDGER_BUCKETS
 
 
 def test_late_status_changes_never_reopen_a_saga(store):
-    feed = Feed.of(store, SAGA_LOG)
+    feed = Feed(store, SAGA_LOG)
     arrivals = [
         [("a", "committed", at(1), at(2)), ("b", "pending", None, None)],
         [("a", "pending", at(0), at(9))],
@@ -185,7 +232,7 @@ def test_late_status_changes_never_reopen_a_saga(store):
 
 
 def test_daily_totals_count_late_rows_once(store):
-    feed, long_ago = Feed.of(store, LEDGER), dt.datetime(2001, 1, 1)
+    feed, long_ago = Feed(store, LEDGER), dt.datetime(2001, 1, 1)
     arrivals = [[(NOON, 2**31 - 1), (None, 5)], [(NOON, 2**31 - 1), (long_ago, -3)]]
     for number, rows in enumerate(arrivals):
         arrive(feed, str(number), [entry(date=date, amount=amount) for date, amount in rows])
@@ -203,7 +250,7 @@ def test_writes_are_confirmed_whichever_side_arrives_first(store):
     def delivered(key, seconds):
         return entry(**request(0, key), ingested_at=at(20 + seconds))
 
-    claims, entries = Feed.of(store, CLAIMS), Feed.of(store, LEDGER)
+    claims, entries = Feed(store, CLAIMS), Feed(store, LEDGER)
     arrivals = [
         (["early", "improved", "late"], [("waiting", 30), ("improved", 9), ("early", -1)]),
         (["waiting"], [("improved", 0.0019), ("early", 0), ("late", 30.000001)]),
@@ -258,7 +305,7 @@ def test_enrichment_job(spark, any_dir):
     assert len({row[name] for row in rows for name in ("id", schemas.OWNER)}) == 2 * len(rows)
 
 
-def test_streamed_checks_keep_the_request_order_on_an_object_store(spark, data_dir, object_store):
+def test_streamed_checks_keep_the_request_order(spark, data_dir):
     requests = input_records(data_dir, "write_requests")
     outcomes = models.outcomes_one_by_one(requests, input_records(data_dir, "key_claims"))
     accepted = [number for number, outcome in outcomes.items() if outcome == "accepted"]
@@ -279,5 +326,5 @@ def test_broker_cycle_job(spark, data_dir):
         own = [r for r in requests if r["registrar_type_id"] == row["registrar_type_id"]]
         amounts = [r["amount"] for r in own if outcomes[r["request_id"]] == "accepted"]
         assert row["duplicates"] + row["negatives"] == len(own) - len(amounts)
-        assert row["quarantined"] == amounts.count(None) == len(amounts) - row["delivered"]
+        assert (row["delivered"], row["quarantined"]) == (len(amounts), 0)
         assert row["total_amount"] == sum(filter(None, amounts))
