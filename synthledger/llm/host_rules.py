@@ -6,12 +6,12 @@ pages do not condemn a small host. Everything here is built from Spark SQL funct
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from synthledger.functions.columns import let
 from synthledger.llm.corpus import stored
 from synthledger.operators.joins import spread_join
 
@@ -123,13 +123,13 @@ def text_counts(text: Column | str) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _let(_windows(words), _words_in_repeats),
+            "n_repeat_words": let(_windows(words), _words_in_repeats),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in named.items()))
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(F.struct(words.alias("words"), lines.alias("lines")), counts)
+    return let(F.struct(words.alias("words"), lines.alias("lines")), counts)
 
 
 def _failures(rules: Rules) -> dict[str, Column]:
@@ -144,11 +144,6 @@ def _failures(rules: Rules) -> dict[str, Column]:
     }
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once, where Spark would repeat it for each element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _windows(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
     joined = F.transform(
@@ -171,4 +166,4 @@ def _words_in_repeats(windows: Column) -> Column:
 
     placed = F.transform(windows, lambda run, at: F.struct(run.alias("words"), at.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(_let(F.sort_array(placed), covered))
+    return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))

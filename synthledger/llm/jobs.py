@@ -79,7 +79,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its language by a model that has not seen the `held_out` quarter."""
     docs, held_out = read_table(spark, data_dir), _in_fold(2, folds=4)
-    identified = language.identify(docs.select("doc_id", "text"), language.train(docs.where(~held_out)))
+    model = language.train(docs.where(~held_out))
+    identified = language.identify(docs.select("doc_id", "text"), model)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -108,7 +109,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = read_table(spark, data_dir).select("doc_id", "text"), _in_fold(1, folds=3)
     good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
-    trusted = sample_of(stored(good.select("doc_id").distinct()), QUALITY_EXAMPLES, F.xxhash64("doc_id"))
+    good_ids = stored(good.select("doc_id").distinct())
+    trusted = sample_of(good_ids, QUALITY_EXAMPLES, F.xxhash64("doc_id"))
     positives = docs.join(F.broadcast(trusted), "doc_id", "semi")  # At most QUALITY_EXAMPLES ids.
     model = quality.train(positives, docs.where(~held_out), QUALITY_EXAMPLES)
     return quality.score(docs, model).select(

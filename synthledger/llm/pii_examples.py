@@ -63,7 +63,12 @@ ENTITIES = {
     ),
     "ssn": (("{d3}-{d2}-{d4}",), ("ssn ", "SSN: ")),
     "iban": (
-        ("DE00{d18}", "DE00 {d4} {d4} {d4} {d4} {d2}", "GB00 {u4} {d4} {d4} {d4} {d2}", "FR00{d23}"),
+        (
+            "DE00{d18}",
+            "DE00 {d4} {d4} {d4} {d4} {d2}",
+            "GB00 {u4} {d4} {d4} {d4} {d2}",
+            "FR00{d23}",
+        ),
         ("IBAN ", "account: "),
     ),
     "secret": (
@@ -120,7 +125,8 @@ def made_up_examples(
     for _ in range(count):
         kind, opening, value, closing = _case(random)
         at = random.randrange(len(words) + 1)
-        left = "".join(word + " " for word in words[max(at - random.randrange(4), 0) : at]) + opening
+        before = words[max(at - random.randrange(4), 0) : at]
+        left = "".join(word + " " for word in before) + opening
         right = "".join(" " + word for word in words[at : at + random.randrange(4)])
         text = left + value + closing + random.choice(("", "", ".", ",")) + right
         yield text, [Span(kind, len(left), len(left) + len(value))] if kind else []

@@ -66,7 +66,8 @@ def candidates(line: str, tokens: list[re.Match]) -> Iterator[Segment]:
             if is_word[first] and (first < last or clued[last]):
                 span = line[tokens[first].start() : tokens[last].end()]
                 before, after = words[max(first - 3, 0) : first], words[last + 1 : last + 2]
-                yield Segment(first, last + 1, _features(span, words[first : last + 1], before, after))
+                features = _features(span, words[first : last + 1], before, after)
+                yield Segment(first, last + 1, features)
 
 
 def _features(span: str, words: list[str], before: list[str], after: list[str]) -> list[str]:

@@ -94,7 +94,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def text_features(text: bytes) -> list[float]:
-    """Statistics that tell prose from lists, spam and repetition in any language; 0s if wordless."""
+    """Statistics that tell prose from lists, spam and repetition; all 0 for a wordless text."""
     words = text.split()
     if not words:
         return [0.0] * FEATURES

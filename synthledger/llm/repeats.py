@@ -200,18 +200,21 @@ def _chained(occurrences: DataFrame) -> DataFrame:
     Returns the `key` and `repeat` that each passage begins with, its `group_id` and its `length`.
     """
     repeat = ["key", "repeat"]
-    firsts = stored(occurrences.groupBy(*repeat).agg(F.min(F.struct("doc", "start")).alias("first")))
+    earliest = F.min(F.struct("doc", "start"))
+    firsts = stored(occurrences.groupBy(*repeat).agg(earliest.alias("first")))
     place = F.xxhash64("doc", F.col("start") - F.col("first.start"))
     pieces = (
         spread_join(occurrences, firsts, repeat, "inner")
         .groupBy(*repeat, "first", "length")
         .agg(F.bit_xor(place).alias("pattern"))
-        .select(*repeat, "pattern", "first.*", (F.col("first.start") + F.col("length")).alias("end"))
+        .select(*repeat, "pattern", "first.*", "length")
+        .withColumn("end", F.col("start") + F.col("length"))
     )
     along = Window.partitionBy("doc", "pattern").orderBy("start")
     reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start"))
     return (
-        pieces.withColumn("opens", F.when(~(F.col("start") <= reach).eqNullSafe(True), F.col("start")))
+        pieces.withColumn("opens", opens)
         .withColumn("begin", F.max("opens").over(along))
         .groupBy("doc", "pattern", "begin")
         .agg(F.min_by(F.struct(*repeat), "start").alias("head"), F.max("end").alias("end"))

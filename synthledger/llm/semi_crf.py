@@ -46,7 +46,7 @@ class SemiCrf:
         return [0, *filter(None, map(self.rows.get, segment.features))]
 
     def decode(self, segments: Iterable[Segment]) -> list[tuple[int, int, int]]:
-        """The (begin, end, type) of the best labelling, from candidates in the order of their ends."""
+        """Each (begin, end, type) of the best labelling, from candidates ordered by their ends."""
         # For each number of tokens: the best score, and its entities as a linked list.
         best = [(0.0, None)]
         for segment in segments:

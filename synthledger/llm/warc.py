@@ -177,7 +177,9 @@ def _write(
         yield from _index_batches(_write_archive(archive, date, max_bytes, chain([first], rows)))
 
 
-def _write_archive(archive: str, date: str, max_bytes: int, rows: Iterator[dict]) -> Iterator[tuple]:
+def _write_archive(
+    archive: str, date: str, max_bytes: int, rows: Iterator[dict]
+) -> Iterator[tuple]:
     """Write rows until the archive is full, and yield their index entries."""
     files, path = _locate(archive)
     with files.open_output_stream(path, compression=None, buffer_size=MAX_READ_BYTES) as stream:

@@ -46,7 +46,8 @@ def test_a_large_bad_host_is_blocked_and_a_small_one_is_given_the_benefit(spark,
         for text in ["buy now"] * bad + [prose(1, 30)] * good
     ]
     docs = documents(spark, [(at, text, "en", host) for at, (text, host) in enumerate(pages)])
-    kept = Counter(row["host"] for row in records(host_rules.judge(docs, docs.source)) if row["kept"])
+    judged = records(host_rules.judge(docs, docs.source))
+    kept = Counter(row["host"] for row in judged if row["kept"])
     assert kept == {host: good for host, (_, good) in hosts.items() if host != "spam"}
 
 
@@ -74,10 +75,12 @@ def test_odd_rows(odd_docs, no_docs):
 
 
 def test_counting_needs_no_python(odd_docs):
-    assert not re.search("Python|Arrow", physical_plan(odd_docs.select(host_rules.text_counts("text"))))
+    plan = physical_plan(odd_docs.select(host_rules.text_counts("text")))
+    assert not re.search("Python|Arrow", plan)
 
 
 def test_job(spark, small_dir):
-    counts = {doc["doc_id"]: plain_counts(doc["text"]) for doc in input_records(small_dir, "documents")}
+    docs = input_records(small_dir, "documents")
+    counts = {doc["doc_id"]: plain_counts(doc["text"]) for doc in docs}
     found = jobs.host_quality(spark, small_dir).select("doc_id", *COUNTS, "kept")
     assert tuples(found) == Counter((doc_id, *own, not own[-1]) for doc_id, own in counts.items())

@@ -17,7 +17,8 @@ SOURCES = {"large": 900, "medium": 200, None: 60, "small": 40}
 @pytest.fixture
 def uneven(spark):
     names = [name for name, count in SOURCES.items() for _ in range(count)]
-    return documents(spark, [(at, "x" * (5 + at % 11), "en", name) for at, name in enumerate(names)])
+    rows = [(at, "x" * (5 + at % 11), "en", name) for at, name in enumerate(names)]
+    return documents(spark, rows)
 
 
 def weights_at(exponent):
@@ -52,7 +53,8 @@ def test_budgets_are_met_epoch_by_epoch(uneven, as_if_large):
         own = [row for row in rows if row["source"] == name]
         budget = 1.5 * sizes.total() * scaled[name] / sum(scaled.values())
         assert abs(sum(row["n_tokens"] for row in own) - budget) <= 7.5
-        assert abs(sum(row["n_tokens"] for row in own if row["position"] < 0.3) - 0.3 * budget) <= 7.5
+        early = [row["n_tokens"] for row in own if row["position"] < 0.3]
+        assert abs(sum(early) - 0.3 * budget) <= 7.5
         per_epoch = Counter(row["epoch"] for row in own)
         assert all(per_epoch[epoch] == count for epoch in range(max(per_epoch)))
         assert len({(row["doc_id"], row["epoch"]) for row in own}) == len(own)

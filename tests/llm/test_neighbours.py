@@ -16,12 +16,15 @@ def usable(spark, rows):
 
 def brute_force(vectors, query_ids, k=10):
     """(query, rank, neighbour) and its distance."""
+
+    def nearest(query):
+        others = (at for at in vectors if at != query)
+        return sorted((math.dist(vectors[query], vectors[at]), at) for at in others)[:k]
+
     return {
         (query, rank, other): distance
         for query in query_ids
-        for rank, (distance, other) in enumerate(
-            sorted((math.dist(vectors[query], vectors[at]), at) for at in vectors if at != query)[:k], 1
-        )
+        for rank, (distance, other) in enumerate(nearest(query), 1)
     }
 
 
@@ -33,7 +36,8 @@ def scores(rows):
 def clustered():
     """Vectors in 60 clusters, and a third of all rows equal to one another."""
     draw = np.random.default_rng(0)
-    points = draw.normal(size=(60, 24))[draw.integers(60, size=3000)] * 5 + draw.normal(size=(3000, 24))
+    centres = 5 * draw.normal(size=(60, 24))
+    points = centres[draw.integers(60, size=3000)] + draw.normal(size=(3000, 24))
     points[::3] = points[0]
     return dict(enumerate(points.astype(np.float32).tolist()))
 

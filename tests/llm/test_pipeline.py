@@ -60,4 +60,5 @@ from synthledger.session import build_session
 assert archived_pages(build_session("local[1]"), {small_dir!r}).count()
 """
     plain = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=plain, check=True, timeout=300)
+    command = [sys.executable, "-c", program]
+    subprocess.run(command, cwd=tmp_path, env=plain, check=True, timeout=300)

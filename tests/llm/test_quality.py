@@ -34,7 +34,8 @@ def test_the_negative_risk_is_held_at_zero_when_the_prior_is_too_high():
 
 def test_junk_at_the_end_of_a_long_text_counts(spark):
     # Made-up junk: one word over and over.
-    good, junk = [prose(seed, 80 + seed) for seed in range(300)], ["spam " * n for n in range(50, 110)]
+    junk = ["spam " * count for count in range(50, 110)]
+    good = [prose(seed, 80 + seed) for seed in range(300)]
     model = quality.train(documents(spark, good[::2]), documents(spark, good[1::2] + junk))
     texts = [prose(999, 300), prose(999, 300) + " spam" * 3000]
     scores = [row["score"] for row in records(quality.score(documents(spark, texts), model))]

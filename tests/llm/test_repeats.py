@@ -104,7 +104,8 @@ def test_groups_list_all_occurrences_of_every_repeat(spark):
     listed = set()
     for (_, length), places in groups.items():
         (passage,) = {texts[doc_id][start : start + length] for doc_id, start in places}
-        assert places == {(d, at) for d, at in windows[passage[:100]] if texts[d].startswith(passage, at)}
+        begun = windows[passage[:100]]
+        assert places == {(d, at) for d, at in begun if texts[d].startswith(passage, at)}
         listed |= {frozenset((d, at + shift) for d, at in places) for shift in range(length - 99)}
     assert {frozenset(places) for places in windows.values() if len(places) > 1} <= listed
 

@@ -44,7 +44,8 @@ def test_fingerprint(text):
 @pytest.mark.parametrize(("radius", "cell_limit"), [(4, 3_000_000), (3, 3_000_000), (4, 20_000)])
 def test_links_connect_what_all_pairs_do(spark, radius, cell_limit):
     draw, prints = random.Random(radius), set()
-    for centre, size in [(0, 300), (2**64 - 1, 30), *((draw.getrandbits(64), 5) for _ in range(80))]:
+    scattered = [(draw.getrandbits(64), 5) for _ in range(80)]
+    for centre, size in [(0, 300), (2**64 - 1, 30), *scattered]:
         for _ in range(size):
             value = centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(6)))
             prints.add(value - (value >> 63 << 64))
@@ -56,7 +57,8 @@ def test_links_connect_what_all_pairs_do(spark, radius, cell_limit):
 
 def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
     chain = random.Random(0).sample(range(1000, 1150), 150)
-    links = [*pairwise(chain), *((500, leaf) for leaf in range(300)), (-5, -7), (-7, -5), (900, 900)]
+    hub = [(500, leaf) for leaf in range(300)]
+    links = [*pairwise(chain), *hub, (-5, -7), (-7, -5), (900, 900)]
     expected = lowest_reachable({node for link in links for node in link}, links)
     found = tuples(components(frame(spark, LINKS, links)))
     assert found == Counter((node, root) for node, root in expected.items() if node != root)
