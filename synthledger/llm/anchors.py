@@ -10,14 +10,18 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from synthledger.llm.batches import over_texts, text_bytes
 from synthledger.llm.corpus import document_key, stored
@@ -25,7 +29,7 @@ from synthledger.operators.joins import spread_join
 
 ANCHOR_BYTES = 32
 MAX_CONTEXTS = 500
-SEGMENTS_PER_BATCH = 20_000
+ROWS_PER_BATCH = 20_000
 
 # Long texts are hashed in stretches, so that a place in one fits the low bits of a hash.
 _STRETCH = 1 << 16
@@ -43,6 +47,18 @@ _SEGMENT_FIELDS = pa.schema(
 )
 
 
+class Context(NamedTuple):
+    """A distinct segment, how often it occurs, and where it does so first."""
+
+    key: int
+    text: bytes
+    lead: int
+    copies: int
+    doc_id: int | None
+    version: int
+    start: int
+
+
 def shared_segments(docs: DataFrame, length: int, max_contexts: int = MAX_CONTEXTS) -> DataFrame:
     """The segments whose anchor occurs more than once in the corpus.
 
@@ -69,6 +85,30 @@ def shared_segments(docs: DataFrame, length: int, max_contexts: int = MAX_CONTEX
     return settled.unionByName(segments)
 
 
+def scan_contexts(
+    segments: DataFrame, visit: Callable[[list[Context]], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """The rows that `visit` yields for the distinct contexts of each key, given earliest first."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts = (Context(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+        keys = groupby(contexts, attrgetter("key"))
+        rows = (row for _, same_key in keys for row in visit(list(same_key)))
+        while some := list(islice(rows, ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema)
+
+    first = F.min(F.struct("doc.doc_id", "doc.version", F.col("starts")[0].alias("start")))
+    return (
+        segments.groupBy("key", "context", "lead")
+        .agg(F.sum(F.size("starts")).alias("copies"), first.alias("first"))
+        .repartition("key")
+        .sortWithinPartitions("key", "first")
+        .select("key", "context", "lead", "copies", "first.*")
+        .mapInArrow(scan, columns)
+    )
+
+
 def choose_anchors(text: bytes, length: int) -> Iterator[np.ndarray]:
     """Arrays with a row per segment: its anchor's hash and place, and its own start and end."""
     for base in range(0, len(text) - length + 1, _STRETCH):
@@ -126,7 +166,7 @@ def _segment_batches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             for owner, (text, anchors) in enumerate(zip(batch["text"], batch["anchors"]))
             for segment, starts in _segments(text.as_py(), anchors.values, length).items()
         )
-        while some := list(islice(rows, SEGMENTS_PER_BATCH)):
+        while some := list(islice(rows, ROWS_PER_BATCH)):
             owners, *columns = zip(*some)
             segments = pa.record_batch(columns, _SEGMENT_FIELDS)
             yield segments.add_column(0, "doc", batch["doc"].take(pa.array(owners)))

@@ -7,43 +7,23 @@ Hashes only decide what meets; every match is a comparison of bytes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice
-from operator import attrgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from synthledger.llm.anchors import MAX_CONTEXTS, shared_segments
+from synthledger.llm.anchors import MAX_CONTEXTS, Context, scan_contexts, shared_segments
 from synthledger.llm.batches import text_bytes
 from synthledger.llm.corpus import document_key, stored, with_lookup
 from synthledger.llm.suffix_array import maximal_repeats
-from synthledger.operators.joins import spread_join
-
-ROWS_PER_BATCH = 50_000
 
 _SPANS = "array<struct<start: int, end: int>>"
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
-class _Context(NamedTuple):
-    """A distinct segment, how often it occurs, and where it does so first."""
-
-    key: int
-    text: bytes
-    lead: int
-    copies: int
-    doc_id: int | None
-    version: int
-    start: int
-
-
 def remove_repeats(
     docs: DataFrame, min_length: int = 100, max_contexts: int = MAX_CONTEXTS
 ) -> DataFrame:
@@ -61,7 +41,7 @@ def remove_repeats(
     segments = shared_segments(docs, min_length, max_contexts)
     # All segments count as covered. The scan takes back each first occurrence of a context, and
     # covers again the part of it that another context has earlier.
-    scanned = _scan(
+    scanned = scan_contexts(
         segments,
         partial(_first_occurrence_marks, min_length),
         "doc_id long, version long, start int, length int, weight int",
@@ -87,60 +67,18 @@ def remove_repeats(
     )
 
 
-def repeat_groups(
-    docs: DataFrame, min_length: int = 100, max_contexts: int = MAX_CONTEXTS
-) -> DataFrame:
-    """Repeated passages with all their occurrences: `group_id`, `doc_id`, `start` and `length`.
+def drop_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
+    """Every row with what `remove_repeats` keeps as its `text`, less any character cut in two.
 
-    A passage extends until its occurrences differ. Where it runs into text that still more places
-    share, it may end there, and that text forms its own group. Every repeated string of
-    `min_length` bytes lies in a group with exactly its occurrences. Odd rows count as in
-    `remove_repeats`.
+    A null text stays null, and other columns stay as they are.
     """
-    segments = shared_segments(docs, min_length, max_contexts).distinct()
-    members = stored(
-        _scan(
-            segments,
-            partial(_memberships, min_length),
-            "key long, context binary, lead int, repeat int, skip int, length int",
-        )
-    )
-    occurrences = stored(
-        spread_join(segments, members, ["key", "context", "lead"], "inner")
-        .withColumn("start", F.explode("starts"))
-        .select("key", "repeat", "doc", (F.col("start") + F.col("skip")).alias("start"), "length")
-    )
-    passages = stored(_chained(occurrences))
-    return spread_join(occurrences.drop("length"), passages, ["key", "repeat"], "inner").select(
-        "group_id", "doc.doc_id", "start", "length"
-    )
-
-
-def _scan(
-    segments: DataFrame, visit: Callable[[list[_Context]], Iterator[tuple]], columns: str
-) -> DataFrame:
-    """The rows that `visit` yields for the distinct contexts of each key, given earliest first."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+    carried = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    text = F.when(F.isnotnull("text"), F.arrow_udf(_whole_characters, "string")("kept"))
+    rows = remove_repeats(carried, min_length)
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts = (_Context(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-        keys = groupby(contexts, attrgetter("key"))
-        rows = (row for _, same_key in keys for row in visit(list(same_key)))
-        while some := list(islice(rows, ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema)
 
-    first = F.min(F.struct("doc.doc_id", "doc.version", F.col("starts")[0].alias("start")))
-    return (
-        segments.groupBy("key", "context", "lead")
-        .agg(F.sum(F.size("starts")).alias("copies"), first.alias("first"))
-        .repartition("key")
-        .sortWithinPartitions("key", "first")
-        .select("key", "context", "lead", "copies", "first.*")
-        .mapInArrow(scan, columns)
-    )
-
-
-def _first_occurrence_marks(min_length: int, contexts: list[_Context]) -> Iterator[tuple]:
+def _first_occurrence_marks(min_length: int, contexts: list[Context]) -> Iterator[tuple]:
     """For each context's first occurrence, take back the bytes that no earlier repeat covers.
 
     All repeats in a context contain its anchor, so together they cover one stretch of it.
@@ -185,42 +123,5 @@ def _without_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array([kept(text.as_py(), spans.as_py()) for text, spans in pairs], pa.binary())
 
 
-def _memberships(min_length: int, contexts: list[_Context]) -> Iterator[tuple]:
-    """For each repeat and each context that holds it, where in the context it lies."""
-    listed = contexts + [own for own in contexts if own.copies > 1]
-    repeats = maximal_repeats([(own.text, own.lead) for own in listed], min_length)
-    for number, (members, left, right) in enumerate(repeats):
-        for own in (contexts[member] for member in members if member < len(contexts)):
-            yield own.key, own.text, own.lead, number, own.lead - left, left + right
-
-
-def _chained(occurrences: DataFrame) -> DataFrame:
-    """Join overlapping repeats whose occurrences lie alike into passages.
-
-    Returns the `key` and `repeat` that each passage begins with, its `group_id` and its `length`.
-    """
-    repeat = ["key", "repeat"]
-    earliest = F.min(F.struct("doc", "start"))
-    firsts = stored(occurrences.groupBy(*repeat).agg(earliest.alias("first")))
-    place = F.xxhash64("doc", F.col("start") - F.col("first.start"))
-    pieces = (
-        spread_join(occurrences, firsts, repeat, "inner")
-        .groupBy(*repeat, "first", "length")
-        .agg(F.bit_xor(place).alias("pattern"))
-        .select(*repeat, "pattern", "first.*", "length")
-        .withColumn("end", F.col("start") + F.col("length"))
-    )
-    along = Window.partitionBy("doc", "pattern").orderBy("start")
-    reach = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start"))
-    return (
-        pieces.withColumn("opens", opens)
-        .withColumn("begin", F.max("opens").over(along))
-        .groupBy("doc", "pattern", "begin")
-        .agg(F.min_by(F.struct(*repeat), "start").alias("head"), F.max("end").alias("end"))
-        .select(
-            "head.*",
-            F.xxhash64("doc", "pattern", "begin").alias("group_id"),
-            (F.col("end") - F.col("begin")).alias("length"),
-        )
-    )
+def _whole_characters(kept: pa.Array) -> pa.Array:
+    return pa.array([data.as_py().decode(errors="ignore") for data in kept], pa.string())

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from synthledger.llm import jobs
 from synthledger.llm.anchors import choose_anchors, shared_segments
-from synthledger.llm.repeats import remove_repeats, repeat_groups
+from synthledger.llm.repeat_groups import repeat_groups
+from synthledger.llm.repeats import drop_repeats, remove_repeats
 from synthledger.llm.suffix_array import maximal_repeats
-from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import input_records, records
+from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.support import input_records, records, tuples
 
 
 def brute_force(texts, length=100):
@@ -91,7 +92,7 @@ def test_no_key_keeps_more_contexts_than_allowed(spark):
     assert loads.agg(F.max("contexts")).first()[0] <= 3
 
 
-def test_groups_list_all_occurrences_of_every_repeat(spark):
+def test_groups_are_maximal_and_list_all_occurrences_of_every_repeat(spark):
     texts = [text.encode() for text in tangled_texts(1)[:40]]
     groups = defaultdict(set)
     for row in records(repeat_groups(documents(spark, map(bytes.decode, texts)), max_contexts=4)):
@@ -106,20 +107,35 @@ def test_groups_list_all_occurrences_of_every_repeat(spark):
         (passage,) = {texts[doc_id][start : start + length] for doc_id, start in places}
         begun = windows[passage[:100]]
         assert places == {(d, at) for d, at in begun if texts[d].startswith(passage, at)}
+        for step in (-1, length):
+            beside = [texts[d][at + step : at + step + 1] for d, at in places]
+            assert b"" in beside or len(set(beside)) > 1
         listed |= {frozenset((d, at + shift) for d, at in places) for shift in range(length - 99)}
+    assert len(set(map(frozenset, groups.values()))) == len(groups)
     assert {frozenset(places) for places in windows.values() if len(places) > 1} <= listed
 
 
-def test_a_long_shared_passage_is_one_group(spark):
-    passage = prose(1, 300)
-    texts = [f"A{passage}B", f"CC{passage}D", prose(2, 50), passage]
+def test_a_long_passage_and_a_more_common_part_of_it_are_two_groups(spark):
+    passage = prose(1, 1500)
+    texts = [f"A{passage}B", f"CC{passage}D", prose(2, 50), passage[300:]]
     rows = records(repeat_groups(documents(spark, texts)))
-    assert len({row["group_id"] for row in rows}) == 1
-    assert sorted((row["doc_id"], row["start"], row["length"]) for row in rows) == [
-        (doc_id, start, len(passage)) for doc_id, start in ((0, 1), (1, 2), (3, 0))
+    assert len({row["group_id"] for row in rows}) == 2
+    assert sorted((len(passage) - row["length"], row["doc_id"], row["start"]) for row in rows) == [
+        *((0, 0, 1), (0, 1, 2)),
+        *((300, 0, 301), (300, 1, 302), (300, 3, 0)),
     ]
 
 
+def test_cleaned_texts_hold_no_half_characters(spark):
+    passage = prose(1, 40)
+    docs = with_clashing_columns(documents(spark, [f"{passage}é", f"ok {passage}è end", None]))
+    cleaned = drop_repeats(docs)
+    assert cleaned.columns == docs.columns
+    assert tuples(cleaned.drop("text")) == tuples(docs.drop("text"))
+    texts = [row["text"] for row in records(cleaned.orderBy("doc_id"))]
+    assert texts == [f"{passage}é", "ok  end", None]
+
+
 def test_odd_rows(odd_docs, no_docs):
     copy = odd_docs.where("doc_id = 6").withColumn("doc_id", F.lit(99))
     rows = records(remove_repeats(odd_docs.union(copy)))
