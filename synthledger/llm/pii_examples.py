@@ -72,7 +72,14 @@ ENTITIES = {
         ("IBAN ", "account: "),
     ),
     "secret": (
-        ("AKIA{k16}", "ghp_{w36}", "sk-{w32-48}", "xoxb-{d11}-{w24}", "eyJ{w17}.{w30}.{w43}"),
+        (
+            "AKIA{k16}",
+            "AKIA{u15}{k1}",
+            "ghp_{w36}",
+            "sk-{w32-48}",
+            "xoxb-{d11}-{w24}",
+            "eyJ{w17}.{w30}.{w43}",
+        ),
         ("key ", "Bearer ", "token: "),
     ),
 }
