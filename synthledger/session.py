@@ -26,6 +26,16 @@ MAX_CONCURRENT_JOBS = 8
 # The JVM does not compile longer methods, and fused code for a wide row exceeds this length.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every expression makes building a wide plan five times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job that writes several tables per batch uses more than the default 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    **WIDE_ROWS,
+}
+
 _setting_lock = threading.Lock()
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
@@ -38,8 +48,7 @@ def build_session(
     builder = SparkSession.builder.appName("synthledger")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **WIDE_ROWS}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def cores(spark: SparkSession) -> int:
