@@ -97,11 +97,10 @@ class Fill:
     ) -> None:
         if row_count < 0:
             raise ValueError("the row count must not be negative")
-        self.run_id = options.run_id or uuid.uuid4().hex
         self._store, self._batch_rows, self._table = store, options.batch_rows, tables[0].name
-        self._key = progress_key(self._table, f"fill {self.run_id}")
+        self.key = progress_key(self._table, f"fill {options.run_id or uuid.uuid4().hex}")
 
-        saved = store.progress(self._key)
+        saved = store.progress(self.key)
         is_resumed = saved and 0 < saved["done"] < saved["wanted"]
         names = [] if is_resumed else [table.name for table in tables]
         if options.drop_first:
@@ -110,13 +109,13 @@ class Fill:
         if options.truncate_first:
             store.truncate(*names)
 
-        if store.progress(self._key) is None:
+        if store.progress(self.key) is None:
             # This count outlives the table, so no two runs ever share a saga.
             runs = f"fills of {self._table}"
             number = store.progress(runs, 0) + 1
             begun = {"number": number, "wanted": row_count, "done": 0, "batches": 0}
-            store.commit([], {runs: number, self._key: begun})
-        self._state = {**store.progress(self._key), "wanted": row_count}
+            store.commit([], {runs: number, self.key: begun})
+        self._state = {**store.progress(self.key), "wanted": row_count}
 
     @property
     def number(self) -> int:
@@ -172,7 +171,7 @@ class Fill:
     def _commit(self, batch: Wave, changes: list[Change]) -> None:
         done = self._state["done"] + len(batch.ordinals)
         state = {**self._state, "done": done, "batches": batch.first_batch}
-        progress = {self._key: state, next_ordinal_key(self._table): batch.ordinals.stop}
+        progress = {self.key: state, next_ordinal_key(self._table): batch.ordinals.stop}
         self._store.commit(changes, progress)
         self._state = state
 

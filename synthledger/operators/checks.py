@@ -44,7 +44,10 @@ def rule_claims(claims: DataFrame) -> DataFrame:
 
 
 def _claimed_among(claims: DataFrame, keyed: DataFrame) -> DataFrame:
-    return thinned_to(rule_claims(claims).select("key_hash"), keyed.select("key_hash"))
+    """The claimed hashes, less most that `keyed` lacks. Short digests let many be broadcast."""
+    digest = F.xxhash64("key_hash").alias("digest")
+    claimed = rule_claims(claims).select("key_hash", digest)
+    return thinned_to(claimed, keyed.select(digest)).drop("digest")
 
 
 def check_each(requests: DataFrame, claims: DataFrame) -> DataFrame:

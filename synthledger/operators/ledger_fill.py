@@ -105,7 +105,7 @@ def fill_with_checks(
         left = len(wave.ordinals) - (F.col(BATCH) - wave.first_batch) * wave.batch_rows
         sizes = F.least(left, F.lit(wave.batch_rows))
         return fill.sagas(wave.batches, status).withColumns(
-            {"run_id": F.lit(fill.run_id), "batch_id": F.col(BATCH), "row_count": sizes}
+            {"run_id": F.lit(fill.key), "batch_id": F.col(BATCH), "row_count": sizes}
         )
 
     def rows_of(wave: Wave) -> dict[str, DataFrame]:

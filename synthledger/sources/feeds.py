@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,5 +44,5 @@ class Feed:
 def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns `schema` of a Parquet file or folder, as a streaming DataFrame."""
     # The file source takes a single file only if it is given as a pattern.
-    pattern = f"{path[:-1]}[{path[-1]}]"
+    pattern = re.sub(r"([^/])/*$", r"[\1]", path)
     return spark.readStream.schema(schema).parquet(pattern, recursiveFileLookup=True)

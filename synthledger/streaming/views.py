@@ -35,13 +35,12 @@ class Summary:
     def read(self, store: Store) -> DataFrame:
         """The current state, also while a stream is running."""
         table = store.table(self.table.name)
-        return self.merge(table.read()) if len(table.paths) > 1 else table.read()
+        return table.read() if self._is_flat(store, table) else self.merge(table.read())
 
     def stage_upsert(self, store: Store, results: DataFrame, weight: int) -> Staged:
         """Write `results`, one per key and made from `weight` rows, as the table's newest layer."""
-        table, key = store.table(self.table.name), progress_key(self.table.name, "layers")
-        layers = [layer for layer in store.progress(key, []) if layer[0] in table.paths]
-        absorbed = []
+        table = store.table(self.table.name)
+        layers, absorbed = self._layers(store, table), []
         while layers and layers[-1][1] < 2 * weight:
             path, own_weight = layers.pop()
             absorbed.append(path)
@@ -49,12 +48,26 @@ class Summary:
         if absorbed:
             results = self.merge(table.at(absorbed).read().unionByName(results))
         change = replace(table.append(results), retired=tuple(absorbed))
-        return Staged([change], {key: [*layers, (*change.added, weight)]})
+        return Staged([change], {self._key: [*layers, (*change.added, weight)]})
 
     def flatten(self, store: Store) -> None:
         """Merge all layers into one."""
-        if len(store.table(self.table.name).paths) > 1:
-            store.overwrite(self.table.name, self.read(store))
+        table = store.table(self.table.name)
+        if not self._is_flat(store, table):
+            change = table.overwrite(self.merge(table.read()))
+            weight = sum(own_weight for _, own_weight in self._layers(store, table))
+            store.commit([change], {self._key: [(*change.added, weight)]})
+
+    @property
+    def _key(self) -> str:
+        return progress_key(self.table.name, "layers")
+
+    def _layers(self, store: Store, table: Table) -> list[tuple[str, int]]:
+        """The path and weight of each layer, oldest first, unless another job has rewritten it."""
+        return [layer for layer in store.progress(self._key, []) if layer[0] in table.paths]
+
+    def _is_flat(self, store: Store, table: Table) -> bool:
+        return len(table.paths) == len(self._layers(store, table)) <= 1
 
 
 def _add_up(days: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from synthledger import schemas
 from synthledger.jobs import streams as jobs
 from synthledger.jobs.common import MADE_UP
 from synthledger.jobs.monitoring import saga_status
-from synthledger.operators import consistency, ingest, outbox, sagas
+from synthledger.operators import consistency, ingest, maintenance, outbox, sagas
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG
 from synthledger.session import shared_dir
 from synthledger.sources.feeds import Feed, stream_table
@@ -140,6 +140,19 @@ def test_twenty_batches_of_statuses_are_not_rewritten_twenty_times(spark, store)
     assert rows_ever_written(store, "saga_status") <= 4 * 1000
 
 
+def test_a_summary_stays_right_when_its_layers_are_compacted(spark, store):
+    totals = views.DAILY_TOTALS
+    store.create(totals.table)
+    for weight in (8, 1):
+        day = frame(spark, totals.table.schema, [(NOON.date(), weight, 10)])
+        staged = totals.stage_upsert(store, day, weight)
+        store.commit(staged.changes, staged.progress)
+    assert maintenance.compact(store, totals.table.name) == 2
+    assert tuples(totals.read(store)) == {(NOON.date(), 9, 20): 1}
+    totals.flatten(store)
+    assert tuples(store.read(totals.table.name)) == {(NOON.date(), 9, 20): 1}
+
+
 def test_micro_batches_leave_no_intermediate_folders(spark, store):
     feed = Feed(store, TableDefinition("requests", schemas.WRITE_REQUEST))
     arrive(feed, "requests", [request(number, str(number % 4), 3 - number) for number in range(6)])
