@@ -11,8 +11,8 @@ from synthledger.llm.semi_crf import Segment
 
 MAX_TOKENS = 9
 
-# Every entity holds or directly follows one of these, so other lines have no candidates. The last is
-# the prefix of cloud access keys, which need not have a digit.
+# Every entity holds or directly follows one of these, so other lines have no candidates. The last
+# is the prefix of cloud access keys, which need not have a digit.
 CLUE = r"[0-9@=]|[\[(](?:at|dot)[\])]|AKIA"
 
 _CLUE = re.compile(CLUE)
