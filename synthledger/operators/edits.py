@@ -21,7 +21,7 @@ from synthledger.operators.frames import union_all
 from synthledger.operators.joins import spread_join
 from synthledger.session import default_settings, fits_broadcast, materialize
 from synthledger.sources.store import Store
-from synthledger.sources.tables import FILE_PATH, Table
+from synthledger.sources.tables import FILE_PATH, MAX_LISTED_FILES, Table
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -36,19 +36,20 @@ _JOIN_BY_FILE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 @dataclass(frozen=True)
 class _Selection:
-    """The affected rows of a table: the `files` that hold them, and how to `mark` them there."""
+    """The affected rows of a table: the `files` that hold them, and how to `mark` them there.
+
+    `files` is None if they are too many to list.
+    """
 
     table: Table
-    files: list[Row]
+    files: list[Row] | None
+    row_count: int
     mark: Rewrite
 
-    @property
-    def row_count(self) -> int:
-        return sum(file.hits for file in self.files)
-
-    def marked(self, files: list[Row]) -> DataFrame:
-        """All rows of some of the files, the affected ones marked."""
-        return self.mark(_placed(self.table.only(file.path for file in files)))
+    def marked(self, files: list[Row] | None) -> DataFrame:
+        """All rows of some of the files, or of the whole table, the affected ones marked."""
+        part = self.table if files is None else self.table.only(file.path for file in files)
+        return self.mark(_placed(part))
 
 
 def delete_where(store: Store, name: str, condition: Column) -> int:
@@ -89,7 +90,7 @@ def _where(table: Table, condition: Column) -> _Selection:
 
 
 def _marked_by(table: Table, mark: Rewrite) -> _Selection:
-    return _Selection(table, _hit_files(table, mark), mark)
+    return _select(table, mark(_placed(table)), mark)
 
 
 def _joined_to(table: Table, marks: DataFrame) -> _Selection:
@@ -107,34 +108,33 @@ def _joined_to(table: Table, marks: DataFrame) -> _Selection:
         return rows.repartition(_FILE).join(by_file, [_FILE, _PLACE], "left")
 
     stacked = union_all([_placed(table).select(_FILE, _PLACE), hits.drop(_PLACE)])
-    return _Selection(table, _count_by_file(stacked), mark)
-
-
-def _hit_files(table: Table, mark: Rewrite) -> list[Row]:
-    return _count_by_file(mark(_placed(table))) if table.paths else []
+    return _select(table, stacked, mark)
 
 
-def _count_by_file(rows: DataFrame) -> list[Row]:
-    """Each file (`path`) with affected rows, the number of those (`hits`) and of all `rows`."""
-    return (
+def _select(table: Table, rows: DataFrame, mark: Rewrite) -> _Selection:
+    """Find each file (`path`) with affected rows, their number (`hits`) and that of all `rows`."""
+    per_file = (
         rows.groupBy(F.col(_FILE).alias("path"))
         .agg(F.count(_HIT).alias("hits"), F.count(_PLACE).alias("rows"))
         .where(F.col("hits") > 0)
-        .collect()
     )
+    files = per_file.take(MAX_LISTED_FILES + 1) if table.paths else []
+    if len(files) > MAX_LISTED_FILES:
+        return _Selection(table, None, per_file.agg(F.sum("hits")).first()[0], mark)
+    return _Selection(table, files, sum(file.hits for file in files), mark)
 
 
 def _delete(store: Store, selection: _Selection) -> int:
-    if selection.files:
+    if selection.row_count:
         # A file that loses all of its rows is retired without being read.
-        thinned = selection.marked([file for file in selection.files if file.hits < file.rows])
-        _rewrite(store, selection, thinned.where(F.isnull(_HIT)))
+        thinned = selection.files and [file for file in selection.files if file.hits < file.rows]
+        _rewrite(store, selection, selection.marked(thinned).where(F.isnull(_HIT)))
     return selection.row_count
 
 
 def _update(store: Store, selection: _Selection, values: Mapping[str, object]) -> int:
     require_columns(selection.table.definition.schema.names, values, "the update")
-    if selection.files:
+    if selection.row_count:
         assigned = {
             target: F.when(F.isnull(_HIT), column(target)).otherwise(value)
             for target, value in values.items()
@@ -147,6 +147,10 @@ def _update(store: Store, selection: _Selection, values: Mapping[str, object]) -
 
 def _rewrite(store: Store, selection: _Selection, rows: DataFrame, *, moved: bool = False) -> None:
     """Replace the selected files. Rows that may have `moved` are grouped by partition anew."""
-    paths = [file.path for file in selection.files]
+    table, files = selection.table, selection.files
     with default_settings(store.spark, _JOIN_BY_FILE):
-        store.commit([selection.table.rewrite(paths, rows, arranged=not moved)])
+        if files is None:
+            change = table.overwrite(rows, arranged=not moved)
+        else:
+            change = table.rewrite([file.path for file in files], rows, arranged=not moved)
+    store.commit([change])

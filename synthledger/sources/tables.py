@@ -30,6 +30,8 @@ FILE_PATH = "_metadata.file_path"
 
 # With more wanted partitions than this, a lookup reads all of them instead of listing them.
 MAX_LISTED_PARTITIONS = 10_000
+# With matches in more files than this, a search or an edit takes the whole table instead.
+MAX_LISTED_FILES = 100_000
 # Up to this size, reading all columns once is faster than a second Spark job.
 MAX_DIRECT_SEARCH_BYTES = 128 * 2**20
 
@@ -137,8 +139,9 @@ class Table:
         if estimated_bytes(self.scan) <= MAX_DIRECT_SEARCH_BYTES:
             return self.where_equal(name, value)
         found = self.scan.where(column(name) == self._literal(name, value))
-        files = (row[0] for row in found.select(FILE_PATH).distinct().collect())
-        return self.only(files).where_equal(name, value)
+        files = [row[0] for row in found.select(FILE_PATH).distinct().take(MAX_LISTED_FILES + 1)]
+        part = self.only(files) if len(files) <= MAX_LISTED_FILES else self
+        return part.where_equal(name, value)
 
     def where_between(self, name: str, low: object = None, high: object = None) -> DataFrame:
         """The rows within the given bounds, both included, skipping months outside them."""

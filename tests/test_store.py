@@ -126,6 +126,16 @@ def test_edits_by_key_table(spark, filled, as_if_large):
     assert set(tuples(filled.read("numbers"))) == untouched | {(2, None, "x")}
 
 
+def test_edits_of_more_files_than_can_be_listed(spark, filled, monkeypatch):
+    monkeypatch.setattr(edits, "MAX_LISTED_FILES", 1)
+    assert edits.delete_matching(filled, "numbers", spark.range(50)) == 50
+    assert edits.update_where(filled, "numbers", F.col("id") < 70, {"note": "x"}) == 20
+    expected = {(n, n % 10, "x" if n < 70 else None): 1 for n in range(50, 100)}
+    assert tuples(filled.read("numbers")) == expected
+    filled.truncate("numbers")
+    assert edits.delete_where(filled, "numbers", F.col("id") > 0) == 0
+
+
 def test_an_edit_by_many_keys_shuffles_rows_by_file_only(spark, filled, as_if_large, monkeypatch):
     plans, rewrite = [], Table.rewrite
 
