@@ -47,7 +47,7 @@ def decompose(
         encoder, end = Encoder(definition), packed([end_id])
         for batch in batches:
             for part in slices(batch["text"]):
-                ids = [encoder.encode(text) + end for text in batch["text"][part].to_pylist()]
+                ids = [own + end for own in encoder.encode(batch["text"][part]).to_pylist()]
                 yield _pieces(batch["doc_id"][part], ids, max_length)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

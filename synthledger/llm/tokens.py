@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 import struct
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from synthledger.llm.batches import slices
+
 ID_BYTES = 4
 MAX_CACHED_WORDS = 600_000
 
-# The byte-level split never joins a space to what precedes it if a visible character follows.
-_WORD_START = re.compile(r" (?=\S)")
-# Latin letters and then punctuation, which that split separates from each other and no further.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@]*)")
+# A run of Latin letters in UTF-8, perhaps after a space, which the byte-level split leaves whole.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7]|[\xC4-\xC8].)++")
 
 
 def packed(ids: Sequence[int]) -> bytes:
@@ -39,8 +42,8 @@ def token_count(texts: Column, tokenizer_path: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(definition)
         for batch in batches:
-            sizes = [len(encoder.encode(text.as_py())) // ID_BYTES for text in batch]
-            yield pa.array(sizes, pa.int64())
+            sizes = [pc.binary_length(encoder.encode(batch[part])) for part in slices(batch)]
+            yield pa.array(np.concatenate(sizes) // ID_BYTES)
 
     return F.arrow_udf(count, "long")(texts)
 
@@ -48,7 +51,8 @@ def token_count(texts: Column, tokenizer_path: str) -> Column:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
-    Byte-level tokenizers treat words independently, so for them the ids of words are cached.
+    A byte-level tokenizer splits a text into words and encodes each on its own. So texts are cut
+    where that split is certain to cut too, and the ids of the parts are cached.
     """
 
     def __init__(self, definition: str) -> None:
@@ -63,45 +67,73 @@ class Encoder:
             and not splitter.add_prefix_space
         )
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._words = _SpacedWords(tokenizer)
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a whole text."""
-        if not self._by_word or any(token in text for token in self._added):
-            return _encoded(self._tokenizer, text)
-        first, *others = _WORD_START.split(text)
-        return _encoded(self._tokenizer, first) + b"".join(map(self._words.__getitem__, others))
-
-
-class _SpacedWords(dict):
-    """A bounded cache from a word to the packed ids of a space and that word."""
+        self._ids = _WordCache(tokenizer)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each whole text; none may be null."""
+        if not self._by_word:
+            whole = [_encoded(self._tokenizer, text) for text in texts.to_pylist()]
+            return pa.array(whole, pa.large_binary())
+        texts = pa.concat_arrays([texts]).cast(pa.large_binary())  # A copy, without a slice's gaps.
+        text_borders, word_borders = _borders(texts), self._word_borders(texts)
+        words = _recut(texts, word_borders).dictionary_encode()
+        distinct = [self._ids[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        ids = pa.array(distinct, pa.large_binary()).take(words.indices)
+        return _recut(ids, _borders(ids)[np.searchsorted(word_borders, text_borders)])
+
+    def _word_borders(self, texts: pa.Array) -> np.ndarray:
+        """Places in the joined texts where the byte-level split cuts, whatever surrounds them."""
+        borders = _borders(texts)
+        data = np.frombuffer(texts.buffers()[2], np.uint8, borders[-1])
+        visible = (data > 0x20) & (data < 0x7F)
+        letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        # White space beyond ASCII starts with one of the bytes C2 and E1 to E3.
+        no_space = visible | (data > 0xC2) & (data < 0xE1) | (data > 0xE3)
+        lone_newline = visible[:-2] & (data[1:-1] == ord("\n")) & no_space[2:]
+
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[:-2] = (data[:-1] == ord(" ")) & no_space[1:]
+        cuts[1:-1] |= letter[:-1] & visible[1:] & ~letter[1:]
+        cuts[2:-1] |= lone_newline
+        for token in self._added:  # These are matched before the split, so their texts stay whole.
+            for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                cuts[borders[row] : borders[row + 1]] = False
+        cuts[borders] = True
+        return np.flatnonzero(cuts)
+
+
+class _WordCache(dict):
+    """A bounded cache from UTF-8 text to its packed ids."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         # Byte-level vocabularies spell the bytes without a visible Latin-1 form from U+0100 on.
         hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-        self._spelling = {byte: 0x100 + place for place, byte in enumerate(hidden)}
-        self._space = " ".translate(self._spelling)
+        codes = (0x100 + hidden.index(byte) if byte in hidden else byte for byte in range(256))
+        self._spelling = "".join(map(chr, codes))
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = _encoded(self._tokenizer, " " + word)
-        elif plain[2]:
-            ids = self[plain[1]] + self._merged(plain[2])
-        elif word.isascii():
-            ids = self._merged(self._space + word)
+        if _PLAIN_WORD.fullmatch(word):
+            spelled, _ = codecs.charmap_decode(word, "strict", self._spelling)
+            ids = packed([token.id for token in self._merge(spelled)])
         else:
-            ids = self._merged(f" {word}".encode().decode("latin-1").translate(self._spelling))
+            ids = _encoded(self._tokenizer, word.decode())
         self[word] = ids
         return ids
 
-    def _merged(self, spelled: str) -> bytes:
-        return packed([token.id for token in self._merge(spelled)])
-
 
 def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
     return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _borders(values: pa.Array) -> np.ndarray:
+    """Where the values of an unsliced binary array start in its bytes, and where the last ends."""
+    return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1)
+
+
+def _recut(values: pa.Array, borders: np.ndarray) -> pa.Array:
+    """The bytes of a binary array, cut at other borders without being copied."""
+    buffers = [None, pa.py_buffer(borders), values.buffers()[2]]
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)

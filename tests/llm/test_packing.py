@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import input_records, records, tuples
 
 PARTS = [*" \n\t\xa0　\x1c\x85'.,!?@-éŉǅ中7🙂", "  ", "the", "It", "'s", "'ll", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PARTS) | st.just(" ") | st.text(max_size=2)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -20,22 +22,26 @@ def encoder():
     return tokens.Encoder(tokens.read_tokenizer(jobs.tokenizer_path()))
 
 
+def encoded(encoder, *texts):
+    return encoder.encode(pa.array(["not asked for", *texts])[1:]).to_pylist()
+
+
 @settings(max_examples=2000, deadline=None)
-@given(st.lists(st.sampled_from(PARTS) | st.just(" ") | st.text(max_size=2)).map("".join))
-def test_cached_words_give_the_tokenizers_own_ids(encoder, token_ids, text):
-    assert encoder.encode(text) == tokens.packed(token_ids(text)[:-1])
+@given(st.lists(TEXTS, min_size=1, max_size=3))
+def test_cached_words_give_the_tokenizers_own_ids(encoder, token_ids, texts):
+    assert encoded(encoder, *texts) == [tokens.packed(token_ids(text)[:-1]) for text in texts]
 
 
-def test_every_latin_letter_and_sign_while_the_cache_overflows(encoder, token_ids, monkeypatch):
+def test_every_early_character_beside_every_kind_of_cut(encoder, token_ids, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 5)
-    text = " ".join(f"a{chr(code)} {chr(code)}b{chr(code)}." for code in range(0x300))
-    assert encoder.encode(text) == tokens.packed(token_ids(text)[:-1])
+    text = "".join("a_ _b_.\n_  _\nc".replace("_", chr(code)) for code in range(0x3100))
+    assert encoded(encoder, text) == [tokens.packed(token_ids(text)[:-1])]
 
 
 def test_other_kinds_of_tokenizer():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  WORDS, here"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
-    assert tokens.Encoder(tokens.read_tokenizer(path)).encode(text) == tokens.packed(expected)
+    assert encoded(tokens.Encoder(tokens.read_tokenizer(path)), text) == [tokens.packed(expected)]
 
 
 def test_piece_lengths():
