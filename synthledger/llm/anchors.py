@@ -69,7 +69,8 @@ def shared_segments(docs: DataFrame, length: int, max_contexts: int = MAX_CONTEX
     if not ANCHOR_BYTES <= length <= _STRETCH:
         raise ValueError(f"repeats must be from {ANCHOR_BYTES} to {_STRETCH} bytes long")
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("text"))
-    texts = texts.withColumn("owner", F.xxhash64("doc"))
+    # Copies of a text share an owner, so their segments lie together and are merged early.
+    texts = texts.withColumn("owner", F.col("doc.version"))
     cut = spread_join(texts, _shared_anchors(texts, length), ["owner"], "inner").mapInArrow(
         partial(_segment_batches, length),
         f"doc {texts.schema['doc'].dataType.simpleString()},"
@@ -99,7 +100,7 @@ def scan_contexts(
             yield pa.record_batch(list(zip(*some)), schema)
 
     first = F.min(F.struct("doc.doc_id", "doc.version", F.col("starts")[0].alias("start")))
-    return (
+    return stored(
         segments.groupBy("key", "context", "lead")
         .agg(F.sum(F.size("starts")).alias("copies"), first.alias("first"))
         .repartition("key")
