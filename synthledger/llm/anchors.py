@@ -18,13 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from synthledger.llm.batches import over_texts, text_bytes
 from synthledger.llm.corpus import document_key, stored
+from synthledger.operators.frames import union_all
 from synthledger.operators.joins import spread_join
 
 ANCHOR_BYTES = 32
@@ -59,12 +60,11 @@ class Context(NamedTuple):
     start: int
 
 
-def shared_segments(docs: DataFrame, length: int, max_contexts: int = MAX_CONTEXTS) -> DataFrame:
+def shared_segments(docs: DataFrame, length: int) -> DataFrame:
     """The segments whose anchor occurs more than once in the corpus.
 
-    A row has the document key `doc`, the segment's bytes as `context`, the number of them that
-    `lead` the anchor, and all its `starts` in that document, ascending. Segments with a common
-    window have the same `key`, and no key has more than `max_contexts` different contexts.
+    A row has the document key `doc`, the anchor's hash as `key`, the segment's bytes as `context`,
+    the number of them that `lead` the anchor, and all its `starts` in that document, ascending.
     """
     if not ANCHOR_BYTES <= length <= _STRETCH:
         raise ValueError(f"repeats must be from {ANCHOR_BYTES} to {_STRETCH} bytes long")
@@ -76,33 +76,53 @@ def shared_segments(docs: DataFrame, length: int, max_contexts: int = MAX_CONTEX
         f"doc {texts.schema['doc'].dataType.simpleString()},"
         " key long, context binary, lead int, starts array<int>",
     )
-    segments, settled = stored(cut), cut.limit(0)
+    return stored(cut)
+
+
+def origin() -> Column:
+    """A short name for a segment's context."""
+    return F.struct("key", F.xxhash64("context", "lead").alias("digest")).alias("origin")
+
+
+def spread_contexts(segments: DataFrame, length: int, max_contexts: int) -> DataFrame:
+    """The segments' contexts, cut so that no `key` has more than `max_contexts` different ones.
+
+    Contexts with a common window still share a key. A row stands for `copies` occurrences of the
+    context `origin`, of which `first` is the earliest, without its `skipped` leading bytes.
+    """
+    contexts = segments.select(
+        origin(),
+        F.lit(0).alias("skipped"),
+        *("key", "context", "lead"),
+        F.size("starts").cast("long").alias("copies"),
+        F.struct("doc.doc_id", "doc.version", F.col("starts")[0].alias("start")).alias("first"),
+    )
+    settled = []
     for width in (math.isqrt(length - ANCHOR_BYTES) + 1, 1):
-        crowded = _crowded_keys(segments, max_contexts)
+        crowded = _crowded_keys(contexts, max_contexts)
         if crowded.isEmpty():
             break
-        settled = settled.unionByName(spread_join(segments, crowded, ["key"], "anti"))
-        segments = stored(_split(spread_join(segments, crowded, ["key"], "semi"), length, width))
-    return settled.unionByName(segments)
+        settled.append(spread_join(contexts, crowded, ["key"], "anti"))
+        merged = _merged(spread_join(contexts, crowded, ["key"], "semi"), "origin", "skipped")
+        contexts = stored(_split(merged, length, width))
+    return union_all([*settled, contexts])
 
 
 def scan_contexts(
-    segments: DataFrame, visit: Callable[[list[Context]], Iterator[tuple]], columns: str
+    contexts: DataFrame, visit: Callable[[list[Context]], Iterator[tuple]], columns: str
 ) -> DataFrame:
     """The rows that `visit` yields for the distinct contexts of each key, given earliest first."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contexts = (Context(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-        keys = groupby(contexts, attrgetter("key"))
+        distinct = (Context(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+        keys = groupby(distinct, attrgetter("key"))
         rows = (row for _, same_key in keys for row in visit(list(same_key)))
         while some := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema)
 
-    first = F.min(F.struct("doc.doc_id", "doc.version", F.col("starts")[0].alias("start")))
     return stored(
-        segments.groupBy("key", "context", "lead")
-        .agg(F.sum(F.size("starts")).alias("copies"), first.alias("first"))
+        _merged(contexts)
         .repartition("key")
         .sortWithinPartitions("key", "first")
         .select("key", "context", "lead", "copies", "first.*")
@@ -183,14 +203,20 @@ def _segments(text: bytes, anchors: pa.Array, length: int) -> dict[tuple, list[i
     return starts
 
 
-def _crowded_keys(segments: DataFrame, max_contexts: int) -> DataFrame:
-    contexts = F.count_distinct(F.xxhash64("context", "lead"))
-    loads = segments.groupBy("key").agg(contexts.alias("contexts"))
-    return stored(loads.where(F.col("contexts") > max_contexts).select("key"))
+def _crowded_keys(contexts: DataFrame, max_contexts: int) -> DataFrame:
+    load = F.count_distinct(F.xxhash64("context", "lead")).alias("load")
+    loads = contexts.groupBy("key").agg(load)
+    return stored(loads.where(F.col("load") > max_contexts).select("key"))
+
+
+def _merged(contexts: DataFrame, *apart: str) -> DataFrame:
+    """One row for equal contexts, unless they differ in the columns `apart`."""
+    equal = contexts.groupBy(*apart, "key", "context", "lead")
+    return equal.agg(F.sum("copies").alias("copies"), F.min("first").alias("first"))
 
 
-def _split(segments: DataFrame, length: int, width: int) -> DataFrame:
-    """Cut segments into bands of `width` windows, by how many bytes of a window lead the anchor.
+def _split(contexts: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut contexts into bands of `width` windows, by how many bytes of a window lead the anchor.
 
     The windows of a band have all but `width - 1` bytes in common. These bytes become its key, so
     a frequent anchor is spread by the text around it; at width 1 a key is a single window.
@@ -200,12 +226,12 @@ def _split(segments: DataFrame, length: int, width: int) -> DataFrame:
     bands = F.sequence(least_lead - least_lead % width, lead, F.lit(width))
     low, high = F.greatest(band, least_lead), F.least(band + (width - 1), lead)
     common = F.substring(context, lead - band + 1, length - width + 1)
-    banded = segments.withColumn("band", F.explode(bands)).withColumn("skipped", lead - high)
-    skipped = F.col("skipped")
-    return banded.select(
-        "doc",
+    return contexts.withColumn("band", F.explode(bands)).select(
+        "origin",
+        (F.col("skipped") + lead - high).alias("skipped"),
         F.xxhash64(band, common).alias("key"),
-        F.substring(context, skipped + 1, high - low + length).alias("context"),
+        F.substring(context, lead - high + 1, high - low + length).alias("context"),
         high.alias("lead"),
-        F.transform("starts", lambda start: start + skipped).alias("starts"),
+        "copies",
+        F.col("first").withField("start", F.col("first.start") + lead - high).alias("first"),
     )

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from synthledger.llm.anchors import MAX_CONTEXTS, Context, scan_contexts, shared_segments
+from synthledger.llm import anchors
+from synthledger.llm.anchors import MAX_CONTEXTS, Context
 from synthledger.llm.batches import text_bytes
 from synthledger.llm.corpus import document_key, stored
 from synthledger.llm.suffix_array import common_prefix, maximal_repeats
@@ -36,14 +37,22 @@ def repeat_groups(
     string of `min_length` bytes lies in a group with exactly its occurrences. Odd rows count as in
     `repeats.remove_repeats`.
     """
-    segments = shared_segments(docs, min_length, max_contexts).distinct()
-    members = scan_contexts(
-        segments,
+    segments = anchors.shared_segments(docs, min_length).distinct()
+    contexts = anchors.spread_contexts(segments, min_length, max_contexts)
+    members = anchors.scan_contexts(
+        contexts,
         partial(_memberships, min_length),
         "key long, context binary, lead int, repeat int, skip int, length int",
     )
+    parts = contexts.drop("copies", "first").distinct()
+    repeats = stored(
+        spread_join(parts, members, ["key", "context", "lead"], "inner").selectExpr(
+            "origin", "key", "repeat", "skipped + skip AS skip", "length"
+        )
+    )
+    occurrences = segments.select(anchors.origin(), "doc", "starts")
     pieces = stored(
-        spread_join(segments, members, ["key", "context", "lead"], "inner")
+        spread_join(occurrences, repeats, ["origin"], "inner")
         .withColumn("start", F.explode("starts"))
         .select("key", "repeat", "doc", (F.col("start") + F.col("skip")).alias("start"), "length")
     )

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synthledger.llm.anchors import MAX_CONTEXTS, Context, scan_contexts, shared_segments
+from synthledger.llm import anchors
+from synthledger.llm.anchors import MAX_CONTEXTS, Context
 from synthledger.llm.batches import text_bytes
 from synthledger.llm.corpus import document_key, stored, with_lookup
 from synthledger.llm.suffix_array import maximal_repeats
@@ -38,27 +39,23 @@ def remove_repeats(
     Columns named like the results are replaced, and an empty table stays empty. `max_contexts`
     bounds the suffixes compared at once and does not affect the result.
     """
-    segments = shared_segments(docs, min_length, max_contexts)
-    # All segments count as covered. The scan takes back each first occurrence of a context, and
-    # covers again the part of it that another context has earlier.
-    scanned = scan_contexts(
-        segments,
-        partial(_first_occurrence_marks, min_length),
-        "doc_id long, version long, start int, length int, weight int",
-    )
-    marks = segments.select("doc", "starts", F.length("context"), F.lit(1)).union(
-        scanned.select(
-            F.struct("doc_id", "version").cast(segments.schema["doc"].dataType),
-            F.array("start"),
-            "length",
-            "weight",
-        )
+    segments = anchors.shared_segments(docs, min_length)
+    # All windows of all segments count as repeated, until the scan takes back those that are new.
+    # That spares a join from its results to the other copies of each context.
+    new = anchors.scan_contexts(
+        anchors.spread_contexts(segments, min_length, max_contexts),
+        partial(_new_windows, min_length),
+        "doc_id long, version long, start int, windows int",
     )
+    key = F.struct("doc_id", "version").cast(segments.schema["doc"].dataType)
+    covered = F.arrow_udf(lambda marks: _covered_spans(marks, min_length), _SPANS)
     spans = stored(
-        marks.toDF("doc", "starts", "length", "weight")
+        segments.select("doc", "starts", F.length("context") - (min_length - 1), F.lit(1))
+        .union(new.select(key, F.array("start"), "windows", F.lit(-1)))
+        .toDF("doc", "starts", "windows", "weight")
         .groupBy("doc")
-        .agg(F.collect_set(F.struct("starts", "length", "weight")).alias("marks"))
-        .select("doc", F.arrow_udf(_covered_spans, _SPANS)("marks").alias("removed"))
+        .agg(F.collect_set(F.struct("starts", "windows", "weight")).alias("marks"))
+        .select("doc", covered("marks").alias("removed"))
     )
     return (
         with_lookup(docs, document_key(), spans)
@@ -78,8 +75,8 @@ def drop_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _first_occurrence_marks(min_length: int, contexts: list[Context]) -> Iterator[tuple]:
-    """For each context's first occurrence, take back the bytes that no earlier repeat covers.
+def _new_windows(min_length: int, contexts: list[Context]) -> Iterator[tuple]:
+    """In each context's first occurrence, the runs of windows that no earlier repeat covers.
 
     All repeats in a context contain its anchor, so together they cover one stretch of it.
     """
@@ -90,30 +87,35 @@ def _first_occurrence_marks(min_length: int, contexts: list[Context]) -> Iterato
                 lefts[later] = max(lefts[later], repeat.left)
                 rights[later] = max(rights[later], repeat.right)
     for own, left, right in zip(contexts, lefts, rights):
-        if left + right < len(own.text):
-            yield own.doc_id, own.version, own.start, len(own.text), -1
-            if left + right:
-                yield own.doc_id, own.version, own.start + own.lead - left, left + right, 1
+        windows = len(own.text) - min_length + 1
+        low, high = (own.lead - left, own.lead + right - min_length + 1) if left + right else (0, 0)
+        for run in filter(None, (range(low), range(high, windows))):
+            yield own.doc_id, own.version, own.start + run.start, len(run)
 
 
-def _covered_spans(documents: pa.Array) -> pa.Array:
-    """For each list of marks, the maximal spans in which their weights sum to more than zero."""
+def _covered_spans(documents: pa.Array, min_length: int) -> pa.Array:
+    """For each list of marks, the maximal spans under the windows with a positive total weight."""
     marks = documents.flatten()
     copies = marks.field("starts").value_lengths().to_numpy()
     owners = np.repeat(np.arange(len(documents)), documents.value_lengths().to_numpy())
     # A place holds its document in the high half, so that one sweep serves the whole batch.
     starts = np.repeat(owners << 32, copies) + marks.field("starts").flatten().to_numpy()
-    ends = starts + np.repeat(marks.field("length").to_numpy(), copies)
-    weights = np.repeat(marks.field("weight").to_numpy(), copies)
-    places, index = np.unique(np.concatenate([starts, ends]), return_inverse=True)
-    covered = np.bincount(index, np.concatenate([weights, -weights])).cumsum() > 0
-    borders = places[np.diff(covered, prepend=False)]
+    ends = starts + np.repeat(marks.field("windows").to_numpy(), copies)
+    runs = _positive_runs(starts, ends, np.repeat(marks.field("weight").to_numpy(), copies))
+    borders = _positive_runs(runs[::2], runs[1::2] + (min_length - 1), np.ones(len(runs) // 2))
     offsets = np.searchsorted(borders[::2] >> 32, np.arange(len(documents) + 1))
     fields = [pa.array(borders[side::2].astype(np.int32)) for side in (0, 1)]
     spans = pa.StructArray.from_arrays(fields, ["start", "end"])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans, _SPAN_LIST)
 
 
+def _positive_runs(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """In turn, the starts and ends of the stretches where weighted ranges sum to more than 0."""
+    places, index = np.unique(np.concatenate([starts, ends]), return_inverse=True)
+    positive = np.bincount(index, np.concatenate([weights, -weights])).cumsum() > 0
+    return places[np.diff(positive, prepend=False)]
+
+
 def _without_spans(texts: pa.Array, removed: pa.Array) -> pa.Array:
     def kept(text: bytes, spans: list[dict]) -> bytes:
         borders = [0, *(place for span in spans for place in span.values()), len(text)]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from synthledger.llm import jobs
-from synthledger.llm.anchors import choose_anchors, shared_segments
+from synthledger.llm.anchors import choose_anchors, shared_segments, spread_contexts
 from synthledger.llm.repeat_groups import repeat_groups
 from synthledger.llm.repeats import drop_repeats, remove_repeats
 from synthledger.llm.suffix_array import maximal_repeats
@@ -86,10 +86,12 @@ def test_removal_equals_brute_force(spark, as_if_large, length, max_contexts):
     assert results(found) == list(brute_force(texts, length))
 
 
-def test_no_key_keeps_more_contexts_than_allowed(spark):
-    segments = shared_segments(documents(spark, tangled_texts(0)), 100, max_contexts=3)
-    loads = segments.groupBy("key").agg(F.count_distinct("context", "lead").alias("contexts"))
+def test_no_key_keeps_more_contexts_than_allowed_and_copies_are_split_once(spark):
+    texts = [f"{number:03} {prose(-1, 40)[:90]} {prose(number, 9)}" for number in range(20)]
+    contexts = spread_contexts(shared_segments(documents(spark, texts * 5), 100), 100, 3)
+    loads = contexts.groupBy("key").agg(F.count_distinct("context", "lead").alias("contexts"))
     assert loads.agg(F.max("contexts")).first()[0] <= 3
+    assert contexts.where("key != origin.key").agg(F.min("copies")).first()[0] == 5
 
 
 def test_groups_are_maximal_and_list_all_occurrences_of_every_repeat(spark):
