@@ -47,7 +47,8 @@ def documents_with_keys(docs: DataFrame, key: Column, wanted: DataFrame) -> Data
     """
     details = [column(name) for name in docs.columns if name != "text"]
     keyed = docs.select(
-        key.alias("doc"),
+        # With exactly the type of the other side, the join reuses the window's shuffle.
+        key.cast(wanted.schema["doc"].dataType).alias("doc"),
         F.xxhash64(F.to_json(F.struct(*details))).alias("choice"),
         F.struct(*map(column, docs.columns)).alias("row"),
     )

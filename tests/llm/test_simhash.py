@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from synthledger.llm import jobs, simhash
 from synthledger.llm.components import LINKS, components
 from tests.llm.support import documents, prose
-from tests.support import frame, input_records, records, tuples
+from tests.support import frame, input_records, physical_plan, records, tuples
 
 
 def plain_fingerprint(text):
@@ -64,11 +64,12 @@ def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
     assert found == Counter((node, root) for node, root in expected.items() if node != root)
 
 
-def test_one_of_each_group_stays(spark):
+def test_one_of_each_group_stays_and_texts_are_shuffled_once(spark, as_if_large):
     text = prose(1, 3000)
     docs = documents(spark, [prose(2, 50), text + " end", text, text.upper(), prose(3, 50)])
     kept = simhash.drop_near_duplicates(docs)
     assert tuples(kept) == tuples(docs.where("doc_id IN (0, 1, 4)"))
+    assert physical_plan(kept.select("*")).count("Exchange") == 2
 
 
 def test_odd_rows(odd_docs, no_docs):
