@@ -8,12 +8,31 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches() -> None:
+    """Have the session send Python one slice at a time, unless the user has chosen a size.
+
+    Spark's default of 64 MB is held several times over, by the JVM off its heap and by the worker.
+    The setting has to stay, because the caller runs the plan later.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker lives on to serve other operators."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_text() -> Column:
@@ -37,8 +56,11 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], texts: Column, returns:
     """`compute`, which returns one value per text, as a column of the type `returns`."""
 
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch[part]) for part in slices(batch)])
+        result = pa.concat_arrays([compute(batch[part]) for part in slices(batch)])
+        release_memory()
+        return result
 
+    use_small_batches()
     # The result is deterministic. Saying otherwise keeps a later filter from computing it twice.
     return F.arrow_udf(in_slices, returns).asNondeterministic()(texts)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column
-from synthledger.llm.batches import slices, whole_text
+from synthledger.llm.batches import slices, use_small_batches, whole_text
 from synthledger.llm.corpus import stored
 from synthledger.llm.tokens import ID_BYTES, Encoder, packed, read_tokenizer
 from synthledger.operators.ranking import numbered
@@ -50,6 +50,7 @@ def decompose(
                 ids = [own + end for own in encoder.encode(batch["text"][part]).to_pylist()]
                 yield _pieces(batch["doc_id"][part], ids, max_length)
 
+    use_small_batches()
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, _PIECES)
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from synthledger.llm.batches import slices
+from synthledger.llm.batches import release_memory, slices, use_small_batches
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 340_000
 
 # A run of Latin letters in UTF-8, perhaps after a space, which the byte-level split leaves whole.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7]|[\xC4-\xC8].)++")
@@ -45,6 +45,7 @@ def token_count(texts: Column, tokenizer_path: str) -> Column:
             sizes = [pc.binary_length(encoder.encode(batch[part])) for part in slices(batch)]
             yield pa.array(np.concatenate(sizes) // ID_BYTES)
 
+    use_small_batches()
     return F.arrow_udf(count, "long")(texts)
 
 
@@ -79,6 +80,7 @@ class Encoder:
         words = _recut(texts, word_borders).dictionary_encode()
         distinct = [self._ids[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
         ids = pa.array(distinct, pa.large_binary()).take(words.indices)
+        release_memory()
         return _recut(ids, _borders(ids)[np.searchsorted(word_borders, text_borders)])
 
     def _word_borders(self, texts: pa.Array) -> np.ndarray:
