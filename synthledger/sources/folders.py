@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import suppress
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_READS = 32
+
 
 class Folder:
     """A folder on a Hadoop file system. Nothing here deletes or overwrites."""
@@ -37,6 +39,13 @@ class Folder:
         finally:
             stream.close()
 
+    def read_texts(self, names: Sequence[str]) -> list[str]:
+        """The texts of several files, fetched side by side to hide a remote store's latency."""
+        if len(names) < 2:
+            return [self.read_text(name) for name in names]
+        with ThreadPoolExecutor(MAX_CONCURRENT_READS) as pool:
+            return list(pool.map(self.read_text, names))
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._fs.create(self._child(name), False)
         try:
@@ -55,18 +64,3 @@ class Folder:
         if self.contains(name) or not self._fs.rename(self._child(draft), self._child(name)):
             error = FileExistsError if self.contains(name) else OSError
             raise error(f"cannot publish {self.path}/{name}")
-
-    def modified_ms(self, name: str) -> int:
-        return self._fs.getFileStatus(self._child(name)).getModificationTime()
-
-    def set_modified_ms(self, name: str, epoch_ms: int) -> None:
-        self._fs.setTimes(self._child(name), epoch_ms, -1)
-
-    def can_set_times(self) -> bool:
-        """Whether `set_modified_ms` takes effect to the millisecond. Object stores ignore it."""
-        probe = f"{uuid.uuid4().hex}.probe"
-        self.write_text(probe, "")
-        wanted = self.modified_ms(probe) - 1
-        with suppress(Py4JJavaError):  # A mounted bucket may refuse instead.
-            self.set_modified_ms(probe, wanted)
-        return self.modified_ms(probe) == wanted

@@ -12,6 +12,7 @@ from synthledger.operators import administration, edits, maintenance
 from synthledger.operators.entries import append_entries
 from synthledger.schemas import INT, LONG, TEXT, record
 from synthledger.sources.databases import Database
+from synthledger.sources.folders import Folder
 from synthledger.sources.layouts import Bucket, Layout
 from synthledger.sources.store import Store
 from synthledger.sources.tables import Table, TableDefinition
@@ -44,6 +45,17 @@ def test_rows_are_cast_and_survive_reopening(spark, filled):
     assert set(tuples(table.read())) == {(number, number % 10, None) for number in range(100)}
 
 
+def test_a_long_history_is_replayed_in_order_with_few_probes(spark, store, monkeypatch):
+    for number in range(150):
+        store.commit([], {"last": number, f"job {number}": number})
+    probes, contains = [], Folder.contains
+    monkeypatch.setattr(Folder, "contains", lambda *call: probes.append(call) or contains(*call))
+    reopened = Store(spark, store.root)
+    assert reopened.progress("last") == 149
+    assert len(probes) < 30
+    assert [reopened.progress(f"job {number}") for number in range(150)] == list(range(150))
+
+
 def test_staged_rows_stay_invisible_until_committed(spark, filled):
     snapshot = filled.table("numbers")
     changes = filled.stage({"numbers": numbers(spark, 100, 110)})
