@@ -50,6 +50,18 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def own_shared_dir(spark, tmp_path):
+    """A shared folder that no other test or application writes to."""
+    folder = tmp_path / "shared"
+    folder.mkdir()
+    with (
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": str(folder)}),
+    ):
+        yield folder
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):

@@ -153,7 +153,7 @@ def test_a_summary_stays_right_when_its_layers_are_compacted(spark, store):
     assert tuples(store.read(totals.table.name)) == {(NOON.date(), 9, 20): 1}
 
 
-def test_micro_batches_leave_no_intermediate_folders(spark, store):
+def test_micro_batches_leave_no_intermediate_folders(spark, store, own_shared_dir):
     feed = Feed(store, TableDefinition("requests", schemas.WRITE_REQUEST))
     arrive(feed, "requests", [request(number, str(number % 4), 3 - number) for number in range(6)])
     scratch = Folder(spark, shared_dir(spark))
