@@ -88,7 +88,16 @@ ENTITIES = {
 PASSWORDS = ("{h16-40}", "{w8-24}", "{u1}{l3-7}{s1}{l2}{d2}", "{l6-12}", "{l4-8}{d1-4}")
 SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "access_token")
 HARMLESS_NAMES = ("width", "page", "name", "x", "id", "mode", "commit", "sha1", "checksum")
-ASSIGNMENTS = (("=", ""), (" = ", ""), (' = "', '"'), ("='", "'"), (": ", ""))
+# What stands before and after a named value in shells, source code, YAML and JSON.
+ASSIGNMENTS = (
+    ("{}=", ""),
+    ("{} = ", ""),
+    ('{} = "', '"'),
+    ("{}='", "'"),
+    ("{}: ", ""),
+    ('{}: "', '"'),
+    ('"{}": "', '"'),
+)
 
 # Dates, times, versions, amounts, references and other text that holds no personal data.
 LOOK_ALIKES = (
@@ -148,9 +157,9 @@ def _case(random: Random) -> tuple[str | None, str, str, str]:
     if share < 0.6:
         is_secret = share < 0.5
         name = random.choice(SECRET_NAMES if is_secret else HARMLESS_NAMES)
-        sign, closing = random.choice(ASSIGNMENTS)
+        opening, closing = random.choice(ASSIGNMENTS)
         value = _drawn(random, random.choice(PASSWORDS))
-        return "secret" if is_secret else None, name + sign, value, closing
+        return "secret" if is_secret else None, opening.format(name), value, closing
     kind = random.choices(list(ENTITIES), [len(own) + 2 for own, _ in ENTITIES.values()])[0]
     formats, cues = ENTITIES[kind]
     value = _with_check_digits(kind, _drawn(random, random.choice(formats)))

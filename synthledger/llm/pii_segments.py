@@ -11,11 +11,15 @@ from synthledger.llm.semi_crf import Segment
 
 MAX_TOKENS = 9
 
+# What announces a password in YAML, JSON or a letter, even if its value is a plain word.
+_PASSWORD_LABEL = r"""(?i:password|passwd|pwd)["']?:"""
+
 # Every entity holds or directly follows one of these, so other lines have no candidates. The last
 # is the prefix of cloud access keys, which need not have a digit.
-CLUE = r"[0-9@=]|[\[(](?:at|dot)[\])]|AKIA"
+CLUE = rf"[0-9@=]|[\[(](?:at|dot)[\])]|{_PASSWORD_LABEL}|AKIA"
 
 _CLUE = re.compile(CLUE)
+_BEFORE_PASSWORD = re.compile(rf"""{_PASSWORD_LABEL}\s*["']?""")
 _TOKEN = re.compile(
     r"""(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b   # an IPv6 address or a time
       | [\[(](?:at|dot|[0-9]{1,5})[\])]                # an area code, or a spelled-out sign
@@ -54,8 +58,11 @@ def candidates(line: str, tokens: list[re.Match]) -> Iterator[Segment]:
     """
     words = [token[0] for token in tokens]
     is_word = [len(word) > 1 or word.isalnum() for word in words]
+    labelled = {label.end() for label in _BEFORE_PASSWORD.finditer(line)}
     clued = [
-        "=" in words[max(place - 2, 0) : place] or word != "=" and bool(_CLUE.search(word))
+        "=" in words[max(place - 2, 0) : place]
+        or tokens[place].start() in labelled
+        or (word != "=" and bool(_CLUE.search(word)))
         for place, word in enumerate(words)
     ]
     for last in range(len(words)):
@@ -66,7 +73,7 @@ def candidates(line: str, tokens: list[re.Match]) -> Iterator[Segment]:
                 break
             if is_word[first] and (first < last or clued[last]):
                 span = line[tokens[first].start() : tokens[last].end()]
-                before, after = words[max(first - 3, 0) : first], words[last + 1 : last + 2]
+                before, after = words[max(first - 4, 0) : first], words[last + 1 : last + 2]
                 features = _features(span, words[first : last + 1], before, after)
                 yield Segment(first, last + 1, features)
 
