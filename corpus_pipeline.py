@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger.llm import language, mixing, packing, pii, simhash
-from synthledger.llm.corpus import stored
+from synthledger.llm.corpus import stored_alone
 from synthledger.llm.jobs import read_table, tokenizer_path, training_tokens
 
 # Four fifths of the tokens, spread over the sources as evenly as is possible without repeats.
@@ -53,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the stages on the `documents` in `sf_dir`, writing each result to the shared folder."""
-    rows = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = stored(stage(spark, rows, sf_dir))
-    return rows
+    """Run the stages on the `documents` in `sf_dir`, writing each result to the shared folder.
+
+    A stage's input and working tables are removed once its result is written, so the folder holds
+    two stages' results at most, and in the end only the sequences. `sf_dir` is only read.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return stored_alone(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from contextvars import copy_context
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column
 from synthledger.operators.joins import spread_join
-from synthledger.session import default_settings, materialize
+from synthledger.session import default_settings, discarding_intermediates, materialize
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -18,6 +21,14 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of `compute`, `stored`. The tables that it stores on its way are then removed."""
+    outside = copy_context()
+    with discarding_intermediates(spark):
+        # The result belongs to the caller, so it is not written as part of this block.
+        return outside.run(stored, compute())
+
+
 def document_key(*more: str) -> Column:
     """What identifies a document even if ids are null or repeat: its id and a hash of its text.
 

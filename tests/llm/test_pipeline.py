@@ -46,6 +46,17 @@ def test_odd_rows(spark, odd_docs):
     assert all(stage_results(spark, odd_docs))
 
 
+def test_a_run_leaves_only_its_sequences_and_spares_other_tables(spark, own_shared_dir):
+    docs = documents(spark, [(at, prose(at, 200), "en", "a") for at in range(20)])
+    docs.write.parquet(str(own_shared_dir / "documents.parquet"))
+    earlier, before = stored(docs), set(own_shared_dir.iterdir())
+    sequences = corpus_pipeline.run(spark, str(own_shared_dir))
+    after = set(own_shared_dir.iterdir())
+    assert before < after and len(after - before) == 1
+    assert earlier.count() == 20
+    assert len({row["doc_id"] for row in records(sequences)}) == 16
+
+
 def test_an_empty_corpus(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert not records(corpus_pipeline.run(spark, str(tmp_path)))
