@@ -76,16 +76,16 @@ class Encoder:
             whole = [_encoded(self._tokenizer, text) for text in texts.to_pylist()]
             return pa.array(whole, pa.large_binary())
         texts = pa.concat_arrays([texts]).cast(pa.large_binary())  # A copy, without a slice's gaps.
-        text_borders, word_borders = _borders(texts), self._word_borders(texts)
-        words = _recut(texts, word_borders).dictionary_encode()
+        text_borders, word_borders = value_borders(texts), self._word_borders(texts)
+        words = recut(texts, word_borders).dictionary_encode()
         distinct = [self._ids[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
         ids = pa.array(distinct, pa.large_binary()).take(words.indices)
         release_memory()
-        return _recut(ids, _borders(ids)[np.searchsorted(word_borders, text_borders)])
+        return recut(ids, value_borders(ids)[np.searchsorted(word_borders, text_borders)])
 
     def _word_borders(self, texts: pa.Array) -> np.ndarray:
         """Places in the joined texts where the byte-level split cuts, whatever surrounds them."""
-        borders = _borders(texts)
+        borders = value_borders(texts)
         data = np.frombuffer(texts.buffers()[2], np.uint8, borders[-1])
         visible = (data > 0x20) & (data < 0x7F)
         letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
@@ -130,12 +130,12 @@ def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
     return packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _borders(values: pa.Array) -> np.ndarray:
+def value_borders(values: pa.Array) -> np.ndarray:
     """Where the values of an unsliced binary array start in its bytes, and where the last ends."""
     return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1)
 
 
-def _recut(values: pa.Array, borders: np.ndarray) -> pa.Array:
+def recut(values: pa.Array, borders: np.ndarray) -> pa.Array:
     """The bytes of a binary array, cut at other borders without being copied."""
     buffers = [None, pa.py_buffer(borders), values.buffers()[2]]
     return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
