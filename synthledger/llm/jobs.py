@@ -1,7 +1,8 @@
-"""Each corpus operator as a job of `(spark, data_dir)`, with its production parameters.
+"""Each corpus operator as a job with its production parameters.
 
-The folder holds `documents`, `labels`, `pages` and `embeddings` as Parquet. The jobs report counts
-and digests; call the operators themselves for the cleaned texts, spans, ids and files.
+Most take `(spark, data_dir)`, a folder with `documents`, `labels`, `pages` and `embeddings` as
+Parquet. The jobs report counts and digests; call the operators themselves for the cleaned texts,
+spans, ids and files.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger.llm import (
+    chat,
     host_rules,
     language,
     mixing,
@@ -22,16 +24,22 @@ from synthledger.llm import (
     quality,
     repeats,
     simhash,
+    vocabularies,
     warc,
+    whitening,
 )
+from synthledger.llm.alignment import Aligner
 from synthledger.llm.batches import text_bytes, whole_text
+from synthledger.llm.chat_templates import INSTRUCT
 from synthledger.llm.corpus import sample_of, stored
 from synthledger.llm.tokens import token_count
 from synthledger.session import scratch_dir
 from synthledger.sources.inputs import input_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 QUALITY_EXAMPLES = 20_000
+REPORTED_COMPONENTS = 16
 # The pages carry no capture time of their own.
 CAPTURED_AT = dt.datetime(2024, 7, 1)
 
@@ -41,9 +49,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The jobs' tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def training_tokens(tokenizer_dir: str | None = None) -> Column:
@@ -157,6 +165,46 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(vectors, queries, neighbours.tune(vectors))
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, what is read back from its text and loss mask in the instruct format."""
+    return chat.digests(chat.format_conversations(turns, chat.Formatter(INSTRUCT)), INSTRUCT)
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, how its byte-level tokens and its sentence pieces line up."""
+    aligner = Aligner(
+        vocabularies.byte_level(tokenizer_path(tokenizer_dir)),
+        vocabularies.sentence_pieces(tokenizer_path(tokenizer_dir, SECOND_TOKENIZER_FILE)),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligner.scored_groups(aligner.encode(read_table(spark, data_dir))).select(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+        digest.alias("groups_sha256"),
+    )
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """Per integer `embedding` and leading component, its whitened value and figures of the fit.
+
+    The model is fitted on each distinct vector once. Vectors that it cannot whiten give no row.
+    """
+    fitted = whitening.distinct_vectors(vectors)
+    model = whitening.fit(fitted, REPORTED_COMPONENTS)
+    measured = vectors.select("vec_id", "embedding", whitening.exact_deviation(fitted).alias("gap"))
+    values = whitening.whiten(measured, model).select("vec_id", "gap", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("gap").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(fitted, model)).alias("identity_error"),
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of the id as text falls in a fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
