@@ -1,4 +1,4 @@
-"""Copy a table into another layout, and commit it in pages of its key."""
+"""Copy a table into another layout, in pages of its key that are durable as they finish."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.functions.columns import column
+from synthledger.session import WIDE_ROWS, default_settings, temporary_dir
+from synthledger.sources.folders import Folder
 from synthledger.sources.store import Store, progress_key
 from synthledger.sources.tables import BATCH, Change, TableDefinition
 
@@ -28,37 +30,55 @@ def copy_in_pages(
 ) -> Iterator[int]:
     """Copy `source` into `target` in ascending ranges of `key`, yielding each committed page.
 
-    The first call for a `run_id` reads the source once, writes every page to its own folder and
-    empties the target. The pages are then committed one by one, and a later call carries on with
-    those that are left. Pages are ranges of values rather than counts of rows, so rows that share a
-    key stay together; rows without a key go with the last page.
+    The first call for a `run_id` fixes the ranges and empties the target. Pages are ranges of
+    values rather than counts of rows, so rows that share a key stay together; rows without a key go
+    with the last page.
+
+    Keys may lie anywhere in the source, so a filter per page would scan it again and again. Instead
+    one scan without a shuffle deals the unfinished pages into scratch folders. Each is then
+    regrouped, written and committed before the next begins. A later call goes on after the last
+    committed page; the source must not have changed by then.
     """
     if pages < 1:
         raise ValueError("a copy needs at least one page")
     store.create(target)
-    run = progress_key(target.name, f"copy {run_id}")
+    spark, run = store.spark, progress_key(target.name, f"copy {run_id}")
     if store.progress(run) is None:
-        table = store.table(target.name)
-        written = table.append_batches(source.withColumn(BATCH, _page_of(source, key, pages)))
-        folders = [written[page].added for page in sorted(written)]
-        emptied = Change(target.name, retired=table.paths)
-        store.commit([emptied], {run: {"pages": folders, "done": 0}})
+        emptied = Change(target.name, retired=store.table(target.name).paths)
+        store.commit([emptied], {f"{run} borders": _borders(source, key, pages), run: 0})
+    borders = store.progress(f"{run} borders")
+    todo = range(store.progress(run), len(borders) + 1)
+    if not todo:
+        return
 
-    progress = store.progress(run)
-    for page in range(progress["done"], len(progress["pages"])):
-        change = Change(target.name, tuple(progress["pages"][page]))
-        store.commit([change], {run: {**progress, "done": page + 1}})
-        log.info("%s: page %d of %d committed", target.name, page + 1, len(progress["pages"]))
-        yield page + 1
+    value, limits = column(key), [F.lit(text).cast(source.schema[key].dataType) for text in borders]
+    rows = source.where((value > limits[todo.start - 1]) | value.isNull()) if todo.start else source
+    with temporary_dir(spark) as dealt:
+        with default_settings(source.sparkSession, WIDE_ROWS):
+            rows.withColumn(BATCH, _page_of(value, limits, todo)).write.parquet(dealt, None, BATCH)
+        for page in todo:
+            folder, changes = f"{BATCH}={page}", []
+            if Folder(spark, dealt).contains(folder):
+                own = spark.read.schema(source.schema).parquet(f"{dealt}/{folder}")
+                changes.append(store.table(target.name).append(own))
+            store.commit(changes, {run: page + 1})
+            log.info("%s: page %d of %d committed", target.name, page + 1, todo.stop)
+            yield page + 1
 
 
-def _page_of(source: DataFrame, key: str, pages: int) -> Column:
-    """A row's page, by sampled key values that cut the source into parts of about equal size."""
+def _borders(source: DataFrame, key: str, pages: int) -> list[str]:
+    """Sampled key values, as text, that cut the source into parts of about equal size."""
     share = min(1.0, pages * _SAMPLED_KEYS_PER_PAGE / max(source.count(), 1))
     sample = source.select(column(key).alias("key")).sample(share, seed=0).dropna()
     keys = sorted(sample.select("key", F.col("key").cast("string")).collect())
-    borders = dict.fromkeys(keys[page * len(keys) // pages][1] for page in range(1, pages) if keys)
-    page = F.when(column(key).isNull(), len(borders))
-    for number, border in enumerate(borders):
-        page = page.when(column(key) <= F.lit(border).cast(source.schema[key].dataType), number)
-    return page.otherwise(len(borders))
+    cuts = (keys[page * len(keys) // pages][1] for page in range(1, pages) if keys)
+    return list(dict.fromkeys(cuts))
+
+
+def _page_of(value: Column, limits: list[Column], pages: range) -> Column:
+    """The first of `pages` whose limit is not below the value, by bisection; else the last."""
+    if len(pages) == 1:
+        return F.lit(pages.start)
+    low, high = pages[: len(pages) // 2], pages[len(pages) // 2 :]
+    within = F.when(value <= limits[low[-1]], _page_of(value, limits, low))
+    return within.otherwise(_page_of(value, limits, high))

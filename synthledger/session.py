@@ -102,8 +102,23 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _intermediates.reset(token)
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        for path in made:
+            _remove_scratch(spark, path)
+
+
+@contextmanager
+def temporary_dir(spark: SparkSession) -> Iterator[str]:
+    """A `scratch_dir` that is removed when the block ends."""
+    path = scratch_dir(spark)
+    try:
+        yield path
+    finally:
+        _remove_scratch(spark, path)
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -104,14 +104,26 @@ def test_a_stopped_copy_resumes_without_loss_or_repeats(spark, store, pages, sto
     assert tuples(store.read("copy")) == tuples(source)
 
 
-def test_a_copy_writes_all_its_pages_in_one_pass(spark, store):
-    source, target = frame(spark, SCHEMA, ODD_ROWS), TableDefinition("copy", SCHEMA)
-    next(copy_in_pages(store, source, target, "id", "run", pages=4))
-    first_page = [row["id"] for row in records(store.read("copy"))]
-    assert sorted(first_page) == sorted(ODD_IDS[:-1])[:4]
-    # The restart is given a source without rows, so it cannot have read it again.
-    assert list(copy_in_pages(store, source.limit(0), target, "id", "run", pages=4)) == [2, 3, 4]
+def test_a_failure_in_the_third_page_keeps_the_first_two(spark, store, own_shared_dir):
+    source = spark.range(400).selectExpr("id", "id AS value")
+    target = TableDefinition("copy", source.schema, Layout.of(Bucket("id", 2)))
+    broken = source.withColumn("value", F.nullif("value", F.lit(250)))
+    with pytest.raises(Exception, match="holds a null"):
+        list(copy_in_pages(store, broken, target, "id", "run", pages=4))
+    assert tuples(store.read("copy")) == tuples(source.where("id <= 200"))
+    # The restart is given other values for the finished pages, so it cannot have copied them.
+    mended = source.withColumn("value", F.expr("if(id <= 200, -1, id)"))
+    assert list(copy_in_pages(store, mended, target, "id", "run", pages=4)) == [3, 4]
     assert tuples(store.read("copy")) == tuples(source)
+    assert not list(own_shared_dir.iterdir())
+
+
+def test_a_copy_scans_its_rows_once_for_all_pages(spark, store):
+    scanned = spark.sparkContext.accumulator(0)
+    source = spark.range(300).withColumn("value", F.udf(lambda _: scanned.add(1))("id"))
+    target = TableDefinition("copy", source.schema)
+    assert len(list(copy_in_pages(store, source, target, "id", "run", pages=6))) == 6
+    assert scanned.value == store.read("copy").count() == 300
 
 
 def assert_sorted_in_several_files(rows):
