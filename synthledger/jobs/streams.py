@@ -1,38 +1,53 @@
 """Jobs that read an input table as a stream, work it off in micro-batches and return the result.
 
-Each takes the most rows of a micro-batch as `batch_size`. Those that also take `first_batch` start
-that small and grow up to it (see `StreamOptions`); None starts at full size.
+Each takes the most rows of a micro-batch as `batch_size`. Those that also take `min_batches` work a
+small table off in about that many, so that a stop costs only a part of the run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from synthledger import schemas
 from synthledger.jobs.common import MADE_UP, run_of, write_requests
-from synthledger.operators import ingest, outbox
+from synthledger.operators import claim_index, ingest, outbox
+from synthledger.operators.batched_fill import BATCHES_PER_CORE
 from synthledger.operators.checks import ACCEPTED
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG, SOURCE_ID
-from synthledger.sources.feeds import Feed, stream_table
+from synthledger.session import cores
+from synthledger.sources.feeds import Feed, Source, bounded
 from synthledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from synthledger.sources.store import Store
 from synthledger.streaming import drain, views, writes
-from synthledger.streaming.runner import DEFAULT_BATCH_SIZE, StreamOptions, restart_drill
+from synthledger.streaming.drain import DEFAULT_BATCH_SIZE
+from synthledger.streaming.runner import restart_drill
 
 # For streams of narrow rows, where a micro-batch of the queue's size would be mostly overhead.
 BULK_BATCH_SIZE = 10_000_000
-FIRST_BATCH = 32
+MIN_BATCHES = 3
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """An input table as a stream; only the given columns, if any."""
+def _source(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Source:
+    """An input table's files; only the given columns, if any."""
     schema = INPUT_SCHEMAS[name]
     wanted = StructType([schema[column] for column in columns or schema.names])
-    return stream_table(spark, input_path(data_dir, name), wanted)
+    return Source(spark, input_path(data_dir, name), wanted)
+
+
+def _drain(
+    store: Store, data_dir: str, batch_size: int, min_batches: int = 1
+) -> Callable[..., StreamingQuery]:
+    """Starts the drain of the input's queue, in waves that keep every core busy."""
+    queue = _source(store.spark, data_dir, OUTBOX.name)
+    wave = batch_size * BATCHES_PER_CORE * cores(store.spark)
+    items = bounded(store, queue, wave, key="id", min_triggers=min_batches)
+    return partial(drain.start_drain, store, items, batch_size=batch_size)
 
 
 def _accounts(store: Store, data_dir: str, **held_up: DataFrame) -> DataFrame:
@@ -45,14 +60,14 @@ def stream_checked_ingest(
     data_dir: str,
     store_dir: str | None = None,
     batch_size: int = BULK_BATCH_SIZE,
-    first_batch: int | None = FIRST_BATCH,
+    min_batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Check arriving writes continuously, through a restart; return the ledger they leave."""
-    store = Store(spark, store_dir)
-    claims = read_input(spark, data_dir, CLAIMS.name)
+    store, table = Store(spark, store_dir), _source(spark, data_dir, "write_requests")
+    requests = bounded(store, table, batch_size, key="request_id", min_triggers=min_batches)
+    claims = claim_index.indexed(read_input(spark, data_dir, CLAIMS.name))
     writer = ingest.CheckedWriter(store, ingest.to_ledger(MADE_UP), prior_claims=claims)
-    start = partial(writes.start_checked_ingest, writer, _stream(spark, data_dir, "write_requests"))
-    restart_drill(start, StreamOptions(batch_size, first_batch=first_batch))
+    restart_drill(partial(writes.start_checked_ingest, writer, requests))
     accepted = ingest.ledger_outcomes(store).where(F.col("outcome") == ACCEPTED)
     return accepted.select("request_id", "key_hash", *schemas.BUSINESS_KEY, "amount")
 
@@ -64,8 +79,8 @@ def stream_outbox_drain(
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Drain the outbox queue, oldest items first, into typed entries of a bucketed ledger."""
-    store, items = Store(spark, store_dir), _stream(spark, data_dir, OUTBOX.name)
-    drain.start_drain(store, items, StreamOptions(batch_size)).awaitTermination()
+    store = Store(spark, store_dir)
+    _drain(store, data_dir, batch_size)().awaitTermination()
     return store.read(LEDGER.name).select(
         F.col(SOURCE_ID).alias("queue_id"), *schemas.ENTRY_COLUMNS
     )
@@ -76,13 +91,13 @@ def stream_outbox_restart(
     data_dir: str,
     store_dir: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    first_batch: int | None = FIRST_BATCH,
+    min_batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Crash the drain between append and acknowledgement, restart, and trace every item."""
-    store, options = Store(spark, store_dir), StreamOptions(batch_size, first_batch=first_batch)
-    start = partial(drain.start_drain, store, _stream(spark, data_dir, OUTBOX.name))
-    restart_drill(start, options)
-    start(options).awaitTermination()  # A further restart must add nothing.
+    store = Store(spark, store_dir)
+    start = _drain(store, data_dir, batch_size, min_batches)
+    restart_drill(start)
+    start().awaitTermination()  # A further restart must add nothing.
     return outbox.delivery_report(store, read_input(spark, data_dir, OUTBOX.name))
 
 
@@ -91,11 +106,11 @@ def stream_drain_metrics(
     data_dir: str,
     store_dir: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    first_batch: int | None = FIRST_BATCH,
+    min_batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Drain the queue and report rows, batches, errors and throughput."""
-    store, options = Store(spark, store_dir), StreamOptions(batch_size, first_batch=first_batch)
-    drain.start_drain(store, _stream(spark, data_dir, OUTBOX.name), options).awaitTermination()
+    store = Store(spark, store_dir)
+    _drain(store, data_dir, batch_size, min_batches)().awaitTermination()
     return drain.drain_metrics(store.read(drain.DRAIN_LOG.name))
 
 
@@ -106,8 +121,9 @@ def stream_broker_enrich(
     batch_size: int = BULK_BATCH_SIZE,
 ) -> DataFrame:
     """Consume broker messages and append a full ledger entry for each good one."""
-    store, bodies = Store(spark, store_dir), _stream(spark, data_dir, MESSAGES.name)
-    writes.start_enrichment(store, bodies, MADE_UP, StreamOptions(batch_size)).awaitTermination()
+    store = Store(spark, store_dir)
+    bodies = bounded(store, _source(spark, data_dir, MESSAGES.name), batch_size)
+    writes.start_enrichment(store, bodies.stream(), MADE_UP).awaitTermination()
     shown = (*schemas.BUSINESS_KEY, "amount", "id", schemas.OWNER, schemas.PROFILE)
     return store.read(LEDGER.name).select(F.col(SOURCE_ID).alias("message_id"), *shown)
 
@@ -133,9 +149,10 @@ def write_broker_cycle(
 ) -> DataFrame:
     """Take requests through the checks and the broker to the ledger, and account for every one."""
     store = Store(spark, store_dir)
-    feed, options = Feed(store, MESSAGES), StreamOptions(batch_size)
+    feed = Feed(store, MESSAGES)
     write_requests(store, data_dir, ingest.to_broker(), feed=feed)
-    writes.start_enrichment(store, feed.stream(), MADE_UP, options).awaitTermination()
+    bodies = bounded(store, feed.source(), batch_size)
+    writes.start_enrichment(store, bodies.stream(), MADE_UP).awaitTermination()
     refused = store.read(schemas.MESSAGE_QUARANTINE.name).select(SOURCE_ID)
     return _accounts(store, data_dir, quarantined=refused)
 
@@ -145,13 +162,13 @@ def stream_saga_status(
     data_dir: str,
     store_dir: str | None = None,
     batch_size: int = BULK_BATCH_SIZE,
-    first_batch: int | None = FIRST_BATCH,
+    min_batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Keep each write's current status up to date from the stream of status changes."""
-    store, options = Store(spark, store_dir), StreamOptions(batch_size, first_batch=first_batch)
-    changes = _stream(spark, data_dir, SAGA_LOG.name)
-    views.start_saga_status(store, changes, options).awaitTermination()
-    return views.SAGA_STATUS.read(store).drop("status_at")
+    store, table = Store(spark, store_dir), _source(spark, data_dir, SAGA_LOG.name)
+    changes = bounded(store, table, batch_size, min_triggers=min_batches)
+    views.start_saga_status(store, changes.stream()).awaitTermination()
+    return views.SAGA_STATUS.settle(store).drop("status_at")
 
 
 def stream_consistency_check(
@@ -161,10 +178,11 @@ def stream_consistency_check(
     batch_size: int = BULK_BATCH_SIZE,
 ) -> DataFrame:
     """Confirm writes by matching the streams of claims and of entries within 30 seconds."""
-    store, claims = Store(spark, store_dir), _stream(spark, data_dir, CLAIMS.name)
-    entries = _stream(spark, data_dir, LEDGER.name, *schemas.BUSINESS_KEY, "ingested_at")
-    views.start_confirmations(store, claims, entries, StreamOptions(batch_size)).awaitTermination()
-    return views.CONFIRMATIONS.read(store)
+    store, claims = Store(spark, store_dir), _source(spark, data_dir, CLAIMS.name)
+    entries = _source(spark, data_dir, LEDGER.name, *schemas.BUSINESS_KEY, "ingested_at")
+    sides = (bounded(store, side, batch_size).stream() for side in (claims, entries))
+    views.start_confirmations(store, *sides).awaitTermination()
+    return views.CONFIRMATIONS.settle(store)
 
 
 def stream_daily_totals(
@@ -172,10 +190,10 @@ def stream_daily_totals(
     data_dir: str,
     store_dir: str | None = None,
     batch_size: int = BULK_BATCH_SIZE,
-    first_batch: int | None = FIRST_BATCH,
+    min_batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Keep entries and points per business day current while the ledger grows."""
-    store, options = Store(spark, store_dir), StreamOptions(batch_size, first_batch=first_batch)
-    entries = _stream(spark, data_dir, LEDGER.name, "date", "amount")
-    views.start_daily_totals(store, entries, options).awaitTermination()
-    return views.DAILY_TOTALS.read(store)
+    store, table = Store(spark, store_dir), _source(spark, data_dir, LEDGER.name, "date", "amount")
+    entries = bounded(store, table, batch_size, min_triggers=min_batches)
+    views.start_daily_totals(store, entries.stream()).awaitTermination()
+    return views.DAILY_TOTALS.settle(store)

@@ -15,6 +15,7 @@ from synthledger.functions.text import empty_to_null
 from synthledger.operators.edits import update_where
 from synthledger.operators.frames import labelled, union_all
 from synthledger.schemas import BALANCES, CLAIMS, LEDGER, OUTBOX, SAGA_LOG
+from synthledger.sources import catalog
 from synthledger.sources.store import Store
 from synthledger.sources.tables import Table
 
@@ -43,14 +44,13 @@ def clear(store: Store, *, checks: bool = True, ledger: bool = True, drop: bool
     """Empty or drop the check tables, the ledger or both.
 
     The records and run ids of checked writes and all unread feeds go with the checks, and the run
-    ids of fills with the ledger. The saga log always stays.
+    ids of fills with the ledger. The saga log always stays. A stream reads its input anew only when
+    all tables that it has written are emptied.
     """
     tables = [*CHECK_TABLES, *_WRITE_RECORDS] if checks else []
     if ledger:
         tables.append(LEDGER)
     (store.drop if drop else store.truncate)(*(table.name for table in tables))
-    if checks:
-        store.restart_streams()
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -106,21 +106,26 @@ def run_sql(
 
 
 class Console:
-    """Ad-hoc statements and corrections on a store, in a session that sees only its tables."""
+    """Ad-hoc statements and corrections on a store, in a session that sees only its tables.
+
+    Queries are planned with the statistics of the tables that were analyzed since they changed.
+    """
 
     def __init__(self, store: Store) -> None:
         self._store = Store(store.spark.newSession(), store.root)
-        self._offered: dict[str, Table] = {}
+        self._offered: dict[str, tuple[Table, int | None]] = {}
+        for setting, value in catalog.COST_BASED.items():
+            self._store.spark.conf.set(setting, store.spark.conf.get(setting, value))
 
     def sql(self, text: str, parameters: Mapping[str, Any] | Sequence[Any] = ()) -> DataFrame:
         """`run_sql` over the tables as they are now."""
         tables = {name: self._store.table(name) for name in self._store.table_names()}
         for name in self._offered.keys() - tables.keys():
             self._store.spark.catalog.dropTempView(name)
-        changed = {
-            name: table.read() for name, table in tables.items() if table != self._offered.get(name)
-        }
-        self._offered = tables
+        states = {name: (table, catalog.row_count(table)) for name, table in tables.items()}
+        outdated = (name for name in tables if states[name] != self._offered.get(name))
+        changed = {name: catalog.read(tables[name]) for name in outdated}
+        self._offered = states
         return run_sql(self._store.spark, changed, text, parameters)
 
     def update(self, table: str, condition: str, values: Mapping[str, str]) -> int:

@@ -90,7 +90,10 @@ class Wave:
 
 
 class Fill:
-    """One run of a fill of `tables`. Its progress is forgotten when the first one is emptied."""
+    """One run of a fill of `tables`. Its progress is forgotten when the first one is emptied.
+
+    `emptied` tells whether this call has dropped or truncated them.
+    """
 
     def __init__(
         self, store: Store, tables: Sequence[TableDefinition], row_count: int, options: FillOptions
@@ -103,6 +106,7 @@ class Fill:
         saved = store.progress(self.key)
         is_resumed = saved and 0 < saved["done"] < saved["wanted"]
         names = [] if is_resumed else [table.name for table in tables]
+        self.emptied = bool(names) and (options.drop_first or options.truncate_first)
         if options.drop_first:
             store.drop(*names)
         store.create(*tables, SAGA_LOG)

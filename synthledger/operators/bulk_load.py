@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from synthledger.functions.draws import Draws
 from synthledger.functions.keys import bulk_hash
 from synthledger.functions.times import time_literal, utc_now
-from synthledger.operators.checks import Violation, first_violation
+from synthledger.operators.checks import Claims, Violation, first_violation
 from synthledger.operators.entries import entry_maker, normalised
 from synthledger.operators.ingest import claim_rows, known_claims
 from synthledger.operators.sagas import final_status
@@ -42,7 +42,7 @@ def bulk_load(
     run_id: str,
     *,
     ledger: TableDefinition = LEDGER,
-    prior_claims: DataFrame | None = None,
+    prior_claims: Claims | None = None,
 ) -> Violation | None:
     """Load the batches before the first bad one, and return what is wrong with that one.
 
@@ -56,7 +56,7 @@ def bulk_load(
     rows = staged if loaded_through is None else staged.where(batch_id > loaded_through)
     rows = rows.withColumn("key_hash", bulk_hash())
 
-    violation = first_violation(rows, known_claims(store, prior_claims))
+    violation = first_violation(rows, *known_claims(store, prior_claims))
     if violation:
         log.warning("load %s stops at %s", run_id, violation)
         if violation.batch_id == failed_before:

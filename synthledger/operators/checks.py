@@ -6,6 +6,7 @@ amount check looks at one row, not at a running balance.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,10 @@ from synthledger.operators.frames import labelled, union_all
 from synthledger.operators.joins import matching, spread_join, thinned_to
 from synthledger.schemas import UNIQUENESS_RULE
 from synthledger.session import materialize
+from synthledger.sources.buckets import Bucketed
+
+# A table of claims, or an index of their hashes as `claim_index` makes it.
+Claims = DataFrame | Bucketed
 
 ACCEPTED = "accepted"
 DUPLICATE = "duplicate"
@@ -43,14 +48,23 @@ def rule_claims(claims: DataFrame) -> DataFrame:
     return ruled.withColumnRenamed("key_fields_hash", "key_hash")
 
 
-def _claimed_among(claims: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The claimed hashes, less most that `keyed` lacks. Short digests let many be broadcast."""
-    digest = F.xxhash64("key_hash").alias("digest")
-    claimed = rule_claims(claims).select("key_hash", digest)
-    return thinned_to(claimed, keyed.select(digest)).drop("digest")
+def _claimed_among(claims: Sequence[Claims], keyed: DataFrame) -> DataFrame:
+    """The claimed hashes, less most that `keyed` lacks.
+
+    An index is joined where it lies. A plain table is thinned if short digests can be broadcast.
+    """
+
+    def among(own: Claims) -> DataFrame:
+        if isinstance(own, Bucketed):
+            return own.matching(keyed)
+        digest = F.xxhash64("key_hash").alias("digest")
+        claimed = rule_claims(own).select("key_hash", digest)
+        return thinned_to(claimed, keyed.select(digest)).drop("digest")
+
+    return union_all(map(among, claims))
 
 
-def check_each(requests: DataFrame, claims: DataFrame) -> DataFrame:
+def check_each(requests: DataFrame, *claims: Claims) -> DataFrame:
     """Add `key_hash` and `outcome`, judging each request on its own in `request_id` order.
 
     A free key goes to its earliest request with a valid amount, so the order is settled by one
@@ -75,7 +89,7 @@ def check_each(requests: DataFrame, claims: DataFrame) -> DataFrame:
     return judged.select(*keyed.columns, outcome.alias("outcome"))
 
 
-def check_grouped(requests: DataFrame, claims: DataFrame) -> DataFrame:
+def check_grouped(requests: DataFrame, *claims: Claims) -> DataFrame:
     """Add `key_hash` and `outcome`, judging batches in `batch_id` order.
 
     A duplicate key fails its whole batch, and a negative amount only its row. A failed batch claims
@@ -101,7 +115,7 @@ def check_grouped(requests: DataFrame, claims: DataFrame) -> DataFrame:
     return judged.select(*keyed.columns, outcome.alias("outcome"))
 
 
-def first_violation(keyed: DataFrame, claims: DataFrame) -> Violation | None:
+def first_violation(keyed: DataFrame, *claims: Claims) -> Violation | None:
     """A violation in the earliest batch that has any, among rows with a `key_hash`.
 
     All earlier batches are good, so the second use of a key is a violation wherever the first was.

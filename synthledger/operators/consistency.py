@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from synthledger.functions.draws import Draws
@@ -86,7 +86,6 @@ def confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
     the first claim or too long after the last are not shuffled at all.
     """
     time, is_claim = F.col("time"), F.col("is_claim")
-    slot = F.floor(seconds_between(time_literal(EPOCH), time) / deadline_seconds).cast("bigint")
     latest_first = Window.partitionBy("key_hash", "slot").orderBy(time.desc())
     claims = events.where(F.isnotnull("claim_id"))
     first, last = (claims.agg(extreme(time)).scalar() for extreme in (F.min, F.max))
@@ -94,7 +93,7 @@ def confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
         events.where(time.between(first, last + dt.timedelta(seconds=deadline_seconds)))
         .select("key_hash", "time", F.isnotnull("claim_id").alias("is_claim"))
         .distinct()
-        .withColumn("slot", F.explode(F.sequence(slot, slot + is_claim.cast("int"))))
+        .withColumn("slot", _slots(is_claim, deadline_seconds))
         .withColumn("delivery", F.min(F.when(~is_claim, time)).over(latest_first))
         .where(is_claim & (seconds_between(time, F.col("delivery")) <= deadline_seconds))
         .groupBy("key_hash", "time")
@@ -103,6 +102,35 @@ def confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
     return spread_join(claims, delays, ["key_hash", "time"], "inner").select("claim_id", "delay_ms")
 
 
+def slot_confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -> DataFrame:
+    """`confirmations` as one aggregation, which a stream can keep up to date key by key.
+
+    A claim has a row for each of its two slots that confirms it, and the shorter delay is right.
+    A group holds a key's claim and its distinct delivery times within one slot, so a busy key is
+    spread over time and its copies are merged before the shuffle.
+    """
+    time, is_claim = F.col("time"), F.isnotnull("claim_id")
+    slots = events.withColumn("slot", _slots(is_claim, deadline_seconds))
+    met = slots.groupBy("key_hash", "slot").agg(
+        F.collect_set(F.when(is_claim, F.struct("claim_id", time))).alias("claims"),
+        F.collect_set(F.when(~is_claim, time)).alias("deliveries"),
+    )
+    delivery = F.array_min(F.filter("deliveries", lambda delivered: delivered >= time))
+    return (
+        met.where(F.size("deliveries") > 0)
+        .select(F.inline("claims"), "deliveries")
+        .where(seconds_between(time, delivery) <= deadline_seconds)
+        .select("claim_id", millis_between(time, delivery).alias("delay_ms"))
+    )
+
+
+def _slots(is_claim: Column, deadline_seconds: int) -> Column:
+    """A row for the slot of an event's `time` and, for a claim, for the following one."""
+    seconds = seconds_between(time_literal(EPOCH), F.col("time"))
+    slot = F.floor(seconds / deadline_seconds).cast("bigint")
+    return F.explode(F.sequence(slot, slot + is_claim.cast("int")))
+
+
 def lost_writes(
     claims: DataFrame, saga_log: DataFrame, ledger: DataFrame, queue: DataFrame
 ) -> DataFrame:

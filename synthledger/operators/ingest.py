@@ -20,7 +20,8 @@ from synthledger import schemas
 from synthledger.functions.draws import Draws
 from synthledger.functions.times import time_literal, utc_now, whole_second
 from synthledger.operators import messages, outbox
-from synthledger.operators.checks import ACCEPTED, DUPLICATE, NEGATIVE, check_each
+from synthledger.operators.checks import ACCEPTED, DUPLICATE, NEGATIVE, Claims, check_each
+from synthledger.operators.claim_index import current_index
 from synthledger.operators.entries import entry_maker, normalised
 from synthledger.operators.frames import labelled, union_all
 from synthledger.operators.sagas import final_status
@@ -39,7 +40,7 @@ from synthledger.sources.feeds import Feed
 from synthledger.sources.store import Staged, Store, progress_key
 from synthledger.sources.tables import TableDefinition
 
-Check = Callable[[DataFrame, DataFrame], DataFrame]
+Check = Callable[..., DataFrame]
 
 # Belongs to no table, so that numbers are not used again after any of them is emptied.
 _LAST_NUMBER = "last write number"
@@ -104,10 +105,10 @@ def claim_rows(rows: DataFrame, claim_id: Column, claimed_at: Column, *keep: str
     )
 
 
-def known_claims(store: Store, prior_claims: DataFrame | None) -> DataFrame:
-    """The store's claims, together with any that are kept outside it."""
-    own = store.read(CLAIMS.name)
-    return own if prior_claims is None else own.unionByName(prior_claims)
+def known_claims(store: Store, prior_claims: Claims | None) -> list[Claims]:
+    """The store's claims, and any that are kept outside it."""
+    own = current_index(store) or store.read(CLAIMS.name)
+    return [own] if prior_claims is None else [own, prior_claims]
 
 
 def _check_id() -> Column:
@@ -120,13 +121,13 @@ class CheckedWriter:
     """Checks requests against a store and delivers the accepted ones.
 
     `check` is `check_each` or `check_grouped`. `prior_claims` are claims kept outside the store,
-    which count as well.
+    which count as well; for many runs or a stream, give them `claim_index.indexed`.
     """
 
     store: Store
     delivery: Delivery
     check: Check = check_each
-    prior_claims: DataFrame | None = None
+    prior_claims: Claims | None = None
 
     def create_tables(self) -> None:
         records = (CLAIMS, BALANCES, SAGA_LOG, ACCEPTED_REQUESTS, REJECTED)
@@ -150,7 +151,7 @@ class CheckedWriter:
 
     def judge(self, requests: DataFrame) -> DataFrame:
         """The requests with their `key_hash` and `outcome`, given the claims as they are now."""
-        return materialize(self.check(requests, known_claims(self.store, self.prior_claims)))
+        return materialize(self.check(requests, *known_claims(self.store, self.prior_claims)))
 
     def stage(self, judged: DataFrame, run_id: str) -> Staged:
         """Write all rows that result from judged requests, for the caller to commit."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synthledger.functions.columns import quoted
+from synthledger.functions.columns import column, quoted
 from synthledger.session import (
     broadcast_limit,
     estimated_bytes,
@@ -22,6 +22,8 @@ MIN_PROBE_HITS = 10
 # Any key outside the most frequent 256 holds less than 0.4% of the rows.
 MAX_HOT_KEYS = 256
 MIN_THINNING_RATIO = 3
+# A Bloom filter errs for 1% of absent values, so it rarely rules out more keys than this at once.
+MAX_PUSHED_KEYS = 200
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -58,6 +60,19 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def looked_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`matching` for keys of text. A few keys become filters, which reach the Parquet scan.
+
+    There, Bloom filters, dictionaries and value ranges skip the row groups without any of them.
+    """
+    few = keys.dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(few) > MAX_PUSHED_KEYS:
+        return matching(rows, keys)
+    for name in keys.columns:
+        rows = rows.where(column(name).isin({key[name] for key in few}))
+    return rows if len(keys.columns) == 1 else matching(rows, keys)
+
+
 def thinned_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """`rows`, without those that match no row of `keys` if that is cheap and worth it.
 

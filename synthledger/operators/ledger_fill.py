@@ -10,6 +10,7 @@ from synthledger.functions.keys import bulk_hash
 from synthledger.functions.times import time_literal, utc_now
 from synthledger.operators.batched_fill import Fill, FillOptions, Wave, dual_write, fill_by_position
 from synthledger.operators.checks import Violation, first_violation
+from synthledger.operators.edits import delete_matching
 from synthledger.operators.generation import (
     BatchReport,
     RowMaker,
@@ -24,7 +25,7 @@ from synthledger.plans.generators import Randomness
 from synthledger.plans.ledgers import checked_ledger, dense_ledger, sparse_ledger
 from synthledger.plans.specs import TableSpec
 from synthledger.schemas import BALANCES, CLAIMS, LOADED_BATCHES, SAGA_LOG
-from synthledger.sources.store import Store
+from synthledger.sources.store import Store, progress_key
 from synthledger.sources.tables import BATCH
 
 WIDE_ENTRIES = dense_ledger("wide_entries")
@@ -87,10 +88,15 @@ def fill_with_checks(
 
     All batches are checked in one pass, against each other and the claims of every earlier run.
     Only the checked columns are generated for that; the rest are added on delivery. Dropping or
-    truncating applies to the store's claims and balance rows too.
+    truncating also removes the claims and balance rows of this table's earlier fills, no others.
     """
-    fill = Fill(store, [spec.definition, CLAIMS, BALANCES], row_count, options)
-    store.create(LOADED_BATCHES)
+    fill = Fill(store, [spec.definition], row_count, options)
+    store.create(CLAIMS, BALANCES, LOADED_BATCHES)
+    if fill.emptied:
+        own_runs = F.col("run_id").startswith(progress_key(spec.name, "fill "))
+        own_sagas = store.read(LOADED_BATCHES.name).where(own_runs).select("saga_id")
+        for table in (CLAIMS, BALANCES):
+            delete_matching(store, table.name, own_sagas)
     spec, first_ordinal = continuation(store, spec)
     narrow = RowMaker(spec.select(["id", *schemas.BUSINESS_KEY, "amount"]), randomness)
     wide = RowMaker(spec, randomness)

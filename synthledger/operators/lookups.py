@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from synthledger.operators.joins import matching, spread_join
+from synthledger.operators.joins import looked_up, matching, spread_join
 from synthledger.schemas import OWNER, PROFILE
 
 
@@ -56,7 +56,7 @@ def active_by_profile(ledger: DataFrame, calls: DataFrame) -> DataFrame:
 
 def active_by_owner(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     """The active entries of a requested owner, whichever profile they are booked on."""
-    return matching(ledger.where(is_active()), _asked(calls, **{OWNER: "profile_id"}))
+    return looked_up(ledger.where(is_active()), _asked(calls, **{OWNER: "profile_id"}))
 
 
 def active_by_bonus_type(ledger: DataFrame, calls: DataFrame) -> DataFrame:
@@ -67,14 +67,14 @@ def active_by_bonus_type(ledger: DataFrame, calls: DataFrame) -> DataFrame:
 
 def by_registrar(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     """All entries posted by a requested document."""
-    return matching(ledger, _asked(calls, registrar_type_id="doc_type_id", registrar_id="doc_id"))
+    return looked_up(ledger, _asked(calls, registrar_type_id="doc_type_id", registrar_id="doc_id"))
 
 
 def by_id(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     """For each requested id, the entry that was delivered first."""
     # With the limit on the rank, Spark keeps one row per id in each task before it shuffles.
     rank = F.row_number().over(Window.partitionBy("id").orderBy(*delivery_order(ledger)))
-    found = matching(ledger, asked_ids(calls))
+    found = looked_up(ledger, asked_ids(calls))
     return found.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import IntegralType, StructField
 from synthledger.functions.columns import column
 from synthledger.operators.frames import for_sketching
 from synthledger.session import cores
+from synthledger.sources import catalog
 from synthledger.sources.inputs import data_files, small_table
 from synthledger.sources.store import Store
 from synthledger.sources.tables import FILE_PATH, Table, TableDefinition
@@ -86,6 +88,15 @@ def compact(
     return merged
 
 
+def merge_appends(store: Store, name: str, paths: Iterable[str]) -> None:
+    """Rewrite the small appends with these paths as one, without listing the rest of the table."""
+    table = store.table(name)
+    small = table.at(sorted(set(paths).intersection(table.paths)))
+    if len(small.paths) > 1:
+        rows = small.read() if table.layout.fields else small.read().hint("rebalance")
+        store.commit([small.overwrite(rows)])
+
+
 def _mergeable_files(table: Table, small_bytes: int) -> DataFrame:
     """The small files of partitions that have several, partition by partition."""
     small = table.files().where(F.col("bytes") < small_bytes)
@@ -152,8 +163,14 @@ def _statistics(field: StructField) -> Column:
 
 
 def analyze(store: Store, name: str) -> DataFrame:
-    """Refresh the table `<name>_statistics` beside a stored table, and return its rows."""
-    statistics = column_statistics(store.read(name))
+    """Refresh a stored table's statistics for the optimizer, and for people in `<name>_statistics`.
+
+    Returns the latter's rows. They are counted in a scan of their own, because Spark's catalog
+    estimates distinct values more coarsely and may count retired files too.
+    """
+    table = store.table(name)
+    catalog.analyze(table)
+    statistics = column_statistics(table.read())
     definition = TableDefinition(f"{name}_statistics", statistics.schema)
     store.create(definition)
     store.overwrite(definition.name, statistics)

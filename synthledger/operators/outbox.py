@@ -16,6 +16,7 @@ from synthledger.operators.frames import union_all
 from synthledger.operators.joins import thinned_to
 from synthledger.schemas import LEDGER, OUTBOX, OUTBOX_QUARANTINE, OUTBOX_RECEIPTS, SOURCE_ID
 from synthledger.session import materialize
+from synthledger.sources.feeds import Feed
 from synthledger.sources.store import Store
 from synthledger.sources.tables import Change
 
@@ -27,6 +28,11 @@ MISSING_ID = "missing_id"
 PAYLOAD_COLUMNS = (*schemas.BUSINESS_COLUMNS, "created_at")
 
 
+def feed(store: Store) -> Feed:
+    """Where writers hand the items of the store's queue to its drain, in files of rising ids."""
+    return Feed(store, OUTBOX, key="id")
+
+
 def encode(entries: DataFrame, item_id: Column, queued_at: Column) -> DataFrame:
     """One queue item per entry."""
     payload = json_text.to_json_object(
@@ -40,15 +46,15 @@ def encode(entries: DataFrame, item_id: Column, queued_at: Column) -> DataFrame:
     )
 
 
-def decode(items: DataFrame, *, require_id: bool = False) -> DataFrame:
-    """One row per item: its id as `source_id`, and the typed columns of its entry.
+def decode(items: DataFrame, *keep: str, require_id: bool = False) -> DataFrame:
+    """One row per item: its id as `source_id`, its columns `keep`, and its entry's typed columns.
 
     For an item that cannot be delivered, `reason` says why and `payload` keeps its text.
     """
     document, fields, typed, verdict = _decoding()
     unnamed = F.when(F.lit(require_id) & (F.col("id") == ""), MISSING_ID)
     return (
-        items.select(F.col("id").alias(SOURCE_ID), "operation_type", "payload", document)
+        items.select(F.col("id").alias(SOURCE_ID), "operation_type", "payload", *keep, document)
         .withColumn("fields", fields)
         .withColumns(typed)
         .withColumns(verdict)
@@ -83,6 +89,20 @@ def _decoding() -> tuple[Column, Column, dict[str, Column], dict[str, Column]]:
     return document, json_text.only_object(F.col("document"))["values"], typed, verdict
 
 
+def business_keys(items: DataFrame) -> DataFrame:
+    """The business key in each item's `values`, exactly as written, deliverable or not.
+
+    An item without such an object, or whose `row` is no whole number, gives none.
+    """
+    shape = f"struct<values: {json_text.text_fields(schemas.BUSINESS_KEY)}>"
+    parsed = items.select(json_text.parse_document(F.col("payload"), shape).alias("document"))
+    # Exploding keeps Spark from parsing each payload again for the filter.
+    values = F.array_compact(F.array(json_text.only_object(F.col("document"))["values"]))
+    line = json_text.typed(F.col("row"), schemas.INT)
+    readable = parsed.select(F.inline(values)).where(F.isnull("row") | line.isNotNull())
+    return readable.withColumn("row", line)
+
+
 def merge(store: Store, items: DataFrame) -> DataFrame:
     """Insert the items whose entry id is new to the ledger, and quarantine undeliverable ones.
 

@@ -118,9 +118,9 @@ SOURCE_ID = "source_id"
 
 
 def ledger_table(name: str = "bonus_ledger", buckets: int = LEDGER_BUCKETS) -> TableDefinition:
-    """Declare a ledger stored in hash buckets of the profile."""
-    layout = Layout.of(Bucket(PROFILE, buckets))
-    return TableDefinition(name, ENTRY, layout).extended(source_id=LONG)
+    """Declare a ledger in hash buckets of the profile, and searched by id, owner and document."""
+    layout, searched = Layout.of(Bucket(PROFILE, buckets)), ("id", OWNER, "registrar_id")
+    return TableDefinition(name, ENTRY, layout, searched).extended(source_id=LONG)
 
 
 WRITE_REQUEST = record(

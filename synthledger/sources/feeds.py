@@ -1,48 +1,170 @@
-"""Folders of Parquet files that writers add to and Structured Streaming reads."""
+"""Folders of Parquet files that Structured Streaming reads, a bounded number of files at a time."""
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from synthledger.functions.columns import quoted
+from synthledger.functions.columns import column, quoted
+from synthledger.session import cores
 from synthledger.sources.folders import Folder
-from synthledger.sources.store import Store
+from synthledger.sources.inputs import file_name
+from synthledger.sources.store import Store, progress_key
 from synthledger.sources.tables import TableDefinition
 
+FILE = "_file"
+FILE_ROWS = 100_000
+TASK_ROWS = 1_000_000
+
+
+class FileRange(NamedTuple):
+    """The `first` and `last` key of a file's `rows`. Ranges sort by their keys."""
+
+    first: int
+    last: int
+    rows: int
+    file: str
+
+
+@dataclass(frozen=True)
+class Source:
+    """The columns `schema` of a Parquet file or folder, of which a trigger admits `max_files`.
+
+    By default that is a file per core.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    max_files: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_files is not None and self.max_files < 1:
+            raise ValueError("a trigger needs at least one file")
+
+    @property
+    def name(self) -> str:
+        """A name for these columns at this path."""
+        return _digest(f"{Folder(self.spark, self.path).path} {self.schema.names}")
+
+    def stream(self) -> DataFrame:
+        """The rows that are there and those that come later, as a streaming DataFrame."""
+        # The file source takes a single file only if it is given as a pattern.
+        pattern = re.sub(r"([^/])/*$", r"[\1]", self.path)
+        reader = self.spark.readStream.schema(self.schema)
+        reader = reader.option("maxFilesPerTrigger", self.max_files or cores(self.spark))
+        # Otherwise a file that is a week older than the newest one seen would be skipped.
+        return reader.option("maxFileAge", "36500d").parquet(pattern, recursiveFileLookup=True)
+
+    def read(self, files: Iterable[str] | None = None) -> DataFrame:
+        """The present rows of all files, or of the given ones, each with its FILE."""
+        paths = [self.path] if files is None else map(unquote, files)
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return rows.withColumn(FILE, file_name())
+
 
 class Feed:
-    """The store's folder of published rows of one table.
+    """The store's folder of published rows of one table. It is emptied together with that table.
 
-    Files have no order and no fixed size: readers sort and batch the rows by their own columns.
+    Files hold at most `file_rows`. With an integer `key`, those of one publication hold disjoint
+    ranges of it, so a reader can take them in order without sorting the backlog.
     """
 
-    def __init__(self, store: Store, table: TableDefinition) -> None:
-        self.spark = store.spark
-        self.schema = table.schema
-        self._folder = Folder(store.spark, f"{store.stream_dir()}/feeds/{table.name}")
+    def __init__(
+        self,
+        store: Store,
+        table: TableDefinition,
+        key: str | None = None,
+        file_rows: int = FILE_ROWS,
+    ) -> None:
+        self.spark, self.schema = store.spark, table.schema
+        self._key, self._file_rows = key, file_rows
+        self._folder = Folder(store.spark, stream_dir(store, f"feed-{table.name}", [table]))
         self._folder.make("ready")
 
     def publish(self, rows: DataFrame, name: str) -> None:
         """Make all of `rows` visible to streams at once. A name is published only once."""
-        ready = f"ready/{hashlib.sha256(name.encode()).hexdigest()[:32]}"
-        if not self._folder.contains(ready):
-            draft = f"drafts/{uuid.uuid4().hex}"
-            declared = rows.select(*map(quoted, self.schema.names))
-            declared.write.parquet(f"{self._folder.path}/{draft}")
-            self._folder.publish(draft, ready)
+        ready = f"ready/{_digest(name)}"
+        if self._folder.contains(ready):
+            return
+        rows, draft = rows.select(*map(quoted, self.schema.names)), f"drafts/{uuid.uuid4().hex}"
+        if self._key:
+            tasks, key = rows.count() // TASK_ROWS + 1, column(self._key)
+            rows = rows.repartitionByRange(tasks, key).sortWithinPartitions(key)
+        writer = rows.write.option("maxRecordsPerFile", self._file_rows)
+        writer.parquet(f"{self._folder.path}/{draft}")
+        self._folder.publish(draft, ready)
 
-    def stream(self) -> DataFrame:
-        """The published rows, and those published later, as a streaming DataFrame."""
-        return stream_table(self.spark, f"{self._folder.path}/ready", self.schema)
+    def source(self, max_files: int | None = None) -> Source:
+        """The published files, and those published later."""
+        return Source(self.spark, f"{self._folder.path}/ready", self.schema, max_files)
+
+
+def bounded(
+    store: Store, source: Source, rows: int, *, key: str | None = None, min_triggers: int = 1
+) -> Source:
+    """A source of the same rows whose triggers take at most `rows`, and less for `min_triggers`.
+
+    The files are read where they lie. But Spark admits only whole files, so they are first cut into
+    a feed if one is too large or is the only one, or if their ranges of `key` overlap. That choice
+    is kept for later calls, which copy only the files that are new.
+    """
+    if min(rows, min_triggers) < 1:
+        raise ValueError("batch sizes must be positive")
+    files = file_ranges(source.read(), key)
+    total, largest = sum(own.rows for own in files), max((own.rows for own in files), default=1)
+    limit = min(rows, math.ceil(total / min_triggers) or 1)
+    overlap = any(later.first < earlier.last for earlier, later in pairwise(files))
+    unsuited = total > limit and (largest > rows or len(files) == 1 or overlap)
+
+    name = f"cut-{source.name}"
+    known = store.progress(name, {"cut": unsuited, "copies": []})
+    new = sorted({own.file for own in files}.difference(*known["copies"])) if known["cut"] else []
+    state = {**known, "copies": [*known["copies"], new] if new else known["copies"]}
+    if state != store.progress(name):
+        store.commit([], {name: state})
+    if not state["cut"]:
+        return replace(source, max_files=max(1, limit // largest))
+    feed = Feed(store, TableDefinition(name, source.schema), key, min(limit, TASK_ROWS))
+    for number, copied in enumerate(state["copies"]):
+        feed.publish(source.read(copied), str(number))
+    return feed.source(max(1, limit // TASK_ROWS))
+
+
+def file_ranges(rows: DataFrame, key: str | None) -> list[FileRange]:
+    """The range of each FILE that has rows, in order. A null or missing key counts as 0.
+
+    The list is as long as the one that Spark's file source keeps of the same files.
+    """
+    value = F.zeroifnull(column(key)) if key else F.lit(0)
+    per_file = rows.groupBy(FILE).agg(F.min(value), F.max(value), F.count("*"))
+    return sorted(FileRange(*figures, file) for file, *figures in per_file.collect())
+
+
+def stream_dir(store: Store, name: str, tables: Sequence[TableDefinition]) -> str:
+    """A folder for a feed or a checkpoint, which stays the same until all `tables` are emptied.
+
+    So a stream begins anew only if nothing that it wrote is left to be doubled.
+    """
+    latest = f"folder {name}"
+    keys = [progress_key(table.name, latest) for table in tables]
+    kept = [store.progress(key, 0) for key in keys]
+    generation = max(kept) or store.progress(latest, 0) + 1
+    if min(kept) < generation:
+        store.commit([], dict.fromkeys([*keys, latest], generation))
+    return f"{store.root}/_streams/{name}/{generation}"
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns `schema` of a Parquet file or folder, as a streaming DataFrame."""
-    # The file source takes a single file only if it is given as a pattern.
-    pattern = re.sub(r"([^/])/*$", r"[\1]", path)
-    return spark.readStream.schema(schema).parquet(pattern, recursiveFileLookup=True)
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:32]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger import schemas
@@ -42,6 +42,16 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(F.col(FILE_PATH).alias("file"), F.col("length").alias("bytes"))
 
 
+def file_name() -> Column:
+    """The URI of a scanned row's file. Of Spark's two spellings, it is that of `input_files`."""
+    return F.replace(F.col(FILE_PATH), F.lit(":///"), F.lit(":/"))
+
+
+def input_files(rows: DataFrame) -> set[str]:
+    """The URIs of the files that `rows` are read from."""
+    return {uri.replace(":///", ":/") for uri in rows.inputFiles()}
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Mapping[str, object]], columns: str
 ) -> DataFrame:

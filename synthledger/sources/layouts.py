@@ -123,15 +123,17 @@ class Layout:
             {field.name: field.of(column(field.source)) for field in self.fields}
         )
 
-    def arranged(self, rows: DataFrame, *outer: str) -> DataFrame:
+    def grouped(self, rows: DataFrame, *outer: str) -> DataFrame:
         """`rows` with their partition columns, grouped by `outer` columns and partition.
 
         Rebalancing gives each partition few files, and splits a hot one over many tasks.
         """
         folders = [column(name) for name in (*outer, *self.names)]
-        if not folders:
-            return rows
-        return self.in_file_order(self.located(rows).hint("rebalance", *folders), *outer)
+        return self.located(rows).hint("rebalance", *folders) if folders else rows
+
+    def arranged(self, rows: DataFrame, *outer: str) -> DataFrame:
+        """`rows` as they are written: `grouped` and `in_file_order`."""
+        return self.in_file_order(self.grouped(rows, *outer), *outer)
 
     def in_file_order(self, located: DataFrame, *outer: str) -> DataFrame:
         """Each task's rows by partition and source columns, so that lookups can skip pages."""

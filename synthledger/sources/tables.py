@@ -38,6 +38,14 @@ MAX_DIRECT_SEARCH_BYTES = 128 * 2**20
 # A small load into many partitions costs per file, not per byte, so it should use every core.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
+# A row group gets the smallest filter from 1 KB to 2 MB that errs for 1% of absent values at most.
+_BLOOM_FILTERS = {
+    "parquet.bloom.filter.enabled#{}": "true",
+    "parquet.bloom.filter.candidates.number#{}": "12",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(2 * 2**20),
+}
+
 # The fixed columns of Spark's binary file source.
 _FILE_LISTING = (
     StructType()
@@ -50,16 +58,22 @@ _FILE_LISTING = (
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """A table's name, columns and partition layout."""
+    """A table's name, columns and partition layout.
+
+    `searched` columns are looked up by value although they are in no order. They get Parquet Bloom
+    filters, by which a scan for a few values skips the row groups that hold none of them.
+    """
 
     name: str
     schema: StructType
     layout: Layout = Layout()
+    searched: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[^\W_][\w-]*", self.name):
             raise ValueError(f"not a usable table name: {self.name!r}")
         require_columns(self.schema.names, self.layout.sources, f"the layout of {self.name}")
+        require_columns(self.schema.names, self.searched, f"the search of {self.name}")
 
     def extended(self, **columns: DataType) -> TableDefinition:
         """The definition with further optional columns at the end."""
@@ -134,9 +148,11 @@ class Table:
     def search(self, name: str, value: object) -> DataFrame:
         """`where_equal` for a rare value of a column that no partition is derived from.
 
-        In a large table that column is scanned first, and the others only in files with a match.
+        A `searched` column is read only where its Bloom filters allow a match. Any other column of
+        a large table is scanned first, and the rest only in files with a match.
         """
-        if estimated_bytes(self.scan) <= MAX_DIRECT_SEARCH_BYTES:
+        is_filtered = name in self.definition.searched
+        if is_filtered or estimated_bytes(self.scan) <= MAX_DIRECT_SEARCH_BYTES:
             return self.where_equal(name, value)
         found = self.scan.where(column(name) == self._literal(name, value))
         files = [row[0] for row in found.select(FILE_PATH).distinct().take(MAX_LISTED_FILES + 1)]
@@ -255,8 +271,11 @@ class Table:
             rows = self.layout.located(self.definition.conform(rows, *outer))
         else:
             rows = self.layout.arranged(self.definition.conform(rows, *outer), *outer)
+        writer = rows.write.partitionBy(*folders)
+        for name in self.definition.searched:
+            writer.options(**{key.format(name): value for key, value in _BLOOM_FILTERS.items()})
         with default_settings(rows.sparkSession, WIDE_ROWS | (_MANY_FILES if folders else {})):
-            rows.write.partitionBy(*folders).parquet(f"{self.folder}/{path}")
+            writer.parquet(f"{self.folder}/{path}")
 
     def _is_located(self, rows: DataFrame) -> bool:
         """Whether rows have this table's partition columns, made from values that need no cast."""

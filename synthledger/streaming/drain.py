@@ -1,15 +1,23 @@
-"""Drain the outbox queue into the ledger, and keep a log of the micro-batches."""
+"""Drain the outbox queue into the ledger, and keep a log of the micro-batches.
+
+A Spark job for a few thousand items would leave a cluster idle. So a trigger takes the oldest files
+of the queue, one job writes all their micro-batches as a wave, and only the commits follow one
+another. That job also counts the entries of each batch. The batches' small files are merged as the
+drain goes on.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from collections import Counter, defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from synthledger.operators import outbox
 from synthledger.operators.entries import delivered_now
+from synthledger.operators.maintenance import merge_appends
 from synthledger.schemas import (
     DOUBLE,
     FLAG,
@@ -18,18 +26,25 @@ from synthledger.schemas import (
     OUTBOX,
     OUTBOX_QUARANTINE,
     OUTBOX_RECEIPTS,
+    SOURCE_ID,
     record,
 )
-from synthledger.session import Stopwatch, cached, cores
-from synthledger.sources.feeds import Feed
+from synthledger.session import Stopwatch, cached, concurrently, cores
+from synthledger.sources.feeds import Source, stream_dir
 from synthledger.sources.inputs import small_table
 from synthledger.sources.store import Staged, Store
-from synthledger.sources.tables import TableDefinition
-from synthledger.streaming.runner import DEFAULT_BATCH_SIZE, MicroBatch, StreamOptions, start_stream
+from synthledger.sources.tables import BATCH, Change, TableDefinition
+from synthledger.streaming.backlog import Backlog, Oldest
+from synthledger.streaming.runner import StreamOptions, start_stream
+
+# One table's change for each micro-batch of a wave.
+Written = dict[int, Change]
 
+DEFAULT_BATCH_SIZE = 5000
+DEFAULT_INTERVAL_SECONDS = 2.0
 # Decoding is slow enough for even a small micro-batch to be worth several tasks.
 MIN_TASK_ITEMS = 250
-DEFAULT_INTERVAL_SECONDS = 2.0
+MAX_UNMERGED_APPENDS = 64
 
 DRAIN_LOG = TableDefinition(
     "drain_log",
@@ -41,54 +56,26 @@ def drain_queue(
     store: Store,
     batch_size: int = DEFAULT_BATCH_SIZE,
     interval_seconds: float | None = DEFAULT_INTERVAL_SECONDS,
+    max_files: int | None = None,
 ) -> None:
     """Drain the store's own queue until stopped or, without an interval, until it is empty.
 
-    The queue is polled once per interval, and a backlog is worked off without pauses. Each
-    micro-batch is acknowledged by receipts that are committed together with its entries.
+    A trigger takes `max_files` of the queue's feed. Each micro-batch is acknowledged by receipts
+    that are committed together with its entries; once the backlog is gone, so are the items.
     """
-    store.create(OUTBOX, OUTBOX_RECEIPTS, LEDGER, OUTBOX_QUARANTINE, DRAIN_LOG)
-    start_stream(
-        store,
-        "own_queue_drain",
-        Feed(store, OUTBOX).stream(),
-        ["id"],
-        partial(_stage, store, with_receipts=True),
-        StreamOptions(batch_size, interval_seconds),
-        caught_up=partial(outbox.trim, store),
-    ).awaitTermination()
+    store.create(OUTBOX, OUTBOX_RECEIPTS)
+    drain = _Drain(store, outbox.feed(store).source(max_files), batch_size, with_receipts=True)
+    drain.start(StreamOptions(interval_seconds)).awaitTermination()
 
 
 def start_drain(
-    store: Store, items: DataFrame, options: StreamOptions = StreamOptions()
+    store: Store,
+    items: Source,
+    options: StreamOptions = StreamOptions(),
+    batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> StreamingQuery:
     """Append the items of another queue to the ledger, oldest first; bad ones go to quarantine."""
-    store.create(LEDGER, OUTBOX_QUARANTINE, DRAIN_LOG)
-    return start_stream(store, "outbox_drain", items, ["id"], partial(_stage, store), options)
-
-
-def _stage(store: Store, batch: MicroBatch, *, with_receipts: bool = False) -> Staged:
-    clock = Stopwatch()
-
-    def log_row(**figures: object) -> dict[str, DataFrame]:
-        row = {"batch_id": batch.number, "duration_ms": clock.ms, **figures}
-        return {DRAIN_LOG.name: small_table(store.spark, [row], DRAIN_LOG.schema.toDDL())}
-
-    tasks = min(cores(store.spark), batch.size // MIN_TASK_ITEMS)
-    items = batch.rows.repartition(tasks, "id") if tasks > 1 else batch.rows
-    try:
-        with cached(outbox.decode(items)) as decoded:
-            bad = decoded.where(F.col("reason").isNotNull())
-            rows = {LEDGER.name: delivered_now(decoded.where(F.col("reason").isNull()))}
-            if rejected := bad.count():
-                rows[OUTBOX_QUARANTINE.name] = bad
-            if with_receipts:
-                rows[OUTBOX_RECEIPTS.name] = batch.rows
-            changes = store.stage(rows)
-    except Exception:
-        store.append(log_row(failed=True))
-        raise
-    return Staged(changes + store.stage(log_row(failed=False, items=batch.size, rejected=rejected)))
+    return _Drain(store, items, batch_size, with_receipts=False).start(options)
 
 
 def drain_metrics(log: DataFrame) -> DataFrame:
@@ -110,3 +97,97 @@ def drain_metrics(log: DataFrame) -> DataFrame:
         F.try_divide(delivered, batches).alias("mean_batch_size"),
         F.try_divide(total_ms, batches).alias("mean_batch_ms"),
     )
+
+
+class _Drain:
+    """One run of a drain."""
+
+    def __init__(self, store: Store, items: Source, batch_size: int, with_receipts: bool) -> None:
+        if batch_size < 1:
+            raise ValueError("batch sizes must be positive")
+        store.create(LEDGER, OUTBOX_QUARANTINE, DRAIN_LOG)
+        self._store, self._batch_size, self._with_receipts = store, batch_size, with_receipts
+        sinks = [LEDGER, OUTBOX_QUARANTINE, *([OUTBOX] if with_receipts else [])]
+        self._folder = stream_dir(store, f"drain-{items.name}", sinks)
+        self._backlog = Backlog(store, self._folder, items, "id")
+        self._unmerged: dict[str, list[str]] = defaultdict(list)
+
+    def start(self, options: StreamOptions) -> StreamingQuery:
+        stream, stage = self._backlog.stream(), self._backlog.in_order(self._stage_wave)
+        return start_stream(
+            self._store, self._folder, stream, stage, options, after_trigger=self._tidy_up
+        )
+
+    def _stage_wave(self, items: Oldest, first: int) -> list[Staged]:
+        """Write the items' micro-batches. They share the wave's time by their sizes."""
+        clock, starts = Stopwatch(), range(0, items.size, self._batch_size)
+        sizes = {n: min(self._batch_size, items.size - at) for n, at in enumerate(starts, first)}
+        try:
+            written, delivered = self._write_wave(items, first)
+        except Exception:
+            failure = {"batch_id": first, "failed": True, "duration_ms": clock.ms}
+            self._store.append({DRAIN_LOG.name: self._log([failure])})
+            raise
+        item_ms = clock.ms / items.size
+        figures = [
+            {
+                "batch_id": number,
+                "failed": False,
+                "items": size,
+                "rejected": size - delivered[number],
+                "duration_ms": size * item_ms,
+            }
+            for number, size in sizes.items()
+        ]
+        log = self._store.table(DRAIN_LOG.name)
+        written.append(log.append_batches(self._log(figures), arranged=True))
+        for change in (change for table in written for change in table.values()):
+            self._unmerged[change.table] += change.added
+        return [Staged([table[n] for table in written if n in table]) for n in sizes]
+
+    def _write_wave(self, items: Oldest, first: int) -> tuple[list[Written], Counter]:
+        """Each table's change for each batch, and the number of entries in each batch."""
+        batch = F.call_function("div", F.col(BATCH), F.lit(self._batch_size)) + first
+        if items.size > self._batch_size:
+            rows = items.numbered(BATCH).withColumn(BATCH, batch)
+        else:
+            rows = items.rows.withColumn(BATCH, F.lit(first))
+        tasks = min(cores(self._store.spark), items.size // MIN_TASK_ITEMS)
+        rows = rows.repartition(tasks, "id") if tasks > 1 else rows
+
+        with cached(outbox.decode(rows, BATCH)) as decoded:
+            entries = delivered_now(decoded.where(F.isnull("reason")))
+            batches = math.ceil(items.size / self._batch_size)
+            appended, delivered = self._append_counted(entries, batches)
+            others = {}
+            if delivered.total() < items.size:
+                others[OUTBOX_QUARANTINE.name] = decoded.where(F.isnotnull("reason"))
+            if self._with_receipts:
+                others[OUTBOX_RECEIPTS.name] = decoded.select(F.col(SOURCE_ID).alias("id"), BATCH)
+
+            def append(name: str) -> Written:
+                return self._store.table(name).append_batches(others[name])
+
+            return [appended, *concurrently(self._store.spark, append, others)], delivered
+
+    def _append_counted(self, entries: DataFrame, batches: int) -> tuple[Written, Counter]:
+        """Write entries, counting them in the writing tasks, where a retry cannot count twice."""
+        ledger, seen = self._store.table(LEDGER.name), Observation()
+        # A frequent-items sketch with room for every batch counts exactly.
+        per_batch = F.call_function("approx_top_k", F.col(BATCH), F.lit(batches), F.lit(batches))
+        grouped = ledger.layout.grouped(ledger.definition.conform(entries, BATCH), BATCH)
+        counted = grouped.observe(seen, per_batch.alias("entries"))
+        appended = ledger.append_batches(ledger.layout.in_file_order(counted, BATCH), arranged=True)
+        return appended, Counter(dict(seen.get["entries"] if appended else ()))
+
+    def _log(self, rows: list[dict[str, object]]) -> DataFrame:
+        logged = small_table(self._store.spark, rows, DRAIN_LOG.schema.toDDL())
+        return logged.withColumn(BATCH, F.col("batch_id"))
+
+    def _tidy_up(self) -> None:
+        for name, paths in self._unmerged.items():
+            if len(paths) >= MAX_UNMERGED_APPENDS:
+                merge_appends(self._store, name, paths)
+                paths.clear()
+        if self._with_receipts and self._backlog.is_empty():
+            outbox.trim(self._store)

@@ -1,130 +1,93 @@
-"""Run a stream into a store in micro-batches of a stated size, each taking effect exactly once.
+"""Run a stream into a store so that each micro-batch takes effect exactly once.
 
-Spark's file source limits files, not rows, and knows no order. So each trigger takes all that has
-arrived, and one job sorts it and writes it in ranges, which are the micro-batches. How many rows of
-the trigger are done is committed together with each of them, so a replayed trigger skips those.
-No watermark is used anywhere: late rows always count, and state lives in tables, not in memory.
+A micro-batch is committed together with the number of its trigger, so a replayed trigger is
+skipped. No watermark is used anywhere: late rows always count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from itertools import accumulate, count, pairwise, takewhile
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from synthledger.operators.ranking import numbered
-from synthledger.session import discarding_intermediates, intermediate_dir
+from synthledger.session import WIDE_ROWS, default_settings, discarding_intermediates
 from synthledger.sources.store import Staged, Store
+from synthledger.sources.tables import Change
 
-DEFAULT_BATCH_SIZE = 5000
-SLOW_START_GROWTH = 4
+# Writes a trigger's rows as micro-batches, given the number of the first in the stream's life.
+Stage = Callable[[DataFrame, int], list[Staged]]
 
-
-@dataclass(frozen=True)
-class MicroBatch:
-    """The `size` rows of a stream's micro-batch; `number` counts from 0 over the stream's life."""
-
-    rows: DataFrame
-    number: int
-    size: int
+# State that never expires has to lie on disk, and a checkpoint should cost only what has changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """When micro-batches run, and how many rows they hold at most.
+    """When triggers run. Without `interval_seconds`, a stream works off what has arrived and ends.
 
-    Without `interval_seconds`, the stream works off what has arrived and ends. With `first_batch`,
-    a new stream starts that small and grows fourfold up to `batch_size`, so that a fault shows
-    before much is written. `after_commit` is called with a batch's number once its rows are
-    visible, before Spark's checkpoint knows of it.
+    `after_commit` is called with a micro-batch's number once its rows are visible, before Spark's
+    checkpoint knows of it.
     """
 
-    batch_size: int = DEFAULT_BATCH_SIZE
     interval_seconds: float | None = None
-    first_batch: int | None = None
     after_commit: Callable[[int], None] = lambda _number: None
 
-    def __post_init__(self) -> None:
-        if self.batch_size < 1 or self.size_of(0) < 1:
-            raise ValueError("batch sizes must be positive")
-
-    def size_of(self, number: int) -> int:
-        """The most rows of the micro-batch with this number."""
-        first = self.batch_size if self.first_batch is None else self.first_batch
-        steps = min(number, self.batch_size.bit_length())
-        return min(self.batch_size, first * SLOW_START_GROWTH**steps)
-
 
 def start_stream(
     store: Store,
-    name: str,
+    folder: str,
     stream: DataFrame,
-    order: Sequence[str],
-    stage: Callable[[MicroBatch], Staged],
+    stage: Stage,
     options: StreamOptions,
     *,
-    prepare: Callable[[DataFrame], DataFrame] = lambda arrivals: arrivals,
-    caught_up: Callable[[], object] = lambda: None,
+    stateful: bool = False,
+    after_trigger: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Start or resume the store's stream `name`. `stage` writes one micro-batch's changes.
+    """Start or resume the stream that has its checkpoint in `folder`.
 
-    Micro-batches follow the columns `order`, in which only identical rows may tie. `prepare` may
-    add columns to all arrivals before they are cut, and `caught_up` runs when all are committed.
+    If a trigger is written as a wave of several micro-batches, they are committed in order. The
+    first commit notes where the others lie, so a restart finishes the wave without any Spark job.
+    A `stateful` stream hands over the rows of the keys that the trigger has updated.
     """
 
     def process(arrivals: DataFrame, trigger: int) -> None:
         # Trigger numbers belong to a checkpoint, which the query id identifies.
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        job = f"stream {name} {query_id}"
+        job = f"stream {store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         last_trigger, done, number = store.progress(job, (None, 0, 0))
-        done = done if trigger == last_trigger else 0
+        if trigger == last_trigger:
+            waiting, note = store.progress(f"{job} wave")[done - 1 :], {}
+            if stateful:  # Spark saves a trigger's state only when its rows are computed.
+                arrivals.write.format("noop").mode("append").save()
+        else:
+            with discarding_intermediates(store.spark):
+                waiting = [asdict(batch) for batch in stage(arrivals, number)]
+            done, note = 0, {f"{job} wave": waiting[1:]}
+        for batch in waiting:
+            reached = {job: (trigger, done + 1, number + 1), **note, **batch["progress"]}
+            store.commit([Change(**change) for change in batch["changes"]], reached)
+            options.after_commit(number)
+            done, number, note = done + 1, number + 1, {}
         with discarding_intermediates(store.spark):
-            todo = range(done, arrivals.count())
-            for batch in _cut(prepare(arrivals), order, todo, number, options) if todo else ():
-                with discarding_intermediates(store.spark):
-                    staged = stage(batch)
-                done += batch.size
-                reached = {job: (trigger, done, batch.number + 1)}
-                store.commit(staged.changes, {**staged.progress, **reached})
-                options.after_commit(batch.number)
-            caught_up()
-
-    writer = stream.writeStream.foreachBatch(process)
-    writer = writer.option("checkpointLocation", f"{store.stream_dir()}/checkpoints/{name}")
+            after_trigger()
+
+    writer = stream.writeStream.foreachBatch(process).outputMode("update" if stateful else "append")
     if options.interval_seconds is None:
-        return writer.trigger(availableNow=True).start()
-    interval = f"{round(options.interval_seconds * 1000)} milliseconds"
-    return writer.trigger(processingTime=interval).start()
-
-
-def _cut(
-    rows: DataFrame, order: Sequence[str], todo: range, number: int, options: StreamOptions
-) -> Iterator[MicroBatch]:
-    """The rows at the places `todo` in `order`, as the micro-batches from `number` on."""
-    if todo.start == 0 and len(todo) <= options.size_of(number):
-        yield MicroBatch(rows, number, len(todo))
-        return
-
-    small = takewhile(lambda size: size < options.batch_size, map(options.size_of, count(number)))
-    borders = list(accumulate(small, initial=todo.start))
-    place = F.col("_position") - 1
-    first_of_batch = place - (place - borders[-1]) % options.batch_size
-    for low, high in pairwise(borders):
-        first_of_batch = F.when(place.between(low, high - 1), low).otherwise(first_of_batch)
-    folder = intermediate_dir(rows.sparkSession)
-    placed = numbered(rows, order, "_position").where(place >= todo.start)
-    placed.withColumn("_position", first_of_batch).write.partitionBy("_position").parquet(folder)
-
-    while todo:
-        own = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/_position={todo.start}")
-        size = min(options.size_of(number), len(todo))
-        yield MicroBatch(own, number, size)
-        todo, number = todo[size:], number + 1
+        writer = writer.trigger(availableNow=True)
+    else:
+        interval = f"{round(options.interval_seconds * 1000)} milliseconds"
+        writer = writer.trigger(processingTime=interval)
+    with default_settings(stream.sparkSession, WIDE_ROWS | (_LARGE_STATE if stateful else {})):
+        return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 class DrillStop(RuntimeError):

@@ -1,78 +1,79 @@
 """Streams that keep a summary table current. Input may arrive in any order, however late.
 
-Keys are random, so an upsert in place would rewrite the whole table for every micro-batch. Instead
-a micro-batch is merged only with the latest results that are no larger than it has become, like a
-carry in binary counting. A row is thus rewritten a logarithmic number of times, and the table holds
-as many layers. `Summary.read` merges them, and a stream that ends leaves one row per key.
+Each is a streaming aggregation in update mode: rows are combined before the shuffle, the running
+values lie in Spark's state store, and a micro-batch reads and writes only its own keys. State never
+expires, so it grows with the keys; it is kept on disk, in RocksDB.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from synthledger.operators import analytics, consistency, sagas
-from synthledger.operators.joins import thinned_to
 from synthledger.schemas import DAY, LONG, TEXT, TIME, record
-from synthledger.sources.layouts import Layout, Month
+from synthledger.sources.feeds import stream_dir
 from synthledger.sources.store import Staged, Store, progress_key
-from synthledger.sources.tables import Table, TableDefinition
-from synthledger.streaming.runner import MicroBatch, StreamOptions, start_stream
+from synthledger.sources.tables import TableDefinition
+from synthledger.streaming.runner import StreamOptions, start_stream
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A stored table of partial results, which `merge` reduces to one row per key."""
+    """A table that a stream upserts into. Of several rows for a key, `newest` keeps the valid one.
+
+    Keys are random, so replacing rows at once would rewrite the table for every micro-batch.
+    Updates are appended instead, and outdated rows are dropped whenever the table has doubled.
+    """
 
     table: TableDefinition
-    merge: Callable[[DataFrame], DataFrame]
+    newest: Callable[[DataFrame], DataFrame]
 
     def read(self, store: Store) -> DataFrame:
-        """The current state, also while a stream is running."""
-        table = store.table(self.table.name)
-        return table.read() if self._is_flat(store, table) else self.merge(table.read())
-
-    def stage_upsert(self, store: Store, results: DataFrame, weight: int) -> Staged:
-        """Write `results`, one per key and made from `weight` rows, as the table's newest layer."""
-        table = store.table(self.table.name)
-        layers, absorbed = self._layers(store, table), []
-        while layers and layers[-1][1] < 2 * weight:
-            path, own_weight = layers.pop()
-            absorbed.append(path)
-            weight += own_weight
-        if absorbed:
-            results = self.merge(table.at(absorbed).read().unionByName(results))
-        change = replace(table.append(results), retired=tuple(absorbed))
-        return Staged([change], {self._key: [*layers, (*change.added, weight)]})
-
-    def flatten(self, store: Store) -> None:
-        """Merge all layers into one."""
-        table = store.table(self.table.name)
-        if not self._is_flat(store, table):
-            change = table.overwrite(self.merge(table.read()))
-            weight = sum(own_weight for _, own_weight in self._layers(store, table))
-            store.commit([change], {self._key: [(*change.added, weight)]})
-
-    @property
-    def _key(self) -> str:
-        return progress_key(self.table.name, "layers")
-
-    def _layers(self, store: Store, table: Table) -> list[tuple[str, int]]:
-        """The path and weight of each layer, oldest first, unless another job has rewritten it."""
-        return [layer for layer in store.progress(self._key, []) if layer[0] in table.paths]
-
-    def _is_flat(self, store: Store, table: Table) -> bool:
-        return len(table.paths) == len(self._layers(store, table)) <= 1
-
-
-def _add_up(days: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("row_count", "total_amount"))
-    return days.groupBy("day").agg(*sums)
+        """One row per key, also while a stream is running."""
+        _, appended = self._sizes(store)
+        rows = store.read(self.table.name)
+        return self.newest(rows) if appended or self._sizes(store)[1] else rows
+
+    def settle(self, store: Store) -> DataFrame:
+        """Drop the outdated rows of a stream that has ended, and return the stored table."""
+        if self._sizes(store)[1]:
+            staged = self._stage_upsert(store, store.read(self.table.name).limit(0), settle=True)
+            store.commit(staged.changes, staged.progress)
+        return store.read(self.table.name)
+
+    def start(self, store: Store, updates: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Upsert a streaming aggregation. If the table is emptied, it is computed anew."""
+
+        def stage(rows: DataFrame, _number: int) -> list[Staged]:
+            settled, appended = self._sizes(store)
+            return [self._stage_upsert(store, rows, settle=appended >= settled)]
+
+        store.create(self.table)
+        folder = stream_dir(store, self.table.name, [self.table])
+        return start_stream(store, folder, updates, stage, options, stateful=True)
+
+    def _stage_upsert(self, store: Store, rows: DataFrame, settle: bool) -> Staged:
+        table, seen = store.table(self.table.name), Observation()
+        rows = self.newest(rows.unionByName(table.read())) if settle else rows.hint("rebalance")
+        counted = rows.observe(seen, F.count("*").alias("rows"))
+        change = table.overwrite(counted) if settle else table.append(counted)
+        (settled, appended), written = self._sizes(store), seen.get["rows"]
+        sizes = (written, 0) if settle else (settled, appended + written)
+        return Staged([change], {progress_key(table.name, "sizes"): sizes})
+
+    def _sizes(self, store: Store) -> tuple[int, int]:
+        """The rows when the table last had one per key, and those appended since."""
+        return store.progress(progress_key(self.table.name, "sizes"), (0, 0))
+
+
+def _fullest(days: DataFrame) -> DataFrame:
+    total = F.max_by("total_amount", "row_count").alias("total_amount")
+    return days.groupBy("day").agg(F.max("row_count").alias("row_count"), total)
 
 
 def _shortest(delays: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def _shortest(delays: DataFrame) -> DataFrame:
 
 
 DAILY_TOTALS = Summary(
-    TableDefinition("daily_totals", record(day=DAY, row_count=LONG, total_amount=LONG)), _add_up
+    TableDefinition("daily_totals", record(day=DAY, row_count=LONG, total_amount=LONG)), _fullest
 )
 SAGA_STATUS = Summary(
     TableDefinition(
@@ -92,36 +93,20 @@ SAGA_STATUS = Summary(
 CONFIRMATIONS = Summary(
     TableDefinition("confirmations", record(claim_id=TEXT, delay_ms=LONG)), _shortest
 )
-# Claims (with a claim_id) and deliveries (without), kept because their partner may yet arrive.
-SEEN_WRITES = Summary(
-    TableDefinition(
-        "seen_writes", record(key_hash=TEXT, time=TIME, claim_id=TEXT), Layout.of(Month("time"))
-    ),
-    lambda events: events,
-)
 
 
 def start_daily_totals(
     store: Store, entries: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep entries and points per business day in DAILY_TOTALS."""
-
-    def stage(batch: MicroBatch) -> Staged:
-        return DAILY_TOTALS.stage_upsert(store, analytics.daily_totals(batch.rows), batch.size)
-
-    return _start(store, DAILY_TOTALS, entries.select("date", "amount"), stage, options)
+    return DAILY_TOTALS.start(store, analytics.daily_totals(entries), options)
 
 
 def start_saga_status(
     store: Store, saga_log: DataFrame, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep each saga's current status in SAGA_STATUS."""
-
-    def stage(batch: MicroBatch) -> Staged:
-        return SAGA_STATUS.stage_upsert(store, sagas.current_status(batch.rows), batch.size)
-
-    changes = saga_log.select("updated_at", "saga_id", "status", "created_at")
-    return _start(store, SAGA_STATUS, changes, stage, options)
+    return SAGA_STATUS.start(store, sagas.current_status(saga_log), options)
 
 
 def start_confirmations(
@@ -129,41 +114,7 @@ def start_confirmations(
 ) -> StreamingQuery:
     """Confirm in CONFIRMATIONS each claim whose key is delivered within the deadline.
 
-    A late delivery can shorten a confirmed delay, so confirmations are upserted, not appended.
+    Either side may come first, and a late delivery can still shorten a confirmed delay.
     """
-    store.create(SEEN_WRITES.table)
-
-    def stage(batch: MicroBatch) -> Staged:
-        seen = store.table(SEEN_WRITES.table.name)
-        related = batch.rows.unionByName(_possible_partners(seen, batch.rows))
-        confirmed = consistency.confirmations(related)
-        remembered = SEEN_WRITES.stage_upsert(store, batch.rows, batch.size)
-        return remembered + CONFIRMATIONS.stage_upsert(store, confirmed, batch.size)
-
-    events = consistency.write_events(claims, entries).select("time", "key_hash", "claim_id")
-    return _start(store, CONFIRMATIONS, events, stage, options)
-
-
-def _start(
-    store: Store,
-    summary: Summary,
-    stream: DataFrame,
-    stage: Callable[[MicroBatch], Staged],
-    options: StreamOptions,
-) -> StreamingQuery:
-    def caught_up() -> None:
-        if options.interval_seconds is None:
-            summary.flatten(store)
-
-    store.create(summary.table)
-    name, order = summary.table.name, stream.columns
-    return start_stream(store, name, stream, order, stage, options, caught_up=caught_up)
-
-
-def _possible_partners(seen: Table, new: DataFrame) -> DataFrame:
-    """The earlier events near new ones in time. Files are sorted by time, so few pages are read."""
-    first, last = new.agg(F.min("time"), F.max("time")).first()
-    deadline = dt.timedelta(seconds=consistency.DEADLINE_SECONDS)
-    low = max(first, dt.datetime.min + deadline) - deadline
-    high = min(last, dt.datetime.max - deadline) + deadline
-    return thinned_to(seen.where_between("time", low, high), new.select("key_hash"))
+    events = consistency.write_events(claims, entries)
+    return CONFIRMATIONS.start(store, consistency.slot_confirmations(events), options)

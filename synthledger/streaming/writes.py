@@ -1,4 +1,7 @@
-"""Streams that turn write requests and broker messages into ledger entries."""
+"""Streams that turn write requests and broker messages into ledger entries.
+
+Each trigger is one micro-batch, so the source's limit bounds it.
+"""
 
 from __future__ import annotations
 
@@ -11,29 +14,33 @@ from synthledger.operators.checks import check_each
 from synthledger.operators.entries import delivered_now, entry_maker, normalised
 from synthledger.operators.ingest import CheckedWriter
 from synthledger.plans.generators import Randomness
-from synthledger.schemas import LEDGER, MESSAGE_QUARANTINE, SOURCE_ID, WRITE_CLOCKS
+from synthledger.schemas import CLAIMS, LEDGER, MESSAGE_QUARANTINE, SOURCE_ID, WRITE_CLOCKS
 from synthledger.session import cached
+from synthledger.sources.feeds import FILE, Source, stream_dir
 from synthledger.sources.store import Staged, Store
-from synthledger.streaming.runner import MicroBatch, StreamOptions, start_stream
+from synthledger.streaming.backlog import Backlog, Oldest
+from synthledger.streaming.runner import StreamOptions, start_stream
 
 
 def start_checked_ingest(
-    writer: CheckedWriter, requests: DataFrame, options: StreamOptions = StreamOptions()
+    writer: CheckedWriter, requests: Source, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Check and deliver arriving requests. Claims are kept in the store and never expire.
+    """Check and deliver arriving requests, oldest files first.
 
-    All that has arrived is judged at once, so the claims are scanned once per backlog and not once
-    per micro-batch. If requests arrive in `request_id` order, the result is that of one batch run.
+    Claims are kept in the store and never expire. They are looked up in hash buckets, so only the
+    micro-batch is shuffled. If no request comes late, the result is that of one batch run.
     """
     if writer.check is not check_each:
         raise ValueError("micro-batches would split a caller's batch; use check_each in a stream")
     writer.create_tables()
 
-    def stage(batch: MicroBatch) -> Staged:
-        return writer.stage(batch.rows, run_id=f"micro-batch {batch.number}")
+    def stage(oldest: Oldest, number: int) -> list[Staged]:
+        return [writer.stage(writer.judge(oldest.rows.drop(FILE)), f"micro-batch {number}")]
 
-    name, order = "checked_ingest", ["request_id"]
-    return start_stream(writer.store, name, requests, order, stage, options, prepare=writer.judge)
+    store, sinks = writer.store, [CLAIMS, LEDGER, writer.delivery.table]
+    folder = stream_dir(store, f"checks-{requests.name}", sinks)
+    backlog = Backlog(store, folder, requests, "request_id")
+    return start_stream(store, folder, backlog.stream(), backlog.in_order(stage), options)
 
 
 def start_enrichment(
@@ -46,12 +53,13 @@ def start_enrichment(
     store.create(LEDGER, MESSAGE_QUARANTINE)
     maker = entry_maker(randomness, "message")
 
-    def stage(batch: MicroBatch) -> Staged:
+    def stage(rows: DataFrame, _number: int) -> list[Staged]:
         good = F.col("reason").isNull()
-        with cached(normalised(messages.decode(batch.rows))) as decoded:
+        with cached(normalised(messages.decode(rows))) as decoded:
             narrow = delivered_now(decoded.where(good))
             entries = maker.complete_for_writing(narrow, *WRITE_CLOCKS, SOURCE_ID)
-            rows = {LEDGER.name: entries, MESSAGE_QUARANTINE.name: decoded.where(~good)}
-            return Staged(store.stage(rows))
+            tables = {LEDGER.name: entries, MESSAGE_QUARANTINE.name: decoded.where(~good)}
+            return [Staged(store.stage(tables))]
 
-    return start_stream(store, "broker_enrichment", bodies, ["message_id"], stage, options)
+    folder = stream_dir(store, "enrichment", [LEDGER, MESSAGE_QUARANTINE])
+    return start_stream(store, folder, bodies, stage, options)

@@ -117,3 +117,14 @@ def assert_spread_over(values, low, high):
 def physical_plan(rows) -> str:
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_nodes(rows):
+    """Each node of the physical plan, with the names of the nodes above it, nearest first."""
+    open_nodes = [(rows._jdf.queryExecution().executedPlan(), [])]
+    while open_nodes:
+        node, above = open_nodes.pop()
+        node = node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+        yield node, above
+        children = map(node.children().apply, range(node.children().size()))
+        open_nodes += [(child, [node.nodeName(), *above]) for child in children]

@@ -1,10 +1,14 @@
 import datetime as dt
 import json
+import os
+import re
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,19 +16,21 @@ from synthledger import schemas
 from synthledger.jobs import streams as jobs
 from synthledger.jobs.common import MADE_UP
 from synthledger.jobs.monitoring import saga_status
-from synthledger.operators import consistency, ingest, maintenance, outbox, sagas
+from synthledger.operators import administration, consistency, ingest, maintenance, outbox, sagas
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG
 from synthledger.session import shared_dir
-from synthledger.sources.feeds import Feed, stream_table
+from synthledger.sources.feeds import Feed, Source, bounded, stream_dir
 from synthledger.sources.folders import Folder
 from synthledger.sources.store import Staged, Store
 from synthledger.sources.tables import TableDefinition
 from synthledger.streaming import drain, views, writes
+from synthledger.streaming.backlog import Backlog
 from synthledger.streaming.runner import StreamOptions, restart_drill, start_stream
 from tests import models
 from tests.support import claim, entry, frame, input_records, records, request, tuples
 
 IDS = TableDefinition("ids", schemas.record(id=schemas.LONG))
+REQUESTS = TableDefinition("requests", schemas.WRITE_REQUEST)
 NOON = dt.datetime(2024, 6, 1, 12)
 
 
@@ -36,15 +42,39 @@ def arrive(feed, name, rows):
     feed.publish(frame(feed.spark, feed.schema, rows), name)
 
 
-def recorder(store, stream, seen):
-    """Starts a stream that only notes the ids of each micro-batch."""
+def items(ids):
+    """Queue items, of which every tenth cannot be delivered."""
+    return [(number, "INSERT" if number % 10 else "DELETE", '{"values": {}}') for number in ids]
 
-    def stage(batch):
-        seen.append(sorted(row.id for row in batch.rows.collect()))
-        assert (batch.number, batch.size) == (len(seen) - 1, len(seen[-1]))
-        return Staged([])
 
-    return partial(start_stream, store, "probe", stream, ["id"], stage)
+def write_ids(folder, name, ids, modified):
+    folder.mkdir(exist_ok=True)
+    pq.write_table(pa.table({"id": pa.array(ids, pa.int64())}), folder / name)
+    os.utime(folder / name, (modified, modified))
+
+
+def triggers(store, source):
+    """The ids that each trigger of an ordered stream gets, through a restart, in their order."""
+    folder, seen = stream_dir(store, "probe", [IDS]), []
+
+    def stage(oldest, _number):
+        numbered = sorted((row.place, row.id) for row in oldest.numbered("place").collect())
+        assert [place for place, _ in numbered] == list(range(oldest.size))
+        seen.append([number for _, number in numbered])
+        return [Staged([])]
+
+    def start(options):
+        backlog = Backlog(store, folder, source, "id")
+        return start_stream(store, folder, backlog.stream(), backlog.in_order(stage), options)
+
+    restart_drill(start)
+    return seen
+
+
+def finished(query):
+    """The reports of a stream's triggers, once it has ended."""
+    query.awaitTermination()
+    return query.recentProgress
 
 
 def rows_ever_written(store, name):
@@ -52,41 +82,63 @@ def rows_ever_written(store, name):
     return store.spark.read.parquet(store.table(name).folder, recursiveFileLookup=True).count()
 
 
-@pytest.mark.parametrize("interval", [None, 0.05])
-def test_the_reader_chooses_the_batch_size_and_gets_the_oldest_first(
-    spark, store, as_if_large, interval
-):
-    feed, ids, seen = Feed(store, IDS), spark.range(900).repartition(3), []
-    for name, part in [("a", "id >= 500"), ("z/1", "id < 500"), ("z/1", "id < 500")]:
-        feed.publish(ids.where(part), name)
-    query = recorder(store, feed.stream(), seen)(StreamOptions(200, interval))
-    query.processAllAvailable()
-    query.stop()
-    assert seen == [list(range(first, min(first + 200, 900))) for first in range(0, 900, 200)]
+def test_triggers_are_bounded_and_take_the_oldest_files_whatever_their_times(store, tmp_path):
+    queue, month = tmp_path / "the queue", 30 * 86_400
+    for page in range(5):
+        write_ids(queue, f"{5 - page}.parquet", [2 * page + 1, 2 * page], (5 - page) * month)
+    source = bounded(store, Source(store.spark, str(queue), IDS.schema), 4, key="id")
+    assert (source.path, source.max_files) == (str(queue), 2)
+    assert triggers(store, source) == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
 
+    # Late files may overlap, be empty, and lie below what was delivered.
+    for name, ids, modified in [("a", [-5, 20], 1), ("b", [30, 15], 1), ("c", [], 2)]:
+        write_ids(queue, f"{name}.parquet", ids, modified)
+    assert triggers(store, source) == [[-5, 15, 20, 30]]
 
-def test_a_restart_goes_on_inside_a_trigger_with_any_batch_size(spark, store):
-    def stop(_number):
-        raise ConnectionError
 
-    feed, seen = Feed(store, IDS), []
-    feed.publish(spark.range(10), "ids")
-    start = recorder(store, feed.stream(), seen)
-    with pytest.raises(StreamingQueryException):
-        start(StreamOptions(3, after_commit=stop)).awaitTermination()
-    start(StreamOptions(5)).awaitTermination()
-    feed.publish(spark.range(10, 12), "more")
-    start(StreamOptions(5)).awaitTermination()
-    assert seen == [[0, 1, 2], [3, 4, 5, 6, 7], [8, 9], [10, 11]]
+def test_scattered_ids_are_cut_into_ranges_only_once(store, tmp_path):
+    def source():
+        return bounded(store, Source(store.spark, str(queue), IDS.schema), 4, key="id")
 
+    queue = tmp_path / "queue"
+    for rest in range(3):
+        write_ids(queue, f"{rest}.parquet", range(rest, 9, 3), 1)
+    assert triggers(store, source()) == [[0, 1, 2, 3], [4, 5, 6, 7], [8]]
+    write_ids(queue, "later.parquet", [9], 2)
+    assert triggers(store, source()) == [[9]]
+    assert source().read().count() == 10
 
-def test_a_slow_start_grows_up_to_the_batch_size(spark, store, tmp_path):
-    table, seen = str(tmp_path / "ids"), []
-    spark.range(0, 100, 1, 6).write.parquet(table)
-    start = recorder(store, stream_table(spark, table, IDS.schema), seen)
-    restart_drill(start, StreamOptions(40, first_batch=3))
-    assert list(map(len, seen)) == [3, 12, 40, 40, 5]
-    assert sum(seen, []) == list(range(100))
+
+def test_a_wave_is_written_once_and_committed_batch_by_batch(store, monkeypatch):
+    def look(number):
+        delivered.append({row.source_id for row in store.read(LEDGER.name).collect()})
+        if number == 0:
+            raise ConnectionError
+
+    feed, delivered = outbox.feed(store), []
+    arrive(feed, "newer", items(range(15, 25)))
+    arrive(feed, "older", items(range(15)))
+    start = partial(drain.start_drain, store, feed.source(2), StreamOptions(None, look), 11)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    monkeypatch.setattr(outbox, "decode", None)  # The restart has nothing left to compute.
+    start().awaitTermination()
+    assert delivered == [set(range(end)) - {0, 10, 20} for end in (11, 22, 25)]
+    assert len({path.split("/")[0] for path in store.table(LEDGER.name).paths}) == 1
+    log = store.read(drain.DRAIN_LOG.name).select("batch_id", "items", "rejected")
+    assert sorted(tuples(log).elements()) == [(0, 11, 2), (1, 11, 1), (2, 3, 0)]
+
+
+def test_the_drain_merges_its_small_files_and_passes_batches_without_entries(store, monkeypatch):
+    monkeypatch.setattr(drain, "MAX_UNMERGED_APPENDS", 4)
+    feed = outbox.feed(store)
+    arrive(feed, "mostly good", items(range(200)))
+    arrive(feed, "all bad", items([200, 210]))
+    drain.start_drain(store, feed.source(1), batch_size=50).awaitTermination()
+    assert store.table(LEDGER.name).files().count() == 1
+    (metrics,) = records(drain.drain_metrics(store.read(drain.DRAIN_LOG.name)))
+    assert [metrics[name] for name in ("delivered", "rejected", "batches")] == [180, 22, 5]
+    assert (store.read(LEDGER.name).count(), store.read("outbox_quarantine").count()) == (180, 22)
 
 
 def test_the_drain_acknowledges_each_batch_without_reading_the_ledger(spark, store, monkeypatch):
@@ -107,7 +159,7 @@ def test_the_drain_acknowledges_each_batch_without_reading_the_ledger(spark, sto
         patch.setattr(store, "commit", commit_and_look)
         patch.setattr(store, "read", read_all_but_the_ledger)
         drain.drain_queue(store, batch_size=2, interval_seconds=None)
-    assert waiting[:3] == [3, 1, 0] and not any(waiting[3:])
+    assert waiting[:4] == [5, 3, 1, 0] and not any(waiting[4:])
     counted = (LEDGER.name, OUTBOX.name, schemas.OUTBOX_RECEIPTS.name)
     assert [store.read(name).count() for name in counted] == [5, 0, 0]
 
@@ -131,35 +183,61 @@ def test_twenty_batches_of_statuses_are_not_rewritten_twenty_times(spark, store)
         "TIMESTAMP_NTZ '2024-06-01' AS created_at",
         "TIMESTAMP_NTZ '2024-06-01' + id * INTERVAL 1 SECOND AS updated_at",
     )
-    feed, states = Feed(store, SAGA_LOG), []
-    feed.publish(log, "log")
-    look = StreamOptions(100, after_commit=lambda _: states.append(views.SAGA_STATUS.read(store)))
-    views.start_saga_status(store, feed.stream(), look).awaitTermination()
+    feed, states = Feed(store, SAGA_LOG, file_rows=100), []
+    feed.publish(log.coalesce(1), "log")
+    look = StreamOptions(after_commit=lambda _: states.append(views.SAGA_STATUS.read(store)))
+    reports = finished(views.start_saga_status(store, feed.source(1).stream(), look))
+    assert [report.stateOperators[0].numRowsUpdated for report in reports] == [50] * 20
     assert (len(states), states[6].count()) == (20, 350)
-    assert tuples(store.read("saga_status")) == tuples(sagas.current_status(log))
+    assert tuples(views.SAGA_STATUS.settle(store)) == tuples(sagas.current_status(log))
     assert rows_ever_written(store, "saga_status") <= 4 * 1000
 
 
-def test_a_summary_stays_right_when_its_layers_are_compacted(spark, store):
-    totals = views.DAILY_TOTALS
-    store.create(totals.table)
-    for weight in (8, 1):
-        day = frame(spark, totals.table.schema, [(NOON.date(), weight, 10)])
-        staged = totals.stage_upsert(store, day, weight)
-        store.commit(staged.changes, staged.progress)
-    assert maintenance.compact(store, totals.table.name) == 2
-    assert tuples(totals.read(store)) == {(NOON.date(), 9, 20): 1}
-    totals.flatten(store)
-    assert tuples(store.read(totals.table.name)) == {(NOON.date(), 9, 20): 1}
+def test_a_folder_is_aggregated_where_it_lies_and_before_any_shuffle(spark, store, tmp_path):
+    days = spark.range(0, 6000, 1, 6).selectExpr(
+        "TIMESTAMP_NTZ '2024-06-01' + id % 2 * INTERVAL 1 DAY AS date", "1 AS amount"
+    )
+    days.write.parquet(str(tmp_path / "entries"))
+    table = Source(spark, str(tmp_path / "entries"), days.schema)
+    source = bounded(store, table, jobs.BULK_BATCH_SIZE, min_triggers=3)
+    query = views.start_daily_totals(store, source.stream())
+    assert source.path == table.path
+    assert [report.numInputRows for report in finished(query)] == [2000] * 3
+    plan = query._jsq.explainInternal(False)
+    assert re.search(r"(?s)StateStoreSave.*Exchange.*partial_count.*FileScan", plan)
+    assert plan.count("Exchange") == 1
+    assert set(tuples(views.DAILY_TOTALS.read(store).drop("day")).items()) == {((3000, 3000), 2)}
+
+
+def test_a_summary_stays_right_when_it_is_compacted(store):
+    feed, totals = Feed(store, LEDGER, file_rows=1), views.DAILY_TOTALS
+    arrive(feed, "entries", [entry(date=NOON, amount=amount) for amount in (30, -10)])
+    views.start_daily_totals(store, feed.source(1).stream()).awaitTermination()
+    maintenance.compact(store, totals.table.name)
+    assert tuples(totals.read(store)) == tuples(totals.settle(store)) == {(NOON.date(), 2, 20): 1}
+
+
+def test_a_stream_begins_anew_only_when_all_that_it_wrote_is_gone(spark, data_root, store):
+    def run():
+        arguments = (spark, str(data_root / "sf0.001"), store.root)
+        totals = tuples(jobs.stream_daily_totals(*arguments))
+        return totals, jobs.stream_broker_enrich(*arguments).count()
+
+    first = run()
+    administration.clear(store, ledger=False)
+    assert run() == first
+    administration.clear(store)
+    store.truncate(views.DAILY_TOTALS.table.name)
+    assert run() == first
 
 
 def test_micro_batches_leave_no_intermediate_folders(spark, store, own_shared_dir):
-    feed = Feed(store, TableDefinition("requests", schemas.WRITE_REQUEST))
+    feed = Feed(store, REQUESTS, "request_id", file_rows=2)
     arrive(feed, "requests", [request(number, str(number % 4), 3 - number) for number in range(6)])
     scratch = Folder(spark, shared_dir(spark))
     before = set(scratch.names_in("."))
     writer = ingest.CheckedWriter(store, ingest.to_broker())
-    restart_drill(partial(writes.start_checked_ingest, writer, feed.stream()), StreamOptions(2))
+    restart_drill(partial(writes.start_checked_ingest, writer, feed.source(1)))
     assert set(scratch.names_in(".")) == before
     assert rows_ever_written(store, CLAIMS.name) == store.read(MESSAGES.name).count() == 4
 
@@ -170,7 +248,6 @@ def test_confirmations_do_not_depend_on_the_batch_size(spark, data_root, store):
     events = consistency.write_events(*inputs)
     found = jobs.stream_consistency_check(spark, data_dir, store.root, events.count() // 8 + 1)
     assert tuples(found) == tuples(consistency.confirmations(events))
-    assert rows_ever_written(store, "seen_writes") <= 3 * events.count()
 
 
 def test_a_failed_attempt_is_logged_and_its_items_are_delivered_later(store, monkeypatch):
@@ -181,11 +258,11 @@ def test_a_failed_attempt_is_logged_and_its_items_are_delivered_later(store, mon
     arrive(feed, "items", [(1, "INSERT", '{"values": {}}'), (2, "DELETE", "{}")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(outbox, "decode", outage)
-        drain.start_drain(store, feed.stream()).awaitTermination()
+        drain.start_drain(store, feed.source()).awaitTermination()
     assert store.read(LEDGER.name).count() == 0
 
-    restart_drill(partial(drain.start_drain, store, feed.stream()))
-    drain.start_drain(store, feed.stream()).awaitTermination()
+    restart_drill(partial(drain.start_drain, store, feed.source()))
+    drain.start_drain(store, feed.source()).awaitTermination()
     (metrics,) = records(drain.drain_metrics(store.read("drain_log")))
     counts = [metrics[name] for name in ("items", "delivered", "rejected", "batches", "errors")]
     assert counts == [2, 1, 1, 1, 1]
@@ -213,8 +290,8 @@ def test_a_replayed_message_gets_the_same_values_and_no_second_row(spark, store,
     body = json.dumps({"amount": 5})
     arrive(feed, "messages", [(1, body), (2, body), (3, "junk")])
     other = Store(spark, str(tmp_path / "other"))
-    restart_drill(partial(writes.start_enrichment, store, feed.stream(), MADE_UP))
-    writes.start_enrichment(other, feed.stream(), MADE_UP).awaitTermination()
+    restart_drill(partial(writes.start_enrichment, store, feed.source().stream(), MADE_UP))
+    writes.start_enrichment(other, feed.source().stream(), MADE_UP).awaitTermination()
     first, second = (tuples(s.read(LEDGER.name).drop("ingested_at")) for s in (store, other))
     assert first == second and list(first.values()) == [1, 1]
     assert list(tuples(store.read("message_quarantine"))) == [(3, "not_an_object", "junk")]
@@ -223,7 +300,7 @@ def test_a_replayed_message_gets_the_same_values_and_no_second_row(spark, store,
 def test_a_micro_batch_adds_one_file_per_bucket(store):
     feed = Feed(store, MESSAGES)
     arrive(feed, "messages", [(number, '{"amount": 1}') for number in range(2000)])
-    writes.start_enrichment(store, feed.stream(), MADE_UP).awaitTermination()
+    writes.start_enrichment(store, feed.source().stream(), MADE_UP).awaitTermination()
     assert store.table(LEDGER.name).files().count() == schemas.LEDGER_BUCKETS
 
 
@@ -236,8 +313,8 @@ def test_late_status_changes_never_reopen_a_saga(store):
     ]
     for number, rows in enumerate(arrivals):
         arrive(feed, str(number), rows)
-        restart_drill(partial(views.start_saga_status, store, feed.stream()))
-    assert sorted(tuples(store.read("saga_status").drop("status_at")).elements()) == [
+        restart_drill(partial(views.start_saga_status, store, feed.source().stream()))
+    assert sorted(tuples(views.SAGA_STATUS.read(store).drop("status_at")).elements()) == [
         ("a", "rolled_back", at(0), at(9)),
         ("b", "pending", None, None),
         ("c", "committed", at(1), None),
@@ -249,8 +326,8 @@ def test_daily_totals_count_late_rows_once(store):
     arrivals = [[(NOON, 2**31 - 1), (None, 5)], [(NOON, 2**31 - 1), (long_ago, -3)]]
     for number, rows in enumerate(arrivals):
         arrive(feed, str(number), [entry(date=date, amount=amount) for date, amount in rows])
-        restart_drill(partial(views.start_daily_totals, store, feed.stream()))
-    assert sorted(tuples(store.read("daily_totals")).elements()) == [
+        restart_drill(partial(views.start_daily_totals, store, feed.source().stream()))
+    assert sorted(tuples(views.DAILY_TOTALS.read(store)).elements()) == [
         (long_ago.date(), 1, -3),
         (NOON.date(), 2, 2**32 - 2),
     ]
@@ -264,6 +341,8 @@ def test_writes_are_confirmed_whichever_side_arrives_first(store):
         return entry(**request(0, key), ingested_at=at(20 + seconds))
 
     claims, entries = Feed(store, CLAIMS), Feed(store, LEDGER)
+    sides = claims.source().stream(), entries.source().stream()
+    start = partial(views.start_confirmations, store, *sides)
     arrivals = [
         (["early", "improved", "late"], [("waiting", 30), ("improved", 9), ("early", -1)]),
         (["waiting"], [("improved", 0.0019), ("early", 0), ("late", 30.000001)]),
@@ -271,10 +350,15 @@ def test_writes_are_confirmed_whichever_side_arrives_first(store):
     for number, (keys, deliveries) in enumerate(arrivals):
         arrive(claims, str(number), map(claimed, keys))
         arrive(entries, str(number), [delivered(*delivery) for delivery in deliveries])
-        restart_drill(partial(views.start_confirmations, store, claims.stream(), entries.stream()))
-    confirmed = sorted(tuples(store.read("confirmations")).elements())
+        restart_drill(start)
+    confirmed = sorted(tuples(views.CONFIRMATIONS.read(store)).elements())
     assert confirmed == [("early", 0), ("improved", 1), ("waiting", 30_000)]
 
+    # Years apart and a thousand times over, two deliveries touch two fingerprints each.
+    arrive(entries, "far apart", [delivered("late", -1e8), delivered("late", 7)] * 1000)
+    assert max(report.stateOperators[0].numRowsUpdated for report in finished(start())) == 4
+    assert set(tuples(views.CONFIRMATIONS.settle(store))) == {*confirmed, ("late", 7000)}
+
 
 @pytest.fixture
 def queue(any_dir):
