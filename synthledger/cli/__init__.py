@@ -22,8 +22,7 @@ from synthledger.plans import presets
 from synthledger.schemas import LEDGER
 from synthledger.session import build_session
 from synthledger.sources.store import MissingTable
-from synthledger.streaming.drain import DEFAULT_INTERVAL_SECONDS
-from synthledger.streaming.runner import DEFAULT_BATCH_SIZE
+from synthledger.streaming.drain import DEFAULT_BATCH_SIZE, DEFAULT_INTERVAL_SECONDS
 
 SHOWN_ROWS = 100
 
@@ -39,7 +38,7 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     filled.add_argument("--rows", type=int, default=1000)
     filled.add_argument("--truncate", action="store_true", help="empty the tables first")
     filled.add_argument("--run-id", help="repeat it to resume a stopped run")
-    streamed.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    streamed.add_argument("--max-files", type=int, help="per trigger; by default one per core")
     streamed.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS)
     streamed.add_argument(
         "--once", dest="interval", action="store_const", help="stop when the backlog is done"
@@ -131,7 +130,7 @@ def build_parser() -> ArgumentParser:
     option("--run-id", required=True, help="repeat it to resume a stopped copy")
     option("--pages", type=int, default=DEFAULT_PAGES)
 
-    command(commands.drain, stored, streamed)
+    command(commands.drain, stored, streamed)("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     command(commands.consume, stored, streamed, drawn)
     command(commands.watch, stored, streamed, drawn)("requests", help="the folder to watch")
     command(commands.get, stored)("id")
@@ -140,6 +139,7 @@ def build_parser() -> ArgumentParser:
     command(commands.unused_files, stored)("table")
     command(commands.check, stored)
     command(commands.roll_back, stored)
+    command(commands.recover, stored)
     command(commands.setup, stored)
     command(commands.stats, stored)
     return parser

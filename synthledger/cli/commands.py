@@ -7,6 +7,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from synthledger.operators import (
     ledger_fill,
     maintenance,
     outbox,
+    recovery,
     sagas,
 )
 from synthledger.operators.batched_fill import FillOptions
@@ -41,7 +43,7 @@ from synthledger.plans.generators import Randomness
 from synthledger.plans.scenarios import Scenario
 from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, PROFILE, WRITE_REQUEST
 from synthledger.sources.databases import Database
-from synthledger.sources.feeds import Feed
+from synthledger.sources.feeds import Feed, Source
 from synthledger.sources.inputs import small_table
 from synthledger.sources.store import Store
 from synthledger.streaming.drain import drain_queue
@@ -141,7 +143,8 @@ def write(spark: SparkSession, args: Namespace) -> None:
         "outbox": ingest.to_outbox(randomness),
         "broker": ingest.to_broker(),
     }[args.to]
-    feed = None if args.to == "ledger" else Feed(store, delivery.table)
+    feeds = {"outbox": outbox.feed, "broker": partial(Feed, table=MESSAGES)}
+    feed = feeds[args.to](store) if args.to in feeds else None
     writer = ingest.CheckedWriter(store, delivery, check_grouped if args.grouped else check_each)
     requests = spark.read.schema(WRITE_REQUEST).parquet(args.requests)
     run_id = args.run_id or args.requests
@@ -158,9 +161,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     writer = ingest.CheckedWriter(
         Store(spark, args.store), ingest.to_ledger(_randomness(spark, args))
     )
-    requests = spark.readStream.schema(WRITE_REQUEST).parquet(args.requests)
-    options = StreamOptions(args.batch_size, args.interval)
-    start_checked_ingest(writer, requests, options).awaitTermination()
+    requests = Source(spark, args.requests, WRITE_REQUEST, args.max_files)
+    start_checked_ingest(writer, requests, StreamOptions(args.interval)).awaitTermination()
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -172,14 +174,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def drain(spark: SparkSession, args: Namespace) -> None:
     """Move queued items into the ledger in micro-batches, taking them off the queue."""
-    drain_queue(Store(spark, args.store), args.batch_size, args.interval)
+    drain_queue(Store(spark, args.store), args.batch_size, args.interval, args.max_files)
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Widen published broker messages to ledger entries in micro-batches."""
     store = Store(spark, args.store)
-    bodies = Feed(store, MESSAGES).stream()
-    options = StreamOptions(args.batch_size, args.interval)
+    bodies = Feed(store, MESSAGES).source(args.max_files).stream()
+    options = StreamOptions(args.interval)
     start_enrichment(store, bodies, _randomness(spark, args), options).awaitTermination()
 
 
@@ -241,6 +243,14 @@ def roll_back(spark: SparkSession, args: Namespace) -> None:
     sagas.roll_back(store, store.read(schemas.SAGA_LOG.name))
 
 
+def recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Commit or undo the writes that a crash left pending. Stop all writers first."""
+    store = Store(spark, args.store)
+    administration.set_up(store)
+    recovery.recover(store, store.read(LEDGER.name), store.read(schemas.OUTBOX.name))
+    return recovery.recovery_report(store)
+
+
 def rebucket(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the ledger into a table with another number of buckets, resuming after a stop."""
     store = Store(spark, args.store)

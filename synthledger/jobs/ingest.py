@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from synthledger.functions.keys import bulk_hash
 from synthledger.jobs.common import MADE_UP, read_ledger, run_of, store_copy, write_requests
-from synthledger.operators import consistency, ingest, outbox, sagas
+from synthledger.operators import consistency, ingest, outbox, recovery, sagas
 from synthledger.operators.bulk_load import batch_outcome, bulk_load, widen_staged
 from synthledger.operators.checks import check_grouped
 from synthledger.operators.frames import labelled
-from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX
+from synthledger.schemas import BALANCES, CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG
 from synthledger.session import concurrently
 from synthledger.sources.feeds import Feed
 from synthledger.sources.inputs import read_input
-from synthledger.sources.store import Store
+from synthledger.sources.store import Store, progress_key
 from synthledger.sources.tables import TableDefinition
 
 _KEY_AND_AMOUNT = "registrar_type_id string, registrar_id string, row int, amount int"
@@ -102,6 +102,17 @@ def rollback_writes(spark: SparkSession, data_dir: str, store_dir: str | None =
     return labelled("table_name", remaining)
 
 
+def saga_recovery(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Settle the pending writes in copies of the saga log and the check tables; report each."""
+    store, tables = Store(spark, store_dir), (SAGA_LOG, CLAIMS, BALANCES)
+    store.create(*tables)
+    if not store.progress(copied := progress_key(SAGA_LOG.name, f"copy of {data_dir}")):
+        inputs = {table.name: read_input(spark, data_dir, table.name) for table in tables}
+        store.append(inputs, {copied: True})
+    recovery.recover(store, read_ledger(spark, data_dir), read_input(spark, data_dir, OUTBOX.name))
+    return recovery.recovery_report(store)
+
+
 def claims_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Claim the business keys of entries that bypassed the checks, in a copy of the claims."""
     store = Store(spark, store_dir)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger.jobs.common import read_calls, read_ledger
-from synthledger.operators import maintenance, partitioning
+from synthledger.operators import key_choice, maintenance, partitioning
 from synthledger.operators.frames import labelled, union_all
 from synthledger.operators.reader import LedgerReader
 from synthledger.operators.relayout import copy_in_pages
 from synthledger.schemas import ENTRY, ENTRY_COLUMNS, PROFILE, ledger_table
 from synthledger.session import Stopwatch, concurrently, materialize
+from synthledger.sources.inputs import read_input
 from synthledger.sources.layouts import Layout, Month
 from synthledger.sources.store import Store
 from synthledger.sources.tables import BATCH, Table, TableDefinition
@@ -99,6 +100,12 @@ def hot_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitioning.hot_values(read_ledger(spark, data_dir), PROFILE, min_share=0.002)
 
 
+def partition_key_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the columns that callers filter on by the rows that their calls would read under it."""
+    calls = read_input(spark, data_dir, "api_calls")
+    return key_choice.rank_keys(read_ledger(spark, data_dir), calls)
+
+
 def relayout_resume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Copy the ledger into 64 buckets in pages of ids, stopping and restarting after the first."""
     store, target = Store(spark, store_dir), ledger_table("ledger_bucket64", 64)
