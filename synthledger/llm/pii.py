@@ -2,49 +2,63 @@
 
 Patterns find e-mail addresses, IPv4 addresses, card numbers and international phone numbers. The
 model adds what has no single written form: spelled-out addresses, national phone numbers, IPv6,
-social security and bank account numbers, keys and passwords. It does not find people's names.
+social security and bank account numbers, keys and passwords. It reads every token of every text,
+and learns further kinds, such as names, from annotated texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.llm import semi_crf
 from synthledger.llm.batches import over_texts, whole_text, with_fields
-from synthledger.llm.corpus import sample_of
+from synthledger.llm.corpus import fraction, sample_of, stored
 from synthledger.llm.pii_examples import made_up_examples
 from synthledger.llm.pii_patterns import KINDS, Span, in_order, pattern_spans
-from synthledger.llm.pii_segments import CLUE, candidates, lines_with_clues, tokenize
-from synthledger.llm.semi_crf import Example, SemiCrf
+from synthledger.llm.pii_segments import CONTEXT_TOKENS, MAX_TOKENS, PADDING, Tokens
+from synthledger.llm.semi_crf import Example, Segment, SemiCrf
 
-CONTEXT_WORDS_PER_DOCUMENT = 50
+Annotated = tuple[str, list[Span]]
 
+# Text is scored in overlapping blocks that fit in a processor's cache. That changes no result.
+BLOCK_CHARS = 1 << 15
+TEXTS_PER_STEP = 40
+
+_RUN_OF_WORDS = r"(?:\S++\s*+){1,8}"
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _SPAN_LIST = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
 def train(
     docs: DataFrame,
-    annotated: Iterable[tuple[str, list[Span]]] = (),
-    examples: int = 5_000,
-    context_documents: int = 500,
+    annotated: Iterable[Annotated] = (),
+    examples: int = 8_000,
+    context_documents: int = 1_000,
 ) -> SemiCrf:
     """Fit the model on `annotated` texts, if any, and on `examples` made-up ones.
 
-    The latter take their surroundings from a sample of `context_documents` rows of `docs`, so the
-    model learns what ordinary words of this corpus look like. An empty table gives none.
+    The latter are set into runs of words that are drawn evenly from the whole texts of about
+    `context_documents` rows of `docs`, so the model learns the ordinary words and numbers of this
+    corpus. A run with a pattern match is not ordinary, and an empty table gives no runs. An
+    annotated span counts if it covers up to MAX_TOKENS whole tokens of one line.
     """
-    words = F.filter(F.split(whole_text(), r"\s+"), lambda word: (word != "") & ~word.rlike(CLUE))
-    sample = sample_of(docs, context_documents, F.xxhash64("doc_id", "text"))
-    runs = sample.select(F.slice(words, 1, CONTEXT_WORDS_PER_DOCUMENT)).collect()
-    texts = [*annotated, *made_up_examples([word for (run,) in runs for word in run], examples)]
-    return semi_crf.fit([one for text in texts for one in _examples(*text)], len(KINDS))
+    sample = docs.where(fraction(F.xxhash64("doc_id", "text")) * docs.count() < context_documents)
+    run = F.explode(F.regexp_extract_all(whole_text(), F.lit(_RUN_OF_WORDS), 0))
+    runs = stored(sample.select(run.alias("run")).distinct())
+    drawn = (row.run for row in sample_of(runs, examples, F.xxhash64("run")).collect())
+    words = [word for run in drawn if not pattern_spans(run) for word in run.split()]
+
+    texts = [*annotated, *made_up_examples(words, examples)]
+    kinds = [*KINDS, *sorted({kind for _, spans in texts for kind, _, _ in spans} - {*KINDS})]
+    steps = len(texts) // TEXTS_PER_STEP + 1
+    return semi_crf.fit([_example(texts[step::steps], kinds) for step in range(steps)], kinds)
 
 
 def find(docs: DataFrame, model: SemiCrf) -> DataFrame:
@@ -53,7 +67,8 @@ def find(docs: DataFrame, model: SemiCrf) -> DataFrame:
     A span has a `kind`, a `start` and an exclusive `end` in code points; they are ordered by start
     and then kind. `spans` holds every base span, and each entity of the model that lies in none.
     A null text has no spans. Columns with those two names are replaced; other columns and repeated
-    rows are kept, and an empty table stays empty.
+    rows are kept, and an empty table stays empty. Time is linear in a text's length, and the text
+    must fit in a task's memory about ten times.
     """
     returns = f"struct<base_spans: {_SPANS}, spans: {_SPANS}>"
     return with_fields(docs, over_texts(partial(_span_lists, model), whole_text(), returns))
@@ -68,60 +83,73 @@ def redact(docs: DataFrame, model: SemiCrf) -> DataFrame:
     return docs.withColumn("text", redacted)
 
 
-def find_spans(model: SemiCrf, text: str) -> tuple[list[Span], list[Span]]:
-    """The base spans and all spans of one text."""
-    base, added = [], []
-    for offset, line in lines_with_clues(text):
-        covered = bytearray(len(line))
-        for kind, start, end in pattern_spans(line):
+def find_spans(model: SemiCrf, texts: Sequence[str]) -> Iterator[tuple[list[Span], list[Span]]]:
+    """The base spans and all spans of each text."""
+    for text, entities in zip(texts, model_spans(model, texts)):
+        base, covered = pattern_spans(text), bytearray(len(text))
+        for _, start, end in base:
             covered[start:end] = b"\1" * (end - start)
-            base.append(Span(kind, offset + start, offset + end))
-        for kind, start, end in model_spans(model, line):
-            if not all(covered[start:end]):
-                added.append(Span(kind, offset + start, offset + end))
-    return base, in_order(base + added)
-
-
-def model_spans(model: SemiCrf, line: str) -> list[Span]:
-    """The entities of the best labelling of a line."""
-    tokens = tokenize(line)
-    return [
-        Span(KINDS[kind], tokens[begin].start(), tokens[end - 1].end())
-        for begin, end, kind in model.decode(candidates(line, tokens))
-    ]
-
-
-def _examples(text: str, spans: list[Span]) -> Iterator[Example]:
-    kinds = {(span.start, span.end): KINDS.index(span.kind) for span in spans}
-    for offset, line in lines_with_clues(text):
-        tokens = tokenize(line)
-        segments, entities = list(candidates(line, tokens)), {}
-        for begin, end, _ in segments:
-            place = (offset + tokens[begin].start(), offset + tokens[end - 1].end())
-            if place in kinds:
-                entities[begin, end] = kinds[place]
-        yield Example(segments, entities)
-
-
-def _texts_with_clues(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, CLUE)).to_pylist():
-        yield row, texts[row].as_py()
+        added = [span for span in entities if 0 in covered[span.start : span.end]]
+        yield base, in_order(base + added)
+
+
+def model_spans(model: SemiCrf, texts: Sequence[str]) -> list[list[Span]]:
+    """The entities of the best labelling of each text."""
+    joined, offsets = _joined(texts)
+    spans = [[] for _ in texts]
+    for begin, end, kind, _ in semi_crf.best_labelling(_candidates(model, joined)):
+        row = bisect_right(offsets, begin) - 1
+        spans[row].append(Span(model.kinds[kind], begin - offsets[row], end - offsets[row]))
+    return spans
+
+
+def _joined(texts: Sequence[str]) -> tuple[str, list[int]]:
+    """The texts as one, and where each begins in it."""
+    offsets = accumulate((len(text) + len(PADDING) for text in texts), initial=len(PADDING))
+    return PADDING.join(["", *texts, ""]), list(offsets)
+
+
+def _candidates(model: SemiCrf, text: str) -> Iterator[Segment]:
+    """The model's candidates in code points, each from a block that holds all of its context."""
+    at, size, is_last = 0, BLOCK_CHARS, False
+    while not is_last:
+        tokens, is_last = Tokens(text[at : at + size]), at + size >= len(text)
+        stop = len(tokens.starts) - (0 if is_last else MAX_TOKENS + CONTEXT_TOKENS)
+        if stop <= CONTEXT_TOKENS:
+            size *= 2
+            continue
+        for begin, end, *judged in model.candidates(tokens.features()):
+            if CONTEXT_TOKENS <= begin < stop:
+                first, last = tokens.starts.item(begin), tokens.ends.item(end - 1)
+                yield Segment(at + first, at + last, *judged)
+        at, size = at + tokens.starts.item(stop - CONTEXT_TOKENS), BLOCK_CHARS
+
+
+def _example(texts: Sequence[Annotated], kinds: list[str]) -> Example:
+    joined, offsets = _joined([text for text, _ in texts])
+    tokens, entities = Tokens(joined), []
+    begins = {start: token for token, start in enumerate(tokens.starts.tolist())}
+    ends = {end: token for token, end in enumerate(tokens.ends.tolist(), 1)}
+    for offset, (text, spans) in zip(offsets, texts):
+        for kind, start, stop in spans:
+            begin, end = begins.get(offset + start), ends.get(offset + stop)
+            if begin and end and 0 < end - begin <= MAX_TOKENS and "\n" not in text[start:stop]:
+                entities.append(Segment(begin, end, kinds.index(kind)))
+    return Example(tokens.features(), entities)
 
 
 def _span_lists(model: SemiCrf, texts: pa.Array) -> pa.Array:
-    found = [([], [])] * len(texts)
-    for row, text in _texts_with_clues(texts):
-        found[row] = find_spans(model, text)
+    found = list(find_spans(model, texts.to_pylist()))
     return pa.array(found, pa.struct({"base_spans": _SPAN_LIST, "spans": _SPAN_LIST}))
 
 
 def _redacted_texts(model: SemiCrf, texts: pa.Array) -> pa.Array:
-    redacted = texts.to_pylist()
-    for row, text in _texts_with_clues(texts):
+    whole, redacted = texts.fill_null("").to_pylist(), []
+    for text, (_, spans) in zip(whole, find_spans(model, whole)):
         parts, done = [], 0
-        for kind, start, end in find_spans(model, text)[1]:
+        for kind, start, end in spans:
             if start >= done:
                 parts += [text[done:start], f"[{kind.upper()}]"]
             done = max(done, end)
-        redacted[row] = "".join(parts) + text[done:]
-    return pa.array(redacted, pa.string())
+        redacted.append("".join(parts) + text[done:])
+    return pa.array(redacted, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))

@@ -37,12 +37,18 @@ ENTITIES = {
             "{l3-9} [at] {l4-9} [dot] {l2-3}",
             "{l3-9}.{l3-9} (at) {l4-9}.{l2-3}",
             "{l3-9}[at]{l4-9}.{l2-3}",
+            "{l3-9}(at){l3-6}-{l3-6}.{l2-3}",
             "{l3-9} @ {l4-9}.{l2-3}",
         ),
         ("email: ", "contact ", "write to "),
     ),
     "ip": (
-        ("{o1}.{o1}.{o1}.{o1}", "2001:{h4}:{h2-4}:{h4}:{h4}:{h1-4}:{h4}:{h4}", "fe80::{h4}:{h4}"),
+        (
+            "{o1}.{o1}.{o1}.{o1}",
+            "2001:{h4}:{h2-4}:{h4}:{h4}:{h1-4}:{h4}:{h4}",
+            "2{h3}:{h3-4}:{h1-4}::{h1-4}:{h1-4}",
+            "fe80::{h4}:{h4}",
+        ),
         ("ip ", "host: ", "from "),
     ),
     "card": (
@@ -58,6 +64,9 @@ ENTITIES = {
             "{n1}{d2}-{d3}-{d4}",
             "{n1}{d2}.{d3}.{d4}",
             "0{n1} {d2} {d2} {d2} {d2}",
+            "0{d2} {d4} {d4}",
+            "0{d3} {d3} {d4}",
+            "0{d2-4} {d6-8}",
         ),
         ("phone: ", "tel ", "call ", "fax "),
     ),
@@ -68,6 +77,7 @@ ENTITIES = {
             "DE00 {d4} {d4} {d4} {d4} {d2}",
             "GB00 {u4} {d4} {d4} {d4} {d2}",
             "FR00{d23}",
+            "{u2}00 {k4} {d4} {d4} {d1-4}",
         ),
         ("IBAN ", "account: "),
     ),
@@ -85,8 +95,17 @@ ENTITIES = {
 }
 
 # Values that are secrets only because of the name that they are assigned to.
-PASSWORDS = ("{h16-40}", "{w8-24}", "{u1}{l3-7}{s1}{l2}{d2}", "{l6-12}", "{l4-8}{d1-4}")
+PASSWORDS = (
+    "{h16-40}",
+    "{w8-24}",
+    "{l3-7}{u3-7}{l3-7}{u0-7}",
+    "{u1}{l3-7}{s1}{l2}{d2}",
+    "{u1}{l3-7}{d1-4}{s0-1}",
+    "{l4-8}{d1-4}",
+)
+PLAIN_WORD = "{l6-14}"
 SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "access_token")
+NAME_PREFIXES = ("", "", "", "{l2-7}_", "{l2-7}_", "{u2-5}_")
 HARMLESS_NAMES = ("width", "page", "name", "x", "id", "mode", "commit", "sha1", "checksum")
 # What stands before and after a named value in shells, source code, YAML and JSON.
 ASSIGNMENTS = (
@@ -99,6 +118,17 @@ ASSIGNMENTS = (
     ('"{}": "', '"'),
 )
 
+# What else stands around a password that is no plain word: in prose, and in a URL.
+MENTIONS = (
+    ("my password is ", ""),
+    ("the password is ", ""),
+    ("with password ", ""),
+    ("{l3-8}://{l3-8}:", "@{l4-9}.{l2-3}/{l0-6}"),
+    ("{l3-8}://{l3-8}:", "@{l2-5}.{l4-9}.{l2-3}/{l2-6}"),
+    ("{l3-8}://{l3-8}:", "@{l2-5}.{l4-9}.{l2-3}:{d4}"),
+    ("{l3-8}://{l3-8}:", "@{l2-9}:{d4}"),
+)
+
 # Dates, times, versions, amounts, references and other text that holds no personal data.
 LOOK_ALIKES = (
     "{d1-4}",
@@ -128,6 +158,17 @@ LOOK_ALIKES = (
     "{l3-8}_{d4}.{l3}",
     "@{l4-9}",
     "{d1-2} @ {d1-2}.{d2}",
+    "{l3-8}://{l4-9}.{l2-3}:{d2-4}/{l0-6}",
+    "{l3-6}{u1}{l3-6}{u1}{l2-6}",
+    "{u1}{l2-8}: {l3-9} {l3-9}",
+    "token = {l4-12}",
+    "secret = {l3-6}_{l3-8}()",
+    "password = {l3-6}.{l3-8}({l0-6})",
+    "the secret: {l4-10}",
+    "a token: {l4-10}",
+    "the password is {l4-10}",
+    "with password {l4-10}",
+    "your password:\n",
 )
 
 _FIELD = re.compile(r"\{([a-z])([0-9]+)(?:-([0-9]+))?\}")
@@ -142,8 +183,9 @@ def made_up_examples(
         kind, opening, value, closing = _case(random)
         at = random.randrange(len(words) + 1)
         before = words[max(at - random.randrange(4), 0) : at]
-        left = "".join(word + " " for word in before) + opening
-        right = "".join(" " + word for word in words[at : at + random.randrange(4)])
+        gaps = random.choices((" ", "\n"), (5, 1), k=2)
+        left = " ".join(before) + gaps[0] * bool(before) + opening
+        right = gaps[1] + " ".join(words[at : at + random.randrange(4)])
         text = left + value + closing + random.choice(("", "", ".", ",")) + right
         yield text, [Span(kind, len(left), len(left) + len(value))] if kind else []
 
@@ -154,12 +196,17 @@ def _case(random: Random) -> tuple[str | None, str, str, str]:
     if share < 0.4:
         value = _drawn(random, random.choice(LOOK_ALIKES))
         return _case(random) if is_card(value) else (None, "", value, "")
-    if share < 0.6:
-        is_secret = share < 0.5
+    if share < 0.64:
+        is_secret = share < 0.54
         name = random.choice(SECRET_NAMES if is_secret else HARMLESS_NAMES)
         opening, closing = random.choice(ASSIGNMENTS)
-        value = _drawn(random, random.choice(PASSWORDS))
-        return "secret" if is_secret else None, opening.format(name), value, closing
+        value = _drawn(random, random.choice((*PASSWORDS, PLAIN_WORD, PLAIN_WORD)))
+        is_variable = opening == "{} = " and value.isalpha() and value.islower()
+        opening = opening.format(random.choice(NAME_PREFIXES) + name)
+        return "secret" if is_secret and not is_variable else None, opening, value, closing
+    if share < 0.69:
+        opening, closing = (_drawn(random, part) for part in random.choice(MENTIONS))
+        return "secret", opening, _drawn(random, random.choice(PASSWORDS)), closing
     kind = random.choices(list(ENTITIES), [len(own) + 2 for own, _ in ENTITIES.values()])[0]
     formats, cues = ENTITIES[kind]
     value = _with_check_digits(kind, _drawn(random, random.choice(formats)))

@@ -8,10 +8,10 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
-# The tails of the first two are optional so that a long run without one is passed only once.
+# The tail of the first is optional so that a long run without one is passed only once.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
-_IP = re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9]){11,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _IP_PARTS = re.compile(r"\.".join([r"(?=[0-9])0*+([0-9]{0,3})"] * 4))
@@ -27,8 +27,8 @@ class Span(NamedTuple):
 
 
 def in_order(spans: Iterable[Span]) -> list[Span]:
-    """Spans by their start, and then in the order of KINDS."""
-    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+    """Spans by their start, and then in the order of KINDS, which precede any other kind."""
+    return sorted(spans, key=lambda span: (span.start, (*KINDS, span.kind).index(span.kind)))
 
 
 def pattern_spans(text: str) -> list[Span]:

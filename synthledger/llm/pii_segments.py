@@ -1,115 +1,204 @@
-"""Candidate segments for personal data, and features of each whole span."""
+"""Tokens of a text, and the features of every segment of them, computed in arrays.
+
+A token is a single sign, a line break, or a word with the signs inside it. Its *layout* spells it
+with `a`, `A` and `0` for letters and digits, its *shape* is the layout without repeats, and its
+*outline* has only the signs. Features are 64-bit hashes.
+"""
 
 from __future__ import annotations
 
 import re
-import string
 from collections.abc import Iterator
 
-from synthledger.llm.pii_patterns import digits_of, is_card, is_iban, is_ip
-from synthledger.llm.semi_crf import Segment
+import numpy as np
+import pandas as pd
 
-MAX_TOKENS = 9
+from synthledger.llm.pii_patterns import is_iban, is_ip
+from synthledger.llm.semi_crf import Features
 
-# What announces a password in YAML, JSON or a letter, even if its value is a plain word.
-_PASSWORD_LABEL = r"""(?i:password|passwd|pwd)["']?:"""
-
-# Every entity holds or directly follows one of these, so other lines have no candidates. The last
-# is the prefix of cloud access keys, which need not have a digit.
-CLUE = rf"[0-9@=]|[\[(](?:at|dot)[\])]|{_PASSWORD_LABEL}|AKIA"
-
-_CLUE = re.compile(CLUE)
-_BEFORE_PASSWORD = re.compile(rf"""{_PASSWORD_LABEL}\s*["']?""")
-_TOKEN = re.compile(
-    r"""(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b   # an IPv6 address or a time
-      | [\[(](?:at|dot|[0-9]{1,5})[\])]                # an area code, or a spelled-out sign
-      | \+?\w++(?:[^\w\s=:,;"'<>]{1,2}+\w++)*+         # a word, with the signs inside it
-      | \S""",
-    re.VERBOSE,
-)
-_CLASSES = str.maketrans(
-    string.ascii_lowercase + string.ascii_uppercase + string.digits, "a" * 26 + "A" * 26 + "0" * 10
-)
-_OTHER_LETTERS = re.compile(r"[^\W\x00-\x7F]")
-_RUNS = re.compile(r"(.)\1+")
-_ALPHANUMERIC_RUNS = re.compile("[aA0]+")
-_LETTER_DIGIT_BORDER = re.compile("(?=[aA]0|0[aA])")
-_DOMAIN_END = re.compile(r"\w ?(?:@|[\[(]at[\])]) ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++$")
-
-
-def lines_with_clues(text: str) -> Iterator[tuple[int, str]]:
-    """The start and the text of each line that can hold an entity."""
-    start = 0
-    for line in text.split("\n"):
-        if _CLUE.search(line):
-            yield start, line
-        start += len(line) + 1
-
-
-def tokenize(line: str) -> list[re.Match]:
-    """The words, numbers and single signs of a line."""
-    return list(_TOKEN.finditer(line))
-
-
-def candidates(line: str, tokens: list[re.Match]) -> Iterator[Segment]:
-    """Segments of up to MAX_TOKENS tokens that may be entities, in the order of their ends.
-
-    They begin and end with a word, hold a clue, and never have two tokens in a row without one.
-    """
-    words = [token[0] for token in tokens]
-    is_word = [len(word) > 1 or word.isalnum() for word in words]
-    labelled = {label.end() for label in _BEFORE_PASSWORD.finditer(line)}
-    clued = [
-        "=" in words[max(place - 2, 0) : place]
-        or tokens[place].start() in labelled
-        or (word != "=" and bool(_CLUE.search(word)))
-        for place, word in enumerate(words)
-    ]
-    for last in range(len(words)):
-        if not is_word[last]:
-            continue
-        for first in range(last, max(last - MAX_TOKENS, -1), -1):
-            if first < last and not clued[first] and not clued[first + 1]:
-                break
-            if is_word[first] and (first < last or clued[last]):
-                span = line[tokens[first].start() : tokens[last].end()]
-                before, after = words[max(first - 4, 0) : first], words[last + 1 : last + 2]
-                features = _features(span, words[first : last + 1], before, after)
-                yield Segment(first, last + 1, features)
-
-
-def _features(span: str, words: list[str], before: list[str], after: list[str]) -> list[str]:
-    classes = _classes(span)
-    mix = "".join(kind for kind in "aA0" if kind in classes)
-    size = f"{min(len(words), 2)} {min(len(span) // 4, 8)}"
-    switches = min(len(_LETTER_DIGIT_BORDER.findall(classes)), 4)
-    cue = next((word.lower() for word in reversed(before) if word[0].isalnum()), "")
-    assigned = not {"=", ":"}.isdisjoint(before[-2:])
-    return [
-        f"shape {_shape(span)}",
-        f"outline {_ALPHANUMERIC_RUNS.sub('x', classes)[:24]}",
-        f"layout {classes[:24]}",
-        f"mix {mix} {size}",
-        f"switches {switches} {size}",
-        f"digits {mix} {min(len(digits_of(span)), 20)}",
-        f"plain words {sum(map(str.isalpha, words))}",
-        f"lone signs {sum(len(word) == 1 and not word.isalnum() for word in words)}",
-        f"checks {mix == '0' and is_card(span)} {is_ip(span)} {is_iban(span)}",
-        f"domain {bool(_DOMAIN_END.search(span))}",
-        f"prefix {span[:4]} {len(words) == 1}",
-        f"first {_shape(words[0])} {_shape(''.join(words[1:2]))}",
-        f"last {_shape(''.join(words[-2:-1]))} {_shape(words[-1])}",
-        f"before {_shape(''.join(before[-1:]))}",
-        f"after {_shape(''.join(after))}",
-        f"cue {cue}",
-        f"assigned {cue.rpartition('_')[2]} {assigned} {len(words) == 1}",
-    ]
-
-
-def _classes(text: str) -> str:
-    """The text with `a`, `A` or `0` for each letter and digit."""
-    return (text if text.isascii() else _OTHER_LETTERS.sub("a", text)).translate(_CLASSES)
-
-
-def _shape(text: str) -> str:
-    return _RUNS.sub(r"\1", _classes(text))[:24]
+MAX_TOKENS = 9
+# A segment's features depend on no more tokens than this on either side.
+CONTEXT_TOKENS = 6
+# What separates texts, so that none is the context of another.
+PADDING = "\n" * CONTEXT_TOKENS
+
+# Other signs belong to a word if at most two of them stand between its letters or digits.
+_SEPARATORS = "=:,;\"'<>@()[]{}"
+_IPV6_OR_TIME = re.compile(r":(?:[0-9A-Fa-f]{0,4}:){1,6}(?=[0-9A-Fa-f])")
+_SPACE, _WORD, _INNER_SIGN, _SEPARATOR = range(4)
+_LOWER, _UPPER, _DIGIT = map(ord, "aA0")
+# A mix has a bit each for lower case, upper case and digits.
+_ONLY_LOWER, _ONLY_DIGITS = 0b001, 0b100
+
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A factor for each of a token's first 24 characters; later ones do not count.
+_PLACES = np.append(np.random.default_rng(0).integers(0, 2**64, 24, np.uint64), np.uint64(0))
+
+
+class Tokens:
+    """The tokens of `text`, from `starts` up to `ends` in code points."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        codes, points = pd.factorize(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+        table = np.array([_described(chr(point)) for point in points], np.uint32).reshape(-1, 3)
+        roles = np.pad(table[:, 0].astype(np.uint8)[codes], 2)
+        for match in _IPV6_OR_TIME.finditer(text):
+            roles[match.start() + 2 : match.end() + 2] = _WORD
+
+        word, sign = roles == _WORD, roles == _INNER_SIGN
+        alone = word[1:-3] & word[3:-1]
+        paired = word[1:-3] & sign[3:-1] & word[4:] | word[:-4] & sign[1:-3] & word[3:-1]
+        word[2:-2] |= sign[2:-2] & (alone | paired)
+        visible, joined = roles[2:-2] != _SPACE, word[1:-2] & word[2:-1]
+        self.starts = np.flatnonzero(visible & ~joined[:-1])
+        self.ends = np.flatnonzero(visible & ~joined[1:]) + 1
+
+        # From here on, characters are counted without the spaces.
+        codes = codes[visible]
+        self._classes, self._lowered = table[:, 1][codes], table[:, 2][codes]
+        self._sizes = self.ends - self.starts
+        self._firsts = np.cumsum(self._sizes) - self._sizes
+
+    def features(self) -> Features:
+        """The features of all segments of up to MAX_TOKENS tokens."""
+        classes, sizes = self._classes, self._sizes
+        lower, upper, digit = (classes == kind for kind in (_LOWER, _UPPER, _DIGIT))
+        signs = np.where(lower | upper | digit, 1, classes)
+        place = np.arange(len(classes)) - np.repeat(self._firsts, sizes)
+        factors = _PLACES.take(place, mode="clip")
+        word, layout = (self._sums(own * factors) for own in (self._lowered, classes))
+        (shape, runs), (outline, _) = self._without_repeats(classes), self._without_repeats(signs)
+        flags = lower | upper.view(np.uint8) << 1 | digit.view(np.uint8) << 2
+        mix = np.bitwise_or.reduceat(flags, self._firsts)
+        spaced = self.starts != np.roll(self.ends, 1)
+        size, variety = np.minimum(sizes // 4, 8), np.minimum(runs // 2, 4)
+        head = self._edge(self._firsts, 1, 4)
+        tail, ending = (self._edge(self._firsts + sizes - 1, -1, count) for count in (3, 5))
+
+        # The cue is the last word before a segment, as `password` is in `"password": "...`.
+        cue, link = np.maximum(np.arange(len(sizes)) - 1, 0), np.zeros(len(sizes), np.uint64)
+        breaks, spaced_shape = classes[self._firsts] == ord("\n"), _key(shape, spaced)
+        for _ in range(3):
+            between = ((mix == 0) & ~breaks)[cue]
+            link = np.where(between, _key(link, spaced_shape[cue]), link)
+            cue = np.maximum(cue - between, 0)
+        name, cue_word, is_plain = tail[cue], ending[cue], outline * (mix == _ONLY_LOWER)
+        before, after = np.roll(shape, 1), np.roll(spaced_shape, -1)
+
+        first = [
+            (0 * size,),
+            (shape, after),
+            (before, spaced),
+            (word,),
+            (cue_word,),
+            (cue_word, np.roll(word, 1)[cue]),
+            (name, link != 0),
+            (name, link, is_plain),
+            (link, np.roll(shape, 1)[cue]),
+            (name, link, np.roll(shape, 1)[cue]),
+        ]
+        last = [(before, spaced_shape), (after,), (word,), (tail,), (np.roll(word, -1),)]
+        single = [
+            (head,),
+            (mix, size),
+            (variety, size),
+            (cue_word, link != 0),
+            (cue_word, np.roll(word, 1)[cue], is_plain),
+            (before, after),
+            (link, after),
+            (np.minimum(self._count(":"), 4),),
+        ]
+        whole = list(self._whole(spaced, mix, (shape, outline, layout)))
+        whole[0] += single
+        tables = [_keys(200, own) for own in whole]
+        return Features(_keys(1, first), _keys(100, last), tables, breaks)
+
+    def _whole(
+        self, spaced: np.ndarray, mix: np.ndarray, forms: tuple[np.ndarray, ...]
+    ) -> Iterator[list[tuple]]:
+        """For each length: the segments' forms, and what they hold and which checks they pass."""
+        digits = np.append(0, np.cumsum(self._count("0")))
+        luhn = self._luhn_sums(self._lowered[self._classes == _DIGIT] - _DIGIT)[:, digits]
+        checked = self._checked_starts(np.diff(digits))
+        plain_words = np.append(0, np.cumsum((mix > 0) & (mix < _ONLY_DIGITS) & spaced))
+        additions = [_key(form, spaced) for form in forms]
+        held, spaces = mix, np.zeros(len(mix), np.uint8)
+        for length in range(1, MAX_TOKENS + 1):
+            count = digits[length:] - digits[:-length]
+            checks = np.zeros(len(count), np.uint8)
+            cards = np.flatnonzero((held == _ONLY_DIGITS) & (count >= 12) & (count <= 19))
+            parity = digits[cards + length] & 1
+            checks[cards] = luhn[parity, cards + length] == luhn[parity, cards]
+            for number, (check, starts, longest) in enumerate(checked, 2):
+                for at in starts[starts < len(count)].tolist() if length <= longest else ():
+                    if check(self.text[self.starts[at] : self.ends[at + length - 1]]):
+                        checks[at] = number
+            contents = np.minimum(count, 20) << 8 | held << 4 | checks << 2 | np.minimum(spaces, 3)
+            prose = np.minimum(plain_words[length:] - plain_words[1:][: len(count)], 3)
+            yield [*((form,) for form in forms), (contents,), (prose << 2 | checks,)]
+            forms = [_key(form[:-1], more[length:]) for form, more in zip(forms, additions)]
+            held, spaces = held[:-1] | mix[length:], spaces[:-1] + spaced[length:]
+
+    def _checked_starts(self, digits: np.ndarray) -> list[tuple]:
+        """Each check, the tokens at which a text that passes it can begin, and its most tokens."""
+        opening = self._classes.take(self._firsts[:, None] + np.arange(3), mode="clip")
+        country = (opening[:, 0] == _UPPER) & (opening[:, 1] == _UPPER) & (opening[:, 2] == _DIGIT)
+        dotted = (self._count(".") == 3) & (digits == self._sizes - 3)
+        return [(is_ip, np.flatnonzero(dotted), 1), (is_iban, np.flatnonzero(country), MAX_TOKENS)]
+
+    @staticmethod
+    def _luhn_sums(values: np.ndarray) -> np.ndarray:
+        """Running Luhn sums of digits, with the even places doubled and with the odd ones."""
+        doubled, even = 2 * values - 9 * (values > 4), np.arange(len(values)) % 2 == 0
+        terms = np.stack([np.where(even, doubled, values), np.where(even, values, doubled)])
+        return np.pad(np.cumsum(terms, axis=1) % 10, ((0, 0), (1, 0)))
+
+    def _sums(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self._firsts)
+
+    def _count(self, kind: str) -> np.ndarray:
+        return self._sums((self._classes == ord(kind)).astype(np.int64))
+
+    def _without_repeats(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per token, a hash of its classes with each run as one, and the number of runs."""
+        opens = classes != np.roll(classes, 1)
+        opens[self._firsts] = True
+        firsts = np.cumsum(opens)[self._firsts] - 1
+        kept = classes[opens]
+        runs = np.diff(firsts, append=len(kept))
+        factors = _PLACES.take(np.arange(len(kept)) - np.repeat(firsts, runs), mode="clip")
+        return np.add.reduceat(kept * factors, firsts), runs
+
+    def _edge(self, origins: np.ndarray, direction: int, size: int) -> np.ndarray:
+        """Per token, a hash of so many characters from one of its ends."""
+        return sum(
+            self._lowered.take(origins + direction * step, mode="clip") * (step < self._sizes) * own
+            for step, own in enumerate(_PLACES[:size])
+        )
+
+
+def _described(char: str) -> tuple[int, int, int]:
+    """A character's role in tokens, its class in layouts, and its lower case."""
+    if char.isalnum():
+        kind = _DIGIT if "0" <= char <= "9" else _UPPER if char.isupper() else _LOWER
+        return _WORD, kind, ord(char.lower()[0])
+    if char == "\n" or char in _SEPARATORS:
+        return _SEPARATOR, ord(char), ord(char)
+    return _SPACE if char.isspace() else _WORD if char == "_" else _INNER_SIGN, ord(char), ord(char)
+
+
+def _key(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """A hash of several arrays, element by element."""
+    key = first
+    for other in others:
+        key = ((key ^ key >> np.uint64(29)) * _MULTIPLIER) ^ other.astype(np.uint64, copy=False)
+    return key
+
+
+def _keys(first_number: int, features: list[tuple]) -> np.ndarray:
+    """A row of keys for each kind of feature, which differ from those of any other kind."""
+    keys = np.empty((len(features), len(features[0][0])), np.uint64)
+    for number, (row, parts) in enumerate(zip(keys, features), first_number):
+        np.multiply(_key(np.array([number], np.uint64), *parts), _MULTIPLIER, out=row)
+    return keys

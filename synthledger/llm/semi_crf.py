@@ -1,15 +1,14 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over bounded segments.
 
-A labelling cuts a run of tokens into entities of some type and single tokens outside any entity.
-An entity scores the sum of its features' weights for its type, and an outside token scores 0.
-Dynamic programming over all labellings chooses borders and types together.
+A labelling cuts a run of tokens into entities of some kind and single tokens outside any entity.
+An entity scores the sum of its features' weights for its kind, and an outside token scores 0.
+Every segment is scored, in arrays, and dynamic programming chooses borders and kinds together.
 """
 
 from __future__ import annotations
 
-import random
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,101 +16,203 @@ import numpy as np
 
 MIN_FEATURE_USES = 3
 STEP_SIZE = 0.3
+# With this many slots per feature, few features lose their slot to a more frequent one.
+SLOTS_PER_FEATURE = 32
+
+
+class Features(NamedTuple):
+    """64-bit keys, with a row per kind of feature and a column per token.
+
+    An entity has the features `first` of its first token, `last` of its last, and `whole[n - 1]` of
+    its first if it has n tokens. It never holds a token that is one of the `breaks`, and the tokens
+    begin and end with such a one.
+    """
+
+    first: np.ndarray
+    last: np.ndarray
+    whole: list[np.ndarray]
+    breaks: np.ndarray
+
+    def tables(self) -> list[np.ndarray]:
+        return [self.first, self.last, *self.whole]
 
 
 class Segment(NamedTuple):
-    """A candidate entity: the tokens from `begin` up to `end`, and features of the whole span."""
+    """An entity from `begin` up to `end`."""
 
     begin: int
     end: int
-    features: list[str]
+    kind: int
+    score: float = 0.0
 
 
 class Example(NamedTuple):
-    """The candidates of a text in the order of their ends, and the type of each true entity."""
+    """Some lines of text, and their true entities in tokens."""
 
-    segments: list[Segment]
-    entities: dict[tuple[int, int], int]
+    features: Features
+    entities: list[Segment]
 
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """`weights` has a row for each feature, as numbered by `rows`, and a column for each type."""
+    """`weights` has a row for each of the feature `keys`, and a column for each of the `kinds`.
+
+    `slots` gives a key's row by its leading bits. Row 0, for unknown features, weighs nothing.
+    """
 
-    rows: dict[str, int]
+    kinds: tuple[str, ...]
+    keys: np.ndarray
+    slots: np.ndarray
     weights: np.ndarray
 
-    def known(self, segment: Segment) -> list[int]:
-        """The rows of a segment's features. Row 0 is a bias that every segment has."""
-        return [0, *filter(None, map(self.rows.get, segment.features))]
-
-    def decode(self, segments: Iterable[Segment]) -> list[tuple[int, int, int]]:
-        """Each (begin, end, type) of the best labelling, from candidates ordered by their ends."""
-        # For each number of tokens: the best score, and its entities as a linked list.
-        best = [(0.0, None)]
-        for segment in segments:
-            best.extend([best[-1]] * (segment.end + 1 - len(best)))
-            scores = self.weights[self.known(segment)].sum(axis=0)
-            kind = int(scores.argmax())
-            before, earlier = best[segment.begin]
-            if before + scores[kind] > best[-1][0]:
-                best[-1] = (before + scores[kind], (earlier, (segment.begin, segment.end, kind)))
-        entities, link = [], best[-1][1]
-        while link:
-            link, entity = link
-            entities.append(entity)
-        return entities[::-1]
-
-
-def fit(examples: Sequence[Example], types: int, epochs: int = 4) -> SemiCrf:
-    """Maximise the conditional likelihood of the examples' labellings with AdaGrad."""
-    uses = Counter(
-        feature
-        for example in examples
-        for feature in {name for segment in example.segments for name in segment.features}
-    )
-    frequent = sorted(name for name, count in uses.items() if count >= MIN_FEATURE_USES)
-    rows = {name: row for row, name in enumerate(frequent, 1)}
-    model = SemiCrf(rows, np.zeros((len(rows) + 1, types)))
-    squares = np.full_like(model.weights, 0.1)
-    prepared = [_prepared(model, example) for example in examples if example.segments]
-    for epoch in range(epochs):
-        random.Random(epoch).shuffle(prepared)
-        for borders, used, incidence, truth in prepared:
-            gradient = incidence.T @ (marginals(borders, incidence @ model.weights[used]) - truth)
+    def rows(self, features: Features) -> Features:
+        """The features with rows of `weights` in place of keys."""
+
+        def looked_up(keys: np.ndarray) -> np.ndarray:
+            rows = self.slots.take(_slot_of(keys, len(self.slots))).astype(np.intp)
+            return rows * (self.keys.take(rows) == keys)
+
+        first, last, *whole = map(looked_up, features.tables())
+        return Features(first, last, whole, features.breaks)
+
+    def scores(self, rows: Features) -> Iterator[np.ndarray]:
+        """For each length, the score of the segment from each token (row) as each kind (column)."""
+
+        def summed(table: np.ndarray) -> np.ndarray:
+            total = self.weights.take(table[0], axis=0)
+            for own in table[1:]:
+                total += self.weights.take(own, axis=0)
+            return total
+
+        first, last, breaks = summed(rows.first), summed(rows.last), np.flatnonzero(rows.breaks)
+        for further, whole in enumerate(rows.whole):
+            first[breaks[breaks >= further] - further] = -np.inf
+            total = summed(whole)
+            total += first[: len(total)]
+            total += last[further:]
+            yield total
+
+    def candidates(self, features: Features) -> Iterator[Segment]:
+        """The segments that score above 0. No other can beat leaving its tokens outside."""
+        for length, scores in enumerate(self.scores(self.rows(features)), 1):
+            for place in np.flatnonzero(scores > 0).tolist():
+                begin, kind = divmod(place, len(self.kinds))
+                yield Segment(begin, begin + length, kind, scores.item(place))
+
+
+def best_labelling(candidates: Iterable[Segment]) -> list[Segment]:
+    """The segments without overlap that have the highest total score, in order."""
+    # For rising ends: the best total up to there, and its entities as a linked list.
+    ends, best = [0], [(0.0, None)]
+    for segment in sorted(candidates, key=lambda own: (own.end, own)):
+        before, earlier = best[bisect_right(ends, segment.begin) - 1]
+        if before + segment.score > best[-1][0]:
+            ends.append(segment.end)
+            best.append((before + segment.score, (earlier, segment)))
+    entities, link = [], best[-1][1]
+    while link:
+        link, entity = link
+        entities.append(entity)
+    return entities[::-1]
+
+
+def fit(examples: Sequence[Example], kinds: Sequence[str], epochs: int = 4) -> SemiCrf:
+    """Maximise the conditional likelihood of the labellings with AdaGrad, a step per example."""
+    model = _untrained(examples, tuple(kinds))
+    prepared = [(model.rows(example.features), example.entities) for example in examples]
+    squares, random = np.full_like(model.weights, 0.1), np.random.default_rng(0)
+    for _ in range(epochs):
+        for index in random.permutation(len(prepared)):
+            used, gradient = _gradient(model, *prepared[index])
             squares[used] += gradient**2
             model.weights[used] -= STEP_SIZE * gradient / np.sqrt(squares[used])
+            model.weights[0] = 0
     return model
 
 
-def marginals(borders: Sequence[tuple[int, int]], scores: np.ndarray) -> np.ndarray:
-    """The probability of each candidate (row) and type (column), by the forward-backward pass."""
-    size = max(end for _, end in borders)
-    totals = np.logaddexp.reduce(scores, axis=1)
-    forward = _path_sums(borders, totals, size)
-    backward = _path_sums([(size - end, size - begin) for begin, end in borders], totals, size)
-    around = [forward[begin] + backward[size - end] for begin, end in borders]
-    return np.exp(scores + np.array(around)[:, None] - forward[size])
-
-
-def _path_sums(borders: Sequence[tuple[int, int]], totals: np.ndarray, size: int) -> list[float]:
-    """For each number of leading tokens, the log of the summed weight of all their labellings."""
-    sums = [0.0]
-    for (begin, end), total in sorted(zip(borders, totals), key=lambda pair: pair[0][1]):
-        sums.extend([sums[-1]] * (end + 1 - len(sums)))
-        sums[end] = np.logaddexp(sums[end], sums[begin] + total)
-    return sums + [sums[-1]] * (size + 1 - len(sums))
-
-
-def _prepared(model: SemiCrf, example: Example) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-    """An example's borders, the weight rows it uses, which candidate uses which, and its truth."""
-    borders = [(segment.begin, segment.end) for segment in example.segments]
-    known = [model.known(segment) for segment in example.segments]
-    used = np.unique(np.concatenate(known))
-    incidence = np.zeros((len(borders), len(used)), np.int8)
-    truth = np.zeros((len(borders), model.weights.shape[1]), np.int8)
-    for candidate, (border, rows) in enumerate(zip(borders, known)):
-        incidence[candidate, np.searchsorted(used, rows)] = 1
-        if border in example.entities:
-            truth[candidate, example.entities[border]] = 1
-    return borders, used, incidence, truth
+def marginals(scores: Sequence[np.ndarray], breaks: np.ndarray) -> list[np.ndarray]:
+    """The probabilities of the segments with these `SemiCrf.scores`, by forward-backward passes."""
+    size = len(breaks)
+    by_first, by_last = np.full((2, size, len(scores)), -np.inf)
+    for further, own in enumerate(scores):
+        peak = own.max(initial=0)
+        with np.errstate(divide="ignore"):
+            total = peak + np.log(np.exp(own - peak, dtype=float) @ np.ones(own.shape[1]))
+        by_first[: len(own), further] = by_last[further:, further] = total
+    forward = _path_sums(by_last, breaks)
+    backward = _path_sums(by_first[::-1], breaks[::-1])[::-1]
+    line_start = np.maximum.accumulate(np.arange(size) * breaks) + 1
+    before = forward[:-1] - backward[line_start]
+    return [
+        np.exp(own + (before[: len(own)] + backward[length:]).astype(own.dtype)[:, None])
+        for length, own in enumerate(scores, 1)
+    ]
+
+
+def _path_sums(by_last: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """At each border between tokens, the log weight of all labellings since the last break.
+
+    All lines advance together, one token per step.
+    """
+    tokens, sums = np.arange(len(breaks)), np.zeros(len(breaks) + 1)
+    depth = tokens - np.maximum.accumulate(tokens * breaks)
+    steps = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth)))
+    for at in steps[1:-1]:
+        begins = np.maximum(at[:, None] - np.arange(by_last.shape[1]), 0)
+        ways = np.column_stack([sums[at], sums[begins] + by_last[at]])
+        sums[at + 1] = np.logaddexp.reduce(ways, axis=1)
+    return sums
+
+
+def _gradient(model: SemiCrf, rows: Features, truth: list[Segment]) -> tuple[np.ndarray, ...]:
+    """The weight rows that an example pulls at, and the gradient of its loss there."""
+    errors = marginals(list(model.scores(rows)), rows.breaks)
+    for begin, end, kind, _ in truth:
+        errors[end - begin - 1][begin, kind] -= 1
+    at_first, at_last = np.zeros((2, *errors[0].shape), np.float32)
+    for further, own in enumerate(errors):
+        at_first[: len(own)] += own
+        at_last[further:] += own
+
+    places, pulls = [], []
+    for table, own in zip(rows.tables(), [at_first, at_last, *errors]):
+        felt = np.flatnonzero(np.abs(own) @ np.ones(own.shape[1], own.dtype) > 1e-4)
+        places.append(table[:, felt].ravel())
+        pulls += [own[felt]] * len(table)
+    used, place = np.unique(np.concatenate(places), return_inverse=True)
+    return used, np.column_stack([np.bincount(place, own) for own in np.concatenate(pulls).T])
+
+
+def _untrained(examples: Sequence[Example], kinds: tuple[str, ...]) -> SemiCrf:
+    """A model of the features that MIN_FEATURE_USES true entities have, or half the examples.
+
+    The former tell what an entity is like, and the latter what ordinary text is like.
+    """
+    of_entities = [
+        table[:, token]
+        for (first, last, whole, _), entities in examples
+        for begin, end, *_ in entities
+        for table, token in ((first, begin), (last, end - 1), (whole[end - begin - 1], begin))
+    ]
+    of_texts = [
+        np.unique(np.concatenate([table.ravel() for table in features.tables()]))
+        for features, _ in examples
+    ]
+    usual = _frequent(of_texts, max(MIN_FEATURE_USES, len(examples) // 2))
+    known = [usual, _frequent(of_entities, MIN_FEATURE_USES)]
+    keys = np.unique(np.concatenate([np.zeros(1, np.uint64), *known]))
+    slots = np.zeros(1 << (len(keys) * SLOTS_PER_FEATURE).bit_length(), np.int32)
+    for own in known:
+        slots[_slot_of(own, len(slots))] = np.searchsorted(keys, own)
+    return SemiCrf(kinds, keys, slots, np.zeros((len(keys), len(kinds)), np.float32))
+
+
+def _frequent(keys: list[np.ndarray], uses: int) -> np.ndarray:
+    """The keys that occur so often, the most frequent last."""
+    every = np.concatenate([np.zeros(0, np.uint64), *keys])
+    distinct, counts = np.unique(every, return_counts=True)
+    return distinct[counts >= uses][np.argsort(counts[counts >= uses], kind="stable")]
+
+
+def _slot_of(keys: np.ndarray, slots: int) -> np.ndarray:
+    return (keys >> np.uint64(65 - slots.bit_length())).view(np.int64)
