@@ -3,10 +3,14 @@
 A word that the model knows is scored by its log frequency in each language. Any other word is
 scored by its longest character n-grams of which the model knows one (Jauhiainen et al., "HeLI, a
 Word-Based Backoff Method for Language Identification", 2016).
+
+The model keeps every word and n-gram that it has seen, in tables. They are broadcast if they are
+small enough, and joined to the documents' distinct words otherwise; the scores are the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,111 +20,54 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from synthledger.llm.batches import over_texts, whole_text, with_fields
+from synthledger.functions.columns import column, let
+from synthledger.llm.batches import over_texts, slices, use_small_batches, whole_text
 from synthledger.llm.corpus import fraction, stored
 from synthledger.operators.joins import spread_join
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
-# Scripts without spaces have very long runs of letters; training cuts them into words of 64.
-_WORD = r"[\p{L}\p{M}]{1,64}"
+_LETTER = r"\p{L}"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
 _GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies of words and of n-grams: a row for each, and a column for each language."""
+    """Tables of each `item` with its `scores`, the log frequency in each of the `languages`."""
 
     languages: list[str]
-    words: pa.Array
-    word_scores: np.ndarray
-    grams: pd.Index
-    gram_scores: np.ndarray
+    words: DataFrame
+    grams: DataFrame
     longest_gram: int
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """`lang_pred` and `score` of each text."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self.languages:
-            lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-            sums = self._text_sums(texts)[lettered]
-            totals, scored, words = sums[:, :-2], sums[:, -2], np.maximum(sums[:, -1], 1)
-            # Words are not independent, so their evidence grows only with the root of their number.
-            odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(words)[:, None])
-            names[lettered] = np.array(self.languages, object)[totals.argmax(axis=1)]
-            scores[lettered] = scored / words / odds.sum(axis=1)
-        fields = [pa.array(names, pa.string()), pa.array(scores)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
-
-    def _text_sums(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its total in each language, its number of scored words, and of all words."""
-        tokens = pc.ascii_split_whitespace(texts)
-        distinct = tokens.flatten().dictionary_encode()
-        runs = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), _BETWEEN_WORDS)
-        words = runs.flatten().dictionary_encode()
-        per_token = _list_sums(runs, self._word_rows(words.dictionary), words.indices)
-        return _list_sums(tokens, per_token, distinct.indices)
-
-    def _word_rows(self, words: pa.Array) -> np.ndarray:
-        rows = np.zeros((len(words), len(self.languages) + 2))
-        real = pc.binary_length(words).to_numpy() > 0
-        place = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        known, unseen = place >= 0, real & (place < 0)
-        rows[known, :-2], rows[known, -2] = self.word_scores[place[known]], 1
-        rows[unseen, :-2], rows[unseen, -2] = self._backed_off(words.filter(unseen).to_pylist())
-        rows[:, -1] = real
-        return rows
-
-    def _backed_off(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's mean score over its longest known n-grams, and whether it has any."""
-        points = _code_points("".join(f" {word} " for word in words))
-        owner = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
-        scores = np.zeros((len(words), len(self.languages)))
-        found = np.zeros(len(words), np.int64)
-        for size in range(self.longest_gram, 0, -1):
-            keys = _gram_keys(points, size)
-            place, first = self.grams.get_indexer(keys), owner[: len(keys)]
-            usable = (place >= 0) & (first == owner[size - 1 :])
-            scores += _sums(first[usable], len(words), self.gram_scores, place[usable])
-            found += np.bincount(first[usable], minlength=len(words))
-            open_points = found[owner] == 0
-            points, owner = points[open_points], owner[open_points]
-        return scores / np.maximum(found, 1)[:, None], found > 0
 
-
-def train(
-    docs: DataFrame,
-    docs_per_language: int = 5_000,
-    max_words: int = 200_000,
-    max_grams: int = 200_000,
-    longest_gram: int = 4,
-) -> LanguageModel:
+def train(docs: DataFrame, docs_per_language: int = 5_000, longest_gram: int = 4) -> LanguageModel:
     """Count the words and n-grams of the `text`s of each `lang`; a null in either is skipped.
 
-    A language with more than `docs_per_language` documents is sampled down to about that many.
-    The model keeps the `max_words` words and `max_grams` n-grams that are most frequent in some
-    language, which bounds its size; rarer words back off like unseen ones.
+    A language with more than `docs_per_language` documents is sampled down to about that many, and
+    repeated rows each count. Words are runs of letters of any length, whatever their case.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     shares = labelled.groupBy("lang").agg((docs_per_language / F.count("*")).alias("share"))
     sample = spread_join(labelled, stored(shares), ["lang"], "inner").where(
         fraction(F.xxhash64("doc_id", "text")) < F.col("share")
     )
-    word = F.explode(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
-    words = stored(sample.select("lang", word.alias("item")).groupBy("lang", "item").count())
-    grams = stored(
-        words.select("lang", "count", F.explode(_grams("item", longest_gram)).alias("item"))
-        .where(F.col("item") != " ")
-        .groupBy("lang", "item")
-        .agg(F.sum("count").alias("count"))
+    total = F.sum("count").alias("count")
+    words = stored(_word_counts(sample, "lang").groupBy("lang", "item").agg(total))
+    languages = sorted(row.lang for row in words.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"lang names more than {MAX_LANGUAGES} languages")
+    in_words = words.select("lang", "count", _grams("item", longest_gram).alias("item"))
+    grams = stored(in_words.groupBy("lang", "item").agg(total))
+    return LanguageModel(
+        languages,
+        _log_frequencies(words, F.lit(0), languages),
+        _log_frequencies(grams, F.length("item"), languages),
+        longest_gram,
     )
-    languages = sorted(row.lang for row in words.select("lang").distinct().collect())
-    known_words, word_scores = _log_frequencies(words, F.lit(0), languages, max_words)
-    known_grams, gram_scores = _log_frequencies(grams, F.length("item"), languages, max_grams)
-    keys = [_gram_keys(_code_points(gram), len(gram))[0] for gram in known_grams.to_pylist()]
-    index = pd.Index(keys, dtype=np.uint64)
-    return LanguageModel(languages, known_words, word_scores, index, gram_scores, longest_gram)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,40 +77,170 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     so an unknown script scores 0. Ties go to the first language in the alphabet. A null text, a
     text without a letter and any text under a model that has learnt nothing give `und` and 0.
     Columns with those two names are replaced; other columns and repeated rows are kept, and an
-    empty table stays empty.
+    empty table stays empty. A text must fit in a task's memory about twenty times.
     """
-    return with_fields(docs, _prediction(model))
+    others = (F.col("row")[name].alias(name) for name in docs.drop("lang_pred", "score").columns)
+    return _judged(docs, model).select(*others, "lang_pred", "score")
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.4, wanted: list[str] | None = None
 ) -> DataFrame:
-    """The unchanged rows that `identify` gives a `wanted` language (any learnt one by default)."""
-    judged = docs.select(F.struct("*").alias("row"), _prediction(model).alias("guess"))
-    accepted = F.col("guess.lang_pred").isin(model.languages if wanted is None else wanted)
-    return judged.where(accepted & (F.col("guess.score") >= min_score)).select("row.*")
+    """The unchanged rows that `identify` gives a `wanted` language (any learnt one by default).
+
+    A model that has learnt nothing is refused, since it would drop the whole corpus.
+    """
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("the model knows no language; train it on documents that have a lang")
+    accepted = F.col("lang_pred").isin(model.languages if wanted is None else wanted)
+    return _judged(docs, model).where(accepted & (F.col("score") >= min_score)).select("row.*")
+
+
+def _judged(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each `row` with its prediction, from its text's `sums`.
 
+    Those are its total in each language, and then the numbers of its scored words and of all words.
+    """
+    row, width = F.struct(*map(column, docs.columns)).alias("row"), len(model.languages)
+    texts = docs.select(row, whole_text().alias("text"))
+    size = F.sum(F.octet_length("item") + 4 * width + 16)
+    if (model.words.union(model.grams).agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        shared = docs.sparkSession.sparkContext.broadcast(_Lookup.arrays(model))
+        sums = over_texts(lambda own: _Lookup(*shared.value).sums(own), "text", "array<double>")
+        summed = texts.withColumn("sums", sums)
+    else:
+        summed = _with_joined_sums(texts, model)
+
+    totals, scored = F.slice("sums", 1, width), F.get("sums", width)
+    best, words = F.array_max(totals), F.get("sums", width + 1)
+    name = F.get(F.lit(model.languages), F.array_position(totals, best).cast("int") - 1)
+    # Words are not independent, so their evidence grows only with the root of their number.
+    odds = F.aggregate(totals, F.lit(0.0), lambda odd, own: odd + F.exp((own - best) / words**0.5))
+    known = best.isNotNull() & (words > 0) & F.col("text").rlike(_LETTER)
+    return summed.select(
+        "row",
+        F.when(known, name).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(known, scored / words / odds).otherwise(0.0).alias("score"),
+    )
 
-def _prediction(model: LanguageModel) -> Column:
-    return over_texts(model.predict, whole_text(), "struct<lang_pred: string, score: double>")
+
+def _with_joined_sums(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows with `sums`. Each distinct word is scored once, and frequent ones are salted."""
+    scores = [F.col("scores")[at].cast("double") for at in range(len(model.languages))]
+    texts = stored(texts.withColumn("number", F.monotonically_increasing_id()))
+    uses = stored(_word_counts(texts, "number"))
+    unseen = uses.select("item").distinct().join(model.words, "item", "anti").toDF("word")
+    grams = unseen.withColumn("item", _grams("word", model.longest_gram))
+    backed_off = (
+        spread_join(grams, model.grams, ["item"], "inner")
+        .groupBy("word", F.length("item").alias("size"))
+        .agg(F.array(*map(F.avg, scores)).alias("scores"))
+        .groupBy(F.col("word").alias("item"))
+        .agg(F.max_by("scores", "size").alias("scores"))
+    )
+    scored = spread_join(uses, stored(model.words.unionByName(backed_off)), ["item"], "left")
+    terms = [*map(F.zeroifnull, scores), F.isnotnull("scores").cast("double"), F.lit(1.0)]
+    sums = F.array(*(F.sum(term * F.col("count")) for term in terms)).alias("sums")
+    return texts.join(scored.groupBy("number").agg(sums), "number", "left")
+
+
+@dataclass(frozen=True)
+class _Lookup:
+    """A model in a task's memory. The scores have a row for each item."""
+
+    words: pd.Index
+    word_scores: np.ndarray
+    grams: pd.Index
+    gram_scores: np.ndarray
+    longest_gram: int
+
+    @staticmethod
+    def arrays(model: LanguageModel) -> tuple:
+        """The fields for a model."""
+
+        def fetched(rows: DataFrame) -> tuple[list[str], np.ndarray]:
+            table = rows.toArrow()
+            scores = pc.list_flatten(table["scores"]).to_numpy()
+            return table["item"].to_pylist(), scores.reshape(len(table), len(model.languages))
+
+        (words, word_scores), (grams, gram_scores) = fetched(model.words), fetched(model.grams)
+        keys = [_gram_keys(_code_points(gram), len(gram))[0] for gram in grams]
+        indexes = pd.Index(words, dtype=object), pd.Index(keys, dtype=np.uint64)
+        return indexes[0], word_scores, indexes[1], gram_scores, model.longest_gram
+
+    def sums(self, texts: pa.Array) -> pa.Array:
+        """The `sums` of each text."""
+        owners, words = _words(texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        place = self.words.get_indexer(distinct)
+        rows, known = np.ones((len(distinct), self.word_scores.shape[1] + 2)), place >= 0
+        rows[known, :-2] = self.word_scores[place[known]]
+        rows[~known, :-2], rows[~known, -2] = self._backed_off(distinct[~known])
+        sums = _sums(owners, len(texts), rows, words.indices.to_numpy())
+        return pa.array(list(sums), pa.list_(pa.float64()))
+
+    def _backed_off(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's mean score over its longest known n-grams, and whether it has any."""
+        points = _code_points("".join(f" {word} " for word in words))
+        owner = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+        scores = np.zeros((len(words), self.gram_scores.shape[1]))
+        found = np.zeros(len(words), np.int64)
+        for size in range(self.longest_gram, 0, -1):
+            keys = _gram_keys(points, size)
+            place, first = self.grams.get_indexer(keys), owner[: len(keys)]
+            usable = (place >= 0) & (first == owner[size - 1 :])
+            scores += _sums(first[usable], len(words), self.gram_scores, place[usable])
+            found += np.bincount(first[usable], minlength=len(words))
+            open_points = found[owner] == 0
+            points, owner = points[open_points], owner[open_points]
+        return scores / np.maximum(found, 1)[:, None], found > 0
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The words of the texts, and before them each one's text. Training and prediction share it."""
+    tokens = pc.ascii_split_whitespace(texts)
+    distinct = tokens.flatten().dictionary_encode()
+    # Going through upper case also unites the two sigmas, and the Turkish forms of i.
+    runs = pc.split_pattern_regex(pc.utf8_lower(pc.utf8_upper(distinct.dictionary)), _BETWEEN_WORDS)
+    per_token = pa.ListArray.from_arrays(runs.offsets, runs.flatten().dictionary_encode())
+    used = per_token.take(distinct.indices)
+    owners = pc.list_parent_indices(tokens).take(pc.list_parent_indices(used))
+    words = used.flatten()
+    real = pc.not_equal(words.dictionary, "").take(words.indices)
+    return owners.filter(real).to_numpy(), words.filter(real)
+
+
+def _word_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Partial sums of the `count` of each word (`item`) per value of the column `key`."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
+            keys, (owners, words) = batch[key].dictionary_encode(), _words(batch["text"])
+            pairs = pa.table({key: keys.take(owners), "item": words}).group_by([key, "item"], False)
+            plain = {key: batch[key].type, "item": pa.string(), "count_all": pa.int64()}
+            yield from pairs.aggregate([([], "count_all")]).cast(pa.schema(plain)).to_batches()
+
+    use_small_batches()
+    columns = f"{key} {rows.schema[key].dataType.simpleString()}, item string, count_all long"
+    counted = rows.select(key, whole_text().alias("text")).mapInArrow(counts, columns)
+    return counted.withColumnRenamed("count_all", "count")
 
 
 def _grams(word: str, longest: int) -> Column:
-    """The n-grams of a word with a space on either side."""
-    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    """A row for each n-gram of a word with a space on either side, except for those spaces."""
 
-    def of_size(size: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length(word) + 3 - size)
-        grams = F.transform(starts, lambda start: F.substring(padded, start, size))
-        return F.when(F.length(word) + 2 >= size, grams).otherwise(F.array())
+    def of_all_sizes(chars: Column) -> Column:
+        sizes = [chars]
+        for further in range(1, longest):
+            following = F.slice(chars, further + 1, F.size(chars))
+            sizes.append(F.zip_with(sizes[-1], following, lambda head, tail: F.concat(head, tail)))
+        return F.filter(F.concat(*sizes), lambda gram: gram != " ")
 
-    return F.concat(*(of_size(size) for size in range(1, longest + 1)))
+    return F.explode(let(F.split(F.concat(F.lit(" "), word, F.lit(" ")), ""), of_all_sizes))
 
 
-def _log_frequencies(
-    counts: DataFrame, kind: Column, languages: list[str], limit: int
-) -> tuple[pa.Array, np.ndarray]:
-    """The `limit` most frequent items, with their log share of their `kind` in each language.
+def _log_frequencies(counts: DataFrame, kind: Column, languages: list[str]) -> DataFrame:
+    """Each item with its log share of its `kind` in each language.
 
     A language that lacks an item gets the same penalty as any other, so small ones gain nothing.
     """
@@ -172,17 +249,9 @@ def _log_frequencies(
     penalty = 0.1 / (totals.agg(F.max("total")).first()[0] or 1)
     share = F.col("count") / F.col("total")
     per_language = (F.max(F.when(F.col("lang") == name, share)) for name in languages)
-    shares = F.array(*(F.coalesce(own, F.lit(penalty)) for own in per_language))
-    frequent = (
-        spread_join(counts, totals, ["lang", "kind"], "inner")
-        .groupBy("item")
-        .agg(shares.cast("array<float>").alias("shares"), F.max(share).alias("peak"))
-        .orderBy(F.desc("peak"), "item")
-        .limit(limit)
-        .toArrow()
-    )
-    scores = np.log(pc.list_flatten(frequent["shares"]).to_numpy())
-    return frequent["item"].combine_chunks(), scores.reshape(len(frequent), len(languages))
+    scores = F.array(*(F.ln(F.coalesce(own, F.lit(penalty))) for own in per_language))
+    per_item = spread_join(counts, totals, ["lang", "kind"], "inner").groupBy("item")
+    return stored(per_item.agg(scores.cast("array<float>").alias("scores")))
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -197,11 +266,7 @@ def _gram_keys(points: np.ndarray, size: int) -> np.ndarray:
     return keys
 
 
-def _list_sums(lists: pa.ListArray, table: np.ndarray, rows: pa.Array) -> np.ndarray:
-    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    return _sums(owners, len(lists), table, rows.to_numpy())
-
-
 def _sums(owners: np.ndarray, size: int, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each of `size` owners, the sum of its `rows` of `table`."""
-    return np.column_stack([np.bincount(owners, values[rows], size) for values in table.T])
+    columns = [np.bincount(owners, values[rows], size) for values in table.T]
+    return np.array(columns, float).reshape(table.shape[1], size).T

@@ -1,55 +1,87 @@
+import math
+import re
 import zlib
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
 from synthledger.llm import jobs, language
 from tests.llm.support import documents
 from tests.support import input_records, records, tuples
 
+LONG_RUN = "kalama" * 20
 TRAINING = [
     (0, "kala kalama lamaka zuzu both", "ka"),
-    (1, "zuzo zozu zuzuzu uzuz zuzuz both", "zu"),
+    (1, f"zuzo zozu {LONG_RUN} uzuz both", "zu"),
     (2, "never learnt", None),
     (3, None, "xx"),
+    *[(4, "ΟΔΟΣ, İSTANBUL; ırmak-οδός", "el")] * 2,
 ]
+TEXTS = ["ZUZU!", "zuzuzo makala", "qzoq", "qhq", "οδος", "istanbul IRMAK", LONG_RUN, "kala 中文"]
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def trained(spark):
     return language.train(documents(spark, TRAINING))
 
 
-def guess(model, text):
-    (found,) = model.predict(pa.array([text])).to_pylist()
-    return found["lang_pred"], found["score"]
+@pytest.fixture(params=[language.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def model(request, trained, monkeypatch):
+    monkeypatch.setattr(language, "MAX_BROADCAST_BYTES", request.param)
+    return trained
 
 
-def test_a_known_word_outranks_its_letters(model):
-    assert model.languages == ["ka", "zu"]
-    assert guess(model, "ZUZU!")[0] == "ka"
+def guesses(model, texts):
+    rows = language.identify(documents(model.words.sparkSession, texts), model).orderBy("doc_id")
+    return [(row.lang_pred, row.score) for row in rows.select("lang_pred", "score").collect()]
 
 
-def test_unseen_words_back_off_to_ever_shorter_grams(model):
-    assert [guess(model, word)[0] for word in ("zuzuzo", "makala", "qzoq", "qmq")] == [
-        *("zu", "ka", "zu", "ka")
-    ]
+def plain_words(text):
+    return re.findall(r"[^\W\d_]+", text.translate(str.maketrans("İıςΣ", "iiσσ")).lower())
 
 
-def test_ties_and_unknown_scripts(model):
-    assert guess(model, "中文") == ("ka", 0.0)
-    assert guess(model, "kala 中文")[1] == pytest.approx(guess(model, "kala")[1] / 2, abs=0.05)
+def plain_items(word, size):
+    """The word itself for size 0, and otherwise its n-grams."""
+    grams = (f" {word} "[at : at + size] for at in range(len(word) + 3 - size))
+    return [gram for gram in grams if gram != " "] if size else [word]
 
 
-def test_the_whole_text_counts(model):
-    assert guess(model, "kala " * 100_000 + "zozu " * 200_000) == ("zu", 1.0)
+def plain_guess(text, names):
+    counts = {size: {name: Counter() for name in names} for size in (0, 4, 3, 2, 1)}
+    for size, own in counts.items():
+        for _, known, name in (row for row in TRAINING if all(row[1:])):
+            own[name].update(i for word in plain_words(known) for i in plain_items(word, size))
+    totals, scored, words = Counter(dict.fromkeys(names, 0)), 0, plain_words(text)
+    for word in words:
+        for size, own in counts.items():
+            if items := [i for i in plain_items(word, size) if any(c[i] for c in own.values())]:
+                penalty = 0.1 / max(count.total() for count in counts[size and 2].values())
+                for name, count in own.items():
+                    logs = [math.log(count[item] / count.total() or penalty) for item in items]
+                    totals[name] += sum(logs) / len(logs)
+                scored += 1
+                break
+    ((name, best),) = totals.most_common(1)
+    odds = sum(math.exp((total - best) / math.sqrt(len(words))) for total in totals.values())
+    return name, pytest.approx(scored / len(words) / odds, abs=1e-6)
 
 
-def test_the_model_is_bounded(spark):
-    small = language.train(documents(spark, TRAINING), max_words=2, max_grams=30)
-    assert (len(small.words), len(small.grams)) == (2, 30)
-    assert guess(small, "uzuz")[0] == "zu"
+def test_scores_equal_a_plain_backoff_model(model):
+    assert model.languages == ["el", "ka", "zu"]
+    found = guesses(model, TEXTS)
+    assert found == [plain_guess(text, model.languages) for text in TEXTS]
+    assert [name for name, _ in found[2:]] == ["zu", "ka", "el", "el", "zu", "ka"]
+
+
+def test_ties_unknown_scripts_and_the_end_of_a_long_text(model):
+    tie, unknown, long = guesses(model, ["both", "中文", "kala " * 100_000 + "zozu " * 200_000])
+    assert (tie, unknown, long) == (("ka", pytest.approx(0.5, abs=0.05)), ("el", 0.0), ("zu", 1.0))
+
+
+def test_every_word_is_kept_however_long(spark):
+    run = "é" * 50_000
+    words = language.train(documents(spark, [(0, f"{run} once", "fr")])).words
+    assert set(tuples(words.select("item"))) == {(run,), ("once",)}
 
 
 def test_odd_rows(model, odd_docs, no_docs):
@@ -62,7 +94,14 @@ def test_odd_rows(model, odd_docs, no_docs):
     kept = language.keep_identified(odd_docs, model, min_score=0)
     assert tuples(kept) == tuples(odd_docs.where("doc_id > 3 OR doc_id IS NULL"))
     assert not records(language.identify(no_docs, model))
-    assert guess(language.train(no_docs), "words") == ("und", 0.0)
+
+
+def test_a_model_without_languages_drops_no_corpus(odd_docs, no_docs):
+    blank = language.train(no_docs)
+    assert guesses(blank, ["words"]) == [("und", 0.0)]
+    assert not records(language.keep_identified(no_docs, blank))
+    with pytest.raises(ValueError, match="knows no language"):
+        language.keep_identified(odd_docs, blank)
 
 
 def test_job_is_accurate_on_held_out_documents(spark, data_dir):
