@@ -7,6 +7,8 @@ treated as the operator that the stage calls describes.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,19 @@ from synthledger.llm.jobs import read_table, tokenizer_path, training_tokens
 MIXTURE = mixing.Recipe(budget=0.8, target_entropy=1.0, max_epochs=1.0)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the documents that are clearly in none."""
-    return language.keep_identified(docs, language.train(docs))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that are clearly in none of the model's languages.
+
+    Without a model, one is learnt from `lang`. If that teaches nothing, as in a raw crawl, no
+    document can be judged: all stay, and a warning says so.
+    """
+    model = model or language.train(docs)
+    if not model.languages and not docs.isEmpty():
+        warnings.warn("no language can be learnt from lang, so none is filtered", stacklevel=2)
+        return docs
+    return language.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags, and bring `n_chars` up to date."""
-    return pii.redact(docs, pii.train(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data with tags, and bring `n_chars` up to date if there is one."""
+    sizes = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return pii.redact(docs, pii.train(docs)).withColumns(sizes)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
