@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from synthledger.llm import language
 from synthledger.llm.corpus import stored
-from tests.llm.support import documents, prose
+from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import records
 
 
@@ -42,8 +43,23 @@ def test_each_stage_takes_effect(spark, token_ids):
     assert tokens == {at: len(token_ids(row["text"])) for at, row in mixed.items()}
 
 
-def test_odd_rows(spark, odd_docs):
-    assert all(stage_results(spark, odd_docs))
+def test_odd_rows(spark, odd_docs, token_ids):
+    *kept, pieces = stage_results(spark, odd_docs.drop("n_chars"))
+    identified, distinct, redacted, mixed = (
+        Counter((row["doc_id"], row["text"]) for row in own) for own in kept
+    )
+    assert identified == Counter(row[:2] for row in ODD_ROWS[3:-1])
+    assert distinct == redacted == Counter(set(identified))
+    assert mixed and mixed <= redacted
+    assert sum(piece["length"] for piece in pieces) == sum(len(token_ids(t)) for _, t in mixed)
+
+
+def test_an_unlabelled_corpus_is_not_dropped(spark):
+    crawl = documents(spark, [prose(1, 50), "12 34"])
+    with pytest.warns(UserWarning, match="no language"):
+        assert corpus_pipeline.keep_known_languages(spark, crawl, "").count() == 2
+    model = language.train(documents(spark, [(0, prose(2, 500), "en")]))
+    assert corpus_pipeline.keep_known_languages(spark, crawl, "", model).count() == 1
 
 
 def test_a_run_leaves_only_its_sequences_and_spares_other_tables(spark, own_shared_dir):
