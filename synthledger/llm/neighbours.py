@@ -4,15 +4,19 @@ Each table hashes a vector by the slots that some Gaussian projections of it fal
 visits its own buckets and then those across the slot borders that it lies closest to (Lv et al.,
 "Multi-Probe LSH", 2007). The candidates of all tables are merged and ranked by exact distance.
 
-Rows are dealt by id to shards of bounded size, each with all tables, and queries meet the shards in
-bounded blocks. A crowded bucket is thus spread over all shards and needs no cap.
+Each vector is hashed once and shuffled once per table, and a query goes only to the cells that hold
+its buckets, so both shuffles grow in proportion to the rows. Many probes let few tables suffice. A
+crowded bucket is split over several cells and needs no cap.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import combinations, product
+from functools import partial
+from itertools import combinations, groupby, pairwise, product, repeat
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -20,9 +24,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from synthledger.llm.batches import use_small_batches
 from synthledger.llm.corpus import sample_of, stored
-from synthledger.session import cores
+from synthledger.operators.frames import labelled
+from synthledger.operators.joins import spread_join
+from synthledger.session import cores, shuffle_partitions
 
 BLOCK_BYTES = 32 << 20
 MAX_PERTURBED = 3
@@ -110,9 +118,9 @@ def tune(
     vectors: DataFrame,
     k: int = 10,
     target_recall: float = 0.98,
-    tables: int = 32,
+    tables: int = 4,
     projections: int = 12,
-    probes: int = 2048,
+    probes: int = 1024,
     sample_size: int = 100,
     seed: int = 0,
 ) -> Hashing:
@@ -156,7 +164,7 @@ def search(vectors: DataFrame, queries: DataFrame, hashing: Hashing, k: int = 10
     id, and a query never finds its own id. A query whose buckets hold fewer than `k` rows is
     answered by `exact_search`. An empty table on either side gives no rows.
     """
-    found = stored(_search(vectors, queries, k, hashing))
+    found = stored(_ranked(_bucket_hits(bucket_cells(vectors, queries, hashing, k), k), k))
     answered = found.where(F.col("rank") == k).select("query_id")
     short = stored(queries.join(answered.toDF("vec_id"), "vec_id", "anti"))
     if short.isEmpty():
@@ -165,8 +173,66 @@ def search(vectors: DataFrame, queries: DataFrame, hashing: Hashing, k: int = 10
 
 
 def exact_search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """As `search`, but with every row as a candidate."""
-    return _search(vectors, queries, k, None)
+    """As `search`, but with every row as a candidate: each block of queries meets each shard."""
+    shards = max(_blocks(vectors), cores(vectors.sparkSession))
+    blocks = _blocks(queries)
+
+    def dealt(parts: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+    def to_all(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    def search_shard(rows: pa.Table, block: pa.Table) -> pa.Table:
+        return _nearest(rows.sort_by("vec_id"), block, repeat(np.arange(len(rows))), k)
+
+    def grouped(rows: DataFrame, shard: Column, block: Column):
+        placed = rows.select("vec_id", "embedding", shard.alias("shard"), block.alias("block"))
+        # A stated number of tasks: Spark would merge these small but costly groups otherwise.
+        return placed.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
+
+    both = grouped(vectors, dealt(shards), to_all(blocks)).cogroup(
+        grouped(queries, to_all(shards), dealt(blocks))
+    )
+    return _ranked(both.applyInArrow(search_shard, from_arrow_schema(_HITS)), k)
+
+
+def bucket_cells(vectors: DataFrame, queries: DataFrame, hashing: Hashing, k: int) -> DataFrame:
+    """All that a search shuffles: vectors and queries, each with a `cell` and its `keys` there.
+
+    Of equal vectors, only the k + 1 lowest ids can ever be found, so only they are indexed.
+    """
+
+    def hashed(compute: Callable[[np.ndarray], Iterable[np.ndarray]]) -> Column:
+        def keys(embeddings: pa.Array) -> pa.Array:
+            return pa.array(list(compute(_matrix(embeddings))), pa.list_(pa.int64()))
+
+        return F.arrow_udf(keys, "array<long>").asNondeterministic()("embedding")
+
+    use_small_batches()
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    findable = vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    index = stored(findable.select("vec_id", "embedding", hashed(hashing.keys).alias("keys")))
+    entries, tables = index.withColumn("key", F.explode("keys")), len(hashing.multipliers)
+
+    cells = max(tables * _blocks(index), shuffle_partitions(vectors.sparkSession))
+    parts = F.ceil(F.count("*") / (tables * index.count() // cells + 1)).alias("parts")
+    buckets = stored(entries.groupBy("key").agg(parts))
+    cell = F.pmod(F.xxhash64("key", "part"), F.lit(cells)).alias("cell")
+    rows = (
+        spread_join(entries, stored(buckets.where(F.col("parts") > 1)), ["key"], "left")
+        .withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("vec_id"), "parts")))
+        .select(cell, F.array("key").alias("keys"), "vec_id", "embedding")
+    )
+    probed = hashed(partial(map, hashing.probe_keys))
+    probes = stored(queries.select("vec_id", F.explode(probed).alias("key")))
+    visits = (
+        spread_join(probes, buckets, ["key"], "inner")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .groupBy(cell, "vec_id")
+        .agg(F.collect_set("key").alias("keys"))
+    )
+    return labelled("asks", {False: rows, True: visits.join(queries, "vec_id")})
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -177,48 +243,52 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 class _Buckets:
-    """The rows of a shard by their bucket, for all tables."""
+    """The distinct `vectors` of a cell's entries, sorted by id, and which lie in which bucket."""
 
-    def __init__(self, keys: np.ndarray) -> None:
-        order = np.argsort(keys, axis=None)
+    def __init__(self, entries: pa.Table) -> None:
+        _, firsts, rows = np.unique(entries["vec_id"], return_index=True, return_inverse=True)
+        keys = pc.list_flatten(entries["keys"]).to_numpy()
+        order = np.argsort(keys)
         distinct, self._starts, self._sizes = np.unique(
-            keys.ravel()[order], return_index=True, return_counts=True
+            keys[order], return_index=True, return_counts=True
         )
-        self._keys, self._rows, self._count = pd.Index(distinct), order // keys.shape[1], len(keys)
+        self._keys, self._rows = pd.Index(distinct), rows[order]
+        self.vectors = entries.take(firsts).combine_chunks()
 
     def rows_in(self, keys: np.ndarray) -> np.ndarray:
         """The rows that lie in any of the buckets, each once, ascending."""
         buckets = self._keys.get_indexer(keys)
         starts, sizes = self._starts[buckets[buckets >= 0]], self._sizes[buckets[buckets >= 0]]
         entries = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        seen = np.zeros(self._count, bool)
+        seen = np.zeros(len(self.vectors), bool)
         seen[self._rows[entries]] = True
         return np.flatnonzero(seen)
 
 
-def _search(vectors: DataFrame, queries: DataFrame, k: int, hashing: Hashing | None) -> DataFrame:
-    shards = max(_blocks(vectors), cores(vectors.sparkSession))
-    blocks = _blocks(queries)
+def _bucket_hits(cells: DataFrame, k: int) -> DataFrame:
+    """Each query's `k` nearest rows per cell. A task holds one cell and streams its queries."""
 
-    def dealt(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            kinds = 2 * batch["cell"].to_numpy() + batch["asks"].to_numpy(zero_copy_only=False)
+            for low, high in pairwise([0, *(np.flatnonzero(np.diff(kinds)) + 1), len(batch)]):
+                yield kinds[low], batch[low:high]
 
-    def to_all(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kind, own in groupby(runs(batches), itemgetter(0)):
+            if kind % 2 == 0:
+                buckets = _Buckets(pa.Table.from_batches(rows for _, rows in own))
+                continue
+            for _, queries in own:
+                candidates = (buckets.rows_in(keys.values.to_numpy()) for keys in queries["keys"])
+                yield from _nearest(buckets.vectors, queries, candidates, k).to_batches()
 
-    def search_shard(rows: pa.Table, block: pa.Table) -> pa.Table:
-        return _nearest(rows.sort_by("vec_id"), block, k, hashing)
+    grouped = cells.repartition(shuffle_partitions(cells.sparkSession), "cell")
+    return grouped.sortWithinPartitions("cell", "asks").mapInArrow(hits, from_arrow_schema(_HITS))
 
-    def grouped(rows: DataFrame, shard: Column, block: Column):
-        placed = rows.select("vec_id", "embedding", shard.alias("shard"), block.alias("block"))
-        # A stated number of tasks: Spark would merge these small but costly groups otherwise.
-        return placed.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
 
-    hits = (
-        grouped(vectors, dealt(shards), to_all(blocks))
-        .cogroup(grouped(queries, to_all(shards), dealt(blocks)))
-        .applyInArrow(search_shard, "query_id long, vec_id long, score double")
-    )
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    hits = hits.repartition("query_id").dropDuplicates(["query_id", "vec_id"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -229,15 +299,15 @@ def _blocks(vectors: DataFrame) -> int:
     return 8 * numbers // BLOCK_BYTES + 1
 
 
-def _nearest(rows: pa.Table, queries: pa.Table, k: int, hashing: Hashing | None) -> pa.Table:
-    """The `k` nearest candidates of each query among `rows`, which are sorted by id."""
+def _nearest(
+    rows: pa.Table, queries: pa.Table | pa.RecordBatch, candidates: Iterable[np.ndarray], k: int
+) -> pa.Table:
+    """The `k` nearest of each query's `candidates` among `rows`, which are sorted by id."""
     if not len(rows) or not len(queries):
         return _HITS.empty_table()
     ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
-    buckets = hashing and _Buckets(hashing.keys(vectors))
-    hits = []
-    for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["embedding"])):
-        near = buckets.rows_in(hashing.probe_keys(query)) if hashing else np.arange(len(ids))
+    asked, hits = zip(queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), candidates), []
+    for query_id, query, near in asked:
         near = near[ids[near] != query_id]
         differences = vectors[near]
         differences -= query

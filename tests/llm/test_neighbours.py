@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -72,6 +73,32 @@ def test_recall_is_high_with_few_candidates(spark, clustered):
     assert np.isin(hashing.keys(points), hashing.probe_keys(points[1])).any(axis=1).mean() < 0.05
 
 
+def test_split_buckets_give_exactly_the_nearest_of_the_probed_rows(spark, clustered, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 2_000)
+    some = {at: clustered[at] for at in range(900)}
+    vectors, points = usable(spark, some.items()), np.array(list(some.values()))
+    hashing = replace(neighbours.Hashing.draw(24, 2, 4, 6, seed=0), width=40)
+    expected = {}
+    for query in range(0, 900, 100):
+        probed = np.isin(hashing.keys(points), hashing.probe_keys(points[query])).any(axis=1)
+        expected |= brute_force({at: some[at] for at in np.flatnonzero(probed)}, [query], k=5)
+    found = neighbours.search(vectors, vectors.where("vec_id % 100 = 0"), hashing, k=5)
+    assert scores(found) == pytest.approx(expected)
+
+
+def test_the_shuffle_grows_in_proportion_to_clustered_rows(spark, monkeypatch):
+    def shuffled(size):
+        draw = np.random.default_rng(size)
+        points = np.repeat(5 * draw.normal(size=(size // 50, 24)), 50, 0) + draw.random((size, 24))
+        vectors = usable(spark, enumerate(points.tolist()))
+        queries = vectors.where("vec_id % 100 = 0")
+        return neighbours.bucket_cells(vectors, queries, hashing, 10).count()
+
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 50_000)
+    hashing = replace(neighbours.Hashing.draw(24, 4, 12, 256, seed=0), width=6)
+    assert shuffled(4000) == pytest.approx(4 * shuffled(1000), rel=0.25)
+
+
 def test_odd_rows(spark):
     sound = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], -100: [2.0**100, 5.0]}
     unsound = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
