@@ -4,15 +4,20 @@ The share of good documents among the unlabelled ones is estimated first (Garg e
 Proportion Estimation and PU Learning", 2021). A linear model over statistics of the whole text then
 minimises the non-negative unbiased risk (Kiryo et al., "Positive-Unlabeled Learning with
 Non-Negative Risk Estimator", 2017).
+
+Two of the statistics are lexical: how many of a text's hashed words, and of its hashed character
+trigrams, are common in trusted texts. So that the risk gives them weight in any corpus, the
+unlabelled sample is joined by a few copies of its texts with random letters.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synthledger.llm.batches import over_texts, text_bytes
-from synthledger.llm.corpus import fraction
+from synthledger.llm.corpus import fraction, stored
 
 STEPS = 300
 STEP_SIZE = 0.05
 WEIGHT_DECAY = 1e-3
 MAX_DEVIATIONS = 6
-FEATURES = 15
+FEATURES = 17
+HASH_BITS = 18
+# A word or trigram is common if at least this share of the trusted texts has it, and three of them.
+COMMON_SHARE = 0.02
+SCRAMBLED_SHARE = 0.1
 
 # Kinds of bytes whose share of a text is a feature. Bytes above ASCII count as letters.
 _BYTE_KINDS = np.array(
@@ -49,8 +58,12 @@ _NOT_LETTERS = (string.punctuation + string.digits).encode()
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear model over standardised features, and the class prior that it was fitted with."""
+    """A linear model over standardised features, and the class prior that it was fitted with.
+
+    `common` tells for each hash of a word, and then of a trigram, whether trusted texts use it.
+    """
 
+    common: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
@@ -58,7 +71,7 @@ class QualityModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """A score from 0 to 1 for each text, given as bytes; 0 if it has no word."""
-        features = _feature_matrix(texts)
+        features = _feature_matrix(texts.to_pylist(), self.common)
         scores = _sigmoid(_design(features, self.centre, self.scale) @ self.weights)
         return pa.array(np.where(features.any(axis=1), scores, 0.0))
 
@@ -72,29 +85,40 @@ def train(
     """Fit a model on a sample of at most `max_examples` texts of each table.
 
     `prior` is the share of good documents among the unlabelled ones; by default it is estimated.
-    Null and wordless texts teach nothing. If either table has fewer than two other texts, the
-    model scores every text 0.5.
+    Repeated rows each count, and null and wordless texts teach nothing. If either table has fewer
+    than two other texts, the model scores every text 0.5.
     """
-    good, mixed = (_sampled_features(docs, max_examples) for docs in (positives, unlabelled))
+    trusted, others = (_sample(docs, max_examples) for docs in (positives, unlabelled))
+    uses, enough = _gram_uses(trusted), max(3, math.ceil(COMMON_SHARE * trusted.count()))
+    common = uses >= enough
+    # A trusted text must not vouch for its own words, or new texts would all look worse than it.
+    good, mixed = _features_of(trusted, uses > enough), _features_of(others, common)
     if min(len(good), len(mixed)) < 2:
-        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES + 1), 0.5)
+        blank = np.zeros(FEATURES)
+        return QualityModel(common, blank, blank + 1, np.append(blank, 0), 0.5)
+    few = others.where(fraction(F.xxhash64("text")) < SCRAMBLED_SHARE)
+    noise = _features_of(few, common, _scrambled)
+
     centre, scale = mixed.mean(axis=0), np.maximum(mixed.std(axis=0), 0.02)
-    good, mixed = _design(good, centre, scale), _design(mixed, centre, scale)
+    good, mixed, noise = (_design(own, centre, scale) for own in (good, mixed, noise))
     prior = estimate_prior(good, mixed) if prior is None else prior
-    return QualityModel(centre, scale, minimise_risk(good, mixed, prior), prior)
+    diluted = prior * len(mixed) / (len(mixed) + len(noise))
+    weights = minimise_risk(good, np.vstack([mixed, noise]), diluted)
+    return QualityModel(common, centre, scale, weights, prior)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row with a `score` from 0 to 1, judged by its whole `text` alone; higher is better.
 
     Null and wordless texts score 0. An earlier `score` column is replaced; other columns and
-    repeated rows are kept, and an empty table stays empty.
+    repeated rows are kept, and an empty table stays empty. A text must fit in a task's memory about
+    fifty times.
     """
     return docs.withColumn("score", over_texts(model.predict, text_bytes(), "double"))
 
 
-def text_features(text: bytes) -> list[float]:
-    """Statistics that tell prose from lists, spam and repetition; all 0 for a wordless text."""
+def text_features(text: bytes, common: np.ndarray) -> list[float]:
+    """Statistics that tell prose from lists, spam and gibberish; all 0 for a wordless text."""
     words = text.split()
     if not words:
         return [0.0] * FEATURES
@@ -111,6 +135,7 @@ def text_features(text: bytes) -> list[float]:
         (triples - len(set(zip(words, words[1:], words[2:])))) / len(words),
         1 - len(set(lines)) / len(lines),
         sum(line.endswith((b".", b"?", b'"')) for line in lines) / len(lines),
+        *(common[hashes].mean() for hashes in _gram_hashes(text)),
     ]
     return [*map(math.sqrt, shares), math.log(len(text) / len(words)), math.log1p(len(words))]
 
@@ -177,26 +202,64 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray)
     return weights
 
 
-def _sampled_features(docs: DataFrame, limit: int) -> np.ndarray:
-    """The features of at most `limit` texts, computed by the executors."""
+def _sample(docs: DataFrame, limit: int) -> DataFrame:
+    """The bytes of at most `limit` texts."""
+    draw = fraction(F.xxhash64("doc_id", "text")).alias("draw")
+    drawn = docs.select(draw, text_bytes().alias("text"))
+    drawn = drawn.where(F.col("draw") < limit / max(docs.count(), 1))
+    drawn = stored(drawn.withColumn("row", F.monotonically_increasing_id()))
+    lowest = drawn.select("draw", "row").orderBy("draw", "row").limit(limit)
+    return drawn.join(F.broadcast(lowest), "row", "semi").select("text")
+
+
+def _gram_uses(sample: DataFrame) -> np.ndarray:
+    """For each place of `_gram_hashes`, the number of texts that have it."""
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(2 << HASH_BITS, np.int64)
+        for text in (text for batch in batches for text in batch["text"].to_pylist()):
+            texts[np.concatenate(_gram_hashes(text))] += 1
+        yield pa.record_batch({"gram": np.flatnonzero(texts), "texts": texts[texts > 0]})
+
+    per_gram = sample.mapInArrow(tallies, "gram long, texts long").groupBy("gram")
+    grams, texts = per_gram.sum("texts").toArrow().columns
+    return np.bincount(grams.to_numpy(), texts.to_numpy(), 2 << HASH_BITS)
+
+
+def _gram_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places in `common` of a text's words and of their trigrams of bytes."""
+    words = text.lower().translate(None, _NOT_LETTERS).split() or [b"?"]
+    data = np.frombuffer(b" %b " % b" ".join(words), np.uint8).astype(np.uint32)
+    trigrams = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(0x9E3779B1)
+    hashes = np.fromiter(map(crc32, words), np.uint32, len(words))
+    return hashes >> (32 - HASH_BITS), trigrams >> (32 - HASH_BITS) | 1 << HASH_BITS
+
+
+def _scrambled(text: bytes) -> bytes:
+    """The text with random letters in place of its lower-case Latin ones."""
+    data, low, high = np.frombuffer(text, np.uint8), *b"az"
+    letters = np.random.default_rng(crc32(text)).integers(low, high + 1, len(data), np.uint8)
+    return np.where((data >= low) & (data <= high), letters, data).tobytes()
+
+
+def _features_of(
+    sample: DataFrame, common: np.ndarray, change: Callable[[bytes], bytes] = bytes
+) -> np.ndarray:
+    """The features of the sampled texts that have words, computed by the executors."""
 
     def listed(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_feature_matrix(texts)), pa.list_(pa.float64()))
-
-    drawn = docs.select(fraction(F.xxhash64("doc_id", "text")).alias("draw"), "text")
-    sample = (
-        drawn.where(F.col("draw") < limit / max(docs.count(), 1))
-        .select("draw", over_texts(listed, text_bytes(), "array<double>").alias("features"))
-        .orderBy("draw")
-        .limit(limit)
-        .toArrow()
-    )
-    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, FEATURES)
+        features = _feature_matrix(map(change, texts.to_pylist()), common)
+        return pa.array(list(features), pa.list_(pa.float64()))
+
+    rows = sample.select(over_texts(listed, F.col("text"), "array<double>").alias("features"))
+    features = pc.list_flatten(rows.toArrow()["features"]).to_numpy().reshape(-1, FEATURES)
+    # Sorted by a hash, so that the model does not depend on the order of the rows.
+    features = features[np.argsort([crc32(row) for row in features])]
     return features[features.any(axis=1)]
 
 
-def _feature_matrix(texts: pa.Array) -> np.ndarray:
-    return np.array([text_features(text) for text in texts.to_pylist()]).reshape(-1, FEATURES)
+def _feature_matrix(texts: Iterable[bytes], common: np.ndarray) -> np.ndarray:
+    return np.array([text_features(text, common) for text in texts]).reshape(-1, FEATURES)
 
 
 def _design(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:

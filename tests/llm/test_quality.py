@@ -1,6 +1,10 @@
+import random
+import re
 import zlib
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from synthledger.llm import jobs, quality
@@ -42,6 +46,28 @@ def test_junk_at_the_end_of_a_long_text_counts(spark):
     assert scores[0] > 0.5 > scores[1]
 
 
+def test_the_classes_are_divided_where_a_grid_search_finds_the_least_risk():
+    def risk(weights):
+        on_good, on_mixed = (np.mean(1 / (1 + np.exp(-own @ weights))) for own in samples)
+        return 0.5 * (1 - on_good) + max(0, on_mixed - 0.5 * on_good)
+
+    samples = [rows[:, [0, 3]] for rows in two_classes(0.5)[:2]]
+    best = min(product(np.linspace(-3, 3, 25), np.linspace(-8, 8, 65)), key=risk)
+    slope, offset = quality.minimise_risk(*samples, 0.5)
+    assert slope * best[0] > 0 and offset / slope == pytest.approx(best[1] / best[0], abs=0.25)
+
+
+def test_gibberish_in_the_form_of_prose_scores_low(spark, data_dir):
+    docs = jobs.read_table(spark, data_dir)
+    good = docs.join(jobs.read_table(spark, data_dir, "labels").where("quality = 1"), "doc_id")
+    model, draw = quality.train(good, docs), random.Random(0)
+    texts = [row.text for row in good.take(100)]
+    # Corrupted on purpose: every small letter becomes a random consonant.
+    junk = [re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), own) for own in texts]
+    scores = model.predict(pa.array([*texts, *junk], pa.binary())).to_numpy()
+    assert np.mean(scores[:100] > 0.5) >= 0.9 and scores[100:].max() < 0.5
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = records(quality.score(odd_docs, quality.train(odd_docs.where("doc_id > 5"), odd_docs)))
     assert len(rows) == len(ODD_ROWS)
