@@ -38,6 +38,8 @@ from synthledger.sources.inputs import input_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
+# Nearly equal weights, unless more than a quarter of a source would have to be repeated for that.
+EVEN_MIXTURE = mixing.Recipe(target_entropy=0.9999, max_epochs=1.25)
 QUALITY_EXAMPLES = 20_000
 REPORTED_COMPONENTS = 16
 # The pages carry no capture time of their own.
@@ -62,8 +64,9 @@ def training_tokens(tokenizer_dir: str | None = None) -> Column:
 def source_mixture(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """A mixture as large as the corpus, with 95% of the most entropy and at most four epochs."""
-    return mixing.schedule(read_table(spark, data_dir), training_tokens(tokenizer_dir))
+    """A mixture as large as the corpus, with its sources as even as EVEN_MIXTURE allows."""
+    docs = read_table(spark, data_dir)
+    return mixing.schedule(docs, training_tokens(tokenizer_dir), EVEN_MIXTURE)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,18 @@ def weights_at(exponent):
     return SIZES**exponent / (COUNTS @ SIZES**exponent)
 
 
+def plain_weights(sizes, recipe):
+    """Lower the exponent in small steps until the entropy is met or a source is used up."""
+    for exponent in np.linspace(1, 0, 20_001):
+        total = sum(size**exponent for size in sizes.values())
+        weights = {name: size**exponent / total for name, size in sizes.items()}
+        entropy = -sum(weight * math.log(weight, len(sizes)) for weight in weights.values())
+        epochs = max(recipe.budget * sizes.total() * weights[name] / sizes[name] for name in sizes)
+        if entropy >= recipe.target_entropy or epochs >= recipe.max_epochs:
+            break
+    return exponent, weights
+
+
 def test_the_exponent_meets_the_entropy():
     weights = weights_at(solve_exponent(SIZES, COUNTS, Recipe(1, 0.8, math.inf)))
     assert -COUNTS @ (weights * np.log(weights)) == pytest.approx(0.8 * math.log(6))
@@ -83,4 +95,16 @@ def test_job(spark, small_dir, token_ids):
     rows = records(jobs.source_mixture(spark, small_dir))
     assert all(row["n_tokens"] == sizes[row["doc_id"]] for row in rows)
     assert sum(row["n_tokens"] for row in rows) == pytest.approx(sum(sizes.values()), rel=0.05)
-    assert sum({row["source"]: row["weight"] for row in rows}.values()) == pytest.approx(1)
+
+    natural, mixed = Counter(), Counter()
+    for doc in docs:
+        natural[doc["source"]] += sizes[doc["doc_id"]]
+    for row in rows:
+        mixed[row["source"]] += row["n_tokens"]
+    exponent, weights = plain_weights(natural, jobs.EVEN_MIXTURE)
+    assert 0 < exponent < 0.9 and rows[0]["exponent"] == pytest.approx(exponent, abs=1e-4)
+    assert {row["source"]: row["weight"] for row in rows} == pytest.approx(weights, rel=1e-3)
+    for source, weight in weights.items():
+        longest = max(sizes[doc["doc_id"]] for doc in docs if doc["source"] == source)
+        assert abs(mixed[source] - weight * natural.total()) <= longest / 2 + 1
+    assert np.std(list(mixed.values())) < 0.9 * np.std(list(natural.values()))
