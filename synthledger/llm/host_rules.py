@@ -45,7 +45,7 @@ def judge(docs: DataFrame, host: Column, rules: Rules = Rules()) -> DataFrame:
     `host_rate` is the host's shrunk failure rate. A document is kept unless `base_failed` or
     `host_blocked`. A null text has no words, so it fails. Documents with a null host have no rate
     and are never blocked. Repeated rows and null ids count like any others, other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. A long text is counted whole, in one task's memory.
     """
     counted = stored(docs.select("doc_id", host.alias("host"), text_counts("text").alias("counts")))
     checked = counted.select("doc_id", "host", "counts.*").withColumns(_failures(rules))

@@ -37,7 +37,7 @@ def decompose(
     Returns `doc_id`, `start` (ids of the document before the piece), `length`, `doc_tokens` and
     `ids` (little-endian unsigned 32-bit numbers). A null or empty text is one piece, `end_id`.
     Every row is cut on its own, also a repeated one or one with a null id; other columns are
-    ignored, and an empty table gives no pieces.
+    ignored, and an empty table gives no pieces. A long text is encoded whole, in one task's memory.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

@@ -41,7 +41,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     Fingerprints that differ in at most `radius` bits are linked, and `component_id` is the lowest
     id that links lead to. Null and wordless texts have the fingerprint 0, which links like any
     other. Repeated rows each get their row; a null id names a component only if it has no other.
-    Other columns are ignored, and an empty table gives no rows.
+    Other columns are ignored, and an empty table gives no rows. A long text is hashed whole, in one
+    task's memory.
     """
     prints, classes = _classes(docs, shingle_words, radius)
     return spread_join(prints, classes.drop("doc"), ["fingerprint"], "inner").select(

@@ -72,7 +72,8 @@ def write_archives(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the lowest id (then
     URL) is a response and the others revisit it; exact repeats of that row are responses too. A
     null `html` is an empty payload, a null URL is `about:blank`, and a null id comes last. Other
-    columns are ignored, and an empty table gives an empty index. `captured_at` is in UTC.
+    columns are ignored, and an empty table gives an empty index. `captured_at` is in UTC. A long
+    page is written whole, and must fit in a task's memory.
 
     The index is kept in `folder/index`, which must not exist yet. Every attempt of a task writes
     archives under new names, so those of a lost executor are simply not in the index.

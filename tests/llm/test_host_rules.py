@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,20 @@ def test_a_large_bad_host_is_blocked_and_a_small_one_is_given_the_benefit(spark,
     assert kept == {host: good for host, (_, good) in hosts.items() if host != "spam"}
 
 
+def test_a_host_rate_is_the_mean_of_its_posterior(spark):
+    hosts = {f"site {number}": (number % 7 + 1, 12 - number % 5) for number in range(20)}
+    texts = {host: ["buy now"] * bad + [prose(1, 30)] * good for host, (bad, good) in hosts.items()}
+    docs = documents(spark, [(0, text, "en", host) for host in texts for text in texts[host]])
+    counts = [(bad + good, bad) for bad, good in hosts.values()]
+    mean, weight = host_rules.beta_prior(frame(spark, "documents long, failures long", counts))
+    rates = np.linspace(0, 1, 20_001)
+    for row in records(host_rules.judge(docs, docs.source)):
+        bad, good = hosts[row["host"]]
+        prior = rates ** (mean * weight - 1) * (1 - rates) ** ((1 - mean) * weight - 1)
+        posterior = prior * rates**bad * (1 - rates) ** good
+        assert row["host_rate"] == pytest.approx(np.average(rates, weights=posterior))
+
+
 def test_the_prior_is_recovered(spark):
     draw = random.Random(1)
     sizes = [draw.randint(1, 200) for _ in range(3000)]
