@@ -17,11 +17,9 @@ from pyspark.sql.types import StructType
 from synthledger import schemas
 from synthledger.jobs.common import MADE_UP, run_of, write_requests
 from synthledger.operators import claim_index, ingest, outbox
-from synthledger.operators.batched_fill import BATCHES_PER_CORE
 from synthledger.operators.checks import ACCEPTED
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG, SOURCE_ID
-from synthledger.session import cores
-from synthledger.sources.feeds import Feed, Source, bounded
+from synthledger.sources.feeds import FILE_ROWS, Feed, Source, bounded
 from synthledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from synthledger.sources.store import Store
 from synthledger.streaming import drain, views, writes
@@ -45,7 +43,7 @@ def _drain(
 ) -> Callable[..., StreamingQuery]:
     """Starts the drain of the input's queue, in waves that keep every core busy."""
     queue = _source(store.spark, data_dir, OUTBOX.name)
-    wave = batch_size * BATCHES_PER_CORE * cores(store.spark)
+    wave = drain.wave_items(store.spark, batch_size)
     items = bounded(store, queue, wave, key="id", min_triggers=min_batches)
     return partial(drain.start_drain, store, items, batch_size=batch_size)
 
@@ -136,7 +134,7 @@ def write_full_cycle(
 ) -> DataFrame:
     """Take requests through the checks and the queue to the ledger, and account for every one."""
     store = Store(spark, store_dir)
-    write_requests(store, data_dir, ingest.to_outbox(MADE_UP), feed=Feed(store, OUTBOX))
+    write_requests(store, data_dir, ingest.to_outbox(MADE_UP), feed=outbox.feed(store))
     drain.drain_queue(store, batch_size, interval_seconds=None)
     return _accounts(store, data_dir, still_queued=outbox.pending(store).select("id"))
 
@@ -149,9 +147,9 @@ def write_broker_cycle(
 ) -> DataFrame:
     """Take requests through the checks and the broker to the ledger, and account for every one."""
     store = Store(spark, store_dir)
-    feed = Feed(store, MESSAGES)
+    feed = Feed(store, MESSAGES, file_rows=min(batch_size, FILE_ROWS))
     write_requests(store, data_dir, ingest.to_broker(), feed=feed)
-    bodies = bounded(store, feed.source(), batch_size)
+    bodies = feed.source(max(1, batch_size // FILE_ROWS))
     writes.start_enrichment(store, bodies.stream(), MADE_UP).awaitTermination()
     refused = store.read(schemas.MESSAGE_QUARANTINE.name).select(SOURCE_ID)
     return _accounts(store, data_dir, quarantined=refused)

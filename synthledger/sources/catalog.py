@@ -14,7 +14,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from synthledger.functions.columns import quoted, text_literal
+from synthledger.functions.columns import text_literal
 from synthledger.session import cores, default_settings, shuffle_partitions
 from synthledger.sources.inputs import file_name, input_files
 from synthledger.sources.tables import Table

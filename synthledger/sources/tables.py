@@ -38,12 +38,14 @@ MAX_DIRECT_SEARCH_BYTES = 128 * 2**20
 # A small load into many partitions costs per file, not per byte, so it should use every core.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
-# A row group gets the smallest filter from 1 KB to 2 MB that errs for 1% of absent values at most.
+# A row group gets the smallest filter from 1 to 256 KB that errs for 1% of absent values at most,
+# and has no more rows than the largest can hold.
 _BLOOM_FILTERS = {
     "parquet.bloom.filter.enabled#{}": "true",
-    "parquet.bloom.filter.candidates.number#{}": "12",
+    "parquet.bloom.filter.candidates.number#{}": "9",
     "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.max.bytes": str(2 * 2**20),
+    "parquet.bloom.filter.max.bytes": str(256 * 2**10),
+    "parquet.block.row.count.limit": "200000",
 }
 
 # The fixed columns of Spark's binary file source.

@@ -11,11 +11,12 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from synthledger.operators import outbox
+from synthledger.operators.batched_fill import BATCHES_PER_CORE
 from synthledger.operators.entries import delivered_now
 from synthledger.operators.maintenance import merge_appends
 from synthledger.schemas import (
@@ -30,7 +31,7 @@ from synthledger.schemas import (
     record,
 )
 from synthledger.session import Stopwatch, cached, concurrently, cores
-from synthledger.sources.feeds import Source, stream_dir
+from synthledger.sources.feeds import FILE_ROWS, Source, stream_dir
 from synthledger.sources.inputs import small_table
 from synthledger.sources.store import Staged, Store
 from synthledger.sources.tables import BATCH, Change, TableDefinition
@@ -44,6 +45,7 @@ DEFAULT_BATCH_SIZE = 5000
 DEFAULT_INTERVAL_SECONDS = 2.0
 # Decoding is slow enough for even a small micro-batch to be worth several tasks.
 MIN_TASK_ITEMS = 250
+MAX_WAVE_BATCHES = 1024
 MAX_UNMERGED_APPENDS = 64
 
 DRAIN_LOG = TableDefinition(
@@ -60,10 +62,12 @@ def drain_queue(
 ) -> None:
     """Drain the store's own queue until stopped or, without an interval, until it is empty.
 
-    A trigger takes `max_files` of the queue's feed. Each micro-batch is acknowledged by receipts
-    that are committed together with its entries; once the backlog is gone, so are the items.
+    A trigger takes `max_files` of the queue's feed, by default as many as `wave_items` suggests.
+    Each micro-batch is acknowledged by receipts that are committed together with its entries; once
+    the backlog is gone, so are the items.
     """
     store.create(OUTBOX, OUTBOX_RECEIPTS)
+    max_files = max_files or max(1, wave_items(store.spark, batch_size) // FILE_ROWS)
     drain = _Drain(store, outbox.feed(store).source(max_files), batch_size, with_receipts=True)
     drain.start(StreamOptions(interval_seconds)).awaitTermination()
 
@@ -78,6 +82,11 @@ def start_drain(
     return _Drain(store, items, batch_size, with_receipts=False).start(options)
 
 
+def wave_items(spark: SparkSession, batch_size: int) -> int:
+    """How many items a trigger should take: enough to keep the cores busy, up to a limit."""
+    return batch_size * min(BATCHES_PER_CORE * cores(spark), MAX_WAVE_BATCHES)
+
+
 def drain_metrics(log: DataFrame) -> DataFrame:
     """One row of totals and rates from the drain's log. Only committed batches with items count."""
     committed = ~F.col("failed") & (F.col("items") > 0)

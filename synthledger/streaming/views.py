@@ -35,9 +35,7 @@ class Summary:
 
     def read(self, store: Store) -> DataFrame:
         """One row per key, also while a stream is running."""
-        _, appended = self._sizes(store)
-        rows = store.read(self.table.name)
-        return self.newest(rows) if appended or self._sizes(store)[1] else rows
+        return self.newest(store.read(self.table.name))
 
     def settle(self, store: Store) -> DataFrame:
         """Drop the outdated rows of a stream that has ended, and return the stored table."""
