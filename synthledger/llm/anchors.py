@@ -54,6 +54,7 @@ class Context(NamedTuple):
     key: int
     text: bytes
     lead: int
+    digest: int
     copies: int
     doc_id: int | None
     version: int
@@ -125,7 +126,7 @@ def scan_contexts(
         _merged(contexts)
         .repartition("key")
         .sortWithinPartitions("key", "first")
-        .select("key", "context", "lead", "copies", "first.*")
+        .select("key", "context", "lead", origin()["digest"].alias("digest"), "copies", "first.*")
         .mapInArrow(scan, columns)
     )
 

@@ -70,14 +70,20 @@ def source_mixture(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what goes when every 100-byte string is kept only where it first occurs."""
+    """Per document, what goes when every 100-byte string is kept only where it first occurs.
+
+    The last two columns tell the size and the source of the document's largest group of repeats.
+    """
+    docs = read_table(spark, data_dir).select("doc_id", "text")
     size = F.length(text_bytes()).cast("long")
-    return repeats.remove_repeats(read_table(spark, data_dir).select("doc_id", "text")).select(
+    return repeats.remove_repeats(docs, with_groups=True).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "occurrences",
+        "first_doc_id",
     )
 
 

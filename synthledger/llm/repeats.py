@@ -20,13 +20,19 @@ from synthledger.llm.anchors import MAX_CONTEXTS, Context
 from synthledger.llm.batches import text_bytes
 from synthledger.llm.corpus import document_key, stored, with_lookup
 from synthledger.llm.suffix_array import maximal_repeats
+from synthledger.operators.joins import spread_join
 
 _SPANS = "array<struct<start: int, end: int>>"
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_NO_GROUP = (None,) * 4
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 100, max_contexts: int = MAX_CONTEXTS
+    docs: DataFrame,
+    min_length: int = 100,
+    max_contexts: int = MAX_CONTEXTS,
+    *,
+    with_groups: bool = False,
 ) -> DataFrame:
     """Every row with `removed`, its maximal removed byte spans, and `kept`, the other bytes.
 
@@ -34,29 +40,38 @@ def remove_repeats(
     a document with a lower `doc_id`, or earlier in the same one. Strings never cross documents and
     are judged on the input. A cut can fall inside a character, so `kept` is binary.
 
+    `with_groups` adds the largest maximal repeat group that occurs in the row: its number of
+    `occurrences` in all rows, and the `first_doc_id` that has it (of tied groups, the lowest). Both
+    are null for a row without repeats. `repeat_groups` lists every group and occurrence instead.
+
     A null text is empty, and a null id is the lowest. Rows that agree in id and text are one
     document, and each gets its result; different texts under one id are ordered by their hashes.
     Columns named like the results are replaced, and an empty table stays empty. `max_contexts`
-    bounds the suffixes compared at once and does not affect the result.
+    bounds the suffixes compared at once and does not affect the result. A long text is scanned
+    whole, and must fit in a task's memory.
     """
     segments = anchors.shared_segments(docs, min_length)
     # All windows of all segments count as repeated, until the scan takes back those that are new.
     # That spares a join from its results to the other copies of each context.
+    contexts = anchors.spread_contexts(segments, min_length, max_contexts)
     new = anchors.scan_contexts(
-        anchors.spread_contexts(segments, min_length, max_contexts),
+        contexts,
         partial(_new_windows, min_length),
-        "doc_id long, version long, start int, windows int",
+        "doc_id long, version long, start int, windows int,"
+        " key long, digest long, occurrences long, first_doc_id long",
     )
     key = F.struct("doc_id", "version").cast(segments.schema["doc"].dataType)
     covered = F.arrow_udf(lambda marks: _covered_spans(marks, min_length), _SPANS)
     spans = stored(
         segments.select("doc", "starts", F.length("context") - (min_length - 1), F.lit(1))
-        .union(new.select(key, F.array("start"), "windows", F.lit(-1)))
+        .union(new.where("windows > 0").select(key, F.array("start"), "windows", F.lit(-1)))
         .toDF("doc", "starts", "windows", "weight")
         .groupBy("doc")
         .agg(F.collect_set(F.struct("starts", "windows", "weight")).alias("marks"))
         .select("doc", covered("marks").alias("removed"))
     )
+    if with_groups:
+        spans = stored(spans.join(_largest_groups(segments, contexts, new), "doc", "left"))
     return (
         with_lookup(docs, document_key(), spans)
         .withColumn("removed", F.coalesce("removed", F.array()))
@@ -78,19 +93,44 @@ def drop_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
 def _new_windows(min_length: int, contexts: list[Context]) -> Iterator[tuple]:
     """In each context's first occurrence, the runs of windows that no earlier repeat covers.
 
-    All repeats in a context contain its anchor, so together they cover one stretch of it.
+    All repeats in a context contain its anchor, so together they cover one stretch of it. If there
+    are any, the context's first row also names it and tells its largest group.
     """
     lefts, rights = [0] * len(contexts), [0] * len(contexts)
+    copies = [own.copies for own in contexts]
+    largest = [(-count, at) for at, count in enumerate(copies)]
     if len(contexts) > 1:
         for repeat in maximal_repeats([(own.text, own.lead) for own in contexts], min_length):
-            for later in sorted(repeat.members)[1:]:
+            first, *others = sorted(repeat.members)
+            group = (-sum(map(copies.__getitem__, repeat.members)), first)
+            largest[first] = min(largest[first], group)
+            for later in others:
                 lefts[later] = max(lefts[later], repeat.left)
                 rights[later] = max(rights[later], repeat.right)
-    for own, left, right in zip(contexts, lefts, rights):
+                largest[later] = min(largest[later], group)
+    for own, left, right, (negated, first) in zip(contexts, lefts, rights, largest):
         windows = len(own.text) - min_length + 1
         low, high = (own.lead - left, own.lead + right - min_length + 1) if left + right else (0, 0)
-        for run in filter(None, (range(low), range(high, windows))):
-            yield own.doc_id, own.version, own.start + run.start, len(run)
+        group = (own.key, own.digest, -negated, contexts[first].doc_id)
+        told = group if negated < -1 else _NO_GROUP
+        yield own.doc_id, own.version, own.start + high, windows - high, *told
+        if low:
+            yield own.doc_id, own.version, own.start, low, *_NO_GROUP
+
+
+def _largest_groups(segments: DataFrame, contexts: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Per `doc`, the largest of the groups of its segments, or of the parts they were cut into."""
+    group = F.struct((-F.col("occurrences")).alias("negated"), "first_doc_id").alias("group")
+    name = F.struct("key", "digest").cast(contexts.schema["origin"].dataType.simpleString())
+    groups = scanned.where(F.isnotnull("key")).select(name.alias("origin"), group)
+    parts = contexts.where("key != origin.key").select("origin", anchors.origin())
+    of_parts = spread_join(parts.toDF("whole", "origin"), groups, ["origin"], "inner")
+    largest = F.min("group").alias("group")
+    of_wholes = stored(of_parts.groupBy(F.col("whole").alias("origin")).agg(largest))
+    uses = segments.select(anchors.origin(), "doc")
+    per_doc = spread_join(uses, groups.union(of_wholes), ["origin"], "inner").groupBy("doc")
+    occurrences = (-F.col("group.negated")).alias("occurrences")
+    return per_doc.agg(largest).select("doc", occurrences, "group.first_doc_id")
 
 
 def _covered_spans(documents: pa.Array, min_length: int) -> pa.Array:

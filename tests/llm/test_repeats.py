@@ -32,6 +32,19 @@ def brute_force(texts, length=100):
         yield spans, bytes(byte for byte, removed in zip(text, gone) if not removed)
 
 
+def largest_groups(texts, length=100):
+    """For each text by id: the most occurrences of any of its windows, and where it is first."""
+    places, windows = defaultdict(list), {}
+    for doc_id, text in sorted(texts.items()):
+        data = text.encode()
+        windows[doc_id] = [data[start : start + length] for start in range(len(data) - length + 1)]
+        for window in windows[doc_id]:
+            places[window].append(doc_id)
+    for own in windows.values():
+        negated, first = min(((-len(places[w]), places[w][0]) for w in own), default=(0, None))
+        yield (-negated, first) if negated < -1 else (None, None)
+
+
 def tangled_texts(seed):
     """Edited copies, shared passages of borderline lengths, periodic text and a common line."""
     draw = random.Random(seed)
@@ -82,8 +95,10 @@ def test_every_window_lies_in_one_segment_and_equal_windows_choose_alike():
 @pytest.mark.parametrize(("length", "max_contexts"), [(100, 500), (100, 3), (40, 10)])
 def test_removal_equals_brute_force(spark, as_if_large, length, max_contexts):
     texts = tangled_texts(length + max_contexts)
-    found = remove_repeats(documents(spark, texts), length, max_contexts)
+    found = remove_repeats(documents(spark, texts), length, max_contexts, with_groups=True)
     assert results(found) == list(brute_force(texts, length))
+    groups = found.orderBy("doc_id").select("occurrences", "first_doc_id").collect()
+    assert groups == list(largest_groups(dict(enumerate(texts)), length))
 
 
 def test_no_key_keeps_more_contexts_than_allowed_and_copies_are_split_once(spark):
@@ -160,5 +175,7 @@ def test_job(spark, small_dir):
         }
         for doc, (spans, kept) in zip(docs, brute_force(doc["text"] for doc in docs))
     ]
+    for row, group in zip(expected, largest_groups({doc["doc_id"]: doc["text"] for doc in docs})):
+        row["occurrences"], row["first_doc_id"] = group
     assert any(row["n_removed"] for row in expected)
     assert records(jobs.repeated_passages(spark, small_dir).orderBy("doc_id")) == expected
