@@ -44,8 +44,8 @@ def clear(store: Store, *, checks: bool = True, ledger: bool = True, drop: bool
     """Empty or drop the check tables, the ledger or both.
 
     The records and run ids of checked writes and all unread feeds go with the checks, and the run
-    ids of fills with the ledger. The saga log always stays. A stream reads its input anew only when
-    all tables that it has written are emptied.
+    ids of fills with the ledger. Logs always stay. A stream reads its input anew only when all
+    other tables that it has written are emptied.
     """
     tables = [*CHECK_TABLES, *_WRITE_RECORDS] if checks else []
     if ledger:

@@ -145,9 +145,9 @@ class CheckedWriter:
             staged = self.stage(self.judge(requests), run_id)
             (delivered,) = (change.added for change in staged.changes if change.table == name)
             self.store.commit(staged.changes, {**staged.progress, run: delivered})
-        if feed:
-            (path,) = self.store.progress(run)
+        for path in self.store.progress(run) if feed else ():
             feed.publish(self.store.table(name).at([path]).read(), path)
+            self.store.commit([], {run: []})
 
     def judge(self, requests: DataFrame) -> DataFrame:
         """The requests with their `key_hash` and `outcome`, given the claims as they are now."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,9 @@ def copy_in_pages(
 
     Keys may lie anywhere in the source, so a filter per page would scan it again and again. Instead
     one scan without a shuffle deals the unfinished pages into scratch folders. Each is then
-    regrouped, written and committed before the next begins. A later call goes on after the last
-    committed page; the source must not have changed by then.
+    regrouped, written and committed before the next begins. A scan that fails is tried for half as
+    many pages, so those before a bad row are saved too. A later call goes on after the last
+    committed page; the rows of finished pages must not have changed by then.
     """
     if pages < 1:
         raise ValueError("a copy needs at least one page")
@@ -46,24 +49,41 @@ def copy_in_pages(
     if store.progress(run) is None:
         emptied = Change(target.name, retired=store.table(target.name).paths)
         store.commit([emptied], {f"{run} borders": _borders(source, key, pages), run: 0})
-    borders = store.progress(f"{run} borders")
-    todo = range(store.progress(run), len(borders) + 1)
-    if not todo:
-        return
-
-    value, limits = column(key), [F.lit(text).cast(source.schema[key].dataType) for text in borders]
-    rows = source.where((value > limits[todo.start - 1]) | value.isNull()) if todo.start else source
-    with temporary_dir(spark) as dealt:
-        with default_settings(source.sparkSession, WIDE_ROWS):
-            rows.withColumn(BATCH, _page_of(value, limits, todo)).write.parquet(dealt, None, BATCH)
-        for page in todo:
-            folder, changes = f"{BATCH}={page}", []
-            if Folder(spark, dealt).contains(folder):
-                own = spark.read.schema(source.schema).parquet(f"{dealt}/{folder}")
-                changes.append(store.table(target.name).append(own))
-            store.commit(changes, {run: page + 1})
-            log.info("%s: page %d of %d committed", target.name, page + 1, todo.stop)
-            yield page + 1
+    kind = source.schema[key].dataType
+    limits = [F.lit(text).cast(kind) for text in store.progress(f"{run} borders")]
+    todo = wave = range(store.progress(run), len(limits) + 1)
+    while todo:
+        with temporary_dir(spark) as folder:
+            try:
+                dealt = _deal(source, column(key), limits, wave, folder)
+            except (PySparkException, Py4JJavaError):
+                if len(wave) == 1:
+                    raise
+                wave = wave[: len(wave) // 2]
+                continue
+            for page, rows in zip(wave, dealt):
+                changes = [] if rows is None else [store.table(target.name).append(rows)]
+                store.commit(changes, {run: page + 1})
+                log.info("%s: page %d of %d committed", target.name, page + 1, todo.stop)
+                yield page + 1
+        todo = todo[len(wave) :]
+        wave = todo[: len(wave)]
+
+
+def _deal(
+    source: DataFrame, value: Column, limits: list[Column], pages: range, folder: str
+) -> Iterator[DataFrame | None]:
+    """Write the rows of some pages to `folder`; give each page's rows there, or None for none."""
+    rows, spark = source, source.sparkSession
+    if pages.start:
+        rows = rows.where((value > limits[pages.start - 1]) | value.isNull())
+    if pages.stop <= len(limits):
+        rows = rows.where(value <= limits[pages[-1]])
+    with default_settings(spark, WIDE_ROWS):
+        rows.withColumn(BATCH, _page_of(value, limits, pages)).write.parquet(folder, None, BATCH)
+    written, reader = Folder(spark, folder).names_in("."), spark.read.schema(source.schema)
+    names = (f"{BATCH}={page}" for page in pages)
+    return (reader.parquet(f"{folder}/{name}") if name in written else None for name in names)
 
 
 def _borders(source: DataFrame, key: str, pages: int) -> list[str]:

@@ -104,10 +104,11 @@ def test_a_stopped_copy_resumes_without_loss_or_repeats(spark, store, pages, sto
     assert tuples(store.read("copy")) == tuples(source)
 
 
-def test_a_failure_in_the_third_page_keeps_the_first_two(spark, store, own_shared_dir):
+@pytest.mark.parametrize("fault", ["NULL", "raise_error('the source holds a null')"])
+def test_a_failure_in_the_third_page_keeps_the_first_two(spark, store, own_shared_dir, fault):
     source = spark.range(400).selectExpr("id", "id AS value")
     target = TableDefinition("copy", source.schema, Layout.of(Bucket("id", 2)))
-    broken = source.withColumn("value", F.nullif("value", F.lit(250)))
+    broken = source.withColumn("value", F.expr(f"if(id = 250, {fault}, id)"))
     with pytest.raises(Exception, match="holds a null"):
         list(copy_in_pages(store, broken, target, "id", "run", pages=4))
     assert tuples(store.read("copy")) == tuples(source.where("id <= 200"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from synthledger import schemas
 from synthledger.jobs import streams as jobs
@@ -176,6 +177,23 @@ def test_an_item_stays_queued_although_its_request_id_was_delivered_before(spark
     assert list(tuples(outbox.decode(outbox.pending(store)).select("registrar_id"))) == [("b",)]
 
 
+def test_a_repeated_run_is_not_published_again_to_an_emptied_queue(spark, store):
+    writer = ingest.CheckedWriter(store, ingest.to_outbox(MADE_UP))
+    requests = frame(spark, schemas.WRITE_REQUEST, [request(1, "a")])
+    for expected in (1, 0):
+        writer.write(requests, "run", outbox.feed(store))
+        assert outbox.feed(store).source().read().count() == expected
+        store.truncate(OUTBOX.name)
+
+
+@pytest.mark.parametrize("name", ["consistency_check", "saga_status", "outbox_restart"])
+def test_an_empty_input_gives_no_rows(spark, tmp_path, name):
+    for table in (CLAIMS, LEDGER, OUTBOX, SAGA_LOG):
+        empty = to_arrow_schema(table.schema).empty_table()
+        pq.write_table(empty, tmp_path / f"{table.name}.parquet")
+    assert not getattr(jobs, f"stream_{name}")(spark, str(tmp_path)).collect()
+
+
 def test_twenty_batches_of_statuses_are_not_rewritten_twenty_times(spark, store):
     log = spark.range(2000).selectExpr(
         "md5(string(id DIV 2)) AS saga_id",
