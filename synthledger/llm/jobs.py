@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from synthledger.llm import (
 from synthledger.llm.alignment import Aligner
 from synthledger.llm.batches import text_bytes, whole_text
 from synthledger.llm.chat_templates import INSTRUCT
-from synthledger.llm.corpus import sample_of, stored
+from synthledger.llm.corpus import sample_of, stored, stored_alone
 from synthledger.llm.tokens import token_count
 from synthledger.session import scratch_dir
 from synthledger.sources.inputs import input_path
@@ -46,6 +48,16 @@ REPORTED_COMPONENTS = 16
 CAPTURED_AT = dt.datetime(2024, 7, 1)
 
 
+def _leaving_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job whose working tables are larger than the corpus: remove them when it is done."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        return stored_alone(spark, lambda: job(spark, *arguments, **options))
+
+    return run
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the folder."""
     return spark.read.parquet(input_path(data_dir, name))
@@ -69,6 +81,7 @@ def source_mixture(
     return mixing.schedule(docs, training_tokens(tokenizer_dir), EVEN_MIXTURE)
 
 
+@_leaving_only_its_result
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what goes when every 100-byte string is kept only where it first occurs.
 
@@ -179,6 +192,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return chat.digests(chat.format_conversations(turns, chat.Formatter(INSTRUCT)), INSTRUCT)
 
 
+@_leaving_only_its_result
 def token_alignment(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
