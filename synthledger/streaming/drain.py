@@ -46,6 +46,7 @@ DEFAULT_INTERVAL_SECONDS = 2.0
 # Decoding is slow enough for even a small micro-batch to be worth several tasks.
 MIN_TASK_ITEMS = 250
 MAX_WAVE_BATCHES = 1024
+MAX_WAVE_FILES = MAX_WAVE_BATCHES * DEFAULT_BATCH_SIZE // FILE_ROWS
 MAX_UNMERGED_APPENDS = 64
 
 DRAIN_LOG = TableDefinition(
@@ -62,12 +63,12 @@ def drain_queue(
 ) -> None:
     """Drain the store's own queue until stopped or, without an interval, until it is empty.
 
-    A trigger takes `max_files` of the queue's feed, by default as many as `wave_items` suggests.
+    A trigger takes `max_files` of the queue's feed, by default one per core up to MAX_WAVE_FILES.
     Each micro-batch is acknowledged by receipts that are committed together with its entries; once
     the backlog is gone, so are the items.
     """
     store.create(OUTBOX, OUTBOX_RECEIPTS)
-    max_files = max_files or max(1, wave_items(store.spark, batch_size) // FILE_ROWS)
+    max_files = max_files or min(cores(store.spark), MAX_WAVE_FILES)
     drain = _Drain(store, outbox.feed(store).source(max_files), batch_size, with_receipts=True)
     drain.start(StreamOptions(interval_seconds)).awaitTermination()
 

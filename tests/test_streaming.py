@@ -143,7 +143,7 @@ def test_the_drain_merges_its_small_files_and_passes_batches_without_entries(sto
 
 
 def test_the_drain_acknowledges_each_batch_without_reading_the_ledger(spark, store, monkeypatch):
-    writer, feed = ingest.CheckedWriter(store, ingest.to_outbox(MADE_UP)), Feed(store, OUTBOX)
+    writer, feed = ingest.CheckedWriter(store, ingest.to_outbox(MADE_UP)), outbox.feed(store)
     requests = [request(number, str(number)) for number in range(5)]
     writer.write(frame(spark, schemas.WRITE_REQUEST, requests), "run", feed)
     waiting, commit = [], store.commit
