@@ -33,6 +33,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job that writes several tables per batch uses more than the default 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Otherwise every stream gets a class loader of its own, and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     **WIDE_ROWS,
 }
 

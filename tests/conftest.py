@@ -22,8 +22,7 @@ def spark():
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
-            # Streams and new sessions share compiled code, and files get no checksum files.
-            "spark.sql.artifact.isolation.enabled": "false",
+            # Files get no checksum files.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # A zone with daylight saving shows up any arithmetic that depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
