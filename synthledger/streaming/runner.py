@@ -13,7 +13,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from synthledger.session import WIDE_ROWS, default_settings, discarding_intermediates
+from synthledger.session import (
+    WIDE_ROWS,
+    cores,
+    default_settings,
+    discarding_intermediates,
+    is_single_process,
+)
 from synthledger.sources.store import Staged, Store
 from synthledger.sources.tables import Change
 
@@ -86,7 +92,11 @@ def start_stream(
     else:
         interval = f"{round(options.interval_seconds * 1000)} milliseconds"
         writer = writer.trigger(processingTime=interval)
-    with default_settings(stream.sparkSession, WIDE_ROWS | (_LARGE_STATE if stateful else {})):
+    settings = WIDE_ROWS | (_LARGE_STATE if stateful else {})
+    if stateful and is_single_process(store.spark):
+        # Every trigger commits each state partition, and one machine gains nothing from 200.
+        settings["spark.sql.shuffle.partitions"] = str(cores(store.spark))
+    with default_settings(stream.sparkSession, settings):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
