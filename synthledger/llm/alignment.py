@@ -24,6 +24,7 @@ from synthledger.llm.corpus import stored
 from synthledger.llm.tokens import ID_BYTES, recut, value_borders
 from synthledger.llm.vocabularies import Vocabulary
 from synthledger.operators.joins import spread_join
+from synthledger.session import default_settings
 
 # Up to this many pairs of ids, at 17 bytes each, their counts are broadcast rather than joined.
 MAX_BROADCAST_PAIRS = 2_000_000
@@ -34,6 +35,8 @@ _PAIR = ["a_id", "b_id"]
 _DOCUMENT = "row long, doc_id long"
 _GROUPS = f"{_DOCUMENT}, n_a long, n_b long, n_groups long, n_links long, groups string"
 _OFFSET_BITS = 32
+# Ids are very unevenly frequent, of which the default codec takes no advantage.
+_ENTROPY_CODED = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ class Aligner:
         spaced = F.concat(F.lit(" "), F.nullif(F.try_validate_utf8("text"), F.lit("")))
         texts = docs.select(F.col("doc_id").cast("long"), spaced.alias("text")).fillna({"text": ""})
         encoded = texts.mapInArrow(encode, "doc_id long, a_ids binary, b_ids binary")
-        return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
+        with default_settings(docs.sparkSession, _ENTROPY_CODED):
+            return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
 
     def links(self, encoded: DataFrame) -> DataFrame:
         """Every link: its document, the `end` of its bytes, and each token's index and id."""
