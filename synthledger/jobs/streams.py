@@ -178,7 +178,7 @@ def stream_consistency_check(
     """Confirm writes by matching the streams of claims and of entries within 30 seconds."""
     store, claims = Store(spark, store_dir), _source(spark, data_dir, CLAIMS.name)
     entries = _source(spark, data_dir, LEDGER.name, *schemas.BUSINESS_KEY, "ingested_at")
-    sides = (bounded(store, side, batch_size).stream() for side in (claims, entries))
+    sides = (bounded(store, side, batch_size) for side in (claims, entries))
     views.start_confirmations(store, *sides).awaitTermination()
     return views.CONFIRMATIONS.settle(store)
 

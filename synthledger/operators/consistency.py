@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from synthledger.functions.draws import Draws
@@ -28,6 +29,8 @@ from synthledger.sources.store import Store
 
 DEADLINE_SECONDS = 30
 
+_CLAIM_EVENT = ("key_hash", "created_at AS time", "id AS claim_id")
+
 
 def _fully_keyed(ledger: DataFrame) -> DataFrame:
     return ledger.where(" AND ".join(f"`{name}` IS NOT NULL" for name in BUSINESS_KEY))
@@ -72,7 +75,7 @@ def arrival_summary(checked: DataFrame) -> DataFrame:
 
 def write_events(claims: DataFrame, ledger: DataFrame) -> DataFrame:
     """Timed claims and deliveries as `key_hash`, `time` and `claim_id`, null for a delivery."""
-    writes = rule_claims(claims).selectExpr("key_hash", "created_at AS time", "id AS claim_id")
+    writes = rule_claims(claims).selectExpr(*_CLAIM_EVENT)
     events = union_all([writes, _deliveries(ledger).withColumnRenamed("ingested_at", "time")])
     return events.where(F.col("time").isNotNull())
 
@@ -105,25 +108,49 @@ def confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -
 def slot_confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECONDS) -> DataFrame:
     """`confirmations` as one aggregation, which a stream can keep up to date key by key.
 
-    A claim has a row for each of its two slots that confirms it, and the shorter delay is right.
-    A group holds a key's claim and its distinct delivery times within one slot, so a busy key is
-    spread over time and its copies are merged before the shuffle.
+    A claim's `key_hash` and `time` have a row for each of its two slots that confirms it, and the
+    shorter `delay_ms` is right. A group holds only a key's distinct times within one slot, so its
+    size is bounded by the clock's resolution, however many rows share the key. `claim_id` is null
+    where a slot has several claims, in breach of the uniqueness rule; see `with_claim_ids`.
     """
     time, is_claim = F.col("time"), F.isnotnull("claim_id")
+    moment = F.struct(time, (~is_claim).alias("is_delivery"))
     slots = events.withColumn("slot", _slots(is_claim, deadline_seconds))
     met = slots.groupBy("key_hash", "slot").agg(
-        F.collect_set(F.when(is_claim, F.struct("claim_id", time))).alias("claims"),
-        F.collect_set(F.when(~is_claim, time)).alias("deliveries"),
+        F.when(F.min("claim_id") == F.max("claim_id"), F.min("claim_id")).alias("claim_id"),
+        F.sort_array(F.collect_set(moment)).alias("moments"),
     )
-    delivery = F.array_min(F.filter("deliveries", lambda delivered: delivered >= time))
+
+    def with_next_delivery(claim: Column, claims_before: Column) -> Column:
+        delivery = F.get("deliveries", claim["moments_before"] - claims_before)
+        return F.struct(claim["time"].alias("time"), delivery["time"].alias("delivery"))
+
+    placed = F.transform("moments", lambda own, place: own.withField("moments_before", place))
+    answered = F.transform(F.filter(placed, lambda own: ~own["is_delivery"]), with_next_delivery)
+    delivery = F.col("delivery")
     return (
-        met.where(F.size("deliveries") > 0)
-        .select(F.inline("claims"), "deliveries")
+        met.withColumn("deliveries", F.filter("moments", lambda own: own["is_delivery"]))
+        .select("key_hash", "claim_id", F.inline(answered))
         .where(seconds_between(time, delivery) <= deadline_seconds)
-        .select("claim_id", millis_between(time, delivery).alias("delay_ms"))
+        .select("key_hash", "time", "claim_id", millis_between(time, delivery).alias("delay_ms"))
     )
 
 
+def with_claim_ids(confirmed: DataFrame, read_claims: Callable[[], DataFrame]) -> DataFrame:
+    """`claim_id` and `delay_ms` for every claim that some rows of `slot_confirmations` stand for.
+
+    The claims are read only if a row lacks its id, and a mass of them is joined in many tasks.
+    """
+    seen, unnamed = Observation(), F.isnull("claim_id")
+    rows = materialize(confirmed.observe(seen, F.count_if(unnamed).alias("unnamed")))
+    if seen.get["unnamed"]:
+        claims = rule_claims(read_claims()).selectExpr(*_CLAIM_EVENT)
+        shared = rows.where(unnamed).drop("claim_id")
+        named = spread_join(claims, shared, ["key_hash", "time"], "inner")
+        rows = rows.where(~unnamed).unionByName(named)
+    return rows.select("claim_id", "delay_ms")
+
+
 def _slots(is_claim: Column, deadline_seconds: int) -> Column:
     """A row for the slot of an event's `time` and, for a claim, for the following one."""
     seconds = seconds_between(time_literal(EPOCH), F.col("time"))

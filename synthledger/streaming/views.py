@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from synthledger.operators import analytics, consistency, sagas
 from synthledger.schemas import DAY, LONG, TEXT, TIME, record
-from synthledger.sources.feeds import stream_dir
+from synthledger.sources.feeds import Source, stream_dir
 from synthledger.sources.store import Staged, Store, progress_key
 from synthledger.sources.tables import TableDefinition
 from synthledger.streaming.runner import StreamOptions, start_stream
@@ -44,12 +45,21 @@ class Summary:
             store.commit(staged.changes, staged.progress)
         return store.read(self.table.name)
 
-    def start(self, store: Store, updates: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """Upsert a streaming aggregation. If the table is emptied, it is computed anew."""
+    def start(
+        self,
+        store: Store,
+        updates: DataFrame,
+        options: StreamOptions,
+        as_rows: Callable[[DataFrame], DataFrame] = lambda updated: updated,
+    ) -> StreamingQuery:
+        """Upsert a streaming aggregation. If the table is emptied, it is computed anew.
 
-        def stage(rows: DataFrame, _number: int) -> list[Staged]:
+        `as_rows` turns the groups that a micro-batch has updated into rows of the table.
+        """
+
+        def stage(updated: DataFrame, _number: int) -> list[Staged]:
             settled, appended = self._sizes(store)
-            return [self._stage_upsert(store, rows, settle=appended >= settled)]
+            return [self._stage_upsert(store, as_rows(updated), settle=appended >= settled)]
 
         store.create(self.table)
         folder = stream_dir(store, self.table.name, [self.table])
@@ -108,11 +118,16 @@ def start_saga_status(
 
 
 def start_confirmations(
-    store: Store, claims: DataFrame, entries: DataFrame, options: StreamOptions = StreamOptions()
+    store: Store, claims: Source, entries: Source, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Confirm in CONFIRMATIONS each claim whose key is delivered within the deadline.
 
-    Either side may come first, and a late delivery can still shorten a confirmed delay.
+    Either side may come first, and a late delivery can still shorten a confirmed delay. The state
+    names one claim per key and slot. A micro-batch that confirms rival claims finds their ids in
+    the files of `claims`, so those files have to stay.
     """
-    events = consistency.write_events(claims, entries)
-    return CONFIRMATIONS.start(store, consistency.slot_confirmations(events), options)
+    updates = consistency.slot_confirmations(
+        consistency.write_events(claims.stream(), entries.stream())
+    )
+    named = partial(consistency.with_claim_ids, read_claims=claims.read)
+    return CONFIRMATIONS.start(store, updates, options, named)

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import random
 import re
 import time
 from collections import Counter
@@ -359,8 +360,7 @@ def test_writes_are_confirmed_whichever_side_arrives_first(store):
         return entry(**request(0, key), ingested_at=at(20 + seconds))
 
     claims, entries = Feed(store, CLAIMS), Feed(store, LEDGER)
-    sides = claims.source().stream(), entries.source().stream()
-    start = partial(views.start_confirmations, store, *sides)
+    start = partial(views.start_confirmations, store, claims.source(), entries.source())
     arrivals = [
         (["early", "improved", "late"], [("waiting", 30), ("improved", 9), ("early", -1)]),
         (["waiting"], [("improved", 0.0019), ("early", 0), ("late", 30.000001)]),
@@ -378,6 +378,58 @@ def test_writes_are_confirmed_whichever_side_arrives_first(store):
     assert set(tuples(views.CONFIRMATIONS.settle(store))) == {*confirmed, ("late", 7000)}
 
 
+def test_a_mass_of_claims_on_one_key_is_confirmed_without_being_gathered(spark, store, as_if_large):
+    key_hash = models.write_hash(request(0, "hot"))
+    mass = [claim(key_hash, id=str(number), created_at=at(number % 3)) for number in range(6000)]
+    delivery = entry(**request(0, "hot"), ingested_at=at(31))
+    events = consistency.write_events(
+        frame(spark, CLAIMS.schema, mass), frame(spark, LEDGER.schema, [delivery])
+    )
+    groups = consistency.slot_confirmations(events).select("claim_id", "delay_ms")
+    assert tuples(groups) == Counter([(None, 30_000), (None, 29_000)])
+
+    claims, entries = Feed(store, CLAIMS), Feed(store, LEDGER)
+    start = partial(views.start_confirmations, store, claims.source(), entries.source())
+    for name, feed, rows in (("a", claims, mass[:3000]), ("b", entries, [delivery])):
+        arrive(feed, name, rows)
+        restart_drill(start)
+    arrive(claims, "c", mass[3000:])
+    start().awaitTermination()
+    expected = ((str(number), 31_000 - number % 3 * 1000) for number in range(6000) if number % 3)
+    assert tuples(views.CONFIRMATIONS.settle(store)) == Counter(expected)
+
+
+def test_slots_confirm_what_comparing_every_claim_with_every_delivery_does(spark):
+    draw = random.Random(0)
+
+    def happenings(count):
+        keys = (f"key {draw.choice([0, draw.randrange(150)])}" for _ in range(count))
+        return [(key, draw.randrange(-400, 400) / 4) for key in keys]
+
+    claimed, delivered = happenings(300), happenings(500)
+    claims = [
+        claim(models.write_hash(request(0, key)), id=str(number), created_at=at(seconds))
+        for number, (key, seconds) in enumerate(claimed)
+    ]
+    entries = [entry(**request(0, key), ingested_at=at(seconds)) for key, seconds in delivered]
+    expected = Counter()
+    for number, (key, start) in enumerate(claimed):
+        if gaps := [end - start for own, end in delivered if own == key and 0 <= end - start <= 30]:
+            expected[str(number), int(min(gaps) * 1000)] += 1
+
+    table = frame(spark, CLAIMS.schema, claims)
+    events = consistency.write_events(table, frame(spark, LEDGER.schema, entries))
+    found = consistency.with_claim_ids(consistency.slot_confirmations(events), lambda: table)
+    assert tuples(views.CONFIRMATIONS.newest(found)) == expected
+
+
+def test_claims_without_rivals_are_not_read_again(spark):
+    rows = [("key", at(0), "first"), ("key", at(1), None), ("key", at(90), "much later")]
+    events = frame(spark, "key_hash string, time timestamp_ntz, claim_id string", rows)
+    found = consistency.with_claim_ids(consistency.slot_confirmations(events), pytest.fail)
+    assert tuples(found) == Counter([("first", 1000)])
+
+
 @pytest.fixture
 def queue(any_dir):
     """Each queue item with the entry that it should deliver, or None."""
