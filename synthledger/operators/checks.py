@@ -17,7 +17,7 @@ from synthledger.operators.conflicts import outrun_batches
 from synthledger.operators.frames import labelled, union_all
 from synthledger.operators.joins import matching, spread_join, thinned_to
 from synthledger.schemas import UNIQUENESS_RULE
-from synthledger.session import materialize
+from synthledger.session import fits_broadcast, materialize
 from synthledger.sources.buckets import Bucketed
 
 # A table of claims, or an index of their hashes as `claim_index` makes it.
@@ -64,36 +64,44 @@ def _claimed_among(claims: Sequence[Claims], keyed: DataFrame) -> DataFrame:
     return union_all(map(among, claims))
 
 
-def check_each(requests: DataFrame, *claims: Claims) -> DataFrame:
-    """Add `key_hash` and `outcome`, judging each request on its own in `request_id` order.
-
-    A free key goes to its earliest request with a valid amount, so the order is settled by one
-    minimum per key instead of a sort. Only disputed keys are joined back.
-    """
-    keyed = materialize(requests.withColumn("key_hash", write_hash()))
+def disputed_keys(keyed: DataFrame, *claims: Claims) -> DataFrame:
+    """Per `key_hash` of several parties, its `_claims` and earliest valid request, `_winner`."""
     bids = keyed.select("key_hash", F.when(~is_negative(), F.col("request_id")).alias("bid"))
     held = _claimed_among(claims, keyed).withColumn("claim", F.lit(True))
-    disputed = (
+    return (
         union_all([bids, held])
         .groupBy("key_hash")
         .agg(
             F.min("bid").alias("_winner"),
             F.count("claim").alias("_claims"),
-            F.count("*").alias("_parties"),
+            F.count("*").alias("parties"),
         )
-        .where(F.col("_parties") > 1)
+        .where(F.col("parties") > 1)
+        .drop("parties")
     )
+
+
+def check_each(requests: DataFrame, *claims: Claims) -> DataFrame:
+    """Add `key_hash` and `outcome`, judging each request on its own in `request_id` order.
+
+    A free key goes to its earliest request with a valid amount, so the order is settled by one
+    minimum per key instead of a sort. The requests and the disputed keys are stored, so the result
+    is the same whenever it is read. It is itself stored only if their join needs a shuffle.
+    """
+    keyed = materialize(requests.withColumn("key_hash", write_hash()))
+    disputed = materialize(disputed_keys(keyed, *claims))
     taken = (F.col("_claims") > 0) | (F.col("_winner") < F.col("request_id"))
     outcome = F.when(taken, DUPLICATE).when(is_negative(), NEGATIVE).otherwise(ACCEPTED)
-    judged = spread_join(keyed, disputed, ["key_hash"], "left")
-    return judged.select(*keyed.columns, outcome.alias("outcome"))
+    joined = spread_join(keyed, disputed, ["key_hash"], "left")
+    judged = joined.select(*keyed.columns, outcome.alias("outcome"))
+    return judged if fits_broadcast(disputed) else materialize(judged)
 
 
 def check_grouped(requests: DataFrame, *claims: Claims) -> DataFrame:
     """Add `key_hash` and `outcome`, judging batches in `batch_id` order.
 
     A duplicate key fails its whole batch, and a negative amount only its row. A failed batch claims
-    nothing, which can let a later one pass.
+    nothing, which can let a later one pass. The result is stored.
     """
     keyed = requests.withColumn("key_hash", write_hash())
     batch_id = F.coalesce("batch_id", F.raise_error("a grouped request needs a batch_id"))
@@ -112,7 +120,7 @@ def check_grouped(requests: DataFrame, *claims: Claims) -> DataFrame:
         F.when(F.col("_failed"), BATCH_FAILED).when(is_negative(), NEGATIVE).otherwise(ACCEPTED)
     )
     judged = spread_join(keyed, failed, ["batch_id"], "left")
-    return judged.select(*keyed.columns, outcome.alias("outcome"))
+    return materialize(judged.select(*keyed.columns, outcome.alias("outcome")))
 
 
 def first_violation(keyed: DataFrame, *claims: Claims) -> Violation | None:

@@ -35,7 +35,6 @@ from synthledger.schemas import (
     SAGA_LOG,
     SOURCE_ID,
 )
-from synthledger.session import materialize
 from synthledger.sources.feeds import Feed
 from synthledger.sources.store import Staged, Store, progress_key
 from synthledger.sources.tables import TableDefinition
@@ -151,7 +150,7 @@ class CheckedWriter:
 
     def judge(self, requests: DataFrame) -> DataFrame:
         """The requests with their `key_hash` and `outcome`, given the claims as they are now."""
-        return materialize(self.check(requests, *known_claims(self.store, self.prior_claims)))
+        return self.check(requests, *known_claims(self.store, self.prior_claims))
 
     def stage(self, judged: DataFrame, run_id: str) -> Staged:
         """Write all rows that result from judged requests, for the caller to commit."""

@@ -6,7 +6,7 @@ from synthledger import schemas
 from synthledger.jobs.common import MADE_UP
 from synthledger.operators import claim_index, edits, ingest, ledger_fill
 from synthledger.operators.batched_fill import FillOptions
-from synthledger.operators.checks import check_each
+from synthledger.operators.checks import check_each, disputed_keys
 from synthledger.schemas import BALANCES, CLAIMS, LEDGER
 from synthledger.sources import buckets
 from tests import models
@@ -32,12 +32,21 @@ def test_the_claims_are_not_shuffled(spark, store, as_if_large, monkeypatch, lim
     requests = frame(spark, schemas.WRITE_REQUEST, map(request, range(4), "abcc"))
     with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         judged = check_each(requests, *known).orderBy("request_id")
-        ((scan, above),) = (own for own in plan_nodes(judged) if "opened_" in own[0].nodeName())
+        disputed = disputed_keys(judged, *known)
+        ((scan, above),) = (own for own in plan_nodes(disputed) if "opened_" in own[0].nodeName())
     assert scan.bucketedScan() and "Exchange" not in above[: above.index(join)]
     assert [row.outcome[0] for row in judged.collect()] == [*"ddad"]
     assert not spark.sql("SHOW TABLES IN synthledger LIKE 'opened_*'").collect()
 
 
+def test_with_few_disputes_the_requests_are_stored_only_once(spark, own_shared_dir):
+    requests = frame(spark, schemas.WRITE_REQUEST, map(request, range(5), "abcda"))
+    judged = check_each(requests, frame(spark, CLAIMS.schema, []))
+    assert [row.outcome[0] for row in judged.orderBy("request_id").collect()] == [*"aaaad"]
+    stored = (spark.read.parquet(str(folder)).count() for folder in own_shared_dir.iterdir())
+    assert sorted(stored) == [1, 5]
+
+
 def test_the_index_follows_appends_deletions_and_truncation(store, monkeypatch):
     def folder_after(*hashes):
         add_claims(store, *hashes)
