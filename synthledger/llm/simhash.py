@@ -5,15 +5,17 @@ variant. So every distinct fingerprint emits its ball, and the variants are shuf
 
 A ball of radius 2 has 2,081 variants, most of which share their leading bits. The shuffle key is
 therefore a prefix of the variant, its *cell*, and all variants that a fingerprint has in one cell
-travel as one row, to be written out by the task that receives it. Crowded cells are split by a
-longer prefix until each fits in memory, whatever the size or skew of the corpus.
+travel as one row, to be written out by the task that receives it. The prefix grows by a bit each
+time that the corpus doubles, and crowded cells are split by a longer one until each fits in memory,
+whatever the size or skew of the corpus. Small cells are worked off together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations, islice, repeat
-from math import comb
+from itertools import combinations, islice, pairwise, repeat
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,13 @@ from synthledger.operators.joins import spread_join
 
 BITS = 64
 HASH_SEED = 42
-PREFIX_STEP = 8
+MIN_PREFIX = 8
+MAX_PREFIX_STEP = 8
 MAX_CELL_VARIANTS = 3_000_000
+# Evenly spread fingerprints fill a cell up to this share, so that chance does not crowd it.
+CELL_FILL = 0.75
+# With fewer variants than this, the overhead of an array operation outweighs its work.
+MIN_BUNDLE_VARIANTS = 200_000
 
 _FILTER_BITS = 22
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -83,11 +90,26 @@ def hamming_links(
     half = (radius + 1) // 2
     ball = np.array(_flips(range(BITS), half), np.int64).view(np.uint64)
 
-    def link(cell: pa.Table) -> pa.Table:
-        return _links_between(*_colliding(*_variants(cell, ball, half)), radius)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in _bundles(batches, half):
+            met = _colliding(*_variants(bundle, ball, half))
+            yield from _links_between(*met, radius).to_batches()
 
-    cells = _cells(prints, half, max_cell_variants)
-    return cells.groupBy("free_bits", "cell").applyInArrow(link, LINKS)
+    cells = _cells(prints, half, max_cell_variants).repartition("free_bits", "cell")
+    return cells.sortWithinPartitions("free_bits", "cell").mapInArrow(link, LINKS)
+
+
+def prefix_lengths(variants: int, max_cell_variants: int) -> Iterator[int]:
+    """Ever longer prefixes, from the shortest whose cells have room for evenly spread variants.
+
+    A cell that is only a little too full needs few more bits, so the steps begin small.
+    """
+    cells = ceil(variants / (CELL_FILL * max_cell_variants))
+    length, step = max(MIN_PREFIX, (cells - 1).bit_length()), 2
+    while length < BITS:
+        yield length
+        length, step = length + step, min(2 * step, MAX_PREFIX_STEP)
+    yield BITS
 
 
 def _classes(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
@@ -121,6 +143,11 @@ def _flips(bits: range, most: int) -> list[int]:
     return [sum(chosen) for count in range(most + 1) for chosen in combinations(values, count)]
 
 
+def _ball_sizes(half: int) -> np.ndarray:
+    """How many variants a row stands for, by its free bits and by the flips that it can spare."""
+    return np.cumsum([[comb(free, n) for n in range(half + 1)] for free in range(BITS + 1)], axis=1)
+
+
 def _cells(prints: DataFrame, half: int, max_cell_variants: int) -> DataFrame:
     """A row for each fingerprint and each `cell` that its ball reaches.
 
@@ -128,10 +155,10 @@ def _cells(prints: DataFrame, half: int, max_cell_variants: int) -> DataFrame:
     """
     pending = prints.select("fingerprint", F.lit(0).cast("long").alias("flipped"))
     spare = half - F.bit_count("flipped")
-    settled = []
-    for free in reversed(range(0, BITS, PREFIX_STEP)):
-        masks = [_flips(range(free, free + PREFIX_STEP), most) for most in range(half + 1)]
-        sizes = [sum(comb(free, count) for count in range(most + 1)) for most in range(half + 1)]
+    settled, sizes = [], _ball_sizes(half)
+    lengths = prefix_lengths(prints.count() * int(sizes[BITS, half]), max_cell_variants)
+    for free_before, free in pairwise(BITS - length for length in (0, *lengths)):
+        masks = [_flips(range(free, free_before), most) for most in range(half + 1)]
         choices = F.array(*(F.lit(np.array(some, np.int64)) for some in masks))
         variant = F.col("fingerprint").bitwiseXOR(F.col("flipped"))
         reached = (
@@ -139,7 +166,7 @@ def _cells(prints: DataFrame, half: int, max_cell_variants: int) -> DataFrame:
             .select("fingerprint", F.col("flipped").bitwiseOR(F.col("mask")).alias("flipped"))
             .withColumns({"free_bits": F.lit(free), "cell": F.shiftrightunsigned(variant, free)})
         )
-        load = F.sum(F.get(F.lit(np.array(sizes, np.int64)), spare))
+        load = F.sum(F.get(F.lit(sizes[free]), spare))
         loads = reached.groupBy("cell").agg(load.alias("load"))
         crowded = stored(loads.where(F.col("load") > max_cell_variants).select("cell"))
         # A cell without free bits is one variant, which at most one ball of fingerprints shares.
@@ -152,13 +179,39 @@ def _cells(prints: DataFrame, half: int, max_cell_variants: int) -> DataFrame:
     return reduce(DataFrame.unionByName, settled).drop("flipped")
 
 
-def _variants(cell: pa.Table, ball: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
-    """All variants in a cell, and the fingerprint that emitted each."""
-    free = cell["free_bits"][0].as_py()
+def _bundles(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.Table]:
+    """Rows that are sorted by cell, as tables of whole cells with equally many free bits."""
+    held, load, last, sizes = [], 0, None, _ball_sizes(half)
+    for batch in batches:
+        free, cells = batch["free_bits"].to_numpy(), batch["cell"].to_numpy()
+        starts = np.flatnonzero(np.append(True, (np.diff(free) != 0) | (np.diff(cells) != 0)))
+        loads = np.add.reduceat(sizes[free, _spare_flips(batch, half)], starts)
+        for (start, end), added in zip(pairwise([*starts, len(batch)]), loads):
+            cell = free[start], cells[start]
+            if held and cell != last and (load >= MIN_BUNDLE_VARIANTS or cell[0] != last[0]):
+                yield pa.Table.from_batches(held)
+                held, load = [], 0
+            held.append(batch[start:end])
+            load, last = load + added, cell
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _spare_flips(rows: pa.Table | pa.RecordBatch, half: int) -> np.ndarray:
+    """How many more bits each fingerprint may flip, after those that take it to its cell."""
+    prints, free, cells = (
+        rows[name].to_numpy().astype(np.uint64) for name in ("fingerprint", "free_bits", "cell")
+    )
+    return half - np.bitwise_count(prints >> free ^ cells)
+
+
+def _variants(bundle: pa.Table, ball: np.ndarray, half: int) -> tuple[np.ndarray, np.ndarray]:
+    """All variants in a bundle of cells, and the fingerprint that emitted each."""
+    free = bundle["free_bits"][0].as_py()
     low_bits = np.uint64((1 << free) - 1)
-    prints = cell["fingerprint"].to_numpy().view(np.uint64)
-    centres = cell["cell"].to_numpy().view(np.uint64) << np.uint64(free) | prints & low_bits
-    spare = half - np.bitwise_count(centres ^ prints)
+    prints = bundle["fingerprint"].to_numpy().view(np.uint64)
+    centres = bundle["cell"].to_numpy().view(np.uint64) << np.uint64(free) | prints & low_bits
+    spare = _spare_flips(bundle, half)
     variants, owners = [], []
     for most in range(half + 1):
         masks = ball[(ball <= low_bits) & (np.bitwise_count(ball) <= most)]

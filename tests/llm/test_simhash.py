@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from synthledger.llm import jobs, simhash
 from synthledger.llm.components import LINKS, components
 from tests.llm.support import documents, prose
-from tests.support import frame, input_records, physical_plan, records, tuples
+from tests.support import frame, input_records, physical_plan, records, settings, tuples
 
 
 def plain_fingerprint(text):
@@ -55,6 +55,23 @@ def test_links_connect_what_all_pairs_do(spark, radius, cell_limit):
     assert lowest_reachable(prints, found) == lowest_reachable(prints, close)
 
 
+def test_a_cell_that_spans_arrow_batches_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MIN_BUNDLE_VARIANTS", 3000)
+    draw = random.Random(0)
+    centres = [draw.getrandbits(63) for _ in range(200)]
+    pairs = [(own, own ^ sum(1 << bit for bit in draw.sample(range(63), 4))) for own in centres]
+    prints = [value for pair in pairs for value in pair]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = tuples(simhash.hamming_links(frame(spark, "fingerprint long", zip(prints)), 4))
+    assert lowest_reachable(prints, found) == lowest_reachable(prints, pairs)
+
+
+def test_twice_the_corpus_takes_one_more_bit_of_prefix():
+    firsts = [next(simhash.prefix_lengths(700 * 2**power, 1000)) for power in range(30)]
+    assert firsts == [max(power, simhash.MIN_PREFIX) for power in range(30)]
+    assert list(simhash.prefix_lengths(0, 1000)) == [8, 10, 14, 22, 30, 38, 46, 54, 62, 64]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
     chain = random.Random(0).sample(range(1000, 1150), 150)
     hub = [(500, leaf) for leaf in range(300)]
