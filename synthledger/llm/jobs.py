@@ -35,7 +35,7 @@ from synthledger.llm.batches import text_bytes, whole_text
 from synthledger.llm.chat_templates import INSTRUCT
 from synthledger.llm.corpus import sample_of, stored, stored_alone
 from synthledger.llm.tokens import token_count
-from synthledger.session import scratch_dir
+from synthledger.session import discarding_intermediates, scratch_dir
 from synthledger.sources.inputs import input_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -213,9 +213,11 @@ def whitening_report(vectors: DataFrame) -> DataFrame:
 
     The model is fitted on each distinct vector once. Vectors that it cannot whiten give no row.
     """
-    fitted = whitening.distinct_vectors(vectors)
-    model = whitening.fit(fitted, REPORTED_COMPONENTS)
-    measured = vectors.select("vec_id", "embedding", whitening.exact_deviation(fitted).alias("gap"))
+    with discarding_intermediates(vectors.sparkSession):
+        fitted = whitening.distinct_vectors(vectors)
+        model = whitening.fit(fitted, REPORTED_COMPONENTS)
+        gap, error = whitening.exact_deviation(fitted), whitening.identity_error(fitted, model)
+    measured = vectors.select("vec_id", "embedding", gap.alias("gap"))
     values = whitening.whiten(measured, model).select("vec_id", "gap", F.posexplode("whitened"))
     return values.select(
         "vec_id",
@@ -224,7 +226,7 @@ def whitening_report(vectors: DataFrame) -> DataFrame:
         F.col("gap").alias("deviation"),
         F.col("col").alias("whitened"),
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
-        F.lit(whitening.identity_error(fitted, model)).alias("identity_error"),
+        F.lit(error).alias("identity_error"),
     )
 
 

@@ -11,13 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synthledger.llm import qdwh
 from synthledger.llm.corpus import stored
 from synthledger.operators.frames import for_sketching
 
+# A function of a matrix whose rows are vectors.
+BlockMap = Callable[[np.ndarray], np.ndarray]
+
 # Bounds the covariance matrix and the broadcast model at 128 MB each.
 MAX_DIMENSIONS = 4096
 # A variance below this share of the total is rounding error, which scaling would blow up.
@@ -42,6 +45,11 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    @property
+    def weights(self) -> np.ndarray:
+        """The matrix that whitens centred vectors."""
+        return self.components / np.sqrt(self.variances)
+
 
 def distinct_vectors(rows: DataFrame) -> DataFrame:
     """Each `embedding` that `fit` would use, once, so that copies do not weigh on the model."""
@@ -59,7 +67,11 @@ def fit(rows: DataFrame, components: int = MAX_DIMENSIONS) -> Whitening:
     dimensions = _usual_length(rows)
     if dimensions > MAX_DIMENSIONS:
         raise ValueError(f"vectors may have {MAX_DIMENSIONS} dimensions, not {dimensions}")
-    count, mean, covariance = _moments(rows.where(_usable(dimensions)), dimensions)
+    usable = rows.where(_usable(dimensions))
+    sums = _summed(usable, dimensions, lambda block: _with_ones(block).sum(axis=0))
+    centre = sums[1:] / sums[0] if len(sums) else np.zeros(dimensions)
+    count, rest, covariance = _moments(usable, dimensions, lambda block: block - centre)
+    mean = centre + rest
     variances, axes = qdwh.eigen(covariance, components)
     real = variances > MIN_EXPLAINED * covariance.trace()
     signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T]
@@ -72,25 +84,23 @@ def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
     It is null for a vector that `fit` would leave out. A column of that name is replaced; other
     columns and repeated rows are kept, and an empty table stays empty.
     """
-    scaled = model.components / np.sqrt(model.variances)
-    shared = rows.sparkSession.sparkContext.broadcast((model.mean, scaled))
+    apply, dimensions = _broadcast(rows.sparkSession, model), len(model.mean)
 
     def project(vectors: pa.Array) -> pa.Array:
-        mean, weights = shared.value
-        values = (_matrix(vectors, len(mean)) - mean) @ weights
-        sizes = vectors.is_valid().to_numpy(zero_copy_only=False) * weights.shape[1]
+        values = apply(_matrix(vectors, dimensions))
+        sizes = vectors.is_valid().to_numpy(zero_copy_only=False) * values.shape[1]
         borders = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
         return pa.ListArray.from_arrays(borders, values.ravel(), mask=vectors.is_null())
 
-    vector = F.when(_usable(len(model.mean)), F.col("embedding"))
+    vector = F.when(_usable(dimensions), F.col("embedding"))
     whitened = F.arrow_udf(project, "array<double>").asNondeterministic()
     return rows.withColumn("whitened", whitened(vector))
 
 
 def identity_error(rows: DataFrame, model: Whitening) -> float:
     """The largest absolute entry of the whitened rows' covariance minus the identity."""
-    whitened = whiten(rows.select("embedding"), model).select(F.col("whitened").alias("embedding"))
-    _, _, covariance = _moments(whitened.dropna(), len(model.variances))
+    apply, dimensions = _broadcast(rows.sparkSession, model), len(model.mean)
+    _, _, covariance = _moments(rows.where(_usable(dimensions)), dimensions, apply)
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
@@ -109,10 +119,21 @@ def exact_deviation(fitted: DataFrame) -> Column:
     return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
 
 
+def _broadcast(spark: SparkSession, model: Whitening) -> BlockMap:
+    """A function for tasks that whitens a block of vectors."""
+    shared = spark.sparkContext.broadcast((model.mean, model.weights))
+
+    def apply(block: np.ndarray) -> np.ndarray:
+        mean, weights = shared.value
+        return (block - mean) @ weights
+
+    return apply
+
+
 def _is_finite() -> Column:
-    # Spark sorts nulls first and NaN last, so the two ends tell about all entries.
-    lowest, highest = F.get(F.sort_array("embedding"), 0), F.array_max("embedding")
-    return (lowest > -np.inf) & (highest < np.inf)
+    # A search that fails gives null if an entry is null, and NaN counts as the greatest value.
+    complete = ~F.array_contains("embedding", np.inf)
+    return complete & (F.array_min("embedding") > -np.inf) & (F.array_max("embedding") < np.inf)
 
 
 def _usable(dimensions: int) -> Column:
@@ -125,34 +146,34 @@ def _usual_length(rows: DataFrame) -> int:
     return usual["length"] if usual else 0
 
 
-def _moments(rows: DataFrame, dimensions: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number, mean and covariance of usable vectors.
+def _moments(
+    rows: DataFrame, dimensions: int, centred: BlockMap
+) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number, mean and covariance of what `centred` makes of usable vectors, in one pass.
 
-    They are centred before they are multiplied, so a mean far from zero costs no precision. A
-    column of ones makes the same products tell the count and what rounding left of the mean.
+    As they are centred before they are multiplied, a mean far from zero costs no precision. A
+    column of ones makes the same products tell the count and what is left of the mean.
     """
-
-    def with_ones(block: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(block)), block])
+    size = 1 + centred(np.empty((0, dimensions))).shape[1]
 
     def products(block: np.ndarray) -> np.ndarray:
-        centred = with_ones(block - centre)
-        return (centred.T @ centred)[np.triu_indices(dimensions + 1)]
-
-    sums = _summed(rows, dimensions, lambda block: with_ones(block).sum(axis=0))
-    if not len(sums):
-        return 0, np.zeros(dimensions), np.zeros((dimensions, dimensions))
-    count, centre = int(sums[0]), sums[1:] / sums[0]
-    means = np.zeros((dimensions + 1, dimensions + 1))
-    means[np.triu_indices(dimensions + 1)] = _summed(rows, dimensions, products) / count
-    means += np.triu(means, 1).T
+        values = _with_ones(centred(block))
+        return (values.T @ values)[np.tri(size, dtype=bool)]
+
+    sums, means = _summed(rows, dimensions, products), np.zeros((size, size))
+    count = int(sums[0]) if len(sums) else 0
+    if count:
+        means[np.tri(size, dtype=bool)] = sums / count
+        means += np.tril(means, -1).T
     rest = means[0, 1:]
-    return count, centre + rest, means[1:, 1:] - np.outer(rest, rest)
+    return count, rest, means[1:, 1:] - np.outer(rest, rest)
+
+
+def _with_ones(block: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(block)), block])
 
 
-def _summed(
-    rows: DataFrame, dimensions: int, compute: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
+def _summed(rows: DataFrame, dimensions: int, compute: BlockMap) -> np.ndarray:
     """The sum of `compute` over all blocks of vectors; empty if there are none."""
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,6 +100,18 @@ def test_a_deviation_beyond_64_bits_is_null(spark):
     assert {row["vec_id"]: row["deviation"] for row in rows} == {0: None, 1: 0, 2: None}
 
 
+@pytest.mark.parametrize("entry", ["float", "long"])
+def test_a_null_entry_is_found_anywhere_in_vectors_of_any_type(spark, entry):
+    holed = [[None, 1, 2], [1, None, 2], [1, 2, None], [None] * 3]
+    assert whitening.fit(table(spark, [*holed, [1, 2, 3], [3, 2, 1]], entry)).count == 2
+
+
+def test_the_job_leaves_no_copy_of_the_vectors(spark, own_shared_dir):
+    report = jobs.whitening_report(table(spark, [[0], [2], [2]], "long"))
+    assert not list(own_shared_dir.iterdir())
+    assert [row["whitened"] for row in records(report)] == [-1, 1, 1]
+
+
 def test_job_equals_a_dense_decomposition(spark):
     fitted = np.floor(9 * correlated(300, 20)).astype(np.int64) + 10**6
     vectors = np.vstack([fitted, np.repeat(fitted[:1], 150, axis=0)])
