@@ -14,7 +14,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StructType
 
 from synthledger.functions.columns import column, quoted
 from synthledger.session import cores
@@ -26,6 +26,7 @@ from synthledger.sources.tables import TableDefinition
 FILE = "_file"
 FILE_ROWS = 100_000
 TASK_ROWS = 1_000_000
+TASK_BYTES = 64 * 2**20
 
 
 class FileRange(NamedTuple):
@@ -100,7 +101,7 @@ class Feed:
             return
         rows, draft = rows.select(*map(quoted, self.schema.names)), f"drafts/{uuid.uuid4().hex}"
         if self._key:
-            tasks, key = rows.count() // TASK_ROWS + 1, column(self._key)
+            tasks, key = _sorting_tasks(rows), column(self._key)
             rows = rows.repartitionByRange(tasks, key).sortWithinPartitions(key)
         writer = rows.write.option("maxRecordsPerFile", self._file_rows)
         writer.parquet(f"{self._folder.path}/{draft}")
@@ -139,7 +140,9 @@ def bounded(
     feed = Feed(store, TableDefinition(name, source.schema), key, min(limit, TASK_ROWS))
     for number, copied in enumerate(state["copies"]):
         feed.publish(source.read(copied), str(number))
-    return feed.source(max(1, limit // TASK_ROWS))
+    # Sorting leaves wide rows in smaller files, of which a trigger can take more.
+    pieces = file_ranges(feed.source().read(), key) if key else []
+    return feed.source(max(1, limit // max((own.rows for own in pieces), default=TASK_ROWS)))
 
 
 def file_ranges(rows: DataFrame, key: str | None) -> list[FileRange]:
@@ -166,5 +169,18 @@ def stream_dir(store: Store, name: str, tables: Sequence[TableDefinition]) -> st
     return f"{store.root}/_streams/{name}/{generation}"
 
 
+def _sorting_tasks(rows: DataFrame) -> int:
+    """Enough tasks for each to sort at most about TASK_ROWS and TASK_BYTES.
+
+    The values are measured, because the size of compressed files says little about that in memory.
+    """
+    fixed = (BooleanType, DatetimeType, NumericType)
+    varying = (column(field.name) for field in rows.schema if not isinstance(field.dataType, fixed))
+    lengths = (F.zeroifnull(F.octet_length(value.cast("string"))) for value in varying)
+    width = sum(lengths, F.lit(8 * len(rows.columns)))
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
+    return max(count // TASK_ROWS, size // TASK_BYTES) + 1
+
+
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:32]

@@ -7,11 +7,13 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from synthledger import schemas
@@ -21,7 +23,7 @@ from synthledger.jobs.monitoring import saga_status
 from synthledger.operators import administration, consistency, ingest, maintenance, outbox, sagas
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG
 from synthledger.session import shared_dir
-from synthledger.sources.feeds import Feed, Source, bounded, stream_dir
+from synthledger.sources.feeds import Feed, Source, bounded, file_ranges, stream_dir
 from synthledger.sources.folders import Folder
 from synthledger.sources.store import Staged, Store
 from synthledger.sources.tables import TableDefinition
@@ -55,6 +57,16 @@ def write_ids(folder, name, ids, modified):
     os.utime(folder / name, (modified, modified))
 
 
+def write_wide_queue(spark, folder):
+    """A queue of 1,500 `items` in one small file, whose payloads are padded to 150 MB in all."""
+    ids, path = random.Random(0).sample(range(1500), 1500), folder / f"{OUTBOX.name}.parquet"
+    padded = frame(spark, OUTBOX.schema, items(ids)).withColumn(
+        "payload", F.rpad("payload", 100_000, " ")
+    )
+    padded.coalesce(1).write.parquet(str(path))
+    return Source(spark, str(path), OUTBOX.schema)
+
+
 def triggers(store, source):
     """The ids that each trigger of an ordered stream gets, through a restart, in their order."""
     folder, seen = stream_dir(store, "probe", [IDS]), []
@@ -111,6 +123,15 @@ def test_scattered_ids_are_cut_into_ranges_only_once(store, tmp_path):
     assert source().read().count() == 10
 
 
+def test_wide_rows_are_sorted_by_several_tasks_and_still_fill_a_trigger(spark, store, tmp_path):
+    source = bounded(store, write_wide_queue(spark, tmp_path), 1400, key="id")
+    files = file_ranges(source.read(), "id")
+    assert len({re.search(r"part-\d+", file.file)[0] for file in files}) == 3
+    assert all(earlier.last < later.first for earlier, later in pairwise(files))
+    first, second = triggers(store, source)
+    assert first + second == list(range(1500)) and len(second) < len(first) <= 1400
+
+
 def test_a_wave_is_written_once_and_committed_batch_by_batch(store, monkeypatch):
     def look(number):
         delivered.append({row.source_id for row in store.read(LEDGER.name).collect()})
