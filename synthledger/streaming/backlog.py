@@ -22,10 +22,13 @@ from synthledger.sources.inputs import file_name, input_files, small_table
 from synthledger.sources.store import Staged, Store
 from synthledger.streaming.runner import Stage
 
+ROW = "_row"
+_FILE_NUMBER = "_file_number"
+
 
 @dataclass(frozen=True)
 class Oldest:
-    """The `rows` of the oldest waiting `files`."""
+    """The `rows` of the oldest waiting `files`, each with its FILE and its ROW in that file."""
 
     rows: DataFrame
     files: list[FileRange]
@@ -38,17 +41,20 @@ class Oldest:
     def numbered(self, name: str) -> DataFrame:
         """The rows with their place in key order, from 0.
 
-        Each file is sorted by a task of its own; only files that overlap are sorted together.
+        Only the keys are sorted, file by file unless files overlap. The rows then look their places
+        up as they stream by, so no task has to hold them, however wide they are.
         """
         starts, before, start, reached = [], 0, 0, self.files[0].first
-        for file in self.files:
+        for number, file in enumerate(self.files):
             start = before if file.first >= reached else start
-            starts.append({FILE: file.file, name: start})
+            starts.append({FILE: file.file, _FILE_NUMBER: number, name: start})
             before, reached = before + file.rows, max(reached, file.last)
-        per_file = small_table(self.rows.sparkSession, starts, f"{FILE} string, {name} long")
-        within = F.row_number().over(Window.partitionBy(name).orderBy(self.key))
-        placed = self.rows.join(F.broadcast(per_file), FILE, "left")
-        return placed.withColumn(name, F.col(name) + within - 1)
+        columns, address = f"{FILE} string, {_FILE_NUMBER} int, {name} long", [_FILE_NUMBER, ROW]
+        per_file = small_table(self.rows.sparkSession, starts, columns)
+        rows = self.rows.join(F.broadcast(per_file), FILE, "left")
+        within = F.row_number().over(Window.partitionBy(name).orderBy(self.key, *address))
+        places = rows.select(*address, (F.col(name) + within - 1).alias(name))
+        return rows.drop(name).join(places.hint("shuffle_hash"), address).drop(_FILE_NUMBER)
 
 
 class Backlog:
@@ -68,7 +74,7 @@ class Backlog:
 
     def stream(self) -> DataFrame:
         """The stream to run a stage `in_order` on."""
-        return self._source.stream().withColumn(FILE, file_name())
+        return _with_row(self._source.stream().withColumn(FILE, file_name()))
 
     def in_order(self, stage: Callable[[Oldest, int], list[Staged]]) -> Stage:
         """A stage that gives `stage` as many of the oldest files as the trigger has admitted."""
@@ -80,7 +86,8 @@ class Backlog:
             if not due:
                 return []
             due.sort()
-            rows = arrivals if due == admitted else self._source.read(file.file for file in due)
+            names = (file.file for file in due)
+            rows = arrivals if due == admitted else _with_row(self._source.read(names))
             first, *others = stage(Oldest(rows, due, self._key), number)
             return [first + Staged([], {self._taken: taken + len(due)}), *others]
 
@@ -99,3 +106,7 @@ class Backlog:
         self._notes.publish_text(str(next(self._next_note)), json.dumps(new))
         self._files += new
         self._known.update(file.file for file in new)
+
+
+def _with_row(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn(ROW, F.col("_metadata.row_index"))

@@ -18,7 +18,7 @@ from synthledger.schemas import CLAIMS, LEDGER, MESSAGE_QUARANTINE, SOURCE_ID, W
 from synthledger.session import cached
 from synthledger.sources.feeds import FILE, Source, stream_dir
 from synthledger.sources.store import Staged, Store
-from synthledger.streaming.backlog import Backlog, Oldest
+from synthledger.streaming.backlog import ROW, Backlog, Oldest
 from synthledger.streaming.runner import StreamOptions, start_stream
 
 
@@ -35,7 +35,7 @@ def start_checked_ingest(
     writer.create_tables()
 
     def stage(oldest: Oldest, number: int) -> list[Staged]:
-        return [writer.stage(writer.judge(oldest.rows.drop(FILE)), f"micro-batch {number}")]
+        return [writer.stage(writer.judge(oldest.rows.drop(FILE, ROW)), f"micro-batch {number}")]
 
     store, sinks = writer.store, [CLAIMS, LEDGER, writer.delivery.table]
     folder = stream_dir(store, f"checks-{requests.name}", sinks)

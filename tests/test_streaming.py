@@ -31,7 +31,7 @@ from synthledger.streaming import drain, views, writes
 from synthledger.streaming.backlog import Backlog
 from synthledger.streaming.runner import StreamOptions, restart_drill, start_stream
 from tests import models
-from tests.support import claim, entry, frame, input_records, records, request, tuples
+from tests.support import claim, entry, frame, input_records, plan_nodes, records, request, tuples
 
 IDS = TableDefinition("ids", schemas.record(id=schemas.LONG))
 REQUESTS = TableDefinition("requests", schemas.WRITE_REQUEST)
@@ -132,6 +132,27 @@ def test_wide_rows_are_sorted_by_several_tasks_and_still_fill_a_trigger(spark, s
     assert first + second == list(range(1500)) and len(second) < len(first) <= 1400
 
 
+def test_a_wave_is_numbered_without_sorting_its_payloads(store):
+    def stage(oldest, _number):
+        rows = oldest.numbered("place").select("place", "id", "payload")
+        sorts = (node for node, _ in plan_nodes(rows) if node.nodeName() == "Sort")
+        sorted_columns.update(name for node in sorts for name in node.schema().fieldNames())
+        numbered.extend(sorted(tuples(rows).elements()))
+        return [Staged([])]
+
+    feed, sorted_columns, numbered = Feed(store, OUTBOX), set(), []
+    queued = [(key, "INSERT", text) for key, text in zip([5, 3, None, 3, 4, 3, 1], "abcbdef")]
+    for name, rows in (("one", queued[:4]), ("other", queued[4:])):
+        feed.publish(frame(store.spark, OUTBOX.schema, rows).coalesce(1), name)
+    folder = stream_dir(store, "probe", [IDS])
+    backlog = Backlog(store, folder, feed.source(2), "id")
+    query = start_stream(store, folder, backlog.stream(), backlog.in_order(stage), StreamOptions())
+    query.awaitTermination()
+    assert [row[:2] for row in numbered] == list(enumerate([None, 1, 3, 3, 3, 4, 5]))
+    assert Counter(row[1:] for row in numbered) == Counter(row[::2] for row in queued)
+    assert "id" in sorted_columns and "payload" not in sorted_columns
+
+
 def test_a_wave_is_written_once_and_committed_batch_by_batch(store, monkeypatch):
     def look(number):
         delivered.append({row.source_id for row in store.read(LEDGER.name).collect()})
