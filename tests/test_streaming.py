@@ -496,6 +496,13 @@ def test_restart_job(spark, any_dir, queue):
     assert tuples(jobs.stream_outbox_restart(spark, any_dir)) == expected
 
 
+def test_a_restart_in_a_wave_of_several_sorted_files_repeats_no_item(spark, store, tmp_path):
+    assert bounded(store, write_wide_queue(spark, tmp_path), 1400, key="id").max_files == 2
+    report = jobs.stream_outbox_restart(spark, str(tmp_path), store.root, 700, min_batches=1)
+    traces = {True: ("delivered", 1, 0), False: ("unsupported_operation", 0, 1)}
+    assert tuples(report) == Counter((number, *traces[number % 10 > 0]) for number in range(1500))
+
+
 def test_metrics_job(spark, any_dir, queue):
     (row,) = records(jobs.stream_drain_metrics(spark, any_dir))
     delivered = sum(values is not None for _, values in queue)
