@@ -533,6 +533,19 @@ def test_streamed_saga_status_equals_the_batch_result(spark, data_dir):
     assert tuples(jobs.stream_saga_status(spark, data_dir)) == tuples(saga_status(spark, data_dir))
 
 
+def test_the_full_cycle_queues_wide_requests_in_several_tasks(spark, store, tmp_path):
+    requests = [request(number, f"{number % 800} ", number - 10) for number in range(820)]
+    wide = frame(spark, schemas.WRITE_REQUEST, requests).withColumn(
+        "registrar_id", F.rpad("registrar_id", 100_000, "x")
+    )
+    wide.write.parquet(str(tmp_path / "write_requests.parquet"))
+    frame(spark, CLAIMS.schema, []).write.parquet(str(tmp_path / f"{CLAIMS.name}.parquet"))
+    report = jobs.write_full_cycle(spark, str(tmp_path), store.root)
+    assert tuples(report) == {("type", 820, 10, 10, 800, sum(range(800)), 0): 1}
+    files = file_ranges(outbox.feed(store).source().read(), "id")
+    assert len(files) > 1 and all(earlier.last < later.first for earlier, later in pairwise(files))
+
+
 def test_broker_cycle_job(spark, data_dir):
     requests = input_records(data_dir, "write_requests")
     outcomes = models.outcomes_one_by_one(requests, input_records(data_dir, "key_claims"))
