@@ -12,7 +12,7 @@ from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StructType
 
@@ -27,6 +27,7 @@ FILE = "_file"
 FILE_ROWS = 100_000
 TASK_ROWS = 1_000_000
 TASK_BYTES = 64 * 2**20
+SAMPLES_PER_TASK = 1024
 
 
 class FileRange(NamedTuple):
@@ -101,8 +102,7 @@ class Feed:
             return
         rows, draft = rows.select(*map(quoted, self.schema.names)), f"drafts/{uuid.uuid4().hex}"
         if self._key:
-            tasks, key = _sorting_tasks(rows), column(self._key)
-            rows = rows.repartitionByRange(tasks, key).sortWithinPartitions(key)
+            rows = _sorted_in_ranges(rows, column(self._key))
         writer = rows.write.option("maxRecordsPerFile", self._file_rows)
         writer.parquet(f"{self._folder.path}/{draft}")
         self._folder.publish(draft, ready)
@@ -169,17 +169,44 @@ def stream_dir(store: Store, name: str, tables: Sequence[TableDefinition]) -> st
     return f"{store.root}/_streams/{name}/{generation}"
 
 
-def _sorting_tasks(rows: DataFrame) -> int:
-    """Enough tasks for each to sort at most about TASK_ROWS and TASK_BYTES.
+def _sorted_in_ranges(rows: DataFrame, key: Column) -> DataFrame:
+    """`rows` sorted by `key`, with at most about TASK_ROWS and TASK_BYTES in any task.
+
+    Spark's own ranges hold equally many rows, so a burst of wide ones would meet in one task. These
+    are cut from a sample in which a row turns up as often as it is heavy.
+    """
+    weight = _weight(rows.schema)
+    tasks = rows.agg(F.zeroifnull(F.sum(weight))).first()[0] // TASK_BYTES + 1
+    if tasks == 1:
+        return rows.repartition(1).sortWithinPartitions(key)
+    draws = (weight * SAMPLES_PER_TASK / TASK_BYTES + F.rand(0)).cast("int")
+    sample = rows.select(F.explode(F.array_repeat(key, draws)).alias("key"))
+    shares = [task / tasks for task in range(1, tasks)]
+    borders = sample.agg(F.percentile_approx("key", shares, 100 * tasks)).first()[0]
+    return rows.repartitionById(tasks, _range_of(key, borders or [0])).sortWithinPartitions(key)
+
+
+def _weight(schema: StructType) -> Column:
+    """A row's bytes, but at least so many that TASK_ROWS fill a task.
 
     The values are measured, because the size of compressed files says little about that in memory.
     """
     fixed = (BooleanType, DatetimeType, NumericType)
-    varying = (column(field.name) for field in rows.schema if not isinstance(field.dataType, fixed))
+    varying = (column(field.name) for field in schema if not isinstance(field.dataType, fixed))
     lengths = (F.zeroifnull(F.octet_length(value.cast("string"))) for value in varying)
-    width = sum(lengths, F.lit(8 * len(rows.columns)))
-    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
-    return max(count // TASK_ROWS, size // TASK_BYTES) + 1
+    width = sum(lengths, F.lit(8 * len(schema)).cast("long"))
+    return F.greatest(width, F.lit(math.ceil(TASK_BYTES / TASK_ROWS)))
+
+
+def _range_of(key: Column, borders: list[int]) -> Column:
+    """How many of the sorted `borders` lie below `key`, by binary search; none for a null key."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        below = F.try_element_at(F.lit(borders), passed + step) < key
+        return F.when(below, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(len(borders).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _digest(text: str) -> str:

@@ -23,6 +23,7 @@ from synthledger.jobs.monitoring import saga_status
 from synthledger.operators import administration, consistency, ingest, maintenance, outbox, sagas
 from synthledger.schemas import CLAIMS, LEDGER, MESSAGES, OUTBOX, SAGA_LOG
 from synthledger.session import shared_dir
+from synthledger.sources import feeds
 from synthledger.sources.feeds import Feed, Source, bounded, file_ranges, stream_dir
 from synthledger.sources.folders import Folder
 from synthledger.sources.store import Staged, Store
@@ -67,6 +68,13 @@ def write_wide_queue(spark, folder):
     return Source(spark, str(path), OUTBOX.schema)
 
 
+def sorted_bytes(source):
+    """The payload bytes that each task sorted when the source's files were published."""
+    task = F.regexp_extract(feeds.FILE, r"part-\d+", 0)
+    sizes = source.read().groupBy(task).agg(F.sum(F.octet_length("payload")))
+    return [size for _, size in sizes.collect()]
+
+
 def triggers(store, source):
     """The ids that each trigger of an ordered stream gets, through a restart, in their order."""
     folder, seen = stream_dir(store, "probe", [IDS]), []
@@ -132,6 +140,19 @@ def test_wide_rows_are_sorted_by_several_tasks_and_still_fill_a_trigger(spark, s
     assert first + second == list(range(1500)) and len(second) < len(first) <= 1400
 
 
+@pytest.mark.parametrize(
+    "keys", [[None, -(2**63), *range(-40, 40), *[7] * 30, None, 2**40, 2**63 - 1], [None] * 50]
+)
+def test_many_ranges_keep_null_repeated_and_extreme_keys_in_order(store, monkeypatch, keys):
+    monkeypatch.setattr(feeds, "TASK_ROWS", 10)
+    feed = Feed(store, IDS, key="id")
+    arrive(feed, "shuffled", [(key,) for key in random.Random(0).sample(keys, len(keys))])
+    published = feed.source().read().withColumn("place", F.col("_metadata.row_index"))
+    rows = published.orderBy(feeds.FILE, "place").collect()
+    assert [row.id for row in rows] == sorted(keys, key=lambda key: (key is not None, key))
+    assert len({(row.id, row[feeds.FILE]) for row in rows}) == len(set(keys))
+
+
 def test_a_wave_is_numbered_without_sorting_its_payloads(store):
     def stage(oldest, _number):
         rows = oldest.numbered("place").select("place", "id", "payload")
@@ -503,6 +524,18 @@ def test_a_restart_in_a_wave_of_several_sorted_files_repeats_no_item(spark, stor
     assert tuples(report) == Counter((number, *traces[number % 10 > 0]) for number in range(1500))
 
 
+def test_a_restart_spreads_a_burst_of_wide_items_over_tasks(spark, store, tmp_path):
+    path, payload = str(tmp_path / f"{OUTBOX.name}.parquet"), F.col("payload")
+    burst = F.when(F.col("id") < 1000, F.rpad(payload, 100_000, " ")).otherwise(payload)
+    queued = frame(spark, OUTBOX.schema, items(range(4000))).withColumn("payload", burst)
+    queued.coalesce(1).write.parquet(path)
+    report = jobs.stream_outbox_restart(spark, str(tmp_path), store.root)
+    traces = {True: ("delivered", 1, 0), False: ("unsupported_operation", 0, 1)}
+    assert tuples(report) == Counter((number, *traces[number % 10 > 0]) for number in range(4000))
+    pieces = bounded(store, Source(spark, path, OUTBOX.schema), 4000, key="id")
+    assert max(sorted_bytes(pieces)) <= feeds.TASK_BYTES
+
+
 def test_metrics_job(spark, any_dir, queue):
     (row,) = records(jobs.stream_drain_metrics(spark, any_dir))
     delivered = sum(values is not None for _, values in queue)
