@@ -28,7 +28,7 @@ Rewrite = Callable[[DataFrame], DataFrame]
 # The column that marks affected rows: null for all others.
 _HIT = "_hit"
 # Where a row is stored.
-_FILE, _PLACE = "_file", "_place"
+_FILE, _FILE_NUMBER, _PLACE = "_file", "_file_number", "_place"
 
 # Lets a join on file and place use sides that are partitioned by file alone.
 _JOIN_BY_FILE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -99,8 +99,7 @@ def _joined_to(table: Table, marks: DataFrame) -> _Selection:
     if fits_broadcast(marks):
         return _marked_by(table, lambda rows: spread_join(rows, marks, key, "left"))
 
-    matched = spread_join(_placed(table), marks, key, "inner")
-    hits = materialize(matched.select(_FILE, _PLACE, _HIT))
+    hits = materialize(_hits(_placed(table), marks, key))
 
     def mark(rows: DataFrame) -> DataFrame:
         # Repeated paths take no room on disk, so `hits` may only seem small enough to broadcast.
@@ -111,6 +110,18 @@ def _joined_to(table: Table, marks: DataFrame) -> _Selection:
     return _select(table, stacked, mark)
 
 
+def _hits(rows: DataFrame, marks: DataFrame, key: list[str]) -> DataFrame:
+    """The file, the place and the mark of each row that has one.
+
+    A number stands in for the file during the join. Spark sizes tasks by the compressed shuffle, in
+    which repeated paths take no room, although they would be most of what a task has to sort.
+    """
+    files = rows.select(_FILE).distinct().withColumn(_FILE_NUMBER, F.monotonically_increasing_id())
+    files = F.broadcast(materialize(files))
+    matched = spread_join(rows.join(files, _FILE, "left").drop(_FILE), marks, key, "inner")
+    return matched.join(files, _FILE_NUMBER, "left").select(_FILE, _PLACE, _HIT)
+
+
 def _select(table: Table, rows: DataFrame, mark: Rewrite) -> _Selection:
     """Find each file (`path`) with affected rows, their number (`hits`) and that of all `rows`."""
     per_file = (

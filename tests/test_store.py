@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from synthledger import schemas
 from synthledger.jobs import storage as jobs
-from synthledger.operators import administration, edits, maintenance
+from synthledger.operators import administration, edits, maintenance, outbox
 from synthledger.operators.entries import append_entries
 from synthledger.schemas import INT, LONG, TEXT, record
 from synthledger.sources.databases import Database
@@ -16,7 +16,7 @@ from synthledger.sources.folders import Folder
 from synthledger.sources.layouts import Bucket, Layout
 from synthledger.sources.store import Store
 from synthledger.sources.tables import Table, TableDefinition
-from tests.support import entry, frame, input_records, physical_plan, records, tuples
+from tests.support import entry, frame, input_records, physical_plan, plan_nodes, records, tuples
 
 NUMBERS = TableDefinition(
     "numbers", record("id", id=LONG, group=INT, note=TEXT), Layout.of(Bucket("group", 4))
@@ -164,6 +164,23 @@ def test_an_edit_by_many_keys_shuffles_rows_by_file_only(spark, filled, as_if_la
     assert set(tuples(filled.read("numbers"))) == {(n, n % 10, None) for n in range(100) if n % 3}
 
 
+def test_trimming_a_queue_sorts_no_file_paths(spark, store, as_if_large, monkeypatch):
+    def look_and_materialize(rows):
+        sorts = [node.schema() for node, _ in plan_nodes(rows) if node.nodeName() == "Sort"]
+        sorted_types.update(field.dataType().typeName() for own in sorts for field in own.fields())
+        return materialize(rows)
+
+    queue, receipts = schemas.OUTBOX, schemas.OUTBOX_RECEIPTS
+    store.create(queue, receipts)
+    items = spark.range(0, 40, 1, 4).selectExpr("id", "'INSERT' operation_type", "'{}' payload")
+    store.append({queue.name: items, receipts.name: spark.range(25)})
+    materialize, sorted_types = edits.materialize, set()
+    monkeypatch.setattr(edits, "materialize", look_and_materialize)
+    assert outbox.trim(store) == 25
+    assert sorted(row.id for row in store.read(queue.name).collect()) == list(range(25, 40))
+    assert sorted_types == {"long", "boolean"}
+
+
 def test_compaction_merges_only_crowded_partitions(spark, filled):
     filled.append({"numbers": numbers(spark, 100, 101)})
     rows, before = tuples(filled.read("numbers")), files(filled)
