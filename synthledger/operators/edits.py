@@ -49,7 +49,9 @@ class _Selection:
     def marked(self, files: list[Row] | None) -> DataFrame:
         """All rows of some of the files, or of the whole table, the affected ones marked."""
         part = self.table if files is None else self.table.only(file.path for file in files)
-        return self.mark(_placed(part))
+        rows = self.mark(_placed(part))
+        # Spark would read and shuffle all the marks before it finds that no file is left.
+        return rows if part.paths else rows.limit(0)
 
 
 def delete_where(store: Store, name: str, condition: Column) -> int:
@@ -90,7 +92,8 @@ def _where(table: Table, condition: Column) -> _Selection:
 
 
 def _marked_by(table: Table, mark: Rewrite) -> _Selection:
-    return _select(table, mark(_placed(table)), mark)
+    counts = (F.count(_HIT).alias("hits"), F.count("*").alias("rows"))
+    return _select(table, mark(_placed(table)).groupBy(_FILE).agg(*counts), mark)
 
 
 def _joined_to(table: Table, marks: DataFrame) -> _Selection:
@@ -99,36 +102,33 @@ def _joined_to(table: Table, marks: DataFrame) -> _Selection:
     if fits_broadcast(marks):
         return _marked_by(table, lambda rows: spread_join(rows, marks, key, "left"))
 
-    hits = materialize(_hits(_placed(table), marks, key))
+    sizes = _placed(table).groupBy(_FILE).agg(F.count("*").alias("rows"))
+    files = materialize(sizes.withColumn(_FILE_NUMBER, F.monotonically_increasing_id()))
+    hits = materialize(_hits(_placed(table), files, marks, key))
 
     def mark(rows: DataFrame) -> DataFrame:
         # Repeated paths take no room on disk, so `hits` may only seem small enough to broadcast.
         by_file = hits.repartition(_FILE).hint("merge")
         return rows.repartition(_FILE).join(by_file, [_FILE, _PLACE], "left")
 
-    stacked = union_all([_placed(table).select(_FILE, _PLACE), hits.drop(_PLACE)])
-    return _select(table, stacked, mark)
+    counts = (F.count(_HIT).alias("hits"), F.sum("rows").alias("rows"))
+    return _select(table, union_all([files, hits]).groupBy(_FILE).agg(*counts), mark)
 
 
-def _hits(rows: DataFrame, marks: DataFrame, key: list[str]) -> DataFrame:
+def _hits(rows: DataFrame, files: DataFrame, marks: DataFrame, key: list[str]) -> DataFrame:
     """The file, the place and the mark of each row that has one.
 
     A number stands in for the file during the join. Spark sizes tasks by the compressed shuffle, in
     which repeated paths take no room, although they would be most of what a task has to sort.
     """
-    files = rows.select(_FILE).distinct().withColumn(_FILE_NUMBER, F.monotonically_increasing_id())
-    files = F.broadcast(materialize(files))
+    files = F.broadcast(files.select(_FILE, _FILE_NUMBER))
     matched = spread_join(rows.join(files, _FILE, "left").drop(_FILE), marks, key, "inner")
     return matched.join(files, _FILE_NUMBER, "left").select(_FILE, _PLACE, _HIT)
 
 
-def _select(table: Table, rows: DataFrame, mark: Rewrite) -> _Selection:
-    """Find each file (`path`) with affected rows, their number (`hits`) and that of all `rows`."""
-    per_file = (
-        rows.groupBy(F.col(_FILE).alias("path"))
-        .agg(F.count(_HIT).alias("hits"), F.count(_PLACE).alias("rows"))
-        .where(F.col("hits") > 0)
-    )
+def _select(table: Table, counts: DataFrame, mark: Rewrite) -> _Selection:
+    """List the files (`path`) with affected rows, from each file's `hits` and all its `rows`."""
+    per_file = counts.withColumnRenamed(_FILE, "path").where(F.col("hits") > 0)
     files = per_file.take(MAX_LISTED_FILES + 1) if table.paths else []
     if len(files) > MAX_LISTED_FILES:
         return _Selection(table, None, per_file.agg(F.sum("hits")).first()[0], mark)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from synthledger import schemas
@@ -154,9 +154,9 @@ class CheckedWriter:
 
     def stage(self, judged: DataFrame, run_id: str) -> Staged:
         """Write all rows that result from judged requests, for the caller to commit."""
-        first, last = judged.agg(F.min("request_id"), F.max("request_id")).first()
-        used = self.store.progress(_LAST_NUMBER)
-        shift = 0 if None in (first, used) else max(0, used + 1 - first)
+        used, seen = self.store.progress(_LAST_NUMBER), Observation()
+        first = None if used is None else judged.agg(F.min("request_id")).first()[0]
+        shift = 0 if first is None else max(0, used + 1 - first)
         now = time_literal(utc_now())
         decided = judged.withColumn(SOURCE_ID, F.col("request_id") + shift).withColumns(
             {"run_id": F.lit(run_id), "saga_id": Draws("saga", SOURCE_ID).uuid(), "decided_at": now}
@@ -164,7 +164,7 @@ class CheckedWriter:
 
         passed = F.col("outcome") == ACCEPTED
         accepted = decided.where(passed)
-        sagas = decided.select(
+        sagas = decided.observe(seen, F.max(SOURCE_ID).alias("last")).select(
             "saga_id", final_status(passed), now.alias("created_at"), now.alias("updated_at")
         )
         changes = self.store.stage(
@@ -177,7 +177,8 @@ class CheckedWriter:
                 REJECTED.name: decided.where(~passed),
             }
         )
-        return Staged(changes, {} if last is None else {_LAST_NUMBER: last + shift})
+        last = seen.get["last"]
+        return Staged(changes, {} if last is None else {_LAST_NUMBER: last})
 
 
 def with_requests(store: Store, rows: DataFrame, number: str = SOURCE_ID) -> DataFrame:
@@ -222,9 +223,11 @@ def account_for(
     rejected = store.read(REJECTED.name).select("run_id", "request_id", "outcome")
     traces = union_all([rejected, with_requests(store, under_way)]).where(F.col("run_id") == run_id)
     labels, outcome = requests.select("request_id", by), F.col("outcome")
-    facts = union_all([labels.withColumn("asked", F.lit(True)), traces.join(labels, "request_id")])
+    # A request is counted once, whether it has no trace, one or several.
+    place = F.row_number().over(Window.partitionBy("request_id").orderBy("request_id"))
+    facts = labels.join(traces.withColumn("_trace", place), "request_id", "left")
     return facts.groupBy(by).agg(
-        F.count("asked").alias("requests"),
+        F.count_if(F.zeroifnull("_trace") <= 1).alias("requests"),
         F.count_if(outcome == DUPLICATE).alias("duplicates"),
         F.count_if(outcome == NEGATIVE).alias("negatives"),
         F.count("amount").alias("delivered"),

@@ -3,19 +3,25 @@
 Spark admits a bounded number of files per trigger, by modification time. For files that were
 written side by side or copied, that order is arbitrary. So where older files are still waiting, a
 trigger reads those in place of as many of its own. Only the key column of the backlog is scanned to
-tell, once per file; no row of it is sorted or copied.
+tell; no row of it is sorted or copied.
+
+Spark cannot prune the columns of a micro-batch: every use reads all of them again. So the stream
+carries only the keys, and the rows that are due are read from their files.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, takewhile
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from synthledger.functions.columns import column
 from synthledger.sources.feeds import FILE, FileRange, Source, file_ranges
 from synthledger.sources.folders import Folder
 from synthledger.sources.inputs import file_name, input_files, small_table
@@ -74,7 +80,7 @@ class Backlog:
 
     def stream(self) -> DataFrame:
         """The stream to run a stage `in_order` on."""
-        return _with_row(self._source.stream().withColumn(FILE, file_name()))
+        return self._source.stream().select(column(self._key), file_name().alias(FILE))
 
     def in_order(self, stage: Callable[[Oldest, int], list[Staged]]) -> Stage:
         """A stage that gives `stage` as many of the oldest files as the trigger has admitted."""
@@ -86,8 +92,9 @@ class Backlog:
             if not due:
                 return []
             due.sort()
-            names = (file.file for file in due)
-            rows = arrivals if due == admitted else _with_row(self._source.read(names))
+            # The stream has a session of its own, with the settings for wide rows.
+            source = replace(self._source, spark=arrivals.sparkSession)
+            rows = _with_row(source.read(_escaped(file.file) for file in due))
             first, *others = stage(Oldest(rows, due, self._key), number)
             return [first + Staged([], {self._taken: taken + len(due)}), *others]
 
@@ -108,5 +115,10 @@ class Backlog:
         self._known.update(file.file for file in new)
 
 
+def _escaped(uri: str) -> str:
+    """A file's URI, in which a reader will take no character for a wildcard."""
+    return quote(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
+
+
 def _with_row(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn(ROW, F.col("_metadata.row_index"))

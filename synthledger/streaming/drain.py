@@ -159,11 +159,12 @@ class _Drain:
         """Each table's change for each batch, and the number of entries in each batch."""
         batch = F.call_function("div", F.col(BATCH), F.lit(self._batch_size)) + first
         if items.size > self._batch_size:
+            # The join that numbers the items also spreads them evenly over the tasks.
             rows = items.numbered(BATCH).withColumn(BATCH, batch)
         else:
             rows = items.rows.withColumn(BATCH, F.lit(first))
-        tasks = min(cores(self._store.spark), items.size // MIN_TASK_ITEMS)
-        rows = rows.repartition(tasks, "id") if tasks > 1 else rows
+            tasks = min(cores(self._store.spark), items.size // MIN_TASK_ITEMS)
+            rows = rows.repartition(tasks, "id") if tasks > 1 else rows
 
         with cached(outbox.decode(rows, BATCH)) as decoded:
             entries = delivered_now(decoded.where(F.isnull("reason")))
