@@ -22,6 +22,7 @@ from synthledger.llm.batches import over_texts, whole_text, with_fields
 from synthledger.llm.corpus import fraction, sample_of, stored
 from synthledger.llm.pii_examples import made_up_examples
 from synthledger.llm.pii_patterns import KINDS, Span, in_order, pattern_spans
+from synthledger.llm.pii_scores import Scorer
 from synthledger.llm.pii_segments import CONTEXT_TOKENS, MAX_TOKENS, PADDING, Tokens
 from synthledger.llm.semi_crf import Example, Segment, SemiCrf
 
@@ -111,14 +112,14 @@ def _joined(texts: Sequence[str]) -> tuple[str, list[int]]:
 
 def _candidates(model: SemiCrf, text: str) -> Iterator[Segment]:
     """The model's candidates in code points, each from a block that holds all of its context."""
-    at, size, is_last = 0, BLOCK_CHARS, False
+    scorer, at, size, is_last = Scorer(model), 0, BLOCK_CHARS, False
     while not is_last:
         tokens, is_last = Tokens(text[at : at + size]), at + size >= len(text)
         stop = len(tokens.starts) - (0 if is_last else MAX_TOKENS + CONTEXT_TOKENS)
         if stop <= CONTEXT_TOKENS:
             size *= 2
             continue
-        for begin, end, *judged in model.candidates(tokens.features()):
+        for begin, end, *judged in scorer.candidates(tokens.traits()):
             if CONTEXT_TOKENS <= begin < stop:
                 first, last = tokens.starts.item(begin), tokens.ends.item(end - 1)
                 yield Segment(at + first, at + last, *judged)

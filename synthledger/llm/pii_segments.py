@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,10 @@ MAX_TOKENS = 9
 CONTEXT_TOKENS = 6
 # What separates texts, so that none is the context of another.
 PADDING = "\n" * CONTEXT_TOKENS
+# The features of a whole segment begin with so many forms. Two small numbers follow: its contents
+# and how much of it is prose, which lie below these limits.
+FORMS = 3
+CONTENTS_LIMIT, PROSE_LIMIT = 21 << 8, 4 << 2
 
 # Other signs belong to a word if at most two of them stand between its letters or digits.
 _SEPARATORS = "=:,;\"'<>@()[]{}"
@@ -35,6 +40,23 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = np.append(np.random.default_rng(0).integers(0, 2**64, 24, np.uint64), np.uint64(0))
 
 
+class Traits(NamedTuple):
+    """`Features` before they are hashed: a tuple of arrays for each kind of feature.
+
+    `whole` yields them length by length. Segments of one token also have those of `single`.
+    """
+
+    first: list[tuple]
+    last: list[tuple]
+    single: list[tuple]
+    whole: Iterator[list[tuple]]
+    breaks: np.ndarray
+
+    def edge_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of `first` and of `last`."""
+        return _keys(1, self.first), _keys(100, self.last)
+
+
 class Tokens:
     """The tokens of `text`, from `starts` up to `ends` in code points."""
 
@@ -59,13 +81,21 @@ class Tokens:
         self._classes, self._lowered = table[:, 1][codes], table[:, 2][codes]
         self._sizes = self.ends - self.starts
         self._firsts = np.cumsum(self._sizes) - self._sizes
+        self._owners = np.repeat(np.arange(len(self._sizes)), self._sizes)
 
     def features(self) -> Features:
         """The features of all segments of up to MAX_TOKENS tokens."""
+        traits = self.traits()
+        whole = list(traits.whole)
+        whole[0] += traits.single
+        return Features(*traits.edge_keys(), [whole_keys(own) for own in whole], traits.breaks)
+
+    def traits(self) -> Traits:
+        """What the `features` are made of."""
         classes, sizes = self._classes, self._sizes
         lower, upper, digit = (classes == kind for kind in (_LOWER, _UPPER, _DIGIT))
         signs = np.where(lower | upper | digit, 1, classes)
-        place = np.arange(len(classes)) - np.repeat(self._firsts, sizes)
+        place = np.arange(len(classes)) - self._firsts.take(self._owners)
         factors = _PLACES.take(place, mode="clip")
         word, layout = (self._sums(own * factors) for own in (self._lowered, classes))
         (shape, runs), (outline, _) = self._without_repeats(classes), self._without_repeats(signs)
@@ -109,36 +139,35 @@ class Tokens:
             (link, after),
             (np.minimum(self._count(":"), 4),),
         ]
-        whole = list(self._whole(spaced, mix, (shape, outline, layout)))
-        whole[0] += single
-        tables = [_keys(200, own) for own in whole]
-        return Features(_keys(1, first), _keys(100, last), tables, breaks)
+        whole = self._whole(spaced, mix, (shape, outline, layout))
+        return Traits(first, last, single, whole, breaks)
 
     def _whole(
         self, spaced: np.ndarray, mix: np.ndarray, forms: tuple[np.ndarray, ...]
     ) -> Iterator[list[tuple]]:
         """For each length: the segments' forms, and what they hold and which checks they pass."""
-        digits = np.append(0, np.cumsum(self._count("0")))
-        luhn = self._luhn_sums(self._lowered[self._classes == _DIGIT] - _DIGIT)[:, digits]
-        checked = self._checked_starts(np.diff(digits))
-        plain_words = np.append(0, np.cumsum((mix > 0) & (mix < _ONLY_DIGITS) & spaced))
+        digits = self._count("0")
+        before = np.append(0, np.cumsum(digits))
+        luhn = self._luhn_sums(self._lowered[self._classes == _DIGIT] - _DIGIT)
+        checked = self._checked_starts(digits)
+        digits = np.minimum(digits, 20).astype(np.int16)
+        plain = (mix > 0) & (mix < _ONLY_DIGITS) & spaced
         additions = [_key(form, spaced) for form in forms]
-        held, spaces = mix, np.zeros(len(mix), np.uint8)
+        count, held, (spaces, prose) = digits, mix, np.zeros((2, len(mix)), np.uint8)
         for length in range(1, MAX_TOKENS + 1):
-            count = digits[length:] - digits[:-length]
             checks = np.zeros(len(count), np.uint8)
             cards = np.flatnonzero((held == _ONLY_DIGITS) & (count >= 12) & (count <= 19))
-            parity = digits[cards + length] & 1
-            checks[cards] = luhn[parity, cards + length] == luhn[parity, cards]
+            low, high = before[cards], before[cards + length]
+            checks[cards] = luhn[high & 1, high] == luhn[high & 1, low]
             for number, (check, starts, longest) in enumerate(checked, 2):
                 for at in starts[starts < len(count)].tolist() if length <= longest else ():
                     if check(self.text[self.starts[at] : self.ends[at + length - 1]]):
                         checks[at] = number
             contents = np.minimum(count, 20) << 8 | held << 4 | checks << 2 | np.minimum(spaces, 3)
-            prose = np.minimum(plain_words[length:] - plain_words[1:][: len(count)], 3)
-            yield [*((form,) for form in forms), (contents,), (prose << 2 | checks,)]
+            yield [*((form,) for form in forms), (contents,), (np.minimum(prose, 3) << 2 | checks,)]
             forms = [_key(form[:-1], more[length:]) for form, more in zip(forms, additions)]
             held, spaces = held[:-1] | mix[length:], spaces[:-1] + spaced[length:]
+            count, prose = count[:-1] + digits[length:], prose[:-1] + plain[length:]
 
     def _checked_starts(self, digits: np.ndarray) -> list[tuple]:
         """Each check, the tokens at which a text that passes it can begin, and its most tokens."""
@@ -158,7 +187,7 @@ class Tokens:
         return np.add.reduceat(values, self._firsts)
 
     def _count(self, kind: str) -> np.ndarray:
-        return self._sums((self._classes == ord(kind)).astype(np.int64))
+        return np.bincount(self._owners[self._classes == ord(kind)], minlength=len(self._sizes))
 
     def _without_repeats(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per token, a hash of its classes with each run as one, and the number of runs."""
@@ -178,6 +207,11 @@ class Tokens:
         )
 
 
+def whole_keys(traits: list[tuple], skipped: int = 0) -> np.ndarray:
+    """The keys of a whole segment's `traits`, of which the first `skipped` kinds are left out."""
+    return _keys(200 + skipped, traits)
+
+
 def _described(char: str) -> tuple[int, int, int]:
     """A character's role in tokens, its class in layouts, and its lower case."""
     if char.isalnum():

@@ -2,14 +2,14 @@
 
 A labelling cuts a run of tokens into entities of some kind and single tokens outside any entity.
 An entity scores the sum of its features' weights for its kind, and an outside token scores 0.
-Every segment is scored, in arrays, and dynamic programming chooses borders and kinds together.
+Segments are scored in arrays, and dynamic programming chooses borders and kinds together.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -58,46 +58,46 @@ class SemiCrf:
     """`weights` has a row for each of the feature `keys`, and a column for each of the `kinds`.
 
     `slots` gives a key's row by its leading bits. Row 0, for unknown features, weighs nothing.
+    `ceilings[n - 1]` has the highest weight that each kind of `whole` feature (row) can have for an
+    entity of n tokens of each kind (column).
     """
 
     kinds: tuple[str, ...]
     keys: np.ndarray
     slots: np.ndarray
     weights: np.ndarray
+    ceilings: tuple[np.ndarray, ...] = ()
 
     def rows(self, features: Features) -> Features:
         """The features with rows of `weights` in place of keys."""
-
-        def looked_up(keys: np.ndarray) -> np.ndarray:
-            rows = self.slots.take(_slot_of(keys, len(self.slots))).astype(np.intp)
-            return rows * (self.keys.take(rows) == keys)
-
-        first, last, *whole = map(looked_up, features.tables())
+        first, last, *whole = map(self._looked_up, features.tables())
         return Features(first, last, whole, features.breaks)
 
+    def weigh(self, keys: np.ndarray) -> np.ndarray:
+        """The summed weights of each column of `keys` (row) for each kind (column)."""
+        return self._summed(self._looked_up(keys))
+
     def scores(self, rows: Features) -> Iterator[np.ndarray]:
         """For each length, the score of the segment from each token (row) as each kind (column)."""
-
-        def summed(table: np.ndarray) -> np.ndarray:
-            total = self.weights.take(table[0], axis=0)
-            for own in table[1:]:
-                total += self.weights.take(own, axis=0)
-            return total
-
-        first, last, breaks = summed(rows.first), summed(rows.last), np.flatnonzero(rows.breaks)
+        first, last = self._summed(rows.first), self._summed(rows.last)
+        breaks = np.flatnonzero(rows.breaks)
         for further, whole in enumerate(rows.whole):
             first[breaks[breaks >= further] - further] = -np.inf
-            total = summed(whole)
+            total = self._summed(whole)
             total += first[: len(total)]
             total += last[further:]
             yield total
 
-    def candidates(self, features: Features) -> Iterator[Segment]:
-        """The segments that score above 0. No other can beat leaving its tokens outside."""
-        for length, scores in enumerate(self.scores(self.rows(features)), 1):
-            for place in np.flatnonzero(scores > 0).tolist():
-                begin, kind = divmod(place, len(self.kinds))
-                yield Segment(begin, begin + length, kind, scores.item(place))
+    def _looked_up(self, keys: np.ndarray) -> np.ndarray:
+        rows = self.slots.take(_slot_of(keys, len(self.slots))).astype(np.intp)
+        rows *= self.keys.take(rows) == keys
+        return rows
+
+    def _summed(self, rows: np.ndarray) -> np.ndarray:
+        total = self.weights.take(rows[0], axis=0)
+        for own in rows[1:]:
+            total += self.weights.take(own, axis=0)
+        return total
 
 
 def best_labelling(candidates: Iterable[Segment]) -> list[Segment]:
@@ -127,7 +127,8 @@ def fit(examples: Sequence[Example], kinds: Sequence[str], epochs: int = 4) -> S
             squares[used] += gradient**2
             model.weights[used] -= STEP_SIZE * gradient / np.sqrt(squares[used])
             model.weights[0] = 0
-    return model
+    by_length = zip(*(rows.whole for rows, _ in prepared))
+    return replace(model, ceilings=tuple(_ceilings(model.weights, own) for own in by_length))
 
 
 def marginals(scores: Sequence[np.ndarray], breaks: np.ndarray) -> list[np.ndarray]:
@@ -183,6 +184,17 @@ def _gradient(model: SemiCrf, rows: Features, truth: list[Segment]) -> tuple[np.
     return used, np.column_stack([np.bincount(place, own) for own in np.concatenate(pulls).T])
 
 
+def _ceilings(weights: np.ndarray, tables: Sequence[np.ndarray]) -> np.ndarray:
+    """The highest weights of each kind of feature in the examples' `tables`.
+
+    They hold for any text, because a feature that no example has weighs nothing.
+    """
+    seen = np.zeros((len(tables[0]), len(weights)), bool)
+    for table in tables:
+        np.put_along_axis(seen, table, True, axis=1)
+    return np.array([weights[own].max(axis=0, initial=0) for own in seen])
+
+
 def _untrained(examples: Sequence[Example], kinds: tuple[str, ...]) -> SemiCrf:
     """A model of the features that MIN_FEATURE_USES true entities have, or half the examples.
 

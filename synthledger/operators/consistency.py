@@ -30,6 +30,7 @@ from synthledger.sources.store import Store
 DEADLINE_SECONDS = 30
 
 _CLAIM_EVENT = ("key_hash", "created_at AS time", "id AS claim_id")
+_HEX_DIGEST = r"\A(?:[0-9a-f]{32}){1,2}\z"
 
 
 def _fully_keyed(ledger: DataFrame) -> DataFrame:
@@ -112,11 +113,20 @@ def slot_confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECON
     shorter `delay_ms` is right. A group holds only a key's distinct times within one slot, so its
     size is bounded by the clock's resolution, however many rows share the key. `claim_id` is null
     where a slot has several claims, in breach of the uniqueness rule; see `with_claim_ids`.
+
+    Fingerprints are most of what is shuffled and kept, so they are grouped as bytes, which take
+    half the room of their hex text. A `key_hash` that is spelled in any other way stays text.
     """
     time, is_claim = F.col("time"), F.isnotnull("claim_id")
     moment = F.struct(time, (~is_claim).alias("is_delivery"))
-    slots = events.withColumn("slot", _slots(is_claim, deadline_seconds))
-    met = slots.groupBy("key_hash", "slot").agg(
+    digest = F.when(F.col("key_hash").rlike(_HEX_DIGEST), F.unhex("key_hash"))
+    slots = (
+        events.withColumn("digest", digest)
+        .withColumn("other_key", F.when(F.isnull("digest"), F.col("key_hash")))
+        .withColumn("slot", _slots(is_claim, deadline_seconds))
+    )
+    # With the slot first, a task's rows leave in order of time and compress better.
+    met = slots.groupBy("slot", "digest", "other_key").agg(
         F.when(F.min("claim_id") == F.max("claim_id"), F.min("claim_id")).alias("claim_id"),
         F.sort_array(F.collect_set(moment)).alias("moments"),
     )
@@ -128,11 +138,12 @@ def slot_confirmations(events: DataFrame, deadline_seconds: int = DEADLINE_SECON
     placed = F.transform("moments", lambda own, place: own.withField("moments_before", place))
     answered = F.transform(F.filter(placed, lambda own: ~own["is_delivery"]), with_next_delivery)
     delivery = F.col("delivery")
+    key_hash = F.coalesce("other_key", F.lower(F.hex("digest"))).alias("key_hash")
     return (
         met.withColumn("deliveries", F.filter("moments", lambda own: own["is_delivery"]))
-        .select("key_hash", "claim_id", F.inline(answered))
+        .select("digest", "other_key", "claim_id", F.inline(answered))
         .where(seconds_between(time, delivery) <= deadline_seconds)
-        .select("key_hash", "time", "claim_id", millis_between(time, delivery).alias("delay_ms"))
+        .select(key_hash, "time", "claim_id", millis_between(time, delivery).alias("delay_ms"))
     )
 
 

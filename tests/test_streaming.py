@@ -486,6 +486,25 @@ def test_slots_confirm_what_comparing_every_claim_with_every_delivery_does(spark
     assert tuples(views.CONFIRMATIONS.newest(found)) == expected
 
 
+def test_fingerprints_are_shuffled_as_bytes(spark):
+    events = frame(spark, "key_hash string, time timestamp_ntz, claim_id string", [])
+    plan = consistency.slot_confirmations(events)._jdf.queryExecution().executedPlan().toString()
+    (shuffle,) = (line for line in plan.splitlines() if "Exchange" in line)
+    assert "digest" in shuffle and "key_hash" not in shuffle
+
+
+def test_odd_keys_meet_only_their_own_spelling(spark):
+    # Made-up corruptions of one fingerprint, several of which would decode to the same bytes.
+    key = "0a" * 16
+    keys = [key, key.upper(), key[1:], f"{key}\n", key * 2, "\n" * 16, "z" * 32, "", None]
+    claims = [(own, at(0), str(number)) for number, own in enumerate(keys)]
+    deliveries = [(own, at(number), None) for number, own in enumerate(keys)]
+    rows = (claims + deliveries) * 2
+    events = frame(spark, "key_hash string, time timestamp_ntz, claim_id string", rows)
+    expected = ((*own, number * 1000) for number, own in enumerate(claims))
+    assert tuples(consistency.slot_confirmations(events)) == Counter(expected)
+
+
 def test_claims_without_rivals_are_not_read_again(spark):
     rows = [("key", at(0), "first"), ("key", at(1), None), ("key", at(90), "much later")]
     events = frame(spark, "key_hash string, time timestamp_ntz, claim_id string", rows)
