@@ -487,7 +487,8 @@ def test_slots_confirm_what_comparing_every_claim_with_every_delivery_does(spark
 
 
 def test_fingerprints_are_shuffled_as_bytes(spark):
-    events = frame(spark, "key_hash string, time timestamp_ntz, claim_id string", [])
+    rows = [("0a" * 16, at(0), "claim"), ("0a" * 16, at(1), None)]
+    events = frame(spark, "key_hash string, time timestamp_ntz, claim_id string", rows)
     plan = consistency.slot_confirmations(events)._jdf.queryExecution().executedPlan().toString()
     (shuffle,) = (line for line in plan.splitlines() if "Exchange" in line)
     assert "digest" in shuffle and "key_hash" not in shuffle
